@@ -2,6 +2,8 @@
 
 A query's statement is the `.sql` file of its name beside its code. A line `-- uses: a, b` names other files that it
 reads as tables; those that several queries need lie in `plans/shared`. Times are UTC without a zone.
+
+NaN is recognised by its text. Parquet statistics leave NaN out, and DuckDB drops numeric tests for it on their word.
 """
 
 import re

@@ -22,4 +22,5 @@ def write_csv(rows: DataFrame, folder: str, append: bool = False) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back a folder that `write_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(folder)
+    # With a null marker that no file holds, only an empty field is null, and `""` stays empty text.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(folder)

@@ -5,7 +5,7 @@ succeeded. So a failed write leaves the table as it was, and untouched partition
 written. A table has one writer at a time.
 
 Spark leaves a partition alone unless it gets a row. One that lost all its rows therefore gets a single row
-with `is_placeholder` set, which `Table.read` hides and other readers should filter out.
+with `is_placeholder` set, which `read_table` hides and other readers should filter out.
 """
 
 import re
@@ -181,6 +181,12 @@ class Table:
         writer.partitionBy(self._part).parquet(self.path)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of any written table, for readers that do not know its layout."""
+    rows = spark.read.option("mergeSchema", True).parquet(path)
+    return rows.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER, rows.columns[-1])
+
+
 class Warehouse:
     """A folder of written tables. Without a `root` it is a new folder in the shared scratch space."""
 
