@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridframe.analytics.areas import from_both_ends, is_export, with_country_code
 from gridframe.analytics.prices import day_ahead, is_negative, month_start
 from gridframe.functions.market import SLOT, slot_hours
-from gridframe.functions.numbers import or_zero, percent
+from gridframe.functions.numbers import or_zero, percent, without_noise
 from gridframe.functions.times import DAY, day_start, floor_time
 from gridframe.operators.aggregates import category_totals, mean_where, resample, sum_where, summarize, total_where
 from gridframe.operators.joins import Lookup
@@ -124,7 +124,7 @@ def border_day_delta(flows: DataFrame, pairs: DataFrame, day_a: date, day_b: dat
     deltas = {f"{name}_delta_mw": F.col(f"{name}_b_mw") - F.col(f"{name}_a_mw") for name in ("import", "export")}
     deltas["net_delta_mw"] = deltas["export_delta_mw"] - deltas["import_delta_mw"]
     changes = pairs.join(measured, list(PAIR), "left").withColumns(deltas)
-    ranked = number_rows(changes, [F.abs("net_delta_mw").desc_nulls_last(), "neighbour"], ["area"])
+    ranked = number_rows(changes, [without_noise(F.abs("net_delta_mw")).desc_nulls_last(), "neighbour"], ["area"])
     return ranked.select(*PAIR, "position", *means, *deltas)
 
 

@@ -9,7 +9,7 @@ from gridframe.analytics.areas import countries, with_country
 from gridframe.analytics.assets import country_centres
 from gridframe.analytics.prices import is_negative
 from gridframe.functions.columns import record, rows_of
-from gridframe.functions.numbers import clip, or_zero
+from gridframe.functions.numbers import clip, or_zero, without_noise
 from gridframe.functions.times import HOUR, MICROSECOND, floor_time, shift
 from gridframe.operators.aggregates import summarize, weighted_mean
 from gridframe.operators.joins import time_spine
@@ -147,7 +147,6 @@ def outages_during_negative_prices(notices: DataFrame, slots: DataFrame, k: int
         first_start=F.min("outage_start"),
         last_end=F.max("outage_end"),
     )
-    # Rounding keeps means that differ only by the order of their additions tied.
-    severity = F.round("mean_available_mw", 9).desc_nulls_last()
+    severity = without_noise("mean_available_mw").desc_nulls_last()
     ranked = top_k(groups, [F.desc("instances"), severity, F.asc_nulls_last("technology"), "reason"], k, ["area"])
     return ranked.select("area", "position", *groups.columns[1:])

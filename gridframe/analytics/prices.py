@@ -15,6 +15,7 @@ from gridframe.functions.market import SLOT, SLOT_HOURS, is_bidding_zone, is_mai
 from gridframe.functions.numbers import or_zero, percent
 from gridframe.functions.times import DAY, day_start, period_number, period_of_day, utc_date, utc_month
 from gridframe.operators.aggregates import band_summary, mean_where, resample, summarize
+from gridframe.operators.joins import join_on
 from gridframe.operators.reshape import select_series
 from gridframe.operators.sequences import episodes
 
@@ -64,7 +65,7 @@ def negative_price_summary(slots: DataFrame) -> DataFrame:
     )
     blocks = episodes(slots.where(is_negative()), ["area"], period_number("ts", SLOT))
     longest = summarize(blocks, ["area"], longest_block_hours=F.max("slots") * SLOT_HOURS)
-    return totals.join(longest, "area", "left").withColumn("longest_block_hours", or_zero("longest_block_hours"))
+    return join_on(totals, longest, ["area"], "left").withColumn("longest_block_hours", or_zero("longest_block_hours"))
 
 
 def negative_price_profile(slots: DataFrame) -> DataFrame:

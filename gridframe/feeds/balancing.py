@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.columns import record
+from gridframe.functions.columns import bind, record
 from gridframe.functions.numbers import comma_number, loose_number, number
-from gridframe.functions.text import fingerprint, slug, sorted_json, spell_umlauts, trimmed
+from gridframe.functions.text import fingerprint, slug, spell_umlauts, trimmed
 from gridframe.functions.times import DAY, from_wall_clock, parse_clock, parse_date, parse_instant, shift
 from gridframe.operators.reshape import with_computed
 from gridframe.sources.containers import archive_members
@@ -22,10 +22,14 @@ TENDER_CALENDAR_SLUGS = ("year", "month", "day")
 
 def line_json() -> Column:
     """A wide line as JSON from header to text. Of columns with the same header the first counts."""
-    headers = F.col("columns.header")
-    names = F.array_distinct(headers)
-    texts = F.transform(names, lambda name: F.get("cells", F.array_position(headers, name).cast("int") - 1))
-    return sorted_json(F.map_from_arrays(names, texts))
+
+    def by_header(headers: Column) -> Column:
+        def entry(name: Column) -> Column:
+            return F.struct(name, F.try_element_at("cells", F.array_position(headers, name).cast("int")))
+
+        return F.map_from_entries(F.transform(F.sort_array(F.array_distinct(headers)), entry))
+
+    return F.to_json(bind("columns.header", by_header))
 
 
 def _balancing_column(header: Column) -> Column:

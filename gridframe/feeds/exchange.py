@@ -152,7 +152,7 @@ def read_futures(files: DataFrame) -> DataFrame:
     names = F.when(record_type.isin("PR", "OT"), F.array_union("_names", F.lit(list(OPTION_FIELDS))))
     entries = F.zip_with(F.coalesce(names, "_names"), "_texts", lambda name, text: F.struct(name, non_empty(text)))
     fields = F.when(F.isnull("problem"), F.map_from_entries(entries))
-    return records.select("file_id", "file_name", "line_no", "problem", "record_type", fields.alias("fields"))
+    return records.withColumn("fields", fields).drop("line", "_layouts", "_names", "_texts")
 
 
 def futures_fields(records: DataFrame) -> DataFrame:

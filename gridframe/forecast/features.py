@@ -7,16 +7,16 @@ whole area are bounded here, and a single shuffle by area serves them all.
 from collections.abc import Sequence
 from math import tau
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.forecast.inputs import MARKET_INPUTS, WEATHER_INPUTS
 from gridframe.forecast.settings import SLOTS_PER_DAY
+from gridframe.functions.columns import record, rows_of
 from gridframe.functions.market import SLOT
 from gridframe.functions.numbers import mean_of
 from gridframe.functions.times import local_date, period_of_day, wall_clock
 from gridframe.operators.aggregates import summarize
-from gridframe.operators.sequences import known, next_known, previous_known
 
 LAG_DAYS = {"lag_1d": 1, "lag_2d": 2, "lag_7d": 7}
 CALENDAR = ("hour_sin", "hour_cos", "dow_sin", "dow_cos", "is_weekend")
@@ -45,38 +45,65 @@ def price_features(inputs: DataFrame) -> DataFrame:
     )
 
 
+def _bridged(vector: Column) -> Column:
+    """A day's vector with the first slots of each inner hole on the straight line across that hole."""
+    known = F.array_compact(F.transform(vector, lambda value, slot: F.when(value.isNotNull(), slot)))
+
+    def bridge(value: Column, slot: Column) -> Column:
+        recent = [F.when(F.get(vector, slot - back).isNotNull(), slot - back) for back in range(1, BRIDGED_SLOTS + 1)]
+        before, after = F.coalesce(*recent), F.array_min(F.filter(known, lambda place: place > slot))
+        left, right = F.get(vector, before), F.get(vector, after)
+        return F.coalesce(value, F.when(left.isNotNull(), left + (right - left) * (slot - before) / (after - before)))
+
+    return F.transform(vector, bridge)
+
+
+def _backed_by(day: Column, fallback: Column) -> Column:
+    """A day's bridged vector, with nulls taken from `fallback`. Most days are whole or empty, and cost nothing."""
+    patched = F.zip_with(_bridged(day.vector), fallback, lambda own, other: F.coalesce(own, other))
+    return F.when(day.known == SLOTS_PER_DAY, day.vector).when(day.known == 0, fallback).otherwise(patched)
+
+
+def _blank_day() -> Column:
+    return F.array_repeat(F.lit(None).cast("double"), SLOTS_PER_DAY)
+
+
+def _carried(days: Column) -> Column:
+    """Successive days' vectors, with each null taken from the nearest earlier day, else the nearest later one."""
+
+    def extend(done: Column, day: Column) -> Column:
+        return F.concat(done, F.array(_backed_by(day, F.element_at(done, -1))))
+
+    earliest = F.aggregate(F.reverse(days), _blank_day(), lambda later, day: _backed_by(day, later))
+    return F.slice(F.aggregate(days, F.array(earliest), extend), 2, F.size(days))
+
+
 def daily_feature_matrix(inputs: DataFrame, features: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
     """One vector of 96 `slot_values`, by the local clock, per area, `feature` and `local_day`.
 
     A repeated hour is averaged, and the first slots of a hole within a day are interpolated. What is still
     missing comes from the same clock time of the nearest earlier day, else a later one, except in `labels`.
-    A column that an area never has gives no rows.
+    A vector that stays wholly null gives no row.
     """
-    columns, day = [*features, *labels], ["area", "local_day"]
+    columns = [*features, *labels]
     clock = [local_date("ts").alias("local_day"), period_of_day(wall_clock("ts"), SLOT).alias("slot")]
-    means = summarize(inputs.repartition("area"), ["area", *clock], values=F.struct(*[F.avg(name).alias(name) for name in columns]))
-    slots = (
-        summarize(means, day, by_slot=F.map_from_entries(F.collect_list(F.struct("slot", "values"))))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1))))
-        .select(*day, "slot", F.col("by_slot")[F.col("slot")].alias("values"))
-        .select(*day, "slot", "values.*")
+    means = summarize(inputs, ["area", *clock], **{name: F.avg(name) for name in columns})
+    days = summarize(
+        means,
+        ["area", "local_day"],
+        by_slot=F.map_from_entries(F.sort_array(F.collect_list(F.struct("slot", F.struct(*columns))))),
+        known=record(**{name: F.count(name) for name in columns}),
     )
-
-    within_day = Window.partitionBy(*day).orderBy("slot")
-    bridged = {}
-    for name in columns:
-        before, after = previous_known(f"_known_{name}").over(within_day), next_known(f"_known_{name}").over(within_day)
-        gone = F.col("slot") - before.place
-        line = before.value + (after.value - before.value) * F.try_divide(gone, after.place - before.place)
-        bridged[name] = F.coalesce(name, F.when(gone <= BRIDGED_SLOTS, line))
-    slots = slots.withColumns({f"_known_{name}": known("slot", name) for name in columns}).withColumns(bridged)
-
-    across_days = Window.partitionBy("area", "slot").orderBy("local_day")
-    slots = slots.withColumns(
-        {name: F.coalesce(name, previous_known(name).over(across_days), next_known(name).over(across_days)) for name in features}
+    padded = F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), lambda slot: F.col("by_slot")[slot])
+    slots = F.when(F.size("by_slot") == SLOTS_PER_DAY, F.map_values("by_slot")).otherwise(padded)
+    vectors = [record(feature=F.lit(name), known=f"known.{name}", vector=f"slots.{name}") for name in columns]
+    series = summarize(
+        days.withColumn("slots", slots).select("area", "local_day", rows_of(*vectors)),
+        ["area", "feature"],
+        days=F.sort_array(F.collect_list(F.struct("local_day", "known", "vector"))),
     )
 
-    days = summarize(slots, day, slots=F.sort_array(F.collect_list(F.struct("slot", *columns))))
-    vectors = days.select(*day, *[F.col("slots")[name].alias(name) for name in columns])
-    stacked = vectors.unpivot(day, columns, "feature", "slot_values")
-    return stacked.where(F.array_max("slot_values").isNotNull()).select("area", "feature", "local_day", "slot_values")
+    own = F.transform("days", lambda day: _backed_by(day, _blank_day()))
+    completed = F.when(F.col("feature").isin(*labels), own).otherwise(_carried(F.col("days")))
+    per_day = F.arrays_zip(F.col("days.local_day").alias("local_day"), completed.alias("slot_values"))
+    return series.select("area", "feature", F.inline(per_day)).where(F.array_max("slot_values").isNotNull())

@@ -9,7 +9,7 @@ from gridframe.analytics.areas import with_country_code
 from gridframe.defaults import MARKET_ZONE
 from gridframe.forecast.settings import SLOTS_PER_DAY
 from gridframe.functions.market import SLOT, SOLAR, WIND, is_bidding_zone, is_early_auction, is_main_auction, is_technology
-from gridframe.functions.times import DAY, MICROSECOND, ceil_time, day_start, from_wall_clock, shift, utc_midnight
+from gridframe.functions.times import DAY, day_start, from_wall_clock, shift, utc_midnight
 from gridframe.operators.aggregates import mean_where, summarize, total_where
 from gridframe.operators.joins import Lookup, asof_align, join_on, time_spine
 from gridframe.operators.reshape import select_series, stack_metrics, union_all
@@ -51,12 +51,17 @@ def auction_prices(price_rows: DataFrame) -> DataFrame:
     return summarize(rows, ["area", "ts"], price=main, early_price=early)
 
 
+def area_weather(country_weather: DataFrame, area_lines: DataFrame, regions: DataFrame) -> DataFrame:
+    """The weather inputs of each area that occurs in `area_lines`, which are those of its country."""
+    areas = Lookup(with_country_code(area_lines.select("area").distinct(), regions), ["country_code"])
+    return areas.join(country_weather).select("area", "ts", *WEATHER_INPUTS)
+
+
 def forecast_inputs(
     price_rows: DataFrame,
     load_forecasts: DataFrame,
     renewable_forecasts: DataFrame,
-    country_weather: DataFrame,
-    regions: DataFrame,
+    weather: DataFrame,
     start: datetime,
     end: datetime,
 ) -> DataFrame:
@@ -64,24 +69,17 @@ def forecast_inputs(
 
     Each value is the latest one at its slot or shortly before, so nothing comes from a later time.
     """
-
-    def in_range(rows: DataFrame) -> DataFrame:
-        return select_series(rows, start=start, end=end, include_end=False)
-
     key = ["area", "ts"]
     expected = F.coalesce("day_ahead_mw", "current_mw")
     solar, wind = (total_where(is_technology(*names), expected) for names in ([SOLAR], WIND))
-    prices = materialize(auction_prices(in_range(price_rows)))
-    load = summarize(in_range(load_forecasts), key, load_mw=F.avg("load_mw"))
-    renewables = summarize(in_range(renewable_forecasts), key, solar_mw=solar, wind_mw=wind)
-    market = asof_align(union_all([prices, load, renewables]), ["area"], SLOT, CARRY_LIMIT)
-    weather = in_range(country_weather).select("country_code", "ts", *WEATHER_INPUTS)
-    weather = asof_align(weather, ["country_code"], SLOT, CARRY_LIMIT)
-
-    priced = summarize(prices.where(F.isnotnull("price")), ["area"], first_slot=ceil_time(F.min("ts"), SLOT))
-    spine = time_spine(with_country_code(priced, regions), "first_slot", F.lit(end - MICROSECOND), SLOT)
-    joined = spine.join(market, key, "left").join(weather, ["country_code", "ts"], "left")
-    return joined.select(*key, *MARKET_INPUTS, *WEATHER_INPUTS)
+    instants = [
+        auction_prices(price_rows),
+        summarize(load_forecasts, key, load_mw=F.avg("load_mw")),
+        summarize(renewable_forecasts, key, solar_mw=solar, wind_mw=wind),
+        weather,
+    ]
+    in_range = select_series(union_all(instants), start=start, end=end, include_end=False)
+    return asof_align(in_range, ["area"], SLOT, CARRY_LIMIT, end, leading="price")
 
 
 def source_coverage(both: DataFrame, target_day: date, train_days: int) -> DataFrame:

@@ -6,7 +6,6 @@ is a small NumPy solve inside a task.
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +48,8 @@ def forecast_days(features: DataFrame, target_days: Sequence[date], settings: Fo
         instants = day_start(day) - settings.train_days * DAY, day_start(day), day_start(day + DAY)
         return day, *(micros(instant - EPOCH) for instant in instants)
 
-    batches = list(batched(map(bounds, sorted(target_days)), DAYS_PER_TASK))
+    days = [bounds(day) for day in sorted(target_days)]
+    batches = [days[first : first + DAYS_PER_TASK] for first in range(0, len(days), DAYS_PER_TASK)]
 
     def fit_batch(rows):
         times, prices = rows["_micros"].to_numpy(), rows["price"].to_numpy()

@@ -1,13 +1,13 @@
 """Small helpers for code that takes either a Column or a column name."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -20,6 +20,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def bind(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for an expression that would otherwise repeat it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct whose fields are named by the keywords."""
     return F.struct(*[as_column(value).alias(name) for name, value in fields.items()])

@@ -66,6 +66,11 @@ def clip(value: Column, low: float, high: float | None = None) -> Column:
     return clipped.otherwise(value)
 
 
+def without_noise(value: ColumnOrName) -> Column:
+    """A value to sort by, in which results that differ only by the order of their additions are tied."""
+    return F.round(value, 9)
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 times `part` over `whole`; null if `whole` is null or zero."""
     return F.try_divide(100.0 * as_column(part), whole)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridframe.functions.columns import ColumnOrName, as_column
+from gridframe.functions.columns import ColumnOrName, as_column, bind
 
 UMLAUT_SPELLINGS = {"ä": "ae", "ö": "oe", "ü": "ue"}
 
@@ -54,6 +54,9 @@ def fingerprint(*parts: ColumnOrName) -> Column:
 
 def sorted_json(fields: ColumnOrName) -> Column:
     """A map as compact JSON with its keys in code point order and its null values kept."""
-    fields = as_column(fields)
-    keys = F.sort_array(F.array_distinct(F.map_keys(fields)))
-    return F.to_json(F.map_from_arrays(keys, F.transform(keys, lambda key: fields[key])))
+
+    def in_key_order(unsorted: Column) -> Column:
+        keys = F.sort_array(F.array_distinct(F.map_keys(unsorted)))
+        return F.map_from_entries(F.transform(keys, lambda key: F.struct(key, unsorted[key])))
+
+    return F.to_json(bind(fields, in_key_order))

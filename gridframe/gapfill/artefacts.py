@@ -26,11 +26,11 @@ def _scored_slots(grid: Grid, value: str, window: int) -> DataFrame:
     half, keys = window // 2, grid.spec.keys
     around = grid.along_tile.rowsBetween(-half, half)
     peaks = Lookup(summarize(grid.slots(), keys, _peak=F.max(F.abs(value))), keys)
-    small = SMALL_SHARE * F.coalesce(F.nullifzero("_peak"), F.lit(1.0))
+    peak = F.coalesce(F.nullifzero("_peak"), F.lit(1.0))
     highest = F.max(value).over(around)
     fit = (
         F.when(F.count(value).over(around) < MIN_WINDOW_VALUES, 0.0)
-        .when(highest == F.min(value).over(around), (F.abs(highest) >= small).cast("double"))
+        .when(highest == F.min(value).over(around), (F.abs(highest) / peak >= SMALL_SHARE).cast("double"))
         .otherwise(F.regr_r2(value, "_slot").over(around))
     )
     # Slots too near an end of the series for a window of their own copy the nearest full one.
@@ -40,7 +40,7 @@ def _scored_slots(grid: Grid, value: str, window: int) -> DataFrame:
     return (
         peaks.join(grid.tiles(2 * half).where(F.col("_last") >= 2 * half))
         .withColumn("_fit", fit)
-        .withColumns({"_score": F.coalesce(*copied, "_fit"), "_is_small": F.abs(value) < small})
+        .withColumns({"_score": F.coalesce(*copied, "_fit"), "_is_small": F.abs(value) / peak < SMALL_SHARE})
         .where("_core")
     )
 

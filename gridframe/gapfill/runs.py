@@ -116,7 +116,7 @@ class GapfillRun:
                 table.replace(filled)
             else:
                 table.replace_range(filled, start, end)
-            filled = select_series(table.read(), filled.columns, start=start, end=end)
+            filled = table.read() if start is None else table.read_range(start, end)
 
         labels = {"feed": F.lit(feed.name), "table_name": F.lit(feed.table_name), "method": F.lit(feed.settings.method)}
         (mark,) = instants(grid.rows, F.max(feed.change_time))

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from copy import copy
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import ColumnOrName, all_of
@@ -100,16 +100,33 @@ def time_spine(df: DataFrame, first: ColumnOrName, last: ColumnOrName, step: tim
     )
 
 
-def asof_align(df: DataFrame, keys: Sequence[str], step: timedelta, tolerance: timedelta) -> DataFrame:
-    """Move values onto an epoch-aligned grid, looking backward only.
+def asof_align(
+    df: DataFrame, keys: Sequence[str], step: timedelta, tolerance: timedelta, end: datetime, leading: str | None = None
+) -> DataFrame:
+    """Move values onto an epoch-aligned grid without holes that runs until before `end`, looking backward only.
 
-    Each column other than the keys and `ts` separately takes its latest non-null value at the slot or at
-    most `tolerance` before it. A row is offered to the few slots it can reach, so no series is sorted.
+    Each column other than the keys and `ts` separately takes its latest non-null value at the slot or at most
+    `tolerance` before it. A key's grid begins with its first row, or with its first value in the column `leading`.
+    Rows are reduced to one per slot before a key's rows meet, so the time range bounds the size of a task.
     """
     values = [name for name in df.columns if name not in (*keys, "ts")]
-    offers = time_spine(df, ceil_time("ts", step), shift("ts", tolerance), step, name="_slot")
-    freshest = [F.max_by(name, F.when(F.isnotnull(name), F.col("ts"))).alias(name) for name in values]
-    return offers.groupBy(*keys, "_slot").agg(*freshest).withColumnRenamed("_slot", "ts")
+    freshest = {}
+    for name in values:
+        seen = F.when(F.isnotnull(name), F.unix_micros("ts"))
+        freshest |= {name: F.max_by(name, seen), f"_seen_{name}": F.max(seen)}
+    slots = df.groupBy(*keys, ceil_time("ts", step).alias("_slot")).agg(*[v.alias(name) for name, v in freshest.items()])
+
+    along_key = Window.partitionBy(*keys).orderBy("_slot")
+    so_far = along_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in freshest}
+    until = shift(F.least(F.lead("_slot").over(along_key), F.lit(end)), -MICROSECOND)
+    slots = slots.withColumns({**carried, "_until": until})
+    if leading:
+        slots = slots.where(F.isnotnull(leading))
+
+    oldest = F.unix_micros("ts") - micros(tolerance)
+    fresh = [F.when(F.col(f"_seen_{name}") >= oldest, F.col(name)).alias(name) for name in values]
+    return time_spine(slots, "_slot", "_until", step).select(*keys, "ts", *fresh)
 
 
 def interval_join(

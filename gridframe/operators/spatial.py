@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.columns import ColumnOrName, as_column, record
 from gridframe.functions.numbers import floor_div
+from gridframe.operators.joins import Lookup
 
 # Coordinates become integers in steps of about a centimetre, so "on the border" is an exact test.
 UNITS_PER_DEGREE = 10_000_000
@@ -62,8 +63,8 @@ def assign_regions(
     its own latitude.
     """
     cell = round(cell_degrees * UNITS_PER_DEGREE)
-    index = _edges_by_cell(regions, cell)
+    index = Lookup(_edges_by_cell(regions, cell), ["_row", "_column"])
     x, y = F.col("_x"), F.col("_y")
-    nearby = (floor_div(x, cell) == F.col("_column")) & (floor_div(y, cell) == F.col("_row"))
     located = points.withColumns({"_x": _units("lon"), "_y": _units("lat")})
-    return located.join(index, nearby & _contains("_edges", x, y), how).select(*points.columns, "region_id")
+    located = located.withColumns({"_row": floor_div(y, cell), "_column": floor_div(x, cell)})
+    return index.join(located, how, spread_by=[x, y], also=_contains("_edges", x, y)).select(*points.columns, "region_id")

@@ -51,5 +51,5 @@ def adequacy_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_project_ranking(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, k: int = 15) -> DataFrame:
     """Rank grid projects by border, size and status, and list them by completion date in `grid_projects`."""
     projects = packages.grid_projects(Sources(spark, data_dir).landed("grid_projects"))
-    listed = Warehouse(spark, warehouse).publish("grid_projects", projects.orderBy(F.asc_nulls_last("completion_date"), "asset"))
+    listed = Warehouse(spark, warehouse).publish("grid_projects", projects, order=[F.asc_nulls_last("completion_date")])
     return capacity.project_rankings(listed, k)

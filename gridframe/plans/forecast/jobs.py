@@ -63,14 +63,16 @@ def price_forecast_run(
     train_days: int = DEFAULTS.train_days,
     penalty: float = DEFAULTS.penalty,
     retention_days: int = RETENTION_DAYS,
+    weather_table: str | None = None,
 ) -> DataFrame:
     """Fit one ridge model per area and publish its forecast with quantiles, by default for the next market day.
 
     Areas with too little data are recorded as skipped. The runs supersede earlier ones for the same day.
+    `weather_table` names published country weather to use in place of the raw forecasts.
     """
     day, settings = target_day or market_day(as_of) + DAY, ForecastSettings(train_days, penalty)
-    features = price_features(price_forecast_inputs(spark, data_dir, target_day=day, settings=settings))
-    fits = _of_run(forecast_days(features, [day], settings), "day_ahead", day, as_of)
+    inputs = price_forecast_inputs(spark, data_dir, target_day=day, settings=settings, weather_table=weather_table)
+    fits = _of_run(forecast_days(price_features(inputs), [day], settings), "day_ahead", day, as_of)
     ledger = ForecastLedger(Warehouse(spark, warehouse), as_of, retention_days)
     return _publish_forecast(ledger, fits, "day_ahead", day, settings)
 

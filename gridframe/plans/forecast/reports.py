@@ -13,6 +13,7 @@ from gridframe.functions.times import DAY, market_day
 from gridframe.plans.markets.tables import Market
 from gridframe.sources.landed import accepted, last_lines
 from gridframe.sources.tables import Sources
+from gridframe.sources.warehouse import read_table
 
 TOMORROW = market_day(AS_OF) + DAY
 DEFAULTS = ForecastSettings()
@@ -25,15 +26,22 @@ def price_forecast_inputs(
     target_day: date = TOMORROW,
     settings: ForecastSettings = DEFAULTS,
     lead_in_days: int = LEAD_IN_DAYS,
+    weather_table: str | None = None,
 ) -> DataFrame:
-    """Assemble prices, load and renewables forecasts and weather on one quarter-hour grid per area."""
+    """Assemble prices, load and renewables forecasts and weather on one quarter-hour grid per area.
+
+    `weather_table` names a table that `country_weather` has published; without it that weather is worked out anew.
+    """
     market = Market(spark, data_dir)
+    if weather_table:
+        countries = read_table(spark, weather_table)
+    else:
+        countries = country_weather(market.sources.deliveries("weather_forecasts"))
     return inputs.forecast_inputs(
         market.price_rows(),
         market.load("day_ahead"),
         market.renewable_forecasts(),
-        country_weather(market.sources.deliveries("weather_forecasts")),
-        market.regions(),
+        inputs.area_weather(countries, market.sources.deliveries("area_prices"), market.regions()),
         *settings.history(target_day, lead_in_days),
     )
 

@@ -12,10 +12,11 @@ from gridframe.defaults import AS_OF
 from gridframe.feeds.packages import LOAD_KEY, read_load, winning_load
 from gridframe.operators import merge
 from gridframe.operators.merge import HighWaterMarks
+from gridframe.operators.reshape import select_series
 from gridframe.plans.ingest.steps import intake
 from gridframe.session import materialize
 from gridframe.sources.landed import accepted, packages_between, recent_packages
-from gridframe.sources.tables import Sources
+from gridframe.sources.tables import Sources, current_rows
 from gridframe.sources.warehouse import Warehouse
 
 FEED = "load_package"
@@ -29,13 +30,21 @@ class LoadTable:
         self._sources = sources
         self._table = store.table("actual_load", LOAD_KEY, by_time="ts")
 
+    def _history(self) -> DataFrame:
+        has_history = self._sources.has("area_load")
+        lines = self._sources.deliveries("area_load") if has_history else self._sources.empty("area_load")
+        return lines.where((F.col("feed") == "actual") & F.isnotnull("ts"))
+
     def read(self) -> DataFrame:
         """The written table or, before the first write, the rows it will start from."""
         if self._table.exists():
             return self._table.read()
-        has_history = self._sources.has("area_load")
-        history = self._sources.current("area_load") if has_history else self._sources.empty("area_load")
-        return history.where(F.col("feed") == "actual").select(*LOAD_COLUMNS, F.lit(None).cast("long").alias("file_id"))
+        no_file = F.lit(None).cast("long").alias("file_id")
+        return current_rows(self._history(), "area_load").select(*LOAD_COLUMNS, no_file)
+
+    def lines(self) -> DataFrame:
+        """Like `read`, but cheaper where old revisions do no harm: for marks, and for which keys exist."""
+        return self._table.read() if self._table.exists() else self._history()
 
     def upsert(self, winners: DataFrame) -> None:
         """Let package lines replace the stored rows of their keys, whichever is newer."""
@@ -70,7 +79,7 @@ def bulk_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | N
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = LoadTable(sources, store)
     with intake(store, FEED, read_load(sources.landed(FEED))) as parsed:
-        changes = winning_load(HighWaterMarks.of(table.read()).changes(accepted(parsed)))
+        changes = winning_load(HighWaterMarks.of(table.lines()).changes(accepted(parsed)))
         table.upsert(changes)
     return changes.select(*LOAD_COLUMNS, "action")
 
@@ -91,8 +100,9 @@ def bulk_backfill(
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = LoadTable(sources, store)
     with intake(store, FEED, read_load(packages_between(sources.landed(FEED), first_period, last_period))) as parsed:
-        stored = table.read()
-        winners = winning_load(HighWaterMarks.of(stored).history(accepted(parsed)))
-        winners = materialize(winners.join(stored.select(*LOAD_KEY, F.lit(True).alias("stored")), list(LOAD_KEY), "left"))
+        lines = HighWaterMarks.of(table.lines()).history(accepted(parsed))
+        first, last = merge.instants(lines, F.min("ts"), F.max("ts"))
+        stored = select_series(table.lines(), LOAD_KEY, start=first, end=last).distinct()
+        winners = materialize(winning_load(lines).join(stored.withColumn("stored", F.lit(True)), list(LOAD_KEY), "left"))
         table.upsert(winners)
     return winners.select(*LOAD_COLUMNS, F.isnotnull("stored").alias("replaced"))

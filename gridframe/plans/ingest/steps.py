@@ -20,7 +20,7 @@ DOWNLOAD_COLUMNS = ("feed", "scope", "window_start", "window_end", "member", "me
 
 def problem_report(store: Warehouse, feed: str) -> Table:
     """The table of a feed's broken files and rejected lines."""
-    return store.table(f"problems/{feed}")
+    return store.table(f"problems/{feed}", by_time="fetched_at")
 
 
 def report_problems(store: Warehouse, feed: str, parsed: DataFrame) -> None:

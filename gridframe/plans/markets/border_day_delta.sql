@@ -18,6 +18,8 @@ WITH days AS (
     GROUP BY area, neighbour
 )
 SELECT area, neighbour,
-    row_number() OVER (PARTITION BY area ORDER BY abs(net_delta_mw) DESC NULLS LAST, neighbour)::INTEGER AS position,
+    row_number() OVER (
+        PARTITION BY area ORDER BY round(abs(net_delta_mw), 9) DESC NULLS LAST, neighbour
+    )::INTEGER AS position,
     * EXCLUDE (area, neighbour)
 FROM changes

@@ -1,4 +1,4 @@
-"""Finding entry points by name, for the command line and for tests."""
+"""Finding entry points by name, for the command line."""
 
 import inspect
 import pkgutil
@@ -22,8 +22,3 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
                 if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return found
-
-
-def writes_tables(entry_point: Callable[..., DataFrame]) -> bool:
-    """Whether an entry point is a job that takes a `warehouse`, rather than a report."""
-    return "warehouse" in inspect.signature(entry_point).parameters

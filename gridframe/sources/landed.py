@@ -119,7 +119,7 @@ def problems(parsed: DataFrame) -> DataFrame:
     """The broken files and rejected lines among parsed rows."""
     member = F.col("member") if "member" in parsed.columns else F.lit(None).cast("string")
     flagged = parsed.where(F.isnotnull("problem"))
-    return flagged.select("file_id", "file_name", member.alias("member"), "line_no", "problem")
+    return flagged.select("file_id", "file_name", "fetched_at", member.alias("member"), "line_no", "problem")
 
 
 def package_month(file_name: str = "file_name") -> Column:

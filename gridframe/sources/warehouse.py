@@ -1,22 +1,21 @@
 """Written tables: partitioned Parquet folders that are kept current with Spark's dynamic partition overwrite.
 
 A write computes the new content of the partitions it touches, and Spark swaps them in once every task has
-succeeded. So a failed write leaves the table as it was, and untouched partitions are neither read nor
-written. A table has one writer at a time.
+succeeded. So a write whose computation fails leaves the table as it was, and untouched partitions are neither read
+nor written. The swap itself is not atomic, and a table has one writer at a time.
 
 Spark leaves a partition alone unless it gets a row. One that lost all its rows therefore gets a single row
 with `is_placeholder` set, which `read_table` hides and other readers should filter out.
 """
 
-import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from gridframe.functions.times import DAY, utc_date
+from gridframe.functions.times import utc_date
 from gridframe.operators import merge
 from gridframe.operators.joins import join_on
 from gridframe.operators.ranking import latest_per_key
@@ -32,7 +31,7 @@ PLACEHOLDER = "is_placeholder"
 _PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 
 # Semi-joins ("left_semi") or anti-joins ("left_anti") stored rows with whatever makes them obsolete.
-type Matcher = Callable[[DataFrame, str], DataFrame]
+Matcher = Callable[[DataFrame, str], DataFrame]
 
 
 class Table:
@@ -54,24 +53,29 @@ class Table:
     ):
         self.spark, self.path, self.keys = spark, path, list(keys)
         self._by_time, self._by_hash, self._evolving = by_time, by_hash, evolving
-        self._period = spark.conf.get(PERIOD_SETTING, "month")
-        self._buckets = int(spark.conf.get(BUCKETS_SETTING, "4"))
-        if self._period not in _PERIOD_DIVISORS:
+        period = spark.conf.get(PERIOD_SETTING, "month")
+        if period not in _PERIOD_DIVISORS:
             raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(_PERIOD_DIVISORS)}")
-        self._part = f"part_{self._period}" if by_time else f"part_of_{self._buckets if by_hash else 1}"
+        self._divisor = _PERIOD_DIVISORS[period]
+        self._buckets = int(spark.conf.get(BUCKETS_SETTING, "4")) if by_hash else 1
+        self._part = f"part_{period}" if by_time else f"part_of_{self._buckets}"
         self._written_schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write to the table has ever completed."""
-        return bool(self._files())
+        return bool(paths.names_in(self.spark, self.path, limit=1))
 
     def read(self) -> DataFrame:
         """The table's rows. Use or materialize the result before the next write."""
-        return self._scan().drop(self._part)
+        return self._scan(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._overwrite(rows, set(self._files().values()))
+    def read_range(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows from `start` to `end`, both included, without touching other partitions."""
+        return self._read_partitions(self._partitions_between(start, end)).where(self._is_between(start, end))
+
+    def replace(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
+        """Make `rows` the whole content of the table, with its files in `order` if one is given."""
+        self._overwrite(rows, self._partitions(), order)
 
     def upsert(
         self, batch: DataFrame, *, update: Sequence[str] | None = None, newer_by: Sequence[str] | None = None
@@ -80,9 +84,12 @@ class Table:
         if not self.exists():
             return self._overwrite(latest_per_key(batch, self.keys, newer_by) if newer_by else batch)
         batch = materialize(batch)
-        touched = self._partitions_of(batch) | self._partitions_holding(batch.select(*self.keys))
+        # A key can be stored in another partition than its new row only if the key does not decide the partition.
+        can_move = (self._by_time or self._by_hash) not in (None, *self.keys)
+        displaced = [join_on(self.read(), batch.select(*self.keys), self.keys, "left_semi")] if can_move else []
+        touched = self._partitions_of(batch, *displaced)
         merged = merge.upsert(self._read_partitions(touched), batch, self.keys, update=update, newer_by=newer_by)
-        self._overwrite(merged, touched)
+        self._overwrite(merged, touched if can_move else set())
 
     def replace_groups(self, batch: DataFrame, groups: DataFrame) -> None:
         """Drop the stored rows that equal a row of `groups` in its columns, and add the batch."""
@@ -99,22 +106,22 @@ class Table:
             kept = match(kept, "left_anti")
         self._overwrite(union_all([kept, batch]), touched)
 
+    def replace_range(self, batch: DataFrame, start: datetime, end: datetime) -> None:
+        """Make the batch's rows the table's content from `start` to `end`, both included."""
+        in_range = self._is_between(start, end)
+        if not self.exists():
+            return self._overwrite(batch.where(in_range))
+        touched = self._partitions_between(start, end)
+        self._overwrite(union_all([self._read_partitions(touched).where(~in_range), batch.where(in_range)]), touched)
+
     def delete_where(self, condition: Column) -> None:
         """Drop the stored rows, if there are any, for which a condition is true."""
         if self.exists():
             touched = self._partitions_of(self.read().where(condition))
             self._overwrite(self._read_partitions(touched).where(~condition.eqNullSafe(True)), touched)
 
-    def replace_range(self, batch: DataFrame, start: datetime, end: datetime) -> None:
-        """Make the batch's rows the table's content from `start` to `end`, both included."""
-        in_range = F.col(self._by_time).between(start, end)
-        if not self.exists():
-            return self._overwrite(batch.where(in_range))
-        first, last = start.astimezone(UTC).date(), end.astimezone(UTC).date()
-        days = [first + offset * DAY for offset in range((last - first).days + 1)]
-        touched = {int(f"{day:%Y%m%d}") // _PERIOD_DIVISORS[self._period] for day in days}
-        kept = self._read_partitions(touched).where(~in_range)
-        self._overwrite(union_all([kept, batch.where(in_range)]), touched)
+    def _is_between(self, start: datetime, end: datetime) -> Column:
+        return F.col(self._by_time).between(start, end)
 
     def _partition(self, rows: DataFrame) -> Column:
         """The partition number of each row; 0 for a row without a time."""
@@ -125,56 +132,65 @@ class Table:
         is_date = isinstance(rows.schema[self._by_time].dataType, DateType)
         day = F.col(self._by_time) if is_date else utc_date(self._by_time)
         number = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-        return F.coalesce((number / _PERIOD_DIVISORS[self._period]).cast("int"), F.lit(0))
+        return F.coalesce((number / self._divisor).cast("int"), F.lit(0))
 
     def _partitions_of(self, *frames: DataFrame) -> set[int]:
+        """The partitions that the rows of some frames fall into."""
         if not (self._by_time or self._by_hash):
             return {0}
         numbers = union_all(rows.select(self._partition(rows).alias("number")) for rows in frames)
         return {row.number for row in numbers.distinct().collect()}
 
-    def _partitions_holding(self, keys: DataFrame) -> set[int]:
-        """Where keys are stored now, which can be elsewhere only if the key does not decide the partition."""
-        if (self._by_time or self._by_hash) in (None, *self.keys):
-            return set()
-        return self._partitions_of(join_on(self.read(), keys, self.keys, "left_semi"))
-
-    def _files(self) -> dict[str, int]:
-        """The partition of each data file."""
-        partitions = {}
-        for file in paths.data_files(self.spark, self.path):
-            found = re.search(rf"/{self._part}=(-?\d+)/[^/]+$", file)
-            if not found:
-                raise ValueError(f"{self.path} is not a table partitioned by {self._part}: it holds {file}")
-            partitions[file] = int(found[1])
-        return partitions
-
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.option("mergeSchema", self._evolving)
+    def _partitions(self) -> set[int]:
+        """The partitions that exist."""
+        names = paths.names_in(self.spark, self.path)
+        for name in names:
+            if not name.startswith(f"{self._part}="):
+                raise ValueError(f"{self.path} is not a table partitioned by {self._part}: it holds {name}")
+        return {int(name.partition("=")[2]) for name in names}
+
+    def _partitions_between(self, start: datetime, end: datetime) -> set[int]:
+        first, last = (int(f"{bound.astimezone(UTC):%Y%m%d}") // self._divisor for bound in (start, end))
+        return {number for number in self._partitions() if first <= number <= last}
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self._part}={partition}"
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=self._evolving)
         if self._written_schema and not self._evolving:
             reader = reader.schema(self._written_schema)
-        return reader.parquet(self.path).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+        return reader.parquet(*folders).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER, self._part)
 
-    def _read_partitions(self, partitions: Collection[int]) -> DataFrame:
-        return self._scan().where(F.col(self._part).isin(sorted(partitions))).drop(self._part)
+    def _read_partitions(self, wanted: set[int]) -> DataFrame:
+        """The rows of some partitions. If none of them exists, another one lends its columns."""
+        existing = self._partitions()
+        if wanted.isdisjoint(existing):
+            return self._scan(self._folder(max(existing))).limit(0)
+        return self._scan(*map(self._folder, sorted(wanted & existing)))
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+    def _overwrite(self, rows: DataFrame, partitions: set[int] = frozenset(), order: Sequence[Column] = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the rest of `partitions`."""
-        before = self._files()
+        old_files = {
+            number: f"{self._folder(number)}/{name}"
+            for number in partitions & self._partitions()
+            for name in paths.names_in(self.spark, self._folder(number), limit=1)
+        }
         laid_out = rows.withColumns({PLACEHOLDER: F.lit(False), self._part: self._partition(rows)})
-        if self._by_time or self._by_hash:
+        if order:
+            laid_out = laid_out.orderBy(self._part, *order)
+        elif self._by_time or self._by_hash:
             # Rebalancing merges small partitions into few files and splits large ones over many tasks.
             laid_out = laid_out.hint("rebalance", self._part)
             laid_out = laid_out.sortWithinPartitions(self._part, self._by_time or self._by_hash)
         self._write(laid_out)
+        self._written_schema = laid_out.schema
 
-        after = self._files()
-        emptied = {part for file, part in after.items() if file in before and part in partitions}
-        if emptied or not after:
+        emptied = [number for number, file in old_files.items() if paths.exists(self.spark, file)]
+        if emptied or not self.exists():
             blanks = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema}
-            numbers = self.spark.range(1).select(F.explode(F.lit(sorted(emptied) or [0])).alias(self._part))
+            numbers = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(emptied or [0])).alias(self._part))
             self._write(numbers.withColumns({**blanks, PLACEHOLDER: F.lit(True)}))
-        self._written_schema = laid_out.schema
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -202,8 +218,8 @@ class Warehouse:
         """A table of this warehouse; `layout` takes the options of `Table`."""
         return Table(self.spark, self.path(name), keys, **layout)
 
-    def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, order: Sequence[Column] = (), **layout) -> DataFrame:
         """Replace a table by `rows` and read it back."""
         table = self.table(name, **layout)
-        table.replace(rows)
+        table.replace(rows, order)
         return table.read()

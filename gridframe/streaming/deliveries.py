@@ -1,7 +1,6 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
 from collections.abc import Callable, Iterable
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ def stream_deliveries(
     """
     spark, folder = sources.spark, sources.path(table)
     of_feed = F.lit(True) if feed is None else F.col("feed") == feed
-    if len(paths.data_files(spark, folder)) < max(batches, 2):
+    if paths.file_count(spark, folder) < max(batches, 2):
         inbox = store.path(f"inbox/{feed or table}")
         version = f"{inbox}/{paths.modified_at(spark, folder)}-{paths.size_in_bytes(spark, folder)}"
         if not paths.exists(spark, f"{version}/_SUCCESS"):
@@ -34,7 +33,7 @@ def stream_deliveries(
             dealt.write.mode("append").partitionBy("lot").parquet(version)
         folder = inbox
 
-    files_per_batch = max(1, ceil(len(paths.data_files(spark, folder)) / batches))
+    files_per_batch = max(1, paths.file_count(spark, folder) // batches)
     reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return without_nan(reader.parquet(folder)).where(of_feed)
 

@@ -1,6 +1,7 @@
 """The Spark session and the source tables that tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,3 +39,29 @@ def tables(request) -> str:
 def warehouse(tmp_path) -> str:
     """An empty warehouse folder."""
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="module")
+def started_checks(spark):
+    """A pool for `side_by_side`, and the checks that it has started."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_checks):
+    """Runs `check(name)` for a test that is parametrized by `name`.
+
+    Small Spark jobs mostly wait, so the first case starts the checks of all selected cases, and each case then
+    reports its own outcome.
+    """
+    pool, started = started_checks
+
+    def run(check, name: str) -> None:
+        if (request.function, name) not in started:
+            for case in (item for item in request.session.items if item.function is request.function):
+                started[request.function, case.callspec.params["name"]] = pool.submit(check, **case.callspec.params)
+        started[request.function, name].result()
+
+    return run

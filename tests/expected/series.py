@@ -165,7 +165,7 @@ def profile_mean(series: Series, place: int) -> tuple[float, str]:
 def artefacts(series: Series) -> list[tuple[range, float]]:
     if not series.step or len(series.values) < 7:
         return []
-    small = 0.01 * (max(map(abs, present(series.values)), default=0) or 1)
+    small = (max(map(abs, present(series.values)), default=0) or 1) / 100
 
     def score(centre: int) -> float:
         points = [(place, series.at(place)) for place in range(centre - 3, centre + 4) if series.at(place) is not None]

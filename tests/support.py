@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import inspect
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -21,6 +22,11 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def takes(entry_point, parameter: str) -> bool:
+    """Whether an entry point has a parameter."""
+    return parameter in inspect.signature(entry_point).parameters
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples in column order, or dicts in which absent columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -2,10 +2,11 @@
 
 import pytest
 
-from gridframe.plans.registry import entry_points, writes_tables
+from gridframe.plans.registry import entry_points
+from gridframe.sources.warehouse import Warehouse
 from tests.expected import feeds
 from tests.samples import landed
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, takes, write_tables
 
 JOBS = [name for name in entry_points() if hasattr(feeds, name)]
 
@@ -16,13 +17,16 @@ def odd_files(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_odd_files_and_again_on_its_own_tables(spark, odd_files, warehouse, name):
-    job, expected = entry_points()[name], getattr(feeds, name)(odd_files)
-    assert expected
-    for arguments in [(warehouse,)] * 2 if writes_tables(job) else [()]:
-        assert_rows(job(spark, odd_files, *arguments), expected)
+def test_job_on_odd_files_and_again_on_its_own_tables(spark, odd_files, side_by_side, name):
+    def check(name):
+        job, expected = entry_points()[name], getattr(feeds, name)(odd_files)
+        assert expected
+        for arguments in [(Warehouse(spark).root,)] * 2 if takes(job, "warehouse") else [()]:
+            assert_rows(job(spark, odd_files, *arguments), expected)
+
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_full_tables(spark, tables, name):
-    assert_rows(entry_points()[name](spark, tables), getattr(feeds, name)(tables))
+def test_job_on_full_tables(spark, tables, side_by_side, name):
+    side_by_side(lambda name: assert_rows(entry_points()[name](spark, tables), getattr(feeds, name)(tables)), name)

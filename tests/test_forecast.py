@@ -1,6 +1,7 @@
 """The price models: their arithmetic, their accuracy on held-out days, and their ledger."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -29,13 +30,20 @@ def market(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("market"), **market_tables())
 
 
-@pytest.mark.parametrize("folder", ["market", "tables"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_the_brute_force_version(spark, request, name, folder):
-    folder = request.getfixturevalue(folder)
+def _check(spark, folder: str, name: str) -> None:
     assert_rows(entry_points()[name](spark, folder), getattr(forecasts, name)(folder), tolerance=1e-7)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_an_odd_market(spark, market, side_by_side, name):
+    side_by_side(partial(_check, spark, market), name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_full_tables(spark, tables, side_by_side, name):
+    side_by_side(partial(_check, spark, tables), name)
+
+
 def test_features_of_odd_inputs_match_their_statement(spark, market):
     assert_rows(reports.price_forecast_features(spark, market), run_statement(market, "price_forecast_features")[1])
 

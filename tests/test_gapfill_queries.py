@@ -1,7 +1,5 @@
 """The gap filling queries agree with filling each series slot by slot in plain Python."""
 
-import inspect
-
 import pytest
 
 from gridframe.gapfill import FillSettings
@@ -13,7 +11,7 @@ from tests.expected.series import current, detectability, gridded, runs
 from tests.expected.stats import grouped
 from tests.samples.landed import download, landed, lines
 from tests.samples.series import odd_tables
-from tests.support import assert_rows, read_table, records, tuples, write_tables
+from tests.support import assert_rows, read_table, records, takes, tuples, write_tables
 
 QUERIES = [name for name in entry_points() if hasattr(gapfill, name)]
 
@@ -31,16 +29,19 @@ def odd_series(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_odd_series_in_tiny_tiles(spark, odd_series, name):
-    query, expected = entry_points()[name], getattr(gapfill, name)(odd_series)
-    options = {"settings": FillSettings(tile_slots=5)} if "settings" in inspect.signature(query).parameters else {}
-    assert expected
-    assert_rows(query(spark, odd_series, **options), expected)
+def test_query_on_odd_series_in_tiny_tiles(spark, odd_series, side_by_side, name):
+    def check(name):
+        query, expected = entry_points()[name], getattr(gapfill, name)(odd_series)
+        options = {"settings": FillSettings(tile_slots=5)} if takes(query, "settings") else {}
+        assert expected
+        assert_rows(query(spark, odd_series, **options), expected)
+
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("stream")])
-def test_query_on_full_tables(spark, tables, name):
-    assert_rows(entry_points()[name](spark, tables), getattr(gapfill, name)(tables))
+def test_query_on_full_tables(spark, tables, side_by_side, name):
+    side_by_side(lambda name: assert_rows(entry_points()[name](spark, tables), getattr(gapfill, name)(tables)), name)
 
 
 def test_iterative_refinement_lowers_scores_that_can_be_recomputed(spark, odd_series):

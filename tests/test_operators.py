@@ -130,8 +130,8 @@ def test_time_spine_spans_chunks_and_drops_empty_ranges(spark):
 
 def test_asof_alignment_carries_each_column_for_a_limited_time(spark):
     series = frame(spark, "ts timestamp, a double, b double", [(T0, 1.0, 5.0), (T0 + 20 * MINUTE, None, 6.0)])
-    aligned = joins.asof_align(series, [], QUARTER_HOUR, 45 * MINUTE)
-    values = [(1, 5), (1, 5), (1, 6), (1, 6), (None, 6)]
+    aligned = joins.asof_align(series, [], QUARTER_HOUR, 45 * MINUTE, end=T0 + 90 * MINUTE)
+    values = [(1, 5), (1, 5), (1, 6), (1, 6), (None, 6), (None, None)]
     assert_rows(aligned, [(T0 + slot * QUARTER_HOUR, *pair) for slot, pair in enumerate(values)])
 
 

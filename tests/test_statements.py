@@ -8,8 +8,11 @@ from tests.support import assert_rows, run_statement
 
 
 @pytest.mark.parametrize("name", [name for name in entry_points() if has_statement(name)])
-def test_query_matches_its_statement(spark, tables, name):
-    columns, rows = run_statement(tables, name)
-    result = entry_points()[name](spark, tables)
-    assert result.columns == columns
-    assert_rows(result, rows)
+def test_query_matches_its_statement(spark, tables, side_by_side, name):
+    def check(name):
+        columns, rows = run_statement(tables, name)
+        result = entry_points()[name](spark, tables)
+        assert result.columns == columns
+        assert_rows(result, rows)
+
+    side_by_side(check, name)
