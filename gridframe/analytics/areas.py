@@ -19,7 +19,9 @@ LISTING_PERIOD = 730 * DAY
 def countries(regions: DataFrame) -> DataFrame:
     """The `country_code`, `country_name` and `area_aliases` of the top-level map regions."""
     top_level = regions.where(F.col("region_level") == 0)
-    return top_level.select(F.col("region_id").alias("country_code"), F.col("name").alias("country_name"), "area_aliases")
+    return top_level.select(
+        F.col("region_id").alias("country_code"), F.col("name").alias("country_name"), "area_aliases"
+    )
 
 
 def with_country_code(df: DataFrame, regions: DataFrame, area: str = "area", name: str = "country_code") -> DataFrame:
@@ -49,9 +51,12 @@ def main_types(actual_load_lines: DataFrame, as_of: datetime) -> DataFrame:
     return preferred_area_type(listed, first=[~is_bidding_zone()]).drop("latest")
 
 
-def area_directory(price_rows: DataFrame, actual_load_lines: DataFrame, regions: DataFrame, as_of: datetime) -> DataFrame:
+def area_directory(
+    price_rows: DataFrame, actual_load_lines: DataFrame, regions: DataFrame, as_of: datetime
+) -> DataFrame:
     """Every area with recent prices or load, its country, its main type, and whether it has both."""
-    priced = summarize(price_rows.where(F.col("ts") >= as_of - LISTING_PERIOD), ["area"], is_zone=F.bool_or(is_bidding_zone()))
+    listed_prices = price_rows.where(F.col("ts") >= as_of - LISTING_PERIOD)
+    priced = summarize(listed_prices, ["area"], is_zone=F.bool_or(is_bidding_zone()))
     listed = priced.join(main_types(actual_load_lines, as_of), "area", "full")
     has_both = F.isnotnull("area_type") & F.col("is_zone").eqNullSafe(True)
     return with_country(listed, regions).select(

@@ -102,7 +102,11 @@ def border_summary(border_rows: DataFrame, slots: DataFrame) -> DataFrame:
         .join(_prices_of(slots, "out_area", "out_price"), ["out_area", "ts"], "left")
         .join(_prices_of(slots, "in_area", "in_price"), ["in_area", "ts"], "left")
     )
-    measures = {"mean_capacity_mw": F.avg("capacity"), "min_capacity_mw": F.min("capacity"), "mean_flow_mw": F.avg("flow")}
+    measures = {
+        "mean_capacity_mw": F.avg("capacity"),
+        "min_capacity_mw": F.min("capacity"),
+        "mean_flow_mw": F.avg("flow"),
+    }
     borders = summarize(rows, BORDER, **measures, spread=F.avg(F.col("out_price") - F.col("in_price")))
     spread = F.when(is_export(), F.col("spread")).otherwise(0 - F.col("spread"))
     return from_both_ends(borders).select(*PAIR, "direction", *measures, spread.alias("mean_spread"))
@@ -116,11 +120,12 @@ def border_day_delta(flows: DataFrame, pairs: DataFrame, day_a: date, day_b: dat
     }
     # A direction without values is 0 as long as the border reported anything that day.
     means = {
-        f"{name}_{label}_mw": F.when(F.bool_or(on_day & F.isnotnull("mw")), or_zero(mean_where(on_day & direction, "mw")))
+        f"{name}_{label}_mw": F.when(F.count_if(on_day) > 0, or_zero(mean_where(on_day & direction, "mw")))
         for name, direction in (("import", ~is_export()), ("export", is_export()))
         for label, on_day in days.items()
     }
-    measured = summarize(from_both_ends(flows.where(days["a"] | days["b"])), PAIR, **means)
+    reported = flows.where((days["a"] | days["b"]) & F.isnotnull("mw"))
+    measured = summarize(from_both_ends(reported), PAIR, **means)
     deltas = {f"{name}_delta_mw": F.col(f"{name}_b_mw") - F.col(f"{name}_a_mw") for name in ("import", "export")}
     deltas["net_delta_mw"] = deltas["export_delta_mw"] - deltas["import_delta_mw"]
     changes = pairs.join(measured, list(PAIR), "left").withColumns(deltas)

@@ -50,8 +50,14 @@ def project_rankings(projects: DataFrame, k: int = 15) -> DataFrame:
     largest = summarize(active, [F.coalesce("name", "asset").alias("label")], value=F.max("new_capacity_mw"))
     statuses = summarize(projects, [F.col("status").alias("label")], value=F.count_distinct("asset").cast("double"))
     order = [F.desc_nulls_last("value"), F.asc_nulls_last("label")]
-    rankings = {"border": top_k(borders, order, k), "project": top_k(largest, order, k), "status": number_rows(statuses, order)}
-    return union_all(rows.select(F.lit(name).alias("ranking"), "label", "position", "value") for name, rows in rankings.items())
+    rankings = {
+        "border": top_k(borders, order, k),
+        "project": top_k(largest, order, k),
+        "status": number_rows(statuses, order),
+    }
+    return union_all(
+        rows.select(F.lit(name).alias("ranking"), "label", "position", "value") for name, rows in rankings.items()
+    )
 
 
 def gas_flow_summary(records: DataFrame) -> DataFrame:
@@ -76,4 +82,5 @@ def gas_entry_flows(records: DataFrame, step: timedelta = HOUR) -> DataFrame:
     entries = records.where((F.col("indicator") == PHYSICAL_FLOW) & (F.col("direction") == "entry"))
     country = F.substring_index("operator", "-", 1).alias("country_code")
     per_hour = F.sum("value") / (step / HOUR)
-    return resample(entries.withColumnRenamed("period_from", "ts"), [country], step, flow_per_hour=per_hour, records=F.count("*"))
+    timed = entries.withColumnRenamed("period_from", "ts")
+    return resample(timed, [country], step, flow_per_hour=per_hour, records=F.count("*"))

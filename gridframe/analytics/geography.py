@@ -25,8 +25,12 @@ def regional_means(cells: DataFrame, regions: DataFrame, variables: Sequence[str
 def locate_grid_elements(elements: DataFrame, regions: DataFrame) -> DataFrame:
     """The regions of each grid element's first and second vertex; the lowest id where regions overlap."""
     element = ["element_id", "kind", "voltage_kv"]
-    vertices = elements.select(*element, F.posexplode("vertices").alias("end", "vertex")).select(*element, "end", "vertex.*")
-    ends = {name: F.min(F.when(F.col("end") == end, F.col("region_id"))) for end, name in enumerate(("from_region", "to_region"))}
+    numbered = elements.select(*element, F.posexplode("vertices").alias("end", "vertex"))
+    vertices = numbered.select(*element, "end", "vertex.*")
+    ends = {
+        name: F.min(F.when(F.col("end") == end, F.col("region_id")))
+        for end, name in enumerate(("from_region", "to_region"))
+    }
     return summarize(assign_regions(vertices, regions, "left"), element, **ends)
 
 

@@ -51,7 +51,8 @@ def installed_hydro(installed: DataFrame) -> DataFrame:
 def mark_largest(capacities: DataFrame, k: int = 20) -> DataFrame:
     """Add `in_top_<k>` to the result of `installed_hydro`."""
     capacities = materialize(capacities)
-    largest = capacities.orderBy(F.desc_nulls_last("installed_mw"), "area").limit(k).select("area", F.lit(True).alias("_top"))
+    ranked = capacities.orderBy(F.desc_nulls_last("installed_mw"), "area")
+    largest = ranked.limit(k).select("area", F.lit(True).alias("_top"))
     return capacities.join(largest, "area", "left").withColumn(f"in_top_{k}", F.isnotnull("_top")).drop("_top")
 
 
@@ -115,7 +116,9 @@ def flexibility_snapshot(generation: DataFrame, load: DataFrame, price_rows: Dat
     `generation` and `load` hold one area type per area.
     """
     output = materialize(_recent_output(generation, as_of))
-    pumped = _latest(output.where("has_pumped")).select("area", F.col("pumped_mw").alias("pumped_output_mw"), "pumping_mw")
+    pumped = _latest(output.where("has_pumped")).select(
+        "area", F.col("pumped_mw").alias("pumped_output_mw"), "pumping_mw"
+    )
     last_load = _latest(summarize(_recent(load, as_of), ["area", "ts"], load_mw=F.avg("load_mw")))
     residual = last_load.join(output, ["area", "ts"], "left").select(
         "area", (F.col("load_mw") - or_zero("renewables_mw")).alias("residual_mw")
@@ -197,7 +200,13 @@ def largest_plants(plants: DataFrame, k: int = 20) -> DataFrame:
     plants = materialize(plants)
     return union_all(
         top_k(plants.where(F.isnotnull(size)), [F.desc(size), "plant_id"], k).select(
-            F.lit(size).alias("ranking"), "position", "plant_id", "name", "country", "reservoir", F.col(size).alias("value")
+            F.lit(size).alias("ranking"),
+            "position",
+            "plant_id",
+            "name",
+            "country",
+            "reservoir",
+            F.col(size).alias("value"),
         )
         for size in ("capacity_mw", "volume_km3")
     )

@@ -35,7 +35,9 @@ def _time_spans(dataset: str, name: str, table: DataFrame) -> DataFrame:
 
 def dataset_catalog(datasets: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """The span of every timestamp column of every dataset's tables, and an `OVERALL` row per dataset."""
-    spans = [_time_spans(dataset, name, table) for dataset, tables in datasets.items() for name, table in tables.items()]
+    spans = [
+        _time_spans(dataset, name, table) for dataset, tables in datasets.items() for name, table in tables.items()
+    ]
     return summarize(
         union_all(spans),
         ["dataset", "table_name", "column_name"],

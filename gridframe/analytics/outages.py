@@ -39,7 +39,9 @@ def active_outages(notice_lines: DataFrame, as_of: datetime) -> DataFrame:
 
 def describe_assets(outages: DataFrame, register: DataFrame, regions: DataFrame) -> DataFrame:
     """One name, technology, capacity, country and position for each asset with an active outage."""
-    map_countries = countries(regions).select(F.col("country_code").alias("map_code"), F.col("country_name").alias("map_name"))
+    map_countries = countries(regions).select(
+        F.col("country_code").alias("map_code"), F.col("country_name").alias("map_name")
+    )
     notices = with_country(latest_per_key(outages, ["asset"], REVISION_ORDER), regions)
     is_located = F.isnotnull("lat") & F.isnotnull("lon")
     return (
@@ -69,7 +71,9 @@ def availability_status() -> Column:
     )
 
 
-def hourly_availability(outages: DataFrame, register: DataFrame, as_of: datetime, hours: int = HORIZON_HOURS) -> DataFrame:
+def hourly_availability(
+    outages: DataFrame, register: DataFrame, as_of: datetime, hours: int = HORIZON_HOURS
+) -> DataFrame:
     """What each asset with an active outage has left per hour from `as_of` on: planned, forced and combined.
 
     Of the outages that overlap an hour the most severe counts. Each is cut to the horizon before it is spread
@@ -97,7 +101,11 @@ def hourly_availability(outages: DataFrame, register: DataFrame, as_of: datetime
 
     assets = outages.select("asset").distinct().join(register.select("asset", "installed_mw"), "asset", "left")
     layers = [
-        record(layer=F.lit(name), outages=or_zero(f"{name}.outages"), available_mw=F.coalesce(f"{name}.least", "installed_mw"))
+        record(
+            layer=F.lit(name),
+            outages=or_zero(f"{name}.outages"),
+            available_mw=F.coalesce(f"{name}.least", "installed_mw"),
+        )
         for name in ("planned", "forced", "combined")
     ]
     return (

@@ -92,7 +92,9 @@ def _storage_parts() -> dict[str, tuple[Column, str]]:
     }
 
 
-def dispatch_by_price_band(generation: DataFrame, slots: DataFrame, edges: Sequence[float] = DISPATCH_EDGES) -> DataFrame:
+def dispatch_by_price_band(
+    generation: DataFrame, slots: DataFrame, edges: Sequence[float] = DISPATCH_EDGES
+) -> DataFrame:
     """Mean hydro output and storage dispatch per area and price band."""
     parts = {"hydro_mw": (is_technology(*HYDRO), "output_mw"), **_storage_parts()}
     flexible = generation.where(is_technology(*HYDRO) | is_battery())

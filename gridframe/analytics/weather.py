@@ -1,6 +1,6 @@
 """Weather forecasts and reanalysis grids, prepared for use beside market data."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from gridframe.analytics.prices import day_ahead
 from gridframe.functions.market import SOLAR, WIND, is_technology
 from gridframe.functions.numbers import clip, nan_to_null, or_zero
 from gridframe.functions.times import DAY, HOUR, period_of_day
-from gridframe.functions.weather import INDICES, MEASURES, weather_indices, weather_label
-from gridframe.operators.aggregates import sum_where, summarize, weighted_mean
+from gridframe.functions.weather import INDICES, MEASURES, celsius, weather_indices, weather_label
+from gridframe.operators.aggregates import resample, sum_where, summarize, weighted_mean
 from gridframe.operators.joins import Lookup, align_series
 from gridframe.operators.ranking import latest_per_key, nearest_in_time
 from gridframe.operators.reshape import select_series
@@ -21,6 +21,7 @@ VINTAGE_KEY = ("location_id", "model", "retrieved_at", "ts")
 VALID_KEY = ("location_id", "ts")
 VINTAGE_ORDER = ("retrieved_at", "line_id")
 
+CELL = ("lat", "lon")
 GRID_VARIABLES = ("temp_k", "wind_u_ms", "wind_v_ms", "radiation_acc_jm2", "precipitation_m")
 GRID_FEATURES = ("temp_k", "wind_speed_ms", "radiation_jm2", "precipitation_m")
 
@@ -33,12 +34,13 @@ def forecast_vintages(forecast_lines: DataFrame) -> DataFrame:
 
 def forecast_locations(forecast_lines: DataFrame) -> DataFrame:
     """Each location's settings as of its latest retrieval."""
-    return latest_per_key(forecast_lines, ["location_id"], VINTAGE_ORDER).select("location_id", "site.*", *VINTAGE_ORDER)
+    latest = latest_per_key(forecast_lines, ["location_id"], VINTAGE_ORDER)
+    return latest.select("location_id", "site.*", *VINTAGE_ORDER)
 
 
 def newest_forecasts(forecast_lines: DataFrame) -> DataFrame:
     """The newest vintage per location and valid time, if the location was then enabled and had a `country_code`."""
-    newest = latest_per_key(forecast_lines, VALID_KEY, VINTAGE_ORDER).withColumn("country_code", F.col("site.country_code"))
+    newest = latest_per_key(forecast_lines, VALID_KEY, VINTAGE_ORDER).select("*", "site.country_code")
     return newest.where(F.col("site.enabled") & F.isnotnull("country_code"))
 
 
@@ -110,18 +112,29 @@ def outlook_summary(outlook: DataFrame) -> DataFrame:
     )
 
 
+def complete_cells(grid_lines: DataFrame) -> DataFrame:
+    """The last complete download of each cell and hour. Rounding takes single-precision noise out of positions."""
+    complete = grid_lines.dropna(subset=[*CELL, *GRID_VARIABLES]).withColumns({axis: F.round(axis, 2) for axis in CELL})
+    return latest_per_key(complete, ["ts", *CELL], ["line_id"]).drop("line_id")
+
+
 def reanalysis_features(grid_lines: DataFrame) -> DataFrame:
     """One complete row per cell and hour, with wind speed and the radiation that fell since the cell's last row.
 
     The source accumulates radiation over each day, so the row at midnight gets none.
     """
-    cell = ["lat", "lon"]
-    complete = grid_lines.dropna(subset=[*cell, *GRID_VARIABLES]).withColumns({axis: F.round(axis, 2) for axis in cell})
-    rows = materialize(latest_per_key(complete, ["ts", *cell], ["line_id"]).drop("line_id"))
-    rows = with_running(rows, cell, "ts", time_tile(), previous=earlier_max(known("ts", "radiation_acc_jm2")))
+    previous = earlier_max(known("ts", "radiation_acc_jm2"))
+    rows = with_running(materialize(complete_cells(grid_lines)), CELL, "ts", time_tile(), previous=previous)
     gained = clip(F.col("radiation_acc_jm2") - F.col("previous.value"), 0)
     derived = {
         "wind_speed_ms": F.hypot("wind_u_ms", "wind_v_ms"),
         "radiation_jm2": or_zero(F.when(period_of_day("ts") != 0, gained)),
     }
-    return rows.withColumns(derived).select(*cell, "ts", *GRID_FEATURES)
+    return rows.withColumns(derived).select(*CELL, "ts", *GRID_FEATURES)
+
+
+def temperature_range(regional_hours: DataFrame, step: timedelta) -> DataFrame:
+    """The mean, lowest and highest of each region's hourly temperatures per period, in degrees Celsius."""
+    degrees = celsius(F.col("temp_k"))
+    statistics = {"mean_c": F.avg(degrees), "min_c": F.min(degrees), "max_c": F.max(degrees)}
+    return resample(regional_hours, ["region_id"], step, hours=F.count("*"), **statistics)

@@ -47,7 +47,8 @@ def read_profiles(files: DataFrame) -> DataFrame:
 def profile_series(lines: DataFrame, origin: datetime = PROFILE_ORIGIN, step: timedelta = QUARTER_HOUR) -> DataFrame:
     """The last line of each profile as a long series in elapsed time, so clock changes leave no mark."""
     cells = melt_cells(last_lines(lines, ["profile_id"]))
-    return cells.select("profile_id", shift(F.lit(origin), step, F.col("column")).alias("ts"), number("cell").alias("value"))
+    ts = shift(F.lit(origin), step, F.col("column"))
+    return cells.select("profile_id", ts.alias("ts"), number("cell").alias("value"))
 
 
 def read_parking_sessions(files: DataFrame, ticket_classes: dict[str, str] = TICKET_CLASSES) -> DataFrame:

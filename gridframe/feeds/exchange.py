@@ -116,7 +116,8 @@ def auction_quarters(days: DataFrame) -> DataFrame:
     skipped hour gives no rows.
     """
     clock = shift("_midnight", QUARTER_HOUR, F.col("column.quarter"))
-    start = F.when(F.col("column.is_repeat"), from_wall_clock(clock, repeated="later")).otherwise(from_wall_clock(clock))
+    first_time, second_time = from_wall_clock(clock), from_wall_clock(clock, repeated="later")
+    start = F.when(F.col("column.is_repeat"), second_time).otherwise(first_time)
     cells = with_computed(melt_cells(days), delivery_start=start, value=number("cell"))
     winners = latest_per_key(cells.dropna(subset=["delivery_start", "value"]), AUCTION_KEY, [*FILE_ORDER, "column_no"])
     return winners.select(
@@ -143,7 +144,11 @@ def read_futures(files: DataFrame) -> DataFrame:
 
     record_type, cells = F.substring_index("line", ";", 1), F.split("line", ";")
     records = lines.where(F.isnotnull("problem") | record_type.isin(*FUTURES_RECORD_TYPES)).withColumns(
-        {"record_type": record_type, "_names": F.col("_layouts")[record_type], "_texts": F.slice(cells, 2, F.size(cells))}
+        {
+            "record_type": record_type,
+            "_names": F.col("_layouts")[record_type],
+            "_texts": F.slice(cells, 2, F.size(cells)),
+        }
     )
     records = reject(records, F.isnull("_names"), "no header for the record type")
     records = reject(records, F.size("_names") != F.size("_texts"), "wrong number of fields")

@@ -92,7 +92,8 @@ def read_reports(files: DataFrame) -> DataFrame:
     tag = F.substring_index("scope", "/", 1)
     wanted = F.filter("records", lambda child: (child.tag == tag) & (F.size(child.fields) > 0))
     records = explode_lines(xml_records(files), wanted, "_record")
-    records = with_computed(records, fields=F.transform_values("_record.fields", lambda _, text: F.btrim(text, F.lit(" \t\r\n"))))
+    trimmed_fields = F.transform_values("_record.fields", lambda _, text: F.btrim(text, F.lit(" \t\r\n")))
+    records = with_computed(records, fields=trimmed_fields)
     fields = F.col("fields")
     return records.drop("records", "_record").withColumns(
         {

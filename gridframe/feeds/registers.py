@@ -62,7 +62,9 @@ def read_map_elements(files: DataFrame) -> DataFrame:
         type: string, id: string, lat: string, lon: string,
         center: struct<lat: string, lon: string>, tags: map<string, string>>>"""
     elements = explode_lines(read_json(files, schema), F.col("document.elements"), "_element")
-    position = {axis: F.coalesce(number(f"_element.{axis}"), number(f"_element.center.{axis}")) for axis in ("lat", "lon")}
+    position = {
+        axis: F.coalesce(number(f"_element.{axis}"), number(f"_element.center.{axis}")) for axis in ("lat", "lon")
+    }
     return with_computed(
         elements,
         element_type=non_empty("_element.type"),

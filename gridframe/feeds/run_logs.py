@@ -20,7 +20,9 @@ def job_runs(files: DataFrame) -> DataFrame:
     """The last entry of each run of a loading job."""
     schema = "run_id string, job string, action string, status string, started_at string, seconds string"
     labels = ("run_id", "job", "action", "status")
-    return _last_entries(files, schema, labels, started_at=parse_instant("record.started_at"), seconds=number("record.seconds"))
+    return _last_entries(
+        files, schema, labels, started_at=parse_instant("record.started_at"), seconds=number("record.seconds")
+    )
 
 
 def forecast_runs(files: DataFrame) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from gridframe.analytics.areas import with_country_code
 from gridframe.defaults import MARKET_ZONE
 from gridframe.forecast.settings import SLOTS_PER_DAY
-from gridframe.functions.market import SLOT, SOLAR, WIND, is_bidding_zone, is_early_auction, is_main_auction, is_technology
+from gridframe.functions.market import (
+    SLOT,
+    SOLAR,
+    WIND,
+    is_bidding_zone,
+    is_early_auction,
+    is_main_auction,
+    is_technology,
+)
 from gridframe.functions.times import DAY, day_start, from_wall_clock, shift, utc_midnight
 from gridframe.operators.aggregates import mean_where, summarize, total_where
 from gridframe.operators.joins import Lookup, asof_align, join_on, time_spine
@@ -34,7 +42,9 @@ READY_COVERAGE = 0.85
 FRESH_AUCTIONS = {"main_price": "main", "early_price": "early"}
 
 
-def delivery_grid(days: DataFrame, day: str = "target_date", zone: str = MARKET_ZONE, fixed_24h: bool = False) -> DataFrame:
+def delivery_grid(
+    days: DataFrame, day: str = "target_date", zone: str = MARKET_ZONE, fixed_24h: bool = False
+) -> DataFrame:
     """Repeat each row for the `delivery_start` of every slot of its local day: 92, 96 or 100 of them.
 
     With `fixed_24h` a day has 96 slots even when the clocks change.
@@ -87,7 +97,10 @@ def source_coverage(both: DataFrame, target_day: date, train_days: int) -> DataF
     days, cutoff = train_days + 7, day_start(target_day)
     counts = F.isnotnull("fresh") & (F.col("ts") >= cutoff - days * DAY) & (F.col("ts") < cutoff)
     auctions = summarize(
-        both, ["area", "auction"], has_archive=F.count("archive") > 0, coverage=F.count_if(counts) / (days * SLOTS_PER_DAY)
+        both,
+        ["area", "auction"],
+        has_archive=F.count("archive") > 0,
+        coverage=F.count_if(counts) / (days * SLOTS_PER_DAY),
     )
     ready = summarize(auctions, ["area"], ready=F.count_if(F.col("coverage") >= READY_COVERAGE) == len(FRESH_AUCTIONS))
     return join_on(auctions, ready, ["area"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.times import DAY
+from gridframe.operators import merge
 from gridframe.operators.ranking import mark_latest
 from gridframe.session import concurrently, materialize
 from gridframe.sources.warehouse import Table, Warehouse
@@ -52,24 +53,36 @@ class ForecastLedger:
         return self.results(name).read().join(completed, "run_id")
 
     def publish(self, runs: DataFrame, results: Mapping[str, DataFrame]) -> None:
-        """Store runs, given with their final status, and their results; then supersede and expire older ones."""
+        """Store new runs, given with their final status, and their results; then supersede and expire older ones."""
 
         def interim(status: str) -> DataFrame:
             return runs.replace("completed", status, subset=["status"])
 
-        def store_results(name: str) -> None:
-            self.results(name).replace_groups(results[name].where(~self._is_expired), runs.select("run_id"))
-
         self._runs.upsert(interim("writing"))
         try:
-            concurrently(self._store.spark, [partial(store_results, name) for name in results])
+            self._store_results(runs, results)
         except Exception:
             self._runs.upsert(interim("failed"))
             raise
-        earlier = self.runs().join(runs.select("run_id"), "run_id", "left_anti")
-        self._drop_expired_results(earlier)
-        ledger = materialize(earlier.unionByName(runs, allowMissingColumns=True))
-        self._runs.replace(supersede_runs(ledger).where(~self._is_expired))
+        self._settle(runs)
+
+    def adopt(self, runs: DataFrame, results: Mapping[str, DataFrame]) -> None:
+        """Like `publish`, for runs that have ended elsewhere. They enter the ledger only after their results."""
+        self._store_results(runs, results)
+        self._settle(runs)
+
+    def _store_results(self, runs: DataFrame, results: Mapping[str, DataFrame]) -> None:
+        def store(name: str) -> None:
+            self.results(name).replace_groups(results[name].where(~self._is_expired), runs.select("run_id"))
+
+        concurrently(self._store.spark, [partial(store, name) for name in results])
+
+    def _settle(self, runs: DataFrame) -> None:
+        """In one write, give runs their final status, supersede those they replace and drop the expired."""
+        if self._runs.exists():
+            runs = materialize(merge.upsert(self.runs(), runs, ["run_id"]))
+            self._drop_expired_results(runs)
+        self._runs.replace(supersede_runs(runs).where(~self._is_expired))
 
     def _drop_expired_results(self, runs: DataFrame) -> None:
         """Results go before their runs do, so a stop in between leaves none without a run to expire it by."""

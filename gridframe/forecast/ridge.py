@@ -7,7 +7,6 @@ is a small NumPy solve inside a task.
 from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,70 +16,62 @@ from pyspark.sql.types import StructType
 from gridframe.forecast.features import FEATURES
 from gridframe.forecast.settings import ForecastSettings
 from gridframe.functions.times import DAY, EPOCH, day_start, micros
-from gridframe.kernels.regression import fit_ridge
+from gridframe.kernels.regression import RidgeModel, TargetDay, ridge_forecasts
 from gridframe.operators.aggregates import summarize
 
 # Neighbouring target days share most of their training rows, so this many are fitted from one copy of them.
 DAYS_PER_TASK = 14
 METRICS = ("slots", "mae", "rmse", "bias")
 
+_FORECAST_SCHEMA = """
+    area string, target_date date, train_rows long, delivery_start timestamp, price double, forecast double"""
+
 
 def quantile_columns(settings: ForecastSettings) -> list[str]:
     """The names of the quantile columns of a forecast."""
     return [f"q{percent}" for percent in settings.quantile_percents]
 
 
+def _target(day: date, train_days: int) -> TargetDay:
+    bounds = day_start(day) - train_days * DAY, day_start(day), day_start(day + DAY)
+    return TargetDay(day, *(micros(bound - EPOCH) for bound in bounds))
+
+
 def forecast_days(features: DataFrame, target_days: Sequence[date], settings: ForecastSettings) -> DataFrame:
     """Forecast each area's slots on each target day from the training window before that day.
 
     Gives `forecast`, its quantiles (those of the training residuals added to it), the `price` that came true if
     it is known, and `train_rows`. An area and day with too few rows has a single row without a `delivery_start`.
     """
-    quantiles = quantile_columns(settings)
-    schema = StructType.fromDDL(
-        "area string, target_date date, train_rows long, delivery_start timestamp, price double, forecast double, "
-        + ", ".join(f"{name} double" for name in quantiles)
-    )
-    arrow_schema, names = to_arrow_schema(schema), list(FEATURES)
-    penalty, min_rows, percents = settings.penalty, settings.min_train_rows, settings.quantile_percents
+    quantiles = dict(zip(quantile_columns(settings), settings.quantile_percents))
+    model = RidgeModel(FEATURES, settings.penalty, settings.min_train_rows, quantiles)
+    schema = StructType.fromDDL(", ".join([_FORECAST_SCHEMA, *(f"{name} double" for name in quantiles)]))
+    arrow_schema = to_arrow_schema(schema)
 
-    def bounds(day: date) -> tuple[date, int, int, int]:
-        instants = day_start(day) - settings.train_days * DAY, day_start(day), day_start(day + DAY)
-        return day, *(micros(instant - EPOCH) for instant in instants)
-
-    days = [bounds(day) for day in sorted(target_days)]
-    batches = [days[first : first + DAYS_PER_TASK] for first in range(0, len(days), DAYS_PER_TASK)]
+    targets = [_target(day, settings.train_days) for day in sorted(target_days)]
+    batches = [targets[first : first + DAYS_PER_TASK] for first in range(0, len(targets), DAYS_PER_TASK)]
+    time = F.col("epoch_micros")
+    needed_by = [F.when((time >= days[0].train_from) & (time < days[-1].end), n) for n, days in enumerate(batches)]
 
     def fit_batch(rows):
-        times, prices = rows["_micros"].to_numpy(), rows["price"].to_numpy()
-        matrix = np.column_stack([rows[name].to_numpy() for name in names])
-        results = []
-        for day, train_from, start, end in batches[rows["_batch"][0].as_py()]:
-            train = (times >= train_from) & (times < start) & ~np.isnan(prices)
-            run = {"area": rows["area"][0].as_py(), "target_date": day, "train_rows": int(train.sum())}
-            if run["train_rows"] < min_rows:
-                results.append(run)
-                continue
-            fitted = fit_ridge(matrix, prices, train, penalty)
-            offsets = np.percentile((prices - fitted)[train], percents)
-            for slot in np.flatnonzero((times >= start) & (times < end)):
-                price = None if np.isnan(prices[slot]) else prices[slot]
-                bands = dict(zip(quantiles, fitted[slot] + offsets))
-                results.append({**run, "delivery_start": int(times[slot]), "price": price, "forecast": fitted[slot], **bands})
-        return pa.Table.from_pylist(results, arrow_schema)
-
-    time = F.col("_micros")
-    needed_by = [F.when((time >= batch[0][1]) & (time < batch[-1][3]), number) for number, batch in enumerate(batches)]
-    rows = features.select("area", F.unix_micros("ts").alias("_micros"), "price", *names)
-    rows = rows.withColumn("_batch", F.explode(F.array(*needed_by))).where(F.isnotnull("_batch"))
-    return rows.groupBy("area", "_batch").applyInArrow(fit_batch, schema)
+        return pa.Table.from_pylist(ridge_forecasts(rows, batches[rows["batch"][0].as_py()], model), arrow_schema)
+
+    return (
+        features.select("area", F.unix_micros("ts").alias("epoch_micros"), "price", *FEATURES)
+        .withColumn("batch", F.explode(F.array(*needed_by)))
+        .where(F.isnotnull("batch"))
+        .groupBy("area", "batch")
+        .applyInArrow(fit_batch, schema)
+    )
 
 
 def forecast_metrics(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of slots with both a forecast and a price, and the absolute, squared and signed mean error."""
     error = F.col("forecast") - F.col("price")
     compared = forecasts.where(error.isNotNull())
-    return summarize(compared, keys, slots=F.count("*"), mae=F.avg(F.abs(error)), rmse=F.sqrt(F.avg(error**2)), bias=F.avg(error))
+    return summarize(
+        compared, keys, slots=F.count("*"), mae=F.avg(F.abs(error)), rmse=F.sqrt(F.avg(error**2)), bias=F.avg(error)
+    )
 
 
 def backtest_metrics(forecasts: DataFrame) -> DataFrame:

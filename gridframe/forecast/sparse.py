@@ -2,20 +2,16 @@
 
 from datetime import date
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.forecast.features import daily_feature_matrix
 from gridframe.forecast.inputs import MARKET_INPUTS, WEATHER_INPUTS, delivery_grid
-from gridframe.forecast.settings import SLOTS_PER_DAY, ForecastSettings
+from gridframe.forecast.settings import ForecastSettings
 from gridframe.functions.market import SLOT
 from gridframe.functions.times import day_start, period_of_day, wall_clock
-from gridframe.kernels.regression import fit_sparse_autoregression
-
-# Each slot's model has one sample a day, and is not worth fitting on fewer than this.
-MIN_TRAIN_DAYS = 14
+from gridframe.kernels.regression import sparse_forecasts
 
 
 def sparse_forecast(inputs: DataFrame, target_day: date, settings: ForecastSettings) -> DataFrame:
@@ -28,24 +24,10 @@ def sparse_forecast(inputs: DataFrame, target_day: date, settings: ForecastSetti
     visible = inputs.withColumns({"price": earlier_price, "label": earlier_price})
     vectors = daily_feature_matrix(visible, [*MARKET_INPUTS, *WEATHER_INPUTS], labels=["label"])
     vectors = vectors.withColumn("days_back", F.datediff(F.lit(target_day), "local_day")).where(F.col("days_back") >= 0)
-    train_days, target_weekday, slots = settings.train_days, target_day.weekday(), SLOTS_PER_DAY
-    needed_days = min(MIN_TRAIN_DAYS, train_days)
-    result = pa.schema([("area", pa.string()), ("by_clock", pa.list_(pa.float64()))])
+    train_days, result = settings.train_days, pa.schema([("area", pa.string()), ("by_clock", pa.list_(pa.float64()))])
 
     def fit_area(rows):
-        days_back, features = rows["days_back"].to_numpy(), rows["feature"].to_numpy()
-        values = rows["slot_values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, slots)
-        days = days_back.max() + 1
-        matrices = {name: np.full((days, slots), np.nan) for name in sorted({*features, "label", "price"})}
-        for name, matrix in matrices.items():
-            matrix[days - 1 - days_back[features == name]] = values[features == name]
-
-        labels, history = matrices.pop("label"), matrices.pop("price")
-        if np.count_nonzero(~np.isnan(labels[1:][-1 - train_days :]), axis=0).min() < needed_days:
-            return result.empty_table()
-        weekdays = (target_weekday + np.arange(1 - days, 1)) % 7
-        forecast = fit_sparse_autoregression(labels, history, list(matrices.values()), weekdays, train_days)
-        return pa.table([[rows["area"][0].as_py()], [forecast]], schema=result)
+        return pa.Table.from_pylist(sparse_forecasts(rows, target_day.weekday(), train_days), result)
 
     fitted = vectors.groupBy("area").applyInArrow(fit_area, "area string, by_clock array<double>")
     delivered = delivery_grid(fitted.withColumn("target_date", F.lit(target_day)))

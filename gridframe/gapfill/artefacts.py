@@ -82,6 +82,9 @@ def blank_artefacts(grid: Grid) -> Grid:
         runs = detect_artefacts(grid, name)
         spans = runs.select(*keys, F.col("run_start").alias("_from"), shift("run_end", MICROSECOND).alias("_until"))
         rows = interval_join(rows, spans, keys, "left", start="_from", end="_until")
-        moved = {f"_suspect_{name}": F.when(F.isnotnull("_from"), F.col(name)), name: F.when(F.isnull("_from"), F.col(name))}
+        moved = {
+            f"_suspect_{name}": F.when(F.isnotnull("_from"), F.col(name)),
+            name: F.when(F.isnull("_from"), F.col(name)),
+        }
         rows = rows.withColumns(moved).drop("_from", "_until")
     return grid.with_rows(materialize(rows))

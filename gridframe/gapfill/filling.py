@@ -83,7 +83,9 @@ def carry_on_grid(slots: DataFrame, grid: Grid) -> DataFrame:
     spec = grid.spec
     slots = materialize(slots.withColumn("_own", F.struct(*spec.attributes)))
     carried = grid.extents.join(carry_attributes(slots, spec.keys, "ts", time_tile(), spec.attributes))
-    kept = {name: F.when(F.isnull("step_seconds"), F.col("_own")[name]).otherwise(F.col(name)) for name in spec.attributes}
+    kept = {
+        name: F.when(F.isnull("step_seconds"), F.col("_own")[name]).otherwise(F.col(name)) for name in spec.attributes
+    }
     return carried.withColumns(kept).select(*slots.columns).drop("_own")
 
 
@@ -98,7 +100,9 @@ def was_filled(value: str, listed_in: str = FILLED_COLUMNS) -> Column:
 
 def stamp(filled: DataFrame, run_id: str, method: str, as_of: datetime) -> DataFrame:
     """Record on every row which run wrote it, how and when."""
-    return filled.withColumns({RUN_ID: F.lit(run_id), "gapfill_method": F.lit(method), "gapfill_updated_at": F.lit(as_of)})
+    return filled.withColumns(
+        {RUN_ID: F.lit(run_id), "gapfill_method": F.lit(method), "gapfill_updated_at": F.lit(as_of)}
+    )
 
 
 def fill_metrics(filled: DataFrame, grid: Grid) -> DataFrame:

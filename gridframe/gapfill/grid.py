@@ -51,7 +51,8 @@ class Grid:
         rows = rows.where(F.isnotnull("ts"))
         if spec.revised_by:
             rows = latest_per_key(rows, ["ts", *spec.keys], spec.revised_by)
-        rows = materialize(rows.withColumns({name: nan_to_null(F.col(name).try_cast("double")) for name in spec.values}))
+        numeric = {name: nan_to_null(F.col(name).try_cast("double")) for name in spec.values}
+        rows = materialize(rows.withColumns(numeric))
         step = F.col("step_seconds") if settings.step is None else F.lit(settings.step // SECOND).cast("long")
         extents = infer_resolution(rows, spec.keys)
         extents = extents.withColumn("step_seconds", F.when(F.col("source_rows") >= settings.min_rows, step))
@@ -80,7 +81,8 @@ class Grid:
         last_slot = F.least((tile + 1) * width + margin - 1, last)
 
         lowest, highest = F.greatest(slot - margin, F.lit(0)), F.least(slot + margin, last)
-        copies = self.slots().withColumn("_tile", F.explode(F.sequence(floor_div(lowest, width), floor_div(highest, width))))
+        needed_by = F.sequence(floor_div(lowest, width), floor_div(highest, width))
+        copies = self.slots().withColumn("_tile", F.explode(needed_by))
         # A blank row opens every tile, so that even one without any source row gets its slots.
         openers = (
             _positioned(self.extents.rows.where(F.isnotnull("step_seconds")).withColumn("ts", F.col("first_ts")))
@@ -99,7 +101,14 @@ class Grid:
             rows.withColumn("_blanks", blanks)
             .where(F.col("_blanks") >= 0)
             .withColumn("_offset", F.explode(F.sequence(F.lit(0).cast("long"), "_blanks")))
-            .withColumns({**payload, "ts": slots_later(offset), "_slot": slot + offset, "_created": F.col("_created") | (offset > 0)})
+            .withColumns(
+                {
+                    **payload,
+                    "ts": slots_later(offset),
+                    "_slot": slot + offset,
+                    "_created": F.col("_created") | (offset > 0),
+                }
+            )
             .withColumn("_core", floor_div(slot, width) == tile)
             .drop("_blanks", "_offset")
         )
@@ -123,7 +132,8 @@ def _positioned(rows: DataFrame) -> DataFrame:
     elapsed = F.unix_micros("ts") - origin
     on_grid = F.col("ts").between(F.col("first_ts"), F.col("last_ts")) & (step.isNull() | (elapsed % step == 0))
     last = floor_div(F.unix_micros("last_ts") - origin, step)
-    return rows.where(on_grid).withColumns({"_step": step, "_last": or_zero(last), "_slot": or_zero(floor_div(elapsed, step))})
+    slot = floor_div(elapsed, step)
+    return rows.where(on_grid).withColumns({"_step": step, "_last": or_zero(last), "_slot": or_zero(slot)})
 
 
 def slots_later(slots: Column) -> Column:

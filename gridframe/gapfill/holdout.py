@@ -40,14 +40,17 @@ class Holdout:
 
     def series(self, rows: DataFrame, keys: tuple[str, ...], value: str) -> DataFrame:
         """The trial's curves per `fault`, told apart by `role`: `truth`, `faulted` and, per `method`, `filled`."""
-        nearby = materialize(select_series(rows, [*keys, "ts", value], None, self.start - self.context, self.start + self.context))
+        earliest, latest = self.start - self.context, self.start + self.context
+        nearby = materialize(select_series(rows, [*keys, "ts", value], start=earliest, end=latest))
         hidden = top_k(nearby.where(F.col("ts") >= self.start), ["ts"], self.length, keys)
-        usable = summarize(hidden, keys, _known=F.count(value), _hidden_until=F.max("ts")).where(F.col("_known") == self.length)
+        counted = summarize(hidden, keys, _known=F.count(value), _hidden_until=F.max("ts"))
+        usable = counted.where(F.col("_known") == self.length)
         trials = Lookup(usable, keys).join(nearby).withColumn("fault", F.explode(F.lit(list(self.faults))))
 
         is_hidden = F.col("ts").between(self.start, F.col("_hidden_until"))
         spec = SeriesSpec((*keys, "fault"), (value,))
-        faulted = trials.where(~is_hidden | (F.col("fault") == "value_gap")).withColumn(value, F.when(~is_hidden, F.col(value)))
+        surviving = trials.where(~is_hidden | (F.col("fault") == "value_gap"))
+        faulted = surviving.withColumn(value, F.when(~is_hidden, F.col(value)))
         grid = Grid.infer(faulted.select(*spec.columns), spec, self.settings)
 
         curves = [(trials.where(is_hidden), "truth", None), (grid.rows, "faulted", None)]

@@ -42,7 +42,7 @@ def seasonal_linear(gap: Gap) -> Column:
 
 
 def donor_slots(grid: Grid, settings: FillSettings) -> DataFrame:
-    """Grid slots with, per value column, `_fill_<value>`, the donor's distance in `_offset_<value>` and `_open_<value>`.
+    """Grid slots with whether each value is `_open_<value>`, its `_fill_<value>` and its donor's `_offset_<value>`.
 
     A gap's donor is the fully observed stretch, past or future, whose surroundings, ends and place in the day and
     week match the gap's best. Spark finds the gaps; a tile's margin holds every candidate, and NumPy scores them.
@@ -71,7 +71,8 @@ def donor_slots(grid: Grid, settings: FillSettings) -> DataFrame:
             columns[f"_fill_{name}"], columns[f"_offset_{name}"] = found
         return columns
 
-    return grid.per_tile(tiles, search_tile, ", ".join(f"`_fill_{name}` double, `_offset_{name}` long" for name in values))
+    added = ", ".join(f"`_fill_{name}` double, `_offset_{name}` long" for name in values)
+    return grid.per_tile(tiles, search_tile, added)
 
 
 def with_profile_mean(slots: DataFrame, grid: Grid, value: str) -> DataFrame:
@@ -82,10 +83,12 @@ def with_profile_mean(slots: DataFrame, grid: Grid, value: str) -> DataFrame:
     keys = grid.spec.keys
     hour_of_week = F.pmod(period_number("ts", HOUR), F.lit(WEEK // HOUR))
     observed = grid.slots().withColumn("_cell", hour_of_week)
-    cells = Lookup(summarize(observed, [*keys, "_cell"], _samples=F.count(value), _total=F.sum(value)), [*keys, "_cell"])
+    cell = [*keys, "_cell"]
+    cells = Lookup(summarize(observed, cell, _samples=F.count(value), _total=F.sum(value)), cell)
+    cell_mean = F.try_divide("_total", "_samples")
     series = Lookup(summarize(cells.rows, keys, _overall=F.try_divide(F.sum("_total"), F.sum("_samples"))), keys)
     profile = (
-        F.when(F.col("_samples") >= MIN_PROFILE_SAMPLES, record(mean=F.try_divide("_total", "_samples"), basis=F.lit("cell")))
+        F.when(F.col("_samples") >= MIN_PROFILE_SAMPLES, record(mean=cell_mean, basis=F.lit("cell")))
         .when(F.isnotnull("_overall"), record(mean="_overall", basis=F.lit("series")))
         .otherwise(record(mean=F.lit(0.0), basis=F.lit("zero")))
     )

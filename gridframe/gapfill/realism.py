@@ -36,8 +36,9 @@ def polish_fills(filled: Grid, value: str, flag: str, max_gap: int, how: Polishi
     Returns all rows. Filled ones gain the `polished` value, the number of `passes`, and their gap's
     `score_before` and `score_after`, which is never the higher one.
     """
+    series = F.xxhash64(key_label(filled.spec.keys), F.lit(value))
     polished = filled.per_tile(
-        filled.tiles(how.context + max_gap).withColumn("_series", F.xxhash64(key_label(filled.spec.keys), F.lit(value))),
+        filled.tiles(how.context + max_gap).withColumn("_series", series),
         lambda tile: polish_gaps(tile, tile.column(value), tile.column(flag), int(tile.column("_series")[0]), how),
         "polished double, passes int, score_before double, score_after double",
     )

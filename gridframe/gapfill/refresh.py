@@ -13,7 +13,9 @@ from gridframe.operators.joins import Lookup, join_on
 from gridframe.sources.warehouse import Table
 
 
-def refresh_linear_fill(filled: Table, rows: DataFrame, delivered: DataFrame, spec: SeriesSpec, settings: FillSettings) -> None:
+def refresh_linear_fill(
+    filled: Table, rows: DataFrame, delivered: DataFrame, spec: SeriesSpec, settings: FillSettings
+) -> None:
     """Bring a table of linear fills in line with `rows`, which have just taken in the `delivered` ones.
 
     A series whose grid stays in place changes only within one gap length of the delivered times, and where it has
@@ -46,7 +48,9 @@ def refresh_linear_fill(filled: Table, rows: DataFrame, delivered: DataFrame, sp
 def _affected_ranges(grid: Grid, changes: Lookup, stored: DataFrame, reach: int, min_rows: int) -> DataFrame:
     """The new extent of each changed series, and the range `_from` to `_until` in which its fill can differ."""
     keys = grid.spec.keys
-    old = summarize(changes.join(stored, "left_semi"), keys, _old_first=F.min("ts"), _old_last=F.max("ts"), _old_slots=F.count("*"))
+    old = summarize(
+        changes.join(stored, "left_semi"), keys, _old_first=F.min("ts"), _old_last=F.max("ts"), _old_slots=F.count("*")
+    )
     extents = join_on(changes.join(grid.extents.rows, spread_by=["source_rows"]), old, keys, "left")
 
     step = F.col("step_seconds")
@@ -56,8 +60,9 @@ def _affected_ranges(grid: Grid, changes: Lookup, stored: DataFrame, reach: int,
 
     earliest = F.unix_micros(F.least("_first_change", "_old_last")) - F.unix_micros("first_ts")
     first_slot = floor_div(earliest, step * micros(SECOND)) - reach
+    near_from, near_until = shift("first_ts", SECOND, step * first_slot), shift("_last_change", SECOND, step * reach)
     return extents.select(
         *grid.extents.rows.columns,
-        F.when(stays, shift("first_ts", SECOND, step * first_slot)).otherwise(F.least("first_ts", "_old_first")).alias("_from"),
-        F.when(stays, shift("_last_change", SECOND, step * reach)).otherwise(F.greatest("last_ts", "_old_last")).alias("_until"),
+        F.when(stays, near_from).otherwise(F.least("first_ts", "_old_first")).alias("_from"),
+        F.when(stays, near_until).otherwise(F.greatest("last_ts", "_old_last")).alias("_until"),
     )

@@ -31,7 +31,12 @@ def zip_members(content: bytes) -> list[dict]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = [member for member in archive.infolist() if not member.is_dir()]
         return [
-            {"member": member.filename, "member_no": place, "member_count": len(members), "content": archive.read(member)}
+            {
+                "member": member.filename,
+                "member_no": place,
+                "member_count": len(members),
+                "content": archive.read(member),
+            }
             for place, member in enumerate(members, start=1)
         ]
 

@@ -126,7 +126,9 @@ def _nudge(fills: np.ndarray, gaps: Gaps, terms: dict[str, np.ndarray], noise: n
     return fills + 0.1 * (fills[:, window].mean(axis=2) - fills)
 
 
-def polish_gaps(tile: Tile, values: np.ndarray, filled: np.ndarray, series: int, how: Polishing) -> dict[str, np.ndarray]:
+def polish_gaps(
+    tile: Tile, values: np.ndarray, filled: np.ndarray, series: int, how: Polishing
+) -> dict[str, np.ndarray]:
     """Nudge each filled gap until it meets the target, stalls or runs out of passes, and keep its best version.
 
     A gap's noise is seeded by its series and start, and it sees its neighbours as they were before any pass.

@@ -1,6 +1,10 @@
 """The two price models, each fitted to the bounded training window of one area."""
 
+from datetime import date
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 
 # LASSO penalties to choose from, strongest first, for standardised features and labels.
 PENALTIES = (0.3, 0.1, 0.03, 0.01)
@@ -11,6 +15,27 @@ ITERATIONS = 60
 SPECIAL_WEEKDAYS = (0, 5, 6)
 PRICE_LAG_DAYS = (1, 2, 3, 7)
 
+# Each slot's sparse model has one sample a day, and is not worth fitting on fewer than this.
+MIN_TRAIN_DAYS = 14
+
+
+class TargetDay(NamedTuple):
+    """A day to forecast. Training runs from `train_from` to `start`, and the day until `end`; all epoch micros."""
+
+    day: date
+    train_from: int
+    start: int
+    end: int
+
+
+class RidgeModel(NamedTuple):
+    """The settings of the ridge model; `quantiles` maps column names to percents."""
+
+    features: tuple[str, ...]
+    penalty: float
+    min_rows: int
+    quantiles: dict[str, int]
+
 
 def fit_ridge(features: np.ndarray, prices: np.ndarray, train: np.ndarray, penalty: float) -> np.ndarray:
     """Predict every row from a ridge regression on the `train` rows.
@@ -21,7 +46,7 @@ def fit_ridge(features: np.ndarray, prices: np.ndarray, train: np.ndarray, penal
     is_known = ~np.isnan(features[train]).all(axis=0)
     median = np.zeros(features.shape[1])
     median[is_known] = np.nanmedian(features[train][:, is_known], axis=0)
-    centred = np.nan_to_num(features - median)
+    centred = np.where(np.isnan(features), 0, features - median)
     spread = centred[train].std(axis=0, ddof=1)
     scaled = centred / np.where(spread > 0, spread, 1)
     scaled -= scaled[train].mean(axis=0)
@@ -32,6 +57,32 @@ def fit_ridge(features: np.ndarray, prices: np.ndarray, train: np.ndarray, penal
     return level + scaled @ coefficients
 
 
+def _finite(column: pa.ChunkedArray) -> np.ndarray:
+    """A column in which an infinite value counts as missing, so that one bad delivery cannot spoil a fit."""
+    values = column.to_numpy(zero_copy_only=False)
+    return np.where(np.isinf(values), np.nan, values)
+
+
+def ridge_forecasts(rows: pa.Table, target_days: list[TargetDay], model: RidgeModel) -> list[dict]:
+    """One area's forecast slots for each target day, or a single record for a day with too few training rows."""
+    times, prices = rows["epoch_micros"].to_numpy(), _finite(rows["price"])
+    features = np.column_stack([_finite(rows[name]) for name in model.features])
+    records = []
+    for target in target_days:
+        train = (times >= target.train_from) & (times < target.start) & ~np.isnan(prices)
+        run = {"area": rows["area"][0].as_py(), "target_date": target.day, "train_rows": int(train.sum())}
+        if run["train_rows"] < model.min_rows:
+            records.append(run)
+            continue
+        fitted = fit_ridge(features, prices, train, model.penalty)
+        offsets = np.percentile((prices - fitted)[train], list(model.quantiles.values()))
+        for slot in np.flatnonzero((times >= target.start) & (times < target.end)):
+            price = None if np.isnan(prices[slot]) else prices[slot]
+            point = {"delivery_start": int(times[slot]), "price": price, "forecast": fitted[slot]}
+            records.append(run | point | dict(zip(model.quantiles, fitted[slot] + offsets)))
+    return records
+
+
 def _lasso_path(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Predictions of many LASSO fits at once, by accelerated proximal gradient (Beck and Teboulle, 2009).
 
@@ -96,3 +147,21 @@ def fit_sparse_autoregression(
     predictions = _lasso_path(design, np.nan_to_num(labels), (is_known & ~held_out).astype(float))
     errors = np.where(is_known & held_out, np.abs(predictions - labels), 0).sum(axis=(1, 2, 3))
     return predictions[errors.argmin(), -1, :, -1]
+
+
+def sparse_forecasts(rows: pa.Table, target_weekday: int, train_days: int) -> list[dict]:
+    """One area's forecast `by_clock` time from its daily vectors; nothing if it has too few days with prices."""
+    days_back, features = rows["days_back"].to_numpy(), rows["feature"].to_numpy()
+    vectors = _finite(rows["slot_values"].combine_chunks().flatten()).reshape(len(rows), -1)
+    days = days_back.max() + 1
+    matrices = {name: np.full((days, vectors.shape[1]), np.nan) for name in sorted({*features, "label", "price"})}
+    for name, matrix in matrices.items():
+        matrix[days - 1 - days_back[features == name]] = vectors[features == name]
+
+    labels, history = matrices.pop("label"), matrices.pop("price")
+    samples = np.count_nonzero(~np.isnan(labels[1:][-1 - train_days :]), axis=0)
+    if samples.min() < min(MIN_TRAIN_DAYS, train_days):
+        return []
+    weekdays = (target_weekday + np.arange(1 - days, 1)) % 7
+    forecast = fit_sparse_autoregression(labels, history, list(matrices.values()), weekdays, train_days)
+    return [{"area": rows["area"][0].as_py(), "by_clock": forecast}]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.columns import ColumnOrName, all_of
 from gridframe.functions.times import DAY, MICROSECOND, ceil_time, micros, period_number, shift
+from gridframe.operators.aggregates import summarize
 from gridframe.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.gridframe.lookup.broadcastBytes"
@@ -114,7 +115,7 @@ def asof_align(
     for name in values:
         seen = F.when(F.isnotnull(name), F.unix_micros("ts"))
         freshest |= {name: F.max_by(name, seen), f"_seen_{name}": F.max(seen)}
-    slots = df.groupBy(*keys, ceil_time("ts", step).alias("_slot")).agg(*[v.alias(name) for name, v in freshest.items()])
+    slots = summarize(df, [*keys, ceil_time("ts", step).alias("_slot")], **freshest)
 
     along_key = Window.partitionBy(*keys).orderBy("_slot")
     so_far = along_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)

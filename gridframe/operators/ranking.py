@@ -61,6 +61,7 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows of each key from 1 in `order`, by a distributed sort rather than one task per key."""
     ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ordered.withColumns({"_place": F.monotonically_increasing_id(), "_range": F.spark_partition_id()}))
+    places = {"_place": F.monotonically_increasing_id(), "_range": F.spark_partition_id()}
+    placed = materialize(ordered.withColumns(places))
     counted = with_running(placed, keys, "_place", F.col("_range"), _ahead=earlier_sum(F.lit(1)))
     return counted.withColumn(name, (F.col("_ahead") + 1).cast("int")).drop("_place", "_range", "_ahead")

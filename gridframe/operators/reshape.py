@@ -92,7 +92,9 @@ def extract_measures(records: DataFrame, reserved: Sequence[str]) -> DataFrame:
     joined as `name=text; name=text` in the record's own order.
     """
     unreserved = F.filter(F.map_entries("fields"), lambda field: ~field.key.isin(*reserved) & (field.value != ""))
-    parsed = F.transform(unreserved, lambda field: record(name=field.key, text=field.value, number=loose_number(field.value)))
+    parsed = F.transform(
+        unreserved, lambda field: record(name=field.key, text=field.value, number=loose_number(field.value))
+    )
     words = F.filter("_parsed", lambda field: field.number.isNull())
     labels = F.transform(words, lambda field: F.concat(field["name"], F.lit("="), field.text))
     return (

@@ -31,7 +31,10 @@ def _edges_by_cell(regions: DataFrame, cell: int) -> DataFrame:
         .select("region_id", F.explode(edges).alias("edge"))
         .withColumn("_row", F.explode(F.sequence(floor_div(south, cell), floor_div(north, cell))))
         .groupBy("region_id", "_row")
-        .agg(F.collect_list("edge").alias("_edges"), F.sequence(floor_div(west, cell), floor_div(east, cell)).alias("columns"))
+        .agg(
+            F.collect_list("edge").alias("_edges"),
+            F.sequence(floor_div(west, cell), floor_div(east, cell)).alias("columns"),
+        )
         .select("region_id", "_row", F.explode("columns").alias("_column"), "_edges")
     )
 
@@ -67,4 +70,5 @@ def assign_regions(
     x, y = F.col("_x"), F.col("_y")
     located = points.withColumns({"_x": _units("lon"), "_y": _units("lat")})
     located = located.withColumns({"_row": floor_div(y, cell), "_column": floor_div(x, cell)})
-    return index.join(located, how, spread_by=[x, y], also=_contains("_edges", x, y)).select(*points.columns, "region_id")
+    matched = index.join(located, how, spread_by=[x, y], also=_contains("_edges", x, y))
+    return matched.select(*points.columns, "region_id")

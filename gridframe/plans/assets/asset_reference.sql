@@ -1,6 +1,8 @@
 -- uses: pieces_in_force, asset_locations, area_countries
 WITH notice AS (
-    SELECT * FROM pieces_in_force QUALIFY row_number() OVER (PARTITION BY asset ORDER BY updated_at DESC, line_id DESC) = 1
+    SELECT *
+    FROM pieces_in_force
+    QUALIFY row_number() OVER (PARTITION BY asset ORDER BY updated_at DESC, line_id DESC) = 1
 ), unit AS (
     SELECT *
     FROM production_units
@@ -16,7 +18,8 @@ WITH notice AS (
     SELECT notice.asset,
         coalesce(cell['name'], notice.asset_name, plant.name, unit.name) AS name,
         coalesce(notice.technology, unit.technology, plant.fuel) AS technology,
-        coalesce(cell['installed_mw']::DOUBLE, nullif(unit.installed_mw::TEXT, 'nan')::DOUBLE, plant.capacity_mw) AS installed_mw,
+        coalesce(cell['installed_mw']::DOUBLE, nullif(unit.installed_mw::TEXT, 'nan')::DOUBLE, plant.capacity_mw)
+            AS installed_mw,
         coalesce(cell['country'], plant.country, home.country_name, region.name, notice.map_code) AS country,
         coalesce(cell['lat']::DOUBLE, place.lat) AS lat,
         coalesce(cell['lon']::DOUBLE, place.lon) AS lon

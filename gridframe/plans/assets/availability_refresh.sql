@@ -3,7 +3,8 @@ WITH spine AS (
     SELECT *, unnest(['planned', 'forced', 'combined']) AS layer
     FROM (
         SELECT asset, installed_mw,
-            unnest(range(TIMESTAMP '2024-11-04 12:00:00', TIMESTAMP '2024-11-05 12:00:00', INTERVAL 1 HOUR)) AS hour_start
+            unnest(range(TIMESTAMP '2024-11-04 12:00:00', TIMESTAMP '2024-11-05 12:00:00', INTERVAL 1 HOUR))
+                AS hour_start
         FROM asset_reference
     )
 ), pieces AS (

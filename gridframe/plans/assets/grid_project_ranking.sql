@@ -5,7 +5,8 @@ WITH projects AS (
     FROM tabular_lines
     WHERE feed = 'grid_projects'
     QUALIFY row_number() OVER (
-        PARTITION BY cell['DateTime(UTC)'], out_area, in_area, cell['ProjectType'], asset, cell['EstimatedCompletionDate']
+        PARTITION BY cell['DateTime(UTC)'], out_area, in_area, cell['ProjectType'], asset,
+            cell['EstimatedCompletionDate']
         ORDER BY TRY_CAST(cell['UpdateTime(UTC)'] AS TIMESTAMP) DESC NULLS LAST, file_id DESC, line_no DESC
     ) = 1
 ), rankings AS (
@@ -16,7 +17,8 @@ WITH projects AS (
     UNION ALL
     SELECT 'status', status, count(DISTINCT asset) FROM projects GROUP BY ALL
 )
-SELECT ranking, label, row_number() OVER (PARTITION BY ranking ORDER BY value DESC NULLS LAST, label)::INTEGER AS position,
+SELECT ranking, label,
+    row_number() OVER (PARTITION BY ranking ORDER BY value DESC NULLS LAST, label)::INTEGER AS position,
     value
 FROM rankings
 QUALIFY position <= 15 OR ranking = 'status'

@@ -48,7 +48,8 @@ def asset_locations(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Replace `asset_locations` by the position of every asset code in the plant register, and of its children."""
     sources = Sources(spark, data_dir)
     located = assets.asset_plants(_plants(sources), sources.deliveries("production_units"))
-    return Warehouse(spark, warehouse).publish("asset_locations", located.select("asset", "source_id", "lat", "lon", "inherited"))
+    locations = located.select("asset", "source_id", "lat", "lon", "inherited")
+    return Warehouse(spark, warehouse).publish("asset_locations", locations)
 
 
 def asset_reference(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

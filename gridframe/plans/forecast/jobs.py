@@ -42,13 +42,21 @@ def _runs(fits: DataFrame, variant: str, day: date, settings: ForecastSettings,
 
 
 def _publish_forecast(
-    ledger: ForecastLedger, fits: DataFrame, variant: str, day: date, settings: ForecastSettings, more: Sequence[str] = ()
+    ledger: ForecastLedger,
+    fits: DataFrame,
+    variant: str,
+    day: date,
+    settings: ForecastSettings,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Publish a day's forecasts as points and quantiles, and return them side by side."""
     fits, quantiles = materialize(fits), quantile_columns(settings)
     slots = fits.where(F.isnotnull("forecast")).withColumn("delivery_end", shift("delivery_start", SLOT))
     ids = [*_RUN_KEY, "area", "delivery_start", "delivery_end"]
-    results = {"points": slots.select(*ids, "forecast"), "quantiles": slots.unpivot(ids, quantiles, "quantile", "value")}
+    results = {
+        "points": slots.select(*ids, "forecast"),
+        "quantiles": slots.unpivot(ids, quantiles, "quantile", "value"),
+    }
     ledger.publish(_runs(fits, variant, day, settings, F.isnotnull("forecast")), results)
     return slots.select("area", "delivery_start", "forecast", *quantiles, "train_rows", *more)
 
@@ -95,7 +103,8 @@ def price_forecast_external_model(
     day = target_day or market_day(as_of) + DAY
     inputs = materialize(price_forecast_inputs(spark, data_dir, target_day=day, settings=settings))
     spreads = auction_spread_quantiles(spark, data_dir, target_day=day, settings=settings)
-    offsets = summarize(spreads, ["area"], offsets=F.map_from_entries(F.collect_list(F.struct("quantile_pct", "band_offset"))))
+    by_quantile = F.map_from_entries(F.collect_list(F.struct("quantile_pct", "band_offset")))
+    offsets = summarize(spreads, ["area"], offsets=by_quantile)
     sparse = sparse_forecast(inputs, day, settings).withColumnRenamed("forecast", "sparse").join(offsets, "area")
 
     chosen = {
@@ -124,9 +133,11 @@ def price_forecast_backtest(
     if days < 1:
         raise ValueError("a backtest needs at least one day")
     tomorrow = market_day(as_of) + DAY
-    inputs = price_forecast_inputs(spark, data_dir, target_day=tomorrow, settings=settings, lead_in_days=max(days, LEAD_IN_DAYS))
+    lead_in_days = max(days, LEAD_IN_DAYS)
+    inputs = price_forecast_inputs(spark, data_dir, target_day=tomorrow, settings=settings, lead_in_days=lead_in_days)
     target_days = [tomorrow - back * DAY for back in range(1, days + 1)]
-    fits = materialize(_of_run(forecast_days(price_features(inputs), target_days, settings), "backtest", tomorrow, as_of))
+    forecasts = forecast_days(price_features(inputs), target_days, settings)
+    fits = materialize(_of_run(forecasts, "backtest", tomorrow, as_of))
 
     metrics = backtest_metrics(fits)
     runs = _runs(fits, "backtest", tomorrow, settings, F.isnotnull("forecast") & F.isnotnull("price"))
@@ -149,6 +160,6 @@ def forecast_run_retention(
     """
     logged = materialize(run_logs.forecast_runs(Sources(spark, data_dir).landed("forecast_runs")))
     ledger = ForecastLedger(Warehouse(spark, warehouse), as_of, retention_days)
-    ledger.publish(logged.select(*RUN_COLUMNS), {"imported_points": logged.select(*_RUN_KEY, "points")})
+    ledger.adopt(logged.select(*RUN_COLUMNS), {"imported_points": logged.select(*_RUN_KEY, "points")})
     served = ledger.served("imported_points").select("run_id", F.col("points").alias("served_points"))
     return ledger.runs().select(*RUN_COLUMNS).join(served, "run_id", "left")

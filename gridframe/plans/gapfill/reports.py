@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridframe.gapfill import FillSettings, Grid, SeriesSpec, fill_grid, methods, was_filled
 from gridframe.gapfill.artefacts import detect_artefacts
-from gridframe.gapfill.filling import carry_on_grid
+from gridframe.gapfill.filling import REPLACED_COLUMNS, carry_on_grid
 from gridframe.gapfill.gaps import Gap, find_gaps, marked_tiles
 from gridframe.gapfill.grid import slots_later
 from gridframe.gapfill.realism import DEFAULT_POLISHING, imputation_scores, polish_fills
@@ -22,6 +22,10 @@ def _price_grid(spark: SparkSession, data_dir: str, settings: FillSettings, spec
     return Grid.infer(Sources(spark, data_dir).current("area_prices").select(*spec.columns), spec, settings)
 
 
+def _output_grid(spark: SparkSession, data_dir: str, settings: FillSettings) -> Grid:
+    return Grid.infer(Sources(spark, data_dir).current("area_generation").select(*OUTPUT.columns), OUTPUT, settings)
+
+
 def _filled_prices(spark: SparkSession, data_dir: str, settings: FillSettings) -> Grid:
     grid = _price_grid(spark, data_dir, settings)
     return grid.with_rows(fill_grid(grid, settings).select(*PRICES.columns, was_filled("price").alias("filled")))
@@ -64,8 +68,19 @@ def gapfill_donor_refined(spark: SparkSession, data_dir: str, *, settings: FillS
 
 def artefact_runs(spark: SparkSession, data_dir: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """List stretches of generation output that look stuck or interpolated, and so deserve refilling."""
-    generation = Sources(spark, data_dir).current("area_generation").select(*OUTPUT.columns)
-    return detect_artefacts(Grid.infer(generation, OUTPUT, settings), "output_mw")
+    return detect_artefacts(_output_grid(spark, data_dir, settings), "output_mw")
+
+
+def gapfill_artefact_repair(spark: SparkSession, data_dir: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
+    """Repair generation output with all the means at hand, and list every value that was supplied.
+
+    Short gaps and short artefacts are filled from donors, or else from the weekly profile. `cause` tells which of
+    the two a slot was.
+    """
+    settings = replace(settings, detect_artefacts=True, profile_fallback=True)
+    repaired = fill_grid(_output_grid(spark, data_dir, settings), settings).where(was_filled("output_mw"))
+    cause = F.when(was_filled("output_mw", REPLACED_COLUMNS), "artefact").otherwise("gap")
+    return repaired.select(*OUTPUT.columns, cause.alias("cause"))
 
 
 def gapfill_profile_mean(spark: SparkSession, data_dir: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:

@@ -19,7 +19,9 @@ TABLE_SPECS = {
     "area_load": SeriesSpec(SERIES_KEYS["area_load"], ("load_mw",)),
     "area_prices": SeriesSpec(SERIES_KEYS["area_prices"], ("price",), attributes=("area_type", "currency")),
     "area_generation": SeriesSpec(SERIES_KEYS["area_generation"], ("output_mw", "consumption_mw")),
-    "renewable_forecasts": SeriesSpec(SERIES_KEYS["renewable_forecasts"], ("day_ahead_mw", "intraday_mw", "current_mw")),
+    "renewable_forecasts": SeriesSpec(
+        SERIES_KEYS["renewable_forecasts"], ("day_ahead_mw", "intraday_mw", "current_mw")
+    ),
     "border_series": SeriesSpec(SERIES_KEYS["border_series"], ("mw",)),
 }
 
@@ -38,4 +40,5 @@ def actual_load_feed(actual_load: DataFrame) -> Feed:
 
 def filled_load(filled: DataFrame, *more: Column) -> DataFrame:
     """A filled load table with its provenance as two flags."""
-    return filled.select(*LOAD.columns, F.col(CREATED_ROW).alias("created_row"), was_filled("load_mw").alias("filled"), *more)
+    flags = F.col(CREATED_ROW).alias("created_row"), was_filled("load_mw").alias("filled")
+    return filled.select(*LOAD.columns, *flags, *more)

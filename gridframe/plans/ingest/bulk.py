@@ -103,6 +103,7 @@ def bulk_backfill(
         lines = HighWaterMarks.of(table.lines()).history(accepted(parsed))
         first, last = merge.instants(lines, F.min("ts"), F.max("ts"))
         stored = select_series(table.lines(), LOAD_KEY, start=first, end=last).distinct()
-        winners = materialize(winning_load(lines).join(stored.withColumn("stored", F.lit(True)), list(LOAD_KEY), "left"))
+        stored = stored.withColumn("stored", F.lit(True))
+        winners = materialize(winning_load(lines).join(stored, list(LOAD_KEY), "left"))
         table.upsert(winners)
     return winners.select(*LOAD_COLUMNS, F.isnotnull("stored").alias("replaced"))

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from gridframe.analytics.assets import registered_plants
 from gridframe.analytics.system import net_generation, net_generation_by_column
 from gridframe.defaults import AS_OF
-from gridframe.operators.ranking import latest_per_key
 from gridframe.operators.reshape import conform
 from gridframe.plans.assets.outages import refresh_availability
 from gridframe.session import materialize
@@ -59,7 +58,7 @@ def outage_backfill(
     """Load the whole history of notices into `outage_notices`, which keeps every version of every piece once."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("outage_notices", NOTICE_KEY, by_hash="instance")
-    table.upsert(latest_per_key(sources.deliveries("outage_notices"), NOTICE_KEY, REVISION_ORDER), newer_by=REVISION_ORDER)
+    table.upsert(sources.deliveries("outage_notices"), newer_by=REVISION_ORDER)
     if then_refresh_availability:
         refresh_availability(sources, store, table.read(), as_of)
     return table.read().select(*NOTICE_KEY, "area", "technology", "available_mw", "reason", "reason_text", "updated_at")

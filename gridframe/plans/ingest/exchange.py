@@ -34,7 +34,8 @@ def exchange_trades_ingest(
     """Load zipped intraday trade files into `exchange_trades`, keeping the last delivery of each trade side."""
     store = Warehouse(spark, warehouse)
     table = store.table("exchange_trades", TRADE_KEY, by_time="delivery_start")
-    with intake(store, "exchange_trades", exchange.read_trades(Sources(spark, data_dir).landed("exchange_trades"))) as parsed:
+    archives = Sources(spark, data_dir).landed("exchange_trades")
+    with intake(store, "exchange_trades", exchange.read_trades(archives)) as parsed:
         winners = latest_per_key(accepted(parsed), TRADE_KEY, ["file_id", "member_no", "line_no"])
         trades = _upsert_open_period(table, winners, overlap)
     times = ("delivery_start", "delivery_end", "executed_at")

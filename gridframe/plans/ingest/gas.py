@@ -28,7 +28,8 @@ _DOWNLOAD = ("file_id", "scope", "window_start", "window_end")
 
 def _whole_days(downloads: DataFrame) -> DataFrame:
     """Widen each request to the UTC dates of its bounds, both included."""
-    return downloads.withColumns({"start": floor_time("window_start", DAY), "end": shift(floor_time("window_end", DAY), DAY)})
+    first_day, last_day = floor_time("window_start", DAY), floor_time("window_end", DAY)
+    return downloads.withColumns({"start": first_day, "end": shift(last_day, DAY)})
 
 
 def gas_flow_ingest(

@@ -116,5 +116,6 @@ def grid_topology_regions(
         located = materialize(locate_grid_elements(elements, regions))
         nodes, links = located.where(F.col("kind") == "node"), located.where(F.col("kind") == "link")
         with meanwhile(spark, lambda: store.table("grid_links").replace(links.drop("kind"))):
-            store.table("grid_nodes").replace(nodes.select("element_id", "voltage_kv", F.col("from_region").alias("region")))
+            region = F.col("from_region").alias("region")
+            store.table("grid_nodes").replace(nodes.select("element_id", "voltage_kv", region))
     return located

@@ -21,7 +21,8 @@ def agency_statistics_ingest(spark: SparkSession, data_dir: str, warehouse: str
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     raw_table, table = store.table("agency_raw", by_hash="scope"), store.table("agency_values", by_hash="scope")
     origin, columns = ("scope", "file_id", "fetched_at", "line_no"), ("measure", "period", "dimension", "unit", "value")
-    with intake(store, "agency_statistics", statistics.read_agency_records(sources.landed("agency_statistics"))) as parsed:
+    answers = statistics.read_agency_records(sources.landed("agency_statistics"))
+    with intake(store, "agency_statistics", answers) as parsed:
         records, requests = accepted(parsed), sound_files(parsed, "scope")
         raw = records.select(*origin, sorted_json("fields").alias("payload_json"))
         with meanwhile(spark, lambda: raw_table.replace_groups(raw, requests)):

@@ -58,7 +58,8 @@ def border_day_delta(
 ) -> DataFrame:
     """Rank each area's metered borders by how much net exports changed from one market day to another."""
     market = Market(spark, data_dir, as_of)
-    metered = from_both_ends(market.lines("border_series", "flow").dropna(subset=["ts"])).select(*borders.PAIR).distinct()
+    flow_lines = market.lines("border_series", "flow").dropna(subset=["ts"])
+    metered = from_both_ends(flow_lines).select(*borders.PAIR).distinct()
     return borders.border_day_delta(market.flows(), market.neighbours().join(metered, list(borders.PAIR)), day_a, day_b)
 
 
@@ -73,7 +74,8 @@ def export_window(
 ) -> DataFrame:
     """Show the latest price spread to each neighbour and the transfer capacity of the next 24 hours."""
     market = Market(spark, data_dir, as_of)
-    return borders.export_window(market.price_rows(), market.border_rows(), market.neighbours(30 * DAY), as_of, contract)
+    pairs = market.neighbours(lookback=30 * DAY)
+    return borders.export_window(market.price_rows(), market.border_rows(), pairs, as_of, contract)
 
 
 def allocation_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def hydro_map(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) ->
 def flexibility_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Give each hydro area's latest pumped generation, pumping, residual load and price."""
     market = Market(spark, data_dir, as_of)
-    return hydro.flexibility_snapshot(_of_hydro_type(market), market.of_main_type(market.load()), market.price_rows(), as_of)
+    load = market.of_main_type(market.load())
+    return hydro.flexibility_snapshot(_of_hydro_type(market), load, market.price_rows(), as_of)
 
 
 def hydro_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,5 +41,6 @@ def price_quantiles_approx(
 def price_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the day-ahead and intraday products of the bulk feed and the exchange, month by month."""
     market = Market(spark, data_dir)
-    auctions = exchange.auction_quarters(accepted(exchange.read_auction_days(market.sources.landed("exchange_auction"))))
+    days = accepted(exchange.read_auction_days(market.sources.landed("exchange_auction")))
+    auctions = exchange.auction_quarters(days)
     return prices.product_months(prices.product_prices(market.price_rows(), auctions))

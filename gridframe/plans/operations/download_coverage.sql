@@ -1,6 +1,7 @@
 SELECT feed, count(*) AS files,
-    count(*) FILTER (content IS NULL OR octet_length(content) = 0 OR content::VARCHAR ILIKE '<html%') AS failed_downloads,
+    count(*) FILTER (coalesce(octet_length(content), 0) = 0 OR content::TEXT ILIKE '<html%') AS failed_downloads,
     sum(octet_length(content))::BIGINT AS total_bytes, min(fetched_at) AT TIME ZONE 'UTC' AS first_fetch,
-    max(fetched_at) AT TIME ZONE 'UTC' AS last_fetch, epoch(TIMESTAMP '2024-11-04 12:00:00' - last_fetch) / 3600 AS age_hours
+    max(fetched_at) AT TIME ZONE 'UTC' AS last_fetch,
+    epoch(TIMESTAMP '2024-11-04 12:00:00' - last_fetch) / 3600 AS age_hours
 FROM landed_files
 GROUP BY feed

@@ -10,7 +10,9 @@ from gridframe.session import scratch_folder
 from gridframe.sources.csv_export import read_csv, write_csv
 from gridframe.sources.tables import Sources
 
-WIND_AND_SOLAR = "(technology ILIKE '%wind%' OR technology = 'Solar') AND area_type LIKE '%BZN%' AND output_mw IS NOT NULL"
+WIND_AND_SOLAR = (
+    "(technology ILIKE '%wind%' OR technology = 'Solar') AND area_type LIKE '%BZN%' AND output_mw IS NOT NULL"
+)
 
 
 def series_export(

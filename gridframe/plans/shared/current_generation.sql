@@ -1,7 +1,8 @@
 -- The current row of each generation key, with the groups that its technology belongs to.
 SELECT * REPLACE (
         ts AT TIME ZONE 'UTC' AS ts, updated_at AT TIME ZONE 'UTC' AS updated_at,
-        nullif(output_mw::TEXT, 'nan')::DOUBLE AS output_mw, nullif(consumption_mw::TEXT, 'nan')::DOUBLE AS consumption_mw
+        nullif(output_mw::TEXT, 'nan')::DOUBLE AS output_mw,
+        nullif(consumption_mw::TEXT, 'nan')::DOUBLE AS consumption_mw
     ),
     technology = 'Solar' AS is_solar,
     technology IN ('Wind Onshore', 'Wind Offshore') AS is_wind,

@@ -1,5 +1,8 @@
 -- The current row of each price key.
-SELECT * REPLACE (ts AT TIME ZONE 'UTC' AS ts, updated_at AT TIME ZONE 'UTC' AS updated_at, nullif(price::TEXT, 'nan')::DOUBLE AS price)
+SELECT * REPLACE (
+    ts AT TIME ZONE 'UTC' AS ts, updated_at AT TIME ZONE 'UTC' AS updated_at,
+    nullif(price::TEXT, 'nan')::DOUBLE AS price
+)
 FROM area_prices
 WHERE ts IS NOT NULL
 QUALIFY row_number() OVER (

@@ -2,8 +2,10 @@
 WITH cleaned AS (
     SELECT * REPLACE (
         ts AT TIME ZONE 'UTC' AS ts, retrieved_at AT TIME ZONE 'UTC' AS retrieved_at,
-        nullif(temperature_c::TEXT, 'nan')::DOUBLE AS temperature_c, nullif(wind_80m_ms::TEXT, 'nan')::DOUBLE AS wind_80m_ms,
-        nullif(radiation_wm2::TEXT, 'nan')::DOUBLE AS radiation_wm2, nullif(precipitation_mm::TEXT, 'nan')::DOUBLE AS precipitation_mm,
+        nullif(temperature_c::TEXT, 'nan')::DOUBLE AS temperature_c,
+        nullif(wind_80m_ms::TEXT, 'nan')::DOUBLE AS wind_80m_ms,
+        nullif(radiation_wm2::TEXT, 'nan')::DOUBLE AS radiation_wm2,
+        nullif(precipitation_mm::TEXT, 'nan')::DOUBLE AS precipitation_mm,
         nullif(cloud_cover_pct::TEXT, 'nan')::DOUBLE AS cloud_cover_pct
     )
     FROM weather_forecasts

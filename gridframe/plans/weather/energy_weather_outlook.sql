@@ -1,6 +1,9 @@
 -- uses: country_weather, area_directory, current_forecasts, auction_means
 WITH demand AS (
-    SELECT area, area_type AS main_type, ts, avg(load_mw) AS load_mw FROM current_load WHERE feed = 'day_ahead' GROUP BY ALL
+    SELECT area, area_type AS main_type, ts, avg(load_mw) AS load_mw
+    FROM current_load
+    WHERE feed = 'day_ahead'
+    GROUP BY ALL
 ), supply AS (
     SELECT area, area_type AS main_type, ts,
         sum(current_mw) FILTER (technology IN ('Wind Onshore', 'Wind Offshore')) AS wind_mw,

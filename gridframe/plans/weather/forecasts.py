@@ -36,7 +36,8 @@ def weather_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
 
 
 def _outlook(market: Market) -> DataFrame:
-    directory = areas.area_directory(market.price_rows(), market.lines("area_load", "actual"), market.regions(), market.as_of)
+    load_lines = market.lines("area_load", "actual")
+    directory = areas.area_directory(market.price_rows(), load_lines, market.regions(), market.as_of)
     return weather.energy_weather_outlook(
         weather.country_weather(market.sources.deliveries("weather_forecasts")),
         directory,

@@ -1,9 +1,19 @@
 """The reanalysis grid, cell by cell and averaged over regions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.analytics.geography import regional_means
-from gridframe.analytics.weather import GRID_FEATURES, GRID_VARIABLES, reanalysis_features
+from gridframe.analytics.weather import (
+    GRID_FEATURES,
+    GRID_VARIABLES,
+    complete_cells,
+    reanalysis_features,
+    temperature_range,
+)
+from gridframe.functions.times import DAY
 from gridframe.operators.aggregates import variable_stats
 from gridframe.session import materialize
 from gridframe.sources.tables import Sources
@@ -24,6 +34,14 @@ def regional_weather(spark: SparkSession, data_dir: str, warehouse: str | None =
     return Warehouse(spark, warehouse).publish("regional_weather", means, by_time="ts")
 
 
+def country_temperature(spark: SparkSession, data_dir: str, *, step: timedelta = DAY) -> DataFrame:
+    """Give each country's mean, lowest and highest hourly temperature per day, which drives its gas demand."""
+    sources = Sources(spark, data_dir)
+    countries = sources.deliveries("map_regions").where(F.col("region_level") == 0)
+    hours = regional_means(materialize(complete_cells(sources.deliveries("weather_grid"))), countries, ["temp_k"])
+    return temperature_range(hours, step).withColumnRenamed("region_id", "country_code")
+
+
 def grid_variable_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish `grid_variable_stats`: the count and range of each variable as it was downloaded."""
     lines = Sources(spark, data_dir).deliveries("weather_grid").dropDuplicates(["line_id"])

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridframe.kernels import containers
-from gridframe.sources.landed import screen
+from gridframe.sources.landed import flag, screen
 
 
 def _open_files(files: DataFrame, opener: Callable[[bytes], list[dict]], schema: str, problem: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _open_files(files: DataFrame, opener: Callable[[bytes], list[dict]], schema:
     found = StructType.fromDDL(f"{schema}, _unreadable boolean")
     output = StructType([*files.drop("content").schema, *found])
     opened = files.mapInArrow(partial(containers.open_batches, opener, to_arrow_schema(found)), output)
-    return opened.withColumn("problem", F.coalesce("problem", F.when(F.col("_unreadable"), problem))).drop("_unreadable")
+    return flag(opened, F.col("_unreadable"), problem).drop("_unreadable")
 
 
 def archive_members(files: DataFrame) -> DataFrame:

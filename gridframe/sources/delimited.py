@@ -90,11 +90,11 @@ def melt_cells(lines: DataFrame) -> DataFrame:
 def _locate_fields(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Find each declared field in each file's header; its place is -1 if it is absent."""
     headers = F.transform("_header", lambda header: F.lower(F.trim(header)))
-    places = {
-        name: F.lit(field.header) if isinstance(field.header, int) else F.array_position(headers, field.header.lower()) - 1
-        for name, field in fields.items()
-    }
-    files = files.withColumn("_places", record(**{name: place.cast("int") for name, place in places.items()}))
+
+    def place(header: str | int) -> Column:
+        return F.lit(header) if isinstance(header, int) else F.array_position(headers, header.lower()).cast("int") - 1
+
+    files = files.withColumn("_places", record(**{name: place(field.header) for name, field in fields.items()}))
     for name, field in fields.items():
         if field.essential:
             files = flag(files, F.col("_places")[name] < 0, f"no column {field.header}")

@@ -55,4 +55,5 @@ def unwrap_records(text: Column, list_keys: Sequence[str] = ("data", "items", "v
     envelope = F.from_json(text, "map<string, string>")
     lists = F.array(*[F.from_json(envelope[key], "array<string>") for key in list_keys])
     nested = F.get(F.filter(lists, lambda records: F.size(records) > 0), 0)
-    return F.when(text.rlike(r"^\s*\["), F.from_json(text, "array<string>")).otherwise(F.coalesce(nested, F.array(text)))
+    bare_list = F.when(text.rlike(r"^\s*\["), F.from_json(text, "array<string>"))
+    return F.coalesce(bare_list, nested, F.array(text))

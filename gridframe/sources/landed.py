@@ -67,7 +67,8 @@ def screen(files: DataFrame) -> DataFrame:
         return files
     opening = F.decode(F.substring("content", 1, _HTML_SNIFF_BYTES), "ISO-8859-1")
     is_empty = F.isnull("content") | (F.length("content") == 0)
-    return files.withColumn("problem", F.when(is_empty, "empty file").when(opening.rlike(_HTML_PAGE), "HTML error page"))
+    problem = F.when(is_empty, "empty file").when(opening.rlike(_HTML_PAGE), "HTML error page")
+    return files.withColumn("problem", problem)
 
 
 def decode(files: DataFrame, encoding: str = "utf-8") -> DataFrame:

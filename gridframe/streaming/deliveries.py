@@ -34,7 +34,8 @@ def stream_deliveries(
         folder = inbox
 
     files_per_batch = max(1, paths.file_count(spark, folder) // batches)
-    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return without_nan(reader.parquet(folder)).where(of_feed)
 
 

@@ -100,7 +100,10 @@ def stream_trade_windows(folder):
 
 def exchange_results_ingest(folder):
     stored = {}
-    layouts = {"exchange_statistics": ("WeightedAveragePrice", "VolumeBuy"), "exchange_indices": ("IndexPrice", "IndexVolume")}
+    layouts = {
+        "exchange_statistics": ("WeightedAveragePrice", "VolumeBuy"),
+        "exchange_indices": ("IndexPrice", "IndexVolume"),
+    }
     for feed, amounts in layouts.items():
         for file, text in sound(_files(folder), feed):
             for line in commented_table(text):
@@ -115,7 +118,11 @@ def exchange_results_ingest(folder):
 def exchange_auction_ingest(folder):
     stored = {}
     for file, text in sound(_files(folder), "exchange_auction"):
-        series = file["scope"], file["file_name"].split("_")[0], "price" if "price" in file["file_name"].lower() else "volume"
+        series = (
+            file["scope"],
+            file["file_name"].split("_")[0],
+            "price" if "price" in file["file_name"].lower() else "volume",
+        )
         for line in commented_table(text):
             midnight = clock(line["Delivery day"], "%d/%m/%Y")
             for header, cell in line.items():
@@ -170,7 +177,9 @@ def price_horizon_ingest(folder):
     for file, entries in sound(_files(folder), "price_horizons", json.loads):
         timed = [entry for entry in entries if "price" in entry and instant(entry.get("start"))]
         if kept := [entry for entry in timed if instant(entry["start"]) >= file["fetched_at"]]:
-            prices, origins = [entry["price"] for entry in kept], [entry.get("price_origin", "unknown") for entry in kept]
+            prices, origins = (
+                [entry["price"] for entry in kept], [entry.get("price_origin", "unknown") for entry in kept]
+            )
             stored[file["scope"], instant(kept[0]["start"])] = (prices + padding)[:192], (origins + padding)[:192]
     return _flat(stored)
 
@@ -207,7 +216,9 @@ def gas_flow_ingest(folder):
         added = [
             (file["scope"], *labels, *period, number(record.get("value")), file["file_id"])
             for record in listing
-            for labels in [[record.get(key) or None for key in ("indicator", "operatorKey", "pointLabel", "directionKey")]]
+            for labels in [
+                [record.get(key) or None for key in ("indicator", "operatorKey", "pointLabel", "directionKey")]
+            ]
             if all(period := (instant(record.get("periodFrom")), instant(record.get("periodTo"))))
         ]
         if added:
@@ -268,7 +279,9 @@ def gas_report_ingest(folder):
         records = [child for child in root if len(child) and scope and _tag(child) == scope.split("/")[0]]
         for record_no, record in enumerate(records, 1):
             fields = {_tag(field): (field.text or "").strip() or None for field in record}
-            gas_day, state = day(fields.get("Gasday")) or day(fields.get("ValidFrom")), (fields.get("Status"), fields.get("Unit"))
+            gas_day, state = (
+                day(fields.get("Gasday")) or day(fields.get("ValidFrom")), (fields.get("Status"), fields.get("Unit"))
+            )
             for name, dimension, value in _measures(fields, ["Gasday", "ValidFrom", "Status", "Unit", "GasQuality"]):
                 stored.append((file["file_id"], record_no, name, scope, gas_day, dimension, *state, value))
     return stored
@@ -278,10 +291,14 @@ def agency_statistics_ingest(folder):
     found = []
     for file, answer in newest(_files(folder), "agency_statistics", json.loads, per="scope"):
         for record_no, record in enumerate(answer["response"]["data"], 1):
-            start = first(*(clock(record.get("period") or "", layout) for layout in ("%Y-%m", "%Y-%m-%d", "%Y-%m-%dT%H")))
+            start = first(
+                *(clock(record.get("period") or "", layout) for layout in ("%Y-%m", "%Y-%m-%d", "%Y-%m-%dT%H"))
+            )
             unit = record.get("unit") or record.get("units") or None
             for name, dimension, value in _measures(record, ["period", "unit", "units"]):
-                found.append((file["scope"], record_no, name, start and start.replace(tzinfo=UTC), dimension, unit, value))
+                found.append(
+                    (file["scope"], record_no, name, start and start.replace(tzinfo=UTC), dimension, unit, value)
+                )
     return found
 
 
@@ -295,7 +312,9 @@ def reserve_tender_ingest(folder):
     for file, text in newest(_files(folder), "reserve_tenders"):
         for row_no, line in enumerate((line for line in table(text, ";") if any(line.values())), 1):
             delivery = first(*(day(cell) for header, cell in line.items() if _slug(header) in ("date_from", "date_to")))
-            products = [cell.strip() or None for header, cell in line.items() if _slug(header) in ("product", "produkt")]
+            products = [
+                cell.strip() or None for header, cell in line.items() if _slug(header) in ("product", "produkt")
+            ]
             for header, cell in line.items():
                 if _slug(header) not in ("year", "month", "day") and loose_number(cell) is not None:
                     place = file["file_name"], row_no, header.strip(), _slug(header)
@@ -338,8 +357,14 @@ def map_features_ingest(folder):
     for key, element in {(e["type"], e["id"]): e for _, tile in tiles for e in tile["elements"]}.items():
         lat, lon = (first(element.get(axis), element.get("center", {}).get(axis)) for axis in ("lat", "lon"))
         tags = element.get("tags", {})
-        if within(lat, 47.2, 55.2) and within(lon, 5.5, 15.5) and tags.get("power") in ("plant", "generator", "substation"):
-            found.append((*key, *map(tags.get, ("power", "name", "operator", "voltage", "source")), lat, lon, canonical(tags)))
+        if (
+            within(lat, 47.2, 55.2)
+            and within(lon, 5.5, 15.5)
+            and tags.get("power") in ("plant", "generator", "substation")
+        ):
+            found.append(
+                (*key, *map(tags.get, ("power", "name", "operator", "voltage", "source")), lat, lon, canonical(tags))
+            )
     return found
 
 
@@ -350,7 +375,9 @@ def smart_meter_ingest(folder):
         for _, text in members
         for line in table(text)
     ]
-    readings = [(line["meter"], line["tariff"] or None, instant(line["DateTime"]), number(line["kwh"])) for line in lines]
+    readings = [
+        (line["meter"], line["tariff"] or None, instant(line["DateTime"]), number(line["kwh"])) for line in lines
+    ]
     return [reading for reading in readings if reading[0] and reading[2]]
 
 
@@ -387,7 +414,10 @@ def capacity_factor_ingest(folder):
             ts = instant(line.pop("time"))
             for header, cell in line.items():
                 country, _, site = header.partition("_")
-                technology = {"solar": "solar", "wind": {"ON": "wind_onshore", "OFF": "wind_offshore"}.get(site)}.get(kind)
+                technology = {
+                    "solar": "solar",
+                    "wind": {"ON": "wind_onshore", "OFF": "wind_offshore"}.get(site),
+                }.get(kind)
                 if ts and technology:
                     stored[file["file_name"], technology, country.lower(), ts] = [number(cell)]
     return _flat(stored)
@@ -396,7 +426,9 @@ def capacity_factor_ingest(folder):
 def climate_means_ingest(folder):
     stored = {}
     for file, text in sound(_files(folder), "climate_means"):
-        lines = [{header.strip(): cell for header, cell in line.items()} for line in table(text.partition("\n")[2], ";")]
+        lines = [
+            {header.strip(): cell for header, cell in line.items()} for line in table(text.partition("\n")[2], ";")
+        ]
         regions = {header for line in lines for header, cell in line.items() if cell.strip()} - {"", "Jahr", "Monat"}
         for line in lines:
             year, month = integer(line.get("Jahr")), integer(line.get("Monat"))
@@ -445,14 +477,21 @@ def grid_tariff_ingest(folder):
 
 
 def parking_sessions_ingest(folder):
-    classes = {"Kurzparker": "short_term", "Monatsticket": "middle_term", "Dauerparkerkarte": "long_term", "Verlorenes Ticket": "lost"}
+    classes = {
+        "Kurzparker": "short_term",
+        "Monatsticket": "middle_term",
+        "Dauerparkerkarte": "long_term",
+        "Verlorenes Ticket": "lost",
+    }
     found = []
     for file, text in newest(_files(folder), "parking_tickets"):
         separator = "," if len(rows(text, ",", "'")[0]) >= 3 else ";"
         for ticket, card, entry, exit_, *_ in (line + [""] * 3 for line in rows(text, separator, "'")[1:]):
             if ticket and card in classes and instant(entry) and instant(exit_):
                 minutes = (instant(exit_) - instant(entry)) // timedelta(minutes=1)
-                found.append((file["file_name"].split("_")[0], ticket, classes[card], instant(entry), instant(exit_), minutes))
+                found.append(
+                    (file["file_name"].split("_")[0], ticket, classes[card], instant(entry), instant(exit_), minutes)
+                )
     return found
 
 
@@ -487,12 +526,16 @@ def hydro_plants_ingest(folder):
         reservoir = line["reservoir_name"].strip() or line["dam_name"].strip() or None
         described = line["name"] or None, line["country"] or None, number(line["capacity_mw"])
         kind = types.get(line["plant_type"].strip(), "Unknown")
-        found.append((plant, *described, kind, year, year and year // 10 * 10, reservoir, *sizes, *map(first, own, dam), source))
+        found.append(
+            (plant, *described, kind, year, year and year // 10 * 10, reservoir, *sizes, *map(first, own, dam), source)
+        )
     return found
 
 
 def _by_size(plants: list[tuple], column: int) -> list[tuple]:
-    return sorted((plant for plant in plants if plant[column] is not None), key=lambda plant: (-plant[column], plant[0]))
+    return sorted(
+        (plant for plant in plants if plant[column] is not None), key=lambda plant: (-plant[column], plant[0])
+    )
 
 
 def hydro_fleet_summary(folder):
@@ -500,7 +543,13 @@ def hydro_fleet_summary(folder):
         limits = {"<30": 30, "30-100": 100, "100-300": 300, ">=300": float("inf")}
         return None if plant[8] is None else next(label for label, limit in limits.items() if plant[8] < limit)
 
-    labels = {"all": lambda p: "all", "country": lambda p: p[2], "plant_type": lambda p: p[4], "decade": lambda p: p[6], "head": head}
+    labels = {
+        "all": lambda p: "all",
+        "country": lambda p: p[2],
+        "plant_type": lambda p: p[4],
+        "decade": lambda p: p[6],
+        "head": head,
+    }
     return [
         (
             dimension,
@@ -531,7 +580,9 @@ def grid_topology_regions(folder):
         if shape := re.fullmatch(r"(POINT|LINESTRING)\(([-\d., ]+)\)", line["wkt"]):
             vertices = [[float(axis) for axis in vertex.split()] for vertex in shape[2].split(",")[:2]]
             ends = [least(r["region_id"] for r in regions if contains(r["rings"], *vertex)) for vertex in vertices]
-            found.append((element, "node" if shape[1] == "POINT" else "link", integer(line["voltage_kv"]), *[*ends, None][:2]))
+            found.append(
+                (element, "node" if shape[1] == "POINT" else "link", integer(line["voltage_kv"]), *[*ends, None][:2])
+            )
     return found
 
 
@@ -546,13 +597,17 @@ def job_run_statistics(folder):
         finished = [run for run in recent if run["status"] != "running" and run["seconds"] is not None]
         for action, group in grouped(finished, lambda run: run["action"]).items():
             good = sum(run["status"] == "succeeded" for run in group)
-            found.append((job, action, len(group), good, len(group) - good, 100 * good / len(group), group[0]["seconds"]))
+            found.append(
+                (job, action, len(group), good, len(group) - good, 100 * good / len(group), group[0]["seconds"])
+            )
     return found
 
 
 def forecast_run_retention(folder):
     found = []
-    for rivals in grouped(_last_logged(folder, "forecast_runs"), lambda r: (r["area"], r["target_date"], r["variant"])).values():
+    for rivals in grouped(
+        _last_logged(folder, "forecast_runs"), lambda r: (r["area"], r["target_date"], r["variant"])
+    ).values():
         newest_run = greatest((instant(r["created_at"]), r["run_id"]) for r in rivals if r["status"] == "completed")
         for run in (run for run in rivals if instant(run["created_at"]) >= utc("2024-05-08 12:00")):
             status = "superseded" if run["status"] == "completed" and run["run_id"] != newest_run[1] else run["status"]

@@ -90,21 +90,31 @@ def daily_feature_matrix(folder):
 
 def _zone_prices(folder: str) -> list[dict]:
     rows = current(read_table(folder, "area_prices"), ("resolution", "area", "contract", "sequence"))
-    return [{**row, "is_main": row["sequence"] == "1" or not (row["sequence"] or "").strip(" ")} for row in rows if row["area_type"] == "BZN"]
+    return [
+        {**row, "is_main": row["sequence"] == "1" or not (row["sequence"] or "").strip(" ")}
+        for row in rows
+        if row["area_type"] == "BZN"
+    ]
 
 
 def price_source_blend(folder):
     cutoff, found = utc("2024-11-04 23:00"), []
-    stored = [row for row in _zone_prices(folder) if row["price"] is not None and (row["is_main"] or row["sequence"] == "2")]
+    stored = [
+        row for row in _zone_prices(folder) if row["price"] is not None and (row["is_main"] or row["sequence"] == "2")
+    ]
     archives = grouped(stored, lambda row: (row["area"], "main" if row["is_main"] else "early"))
     answers = grouped(feeds.market_api_ingest(folder), lambda row: (row[0], row[1].removesuffix("_price")))
     for area in {area for area, _ in [*archives, *answers]}:
-        coverage = {a: sum(cutoff - 63 * DAY <= row[3] < cutoff for row in answers[area, a]) / 6048 for a in ("main", "early")}
+        coverage = {
+            a: sum(cutoff - 63 * DAY <= row[3] < cutoff for row in answers[area, a]) / 6048 for a in ("main", "early")
+        }
         ready = min(coverage.values()) >= 0.85
         for auction in coverage:
             instants = grouped(archives[area, auction], lambda row: row["ts"])
             prices = {ts: (mean(row["price"] for row in rows), "archive") for ts, rows in instants.items()}
-            prices |= {row[3]: (row[5], "fresh") for row in answers[area, auction] if ready or not instants or row[3] >= cutoff}
+            prices |= {
+                row[3]: (row[5], "fresh") for row in answers[area, auction] if ready or not instants or row[3] >= cutoff
+            }
             found += [(area, auction, ts, *price, coverage[auction], ready) for ts, price in prices.items()]
     return found
 
@@ -113,12 +123,27 @@ def price_products(folder):
     def product(row):
         contract = (row["contract"] or "").strip(" ")
         named = {"2": "early_auction", "3": f"intraday:{contract}" if contract else "intraday"}
-        return "main_auction" if row["is_main"] else named.get(row["sequence"], contract or f"sequence:{row['sequence']}")
+        return (
+            "main_auction" if row["is_main"] else named.get(row["sequence"], contract or f"sequence:{row['sequence']}")
+        )
 
     rows = [(row["area"], "bulk", product(row), row["ts"], row["price"]) for row in _zone_prices(folder)]
-    rows += [(row[0], "exchange", row[1], row[3], row[7]) for row in feeds.exchange_auction_ingest(folder) if row[2] == "price"]
+    rows += [
+        (row[0], "exchange", row[1], row[3], row[7])
+        for row in feeds.exchange_auction_ingest(folder)
+        if row[2] == "price"
+    ]
     return [
-        (*key, len(group), min(times), max(times), least(prices), mean(prices), greatest(prices), sum(p < 0 for p in present(prices)) / 4)
+        (
+            *key,
+            len(group),
+            min(times),
+            max(times),
+            least(prices),
+            mean(prices),
+            greatest(prices),
+            sum(p < 0 for p in present(prices)) / 4,
+        )
         for key, group in grouped(rows, lambda row: (*row[:3], row[3].date().replace(day=1))).items()
         for times, prices in [list(zip(*group))[3:]]
     ]

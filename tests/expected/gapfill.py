@@ -65,7 +65,15 @@ def revision_sweep_chain(folder):
 
 def series_gaps(folder):
     return [
-        (*key, s.times[gap[0]], s.times[gap[-1]], len(gap), s.step.total_seconds(), s.rows[gap.start : gap.stop].count(None), len(gap) <= 24)
+        (
+            *key,
+            s.times[gap[0]],
+            s.times[gap[-1]],
+            len(gap),
+            s.step.total_seconds(),
+            s.rows[gap.start : gap.stop].count(None),
+            len(gap) <= 24,
+        )
         for key, s in _prices(folder).items()
         for gap in s.gaps(math.inf)
     ]
@@ -119,6 +127,17 @@ def artefact_runs(folder):
     ]
 
 
+def gapfill_artefact_repair(folder):
+    keys, found = (*LOAD, "technology"), []
+    for key, series in gridded(current(read_table(folder, "area_generation"), keys), keys, "output_mw").items():
+        blanked = series.filled_with({place: None for run, _ in one.artefacts(series) for place in run})
+        fills = one.donor_fills(blanked)
+        for place in (place for gap in blanked.gaps() for place in gap):
+            value = fills[place] if place in fills else one.profile_mean(blanked, place)[0]
+            found.append((*key, series.times[place], value, "gap" if series.at(place) is None else "artefact"))
+    return found
+
+
 def gapfill_profile_mean(folder):
     return [
         (*key, series.times[place], *one.profile_mean(series, place))
@@ -160,7 +179,9 @@ def gapfill_holdout(folder):
                 squared = mean(error**2 for error in errors.values())
                 relative = mean(100 * error / abs(truth[ts]) for ts, error in errors.items() if abs(truth[ts]) > 1e-12)
                 scores = mean(errors.values()), squared and math.sqrt(squared), greatest(errors.values()), relative
-                found.append((*key, fault, method, len(errors), *scores, len(errors) == 8 and None not in values.values()))
+                found.append(
+                    (*key, fault, method, len(errors), *scores, len(errors) == 8 and None not in values.values())
+                )
     return found
 
 
@@ -175,9 +196,15 @@ def gapfill_run(folder):
     for table, (keys, values) in tables.items():
         for value in values:
             for key, s in gridded(current(read_table(folder, table), keys), keys, value).items():
-                filled = len(one.linear(s)) if "actual" in key else sum(len(gap) for gap in s.gaps() if one.has_donor(s, gap))
+                filled = (
+                    len(one.linear(s))
+                    if "actual" in key
+                    else sum(len(gap) for gap in s.gaps() if one.has_donor(s, gap))
+                )
                 label = "|".join(f"{name}={first(part, '<null>')}" for name, part in zip(keys, key))
-                counts = s.source_rows, len(s.times), s.rows.count(None), s.values.count(None), s.values.count(None) - filled
+                counts = (
+                    s.source_rows, len(s.times), s.rows.count(None), s.values.count(None), s.values.count(None) - filled
+                )
                 status = "ok" if s.step else "skipped_insufficient_points"
                 found.append((table, label, value, *counts, filled, s.times[0], s.times[-1], status))
     return found

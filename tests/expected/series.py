@@ -127,7 +127,10 @@ def refine(series: Series, gap: range, donor: range) -> list[float]:
     before, after = series.around(gap, 6)
     left, right, context = before[-1], after[0], present(before + after)
     if None not in (left, right) and n > 1:
-        d = [v + 0.4 * (left + (right - left) * (k + 1) / (n + 1) - d[0] - (d[-1] - d[0]) * k / (n - 1)) for k, v in enumerate(d)]
+        d = [
+            v + 0.4 * (left + (right - left) * (k + 1) / (n + 1) - d[0] - (d[-1] - d[0]) * k / (n - 1))
+            for k, v in enumerate(d)
+        ]
     elif left is not None or right is not None:
         d = [v + 0.35 * (left - d[0] if left is not None else right - d[-1]) for v in d]
     if n > 1 and len(context) > 1:
@@ -156,7 +159,9 @@ def has_donor(series: Series, gap: range) -> bool:
 
 def profile_mean(series: Series, place: int) -> tuple[float, str]:
     own = series.times[place]
-    cell = present(v for ts, v in zip(series.times, series.values) if (ts.hour, ts.weekday()) == (own.hour, own.weekday()))
+    cell = present(
+        v for ts, v in zip(series.times, series.values) if (ts.hour, ts.weekday()) == (own.hour, own.weekday())
+    )
     if len(cell) >= 5:
         return fmean(cell), "cell"
     return (mean(series.values), "series") if present(series.values) else (0.0, "zero")
@@ -185,7 +190,9 @@ def artefacts(series: Series) -> list[tuple[range, float]]:
 
 def ks_distinctness(a: list[float], b: list[float]) -> float:
     """One minus the exact two-sided p-value, by counting orderings in exact arithmetic."""
-    widest = max(abs(Fraction(sum(v <= x for v in a), len(a)) - Fraction(sum(v <= x for v in b), len(b))) for x in a + b)
+    widest = max(
+        abs(Fraction(sum(v <= x for v in a), len(a)) - Fraction(sum(v <= x for v in b), len(b))) for x in a + b
+    )
 
     @cache
     def closer_orderings(i: int, j: int) -> int:
@@ -208,7 +215,11 @@ def detectability(filled: Series, gap: range) -> tuple[float, ...]:
         return correlation(x[:-1], x[1:]) if min(deviation(x[:-1]), deviation(x[1:])) > 1e-12 else 0.0
 
     size, edge = min(len(values), len(context)), float(first(mean(edges), 0))
-    variance = min(1, abs(math.log((deviation(values) ** 2 + 1e-10) / (deviation(context) ** 2 + 1e-10))) / 2) if size >= 3 else 0
+    variance = (
+        min(1, abs(math.log((deviation(values) ** 2 + 1e-10) / (deviation(context) ** 2 + 1e-10))) / 2)
+        if size >= 3
+        else 0
+    )
     autocorr = abs(lag(values) - lag(context)) if size >= 10 else 0
     ks = ks_distinctness(values, context) if size >= 5 else 0
     return edge, variance, autocorr, ks, 0.35 * edge + 0.25 * variance + 0.2 * autocorr + 0.2 * ks

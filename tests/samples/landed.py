@@ -77,28 +77,51 @@ def _report(*records: str) -> str:
 
 def _horizon(first_slot: int, slots: int, price: float) -> list[dict]:
     starts = [FETCHED_AT + timedelta(minutes=15 * slot) for slot in range(first_slot, first_slot + slots)]
-    return [{"start": start.isoformat(), "price": price + start.hour / 1000, "price_origin": "model"} for start in starts]
+    return [
+        {"start": start.isoformat(), "price": price + start.hour / 1000, "price_origin": "model"} for start in starts
+    ]
 
 
 def _json_lines(keys: str, *records: tuple) -> str:
     return lines(*(json.dumps(dict(zip(keys.split(), record))) for record in records))
 
 
-_BALANCING = "Datum;Zeitzone;von;bis;Datenkategorie;Datentyp;Einheit;Nord (Positiv);Süd (negativ) (MW);Summe (alle);Status"
+_BALANCING = (
+    "Datum;Zeitzone;von;bis;Datenkategorie;Datentyp;Einheit;Nord (Positiv);Süd (negativ) (MW);Summe (alle);Status"
+)
 _AUCTION = "Delivery day,Hour 1 Q1,Hour 3 Q2,Hour 3A Q1,Hour 3B Q1,Hour 24 Q4,Baseload"
 _STATISTICS = "DeliveryStart,DeliveryEnd,LowPrice,HighPrice,WeightedAveragePrice,Currency,VolumeBuy,VolumeSell"
 _PERIOD = "2024-11-02T12:00:00Z,2024-11-02T13:00:00Z"
-_HYDRO = "id,country,name,capacity_mw,plant_type,year,dam_name,reservoir_name,head_m,volume_km3,plant_lat,plant_lon,dam_lat,dam_lon"
+_HYDRO = (
+    "id,country,name,capacity_mw,plant_type,year,dam_name,reservoir_name,head_m,volume_km3,"
+    "plant_lat,plant_lon,dam_lat,dam_lon"
+)
 _JOB_RUN = "run_id job action status started_at seconds"
 _FORECAST_RUN = "run_id area target_date variant status created_at points"
 
 FEEDS = {
     "market_api": [
-        download("a.json", _answer("main_price", ["price"], {"02:00+02:00": [1.5], "02:30+02:00": [None], "02:00+01:00": [2], "02:15+01:00": [-3]}), "AA_BB"),
+        download(
+            "a.json",
+            _answer(
+                "main_price",
+                ["price"],
+                {"02:00+02:00": [1.5], "02:30+02:00": [None], "02:00+01:00": [2], "02:15+01:00": [-3]},
+            ),
+            "AA_BB",
+        ),
         download("b.json", _answer("main_price", ["price"], {"00:00:00Z": [None], "01:00:00Z": [9]}), "AA-BB"),
         download("c.json", _answer("early_price", ["price"], {}), "AA-BB"),
         download("d.json", _answer("load_forecast", ["[MW]"], {"00:00": [1e7]})),
-        download("e.json", _answer("wind_solar_forecast", [["Wind", None, "Sea"], "Sun"], {"00:00": [1, None], "00:15": [None, 2], "01:00": [3, 4]}), "CC"),
+        download(
+            "e.json",
+            _answer(
+                "wind_solar_forecast",
+                [["Wind", None, "Sea"], "Sun"],
+                {"00:00": [1, None], "00:15": [None, 2], "01:00": [3, 4]},
+            ),
+            "CC",
+        ),
     ],
     "exchange_trades": [
         download("old.zip", archive(a_csv=lines("# undated", TRADE_HEADER, trade("009", "2024-10-01T10:00", "1")))),
@@ -106,35 +129,114 @@ FEEDS = {
         download(
             "a.zip",
             archive(
-                a_csv=lines("﻿# at 2024-11-03T14:00:00.250Z", TRADE_HEADER, trade("001", "2024-11-03T13:45", "4.5"), '# an "open quote', trade("002", "2024-11-03T13:50", "n/a", area=""), trade("003", "soon", "1"), trade("004", "2024-11-03T13:45", "1", order="")),
+                a_csv=lines(
+                    "\ufeff# at 2024-11-03T14:00:00.250Z",
+                    TRADE_HEADER,
+                    trade("001", "2024-11-03T13:45", "4.5"),
+                    '# an "open quote',
+                    trade("002", "2024-11-03T13:50", "n/a", area=""),
+                    trade("003", "soon", "1"),
+                    trade("004", "2024-11-03T13:45", "1", order=""),
+                ),
                 notes_txt="not,a,table\n1,2,3\n",
-                b_CSV=lines("# at 03/11/2024 12:01:00 AM", TRADE_HEADER, trade("001", "2024-11-03T13:45", "5"), trade("001", "2024-11-03T13:45", "5", "SELL"), end="\r\n"),
+                b_CSV=lines(
+                    "# at 03/11/2024 12:01:00 AM",
+                    TRADE_HEADER,
+                    trade("001", "2024-11-03T13:45", "5"),
+                    trade("001", "2024-11-03T13:45", "5", "SELL"),
+                    end="\r\n",
+                ),
+            ),
+        ),
+        download(
+            "b.zip",
+            archive(
+                a_csv=lines(
+                    "# at 03/07/2024 03:01:00 PM",
+                    TRADE_HEADER,
+                    trade("001", "2024-11-03T13:45", "5", "SELL"),
+                    trade("002", "2024-11-03T13:50", "", area=""),
+                )
             ),
         ),
-        download("b.zip", archive(a_csv=lines("# at 03/07/2024 03:01:00 PM", TRADE_HEADER, trade("001", "2024-11-03T13:45", "5", "SELL"), trade("002", "2024-11-03T13:50", "", area="")))),
     ],
     "exchange_statistics": [
-        download("a.csv", lines("# 2024-11-03T08:00:00Z", _STATISTICS, f"{_PERIOD},1,2,1.5,EUR,7,8", "n/a,n/a,1,2,3,EUR,4,5"), "AA"),
+        download(
+            "a.csv",
+            lines("# 2024-11-03T08:00:00Z", _STATISTICS, f"{_PERIOD},1,2,1.5,EUR,7,8", "n/a,n/a,1,2,3,EUR,4,5"),
+            "AA",
+        ),
         download("b.csv", lines("# undated", _STATISTICS, f"{_PERIOD},1,2,9,EUR,7,8", f"{_PERIOD},1,2,-,EUR"), "AA"),
         download("c.csv", lines("# undated", _STATISTICS, f"{_PERIOD},1,2,3,EUR,7,8")),
     ],
     "exchange_indices": [
-        download("a.csv", lines("# 2024-11-03T08:00:00Z", "DeliveryStart,DeliveryEnd,IndexVolume,IndexPrice,IndexName,TimeResolution", f"{_PERIOD},1,2,ID1,60min", f"{_PERIOD},3,4,,60min", f"{_PERIOD},5,6,ID1,"), "AA"),
+        download(
+            "a.csv",
+            lines(
+                "# 2024-11-03T08:00:00Z",
+                "DeliveryStart,DeliveryEnd,IndexVolume,IndexPrice,IndexName,TimeResolution",
+                f"{_PERIOD},1,2,ID1,60min",
+                f"{_PERIOD},3,4,,60min",
+                f"{_PERIOD},5,6,ID1,",
+            ),
+            "AA",
+        ),
     ],
     "exchange_auction": [
-        download("IA1_PRICES_a.csv", lines("# x", _AUCTION, "27/10/2024,1,2,3,4,5,6", "31/03/2024,1,2,3,4,5,6", "01/07/2024,1,-,3,4,,6", "Total,1,2,3,4,5,6", "31/02/2024,1,2,3,4,5,6"), "AA"),
+        download(
+            "IA1_PRICES_a.csv",
+            lines(
+                "# x",
+                _AUCTION,
+                "27/10/2024,1,2,3,4,5,6",
+                "31/03/2024,1,2,3,4,5,6",
+                "01/07/2024,1,-,3,4,,6",
+                "Total,1,2,3,4,5,6",
+                "31/02/2024,1,2,3,4,5,6",
+            ),
+            "AA",
+        ),
         download("IA1_prices_b.csv", lines("# x", _AUCTION, "27/10/2024,7,,,,,", "27/10/2024,8,,-9"), "AA"),
         download("IA2_volumes.csv", lines(_AUCTION, "27/10/2024,1,2,3,4,5,6")),
     ],
     "balancing": [
-        download("a.csv", lines(_BALANCING, "26.10.2024;CET;23:45;00:00;a;b;MW;1.234,5;-;1\xa0000,5;1", "27.10.2024;MEZ;01:45;02:00;a;b;;2;NaN;;", "27.10.2024;CET;02:15;03:00;a;b;MW;3;3;3;", "27.10.2024; utc;02:15;02:30;a;b;MW; 4.5;4;4;", "31.03.2024;CET;02:15;02:30;a;b;MW;5;5;5;", ";CET;01:00;01:15;a;b;MW;6;6;6;", end="\r\n"), "x", "2024-10-26", "2024-10-28"),
+        download(
+            "a.csv",
+            lines(
+                _BALANCING,
+                "26.10.2024;CET;23:45;00:00;a;b;MW;1.234,5;-;1\xa0000,5;1",
+                "27.10.2024;MEZ;01:45;02:00;a;b;;2;NaN;;",
+                "27.10.2024;CET;02:15;03:00;a;b;MW;3;3;3;",
+                "27.10.2024; utc;02:15;02:30;a;b;MW; 4.5;4;4;",
+                "31.03.2024;CET;02:15;02:30;a;b;MW;5;5;5;",
+                ";CET;01:00;01:15;a;b;MW;6;6;6;",
+                end="\r\n",
+            ),
+            "x",
+            "2024-10-26",
+            "2024-10-28",
+        ),
         download("b.csv", lines(_BALANCING), "x", "2024-10-27 02:00", "2024-10-27 02:15"),
-        download("c.csv", lines(_BALANCING, *["27.10.2024;;02:15;02:30;a;b;MW;7;;;"] * 2, "26.10.2024;CET;23:45;00:00;a;b;MW;8;;;"), "x", None, "2024-10-28"),
-        download("d.csv", lines(_BALANCING, "26.10.2024;UTC;10:00;10:15;a;b;MW;9;;;"), None, "2024-10-26", "2024-10-28"),
-        download("e.csv", lines(_BALANCING, "26.10.2024;UTC;11:00;11:15;a;b;MW;10;;;"), None, "2024-10-26", "2024-10-28"),
+        download(
+            "c.csv",
+            lines(_BALANCING, *["27.10.2024;;02:15;02:30;a;b;MW;7;;;"] * 2, "26.10.2024;CET;23:45;00:00;a;b;MW;8;;;"),
+            "x",
+            None,
+            "2024-10-28",
+        ),
+        download(
+            "d.csv", lines(_BALANCING, "26.10.2024;UTC;10:00;10:15;a;b;MW;9;;;"), None, "2024-10-26", "2024-10-28"
+        ),
+        download(
+            "e.csv", lines(_BALANCING, "26.10.2024;UTC;11:00;11:15;a;b;MW;10;;;"), None, "2024-10-26", "2024-10-28"
+        ),
     ],
     "chart_series": [
-        download("a.json", {"series": [[900000, 1.5], [900000, 2], [1800000, None], [2700000, 3], [None, 4], [3600000, None]]}, "s"),
+        download(
+            "a.json",
+            {"series": [[900000, 1.5], [900000, 2], [1800000, None], [2700000, 3], [None, 4], [3600000, None]]},
+            "s",
+        ),
         download("b.json", {"series": [[900000, 7], [1800000, 7]]}, "s"),
         download("c.json", {"series": [[1800000, 8], [2700000, 8], [3600000, None], [3600000, 8]]}, "s"),
         download("d.json", {"series": []}, "t"),
@@ -144,46 +246,174 @@ FEEDS = {
     "price_horizons": [
         download("a.json", _horizon(-4, 220, 0.1), "AA"),
         download("b.json", _horizon(4, 20, 0.2), "AA"),
-        download("c.json", [{"start": "soon", "price": 1}, {"start": "2024-11-03T12:15:00Z"}, {"price": 2}, {"start": "2024-11-03T14:00:00+01:00", "price": None}, *_horizon(9, 12, 0.3)], "AA"),
+        download(
+            "c.json",
+            [
+                {"start": "soon", "price": 1},
+                {"start": "2024-11-03T12:15:00Z"},
+                {"price": 2},
+                {"start": "2024-11-03T14:00:00+01:00", "price": None},
+                *_horizon(9, 12, 0.3),
+            ],
+            "AA",
+        ),
         download("d.json", _horizon(-8, 8, 0.4), "BB"),
     ],
     "futures_results": [
         download("a.csv", lines("# Data type(ST);Date", "ST;outdated")),
         download("b.csv", lines("# Data type(PR);Strike;Price", "PR;50;1,5")),
-        download("a.csv", lines("# title", "# Data type(PR);Product;Price", "# Data type(SP);Product;Line_No", "", "PR;F1;-1,5", "PR;F1;-1,5", "PR;F2;", "PR;short", "IL;no;header", "SP; F3 ;7", "AL;9", end="\r\n")),
+        download(
+            "a.csv",
+            lines(
+                "# title",
+                "# Data type(PR);Product;Price",
+                "# Data type(SP);Product;Line_No",
+                "",
+                "PR;F1;-1,5",
+                "PR;F1;-1,5",
+                "PR;F2;",
+                "PR;short",
+                "IL;no;header",
+                "SP; F3 ;7",
+                "AL;9",
+                end="\r\n",
+            ),
+        ),
     ],
     "gas_flows": [
-        download("a.json", {"meta": {}, "operationaldatas": [flow(0, 1), flow(1, "2.5"), flow(2, ""), flow(3, None, pointLabel=""), flow(3, 4, periodTo="")]}, "f", "2024-11-02", "2024-11-03"),
-        download("b.json", {"meta": {"n": 1}, "renamed": [flow(1, 5), flow(1, 5)], "other": [flow(1, 6)]}, "f", "2024-11-02 01:00", "2024-11-02 02:00"),
+        download(
+            "a.json",
+            {
+                "meta": {},
+                "operationaldatas": [
+                    flow(0, 1),
+                    flow(1, "2.5"),
+                    flow(2, ""),
+                    flow(3, None, pointLabel=""),
+                    flow(3, 4, periodTo=""),
+                ],
+            },
+            "f",
+            "2024-11-02",
+            "2024-11-03",
+        ),
+        download(
+            "b.json",
+            {"meta": {"n": 1}, "renamed": [flow(1, 5), flow(1, 5)], "other": [flow(1, 6)]},
+            "f",
+            "2024-11-02 01:00",
+            "2024-11-02 02:00",
+        ),
         download("c.json", {"operationaldatas": [flow(0, 7, periodFrom="soon")]}, "f", "2024-11-01", "2024-11-04"),
         download("d.json", {"first": [flow(0, 0)], "operationaldatas": [flow(0, 8)]}, "f", "2024-11-02"),
-        download("e.json", {"list": [flow(0, 9, "Allocation"), flow(0, 10, "Firm Technical"), flow(0, 11, "")]}, None, "2024-11-02", "2024-11-03"),
+        download(
+            "e.json",
+            {"list": [flow(0, 9, "Allocation"), flow(0, 10, "Firm Technical"), flow(0, 11, "")]},
+            None,
+            "2024-11-02",
+            "2024-11-03",
+        ),
     ],
     "gas_storage": [
-        download("a.json", {"data": [{"code": "S", "gasDayStart": f"2024-10-2{day}", "full": "1,5", "injection": "-"} for day in (4, 5, 6, 7)]}, "q", "2024-10-24", "2024-10-27"),
-        download("b.json", {"data": [{"gasDayStart": "2024-13-40", "gas_day": "2024-10-25"}]}, "q", "2024-10-24", "2024-10-27"),
-        download("c.json", {"data": [{"code": "", "url": None, "name": "N", "gasDayStart": "", "gasDay": "2024-10-25", "full": full} for full in ("1", 2.5)] + [{"gas_day": "2024-10-26"}]}, "q", "2024-10-25 23:00", "2024-10-26 00:00"),
+        download(
+            "a.json",
+            {
+                "data": [
+                    {"code": "S", "gasDayStart": f"2024-10-2{day}", "full": "1,5", "injection": "-"}
+                    for day in (4, 5, 6, 7)
+                ]
+            },
+            "q",
+            "2024-10-24",
+            "2024-10-27",
+        ),
+        download(
+            "b.json",
+            {"data": [{"gasDayStart": "2024-13-40", "gas_day": "2024-10-25"}]},
+            "q",
+            "2024-10-24",
+            "2024-10-27",
+        ),
+        download(
+            "c.json",
+            {
+                "data": [
+                    {"code": "", "url": None, "name": "N", "gasDayStart": "", "gasDay": "2024-10-25", "full": full}
+                    for full in ("1", 2.5)
+                ]
+                + [{"gas_day": "2024-10-26"}]
+            },
+            "q",
+            "2024-10-25 23:00",
+            "2024-10-26 00:00",
+        ),
         download("d.json", {"data": [{"code": "S", "gasDay": "2024-10-24", "consumption": "1.000,5"}]}, "q"),
     ],
     "gas_reports": [
-        download("a.xml", _report("<Price><Gasday>2024-10-24</Gasday><Buy>1,5</Buy></Price>", "<Price><Gasday>2024-10-25</Gasday><Buy>2</Buy></Price>", "<Price><Buy>3</Buy></Price>"), "Price/1", "2024-10-24", "2024-10-25"),
+        download(
+            "a.xml",
+            _report(
+                "<Price><Gasday>2024-10-24</Gasday><Buy>1,5</Buy></Price>",
+                "<Price><Gasday>2024-10-25</Gasday><Buy>2</Buy></Price>",
+                "<Price><Buy>3</Buy></Price>",
+            ),
+            "Price/1",
+            "2024-10-24",
+            "2024-10-25",
+        ),
         download("b.xml", _report(), "Price/1", "2024-10-25 18:00", "2024-10-26"),
-        download("c.xml", _report("<Price/>", "<g:Price><g:Gasday>open</g:Gasday><ValidFrom>2024-10-26</ValidFrom><Zone> Nord &amp; Süd </Zone><GasQuality>H</GasQuality><Sell>-</Sell><Buy>\n1\xa0000,5\n</Buy><Cost/><Unit>MWh</Unit><Status> final </Status></g:Price>", "<Price><Zone>only words</Zone></Price>", "<Price><Buy>4</Buy></Price>"), "Price/1"),
+        download(
+            "c.xml",
+            _report(
+                "<Price/>",
+                "<g:Price><g:Gasday>open</g:Gasday><ValidFrom>2024-10-26</ValidFrom>",
+                "<Zone> Nord &amp; Süd </Zone><GasQuality>H</GasQuality><Sell>-</Sell>",
+                "<Buy>\n1\xa0000,5\n</Buy><Cost/><Unit>MWh</Unit><Status> final </Status></g:Price>",
+                "<Price><Zone>only words</Zone></Price>",
+                "<Price><Buy>4</Buy></Price>",
+            ),
+            "Price/1",
+        ),
     ],
     "agency_statistics": [
         download("a.json", {"response": {"data": [{"period": "2024-01", "value": 1}]}}, "emptied"),
         download("b.json", {"response": {"data": []}}, "emptied"),
         download("c.json", {"response": {"data": [{"period": "2024-02-30", "value": 12345678.5}]}}),
-        download("d.json", {"response": {"data": [{"period": "2024-11", "z": "last", "a": "first", "value": "1 234", "unit": "", "units": "MWh"}, {"period": "2024-11-04", "value": "withheld", "share": 0.5, "fuel": None, "note": ""}, {"period": "2024-11-04T11", "name": "no numbers"}, {"period": "2024-11-04T11", "value": -1}]}}, "r"),
+        download(
+            "d.json",
+            {
+                "response": {
+                    "data": [
+                        {"period": "2024-11", "z": "last", "a": "first", "value": "1 234", "unit": "", "units": "MWh"},
+                        {"period": "2024-11-04", "value": "withheld", "share": 0.5, "fuel": None, "note": ""},
+                        {"period": "2024-11-04T11", "name": "no numbers"},
+                        {"period": "2024-11-04T11", "value": -1},
+                    ]
+                }
+            },
+            "r",
+        ),
     ],
     "reserve_tenders": [
         download("a.csv", lines("DATE_FROM;PRODUCT;Price", "2024-01-01;OLD;1")),
         download("b.csv", lines("Price;Month", "1,5;3")),
-        download("a.csv", lines("Date to;Date from; Produkt;Product;YEAR; Überhang [MW] ", "open;2024-10-14;UP ;other;2024;2.399,7", ";;;;;", *["2024-10-15;2024-10-14;;other;2024; 697.5"] * 2, ";;x;;;N.A.", ";;x;;;1")),
+        download(
+            "a.csv",
+            lines(
+                "Date to;Date from; Produkt;Product;YEAR; Überhang [MW] ",
+                "open;2024-10-14;UP ;other;2024;2.399,7",
+                ";;;;;",
+                *["2024-10-15;2024-10-14;;other;2024; 697.5"] * 2,
+                ";;x;;;N.A.",
+                ";;x;;;1",
+            ),
+        ),
     ],
     "capacity_bookings": [
         download("a.json", [{"b": 1, "B": True, "ä": 'say "ö"\n|', "a": None, "big": 2**70}] * 2, "r"),
-        download("b.json", json.dumps({"value": [{"x": 3}], "data": [], "items": [{"x": 1}, {"x": "1"}]}, indent=2), "r"),
+        download(
+            "b.json", json.dumps({"value": [{"x": 3}], "data": [], "items": [{"x": 1}, {"x": "1"}]}, indent=2), "r"
+        ),
         download("c.json", {"data": "text", "value": 5}),
         download("d.json", [], "r"),
         download("e.json", '{"data": [{"x": 1}]} trailing', "r"),
@@ -194,16 +424,33 @@ FEEDS = {
         download("Solar_2.xml", shard("<Id>1</Id><Tilt>030</Tilt>", "<UnitNumber>S1</UnitNumber>", "")),
         download("Plain-Names_1.xml", shard("<Name>no key</Name>")),
         download("Operators_1.xml", shard("<Id>7</Id>", "<Id>7</Id>", "<Id/>", "<Id/>")),
-        download("Solar_1.xml", shard("<UnitNumber>S1</UnitNumber><Name> Müller &amp; Co</Name>", "<UnitNumber>S2</UnitNumber><Name/>")),
+        download(
+            "Solar_1.xml",
+            shard("<UnitNumber>S1</UnitNumber><Name> Müller &amp; Co</Name>", "<UnitNumber>S2</UnitNumber><Name/>"),
+        ),
     ],
     "map_features": [
-        download("a.json", {"elements": [{"type": kind, "id": 2**62 + number, "lat": 50, "lon": 10, "tags": {"power": "plant"}} for kind in ("node", "way") for number in (1, 2)]}),
+        download(
+            "a.json",
+            {
+                "elements": [
+                    {"type": kind, "id": 2**62 + number, "lat": 50, "lon": 10, "tags": {"power": "plant"}}
+                    for kind in ("node", "way")
+                    for number in (1, 2)
+                ]
+            },
+        ),
         download(
             "b.json",
             {
                 "elements": [
                     {"type": "node", "id": 2**62 + 1, "lat": 50, "lon": 10, "tags": {"power": "Plant"}},
-                    {"type": "way", "id": 2**62 + 1, "center": {"lat": 47.2, "lon": 15.5}, "tags": {"voltage": "1;2", "power": "substation", "name": 'Süd "A"', "Z": ""}},
+                    {
+                        "type": "way",
+                        "id": 2**62 + 1,
+                        "center": {"lat": 47.2, "lon": 15.5},
+                        "tags": {"voltage": "1;2", "power": "substation", "name": 'Süd "A"', "Z": ""},
+                    },
                     {"type": "way", "id": 3, "lat": 47.19, "lon": 10, "tags": {"power": "plant"}},
                     {"type": "way", "id": 4, "tags": {"power": "plant"}},
                     {"type": "way", "id": 5, "lat": 50, "lon": 10},
@@ -213,11 +460,41 @@ FEEDS = {
     ],
     "smart_meters": [
         download("a.zip", archive(a_csv=lines("meter,tariff,DateTime,kwh", "OLD,Std,2024-10-15 00:00:00,1"))),
-        download("a.zip", archive(a_csv=lines("meter, tariff,DateTime,kwh ", *[" M1 ,Std,2024-10-15 00:00:00.1234567, 0.5 "] * 2, " ,Std,2024-10-15 00:30:00,1", "M1,Std,,1"), b_txt=lines("kwh,DateTime,tariff,meter", "Null,2024-11-15 00:30:00, ,M2"))),
+        download(
+            "a.zip",
+            archive(
+                a_csv=lines(
+                    "meter, tariff,DateTime,kwh ",
+                    *[" M1 ,Std,2024-10-15 00:00:00.1234567, 0.5 "] * 2,
+                    " ,Std,2024-10-15 00:30:00,1",
+                    "M1,Std,,1",
+                ),
+                b_txt=lines("kwh,DateTime,tariff,meter", "Null,2024-11-15 00:30:00, ,M2"),
+            ),
+        ),
     ],
     "grid_frequency": [
-        download("a.zip", archive(all_csv=lines("27.10.2024 02:30:00;49,98", "27.10.2024 02:30:00;", "?;50,0", "", "31.11.2024 00:00:00;50", end="\r\n")), "north"),
-        download("b.zip", archive(a_csv=lines("2024-11-03,12:00:00,49.997", "2024-11-03,25:00:00,50"), b_csv="2024-11-03,12:00:00,Hz,50.01\n2024-11-03,12:00:01,Hz,error")),
+        download(
+            "a.zip",
+            archive(
+                all_csv=lines(
+                    "27.10.2024 02:30:00;49,98",
+                    "27.10.2024 02:30:00;",
+                    "?;50,0",
+                    "",
+                    "31.11.2024 00:00:00;50",
+                    end="\r\n",
+                )
+            ),
+            "north",
+        ),
+        download(
+            "b.zip",
+            archive(
+                a_csv=lines("2024-11-03,12:00:00,49.997", "2024-11-03,25:00:00,50"),
+                b_csv="2024-11-03,12:00:00,Hz,50.01\n2024-11-03,12:00:01,Hz,error",
+            ),
+        ),
     ],
     "load_profiles": [
         download("a.csv", lines("id,time0,time1,time2,", "007,1,2,3,", "7,4,,x,", ",5,6,7,")),
@@ -226,46 +503,172 @@ FEEDS = {
     "capacity_factors": [
         download("other_a.csv", lines("time,AA_ON", "2024-10-17 00:00:00,1")),
         download("solar_a.csv", lines("time,AA,BB_x", "2024-10-17 00:00:00,0.1,n/a")),
-        download("wind_a.csv", lines("time,AA_ON,AA_OFF,AA", "2024-10-17 00:00:00,0.1,0.2,0.3", ",1,1,1", "2024-10-17 00:00:00,0.4,,0.6")),
+        download(
+            "wind_a.csv",
+            lines("time,AA_ON,AA_OFF,AA", "2024-10-17 00:00:00,0.1,0.2,0.3", ",1,1,1", "2024-10-17 00:00:00,0.4,,0.6"),
+        ),
     ],
     "climate_means": [
-        download("a.txt", lines("Title", "Jahr;Monat; Nord; Süd;West;", "2023;01;   4.9;  -0,2; 1;", "2023;02; 1; 2; 3;", "2023;13; 1; 2; 3;"), "air"),
+        download(
+            "a.txt",
+            lines(
+                "Title",
+                "Jahr;Monat; Nord; Süd;West;",
+                "2023;01;   4.9;  -0,2; 1;",
+                "2023;02; 1; 2; 3;",
+                "2023;13; 1; 2; 3;",
+            ),
+            "air",
+        ),
         download("b.txt", lines("Title", "Year;Month;Nord", "2023;01;9"), "air"),
         download("c.txt", lines("Title", "Jahr;Monat;Nord;Süd;West;", "2023;01;-;  ;;", "Mittel;01;;;5;"), "air"),
     ],
     "annual_capacity": [
         download("a.csv", lines("freq,fuel,unit,geo,2018,2019,2020", "A,HYD,MW,AA,1,2,3", "A,,MW,AA,1,2,3")),
-        download("b.csv", lines("geo,freq,fuel,unit,2019,2020,2025,2026", "AA,A,HYD,MW,:,4,5,6", "AA,A,,MW,7,,,", "AA,A,,MW,8,9 p,,")),
+        download(
+            "b.csv",
+            lines("geo,freq,fuel,unit,2019,2020,2025,2026", "AA,A,HYD,MW,:,4,5,6", "AA,A,,MW,7,,,", "AA,A,,MW,8,9 p,,"),
+        ),
     ],
     "charging_points": [
-        download("a.csv", lines("﻿Register", *["", 'Note "open;;'] * 4, "", "Betreiber;Postleitzahl;Breitengrad;Längengrad;Nennleistung [kW]", *['"Strom ""A""; Teil\r\nzwei";03890;43,7628. ; 7,7;3,7'] * 2, ";;;;", "O\"Brien;k.A.;.50,1;;", ";;;;11", end="\r\n")),
+        download(
+            "a.csv",
+            lines(
+                "\ufeffRegister",
+                *["", 'Note "open;;'] * 4,
+                "",
+                "Betreiber;Postleitzahl;Breitengrad;Längengrad;Nennleistung [kW]",
+                *['"Strom ""A""; Teil\r\nzwei";03890;43,7628. ; 7,7;3,7'] * 2,
+                ";;;;",
+                "O\"Brien;k.A.;.50,1;;",
+                ";;;;11",
+                end="\r\n",
+            ),
+        ),
     ],
     "grid_tariffs": [
-        download("a.csv", lines("NETZ_NR;BETREIBER;Arbeitspreis;gueltig_seit;Gueltig_Bis", "007;„Süd“ – €;12,14;2022-01-01 00:00:00;2262-04-11 00:00:00", ";;x;offen;2262-04-12 00:00:00", "8;B;1;;").encode("cp1252")),
+        download(
+            "a.csv",
+            lines(
+                "NETZ_NR;BETREIBER;Arbeitspreis;gueltig_seit;Gueltig_Bis",
+                "007;„Süd“ – €;12,14;2022-01-01 00:00:00;2262-04-11 00:00:00",
+                ";;x;offen;2262-04-12 00:00:00",
+                "8;B;1;;",
+            ).encode("cp1252"),
+        ),
     ],
     "parking_tickets": [
-        download("north_a.csv", lines("'Ticket';'Karte, Art';'Ein';'Aus'", "'01';'Kurzparker';'2024-10-27T02:50:20+02:00';'2024-10-27T02:10:00+01:00'", "'02';'Gast, Tarif 2';'2024-10-27T02:50:20Z';'2024-10-27T03:00:00Z'")),
-        download("south_a.csv", lines("a,b,c,d", *["'0''3','Verlorenes Ticket','2024-10-27T10:00:30Z','2024-10-27T10:00:00Z'"] * 2, "04,Monatsticket,2024-10-27T10:00:00Z,''", "'',Dauerparkerkarte,2024-10-27T10:00:00Z,2024-10-27T11:00:00Z", "05")),
+        download(
+            "north_a.csv",
+            lines(
+                "'Ticket';'Karte, Art';'Ein';'Aus'",
+                "'01';'Kurzparker';'2024-10-27T02:50:20+02:00';'2024-10-27T02:10:00+01:00'",
+                "'02';'Gast, Tarif 2';'2024-10-27T02:50:20Z';'2024-10-27T03:00:00Z'",
+            ),
+        ),
+        download(
+            "south_a.csv",
+            lines(
+                "a,b,c,d",
+                *["'0''3','Verlorenes Ticket','2024-10-27T10:00:30Z','2024-10-27T10:00:00Z'"] * 2,
+                "04,Monatsticket,2024-10-27T10:00:00Z,''",
+                "'',Dauerparkerkarte,2024-10-27T10:00:00Z,2024-10-27T11:00:00Z",
+                "05",
+            ),
+        ),
     ],
     "building_types": [
         download("a.csv", lines("building_class;age_class;variant;method;heat_demand", "RH;;;;")),
-        download("b.csv", lines("building_class;age_class;variant;method;heat_demand", "EFH;... - 1859;001;;106,6", ";;012;A;", ";;;;", ";1958 ... 1968;023;B;5", "MFH;2016 - ...;0;;")),
+        download(
+            "b.csv",
+            lines(
+                "building_class;age_class;variant;method;heat_demand",
+                "EFH;... - 1859;001;;106,6",
+                ";;012;A;",
+                ";;;;",
+                ";1958 ... 1968;023;B;5",
+                "MFH;2016 - ...;0;;",
+            ),
+        ),
     ],
     "hydro_plants": [
-        download("a.csv", lines(_HYDRO, "H1,Aland,Old,1,ROR,1900,,,1,1,1,1,1,1", ",Aland,No id,1,ROR,1900,,,1,1,1,1,1,1", "H4,Aland,Tie,50,Canal,2024,,Lake,300,2,,,,").encode("latin-1")),
-        download("b.csv", lines(_HYDRO, 'H1,Aland,"Mühle, alt",50, STO,1800,Dam , ,30,-1,45.5,,46,7', "H2,,,,ror,2025,,Lake ,-9,2,45,8,,", "H3,Bland,C,7.5,PS,1799, ,,0,0,,,,9").encode("latin-1")),
+        download(
+            "a.csv",
+            lines(
+                _HYDRO,
+                "H1,Aland,Old,1,ROR,1900,,,1,1,1,1,1,1",
+                ",Aland,No id,1,ROR,1900,,,1,1,1,1,1,1",
+                "H4,Aland,Tie,50,Canal,2024,,Lake,300,2,,,,",
+            ).encode("latin-1"),
+        ),
+        download(
+            "b.csv",
+            lines(
+                _HYDRO,
+                'H1,Aland,"Mühle, alt",50, STO,1800,Dam , ,30,-1,45.5,,46,7',
+                "H2,,,,ror,2025,,Lake ,-9,2,45,8,,",
+                "H3,Bland,C,7.5,PS,1799, ,,0,0,,,,9",
+            ).encode("latin-1"),
+        ),
     ],
     "grid_topology": [
         download("a.csv", lines("element_id,voltage_kv,wkt", "withdrawn,380,POINT(0.5 0.5)", "moved,380,")),
-        download("b.csv", lines("element_id,voltage_kv,wkt", "withdrawn,380,POINT(unknown)", "moved,,POINT(3.5 0.5)", "lake,220,POINT(1.5 1.5)", "border,220,POINT(0 1)", "slope,220,POINT(4.9 2.1)", "sea,220,POINT(-1 -1)", 'link,380,"LINESTRING(9.5 9.25,5 0.5,0.5 0.5)"')),
+        download(
+            "b.csv",
+            lines(
+                "element_id,voltage_kv,wkt",
+                "withdrawn,380,POINT(unknown)",
+                "moved,,POINT(3.5 0.5)",
+                "lake,220,POINT(1.5 1.5)",
+                "border,220,POINT(0 1)",
+                "slope,220,POINT(4.9 2.1)",
+                "sea,220,POINT(-1 -1)",
+                'link,380,"LINESTRING(9.5 9.25,5 0.5,0.5 0.5)"',
+            ),
+        ),
     ],
     "job_runs": [
-        download("a.jsonl", _json_lines(_JOB_RUN, *[(f"R{n:03}", "busy", "refresh", "succeeded" if n % 3 else "failed", "2024-10-30T07:00:00Z", n) for n in range(105)], ("Q1", "calm", "refresh", "running", "2024-10-30T07:00:00Z", None))),
-        download("b.jsonl", _json_lines(_JOB_RUN, ("Q1", "calm", "refresh", "Succeeded", "2024-10-30T07:00:00Z", 2.5), ("Q2", "calm", None, "succeeded", "2024-10-30T08:00:00Z", 1), ("R200", "busy", "refresh", "running", "2024-10-31T07:00:00Z", 5))),
+        download(
+            "a.jsonl",
+            _json_lines(
+                _JOB_RUN,
+                *[
+                    (f"R{n:03}", "busy", "refresh", "succeeded" if n % 3 else "failed", "2024-10-30T07:00:00Z", n)
+                    for n in range(105)
+                ],
+                ("Q1", "calm", "refresh", "running", "2024-10-30T07:00:00Z", None),
+            ),
+        ),
+        download(
+            "b.jsonl",
+            _json_lines(
+                _JOB_RUN,
+                ("Q1", "calm", "refresh", "Succeeded", "2024-10-30T07:00:00Z", 2.5),
+                ("Q2", "calm", None, "succeeded", "2024-10-30T08:00:00Z", 1),
+                ("R200", "busy", "refresh", "running", "2024-10-31T07:00:00Z", 5),
+            ),
+        ),
     ],
     "forecast_runs": [
-        download("a.jsonl", _json_lines(_FORECAST_RUN, *[(run, "AA", "2024-10-15", "day_ahead", status, "2024-10-14T10:00:00Z", [1, None, 2.5]) for run, status in (("F1", "completed"), ("F2", "writing"), ("F3", "failed"))])),
-        download("b.jsonl", _json_lines(_FORECAST_RUN, ("F2", "AA", "2024-10-15", "day_ahead", "completed", "2024-10-14T10:00:00Z", [3]), ("F4", None, "2024-05-09", "backtest", "completed", "2024-05-08T12:00:00Z", []), ("F5", "AA", "2024-05-09", "backtest", "completed", "2024-05-08T11:59:59Z", [4]))),
+        download(
+            "a.jsonl",
+            _json_lines(
+                _FORECAST_RUN,
+                *[
+                    (run, "AA", "2024-10-15", "day_ahead", status, "2024-10-14T10:00:00Z", [1, None, 2.5])
+                    for run, status in (("F1", "completed"), ("F2", "writing"), ("F3", "failed"))
+                ],
+            ),
+        ),
+        download(
+            "b.jsonl",
+            _json_lines(
+                _FORECAST_RUN,
+                ("F2", "AA", "2024-10-15", "day_ahead", "completed", "2024-10-14T10:00:00Z", [3]),
+                ("F4", None, "2024-05-09", "backtest", "completed", "2024-05-08T12:00:00Z", []),
+                ("F5", "AA", "2024-05-09", "backtest", "completed", "2024-05-08T11:59:59Z", [4]),
+            ),
+        ),
     ],
 }
 
@@ -275,7 +678,18 @@ def _ring(*corners: tuple[float, float]) -> list[dict]:
 
 
 REGIONS = [
-    ("A1", 2, "With lake and island", "AA", None, [_ring((0, 0), (4, 0), (4, 4), (0, 4)), _ring((1, 1), (2, 1), (2, 2), (1, 2)), _ring((9, 9), (10, 9), (10, 10))]),
+    (
+        "A1",
+        2,
+        "With lake and island",
+        "AA",
+        None,
+        [
+            _ring((0, 0), (4, 0), (4, 4), (0, 4)),
+            _ring((1, 1), (2, 1), (2, 2), (1, 2)),
+            _ring((9, 9), (10, 9), (10, 10)),
+        ],
+    ),
     ("A0", 2, "Overlapping slope", "AA", None, [_ring((3, 0), (7, 0), (3, 4))]),
     ("AA", 0, "Aland", "AA", ["Hub"], [_ring((-2, -2), (12, -2), (12, 12), (-2, 12))]),
 ]

@@ -13,12 +13,22 @@ END = utc("2024-11-05 23:00")
 QUARTER, HOUR, DAY = timedelta(minutes=15), timedelta(hours=1), timedelta(days=1)
 
 # Each area's days of history, step, and whether it has anything but a main price.
-AREAS = {"AA": (45, QUARTER, True), "Hub": (20, HOUR, False), "Young (AA)": (11, QUARTER, True), "Newborn": (3, HOUR, True)}
+AREAS = {
+    "AA": (45, QUARTER, True),
+    "Hub": (20, HOUR, False),
+    "Young (AA)": (11, QUARTER, True),
+    "Newborn": (3, HOUR, True),
+}
 
 
 def _api_answer(dataset: str, area: str, days: int) -> dict:
     times = [END - slot * QUARTER for slot in range(days * 96, 0, -1)]
-    answer = {"dataset": dataset, "columns": ["price"], "index": [ts.isoformat() for ts in times], "data": [[7.5]] * len(times)}
+    answer = {
+        "dataset": dataset,
+        "columns": ["price"],
+        "index": [ts.isoformat() for ts in times],
+        "data": [[7.5]] * len(times),
+    }
     return download(f"{dataset}.json", answer, area)
 
 
@@ -39,8 +49,20 @@ def market_tables() -> dict[str, list]:
             add("area_prices", area=area, ts=ts, price=math.nan if chance.random() < 0.01 else price)
             if is_rich and not (ts.day == 30 and 3 <= ts.hour < 9):
                 add("area_prices", area=area, ts=ts, sequence="2", price=price + chance.gauss(1, 2))
-                add("area_load", area=area, ts=ts + timedelta(minutes=7 * (chance.random() < 0.02)), feed="day_ahead", load_mw=load)
-                add("renewable_forecasts", area=area, ts=ts, technology="Wind Onshore", **{chance.choice(["day_ahead_mw", "current_mw"]): wind})
+                add(
+                    "area_load",
+                    area=area,
+                    ts=ts + timedelta(minutes=7 * (chance.random() < 0.02)),
+                    feed="day_ahead",
+                    load_mw=load,
+                )
+                add(
+                    "renewable_forecasts",
+                    area=area,
+                    ts=ts,
+                    technology="Wind Onshore",
+                    **{chance.choice(["day_ahead_mw", "current_mw"]): wind},
+                )
 
     site = {"country_code": "AA", "weight": 2.0, "enabled": True}
     for ts in (END - hours * HOUR for hours in range(30, 300)):

@@ -70,7 +70,9 @@ def odd_tables() -> dict[str, list[dict]]:
     prices += delivered({"": series["no donor"], " ": series["open ends"]}, "price", "sequence", area="hourly", **zone)
     return {
         "area_prices": prices,
-        "area_load": [row for feed in ("actual", "day_ahead") for row in delivered(series, "load_mw", feed=feed, **zone)],
+        "area_load": [
+            row for feed in ("actual", "day_ahead") for row in delivered(series, "load_mw", feed=feed, **zone)
+        ],
         "area_generation": delivered(series, "output_mw", technology="Solar", **zone),
         "renewable_forecasts": delivered(series, "day_ahead_mw", technology="Solar", current_mw=1.0, **zone),
         "border_series": delivered(series, "mw", "out_area", in_area="AA", feed="flow", resolution="PT60M"),

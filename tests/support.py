@@ -68,7 +68,9 @@ def run_statement(folder: str, name: str) -> tuple[list[str], list[tuple]]:
         for path in Path(folder).glob("*.parquet"):
             database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = database.sql(statement(name))
-        rows = [tuple(v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row) for row in result.fetchall()]
+        rows = [
+            tuple(v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row) for row in result.fetchall()
+        ]
         return result.columns, rows
 
 

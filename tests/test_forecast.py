@@ -65,15 +65,21 @@ def test_sparse_model_beats_yesterdays_prices_on_the_held_out_day(spark, request
     rows = records(jobs.price_forecast_external_model(spark, folder))
     assert all(row["q10"] <= row["q25"] <= row["q50"] <= row["q75"] <= row["q90"] for row in rows)
 
-    truth = forecasts.features(folder).set_index(["area", "ts"]).loc[[(row["area"], row["delivery_start"]) for row in rows]]
-    error, naive_error = ((truth.price - guess).abs().mean() for guess in ([row["forecast"] for row in rows], truth.lag_1d))
+    truth = (
+        forecasts.features(folder).set_index(["area", "ts"]).loc[[(row["area"], row["delivery_start"]) for row in rows]]
+    )
+    error, naive_error = (
+        (truth.price - guess).abs().mean() for guess in ([row["forecast"] for row in rows], truth.lag_1d)
+    )
     assert error < 0.7 * naive_error
 
 
 def test_sparse_model_falls_back_to_ridge_and_never_sees_the_target_day(spark, market, tmp_path):
     forecast = jobs.price_forecast_external_model(spark, market)
     counts = forecast.groupBy("area", "model").count()
-    assert_rows(counts, [("AA", "sparse_autoregression", 96), ("Hub", "sparse_autoregression", 96), ("Young (AA)", "ridge", 96)])
+    assert_rows(
+        counts, [("AA", "sparse_autoregression", 96), ("Hub", "sparse_autoregression", 96), ("Young (AA)", "ridge", 96)]
+    )
     ridge = [row for row in forecasts.price_forecast_run(market) if row[0] == "Young (AA)"]
     assert_rows(forecast.where("model = 'ridge'").drop("model"), ridge, tolerance=1e-7)
 
@@ -81,7 +87,9 @@ def test_sparse_model_falls_back_to_ridge_and_never_sees_the_target_day(spark, m
     for row in altered["area_prices"]:
         if row["ts"] >= TARGET_START and "sequence" not in row:
             row["price"] = 5000.0
-    assert_rows(jobs.price_forecast_external_model(spark, write_tables(tmp_path, **altered)), tuples(forecast), tolerance=1e-4)
+    assert_rows(
+        jobs.price_forecast_external_model(spark, write_tables(tmp_path, **altered)), tuples(forecast), tolerance=1e-4
+    )
 
 
 def test_sparse_model_finds_the_one_vector_that_matters():
@@ -95,7 +103,9 @@ def test_sparse_model_finds_the_one_vector_that_matters():
 
 def test_delivery_grid_follows_the_clock_changes(spark):
     days = frame(spark, "target_date date", [(date(2024, 3, 31),), (date(2024, 10, 27),), (date(2026, 5, 18),)])
-    spans = delivery_grid(days).groupBy("target_date").agg(F.count("*"), F.min("delivery_start"), F.max("delivery_start"))
+    spans = (
+        delivery_grid(days).groupBy("target_date").agg(F.count("*"), F.min("delivery_start"), F.max("delivery_start"))
+    )
     assert_rows(
         spans.drop("target_date"),
         [
@@ -108,7 +118,10 @@ def test_delivery_grid_follows_the_clock_changes(spark):
 
 
 def test_daily_vectors_bridge_the_skipped_hour(spark):
-    rows = [("AA", utc("2024-03-30 23:00") + timedelta(minutes=15 * slot), float(slot + 4 * (slot >= 8))) for slot in range(92)]
+    rows = [
+        ("AA", utc("2024-03-30 23:00") + timedelta(minutes=15 * slot), float(slot + 4 * (slot >= 8)))
+        for slot in range(92)
+    ]
     vectors = daily_feature_matrix(frame(spark, "area string, ts timestamp, x double", rows), ["x"])
     assert_rows(vectors, [("AA", "x", date(2024, 3, 31), list(range(96)))])
 
@@ -157,7 +170,9 @@ def test_backtests_supersede_each_other_and_long_ones_are_split(spark, market, w
     long = jobs.price_forecast_backtest(spark, market, warehouse, days=30, as_of=AS_OF + timedelta(hours=1))
     assert_rows(long.where(F.col("target_date") >= date(2024, 11, 3)), tuples(short), tolerance=1e-7)
     assert long.where("area = 'AA'").count() == 31
-    assert_rows(ForecastLedger(Warehouse(spark, warehouse), AS_OF).served("metrics").select(*long.columns), tuples(long))
+    assert_rows(
+        ForecastLedger(Warehouse(spark, warehouse), AS_OF).served("metrics").select(*long.columns), tuples(long)
+    )
 
 
 def test_retention_of_zero_days_keeps_everything(spark, tmp_path):

@@ -10,9 +10,25 @@ from gridframe.functions import market, numbers, text, times, weather
 from tests.support import assert_rows, frame, setting, tuples, utc
 
 FROM_TEXT = {
-    numbers.number: {"1.5": 1.5, " -2 ": -2.0, "1.0E7": 1e7, "NaN": None, "Infinity": None, "1d": None, "1,5": None, "": None},
+    numbers.number: {
+        "1.5": 1.5,
+        " -2 ": -2.0,
+        "1.0E7": 1e7,
+        "NaN": None,
+        "Infinity": None,
+        "1d": None,
+        "1,5": None,
+        "": None,
+    },
     numbers.comma_number: {"3,7": 3.7, " 7": 7.0, "1.234,5": None, "k.A.": None},
-    numbers.loose_number: {"1.234,5": 1234.5, "1.234": 1.234, "1,234.5": 1.2345, "-1\xa0000 ,5": -1000.5, "-": None, "null": None},
+    numbers.loose_number: {
+        "1.234,5": 1234.5,
+        "1.234": 1.234,
+        "1,234.5": 1.2345,
+        "-1\xa0000 ,5": -1000.5,
+        "-": None,
+        "null": None,
+    },
     numbers.whole_number: {"2024": 2024, "2024.0": 2024, "03890": 3890, "2024.5": None, "99999999999": None, "": None},
     times.parse_instant: {
         "2024-10-27 02:30:00": utc("2024-10-27 02:30"),
@@ -25,11 +41,30 @@ FROM_TEXT = {
         "12:00:00": None,
         "today": None,
     },
-    times.parse_date: {"2024-10-27": date(2024, 10, 27), "2024-10-27T23:30:00-05:00": date(2024, 10, 27), "2024-13-40": None, "2024-10": None},
-    times.parse_period_start: {"2024-11": utc("2024-11-01"), "2024-11-04T11": utc("2024-11-04 11:00"), "2024-11-04T25": None, "2024": None},
+    times.parse_date: {
+        "2024-10-27": date(2024, 10, 27),
+        "2024-10-27T23:30:00-05:00": date(2024, 10, 27),
+        "2024-13-40": None,
+        "2024-10": None,
+    },
+    times.parse_period_start: {
+        "2024-11": utc("2024-11-01"),
+        "2024-11-04T11": utc("2024-11-04 11:00"),
+        "2024-11-04T25": None,
+        "2024": None,
+    },
     text.slug: {"Hydro Run-of-river ": "hydro_run_of_river", "Über": "ber", "--": "value"},
     text.spell_umlauts: {"Überhöhung": "ueberhoehung"},
-    market.country_in_label: {"DE": "DE", "DE-LU": "DE", "IT(North)": "IT", "France (FR)": "FR", "AA (BB)": "BB", "DK1": None, "de": None, "DE\n": None},
+    market.country_in_label: {
+        "DE": "DE",
+        "DE-LU": "DE",
+        "IT(North)": "IT",
+        "France (FR)": "FR",
+        "AA (BB)": "BB",
+        "DK1": None,
+        "de": None,
+        "DE\n": None,
+    },
 }
 
 
@@ -62,7 +97,10 @@ def test_wall_clocks_around_clock_changes(spark, wall, options, expected):
 def test_periods_round_down_also_before_the_epoch(spark):
     ts = F.lit(utc("1969-12-31 23:50"))
     row = spark.range(1).select(
-        times.floor_time(ts, times.QUARTER_HOUR), times.ceil_time(ts, times.QUARTER_HOUR), times.utc_date(ts), times.period_of_day(ts)
+        times.floor_time(ts, times.QUARTER_HOUR),
+        times.ceil_time(ts, times.QUARTER_HOUR),
+        times.utc_date(ts),
+        times.period_of_day(ts),
     )
     assert tuples(row) == [(utc("1969-12-31 23:45"), utc("1970-01-01"), date(1969, 12, 31), 23)]
 
@@ -70,8 +108,12 @@ def test_periods_round_down_also_before_the_epoch(spark):
 def test_missing_values_stay_missing(spark):
     values = frame(spark, "x double", [(-1.0,), (0.0,), (5.0,), (None,)])
     x = F.col("x")
-    derived = values.select(numbers.clip(x, 0, 1), numbers.band(x, [0, 5]), numbers.percent(F.lit(1), x), numbers.mean_of(x, x * 3))
-    assert tuples(derived) == [(0.0, 1, -100.0, -2.0), (0.0, 2, None, 0.0), (1.0, 3, 20.0, 10.0), (None, None, None, None)]
+    derived = values.select(
+        numbers.clip(x, 0, 1), numbers.band(x, [0, 5]), numbers.percent(F.lit(1), x), numbers.mean_of(x, x * 3)
+    )
+    assert (
+        tuples(derived) == [(0.0, 1, -100.0, -2.0), (0.0, 2, None, 0.0), (1.0, 3, 20.0, 10.0), (None, None, None, None)]
+    )
 
 
 def test_fingerprint_counts_null_as_empty(spark):
@@ -84,7 +126,11 @@ def test_weather_indices_and_labels(spark):
     rows = frame(spark, schema, [(10.0, 500.0, 6.0, 45), (26.0, -1.0, 30.0, 4), (None, 2000.0, None, None)])
     assert_rows(
         rows.select(*weather.weather_indices().values(), weather.weather_label(F.col("code"))),
-        [(8, 0, 0.5, 0.125, 0.29375, 8, "Fog"), (0, 4, 0, 1, 0.55, 3, "Unknown"), (None, None, 1, None, None, None, None)],
+        [
+            (8, 0, 0.5, 0.125, 0.29375, 8, "Fog"),
+            (0, 4, 0, 1, 0.55, 3, "Unknown"),
+            (None, None, 1, None, None, None, None),
+        ],
     )
 
 

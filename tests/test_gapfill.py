@@ -31,14 +31,20 @@ def blanked(values, *places) -> list:
 
 
 def filled(spark, values, **settings) -> list:
-    return [row["value"] for row in records(fill_table(hourly(spark, values), ONE_SERIES, FillSettings(**settings)).orderBy("ts"))]
+    return [
+        row["value"]
+        for row in records(fill_table(hourly(spark, values), ONE_SERIES, FillSettings(**settings)).orderBy("ts"))
+    ]
 
 
 def wave(hours: int) -> list[float]:
     return [100 + 20 * math.sin(math.tau * hour / 24) for hour in range(hours)]
 
 
-@pytest.mark.parametrize(("max_gap", "expected"), [(4, list(range(10))), (3, blanked(range(10), 2, 3, 4, 5)), (0, blanked(range(10), 2, 3, 4, 5))])
+@pytest.mark.parametrize(
+    ("max_gap", "expected"),
+    [(4, list(range(10))), (3, blanked(range(10), 2, 3, 4, 5)), (0, blanked(range(10), 2, 3, 4, 5))],
+)
 def test_a_gap_is_filled_entirely_or_not_at_all(spark, max_gap, expected):
     assert filled(spark, blanked(range(10), 2, 3, 4, 5), method="linear", max_gap=max_gap) == pytest.approx(expected)
 
@@ -52,36 +58,59 @@ def test_seasonal_methods_look_one_period_back(spark):
 def test_a_donor_that_does_not_fit_is_passed_over(spark):
     values = wave(96)
     values[30:33] = [500.0] * 3
-    assert filled(spark, blanked(values, 54, 55, 56), method="donor_match", donor_context=3)[54:57] == pytest.approx(values[6:9])
+    assert (
+        filled(spark, blanked(values, 54, 55, 56), method="donor_match", donor_context=3)[54:57]
+        == pytest.approx(values[6:9])
+    )
 
 
 def test_refinement_brings_the_ends_nearer_their_neighbours(spark):
     values = [None] * 72
     values[23:33], values[47:50], values[54:57] = [8, 9, 10, 100, 110, 120, 130, 13, 14, 15], [8, 9, 10], [13, 14, 15]
-    plain, refined = (filled(spark, values, method=method, donor_context=3, max_gap=4) for method in ("donor_match", "donor_refined"))
+    plain, refined = (
+        filled(spark, values, method=method, donor_context=3, max_gap=4) for method in ("donor_match", "donor_refined")
+    )
     assert abs(refined[50] - 10) < abs(plain[50] - 10) and abs(refined[53] - 13) < abs(plain[53] - 13)
 
 
 def test_value_columns_are_filled_and_counted_separately(spark):
-    rows = [(None, T0 + h * HOUR, None if h == 2 else h, None if h in (2, 5) else 10 + h, "MW" if h == 1 else None, h) for h in range(8) if h != 4]
+    rows = [
+        (None, T0 + h * HOUR, None if h == 2 else h, None if h in (2, 5) else 10 + h, "MW" if h == 1 else None, h)
+        for h in range(8)
+        if h != 4
+    ]
     df = frame(spark, "area string, ts timestamp, output double, use double, unit string, note int", rows)
     grid = Grid.infer(df, SeriesSpec(("area",), ("output", "use"), attributes=("unit",)), LINEAR)
     result = fill_grid(grid, LINEAR)
     supplied = {2: "output,use", 4: "output,use", 5: "use"}
-    assert_rows(result, [(None, T0 + h * HOUR, h, 10 + h, "MW", None if h == 4 else h, h == 4, supplied.get(h, "")) for h in range(8)])
+    assert_rows(
+        result,
+        [(None, T0 + h * HOUR, h, 10 + h, "MW", None if h == 4 else h, h == 4, supplied.get(h, "")) for h in range(8)],
+    )
     span = T0, T0 + 7 * HOUR, "ok"
-    assert_rows(fill_metrics(result, grid), [("area=<null>", "output", 7, 8, 1, 2, 0, 2, *span), ("area=<null>", "use", 7, 8, 1, 3, 0, 3, *span)])
+    assert_rows(
+        fill_metrics(result, grid),
+        [("area=<null>", "output", 7, 8, 1, 2, 0, 2, *span), ("area=<null>", "use", 7, 8, 1, 3, 0, 3, *span)],
+    )
 
 
 def test_a_given_step_and_repeated_times(spark):
-    df = frame(spark, "ts timestamp, value double, line int", [(T0, 0.0, 1), (T0 + HOUR, 9.0, 2), (T0 + HOUR, 2.0, 3), (T0 + 2 * HOUR, 4.0, 4)])
-    result = fill_table(df, SeriesSpec((), ("value",), revised_by=("line",)), FillSettings(method="linear", step=HOUR / 2))
+    df = frame(
+        spark,
+        "ts timestamp, value double, line int",
+        [(T0, 0.0, 1), (T0 + HOUR, 9.0, 2), (T0 + HOUR, 2.0, 3), (T0 + 2 * HOUR, 4.0, 4)],
+    )
+    result = fill_table(
+        df, SeriesSpec((), ("value",), revised_by=("line",)), FillSettings(method="linear", step=HOUR / 2)
+    )
     assert_rows(result.select("value"), [(value,) for value in range(5)])
 
 
 @pytest.mark.parametrize("method", METHODS)
 def test_a_series_cut_into_many_tiles_is_filled_as_a_whole(spark, method):
-    points = {ts - stretch * 400 * HOUR: value for stretch in range(8) for ts, value in wavy(stretch, 400, holes=10).items()}
+    points = {
+        ts - stretch * 400 * HOUR: value for stretch in range(8) for ts, value in wavy(stretch, 400, holes=10).items()
+    }
     rows = [{"ts": ts, "value": value if value == value else None} for ts, value in points.items()]
     series = brute_force.gridded(rows, (), "value")[()]
     fills = {
@@ -110,7 +139,10 @@ def test_artefacts_are_refilled_unless_they_are_too_long(spark):
     result = fill_grid(grid, settings)
     changed = [hour for hour, row in enumerate(records(result.orderBy("ts"))) if row["value"] != values[hour]]
     assert changed == [20, *range(103, 111)]
-    assert tuples(fill_metrics(result, grid).select("group_key", "missing_before", "missing_after", "filled_values")) == [("__all__", 1, 0, 9)]
+    assert (
+        tuples(fill_metrics(result, grid).select("group_key", "missing_before", "missing_after", "filled_values"))
+        == [("__all__", 1, 0, 9)]
+    )
 
 
 def test_a_hidden_ramp_is_recovered_exactly(spark):
@@ -143,7 +175,9 @@ def test_missing_columns_fail_and_missing_tables_are_skipped(spark, tmp_path):
 
 
 def test_dry_and_manual_runs_leave_the_marks_alone(spark, tmp_path, warehouse):
-    folder = write_tables(tmp_path, area_prices=delivered({"AA": wavy(1, 100)}, "price", area_type="BZN", resolution="PT60M"))
+    folder = write_tables(
+        tmp_path, area_prices=delivered({"AA": wavy(1, 100)}, "price", area_type="BZN", resolution="PT60M")
+    )
     store, options = Warehouse(spark, warehouse), {"tables": ["area_prices"], "method": "linear", "max_gap": 99}
 
     assert records(jobs.gapfill_run(spark, folder, warehouse, dry_run=True, **options))[0]["filled_values"] > 24
@@ -153,7 +187,9 @@ def test_dry_and_manual_runs_leave_the_marks_alone(spark, tmp_path, warehouse):
     assert filled_table(store, "area_prices").read().count() == 5 and stored_marks(store) == {}
 
     jobs.gapfill_run(spark, folder, warehouse, **options)
-    stamps = filled_table(store, "area_prices").read().groupBy("area_type", "gapfill_method", "gapfill_updated_at").count()
+    stamps = (
+        filled_table(store, "area_prices").read().groupBy("area_type", "gapfill_method", "gapfill_updated_at").count()
+    )
     assert tuples(stamps) == [("BZN", "linear", AS_OF, 100)] and stored_marks(store) == {"area_prices": AS_OF}
     runs = store.table("gapfill_runs").read().select("status", "dry_run", "manual")
     assert_rows(runs, [("completed", True, False), ("completed", False, True), ("completed", False, False)])
@@ -175,6 +211,11 @@ def test_a_run_that_stops_is_made_good_by_the_next(spark, warehouse, monkeypatch
     run("second", 100)
     assert run("idle", 100).count() == 0
     table = filled_table(store, "ramp").read()
-    assert_rows(table.select("value", "gapfill_run_id"), [(hour, "first" if hour < 65 else "second") for hour in range(100)])
+    assert_rows(
+        table.select("value", "gapfill_run_id"), [(hour, "first" if hour < 65 else "second") for hour in range(100)]
+    )
     runs = store.table("gapfill_runs").read().select("run_id", "status", F.col("filled_values"))
-    assert_rows(runs, [("first", "completed", 1), ("stopped", "failed", 0), ("second", "completed", 2), ("idle", "completed", 0)])
+    assert_rows(
+        runs,
+        [("first", "completed", 1), ("stopped", "failed", 0), ("second", "completed", 2), ("idle", "completed", 0)],
+    )

@@ -25,7 +25,9 @@ PACKAGE = lines(
 @pytest.fixture(scope="module")
 def odd_series(spark, tmp_path_factory) -> str:
     files = landed(load_package=[download("2024_11_load.csv", PACKAGE)])
-    return write_tables(tmp_path_factory.mktemp("odd"), **{**dict.fromkeys(SCHEMAS, ()), **odd_tables(), "landed_files": files})
+    return write_tables(
+        tmp_path_factory.mktemp("odd"), **{**dict.fromkeys(SCHEMAS, ()), **odd_tables(), "landed_files": files}
+    )
 
 
 @pytest.mark.parametrize("name", QUERIES)

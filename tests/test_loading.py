@@ -6,13 +6,35 @@ from itertools import count
 
 import pytest
 
-from gridframe.plans.ingest import balancing, bulk, climate, deliveries, demand, exchange, gas, market_apis, registers, statistics
+from gridframe.plans.ingest import (
+    balancing,
+    bulk,
+    climate,
+    deliveries,
+    demand,
+    exchange,
+    gas,
+    market_apis,
+    registers,
+    statistics,
+)
 from gridframe.plans.operations.export import series_export
 from gridframe.sources.delimited import Field, read_delimited
 from gridframe.sources.landed import accepted, land_folder, recent_packages
 from gridframe.sources.warehouse import read_table
 from tests.expected import feeds
-from tests.samples.landed import FEEDS, TRADE_HEADER, archive, broken_copies, download, flow, landed, lines, shard, trade
+from tests.samples.landed import (
+    FEEDS,
+    TRADE_HEADER,
+    archive,
+    broken_copies,
+    download,
+    flow,
+    landed,
+    lines,
+    shard,
+    trade,
+)
 from tests.support import assert_rows, frame, records, tuples, utc, write_tables
 
 PACKAGE_HEADER = "DateTime(UTC)\tResolutionCode\tAreaDisplayName\tAreaTypeCode\tTotalLoad[MW]\tUpdateTime(UTC)"
@@ -25,7 +47,9 @@ def deliver(spark, tmp_path):
 
     def write(tables=None, **downloads) -> str:
         number = next(numbers)
-        return write_tables(tmp_path / f"delivery{number}", landed_files=landed(100 * number, **downloads), **(tables or {}))
+        return write_tables(
+            tmp_path / f"delivery{number}", landed_files=landed(100 * number, **downloads), **(tables or {})
+        )
 
     return write
 
@@ -37,14 +61,21 @@ def stored(spark, warehouse):
 
 
 def _package(name: str, *rows: tuple[str, str, str]) -> dict:
-    return download(name, lines(PACKAGE_HEADER, *(f"{ts}\tPT60M\tAA\tBZN\t{load}\t{updated}" for ts, load, updated in rows)))
+    return download(
+        name, lines(PACKAGE_HEADER, *(f"{ts}\tPT60M\tAA\tBZN\t{load}\t{updated}" for ts, load, updated in rows))
+    )
 
 
 @pytest.fixture
 def load_history(deliver) -> str:
     history = [(1, utc("2024-10-01"), "PT60M", "actual", "AA", "BZN", 1.0, utc("2024-10-05"))]
     packages = [
-        _package("2024_10_load.csv", ("2024-10-01", "n/e", "2024-10-02"), ("2024-10-02", "3", "2024-10-09"), ("n/e", "4", "2024-10-09")),
+        _package(
+            "2024_10_load.csv",
+            ("2024-10-01", "n/e", "2024-10-02"),
+            ("2024-10-02", "3", "2024-10-09"),
+            ("n/e", "4", "2024-10-09"),
+        ),
         _package("2024_08_load.CSV", ("2024-08-01", "5", "2024-10-06"), ("2024-08-02", "6", "2024-10-05")),
         _package("2024_10_load.txt", ("2024-10-03", "7", "2024-10-09")),
         download("2024_11_load.csv", b""),
@@ -55,7 +86,9 @@ def load_history(deliver) -> str:
 def test_package_refresh_overwrites_even_with_older_and_empty_lines(spark, load_history, warehouse, stored):
     for _ in range(2):
         table = bulk.bulk_package_refresh(spark, load_history, warehouse)
-        assert_rows(table.select("ts", "load_mw", "file_id"), [(utc("2024-10-01"), None, 100), (utc("2024-10-02"), 3.0, 100)])
+        assert_rows(
+            table.select("ts", "load_mw", "file_id"), [(utc("2024-10-01"), None, 100), (utc("2024-10-02"), 3.0, 100)]
+        )
         problems = stored("problems/load_package").select("file_id", "line_no", "problem")
         assert_rows(problems, [(100, 3, "missing or unreadable ts"), (103, None, "empty file")])
 
@@ -78,7 +111,9 @@ def test_bulk_loads_create_the_table_without_any_history(spark, deliver):
 @pytest.mark.parametrize(("months", "dated"), [(1, 1), (3, 3), (5, 5), (6, 6)])
 def test_the_package_window_counts_market_months(spark, months, dated):
     names = ["snapshot.csv", "2026_05_a", "20260430_a", "2026_03_a", "2026_02_a", "2026_a", "2025_12_a", "2025_a"]
-    kept = recent_packages(frame(spark, "file_name string", [(name,) for name in names]), utc("2026-04-30 22:30"), months)
+    kept = recent_packages(
+        frame(spark, "file_name string", [(name,) for name in names]), utc("2026-04-30 22:30"), months
+    )
     assert_rows(kept, [(name,) for name in names[: dated + 1]])
 
 
@@ -124,14 +159,18 @@ def test_later_trade_runs_resume_two_weeks_before_the_latest_delivery(spark, del
     starts = ["2024-10-01T09:59", "2024-10-01T10:00", "2024-10-15T10:00"]
     for price in "12":
         member = lines(TRADE_HEADER, *(trade(str(number), start, price) for number, start in enumerate(starts)))
-        trades = exchange.exchange_trades_ingest(spark, deliver(exchange_trades=[download("a.zip", archive(a_csv=member))]), warehouse)
+        trades = exchange.exchange_trades_ingest(
+            spark, deliver(exchange_trades=[download("a.zip", archive(a_csv=member))]), warehouse
+        )
     assert_rows(trades.select("trade_id", "price"), [("0", 1), ("1", 2), ("2", 2)])
 
 
 def test_later_gas_runs_resume_a_day_before_the_latest_day(spark, deliver, warehouse):
     for value in (1, 2):
         answer = {"operationaldatas": [flow(0, value, day=f"2024-11-0{day}") for day in (1, 2, 3)]}
-        flows = gas.gas_flow_ingest(spark, deliver(gas_flows=[download("a.json", answer, "f", "2024-11-01", "2024-11-04")]), warehouse)
+        flows = gas.gas_flow_ingest(
+            spark, deliver(gas_flows=[download("a.json", answer, "f", "2024-11-01", "2024-11-04")]), warehouse
+        )
     assert [row["value"] for row in records(flows.orderBy("period_from"))] == [1, 2, 2]
 
 
@@ -144,12 +183,19 @@ def test_balancing_keeps_raw_lines_latest_values_coverage_and_problems(spark, de
     assert_rows(latest, [("x", "positive", 2.0), (None, "positive", 10.0)])
     assert_rows(stored("balancing_coverage").select("endpoint", "row_count"), [("x", 9), (None, 1)])
     assert stored("balancing_values").where("record_key RLIKE '^[0-9a-f]{64}$'").count() == 10
-    assert_rows(stored("problems/balancing").select("problem"), [("empty file",), ("empty file",), ("HTML error page",)])
+    assert_rows(
+        stored("problems/balancing").select("problem"), [("empty file",), ("empty file",), ("HTML error page",)]
+    )
 
 
 def test_register_tables_gain_columns_and_report_repeated_keys(spark, deliver, warehouse, stored):
-    registers.unit_registry_ingest(spark, deliver(unit_registry=[download("Solar_1.xml", shard("<Id>1</Id>"))]), warehouse)
-    later = [download("Solar_2.xml", shard(*["<Id>2</Id><Tilt>030</Tilt>"] * 2)), download("../up_1.xml", shard("<Id>3</Id>"))]
+    registers.unit_registry_ingest(
+        spark, deliver(unit_registry=[download("Solar_1.xml", shard("<Id>1</Id>"))]), warehouse
+    )
+    later = [
+        download("Solar_2.xml", shard(*["<Id>2</Id><Tilt>030</Tilt>"] * 2)),
+        download("../up_1.xml", shard("<Id>3</Id>")),
+    ]
     registers.unit_registry_ingest(spark, deliver(unit_registry=later), warehouse)
     assert_rows(stored("unit_registry/t_Solar").select("Id", "Tilt"), [("1", None), ("2", "030"), ("2", "030")])
     assert stored("unit_registry/t__2e__2e__2f_up").count() == 1
@@ -168,7 +214,10 @@ def test_refused_files_and_unknown_cards_are_reported(spark, deliver, warehouse,
     folder = deliver(climate_means=FEEDS["climate_means"], parking_tickets=FEEDS["parking_tickets"][:1])
     climate.climate_means_ingest(spark, folder, warehouse)
     demand.parking_sessions_ingest(spark, folder, warehouse)
-    assert_rows(stored("problems/climate_means").where("line_no IS NULL").select("file_name", "problem"), [("b.txt", "no column Jahr")])
+    assert_rows(
+        stored("problems/climate_means").where("line_no IS NULL").select("file_name", "problem"),
+        [("b.txt", "no column Jahr")],
+    )
     assert_rows(stored("problems/parking_tickets").select("problem"), [("unknown card Gast, Tarif 2",)])
 
 
@@ -183,18 +232,25 @@ def test_a_new_technology_adds_a_column(spark, deliver, warehouse, stored):
     for day, technology in (("2024-10-01", "Wind Onshore"), ("2024-11-01", "Area")):
         row = (1, utc(day), "PT60M", "AA", "BZN", technology, None, 2.0, None)
         deliveries.net_generation_load(spark, deliver({"area_generation": [row]}), warehouse)
-    assert_rows(stored("net_generation").select("area", "wind_onshore_mw", "area_mw"), [("AA", -2, None), ("AA", None, -2)])
+    assert_rows(
+        stored("net_generation").select("area", "wind_onshore_mw", "area_mw"), [("AA", -2, None), ("AA", None, -2)]
+    )
 
 
 def test_the_plant_register_is_conformed(spark, tmp_path):
-    plants = frame(spark, "line_id int, source_id string, lat string, lon double", [(1, "01", "x", 1.0), (2, "01", "2", 3.0)])
+    plants = frame(
+        spark, "line_id int, source_id string, lat string, lon double", [(1, "01", "x", 1.0), (2, "01", "2", 3.0)]
+    )
     plants.write.parquet(str(tmp_path / "power_plants.parquet"))
     assert_rows(deliveries.plant_registry_load(spark, str(tmp_path)), [("01", *[None] * 5, 2.0, 3.0, None, None)])
 
 
 def test_an_export_reads_back_exactly_and_never_overwrites(spark, deliver, tmp_path):
     areas = [" Süd, \"neu\" ", "", "line\nbreak", "back\\slash"]
-    rows = [(n, utc("2024-10-27 00:30:00.000001"), "PT15M", area, "BZN", "Solar", n / 3, None, None) for n, area in enumerate(areas)]
+    rows = [
+        (n, utc("2024-10-27 00:30:00.000001"), "PT15M", area, "BZN", "Solar", n / 3, None, None)
+        for n, area in enumerate(areas)
+    ]
     folder, target = deliver({"area_generation": rows}), str(tmp_path / "export")
     assert_rows(series_export(spark, folder, target), [row[1:7] for row in rows], tolerance=0)
     with pytest.raises(Exception, match="already exists"):
@@ -205,4 +261,6 @@ def test_plain_files_can_be_read_like_landed_ones(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("Y\n3\n")
     parsed = read_delimited(land_folder(spark, str(tmp_path), "plain"), {"x": Field("x"), "y": Field("y")})
-    assert_rows(accepted(parsed).select("file_id", "file_name", "x", "y"), [(1, "a.csv", "1", "2"), (2, "b.csv", None, "3")])
+    assert_rows(
+        accepted(parsed).select("file_id", "file_name", "x", "y"), [(1, "a.csv", "1", "2"), (2, "b.csv", None, "3")]
+    )

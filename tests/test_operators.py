@@ -27,7 +27,10 @@ KEYS = ["hot", "hot", "hot", "cold", None]
 def rows() -> list[tuple]:
     """Distinct key and place pairs, each with a value or none."""
     chance = random.Random(1)
-    places = {(chance.choice(KEYS), chance.randrange(-60, 60)): chance.choice([None, chance.randrange(100)]) for _ in range(400)}
+    places = {
+        (chance.choice(KEYS), chance.randrange(-60, 60)): chance.choice([None, chance.randrange(100)])
+        for _ in range(400)
+    }
     return [(*place, value) for place, value in places.items()]
 
 
@@ -51,7 +54,9 @@ def test_running_aggregates_cross_tiles(spark, rows):
 @pytest.mark.parametrize("tiled", [True, False])
 def test_attributes_are_carried_forward_then_backward(spark, rows, tiled):
     tile = floor_div(F.col("place"), 3) if tiled else None
-    carried = sequences.carry_attributes(frame(spark, "key string, place long, value long", rows), ["key"], "place", tile, ["value"])
+    carried = sequences.carry_attributes(
+        frame(spark, "key string, place long, value long", rows), ["key"], "place", tile, ["value"]
+    )
     expected = []
     for group in grouped(sorted(rows, key=lambda row: row[1]), lambda row: row[0]).values():
         values = [row[2] for row in group]
@@ -61,7 +66,9 @@ def test_attributes_are_carried_forward_then_backward(spark, rows, tiled):
 
 @pytest.mark.parametrize("tile_slots", [1, 4, 1000])
 def test_episodes_are_stitched_across_tiles(spark, rows, tile_slots):
-    found = sequences.episodes(frame(spark, "key string, place long, value long", rows), ["key"], "place", tile_slots, ones=F.lit(1))
+    found = sequences.episodes(
+        frame(spark, "key string, place long, value long", rows), ["key"], "place", tile_slots, ones=F.lit(1)
+    )
     taken = {row[:2] for row in rows}
     expected = [
         (key, run[0] - 60, run[-1] - 60, len(run), len(run))
@@ -72,8 +79,16 @@ def test_episodes_are_stitched_across_tiles(spark, rows, tile_slots):
 
 
 def test_resolution_is_the_median_distance_in_whole_seconds(spark):
-    seconds = {"hourly": [0, 3600, 7200, 18000], "sparse": [0, 4e6, 9e6, 9e6], "half": [0, 2, 5], "tiny": [0, 0.1], None: [5]}
-    times = frame(spark, "key string, ts timestamp", [(k, T0 + timedelta(seconds=s)) for k, all_ in seconds.items() for s in all_])
+    seconds = {
+        "hourly": [0, 3600, 7200, 18000],
+        "sparse": [0, 4e6, 9e6, 9e6],
+        "half": [0, 2, 5],
+        "tiny": [0, 0.1],
+        None: [5],
+    }
+    times = frame(
+        spark, "key string, ts timestamp", [(k, T0 + timedelta(seconds=s)) for k, all_ in seconds.items() for s in all_]
+    )
     steps = sequences.infer_resolution(times, ["key"]).select("key", "source_rows", "step_seconds")
     assert_rows(steps, [("hourly", 4, 3600), ("sparse", 4, 4_500_000), ("half", 3, 2), ("tiny", 2, 1), (None, 1, None)])
 
@@ -146,7 +161,11 @@ def test_rows_are_numbered_across_partitions(spark, rows, keys):
 
 
 def test_latest_per_key_takes_null_as_oldest(spark):
-    df = frame(spark, "key string, updated int, line int", [("a", None, 9), ("a", 1, 1), ("a", 1, 2), (None, None, 3), (None, None, 4)])
+    df = frame(
+        spark,
+        "key string, updated int, line int",
+        [("a", None, 9), ("a", 1, 1), ("a", 1, 2), (None, None, 3), (None, None, 4)],
+    )
     assert_rows(ranking.latest_per_key(df, ["key"], ["updated", "line"]), [("a", 1, 2), (None, None, 4)])
 
 
@@ -179,41 +198,57 @@ def test_request_windows_equal_applying_downloads_in_turn(spark, clear_untimed):
         stored = [row for row in stored if row[1] != scope or row[2] not in covered] + added
         downloads.append((file_id, scope, start, end))
         delivered += added
-    windows = merge.RequestWindows(frame(spark, "file_id long, scope string, start timestamp, end timestamp", downloads), clear_untimed)
-    assert_rows(windows.match(frame(spark, "file_id long, scope string, ts timestamp", delivered), "ts", "left_anti"), stored)
+    windows = merge.RequestWindows(
+        frame(spark, "file_id long, scope string, start timestamp, end timestamp", downloads), clear_untimed
+    )
+    assert_rows(
+        windows.match(frame(spark, "file_id long, scope string, ts timestamp", delivered), "ts", "left_anti"), stored
+    )
 
 
 @pytest.mark.parametrize("cell_degrees", [0.25, 3.0])
 def test_regions_contain_islands_but_not_lakes_or_borders(spark, cell_degrees):
-    points = [(x / 10, y / 10) for x in range(-5, 106, 3) for y in range(-5, 106, 5)] + [(4.9, 2.1), (4.0, 4.0), (2.0, 1.5)]
+    points = (
+        [(x / 10, y / 10) for x in range(-5, 106, 3) for y in range(-5, 106, 5)] + [(4.9, 2.1), (4.0, 4.0), (2.0, 1.5)]
+    )
     located = assign_regions(
         frame(spark, "lon double, lat double", [*points, (None, 1.0), (1e300, 1.0)]),
         frame(spark, SCHEMAS["map_regions"], REGIONS),
         cell_degrees=cell_degrees,
     )
-    assert_rows(located, [(*point, region[0]) for point, region in product(points, REGIONS) if contains(region[-1], *point)])
+    assert_rows(
+        located, [(*point, region[0]) for point, region in product(points, REGIONS) if contains(region[-1], *point)]
+    )
 
 
 def test_categories_are_summed_per_instant_before_they_are_averaged(spark):
-    power = frame(spark, "ts timestamp, kind string, mw double", [(T0, "wind", 1.0), (T0, "wind", 3.0), (T0 + MINUTE, "sun", 8.0)])
+    power = frame(
+        spark, "ts timestamp, kind string, mw double", [(T0, "wind", 1.0), (T0, "wind", 3.0), (T0 + MINUTE, "sun", 8.0)]
+    )
     wind = aggregates.total_where(F.col("kind") == "wind", "mw")
     assert_rows(aggregates.category_totals(power, [], DAY, wind=wind), [(T0, 2.0)])
 
 
 def test_weighted_mean_counts_the_weight_of_missing_values_unless_told_not_to(spark):
     df = frame(spark, "key int, x double, w double", [(1, 10.0, 1.0), (1, None, 1.0), (2, 4.0, 0.0)])
-    means = df.groupBy("key").agg(aggregates.weighted_mean("x", "w"), aggregates.weighted_mean("x", "w", skip_nulls=True))
+    means = df.groupBy("key").agg(
+        aggregates.weighted_mean("x", "w"), aggregates.weighted_mean("x", "w", skip_nulls=True)
+    )
     assert_rows(means, [(1, 5.0, 10.0), (2, None, None)])
 
 
 def test_conform_renames_casts_adds_and_requires(spark):
     raw = frame(spark, "ID string, size string, extra int", [("1", "2.5", 0), ("2", "NaN", 0), ("x", "1", 0)])
-    conformed = reshape.conform(raw, StructType.fromDDL("plant int, size double, name string"), {"ID": "plant"}, ["plant"])
+    conformed = reshape.conform(
+        raw, StructType.fromDDL("plant int, size double, name string"), {"ID": "plant"}, ["plant"]
+    )
     assert_rows(conformed, [(1, 2.5, None), (2, None, None)])
 
 
 def test_widen_resolves_names_that_spark_cannot_tell_apart(spark):
-    df = frame(spark, "id int, fields map<string, string>", [(1, {"Type": "a", "ID": "b"}), (2, {"type": "c", "x.y": "d"})])
+    df = frame(
+        spark, "id int, fields map<string, string>", [(1, {"Type": "a", "ID": "b"}), (2, {"type": "c", "x.y": "d"})]
+    )
     wide = reshape.widen(df, ["type", "Type", "ID", "x.y"])
     assert wide.columns == ["id", "field_ID", "Type", "x.y"]
     assert_rows(wide, [(1, "b", "a", None), (2, None, "c", "d")])

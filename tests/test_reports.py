@@ -40,8 +40,14 @@ def test_negative_blocks_end_at_a_missing_slot_and_at_the_chosen_day(spark, pric
 @pytest.mark.parametrize("odd", [True, False])
 def test_approximate_quantiles_are_real_prices_within_a_point_of_their_rank(spark, tables, tmp_path, odd):
     folder = write_tables(tmp_path, **odd_tables()) if odd else tables
-    slots = [(key, ts.date().replace(day=1), price) for area, ts, price in run_statement(folder, "slot_prices")[1] for key in (area, None)]
-    groups, sketches = grouped(slots, lambda row: row[:2]), grouped(tuples(price_quantiles_approx(spark, folder)), lambda row: row[:2])
+    slots = [
+        (key, ts.date().replace(day=1), price)
+        for area, ts, price in run_statement(folder, "slot_prices")[1]
+        for key in (area, None)
+    ]
+    groups, sketches = (
+        grouped(slots, lambda row: row[:2]), grouped(tuples(price_quantiles_approx(spark, folder)), lambda row: row[:2])
+    )
     assert groups.keys() == sketches.keys()
     for key, sketch in sketches.items():
         exact, sketch = [row[2] for row in groups[key]], sorted(row[2:] for row in sketch)
@@ -70,7 +76,9 @@ def outages(spark, tmp_path) -> str:
         notice("cancelled", "forced", 0.0, 0, 9, version=2, status="Cancelled"),
     ]
     units = [{"line_id": 1, "asset": "A", "installed_mw": 100.0}]
-    return write_tables(tmp_path / "outages", outage_notices=notices, production_units=units, power_plants=[], landed_files=[])
+    return write_tables(
+        tmp_path / "outages", outage_notices=notices, production_units=units, power_plants=[], landed_files=[]
+    )
 
 
 def test_the_most_severe_overlapping_outage_counts_in_each_layer(spark, outages):
@@ -103,7 +111,10 @@ def test_projects_are_written_in_order_of_completion(spark, tables, warehouse):
 
 def test_the_catalogue_is_written_with_sizes(spark, tables, warehouse):
     dataset_catalog(spark, tables, warehouse)
-    assert read_table(spark, f"{warehouse}/dataset_catalog").where("dataset_bytes > 0 AND table_name = 'OVERALL'").count() == 3
+    assert (
+        read_table(spark, f"{warehouse}/dataset_catalog").where("dataset_bytes > 0 AND table_name = 'OVERALL'").count()
+        == 3
+    )
 
 
 def test_the_forecast_can_use_published_country_weather(spark, tables, warehouse):
@@ -119,8 +130,8 @@ def test_the_command_line_runs_a_report(spark, prices, tmp_path, monkeypatch):
 
 
 def test_the_command_line_reads_typed_options():
-    arguments = "gapfill_run in --warehouse out --dry-run --lookback 36 --manual-range 2024-10-01 2024-10-02T02:00+02:00"
-    assert vars(build_parser().parse_args(arguments.split())) == {
+    options = "--warehouse out --dry-run --lookback 36 --manual-range 2024-10-01 2024-10-02T02:00+02:00"
+    assert vars(build_parser().parse_args(["gapfill_run", "in", *options.split()])) == {
         "name": "gapfill_run",
         "data_dir": "in",
         "warehouse": "out",

@@ -53,7 +53,9 @@ def test_revisions_are_thinned_out_before_the_shuffle(spark, tables):
 def test_key_filters_and_column_choices_reach_the_scan(spark, tables):
     assert "EqualTo(feed,flow)" in plan_of(borders.trade_balance(spark, tables))
     assert "consumption_mw" not in plan_of(system.generation_mix(spark, tables))
-    assert "GreaterThanOrEqual(ts," in plan_of(prices.negative_price_summary(spark, tables, day=utc("2024-10-27").date()))
+    assert "GreaterThanOrEqual(ts," in plan_of(
+        prices.negative_price_summary(spark, tables, day=utc("2024-10-27").date())
+    )
 
 
 def test_the_price_summary_resolves_revisions_once(spark, tables):
@@ -64,7 +66,9 @@ def test_the_price_summary_resolves_revisions_once(spark, tables):
 
 def test_one_long_series_is_filled_in_bounded_tiles_with_one_shuffle(spark):
     minutes = spark.range(200_001).where("id % 1000 != 500")
-    rows = minutes.select(shift(F.lit(utc("2024-01-01")), MINUTE, F.col("id")).alias("ts"), (F.col("id") * 2.0).alias("mw"))
+    rows = minutes.select(
+        shift(F.lit(utc("2024-01-01")), MINUTE, F.col("id")).alias("ts"), (F.col("id") * 2.0).alias("mw")
+    )
     settings = FillSettings(method="linear")
     grid = Grid.infer(rows, SeriesSpec((), ("mw",)), settings)
     assert max(size for _, size in tuples(grid.tiles(25).groupBy("_tile").count())) == settings.tile_slots + 50
