@@ -22,7 +22,7 @@ from gridframe.functions.market import (
 from gridframe.functions.numbers import band, or_zero, percent
 from gridframe.functions.times import DAY, period_of_day, utc_date
 from gridframe.operators.aggregates import sum_where, summarize, total_where
-from gridframe.operators.joins import align_series
+from gridframe.operators.joins import align_series, join_on
 from gridframe.operators.ranking import first_per_key, latest_per_key, top_k
 from gridframe.operators.reshape import union_all
 from gridframe.session import materialize
@@ -45,15 +45,15 @@ def installed_hydro(installed: DataFrame) -> DataFrame:
         **{name: sum_where(is_technology(technology), "installed_mw") for name, technology in parts.items()},
         installed_mw=F.sum("installed_mw"),
     )
-    return first_per_key(years, ["area"], [area_type_rank(), F.desc("year"), "area_type"])
+    return first_per_key(years, ["area"], [area_type_rank(), F.desc("year"), F.asc_nulls_last("area_type")])
 
 
 def mark_largest(capacities: DataFrame, k: int = 20) -> DataFrame:
     """Add `in_top_<k>` to the result of `installed_hydro`."""
     capacities = materialize(capacities)
-    ranked = capacities.orderBy(F.desc_nulls_last("installed_mw"), "area")
+    ranked = capacities.orderBy(F.desc_nulls_last("installed_mw"), F.asc_nulls_last("area"))
     largest = ranked.limit(k).select("area", F.lit(True).alias("_top"))
-    return capacities.join(largest, "area", "left").withColumn(f"in_top_{k}", F.isnotnull("_top")).drop("_top")
+    return join_on(capacities, largest, ["area"], "left").withColumn(f"in_top_{k}", F.isnotnull("_top")).drop("_top")
 
 
 def hydro_types(generation_lines: DataFrame, as_of: datetime) -> DataFrame:

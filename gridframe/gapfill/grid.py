@@ -15,6 +15,7 @@ Tile rows carry these working columns:
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,6 +33,8 @@ from gridframe.operators.reshape import require_columns, union_all
 from gridframe.operators.sequences import infer_resolution
 from gridframe.session import materialize
 
+SLOTS_PER_TASK = 1_000_000
+
 _POSITION = ("_step", "_last", "_slot")
 
 
@@ -90,7 +93,7 @@ class Grid:
             .withColumns({"_slot": first_slot, "ts": slots_later(first_slot)})
             .select(*keys, "ts", *_POSITION, "_tile", F.lit(True).alias("_created"))
         )
-        rows = union_all([copies.withColumn("_created", F.lit(False)), openers])
+        rows = union_all([copies.withColumn("_created", F.lit(False)), openers]).repartition(self._tasks(), tile, *keys)
 
         # Each row then brings along the blank slots up to the next one.
         following = F.lead(slot).over(Window.partitionBy(tile, *keys).orderBy(slot, F.desc("_created")))
@@ -113,6 +116,12 @@ class Grid:
             .drop("_blanks", "_offset")
         )
 
+    def _tasks(self) -> int:
+        """How many tasks share the tiles. Their work follows the slots, which the bytes of sparse rows do not show."""
+        slots = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")
+        total = self.extents.rows.agg(F.sum(or_zero(slots) + 1)).first()[0] or 0
+        return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(total / SLOTS_PER_TASK))
+
     def per_tile(self, tiles: DataFrame, compute: Callable[[Tile], dict[str, np.ndarray]], added: str) -> DataFrame:
         """The core rows of `tiles` with the columns that `compute` derives from a tile, declared in `added`."""
         schema = StructType([*tiles.schema, *StructType.fromDDL(added)]).toNullable()

@@ -574,7 +574,8 @@ def largest_hydro_plants(folder):
 
 def grid_topology_regions(folder):
     regions = [region for region in read_table(folder, "map_regions") if region["region_level"] == 2]
-    elements = {line["element_id"]: line for _, text in sound(_files(folder), "grid_topology") for line in table(text)}
+    lines = [line for _, text in sound(_files(folder), "grid_topology") for line in table(text)]
+    elements = {line["element_id"] or None: line for line in lines}
     found = []
     for element, line in elements.items():
         if shape := re.fullmatch(r"(POINT|LINESTRING)\(([-\d., ]+)\)", line["wkt"]):

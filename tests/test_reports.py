@@ -8,7 +8,7 @@ import pytest
 from gridframe.__main__ import build_parser, main
 from gridframe.defaults import AS_OF
 from gridframe.functions.times import DAY, HOUR, QUARTER_HOUR
-from gridframe.plans.assets.capacity import grid_project_ranking
+from gridframe.plans.assets.capacity import grid_project_ranking, installed_hydro
 from gridframe.plans.assets.outages import availability_refresh
 from gridframe.plans.forecast.reports import price_forecast_inputs
 from gridframe.plans.ingest.deliveries import outage_backfill
@@ -17,6 +17,7 @@ from gridframe.plans.operations.catalog import dataset_catalog
 from gridframe.plans.weather.forecasts import country_weather
 from gridframe.sources.warehouse import read_table
 from tests.expected.stats import grouped
+from tests.samples.landed import download, landed, lines
 from tests.samples.series import odd_tables
 from tests.support import assert_rows, run_statement, tuples, utc, write_tables
 
@@ -103,6 +104,16 @@ def test_a_backfill_can_refresh_availability_and_a_later_refresh_replaces_it(spa
     assert availability_refresh(spark, outages, warehouse, as_of=AS_OF + DAY).count() == 0
 
 
+def test_capacity_without_an_area_name_is_ranked_like_any_other(spark, tmp_path):
+    package = lines(
+        "Year\tAreaDisplayName\tAreaTypeCode\tProductionType\tAggregatedInstalledCapacity[MW]",
+        "2024\t\tBZN\tHydro Pumped Storage\t9",
+        "2024.0\tAA\tBZN\tHydro Pumped Storage\t5",
+    )
+    folder = write_tables(tmp_path, landed_files=landed(installed_capacity=[download("a.csv", package)]))
+    assert_rows(installed_hydro(spark, folder, k=1).select("area", "in_top_1"), [(None, True), ("AA", False)])
+
+
 def test_projects_are_written_in_order_of_completion(spark, tables, warehouse):
     grid_project_ranking(spark, tables, warehouse)
     dates = pq.read_table(f"{warehouse}/grid_projects")["completion_date"].to_pylist()
