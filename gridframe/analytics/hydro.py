@@ -20,7 +20,7 @@ from gridframe.functions.market import (
     is_technology,
 )
 from gridframe.functions.numbers import band, or_zero, percent
-from gridframe.functions.times import DAY, period_of_day, utc_date
+from gridframe.functions.times import DAY, floor_time, period_of_day, utc_date
 from gridframe.operators.aggregates import sum_where, summarize, total_where
 from gridframe.operators.joins import align_series, join_on
 from gridframe.operators.ranking import first_per_key, latest_per_key, top_k
@@ -165,6 +165,12 @@ def market_means() -> dict[str, Column]:
     return {name: F.avg(name) for name in MARKET_COLUMNS}
 
 
+def summary_starts(load_lines: DataFrame, days: int) -> DataFrame:
+    """The `start` of the earliest day that `hydro_market_summary` reports for each area."""
+    load_days = load_lines.dropna(subset=["ts"]).select(*TYPED_AREA, floor_time("ts", DAY).alias("day")).distinct()
+    return summarize(top_k(load_days, [F.desc("day")], days, TYPED_AREA), ["area"], start=F.min("day"))
+
+
 def hydro_market_summary(beside_load: DataFrame, days: int = 21) -> DataFrame:
     """Daily means of `hydro_beside_load` for the latest `days` UTC days on which each area has load."""
     daily = summarize(beside_load, [*TYPED_AREA, utc_date("ts").alias("utc_day")], **market_means())

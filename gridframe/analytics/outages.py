@@ -10,9 +10,9 @@ from gridframe.analytics.assets import country_centres
 from gridframe.analytics.prices import is_negative
 from gridframe.functions.columns import record, rows_of
 from gridframe.functions.numbers import clip, or_zero, without_noise
-from gridframe.functions.times import HOUR, MICROSECOND, floor_time, shift
+from gridframe.functions.times import HOUR, floor_time, shift
 from gridframe.operators.aggregates import summarize, weighted_mean
-from gridframe.operators.joins import time_spine
+from gridframe.operators.joins import overlapped_periods, time_spine
 from gridframe.operators.ranking import latest_per_key, top_k
 from gridframe.operators.sequences import count_points_within
 from gridframe.sources.tables import REVISION_ORDER
@@ -76,19 +76,11 @@ def hourly_availability(
 ) -> DataFrame:
     """What each asset with an active outage has left per hour from `as_of` on: planned, forced and combined.
 
-    Of the outages that overlap an hour the most severe counts. Each is cut to the horizon before it is spread
-    over hours, so one that lasts for years costs no more than one that lasts a day.
+    Of the outages that overlap an hour the most severe counts.
     """
     first_hour = floor_time(F.lit(as_of), HOUR)
     last_hour = shift(first_hour, HOUR, hours - 1)
-    # `greatest` and `least` skip nulls, which makes a missing bound unbounded.
-    overlaps = time_spine(
-        outages.where(F.coalesce(F.col("series_start") < F.col("series_end"), F.lit(True))),
-        F.greatest(floor_time("series_start", HOUR), first_hour),
-        F.least(shift("series_end", -MICROSECOND), last_hour),
-        HOUR,
-        name="hour_start",
-    )
+    overlaps = overlapped_periods(outages, "series_start", "series_end", first_hour, last_hour, HOUR, "hour_start")
     planned, forced = F.col("layer") == "planned", F.col("layer") == "forced"
     affected = summarize(
         overlaps,

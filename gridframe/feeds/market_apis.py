@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.functions.market import area_label
 from gridframe.functions.numbers import floor_div, number, whole_number
 from gridframe.functions.text import non_empty
 from gridframe.functions.times import parse_instant
@@ -39,7 +40,7 @@ def read_answers(files: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFr
     schema = "dataset string, columns array<variant>, index array<string>, data array<array<string>>"
     answers = read_json(files, schema).withColumns(
         {
-            "area": F.translate("scope", "_", "-"),
+            "area": area_label("scope"),
             "dataset": F.col("document.dataset"),
             "labels": F.transform("document.columns", _column_label),
         }

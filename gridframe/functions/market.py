@@ -78,6 +78,11 @@ def area_type_rank() -> Column:
     return F.coalesce(*ranks, F.lit(len(AREA_TYPES)))
 
 
+def area_label(market_code: ColumnOrName) -> Column:
+    """The label of the area that an API names by a market code, such as `DE-LU` for `DE_LU`."""
+    return F.translate(market_code, "_", "-")
+
+
 def country_in_label(area: ColumnOrName) -> Column:
     """The code CC of an area label shaped `CC`, `CC-…` or `CC(…`, else of one ending in `(CC)`."""
     return first_non_empty(

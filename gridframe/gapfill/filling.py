@@ -1,12 +1,13 @@
 """Filling whole tables, and accounting for what was done."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record, rows_of
+from gridframe.functions.numbers import or_zero
 from gridframe.functions.text import key_label
 from gridframe.gapfill import methods
 from gridframe.gapfill.artefacts import blank_artefacts
@@ -143,3 +144,9 @@ def fill_metrics(filled: DataFrame, grid: Grid) -> DataFrame:
             F.when(F.isnull("step_seconds"), "skipped_insufficient_points").otherwise("ok").alias("status"),
         )
     )
+
+
+def fill_totals(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Roll `fill_metrics` up to one row per key, such as per table or per run, or to a single row."""
+    counts = ("source_rows", "created_rows", "missing_before", "missing_after", "filled_values")
+    return summarize(metrics, keys, series_columns=F.count("*"), **{name: or_zero(F.sum(name)) for name in counts})

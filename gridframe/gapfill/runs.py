@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record, rows_of
-from gridframe.functions.numbers import or_zero
 from gridframe.functions.times import WEEK, from_micros
-from gridframe.gapfill.filling import fill_grid, fill_metrics, stamp
+from gridframe.gapfill.filling import fill_grid, fill_metrics, fill_totals, stamp
 from gridframe.gapfill.grid import Grid
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
-from gridframe.operators.aggregates import summarize
 from gridframe.operators.merge import instants, is_after
-from gridframe.operators.reshape import select_series, union_all
+from gridframe.operators.reshape import union_all
 from gridframe.session import concurrently, materialize
 from gridframe.sources.warehouse import Table, Warehouse
 
@@ -24,12 +22,15 @@ METRICS_SCHEMA = """
     feed string, table_name string, method string, group_key string, value_column string, source_rows long,
     output_rows long, created_rows long, missing_before long, missing_after long, filled_values long,
     first_ts timestamp, last_ts timestamp, status string"""
-RUN_TOTALS = ("missing_before", "missing_after", "filled_values")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The current `rows` of one feed of the source table `table_name`, and how to fill them."""
+    """The `rows` of one feed of the source table `table_name`, and how to fill them.
+
+    They may include old revisions if `spec.revised_by` says how to resolve those. Only the range that is due is
+    then resolved, and finding that range takes no more than a filtered scan.
+    """
 
     name: str
     table_name: str
@@ -92,36 +93,41 @@ class GapfillRun:
 
         done = {feed.name: outcome for feed, outcome in zip(feeds, outcomes) if outcome}
         metrics = materialize(union_all([no_metrics, *(measured for measured, _ in done.values())]))
-        bookkeeping = [partial(self._append_metrics, metrics), partial(self._record, metrics, "completed")]
+        # A repeat that finds nothing left to do keeps the record of the attempt that did the work.
+        record_run = partial(self._record, metrics, "completed", keep_earlier=not done)
+        concurrently(spark, [partial(self._append_metrics, metrics), record_run])
         if done and not (self.dry_run or self.manual_range):
-            bookkeeping.append(partial(self._move_marks, {name: mark for name, (_, mark) in done.items()}))
-        concurrently(spark, bookkeeping)
+            self._move_marks({name: mark for name, (_, mark) in done.items()})
         return metrics
 
     def _fill_feed(self, feed: Feed, marks: dict[str, datetime | None]) -> tuple[DataFrame, datetime | None] | None:
         """Refill what is due; gives the metrics and the new mark, or None if nothing has changed."""
-        start, end = self.manual_range or (None, None)
-        if not self.manual_range and feed.name in marks:
-            changed = feed.rows.where(is_after(feed.change_time, marks[feed.name]))
-            first_changed, end = instants(changed, F.min("ts"), F.max("ts"))
-            if first_changed is None:
-                return None
-            start = first_changed - self.lookback
-
-        grid = Grid.infer(select_series(feed.rows, start=start, end=end), feed.spec, feed.settings)
-        filled = stamp(fill_grid(grid, feed.settings), self.run_id, feed.settings.method, self.as_of)
+        due, mark = self.manual_range, None
+        if not self.manual_range:
+            changed = feed.rows.where(F.isnotnull("ts") & is_after(feed.change_time, marks.get(feed.name)))
+            first, last, mark = instants(changed, F.min("ts"), F.max("ts"), F.max(feed.change_time))
+            if feed.name in marks:
+                if first is None:
+                    return None
+                due = first - self.lookback, last
+
+        rows = feed.rows.where(F.col("ts").between(*due)) if due else feed.rows
+        grid = Grid.infer(rows, feed.spec, feed.settings)
+        filled = stamp(fill_grid(grid, feed.settings).drop("line_id"), self.run_id, feed.settings.method, self.as_of)
         if not self.dry_run:
-            table = filled_table(self.store, feed.name)
-            if start is None:
-                table.replace(filled)
-            else:
-                table.replace_range(filled, start, end)
-            filled = table.read() if start is None else table.read_range(start, end)
-
+            filled = self._write(feed, filled, due)
         labels = {"feed": F.lit(feed.name), "table_name": F.lit(feed.table_name), "method": F.lit(feed.settings.method)}
-        (mark,) = instants(grid.rows, F.max(feed.change_time))
         return fill_metrics(filled, grid).withColumns(labels), mark
 
+    def _write(self, feed: Feed, filled: DataFrame, due: tuple[datetime, datetime] | None) -> DataFrame:
+        """Replace the range that was due, or else the whole table, and read back what was written."""
+        table = filled_table(self.store, feed.name)
+        if due:
+            table.replace_range(filled, *due)
+            return table.read_range(*due)
+        table.replace(filled)
+        return table.read()
+
     def _identified(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_id": F.lit(self.run_id), "as_of": F.lit(self.as_of)})
 
@@ -129,16 +135,15 @@ class GapfillRun:
         key = ["as_of", "run_id", "feed", "group_key", "value_column"]
         self.store.table("gapfill_metrics", key, by_time="as_of").upsert(self._identified(metrics))
 
-    def _record(self, metrics: DataFrame, status: str, message: str | None = None) -> None:
-        totals = {name: or_zero(F.sum(name)) for name in RUN_TOTALS}
-        run = summarize(metrics, [], feeds=F.size(F.collect_set("feed")), series_columns=F.count("*"), **totals)
+    def _record(self, metrics: DataFrame, status: str, message: str | None = None, keep_earlier: bool = False) -> None:
         details = {
             "status": F.lit(status),
             "message": F.lit(message).cast("string"),
             "dry_run": F.lit(self.dry_run),
             "manual": F.lit(self.manual_range is not None),
         }
-        self.store.table("gapfill_runs", ["run_id"]).upsert(self._identified(run).withColumns(details))
+        runs = self.store.table("gapfill_runs", ["run_id"])
+        runs.upsert(self._identified(fill_totals(metrics)).withColumns(details), update=() if keep_earlier else None)
 
     def _move_marks(self, marks: dict[str, datetime | None]) -> None:
         rows = [record(feed=F.lit(name), mark=F.lit(mark).cast("timestamp")) for name, mark in marks.items()]

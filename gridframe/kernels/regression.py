@@ -38,23 +38,22 @@ class RidgeModel(NamedTuple):
 
 
 def fit_ridge(features: np.ndarray, prices: np.ndarray, train: np.ndarray, penalty: float) -> np.ndarray:
-    """Predict every row from a ridge regression on the `train` rows.
+    """Predict every slot from a ridge regression on the `train` slots; `features` has one row per feature.
 
     A missing feature takes its training median. Features are scaled by their training deviation so that the
     penalty treats them alike, and centring both sides leaves the intercept out of it.
     """
-    is_known = ~np.isnan(features[train]).all(axis=0)
-    median = np.zeros(features.shape[1])
-    median[is_known] = np.nanmedian(features[train][:, is_known], axis=0)
+    known = [values[~np.isnan(values)] for values in features.compress(train, axis=1)]
+    median = np.array([[np.median(values) if len(values) else 0] for values in known])
     centred = np.where(np.isnan(features), 0, features - median)
-    spread = centred[train].std(axis=0, ddof=1)
-    scaled = centred / np.where(spread > 0, spread, 1)
-    scaled -= scaled[train].mean(axis=0)
+    design = centred.compress(train, axis=1)
+    mean, spread = design.mean(axis=1, keepdims=True), design.std(axis=1, ddof=1, keepdims=True)
+    spread[spread == 0] = 1
 
-    design, level = scaled[train], prices[train].mean()
-    normal = design.T @ design + penalty * np.eye(design.shape[1])
-    coefficients = np.linalg.lstsq(normal, design.T @ (prices[train] - level), rcond=None)[0]
-    return level + scaled @ coefficients
+    design, level = (design - mean) / spread, prices[train].mean()
+    normal = design @ design.T + penalty * np.eye(len(design))
+    coefficients = np.linalg.lstsq(normal, design @ (prices[train] - level), rcond=None)[0]
+    return level + (coefficients / spread[:, 0]) @ (centred - mean)
 
 
 def _finite(column: pa.ChunkedArray) -> np.ndarray:
@@ -66,7 +65,7 @@ def _finite(column: pa.ChunkedArray) -> np.ndarray:
 def ridge_forecasts(rows: pa.Table, target_days: list[TargetDay], model: RidgeModel) -> list[dict]:
     """One area's forecast slots for each target day, or a single record for a day with too few training rows."""
     times, prices = rows["epoch_micros"].to_numpy(), _finite(rows["price"])
-    features = np.column_stack([_finite(rows[name]) for name in model.features])
+    features = np.stack([_finite(rows[name]) for name in model.features])
     records = []
     for target in target_days:
         train = (times >= target.train_from) & (times < target.start) & ~np.isnan(prices)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import ColumnOrName, all_of
-from gridframe.functions.times import DAY, MICROSECOND, ceil_time, micros, period_number, shift
+from gridframe.functions.times import DAY, MICROSECOND, ceil_time, floor_time, micros, period_number, shift
 from gridframe.operators.aggregates import summarize
 from gridframe.session import materialize
 
@@ -101,6 +101,19 @@ def time_spine(df: DataFrame, first: ColumnOrName, last: ColumnOrName, step: tim
     )
 
 
+def overlapped_periods(
+    intervals: DataFrame, start: str, end: str, first: Column, last: Column, step: timedelta, name: str = "ts"
+) -> DataFrame:
+    """Repeat each half-open interval for the periods it overlaps, of those that start from `first` to `last`.
+
+    A null bound is unbounded, and an empty or reversed interval overlaps nothing. Intervals are cut to the
+    horizon first, so one that lasts for years costs no more than one that just spans it.
+    """
+    proper = intervals.where(F.coalesce(F.col(start) < F.col(end), F.lit(True)))
+    earliest, latest = F.greatest(floor_time(start, step), first), F.least(shift(end, -MICROSECOND), last)
+    return time_spine(proper, earliest, latest, step, name)
+
+
 def asof_align(
     df: DataFrame, keys: Sequence[str], step: timedelta, tolerance: timedelta, end: datetime, leading: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ A window over a whole series would put it into one task. These operators cut eac
 within the tiles, and pass only one summary row per tile along the series.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.columns import ColumnOrName, as_column, record, rows_of
 from gridframe.functions.numbers import floor_div, or_zero
 from gridframe.functions.times import DAY, HOUR, SECOND, micros, period_number
+from gridframe.operators.aggregates import summarize
 from gridframe.operators.joins import join_on
 from gridframe.session import materialize
 
@@ -68,16 +69,22 @@ def with_running(
     if tile is None:
         return df.withColumns({name: spec.over(spec.value, keys, order) for name, spec in columns.items()})
 
-    tiled = df.withColumn("_tile", F.struct(tile.alias("_number"), *keys))
-    totals = tiled.groupBy("_tile").agg(*[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()])
-    series, number = [f"_tile.{key}" for key in keys], F.col("_tile._number")
-    beyond = record(**{name: spec.over(name, series, number) for name, spec in columns.items()})
+    totals = {name: spec.aggregate(spec.value) for name, spec in columns.items()}
+    beyond = record(**{name: spec.over(name, keys, F.col("_number")) for name, spec in columns.items()})
     merged = {
         name: spec.merge(spec.over(spec.value, ["_tile"], order), F.col("_beyond")[name])
         for name, spec in columns.items()
     }
-    joined = tiled.join(totals.select("_tile", beyond.alias("_beyond")), "_tile")
-    return joined.withColumns(merged).drop("_tile", "_beyond")
+    return _with_tile_context(df, keys, tile, totals, beyond).withColumns(merged).drop("_tile", "_beyond")
+
+
+def _with_tile_context(
+    df: DataFrame, keys: Sequence[str], tile: Column, totals: Mapping[str, Column], beyond: Column
+) -> DataFrame:
+    """Add each row's `_tile` and `_beyond`: what a window over the `totals` of its key's tiles, by `_number`, gives."""
+    tiled = df.withColumn("_tile", F.struct(tile.alias("_number"), *keys))
+    tiles = summarize(tiled, ["_tile"], **totals).select("*", "_tile.*")
+    return tiled.join(tiles.select("_tile", beyond.alias("_beyond")), "_tile")
 
 
 def known(order: ColumnOrName, value: ColumnOrName) -> Column:
@@ -99,12 +106,22 @@ def carry_attributes(
     df: DataFrame, keys: Sequence[str], order: str, tile: Column | None, columns: Sequence[str]
 ) -> DataFrame:
     """Give each null in `columns` the nearest earlier value of its key, else the nearest later one."""
-    neighbours = {}
+    if tile is None:
+        along_key = Window.partitionBy(*keys).orderBy(order)
+        nearest = {name: [find(name).over(along_key) for find in (previous_known, next_known)] for name in columns}
+        return df.withColumns({name: F.coalesce(name, *nearest[name]) for name in columns})
+
+    # Only the nulls at the very start look ahead, and all of them find the key's first value.
+    all_tiles = Window.partitionBy(*keys)
+    earlier_tiles = all_tiles.orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("_tile").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals, inherited, carried = {}, {}, {}
     for name in columns:
-        neighbours[f"_before_{name}"] = earlier_max(known(order, name))
-        neighbours[f"_after_{name}"] = later_min(known(order, name))
-    carried = {name: F.coalesce(name, f"_before_{name}.value", f"_after_{name}.value") for name in columns}
-    return with_running(df, keys, order, tile, **neighbours).withColumns(carried).drop(*neighbours)
+        first, last = f"_first_{name}", f"_last_{name}"
+        totals |= {first: F.min(known(order, name)), last: F.max(known(order, name))}
+        inherited[name] = F.coalesce(F.max(last).over(earlier_tiles), F.min(first).over(all_tiles)).value
+        carried[name] = F.coalesce(F.last(name, ignorenulls=True).over(so_far), F.col("_beyond")[name])
+    return _with_tile_context(df, keys, tile, totals, record(**inherited)).withColumns(carried).drop("_tile", "_beyond")
 
 
 def infer_resolution(df: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:

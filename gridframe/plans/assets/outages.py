@@ -9,6 +9,7 @@ from gridframe.analytics import assets, outages
 from gridframe.defaults import AS_OF
 from gridframe.feeds.registers import asset_overrides
 from gridframe.functions.market import is_bidding_zone
+from gridframe.operators.joins import Lookup
 from gridframe.plans.markets.tables import Market
 from gridframe.session import concurrently, materialize
 from gridframe.sources.tables import Sources
@@ -87,6 +88,7 @@ def outages_during_negative_prices(
 ) -> DataFrame:
     """Rank per area the technologies and reasons of outages, of any version and status, during negative prices."""
     market = Market(spark, data_dir, as_of)
-    notices = market.main_types.join(market.sources.deliveries("outage_notices"), "left", spread_by=["line_id"])
+    main_types = Lookup(market.main_types().withColumn("is_main_type", F.lit(True)), ["area", "area_type"])
+    notices = main_types.join(market.sources.deliveries("outage_notices"), "left", spread_by=["line_id"])
     notices = notices.where(is_bidding_zone() | F.col("is_main_type")).dropDuplicates(["line_id"])
-    return outages.outages_during_negative_prices(notices, market.slots(), k)
+    return outages.outages_during_negative_prices(notices, market.near_negative_prices().slots(), k)

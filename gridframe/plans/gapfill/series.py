@@ -1,5 +1,7 @@
 """The series of the market tables, as gap filling sees them."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ def load_of(load: DataFrame, feed: str) -> DataFrame:
     return load.where(F.col("feed") == feed).select(*LOAD.columns, "updated_at")
 
 
-def actual_load_feed(actual_load: DataFrame) -> Feed:
+def actual_load_feed(actual_load: DataFrame, revised_by: tuple[str, ...] = ()) -> Feed:
     """Actual load as a feed to keep filled. Load is smooth, so straight lines serve it well."""
-    return Feed(ACTUAL_LOAD, "area_load", actual_load.select(*LOAD.columns, "updated_at"), LOAD, LINEAR)
+    rows = actual_load.select(*dict.fromkeys([*LOAD.columns, "updated_at", *revised_by]))
+    return Feed(ACTUAL_LOAD, "area_load", rows, replace(LOAD, revised_by=revised_by), LINEAR)
 
 
 def filled_load(filled: DataFrame, *more: Column) -> DataFrame:

@@ -65,7 +65,7 @@ def border_day_delta(
 
 def borders_during_negative_prices(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Show flows and capacities on each border while the home area's price is negative."""
-    market = Market(spark, data_dir, as_of)
+    market = Market(spark, data_dir, as_of).near_negative_prices()
     return borders.borders_during_negative_prices(market.border_rows(), market.slots(), market.neighbours())
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.analytics import hydro
 from gridframe.analytics.assets import registered_plants
@@ -15,31 +16,25 @@ from gridframe.operators.joins import Lookup
 from gridframe.plans.markets.tables import Market
 
 
-def _of_hydro_type(market: Market) -> DataFrame:
-    """Generation under the one area type that each area reports its hydro output for."""
-    types = hydro.hydro_types(market.sources.deliveries("area_generation"), market.as_of)
-    return Lookup(types, TYPED_AREA).join(market.generation(), "left_semi")
-
-
 def hydro_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Give each area's latest hydro output, its share of generation and its use of installed capacity."""
     market = Market(spark, data_dir, as_of)
     capacities = hydro.installed_hydro(packages.installed_capacity(market.sources.landed("installed_capacity")))
-    return hydro.hydro_snapshot(hydro.latest_hydro(_of_hydro_type(market), as_of), capacities)
+    return hydro.hydro_snapshot(hydro.latest_hydro(market.of_hydro_type().generation(), as_of), capacities)
 
 
 def hydro_map(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Place each area's latest hydro output at the mean position of its country's plants."""
     market = Market(spark, data_dir, as_of)
     plants = registered_plants(market.sources.deliveries("power_plants"))
-    return hydro.hydro_map(hydro.latest_hydro(_of_hydro_type(market), as_of), plants, market.regions())
+    return hydro.hydro_map(hydro.latest_hydro(market.of_hydro_type().generation(), as_of), plants, market.regions())
 
 
 def flexibility_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Give each hydro area's latest pumped generation, pumping, residual load and price."""
     market = Market(spark, data_dir, as_of)
-    load = market.of_main_type(market.load())
-    return hydro.flexibility_snapshot(_of_hydro_type(market), load, market.price_rows(), as_of)
+    generation, load = market.of_hydro_type().generation(), market.of_main_type().load()
+    return hydro.flexibility_snapshot(generation, load, market.price_rows(), as_of)
 
 
 def hydro_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +53,8 @@ def hydro_load_curves(spark: SparkSession, data_dir: str, *, step: timedelta = H
 
 def hydro_market_summary(spark: SparkSession, data_dir: str, *, days: int = 21) -> DataFrame:
     """Compare daily hydro output and pumping with load and prices over each area's latest days."""
-    return hydro.hydro_market_summary(_beside_load(Market(spark, data_dir)), days)
+    market = Market(spark, data_dir)
+    # Finding each area's first reported day beforehand keeps its older history out of all shuffles.
+    starts = Lookup(hydro.summary_starts(market.lines("area_load", "actual"), days), ["area"])
+    recent = market.narrowed(lambda lines: starts.join(lines, "left_semi", also=F.col("ts") >= F.col("start")))
+    return hydro.hydro_market_summary(_beside_load(recent), days)

@@ -18,12 +18,12 @@ def negative_price_summary(spark: SparkSession, data_dir: str, *, day: date | No
 
 def negative_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when negative prices occur: by month, hour of day and weekday."""
-    return prices.negative_price_profile(Market(spark, data_dir).slots())
+    return prices.negative_price_profile(Market(spark, data_dir).near_negative_prices().slots())
 
 
 def negative_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate negative price hours by month of the year and hour of the day."""
-    return prices.negative_price_matrix(Market(spark, data_dir).slots())
+    return prices.negative_price_matrix(Market(spark, data_dir).near_negative_prices().slots())
 
 
 def price_bands(spark: SparkSession, data_dir: str, *, edges: Sequence[float] = prices.PRICE_EDGES) -> DataFrame:

@@ -13,7 +13,8 @@ from gridframe.plans.markets.tables import Market
 
 def _balance_sheet(market: Market) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Slot prices, load, generation and flows, with one area type per area."""
-    return market.slots(), market.of_main_type(market.load()), market.of_main_type(market.generation()), market.flows()
+    typed = market.of_main_type()
+    return market.slots(), typed.load(), typed.generation(), market.flows()
 
 
 def market_context(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -36,12 +37,12 @@ def negative_price_exposure(
 
 def negative_price_drivers(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Explain negative prices month by month through load, renewables, storage charging and exports."""
-    return system.negative_price_drivers(*_balance_sheet(Market(spark, data_dir, as_of)))
+    return system.negative_price_drivers(*_balance_sheet(Market(spark, data_dir, as_of).near_negative_prices()))
 
 
 def negative_price_revenue(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
     """Rank each area's technologies by what they lose through generating at negative prices."""
-    market = Market(spark, data_dir)
+    market = Market(spark, data_dir).near_negative_prices()
     return system.negative_price_revenue(market.generation(), market.slots(), k)
 
 
@@ -77,5 +78,5 @@ def renewable_forecast_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewable_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the bias of the three wind and solar forecast horizons while prices are negative."""
-    market = Market(spark, data_dir)
+    market = Market(spark, data_dir).near_negative_prices()
     return system.renewable_forecast_errors(market.generation(), market.renewable_forecasts(), market.slots())

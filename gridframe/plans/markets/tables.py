@@ -1,30 +1,50 @@
 """The views of the market tables that reports start from."""
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.analytics import areas, prices
+from gridframe.analytics import areas, hydro, prices
+from gridframe.analytics.system import TYPED_AREA
 from gridframe.defaults import AS_OF
+from gridframe.functions.market import SLOT
+from gridframe.functions.times import floor_time
 from gridframe.operators.joins import Lookup
-from gridframe.sources.tables import Sources
+from gridframe.sources.tables import Sources, current_rows
 
+KeyFilter = Callable[[DataFrame], DataFrame]
 
+
+@dataclass(frozen=True)
 class Market:
     """The current rows of the market tables in a folder, as of one instant."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime = AS_OF):
-        self.sources, self.as_of = Sources(spark, data_dir), as_of
+    spark: SparkSession
+    data_dir: str
+    as_of: datetime = AS_OF
+    key_filters: tuple[KeyFilter, ...] = ()
+
+    @property
+    def sources(self) -> Sources:
+        """All source tables of the folder, unfiltered."""
+        return Sources(self.spark, self.data_dir)
 
     def lines(self, table: str, feed: str) -> DataFrame:
         """Every delivery of one feed of a table."""
         return self.sources.deliveries(table).where(F.col("feed") == feed)
 
+    def _current(self, table: str) -> DataFrame:
+        lines = self.sources.deliveries(table)
+        for keep in self.key_filters:
+            lines = keep(lines)
+        return current_rows(lines, table)
+
     def price_rows(self) -> DataFrame:
         """Prices of every auction and area type."""
-        return self.sources.current("area_prices")
+        return self._current("area_prices")
 
     def slots(self) -> DataFrame:
         """The day-ahead price per area and quarter-hour."""
@@ -32,19 +52,19 @@ class Market:
 
     def load(self, feed: str = "actual") -> DataFrame:
         """The actual load, or its `day_ahead` forecast."""
-        return self.sources.current("area_load").where(F.col("feed") == feed)
+        return self._current("area_load").where(F.col("feed") == feed)
 
     def generation(self) -> DataFrame:
         """Output and consumption per technology."""
-        return self.sources.current("area_generation")
+        return self._current("area_generation")
 
     def renewable_forecasts(self) -> DataFrame:
         """Wind and solar forecasts."""
-        return self.sources.current("renewable_forecasts")
+        return self._current("renewable_forecasts")
 
     def border_rows(self) -> DataFrame:
         """Physical flows and transfer capacities."""
-        return self.sources.current("border_series")
+        return self._current("border_series")
 
     def flows(self) -> DataFrame:
         """Physical flows."""
@@ -58,12 +78,30 @@ class Market:
         """The ordered pairs of areas with recent transfer capacity between them."""
         return areas.neighbours(self.lines("border_series", "capacity"), self.as_of - lookback)
 
-    @cached_property
-    def main_types(self) -> Lookup:
-        """Each area with its main area type, marked `is_main_type`."""
-        types = areas.main_types(self.lines("area_load", "actual"), self.as_of)
-        return Lookup(types.withColumn("is_main_type", F.lit(True)), ["area", "area_type"])
-
-    def of_main_type(self, rows: DataFrame) -> DataFrame:
-        """The rows of each area's main type, so that an area which reports under two is not counted twice."""
-        return self.main_types.join(rows, "left_semi")
+    def main_types(self) -> DataFrame:
+        """Each area with its main area type."""
+        return areas.main_types(self.lines("area_load", "actual"), self.as_of)
+
+    def narrowed(self, keep: KeyFilter) -> "Market":
+        """A view that drops deliveries before revisions are resolved, so that they never reach a shuffle.
+
+        Spark does this by itself for plain filters, but not for joins. `keep` must look only at key columns.
+        """
+        return replace(self, key_filters=(*self.key_filters, keep))
+
+    def of_main_type(self) -> "Market":
+        """Load, generation and forecasts of each area's main type, so that no area is counted twice."""
+        types = Lookup(self.main_types(), TYPED_AREA)
+        return self.narrowed(lambda lines: types.join(lines, "left_semi"))
+
+    def of_hydro_type(self) -> "Market":
+        """Generation of the one area type that each area reports its hydro output for."""
+        types = Lookup(hydro.hydro_types(self.sources.deliveries("area_generation"), self.as_of), TYPED_AREA)
+        return self.narrowed(lambda lines: types.join(lines, "left_semi"))
+
+    def near_negative_prices(self) -> "Market":
+        """The slots for which some area was ever sent a negative price; a list that grows with time alone."""
+        slot = floor_time("ts", SLOT).alias("slot")
+        negative = prices.day_ahead(self.sources.deliveries("area_prices")).where(prices.is_negative())
+        slots = Lookup(negative.select(slot).distinct(), ["slot"])
+        return self.narrowed(lambda lines: slots.join(lines.select("*", slot), "left_semi").drop("slot"))

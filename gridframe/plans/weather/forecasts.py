@@ -36,13 +36,15 @@ def weather_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
 
 
 def _outlook(market: Market) -> DataFrame:
-    load_lines = market.lines("area_load", "actual")
-    directory = areas.area_directory(market.price_rows(), load_lines, market.regions(), market.as_of)
+    # Revisions cannot change which areas are listed, or their countries.
+    price_lines, load_lines = market.sources.deliveries("area_prices"), market.lines("area_load", "actual")
+    directory = areas.area_directory(price_lines, load_lines, market.regions(), market.as_of)
+    typed = market.of_main_type()
     return weather.energy_weather_outlook(
         weather.country_weather(market.sources.deliveries("weather_forecasts")),
         directory,
-        market.of_main_type(market.load("day_ahead")),
-        market.of_main_type(market.renewable_forecasts()),
+        typed.load("day_ahead"),
+        typed.renewable_forecasts(),
         market.price_rows(),
         market.as_of,
     )

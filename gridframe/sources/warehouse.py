@@ -37,8 +37,8 @@ Matcher = Callable[[DataFrame, str], DataFrame]
 class Table:
     """One written table, partitioned by the period of `by_time`, by a hash of `by_hash`, or not at all.
 
-    Every write creates the table if it is missing, and can be repeated with the same result. An `evolving`
-    table may gain columns from write to write.
+    Every write creates the table if it is missing, and all but `append` can be repeated with the same result. An
+    `evolving` table may gain columns from write to write.
     """
 
     def __init__(
@@ -77,6 +77,12 @@ class Table:
         """Make `rows` the whole content of the table, with its files in `order` if one is given."""
         self._overwrite(rows, self._partitions(), order)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, without looking at the stored ones."""
+        if not self._partitions():
+            return self._overwrite(rows)
+        self._write(self._laid_out(rows), mode="append")
+
     def upsert(
         self, batch: DataFrame, *, update: Sequence[str] | None = None, newer_by: Sequence[str] | None = None
     ) -> None:
@@ -169,6 +175,16 @@ class Table:
             return self._scan(self._folder(max(existing))).limit(0)
         return self._scan(*map(self._folder, sorted(wanted & existing)))
 
+    def _laid_out(self, rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
+        """Rows with their partition, arranged as they are to lie in the files."""
+        rows = rows.withColumns({PLACEHOLDER: F.lit(False), self._part: self._partition(rows)})
+        if order:
+            return rows.orderBy(self._part, *order)
+        if self._by_time or self._by_hash:
+            # Rebalancing merges small partitions into few files and splits large ones over many tasks.
+            return rows.hint("rebalance", self._part).sortWithinPartitions(self._part, self._by_time or self._by_hash)
+        return rows
+
     def _overwrite(self, rows: DataFrame, partitions: set[int] = frozenset(), order: Sequence[Column] = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the rest of `partitions`."""
         old_files = {
@@ -176,13 +192,7 @@ class Table:
             for number in partitions & self._partitions()
             for name in paths.names_in(self.spark, self._folder(number), limit=1)
         }
-        laid_out = rows.withColumns({PLACEHOLDER: F.lit(False), self._part: self._partition(rows)})
-        if order:
-            laid_out = laid_out.orderBy(self._part, *order)
-        elif self._by_time or self._by_hash:
-            # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-            laid_out = laid_out.hint("rebalance", self._part)
-            laid_out = laid_out.sortWithinPartitions(self._part, self._by_time or self._by_hash)
+        laid_out = self._laid_out(rows, order)
         self._write(laid_out)
         self._written_schema = laid_out.schema
 
@@ -192,9 +202,8 @@ class Table:
             numbers = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(emptied or [0])).alias(self._part))
             self._write(numbers.withColumns({**blanks, PLACEHOLDER: F.lit(True)}))
 
-    def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._part).parquet(self.path)
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self._part).parquet(self.path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

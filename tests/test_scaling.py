@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.times import MINUTE, shift
 from gridframe.gapfill import FillSettings, Grid, SeriesSpec, fill_grid
 from gridframe.plans.markets import borders, prices, system
+from gridframe.plans.markets.tables import Market
 from gridframe.plans.registry import entry_points
 from gridframe.session import scratch_root
 from gridframe.sources.tables import SCHEMAS, Sources
@@ -58,6 +59,11 @@ def test_key_filters_and_column_choices_reach_the_scan(spark, tables):
     )
 
 
+def test_rows_that_a_report_cannot_need_are_dropped_before_any_shuffle(spark, tables):
+    plan = plan_of(Market(spark, tables).near_negative_prices().of_main_type().generation(), "simple")
+    assert plan.count("LeftSemi") == 2 and plan.index("1, Partial") < plan.index("LeftSemi")
+
+
 def test_the_price_summary_resolves_revisions_once(spark, tables):
     summary = prices.negative_price_summary(spark, tables)
     summary.collect()
