@@ -33,6 +33,13 @@ def spread_quantiles(auctions: DataFrame, target_day: date, settings: ForecastSe
     return rows.select("area", "quantile_pct", *[or_zero(name).alias(name) for name in ("band_offset", "pairs")])
 
 
+def with_spread_bands(forecasts: DataFrame, spreads: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """Set the quantiles of point forecasts from their areas' `spread_quantiles`."""
+    by_percent = F.map_from_entries(F.collect_list(F.struct("quantile_pct", "band_offset")))
+    bands = {name: F.col("forecast") + F.col("_offsets")[percent] for name, percent in settings.quantiles.items()}
+    return forecasts.join(summarize(spreads, ["area"], _offsets=by_percent), "area").withColumns(bands).drop("_offsets")
+
+
 def vintage_envelope(horizons: DataFrame) -> DataFrame:
     """The mean and range, per MWh, of what successive predictions said about each hour at whole-hour leads."""
     entries = horizons.select("area", "prediction_start", F.posexplode("prices").alias("slot", "price"))

@@ -27,11 +27,6 @@ _FORECAST_SCHEMA = """
     area string, target_date date, train_rows long, delivery_start timestamp, price double, forecast double"""
 
 
-def quantile_columns(settings: ForecastSettings) -> list[str]:
-    """The names of the quantile columns of a forecast."""
-    return [f"q{percent}" for percent in settings.quantile_percents]
-
-
 def _target(day: date, train_days: int) -> TargetDay:
     bounds = day_start(day) - train_days * DAY, day_start(day), day_start(day + DAY)
     return TargetDay(day, *(micros(bound - EPOCH) for bound in bounds))
@@ -43,9 +38,8 @@ def forecast_days(features: DataFrame, target_days: Sequence[date], settings: Fo
     Gives `forecast`, its quantiles (those of the training residuals added to it), the `price` that came true if
     it is known, and `train_rows`. An area and day with too few rows has a single row without a `delivery_start`.
     """
-    quantiles = dict(zip(quantile_columns(settings), settings.quantile_percents))
-    model = RidgeModel(FEATURES, settings.penalty, settings.min_train_rows, quantiles)
-    schema = StructType.fromDDL(", ".join([_FORECAST_SCHEMA, *(f"{name} double" for name in quantiles)]))
+    model = RidgeModel(FEATURES, settings.penalty, settings.min_train_rows, settings.quantiles)
+    schema = StructType.fromDDL(", ".join([_FORECAST_SCHEMA, *(f"{name} double" for name in settings.quantiles)]))
     arrow_schema = to_arrow_schema(schema)
 
     targets = [_target(day, settings.train_days) for day in sorted(target_days)]

@@ -32,6 +32,11 @@ class ForecastSettings:
         if self.train_days < 1 or self.penalty < 0 or self.min_train_rows < 2:
             raise ValueError("train_days must be at least 1, min_train_rows at least 2, and the penalty not negative")
 
+    @property
+    def quantiles(self) -> dict[str, int]:
+        """The percent of each quantile column of a forecast."""
+        return {f"q{percent}": percent for percent in self.quantile_percents}
+
     def history(self, target_day: date, lead_in_days: int = LEAD_IN_DAYS) -> tuple[datetime, datetime]:
         """The half-open range of inputs that a forecast for a market day draws on, that day included."""
         return day_start(target_day) - (self.train_days + lead_in_days) * DAY, day_start(target_day + DAY)

@@ -5,6 +5,8 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridframe.forecast.features import daily_feature_matrix
 from gridframe.forecast.inputs import MARKET_INPUTS, WEATHER_INPUTS, delivery_grid
@@ -15,7 +17,7 @@ from gridframe.kernels.regression import sparse_forecasts
 
 
 def sparse_forecast(inputs: DataFrame, target_day: date, settings: ForecastSettings) -> DataFrame:
-    """The `forecast` per `area` and `delivery_start` of the target day, for the areas with enough history.
+    """The `forecast` and its quantiles per `area` and `delivery_start`, for the areas with enough history.
 
     The models choose among the daily vectors of earlier prices and of the target day's early auction, load,
     renewables and weather. Prices from the target day on are hidden before those vectors are built.
@@ -24,12 +26,15 @@ def sparse_forecast(inputs: DataFrame, target_day: date, settings: ForecastSetti
     visible = inputs.withColumns({"price": earlier_price, "label": earlier_price})
     vectors = daily_feature_matrix(visible, [*MARKET_INPUTS, *WEATHER_INPUTS], labels=["label"])
     vectors = vectors.withColumn("days_back", F.datediff(F.lit(target_day), "local_day")).where(F.col("days_back") >= 0)
-    train_days, result = settings.train_days, pa.schema([("area", pa.string()), ("by_clock", pa.list_(pa.float64()))])
+    train_days, percents = settings.train_days, settings.quantile_percents
+    schema = StructType.fromDDL("area string, by_clock array<double>, offsets array<double>")
+    arrow_schema = to_arrow_schema(schema)
 
     def fit_area(rows):
-        return pa.Table.from_pylist(sparse_forecasts(rows, target_day.weekday(), train_days), result)
+        return pa.Table.from_pylist(sparse_forecasts(rows, target_day.weekday(), train_days, percents), arrow_schema)
 
-    fitted = vectors.groupBy("area").applyInArrow(fit_area, "area string, by_clock array<double>")
+    fitted = vectors.groupBy("area").applyInArrow(fit_area, schema)
     delivered = delivery_grid(fitted.withColumn("target_date", F.lit(target_day)))
     forecast = F.get("by_clock", period_of_day(wall_clock("delivery_start"), SLOT))
-    return delivered.select("area", "delivery_start", forecast.alias("forecast"))
+    quantiles = [(forecast + F.get("offsets", n)).alias(name) for n, name in enumerate(settings.quantiles)]
+    return delivered.select("area", "delivery_start", forecast.alias("forecast"), *quantiles)

@@ -129,11 +129,12 @@ def _daily_design(history: np.ndarray, covariates: list[np.ndarray], weekdays: n
 
 def fit_sparse_autoregression(
     labels: np.ndarray, history: np.ndarray, covariates: list[np.ndarray], weekdays: np.ndarray, train_days: int
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Forecast the last day with one LASSO model per slot, after the LEAR model of Lago et al. (2021).
 
     All arrays are days x slots. `labels` are the prices, NaN where unknown, and `history` is the same without
-    holes. The slots share one penalty, chosen by cross-validation over the training days.
+    holes. The slots share one penalty, chosen by cross-validation over the training days. Gives the forecast, and
+    the residuals of that validation, which unlike training residuals are not flattered by the fit.
     """
     recent = slice(max(1, len(labels) - 1 - train_days), None)
     design = np.nan_to_num(_daily_design(history, covariates, weekdays))[:, recent]
@@ -144,12 +145,13 @@ def fit_sparse_autoregression(
     # The last fit holds nothing out and makes the forecast.
     held_out = (np.arange(labels.shape[1]) % FOLDS == np.arange(FOLDS + 1)[:, None])[:, None, :]
     predictions = _lasso_path(design, np.nan_to_num(labels), (is_known & ~held_out).astype(float))
-    errors = np.where(is_known & held_out, np.abs(predictions - labels), 0).sum(axis=(1, 2, 3))
-    return predictions[errors.argmin(), -1, :, -1]
+    residuals = (labels - predictions)[:, is_known & held_out]
+    best = np.abs(residuals).sum(axis=1).argmin()
+    return predictions[best, -1, :, -1], residuals[best]
 
 
-def sparse_forecasts(rows: pa.Table, target_weekday: int, train_days: int) -> list[dict]:
-    """One area's forecast `by_clock` time from its daily vectors; nothing if it has too few days with prices."""
+def sparse_forecasts(rows: pa.Table, target_weekday: int, train_days: int, percents: tuple[int, ...]) -> list[dict]:
+    """One area's forecast `by_clock` time and its quantile `offsets`; nothing if it has too few days with prices."""
     days_back, features = rows["days_back"].to_numpy(), rows["feature"].to_numpy()
     vectors = _finite(rows["slot_values"].combine_chunks().flatten()).reshape(len(rows), -1)
     days = days_back.max() + 1
@@ -162,5 +164,5 @@ def sparse_forecasts(rows: pa.Table, target_weekday: int, train_days: int) -> li
     if samples.min() < min(MIN_TRAIN_DAYS, train_days):
         return []
     weekdays = (target_weekday + np.arange(1 - days, 1)) % 7
-    forecast = fit_sparse_autoregression(labels, history, list(matrices.values()), weekdays, train_days)
-    return [{"area": rows["area"][0].as_py(), "by_clock": forecast}]
+    forecast, residuals = fit_sparse_autoregression(labels, history, list(matrices.values()), weekdays, train_days)
+    return [{"area": rows["area"][0].as_py(), "by_clock": forecast, "offsets": np.percentile(residuals, percents)}]

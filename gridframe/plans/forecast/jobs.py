@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gridframe.defaults import AS_OF
 from gridframe.feeds import run_logs
+from gridframe.forecast.bands import with_spread_bands
 from gridframe.forecast.features import price_features
 from gridframe.forecast.ledger import RETENTION_DAYS, RUN_COLUMNS, ForecastLedger
-from gridframe.forecast.ridge import backtest_metrics, forecast_days, quantile_columns
+from gridframe.forecast.ridge import backtest_metrics, forecast_days
 from gridframe.forecast.settings import LEAD_IN_DAYS, ForecastSettings
 from gridframe.forecast.sparse import sparse_forecast
 from gridframe.functions.market import SLOT
@@ -50,7 +51,7 @@ def _publish_forecast(
     more: Sequence[str] = (),
 ) -> DataFrame:
     """Publish a day's forecasts as points and quantiles, and return them side by side."""
-    fits, quantiles = materialize(fits), quantile_columns(settings)
+    fits, quantiles = materialize(fits), list(settings.quantiles)
     slots = fits.where(F.isnotnull("forecast")).withColumn("delivery_end", shift("delivery_start", SLOT))
     ids = [*_RUN_KEY, "area", "delivery_start", "delivery_end"]
     results = {
@@ -94,27 +95,29 @@ def price_forecast_external_model(
     target_day: date | None = None,
     settings: ForecastSettings = DEFAULTS,
     retention_days: int = RETENTION_DAYS,
+    spread_bands: bool = False,
 ) -> DataFrame:
     """Forecast each slot of the next market day with its own sparse autoregressive model, and publish the result.
 
-    The quantiles around it come from recent differences between the two auctions. An area with too few days for
-    those models gets the ridge forecast instead; `model` tells which it was.
+    The quantiles come from the models' validation errors or, with `spread_bands`, from recent differences between
+    the two auctions. An area with too few days gets the ridge forecast instead; `model` tells which it was.
     """
     day = target_day or market_day(as_of) + DAY
     inputs = materialize(price_forecast_inputs(spark, data_dir, target_day=day, settings=settings))
-    spreads = auction_spread_quantiles(spark, data_dir, target_day=day, settings=settings)
-    by_quantile = F.map_from_entries(F.collect_list(F.struct("quantile_pct", "band_offset")))
-    offsets = summarize(spreads, ["area"], offsets=by_quantile)
-    sparse = sparse_forecast(inputs, day, settings).withColumnRenamed("forecast", "sparse").join(offsets, "area")
-
-    chosen = {
-        name: F.coalesce(F.col("sparse") + F.col("offsets")[percent], name)
-        for name, percent in zip(quantile_columns(settings), settings.quantile_percents)
-    }
-    chosen["forecast"] = F.coalesce("sparse", "forecast")
+    sparse = sparse_forecast(inputs, day, settings)
+    if spread_bands:
+        spreads = auction_spread_quantiles(spark, data_dir, target_day=day, settings=settings)
+        sparse = with_spread_bands(sparse, spreads, settings)
+
+    slot, values = ["area", "delivery_start"], ["forecast", *settings.quantiles]
+    chosen = {name: F.coalesce(f"sparse.{name}", name) for name in values}
     chosen["model"] = F.when(F.isnotnull("sparse"), "sparse_autoregression").otherwise("ridge")
-    ridge = forecast_days(price_features(inputs), [day], settings)
-    fits = ridge.join(sparse, ["area", "delivery_start"], "left").withColumns(chosen).drop("sparse", "offsets")
+    fits = (
+        forecast_days(price_features(inputs), [day], settings)
+        .join(sparse.select(*slot, F.struct(*values).alias("sparse")), slot, "left")
+        .withColumns(chosen)
+        .drop("sparse")
+    )
     ledger = ForecastLedger(Warehouse(spark, warehouse), as_of, retention_days)
     return _publish_forecast(ledger, _of_run(fits, "sparse", day, as_of), "sparse", day, settings, more=["model"])
 

@@ -21,7 +21,7 @@ from gridframe.operators.ranking import latest_per_key, number_rows
 FILE_ORDER = ("file_id", "line_no")
 
 _BYTE_ORDER_MARK = "\ufeff"
-_HTML_PAGE = r"(?i)^(?:\xEF\xBB\xBF)?\s*<(?:!doctype\s+html|html)"
+_HTML_PAGE = r"(?is)^(?:\xEF\xBB\xBF)?(?:\s|<\?xml.*?\?>|<!--.*?-->)*+<(?:!doctype\s+)?html\b"
 _HTML_SNIFF_BYTES = 512
 _PACKAGE_PERIOD = r"^(\d{4})(?:_(\d\d)|(\d\d)\d\d)?(?!\d)"
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from tests.support import utc
 
 FETCHED_AT = utc("2024-11-03 12:00")
-ERROR_PAGE = "<!DOCTYPE html>\n<html><body><p>Busy</p></body></html>"
+ERROR_PAGE = "<!-- proxy -->\n<!DOCTYPE html>\n<html><body><p>Busy</p></body></html>"
 
 
 def archive(**members: str) -> bytes:

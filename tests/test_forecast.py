@@ -72,6 +72,15 @@ def test_sparse_model_beats_yesterdays_prices_on_the_held_out_day(spark, request
         (truth.price - guess).abs().mean() for guess in ([row["forecast"] for row in rows], truth.lag_1d)
     )
     assert error < 0.7 * naive_error
+    inside = truth.price.between([row["q10"] for row in rows], [row["q90"] for row in rows])
+    assert 0.6 < inside.sum() / truth.price.count() < 0.95
+
+
+def test_bands_can_come_from_the_auction_spread(spark, market):
+    forecast = jobs.price_forecast_external_model(spark, market, spread_bands=True).where("model != 'ridge'")
+    _, spreads = run_statement(market, "auction_spread_quantiles")
+    expected = [(area, offset) for area, percent, offset, _ in spreads if percent == 90 and area in ("AA", "Hub")]
+    assert_rows(forecast.groupBy("area").agg(F.avg(F.col("q90") - F.col("forecast"))), expected)
 
 
 def test_sparse_model_falls_back_to_ridge_and_never_sees_the_target_day(spark, market, tmp_path):
@@ -97,7 +106,7 @@ def test_sparse_model_finds_the_one_vector_that_matters():
     covariates = list(chance.normal(50, 20, (6, 50, 96)))
     prices = 2 * covariates[3] + 5
     labels = np.vstack([prices[:-1], np.full(96, np.nan)])
-    forecast = fit_sparse_autoregression(labels, np.nan_to_num(labels), covariates, np.arange(50) % 7, 56)
+    forecast, _ = fit_sparse_autoregression(labels, np.nan_to_num(labels), covariates, np.arange(50) % 7, 56)
     assert np.abs(forecast - prices[-1]).mean() < 1
 
 
