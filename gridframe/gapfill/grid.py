@@ -2,7 +2,7 @@
 
 Every filling method looks only a bounded distance around a slot. So a series is cut into tiles, each with a
 margin of that distance copied from its neighbours, and all further work happens within a tile. That takes one
-shuffle, and no task ever holds more than a tile of a series, however long or dense it is.
+shuffle, and no task ever holds more than a tile of a series, however long that series is.
 
 Tile rows carry these working columns:
 

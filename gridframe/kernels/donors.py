@@ -14,6 +14,8 @@ CONTEXT_SHARE, BOUNDARY_SHARE, SEASON_SHARE = 0.5, 0.3, 0.2
 
 # How many promising candidates are scored first, to set the bar for the rest.
 SHORTLIST = 48
+# Candidates are scored this many at a time, which keeps the temporary arrays small on any grid.
+BLOCK = 1024
 
 
 class DonorSearch(NamedTuple):
@@ -106,7 +108,7 @@ class DonorFinder:
         # the shortlist's best score even with perfect surroundings, so the winner is exact.
         bar = score(np.argpartition(cheap, -SHORTLIST)[-SHORTLIST:]).max() if len(starts) > SHORTLIST else 0
         contenders = np.flatnonzero(cheap + CONTEXT_SHARE >= bar - 2 * TIE)
-        scores = score(contenders)
+        scores = np.concatenate([score(contenders[at : at + BLOCK]) for at in range(0, len(contenders), BLOCK)])
         winners = starts[contenders[scores >= scores.max() - TIE]]
         return winners[np.argmin(np.abs(winners - start))]
 

@@ -10,21 +10,24 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# None of these changes a result; the library also runs on a session without them.
-RECOMMENDED_SETTINGS = {
+# None of these settings changes a result; the library also runs on a session without them.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plan fragments across feeds and batches; this keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for every Column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster's own configuration is silent.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Time filters reach Parquet statistics only with this timestamp encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Series compress to a few bytes a row, so even a small file or shuffle is worth splitting.
+    # Series compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Jobs repeat the same plan fragments across feeds and batches; this keeps them compiled.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every Column triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -33,9 +36,13 @@ T = TypeVar("T")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("gridframe").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session that suits the library. `settings` override all others."""
+    builder = SparkSession.builder.appName("gridframe").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_root(spark: SparkSession) -> str:
