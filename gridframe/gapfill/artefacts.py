@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.times import HOUR, MICROSECOND, SECOND, shift
 from gridframe.gapfill.gaps import slot_runs
-from gridframe.gapfill.grid import Grid
+from gridframe.gapfill.grid import Grid, along_tile
 from gridframe.operators.aggregates import summarize
 from gridframe.operators.joins import Lookup, interval_join
 from gridframe.session import materialize
@@ -23,8 +23,8 @@ WEAK_SCORE = 0.993
 
 def _scored_slots(grid: Grid, value: str, window: int) -> DataFrame:
     """Grid slots with `_score`, the squared correlation of position and value around them, and `_is_small`."""
-    half, keys = window // 2, grid.spec.keys
-    around = grid.along_tile.rowsBetween(-half, half)
+    half, keys = window // 2, ["_series"]
+    around = along_tile().rowsBetween(-half, half)
     peaks = Lookup(summarize(grid.slots(), keys, _peak=F.max(F.abs(value))), keys)
     peak = F.coalesce(F.nullifzero("_peak"), F.lit(1.0))
     highest = F.max(value).over(around)
@@ -35,8 +35,8 @@ def _scored_slots(grid: Grid, value: str, window: int) -> DataFrame:
     )
     # Slots too near an end of the series for a window of their own copy the nearest full one.
     from_start, to_end = F.col("_slot"), F.col("_last") - F.col("_slot")
-    copied = [F.when(from_start == half - k, F.lead("_fit", k).over(grid.along_tile)) for k in range(1, half + 1)]
-    copied += [F.when(to_end == half - k, F.lag("_fit", k).over(grid.along_tile)) for k in range(1, half + 1)]
+    copied = [F.when(from_start == half - k, F.lead("_fit", k).over(along_tile())) for k in range(1, half + 1)]
+    copied += [F.when(to_end == half - k, F.lag("_fit", k).over(along_tile())) for k in range(1, half + 1)]
     return (
         peaks.join(grid.tiles(2 * half).where(F.col("_last") >= 2 * half))
         .withColumn("_fit", fit)

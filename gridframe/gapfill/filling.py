@@ -44,7 +44,7 @@ def fill_grid(grid: Grid, settings: FillSettings) -> DataFrame:
     outcome = {name: F.coalesce(name, f"_fill_{name}") for name in spec.values}
     flags = {f"_filled_{name}": F.isnotnull(f"_fill_{name}") for name in spec.values}
     slots = _proposals(grid, settings).withColumns({**outcome, **flags, CREATED_ROW: F.col("_created")})
-    slots = slots.select(*grid.rows.columns, *flags, CREATED_ROW)
+    slots = grid.named(slots).select(*grid.rows.columns, *flags, CREATED_ROW)
 
     provenance = {FILLED_COLUMNS: _names_where({name: F.col(f"_filled_{name}") for name in spec.values})}
     if settings.detect_artefacts:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.times import SECOND, micros
-from gridframe.gapfill.grid import Grid, slots_later
+from gridframe.gapfill.grid import Grid, along_tile, slots_later
 from gridframe.operators.sequences import episodes, known, next_known, previous_known
 
 
@@ -50,7 +50,7 @@ def marked_tiles(grid: Grid, max_gap: int, margin_slots: int = 0, margin_time: t
     tiles = grid.tiles(max(max_gap, 0) + 1 + margin_slots, margin_time)
     tiles = tiles.withColumns({f"_known_{name}": known("_slot", name) for name in values})
     neighbours = {
-        f"_{side}_{name}": nearest(f"_known_{name}").over(grid.along_tile)
+        f"_{side}_{name}": nearest(f"_known_{name}").over(along_tile())
         for name in values
         for side, nearest in (("before", previous_known), ("after", next_known))
     }
@@ -60,8 +60,8 @@ def marked_tiles(grid: Grid, max_gap: int, margin_slots: int = 0, margin_time: t
 def slot_runs(grid: Grid, slots: DataFrame, **totals: Column) -> DataFrame:
     """The maximal runs among some core slots, with `run_start`, `run_end`, `slots`, `step_seconds` and `totals`."""
     from_origin = slots.withColumn("ts", slots_later(-F.col("_slot")))
-    runs = episodes(from_origin, [*grid.spec.keys, "ts", "_step"], "_slot", grid.tile_slots, **totals)
-    return runs.select(
+    runs = episodes(from_origin, ["_series", "ts", "_step"], "_slot", grid.tile_slots, **totals)
+    return grid.named(runs, time="first_slot").select(
         *grid.spec.keys,
         slots_later(F.col("first_slot")).alias("run_start"),
         slots_later(F.col("last_slot")).alias("run_end"),

@@ -6,6 +6,7 @@ shuffle, and no task ever holds more than a tile of a series, however long that
 
 Tile rows carry these working columns:
 
+- `_series`, a number that stands in for the keys, as it is far cheaper to shuffle and sort; `named` restores them;
 - `_tile`, and `_core`, which is false in the margin;
 - `_slot`, counted from the series' first time, and `_last`, the series' last slot;
 - `_step`, in microseconds; null for a series that is too short for a grid and only passes through;
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridframe.functions.columns import ColumnOrName
 from gridframe.functions.numbers import floor_div, nan_to_null, or_zero
 from gridframe.functions.times import SECOND, micros
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
@@ -33,9 +35,10 @@ from gridframe.operators.reshape import require_columns, union_all
 from gridframe.operators.sequences import infer_resolution
 from gridframe.session import materialize
 
+TILE = ("_series", "_tile")
 SLOTS_PER_TASK = 1_000_000
 
-_POSITION = ("_step", "_last", "_slot")
+_POSITION = ("_series", "_step", "_last", "_slot")
 
 
 @dataclass(frozen=True)
@@ -59,12 +62,8 @@ class Grid:
         step = F.col("step_seconds") if settings.step is None else F.lit(settings.step // SECOND).cast("long")
         extents = infer_resolution(rows, spec.keys)
         extents = extents.withColumn("step_seconds", F.when(F.col("source_rows") >= settings.min_rows, step))
-        return cls(spec, rows, Lookup(extents, spec.keys), settings.tile_slots)
-
-    @property
-    def along_tile(self) -> WindowSpec:
-        """The window over one tile in time order. It needs no further shuffle."""
-        return Window.partitionBy("_tile", *self.spec.keys).orderBy("_slot")
+        numbered = extents.withColumn("_series", F.monotonically_increasing_id())
+        return cls(spec, rows, Lookup(numbered, spec.keys), settings.tile_slots)
 
     def with_rows(self, rows: DataFrame) -> "Grid":
         """The same grids over other rows of the same series."""
@@ -72,11 +71,15 @@ class Grid:
 
     def slots(self) -> DataFrame:
         """The source rows that lie on their grid, with their position. Off-grid rows are dropped."""
-        return _positioned(self.extents.join(self.rows)).select(*self.rows.columns, *_POSITION)
+        return _positioned(self.extents.join(self.rows)).select(*self.rows.columns, *_POSITION).drop(*self.spec.keys)
+
+    def named(self, rows: DataFrame, time: str = "ts") -> DataFrame:
+        """Rows that come from `slots` or `tiles`, with the keys of their series."""
+        return self.extents.keyed_by("_series", self.spec.keys).join(rows, spread_by=[time])
 
     def tiles(self, margin_slots: int = 0, margin_time: timedelta = timedelta(0)) -> DataFrame:
         """One row per grid slot and tile, where tiles overlap by the given slots plus the given time."""
-        keys, slot, tile, last = self.spec.keys, F.col("_slot"), F.col("_tile"), F.col("_last")
+        slot, tile, last = F.col("_slot"), F.col("_tile"), F.col("_last")
         margin = margin_slots + or_zero(F.ceil(micros(margin_time) / F.col("_step")))
         # Tiles grow with their margin, so that margins never add more than half to the shuffle.
         width = F.greatest(F.lit(self.tile_slots), 4 * margin)
@@ -91,27 +94,21 @@ class Grid:
             _positioned(self.extents.rows.where(F.isnotnull("step_seconds")).withColumn("ts", F.col("first_ts")))
             .withColumn("_tile", F.explode(F.sequence(F.lit(0).cast("long"), floor_div(last, width))))
             .withColumns({"_slot": first_slot, "ts": slots_later(first_slot)})
-            .select(*keys, "ts", *_POSITION, "_tile", F.lit(True).alias("_created"))
+            .select("ts", *_POSITION, "_tile", F.lit(True).alias("_created"))
         )
-        rows = union_all([copies.withColumn("_created", F.lit(False)), openers]).repartition(self._tasks(), tile, *keys)
+        rows = union_all([copies.withColumn("_created", F.lit(False)), openers]).repartition(self._tasks(), *TILE)
 
         # Each row then brings along the blank slots up to the next one.
-        following = F.lead(slot).over(Window.partitionBy(tile, *keys).orderBy(slot, F.desc("_created")))
+        following = F.lead(slot).over(along_tile(slot, F.desc("_created")))
         blanks = F.when(F.isnull("_step"), 0).otherwise(F.coalesce(following - 1, last_slot) - slot)
         offset = F.col("_offset")
-        payload = {name: F.when(offset == 0, F.col(name)) for name in self.rows.columns if name not in (*keys, "ts")}
+        spread = {name: F.when(offset == 0, F.col(name)) for name in self.rows.drop(*self.spec.keys, "ts").columns}
+        spread |= {"ts": slots_later(offset), "_slot": slot + offset, "_created": F.col("_created") | (offset > 0)}
         return (
             rows.withColumn("_blanks", blanks)
             .where(F.col("_blanks") >= 0)
             .withColumn("_offset", F.explode(F.sequence(F.lit(0).cast("long"), "_blanks")))
-            .withColumns(
-                {
-                    **payload,
-                    "ts": slots_later(offset),
-                    "_slot": slot + offset,
-                    "_created": F.col("_created") | (offset > 0),
-                }
-            )
+            .withColumns(spread)
             .withColumn("_core", floor_div(slot, width) == tile)
             .drop("_blanks", "_offset")
         )
@@ -122,16 +119,22 @@ class Grid:
         total = self.extents.rows.agg(F.sum(or_zero(slots) + 1)).first()[0] or 0
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(total / SLOTS_PER_TASK))
 
-    def per_tile(self, tiles: DataFrame, compute: Callable[[Tile], dict[str, np.ndarray]], added: str) -> DataFrame:
-        """The core rows of `tiles` with the columns that `compute` derives from a tile, declared in `added`."""
-        schema = StructType([*tiles.schema, *StructType.fromDDL(added)]).toNullable()
-        arrow_schema = to_arrow_schema(schema)
 
-        def run(table):
-            tile = Tile(table)
-            return tile.result(compute(tile), arrow_schema)
+def along_tile(*order: ColumnOrName) -> WindowSpec:
+    """The window over one tile, by default in slot order. It needs no further shuffle."""
+    return Window.partitionBy(*TILE).orderBy(*(order or ["_slot"]))
+
+
+def per_tile(tiles: DataFrame, compute: Callable[[Tile], dict[str, np.ndarray]], added: str) -> DataFrame:
+    """The core rows of `tiles` with the columns that `compute` derives from a tile, declared in `added`."""
+    schema = StructType([*tiles.schema, *StructType.fromDDL(added)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(table):
+        tile = Tile(table)
+        return tile.result(compute(tile), arrow_schema)
 
-        return tiles.groupBy("_tile", *self.spec.keys).applyInArrow(run, schema)
+    return tiles.groupBy(*TILE).applyInArrow(run, schema)
 
 
 def _positioned(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """The ways to propose a value for a slot. All draw on observed values only, so fills never build on fills."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record
 from gridframe.functions.times import HOUR, WEEK, micros, period_number
 from gridframe.gapfill.gaps import Gap, marked_tiles
-from gridframe.gapfill.grid import Grid
+from gridframe.gapfill.grid import Grid, along_tile, per_tile
 from gridframe.gapfill.settings import FillSettings
 from gridframe.kernels.donors import DonorSearch, fill_from_donors
 from gridframe.operators.aggregates import summarize
@@ -25,7 +25,7 @@ def linear(gap: Gap) -> Column:
 def seasonal_slots(grid: Grid, settings: FillSettings) -> DataFrame:
     """Marked grid slots that also know what was observed exactly one period earlier."""
     back = -micros(settings.period)
-    period_ago = Window.partitionBy("_tile", *grid.spec.keys).orderBy(F.unix_micros("ts")).rangeBetween(back, back)
+    period_ago = along_tile(F.unix_micros("ts")).rangeBetween(back, back)
     tiles = marked_tiles(grid, settings.max_gap, margin_time=settings.period)
     return tiles.withColumns({f"_ago_{name}": F.max(name).over(period_ago) for name in grid.spec.values}).where("_core")
 
@@ -72,7 +72,7 @@ def donor_slots(grid: Grid, settings: FillSettings) -> DataFrame:
         return columns
 
     added = ", ".join(f"`_fill_{name}` double, `_offset_{name}` long" for name in values)
-    return grid.per_tile(tiles, search_tile, added)
+    return per_tile(tiles, search_tile, added)
 
 
 def with_profile_mean(slots: DataFrame, grid: Grid, value: str) -> DataFrame:
@@ -80,7 +80,7 @@ def with_profile_mean(slots: DataFrame, grid: Grid, value: str) -> DataFrame:
 
     The basis is `cell` given enough observations in that hour, else the whole `series`, else `zero`.
     """
-    keys = grid.spec.keys
+    keys = ["_series"]
     hour_of_week = F.pmod(period_number("ts", HOUR), F.lit(WEEK // HOUR))
     observed = grid.slots().withColumn("_cell", hour_of_week)
     cell = [*keys, "_cell"]

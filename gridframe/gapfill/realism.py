@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.text import key_label
-from gridframe.gapfill.grid import Grid
+from gridframe.gapfill.grid import Grid, per_tile
 from gridframe.kernels.detectability import TERMS, Polishing, polish_gaps, score_gaps
 
 CONTEXT_SLOTS = 48
@@ -22,12 +22,13 @@ def imputation_scores(filled: Grid, value: str, flag: str, max_gap: int, context
     Kolmogorov-Smirnov test (`ks`), its distribution.
     """
     names = (*TERMS, "score")
-    scored = filled.per_tile(
+    scored = per_tile(
         filled.tiles(context + max_gap),
         lambda tile: score_gaps(tile, tile.column(value), tile.column(flag), context),
         ", ".join(f"{name} double" for name in names),
     )
-    return scored.where(F.isnotnull("score")).select(*filled.spec.keys, F.col("ts").alias("gap_start"), *names)
+    gaps = filled.named(scored.where(F.isnotnull("score")))
+    return gaps.select(*filled.spec.keys, F.col("ts").alias("gap_start"), *names)
 
 
 def polish_fills(filled: Grid, value: str, flag: str, max_gap: int, how: Polishing = DEFAULT_POLISHING) -> DataFrame:
@@ -36,10 +37,10 @@ def polish_fills(filled: Grid, value: str, flag: str, max_gap: int, how: Polishi
     Returns all rows. Filled ones gain the `polished` value, the number of `passes`, and their gap's
     `score_before` and `score_after`, which is never the higher one.
     """
-    series = F.xxhash64(key_label(filled.spec.keys), F.lit(value))
-    polished = filled.per_tile(
-        filled.tiles(how.context + max_gap).withColumn("_series", series),
-        lambda tile: polish_gaps(tile, tile.column(value), tile.column(flag), int(tile.column("_series")[0]), how),
+    seed = F.xxhash64(key_label(filled.spec.keys), F.lit(value))
+    polished = per_tile(
+        filled.named(filled.tiles(how.context + max_gap)).withColumn("_seed", seed),
+        lambda tile: polish_gaps(tile, tile.column(value), tile.column(flag), int(tile.column("_seed")[0]), how),
         "polished double, passes int, score_before double, score_after double",
     )
     return polished.select(*filled.rows.columns, *POLISH_COLUMNS)

@@ -57,6 +57,12 @@ class Lookup:
         changed.rows = self.rows.withColumns(dict(columns))
         return changed
 
+    def keyed_by(self, key: str, columns: Sequence[str]) -> "Lookup":
+        """Some columns of the same lookup under another key."""
+        changed = copy(self)
+        changed.rows, changed.keys = self.rows.select(key, *columns), [key]
+        return changed
+
     def join(
         self,
         facts: DataFrame,

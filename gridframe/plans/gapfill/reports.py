@@ -26,6 +26,11 @@ def _output_grid(spark: SparkSession, data_dir: str, settings: FillSettings) ->
     return Grid.infer(Sources(spark, data_dir).current("area_generation").select(*OUTPUT.columns), OUTPUT, settings)
 
 
+def _donor_proposals(spark: SparkSession, data_dir: str, settings: FillSettings) -> DataFrame:
+    grid = _price_grid(spark, data_dir, settings)
+    return grid.named(methods.donor_slots(grid, settings).where("_open_price"))
+
+
 def _filled_prices(spark: SparkSession, data_dir: str, settings: FillSettings) -> Grid:
     grid = _price_grid(spark, data_dir, settings)
     return grid.with_rows(fill_grid(grid, settings).select(*PRICES.columns, was_filled("price").alias("filled")))
@@ -40,7 +45,7 @@ def gapfill_seasonal(spark: SparkSession, data_dir: str, *, settings: FillSettin
     """Fill short price gaps from the previous day, alone and blended with a straight line, side by side."""
     grid = _price_grid(spark, data_dir, settings, replace(PRICES, attributes=("currency",)))
     gap = Gap("price", settings.max_gap)
-    slots = methods.seasonal_slots(grid, settings).select(
+    slots = grid.named(methods.seasonal_slots(grid, settings)).select(
         *PRICES.keys,
         "ts",
         F.coalesce("price", F.when(gap.is_fillable, methods.previous_period(gap))).alias("previous_period"),
@@ -53,16 +58,14 @@ def gapfill_seasonal(spark: SparkSession, data_dir: str, *, settings: FillSettin
 
 def gapfill_donor_match(spark: SparkSession, data_dir: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Give each slot of a short price gap the price, and the time, of the most similar complete stretch."""
-    settings = settings.using("donor_match")
-    slots = methods.donor_slots(_price_grid(spark, data_dir, settings), settings).where("_open_price")
+    slots = _donor_proposals(spark, data_dir, settings.using("donor_match"))
     donor_ts = F.when(F.isnotnull("_offset_price"), slots_later(F.col("_offset_price")))
     return slots.select(*PRICES.keys, "ts", donor_ts.alias("donor_ts"), F.col("_fill_price").alias("price"))
 
 
 def gapfill_donor_refined(spark: SparkSession, data_dir: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Fill each short price gap with its best donor, adjusted to the gap's trend, scale and edges."""
-    settings = settings.using("donor_refined")
-    slots = methods.donor_slots(_price_grid(spark, data_dir, settings), settings).where("_open_price")
+    slots = _donor_proposals(spark, data_dir, settings.using("donor_refined"))
     return slots.select(*PRICES.keys, "ts", F.col("_fill_price").alias("price"))
 
 
@@ -88,7 +91,7 @@ def gapfill_profile_mean(spark: SparkSession, data_dir: str, *, settings: FillSe
     forecasts = load_of(Sources(spark, data_dir).current("area_load"), "day_ahead").select(*LOAD.columns)
     grid = Grid.infer(forecasts, LOAD, settings)
     slots = marked_tiles(grid, settings.max_gap).where(F.col("_core") & Gap("load_mw", settings.max_gap).is_fillable)
-    profiled = methods.with_profile_mean(slots, grid, "load_mw")
+    profiled = grid.named(methods.with_profile_mean(slots, grid, "load_mw"))
     return profiled.select(*LOAD.keys, "ts", F.col("_profile.mean").alias("load_mw"), "_profile.basis")
 
 
