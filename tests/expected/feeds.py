@@ -423,6 +423,22 @@ def capacity_factor_ingest(folder):
     return _flat(stored)
 
 
+def weather_api_ingest(folder):
+    stored = {}
+    for file, answer in sound(_files(folder), "weather_api", json.loads):
+        times = answer["hourly"].pop("time", [])
+        for variable, values in answer["hourly"].items():
+            unit = answer.get("hourly_units", {}).get(variable)
+            for ts, value in zip(map(instant, times), values if isinstance(values, list) else []):
+                if ts:
+                    stored[file["file_id"], variable, ts] = file["scope"], number(value), unit, file["fetched_at"]
+    found = []
+    for group in grouped(_flat(stored), lambda row: (row[3], row[1])).values():
+        latest = max(group, key=lambda row: (row[2], row[6], row[0]))
+        found += [(*row, row is latest) for row in group]
+    return found
+
+
 def climate_means_ingest(folder):
     stored = {}
     for file, text in sound(_files(folder), "climate_means"):

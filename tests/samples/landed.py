@@ -508,6 +508,24 @@ FEEDS = {
             lines("time,AA_ON,AA_OFF,AA", "2024-10-17 00:00:00,0.1,0.2,0.3", ",1,1,1", "2024-10-17 00:00:00,0.4,,0.6"),
         ),
     ],
+    "weather_api": [
+        download(
+            "a.json",
+            {
+                "hourly_units": {"time": "iso8601", "heat": "°C"},
+                "hourly": {
+                    "time": ["2024-11-03T12:00", "", "2024-11-03T13:00", "2024-11-03T12:00"],
+                    "heat": [1.5, 2, None, 4, 5],
+                    "wind": [6],
+                    "note": "not a list",
+                },
+            },
+            "point",
+        ),
+        download("b.json", {"hourly": {"time": ["2024-11-03T13:00"], "heat": [7], "wind": []}}, "point"),
+        download("c.json", {"hourly": {"heat": [8]}}, "point"),
+        download("d.json", {"hourly": {"time": [None, "2024-11-03T11:00"], "heat": [9, 10]}}),
+    ],
     "climate_means": [
         download(
             "a.txt",

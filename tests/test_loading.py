@@ -19,12 +19,14 @@ from gridframe.plans.ingest import (
     statistics,
 )
 from gridframe.plans.operations.export import series_export
+from gridframe.plans.registry import entry_points
 from gridframe.sources.delimited import Field, read_delimited
 from gridframe.sources.landed import accepted, land_folder, recent_packages
 from gridframe.sources.warehouse import read_table
 from tests.expected import feeds
 from tests.samples.landed import (
     FEEDS,
+    REGIONS,
     TRADE_HEADER,
     archive,
     broken_copies,
@@ -188,6 +190,31 @@ def test_balancing_keeps_raw_lines_latest_values_coverage_and_problems(spark, de
     )
 
 
+SIDE_TABLES = {
+    "agency_statistics_ingest": {
+        "agency_raw": ("line_no", [1, 1, 2, 3, 4]),
+        "agency_latest": ("value", [12345678.5, 1234, 0.5, -1]),
+    },
+    "capacity_factor_ingest": {"capacity_factors/wind_onshore": ("factor", [0.4])},
+    "climate_means_ingest": {"climate_coverage": ("last_ts", [date(2023, 2, 1)] * 3)},
+    "gas_flow_ingest": {"gas_flows/allocation": ("value", [9]), "gas_flows/other": ("value", [11])},
+    "gas_report_ingest": {"gas_report_raw": ("line_no", [1, 2, 3]), "gas_report_latest": ("value", [1.5, 1000.5])},
+    "grid_topology_regions": {"grid_nodes": ("region", ["A0", *[None] * 4]), "grid_links": ("to_region", ["A0"])},
+    "hydro_plants_ingest": {"hydro_plants_raw": ("year", [1799, 1800, 2024, 2025])},
+    "map_features_ingest": {"power_feature_counts": ("features", [1, 2])},
+    "market_api_ingest": {"api_load_forecasts": ("value", [1e7])},
+    "reserve_tender_ingest": {"reserve_tender_raw": ("line_no", [1, 1, 2, 3, 4, 5])},
+    "weather_api_ingest": {"weather_api_coverage": ("row_count", [3, 1, 1])},
+}
+
+
+@pytest.mark.parametrize("name", SIDE_TABLES)
+def test_tables_written_beside_the_main_result(spark, deliver, warehouse, stored, name):
+    entry_points()[name](spark, deliver({"map_regions": REGIONS}, **FEEDS), warehouse)
+    for table, (column, values) in SIDE_TABLES[name].items():
+        assert_rows(stored(table).select(column), [(value,) for value in values])
+
+
 def test_register_tables_gain_columns_and_report_repeated_keys(spark, deliver, warehouse, stored):
     registers.unit_registry_ingest(
         spark, deliver(unit_registry=[download("Solar_1.xml", shard("<Id>1</Id>"))]), warehouse
