@@ -5,12 +5,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.tasks import add_columns, unused_name
+from gridframe.llm.tasks import DOCUMENT, add_columns, unused_name
 from gridframe.llm.text import TextBlock, Tokens, bounds_of, covered, owners
 
 SPANS = "array<struct<start: int, end: int>>"
 
 
+def spans_by_document(rows: DataFrame, name: str) -> DataFrame:
+    """The `start` and `end` of each `DOCUMENT`'s rows as one ordered list."""
+    return rows.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
+
+
 def block_spans(block: TextBlock, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends, within the block, of each text's spans. A null list has none."""
     flat, shift = spans.flatten(), np.repeat(block.bounds[:-1], spans.value_lengths().fill_null(0))

@@ -37,6 +37,12 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """An operator's rows and texts with the input's columns only, even where the operator has columns of their name."""
+    hidden = [name if name in ("doc_id", "text") else unused_name() for name in docs.columns]
+    return operator(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
+
+
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of `facts`, which has at most one row per `DOCUMENT`; they are null for other documents."""
     names = {key: unused_name() for key in DOCUMENT}

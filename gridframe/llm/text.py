@@ -1,5 +1,6 @@
 """Words, lines and their hashes for a block of texts at once. All positions are offsets in UTF-8 bytes."""
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def digests(texts: Iterable[bytes]) -> list[bytes]:
+    """128 bits that stand for each text."""
+    return [hashlib.blake2b(text, digest_size=16).digest() for text in texts]
+
+
 def bounds_of(sizes) -> np.ndarray:
     """Where each of several consecutive parts begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -45,9 +45,13 @@ class Workspace:
             df.write.option("parquet.block.size", 2**24).parquet(path, compression="zstd")
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def remove(self) -> None:
+        """Delete the folder, and with it every table that `keep` has written."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.remove()

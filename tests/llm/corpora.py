@@ -54,3 +54,23 @@ ODD_ROWS = [
     (106, "x" * 70_000),
     (107, prose(107, 120_000)),
 ]
+
+
+def first_of_group(items: list, linked) -> list[int]:
+    """For each item, the lowest position that links connect it with. Every pair is tried."""
+    firsts = list(range(len(items)))
+    for later, item in enumerate(items):
+        met = {firsts[earlier] for earlier in range(later) if linked(items[earlier], item)} | {later}
+        firsts = [min(met) if first in met else first for first in firsts]
+    return firsts
+
+
+def shingle_set(text: str | None, width: int) -> set:
+    """The distinct runs of `width` words; all words as one run if there are fewer."""
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+
+def jaccard_at_least(percent: int):
+    """A test of two sets. Empty ones fail it."""
+    return lambda one, other: bool(one) and 100 * len(one & other) >= percent * len(one | other)
