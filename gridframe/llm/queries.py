@@ -1,17 +1,29 @@
 """Each corpus operator with its production settings, as a report over a folder of tables."""
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.llm.decontamination import find_contamination
+from gridframe.llm.line_dedup import dedup_lines
+from gridframe.llm.lm_scoring import score_documents
+from gridframe.llm.near_dedup import near_duplicate_groups
 from gridframe.llm.piece_model import PieceModel
 from gridframe.llm.pieces import round_trip
 from gridframe.llm.quality_classifier import fit_quality_model, score_quality
 from gridframe.llm.quality_rules import STATISTICS, apply_quality_rules, labelled_good
+from gridframe.llm.sharding import SHARD_BYTES, write_shards
+from gridframe.llm.substring_dedup import dedup_substrings
+from gridframe.llm.subwords import Subwords
+from gridframe.llm.warc import read_archive, write_archive
+from gridframe.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SUBWORD_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The pages table does not say when a page was fetched, and a WARC record must.
+UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,6 +36,11 @@ def piece_model(path: str | None = None) -> PieceModel:
     return PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def subwords(path: str | None = None) -> Subwords:
+    """The vocabulary in a file; by default `SUBWORD_RANKS` in the folder that `TOKENIZER_DIR` names."""
+    return Subwords(path or os.path.join(os.environ["TOKENIZER_DIR"], SUBWORD_RANKS))
+
+
 def held_out(folds: int) -> Column:
     """Whether `doc_id` lies in the one of `folds` folds that is never learnt from. A null id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
@@ -63,3 +80,44 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     model = fit_quality_model(docs, read(spark, data_dir, "labels").where(~held_out(3)))
     return score_quality(docs, model).select("doc_id", held_out(3).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None, captured_at: datetime = UNKNOWN_CAPTURE_TIME
+) -> DataFrame:
+    """Write the pages as WARC files, by default into a new scratch folder, and list the records read back."""
+    folder = folder or scratch_folder(spark, "warc")
+    write_archive(read(spark, data_dir, "pages"), folder, captured_at)
+    records = read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def sharded_documents(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Write the documents as shards, by default into a new scratch folder, and list where each one lies."""
+    stored = write_shards(read(spark, data_dir, "documents"), folder or scratch_folder(spark, "shards"), max_bytes)
+    return stored.select("doc_id", "shard", "depth", "n_bytes")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lowest id that it is connected with by 85% similar sets of three-word shingles."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), width=3, threshold=0.85)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that repeat earlier text, and what was cut from it."""
+    cleaned = dedup_substrings(read(spark, data_dir, "documents"))
+    changed = (F.col("n_removed") > 0).alias("has_duplicate")
+    return cleaned.select("doc_id", "n_words", "n_removed", changed, "removed_spans", "text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Per document, its log10 probability under an attention model and a unigram model. A fifth of the ids is held out."""
+    return score_documents(read(spark, data_dir, "documents"), held_out(5), subwords(ranks_path))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat or nearly repeat earlier ones, and what was cut from it."""
+    cleaned = dedup_lines(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", F.size("removed_spans").cast("long").alias("n_removed"), "removed_spans", "text")
