@@ -66,4 +66,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
                 return settle(edges.toDF("node", "component"))
             joined = edges.join(inner, "node", "left").join(inner.toDF("parent", "grandparent"), "parent", "left")
             hooked = F.when(F.col("lowest") < F.col("parent"), F.col("lowest")).otherwise(F.col("node"))
-            links = settle(joined.select(hooked.alias("node"), F.coalesce("grandparent", "parent").alias("parent")))
+            moved = joined.select(hooked.alias("node"), F.coalesce("grandparent", "parent").alias("parent"))
+            links = settle(moved.distinct())
