@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import inf
 from operator import add
 
 from pyspark.sql import Column
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.columns import ColumnOrName, as_column
 
 # Spark's own cast also takes "NaN", "Infinity", "1d" and hexadecimal, none of which is a measurement.
-DECIMAL_PATTERN = r"[+-]?(?:\d{1,200}(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})?"
+DECIMAL_PATTERN = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -26,7 +27,8 @@ def or_zero(value: ColumnOrName) -> Column:
 def number(text: ColumnOrName) -> Column:
     """A finite number written with a decimal point; null for any other text."""
     text = as_column(text)
-    return F.when(text.rlike(rf"^ *{DECIMAL_PATTERN} *\z"), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(rf"^ *{DECIMAL_PATTERN} *\z") & (F.abs(value) < inf), value)
 
 
 def comma_number(text: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import math
 import re
 import zipfile
 from datetime import UTC, date, datetime
@@ -57,7 +58,8 @@ def commented_table(text: str) -> list[dict[str, str]]:
 def number(value) -> float | None:
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return float(value)
-    return float(value) if isinstance(value, str) and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+) *", value) else None
+    is_decimal = isinstance(value, str) and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", value)
+    return float(value) if is_decimal and math.isfinite(float(value)) else None
 
 
 def comma_number(text: str | None) -> float | None:

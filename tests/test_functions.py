@@ -14,6 +14,10 @@ FROM_TEXT = {
         "1.5": 1.5,
         " -2 ": -2.0,
         "1.0E7": 1e7,
+        "1e-120": 1e-120,
+        "1.5E+003": 1500.0,
+        "1" + "0" * 250: 1e250,
+        "-1e309": None,
         "NaN": None,
         "Infinity": None,
         "1d": None,
@@ -127,7 +131,7 @@ def test_weather_indices_and_labels(spark):
     assert_rows(
         rows.select(*weather.weather_indices().values(), weather.weather_label(F.col("code"))),
         [
-            (8, 0, 0.5, 0.125, 0.29375, 8, "Fog"),
+            (8, 0, 0.5, 0.125, 0.29375, 8, "Fog without rime"),
             (0, 4, 0, 1, 0.55, 3, "Unknown"),
             (None, None, 1, None, None, None, None),
         ],
@@ -138,3 +142,10 @@ def test_weather_indices_and_labels(spark):
 def test_the_comparison_of_results_notices_differences(spark, expected):
     with pytest.raises(AssertionError):
         assert_rows(frame(spark, "key int, value double", [(1, 1.0)]), expected)
+
+
+def test_every_listed_weather_code_has_a_name_of_its_own(spark):
+    listed = [0, 1, 2, 3, 45, 48, 51, 53, 55, 56, 57, 61, 63, 65, 66, 67, 71, 73, 75, 77, 80, 81, 82, 85, 86, 95, 96, 99]
+    names = dict(tuples(spark.range(-1, 101).select("id", weather.weather_label(F.col("id")))))
+    assert [code for code, name in names.items() if name != "Unknown"] == listed
+    assert len({names[code] for code in listed} - {None, ""}) == len(listed)
