@@ -13,6 +13,8 @@ from gridframe.operators.joins import join_on, time_spine
 from gridframe.operators.ranking import latest_per_key
 from gridframe.operators.reshape import union_all
 
+IS_NEW = "_is_new"
+
 
 def upsert(
     stored: DataFrame,
@@ -43,6 +45,13 @@ def upsert(
     return union_all([stored, inserted])
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two keyed tables has, with `IS_NEW` true for those of the second. No maps allowed."""
+    both = union_all(rows.withColumn(IS_NEW, F.lit(is_new)) for rows, is_new in ((before, False), (after, True)))
+    sides = both.groupBy(*both.drop(IS_NEW).columns).agg(F.min(IS_NEW).alias(IS_NEW), F.max(IS_NEW).alias("_in_after"))
+    return sides.where(F.col(IS_NEW) == F.col("_in_after")).drop("_in_after")
+
+
 def instants(df: DataFrame, *aggregates: Column) -> tuple[datetime | None, ...]:
     """Evaluate timestamp aggregates over a whole table, as UTC datetimes that later filters can push down."""
     return tuple(map(from_micros, df.agg(*map(F.unix_micros, aggregates)).first()))

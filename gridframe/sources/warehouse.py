@@ -1,8 +1,9 @@
 """Written tables: partitioned Parquet folders that are kept current with Spark's dynamic partition overwrite.
 
-A write computes the new content of the partitions it touches, and Spark swaps them in once every task has
-succeeded. So a write whose computation fails leaves the table as it was, and untouched partitions are neither read
-nor written. The swap itself is not atomic, and a table has one writer at a time.
+A write replaces only the partitions in which a stored row changes or goes; rows for any other partition are added
+as new files. Spark commits each of those two steps once every task has succeeded, so a step whose computation fails
+leaves the table as it was, and repeating a stopped write completes it. The swap of folders itself is not atomic, and
+a table has one writer at a time.
 
 Spark leaves a partition alone unless it gets a row. One that lost all its rows therefore gets a single row
 with `is_placeholder` set, which `read_table` hides and other readers should filter out.
@@ -10,6 +11,7 @@ with `is_placeholder` set, which `read_table` hides and other readers should fil
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ PLACEHOLDER = "is_placeholder"
 
 # A date's partition is its number yyyymmdd divided by this.
 _PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
 # Semi-joins ("left_semi") or anti-joins ("left_anti") stored rows with whatever makes them obsolete.
 Matcher = Callable[[DataFrame, str], DataFrame]
@@ -38,7 +41,8 @@ class Table:
     """One written table, partitioned by the period of `by_time`, by a hash of `by_hash`, or not at all.
 
     Every write creates the table if it is missing, and all but `append` can be repeated with the same result. An
-    `evolving` table may gain columns from write to write.
+    `evolving` table may gain columns from write to write. `period` and `buckets` are the table's own layout. The
+    session settings of those names override it, for all tables or, followed by a dot and its `name`, for this one.
     """
 
     def __init__(
@@ -50,14 +54,20 @@ class Table:
         by_time: str | None = None,
         by_hash: str | None = None,
         evolving: bool = False,
+        period: str = "month",
+        buckets: int = 4,
+        name: str = "",
     ):
+        def setting(key: str, own: str) -> str:
+            return spark.conf.get(f"{key}.{name}", spark.conf.get(key, own))
+
         self.spark, self.path, self.keys = spark, path, list(keys)
         self._by_time, self._by_hash, self._evolving = by_time, by_hash, evolving
-        period = spark.conf.get(PERIOD_SETTING, "month")
+        period = setting(PERIOD_SETTING, period)
         if period not in _PERIOD_DIVISORS:
             raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(_PERIOD_DIVISORS)}")
         self._divisor = _PERIOD_DIVISORS[period]
-        self._buckets = int(spark.conf.get(BUCKETS_SETTING, "4")) if by_hash else 1
+        self._buckets = int(setting(BUCKETS_SETTING, str(buckets))) if by_hash else 1
         self._part = f"part_{period}" if by_time else f"part_of_{self._buckets}"
         self._written_schema: StructType | None = None
 
@@ -87,30 +97,45 @@ class Table:
         self, batch: DataFrame, *, update: Sequence[str] | None = None, newer_by: Sequence[str] | None = None
     ) -> None:
         """Merge a batch into the table on its keys; `merge.upsert` explains the options."""
+        batch = latest_per_key(batch, self.keys, newer_by) if newer_by else batch
         if not self.exists():
-            return self._overwrite(latest_per_key(batch, self.keys, newer_by) if newer_by else batch)
-        batch = materialize(batch)
+            return self._overwrite(batch)
+        batch, merged = materialize(batch), partial(merge.upsert, keys=self.keys, update=update, newer_by=newer_by)
+        if not self._layout_column:
+            return self._overwrite(merged(self.read(), batch))
+
         # A key can be stored in another partition than its new row only if the key does not decide the partition.
-        can_move = (self._by_time or self._by_hash) not in (None, *self.keys)
-        displaced = [join_on(self.read(), batch.select(*self.keys), self.keys, "left_semi")] if can_move else []
-        touched = self._partitions_of(batch, *displaced)
-        merged = merge.upsert(self._read_partitions(touched), batch, self.keys, update=update, newer_by=newer_by)
-        self._overwrite(merged, touched if can_move else set())
+        keys = batch.select(*self.keys)
+        holders = batch if self._layout_column in self.keys else join_on(self.read(), keys, self.keys, "left_semi")
+        held = self._partitions_of(holders) & self._partitions()
+        if not held:
+            return self.append(batch)
+        rivals = join_on(self._read_partitions(held), keys, self.keys, "left_semi")
+        changes = materialize(merge.differences(rivals, merged(rivals, batch)))
+        old, new = (changes.where(F.col(merge.IS_NEW) == is_new).drop(merge.IS_NEW) for is_new in (False, True))
+        self._apply(new, old, lambda stored, how: join_on(stored, old.select(*self.keys), self.keys, how))
 
     def replace_groups(self, batch: DataFrame, groups: DataFrame) -> None:
-        """Drop the stored rows that equal a row of `groups` in its columns, and add the batch."""
-        self.replace_matching(batch, lambda stored, how: join_on(stored, groups.distinct(), groups.columns, how))
+        """Drop the stored rows that equal a row of `groups` in its columns, and add the batch.
+
+        If those columns decide the partition, no other partition is read.
+        """
+        if not self.exists():
+            return self._overwrite(batch)
+
+        def match(stored: DataFrame, how: str) -> DataFrame:
+            return join_on(stored, groups.distinct(), groups.columns, how)
+
+        is_narrow = self._layout_column in groups.columns
+        searched = self._read_partitions(self._partitions_of(groups)) if is_narrow else self.read()
+        self._apply(materialize(batch), match(searched, "left_semi"), match)
 
-    def replace_matching(self, batch: DataFrame, *matchers: Matcher) -> None:
-        """Drop the stored rows that any matcher finds, and add the batch."""
+    def replace_matching(self, batch: DataFrame, *matchers: Matcher, since: datetime | None = None) -> None:
+        """Drop the stored rows that any matcher finds, and add the batch. Partitions before `since` are not searched."""
         if not self.exists():
             return self._overwrite(batch)
-        batch, stored = materialize(batch), self.read()
-        touched = self._partitions_of(batch, *[match(stored, "left_semi") for match in matchers])
-        kept = self._read_partitions(touched)
-        for match in matchers:
-            kept = match(kept, "left_anti")
-        self._overwrite(union_all([kept, batch]), touched)
+        searched = self._read_partitions(self._partitions_between(since, _END_OF_TIME)) if since else self.read()
+        self._apply(materialize(batch), union_all(match(searched, "left_semi") for match in matchers), *matchers)
 
     def replace_range(self, batch: DataFrame, start: datetime, end: datetime) -> None:
         """Make the batch's rows the table's content from `start` to `end`, both included."""
@@ -126,6 +151,22 @@ class Table:
             touched = self._partitions_of(self.read().where(condition))
             self._overwrite(self._read_partitions(touched).where(~condition.eqNullSafe(True)), touched)
 
+    @property
+    def _layout_column(self) -> str | None:
+        return self._by_time or self._by_hash
+
+    def _apply(self, added: DataFrame, dropped: DataFrame, *matchers: Matcher) -> None:
+        """Rewrite the partitions of the `dropped` rows, which the matchers find, and append to all others."""
+        rewritten, grown = self._partitions_by_frame(dropped, added)
+        is_rewritten = self._partition(added).isin(*rewritten)
+        if rewritten:
+            kept = self._read_partitions(rewritten)
+            for match in matchers:
+                kept = match(kept, "left_anti")
+            self._overwrite(union_all([kept, added.where(is_rewritten)]), rewritten)
+        if grown - rewritten:
+            self.append(added.where(~is_rewritten))
+
     def _is_between(self, start: datetime, end: datetime) -> Column:
         return F.col(self._by_time).between(start, end)
 
@@ -140,12 +181,14 @@ class Table:
         number = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
         return F.coalesce((number / self._divisor).cast("int"), F.lit(0))
 
-    def _partitions_of(self, *frames: DataFrame) -> set[int]:
-        """The partitions that the rows of some frames fall into."""
-        if not (self._by_time or self._by_hash):
-            return {0}
-        numbers = union_all(rows.select(self._partition(rows).alias("number")) for rows in frames)
-        return {row.number for row in numbers.distinct().collect()}
+    def _partitions_by_frame(self, *frames: DataFrame) -> list[set[int]]:
+        """The partitions that the rows of each frame fall into, from one Spark job."""
+        placed = (rows.select(F.lit(n), self._partition(rows)).toDF("n", "number") for n, rows in enumerate(frames))
+        found = union_all(placed).distinct().collect()
+        return [{row.number for row in found if row.n == n} for n in range(len(frames))]
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return self._partitions_by_frame(rows)[0]
 
     def _partitions(self) -> set[int]:
         """The partitions that exist."""
@@ -180,9 +223,9 @@ class Table:
         rows = rows.withColumns({PLACEHOLDER: F.lit(False), self._part: self._partition(rows)})
         if order:
             return rows.orderBy(self._part, *order)
-        if self._by_time or self._by_hash:
+        if self._layout_column:
             # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-            return rows.hint("rebalance", self._part).sortWithinPartitions(self._part, self._by_time or self._by_hash)
+            return rows.hint("rebalance", self._part).sortWithinPartitions(self._part, self._layout_column)
         return rows
 
     def _overwrite(self, rows: DataFrame, partitions: set[int] = frozenset(), order: Sequence[Column] = ()) -> None:
@@ -225,7 +268,7 @@ class Warehouse:
 
     def table(self, name: str, keys: Sequence[str] = (), **layout) -> Table:
         """A table of this warehouse; `layout` takes the options of `Table`."""
-        return Table(self.spark, self.path(name), keys, **layout)
+        return Table(self.spark, self.path(name), keys, name=name, **layout)
 
     def publish(self, name: str, rows: DataFrame, order: Sequence[Column] = (), **layout) -> DataFrame:
         """Replace a table by `rows` and read it back."""
