@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.numbers import floor_div, number, whole_number
 from gridframe.functions.text import trimmed
-from gridframe.functions.times import MINUTE, QUARTER_HOUR, micros, parse_instant, shift
-from gridframe.sources.containers import archive_members
+from gridframe.functions.times import MINUTE, QUARTER_HOUR, micros, parse_instant, parse_wall_clock, shift
+from gridframe.sources.containers import archive_members, check_archives
 from gridframe.sources.delimited import Dialect, Field, melt_cells, read_delimited
 from gridframe.sources.landed import last_lines, newest, reject, require
 
@@ -32,7 +32,7 @@ def read_meter_readings(files: DataFrame) -> DataFrame:
         "ts": Field("DateTime", parse_instant),
         "kwh": Field("kwh", number),
     }
-    return require(read_delimited(newest(archive_members(files)), fields), "meter", "ts")
+    return require(read_delimited(archive_members(newest(check_archives(files))), fields), "meter", "ts")
 
 
 def _profile_slot(header: Column) -> Column:
@@ -51,13 +51,19 @@ def profile_series(lines: DataFrame, origin: datetime = PROFILE_ORIGIN, step: ti
     return cells.select("profile_id", ts.alias("ts"), number("cell").alias("value"))
 
 
-def read_parking_sessions(files: DataFrame, ticket_classes: dict[str, str] = TICKET_CLASSES) -> DataFrame:
-    """Classified sessions with their duration. Incomplete lines and unknown cards are rejected."""
+def read_parking_sessions(
+    files: DataFrame, ticket_classes: dict[str, str] = TICKET_CLASSES, strip_offsets: bool = False
+) -> DataFrame:
+    """Classified sessions with their duration. Incomplete lines and unknown cards are rejected.
+
+    With `strip_offsets`, times are what the car park's clock showed, for sites whose offsets cannot be trusted.
+    """
+    parse_time = parse_wall_clock if strip_offsets else parse_instant
     fields = {
         "ticket_id": Field(0),
         "card": Field(1),
-        "entered_at": Field(2, parse_instant),
-        "left_at": Field(3, parse_instant),
+        "entered_at": Field(2, parse_time),
+        "left_at": Field(3, parse_time),
     }
     lines = require(read_delimited(newest(files), fields, Dialect(quote="'", fallback_separator=";")), *fields)
     sessions = lines.withColumns(

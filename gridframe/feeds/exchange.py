@@ -9,7 +9,7 @@ from gridframe.functions.text import non_empty
 from gridframe.functions.times import QUARTER_HOUR, from_wall_clock, parse_clock, parse_instant, shift, utc_date
 from gridframe.operators.ranking import latest_per_key
 from gridframe.operators.reshape import with_computed
-from gridframe.sources.containers import archive_members
+from gridframe.sources.containers import archive_members, check_archives
 from gridframe.sources.delimited import Dialect, Field, melt_cells, read_delimited
 from gridframe.sources.landed import FILE_ORDER, decode, newest, reject, require, text_lines
 
@@ -42,7 +42,7 @@ def with_publication_time(files: DataFrame) -> DataFrame:
 
 def read_trades(files: DataFrame) -> DataFrame:
     """The trade lines in the CSV members of zipped archives. Ids stay text, with their leading zeros."""
-    members = archive_members(files).where(F.isnull("member") | F.col("member").ilike("%.csv"))
+    members = archive_members(check_archives(files)).where(F.isnull("member") | F.col("member").ilike("%.csv"))
     fields = {
         "trade_id": Field("TradeId"),
         "side": Field("Side"),
@@ -59,6 +59,11 @@ def read_trades(files: DataFrame) -> DataFrame:
     return require(lines, *TRADE_KEY, *_DELIVERY, "executed_at")
 
 
+def winning_trades(lines: DataFrame) -> DataFrame:
+    """One line per trade side: from the last archive that has it, there the last member, and there the last line."""
+    return latest_per_key(lines, TRADE_KEY, ["file_id", "member_no", "line_no"])
+
+
 def read_statistics(files: DataFrame) -> DataFrame:
     """Trading statistics per delivery period; `price` is the weighted average and `volume` the bought one."""
     fields = {
@@ -126,7 +131,8 @@ def auction_quarters(days: DataFrame) -> DataFrame:
         "delivery_day",
         F.col("column.label").alias("time_label"),
         "value",
-        F.col("file_name").alias("source_file"),
+        "file_id",
+        "file_name",
         "published_at",
     )
 

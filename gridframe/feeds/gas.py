@@ -8,7 +8,7 @@ from gridframe.functions.text import fingerprint, first_non_empty, non_empty, so
 from gridframe.functions.times import parse_date, parse_instant
 from gridframe.operators.merge import RequestWindows
 from gridframe.operators.reshape import with_computed
-from gridframe.sources.containers import xml_records
+from gridframe.sources.containers import check_xml, xml_records
 from gridframe.sources.json_files import json_texts, read_json, unwrap_records
 from gridframe.sources.landed import explode_lines, require
 
@@ -91,7 +91,7 @@ def read_reports(files: DataFrame) -> DataFrame:
     """The records of XML reports as trimmed `fields`. The scope, up to its slash, names the record element."""
     tag = F.substring_index("scope", "/", 1)
     wanted = F.filter("records", lambda child: (child.tag == tag) & (F.size(child.fields) > 0))
-    records = explode_lines(xml_records(files), wanted, "_record")
+    records = explode_lines(xml_records(check_xml(files)), wanted, "_record")
     trimmed_fields = F.transform_values("_record.fields", lambda _, text: F.btrim(text, F.lit(" \t\r\n")))
     records = with_computed(records, fields=trimmed_fields)
     fields = F.col("fields")

@@ -12,7 +12,7 @@ from gridframe.functions.text import non_empty, sorted_json, trimmed
 from gridframe.functions.times import parse_date
 from gridframe.operators.joins import Lookup
 from gridframe.operators.reshape import with_computed
-from gridframe.sources.containers import xml_records
+from gridframe.sources.containers import check_xml, xml_records
 from gridframe.sources.delimited import Dialect, Field, read_delimited
 from gridframe.sources.json_files import read_json
 from gridframe.sources.landed import accepted, explode_lines, last_lines, newest, reject, require
@@ -34,13 +34,13 @@ FIRST_PLAUSIBLE_YEAR = 1800
 
 def read_registry_records(files: DataFrame) -> DataFrame:
     """The `fields` of each record in the newest XML shard of each name, whose prefix is its `table_name`."""
-    records = explode_lines(newest(xml_records(files)), F.col("records.fields"), "fields")
+    records = explode_lines(xml_records(newest(check_xml(files))), F.col("records.fields"), "fields")
     return records.withColumn("table_name", F.substring_index("file_name", "_", 1)).drop("records")
 
 
 def registry_columns(records: DataFrame) -> DataFrame:
-    """The distinct `table_name` and `field` pairs over all shards; the field is null for an empty shard."""
-    return records.select("table_name", F.explode_outer(F.map_keys("fields")).alias("field")).distinct()
+    """The `table_name` and name of every `field` of every record; the field is null for an empty shard."""
+    return records.select("table_name", F.explode_outer(F.map_keys("fields")).alias("field"))
 
 
 def key_registry_records(records: DataFrame) -> DataFrame:

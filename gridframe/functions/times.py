@@ -121,6 +121,11 @@ def from_wall_clock(
     )
 
 
+def local_midnight(day: ColumnOrName, zone: str = MARKET_ZONE) -> Column:
+    """The instant at which a local date begins."""
+    return from_wall_clock(utc_midnight(day), zone, skipped="forward")
+
+
 def parse_instant(text: ColumnOrName) -> Column:
     """An ISO date or time in any common layout; UTC unless it has an offset, null if unreadable."""
     text = F.trim(text)
@@ -134,6 +139,11 @@ def parse_instant(text: ColumnOrName) -> Column:
     return with_offset.try_cast("timestamp")
 
 
+def parse_wall_clock(text: ColumnOrName) -> Column:
+    """An ISO date or time as the wall clock that it shows, whatever offset follows it."""
+    return parse_instant(F.regexp_replace(F.trim(text), rf"^({_SECONDS}|{_MINUTES}){_OFFSET}\z", "$1"))
+
+
 def parse_period_start(text: ColumnOrName) -> Column:
     """The UTC start of a month, day or hour written `yyyy-MM`, `yyyy-MM-dd` or `yyyy-MM-ddTHH`."""
     text = F.trim(text)

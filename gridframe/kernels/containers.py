@@ -4,12 +4,13 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# Archives can expand a lot, so only this much input is opened before the results are handed on.
+# Archives can expand a lot, so rows are handed on whenever this much has been read or unpacked.
 CHUNK_BYTES = 4 * 1024 * 1024
 
 # What the standard library raises for damaged, encrypted or wrongly declared content.
@@ -26,19 +27,35 @@ _DAMAGE = (
 )
 
 
-def zip_members(content: bytes) -> list[dict]:
-    """The files in an archive, in order."""
+def is_zip(content: bytes) -> bool:
+    """Whether every member of an archive unpacks to its checksum. None is kept in memory."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for member in archive.infolist():
+                with archive.open(member) as stream:
+                    while stream.read(CHUNK_BYTES):
+                        pass
+    except _DAMAGE:
+        return False
+    return True
+
+
+def is_xml(content: bytes) -> bool:
+    """Whether a document is well-formed. No tree is built."""
+    try:
+        ElementTree.fromstring(content, ElementTree.XMLParser(target=object()))
+    except _DAMAGE:
+        return False
+    return True
+
+
+def zip_members(content: bytes) -> Iterator[dict]:
+    """The files in a sound archive, in order and one at a time."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         members = [member for member in archive.infolist() if not member.is_dir()]
-        return [
-            {
-                "member": member.filename,
-                "member_no": place,
-                "member_count": len(members),
-                "content": archive.read(member),
-            }
-            for place, member in enumerate(members, start=1)
-        ]
+        for place, member in enumerate(members, start=1):
+            described = {"member": member.filename, "member_no": place, "member_count": len(members)}
+            yield described | {"content": archive.read(member)}
 
 
 def xml_children(content: bytes) -> list[dict]:
@@ -55,22 +72,26 @@ def _local_name(element: ElementTree.Element) -> str:
 
 
 def open_batches(
-    opener: Callable[[bytes], list[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    opener: Callable[[bytes], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each file's columns for every row found in its content, and once if there is none."""
+    """Repeat each file's columns for every row found in its content, and once if there is none or it is null."""
+
+    def chunk(files: pa.RecordBatch, owners: list[int], found: list[dict]) -> pa.RecordBatch:
+        columns = files.take(owners).columns + pa.RecordBatch.from_pylist(found, schema).columns
+        return pa.RecordBatch.from_arrays(columns, names=files.schema.names + schema.names)
+
     for batch in batches:
         files = batch.drop_columns(["content"])
         owners, found, size = [], [], 0
         for index, cell in enumerate(batch["content"]):
             content = cell.as_py() or b""
-            try:
-                rows = opener(content) or [{}]
-            except _DAMAGE:
-                rows = [{"_unreadable": True}]
-            owners += [index] * len(rows)
-            found += rows
-            size += len(content)
-            if size >= CHUNK_BYTES or index == batch.num_rows - 1:
-                columns = files.take(owners).columns + pa.RecordBatch.from_pylist(found, schema).columns
-                yield pa.RecordBatch.from_arrays(columns, names=files.schema.names + schema.names)
-                owners, found, size = [], [], 0
+            rows, size = iter(opener(content) if content else ()), size + len(content)
+            for row in chain([next(rows, {})], rows):
+                owners.append(index)
+                found.append(row)
+                size += len(row.get("content", b""))
+                if size >= CHUNK_BYTES:
+                    yield chunk(files, owners, found)
+                    owners, found, size = [], [], 0
+        if found:
+            yield chunk(files, owners, found)

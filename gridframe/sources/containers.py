@@ -1,8 +1,12 @@
-"""ZIP archives and XML documents of unknown layout, which Spark cannot open by itself."""
+"""ZIP archives and XML documents of unknown layout, which Spark cannot open by itself.
 
-from collections.abc import Callable
+Checking a file is a step of its own, so that the newest sound one of a name can be chosen before any is unpacked.
+"""
+
+from collections.abc import Callable, Iterable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,28 +16,45 @@ from gridframe.kernels import containers
 from gridframe.sources.landed import flag, screen
 
 
-def _open_files(files: DataFrame, opener: Callable[[bytes], list[dict]], schema: str, problem: str) -> DataFrame:
-    """Replace each file's content by the rows that `opener` finds in it."""
-    files = screen(files)
-    found = StructType.fromDDL(f"{schema}, _unreadable boolean")
+def _checked(files: DataFrame, is_sound: Callable[[bytes], bool], problem: str) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def is_damaged(contents: pa.Array) -> pa.Array:
+        return pa.array([not is_sound(content.as_py() or b"") for content in contents], pa.bool_())
+
+    # Marked like this, the check is not repeated for every filter on `problem`.
+    return flag(screen(files), is_damaged.asNondeterministic()("content"), problem)
+
+
+def check_archives(files: DataFrame) -> DataFrame:
+    """Screen files, and flag those that are no whole ZIP archive."""
+    return _checked(files, containers.is_zip, "cut-off or invalid ZIP")
+
+
+def check_xml(files: DataFrame) -> DataFrame:
+    """Screen files, and flag those that are no well-formed XML."""
+    return _checked(files, containers.is_xml, "cut-off or invalid XML")
+
+
+def _open_files(checked: DataFrame, opener: Callable[[bytes], Iterable[dict]], schema: str) -> DataFrame:
+    """Replace each sound file's content by the rows that `opener` finds in it. A broken file keeps one row."""
+    files, found = checked.withColumn("content", F.when(F.isnull("problem"), F.col("content"))), StructType.fromDDL(schema)
     output = StructType([*files.drop("content").schema, *found])
-    opened = files.mapInArrow(partial(containers.open_batches, opener, to_arrow_schema(found)), output)
-    return flag(opened, F.col("_unreadable"), problem).drop("_unreadable")
+    return files.mapInArrow(partial(containers.open_batches, opener, to_arrow_schema(found)), output)
 
 
-def archive_members(files: DataFrame) -> DataFrame:
-    """One row per member of each ZIP archive, which the other readers can take like a landed file.
+def archive_members(checked: DataFrame) -> DataFrame:
+    """One row per member of each archive of `check_archives`, which the other readers can take like a landed file.
 
     Adds its name `member`, its place `member_no` from 1, and the archive's `member_count`.
     """
     schema = "member string, member_no int, member_count int, content binary"
-    return _open_files(files, containers.zip_members, schema, "cut-off or invalid ZIP")
+    return _open_files(checked, containers.zip_members, schema)
 
 
-def xml_records(files: DataFrame) -> DataFrame:
-    """One row per XML file with `records`: the `tag` and the map of `fields` of each child of its root.
+def xml_records(checked: DataFrame) -> DataFrame:
+    """One row per file of `check_xml` with `records`: the `tag` and the map of `fields` of each child of its root.
 
     Namespaces are ignored, fields keep their order, and the encoding comes from the document.
     """
     schema = "records array<struct<tag: string, fields: map<string, string>>>"
-    return _open_files(files, containers.xml_children, schema, "cut-off or invalid XML")
+    return _open_files(checked, containers.xml_children, schema)

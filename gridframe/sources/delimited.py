@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record
@@ -80,6 +80,30 @@ def read_delimited(
     return lines if describe else lines.drop("cells")
 
 
+def scan_delimited(spark: SparkSession, path: str, fields: Mapping[str, Field], dialect: Dialect = COMMAS) -> DataFrame:
+    """The `file_name` and declared fields of plain files that are too large to land as one row each.
+
+    Spark splits every file over many tasks. So no cell may hold a line break, and all files must have the same
+    header; one that has another fails the job.
+    """
+    if dialect.preamble_lines or dialect.fallback_separator:
+        raise ValueError("files with a preamble or an uncertain separator cannot be split; land them instead")
+    options = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.quote, "comment": dialect.comment}
+    lines = spark.read.csv(path, header=True, enforceSchema=False, encoding=dialect.encoding, **options)
+    if dialect.skip_empty_rows:
+        lines = lines.dropna(how="all")
+    headers = [header.strip().lower() for header in lines.columns]
+    columns = [F.col("_metadata.file_name")]
+    for name, field in fields.items():
+        wanted = field.header if isinstance(field.header, int) else field.header.lower()
+        place = next((place for place, header in enumerate(headers) if wanted in (place, header)), None)
+        if place is None and field.essential:
+            raise ValueError(f"{path} has no column {field.header}")
+        cell = F.lit(None).cast("string") if place is None else F.col(f"`{lines.columns[place].replace('`', '``')}`")
+        columns.append(field.parse(cell).alias(name))
+    return lines.select(*columns)
+
+
 def melt_cells(lines: DataFrame) -> DataFrame:
     """One row per line and described column, with `column_no`, the description `column` and the text `cell`."""
     pairs = lines.select("*", F.posexplode(F.arrays_zip("columns", "cells")).alias("column_no", "_pair"))

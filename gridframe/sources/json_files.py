@@ -38,11 +38,15 @@ def read_json(files: DataFrame, schema: str) -> DataFrame:
     return with_computed(json_texts(files), document=F.when(F.isnull("problem"), F.from_json("text", schema)))
 
 
-def read_json_lines(files: DataFrame, schema: str) -> DataFrame:
-    """Parsed rows with one `record` per line. A file with a line that is not JSON is broken as a whole."""
+def json_line_texts(files: DataFrame) -> DataFrame:
+    """One row per file with its `_lines`. A file with a line that is not JSON is flagged as broken as a whole."""
     lines = F.regexp_extract_all("text", F.lit(r"\S[^\r\n]*"), 0)
-    files = _flag_invalid(decode(files).withColumn("_lines", lines), F.forall("_lines", is_json))
-    parsed = explode_lines(files, F.col("_lines"), "_line")
+    return _flag_invalid(decode(files).withColumn("_lines", lines), F.forall("_lines", is_json))
+
+
+def read_json_lines(files: DataFrame, schema: str) -> DataFrame:
+    """Parsed rows with one `record` per line of each sound file."""
+    parsed = explode_lines(json_line_texts(files), F.col("_lines"), "_line")
     return with_computed(parsed, record=F.from_json("_line", schema)).drop("_lines", "_line")
 
 

@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.text import first_non_empty, non_empty
-from gridframe.functions.times import market_day
+from gridframe.functions.times import DAY, local_midnight, market_day, shift
 from gridframe.operators.ranking import latest_per_key, number_rows
 
 FILE_ORDER = ("file_id", "line_no")
 
 _BYTE_ORDER_MARK = "\ufeff"
 _HTML_PAGE = r"(?is)^(?:\xEF\xBB\xBF)?(?:\s|<\?xml.*?\?>|<!--.*?-->)*+<(?:!doctype\s+)?html\b"
-_HTML_SNIFF_BYTES = 512
+# The bytes that such a page can begin with. Other files need not be decoded to rule it out.
+_HTML_OPENERS = [bytes([byte]) for byte in b"<\xef \t\n\v\f\r"]
 _PACKAGE_PERIOD = r"^(\d{4})(?:_(\d\d)|(\d\d)\d\d)?(?!\d)"
 
 # Windows-1252 is Latin-1 with printable characters in place of these control codes.
@@ -65,9 +66,9 @@ def screen(files: DataFrame) -> DataFrame:
     """Flag downloads that are empty or hold an error page. Files that were screened already pass through."""
     if "problem" in files.columns:
         return files
-    opening = F.decode(F.substring("content", 1, _HTML_SNIFF_BYTES), "ISO-8859-1")
+    is_page = F.substring("content", 1, 1).isin(_HTML_OPENERS) & F.decode("content", "ISO-8859-1").rlike(_HTML_PAGE)
     is_empty = F.isnull("content") | (F.length("content") == 0)
-    problem = F.when(is_empty, "empty file").when(opening.rlike(_HTML_PAGE), "HTML error page")
+    problem = F.when(is_empty, "empty file").when(is_page, "HTML error page")
     return files.withColumn("problem", problem)
 
 
@@ -144,3 +145,15 @@ def packages_between(files: DataFrame, first: date, last: date) -> DataFrame:
     if low > high:
         raise ValueError("the first period lies after the last")
     return files.where(package_month().between(low, high))
+
+
+def with_named_period(files: DataFrame) -> DataFrame:
+    """Add the `period_start` and `period_end` that a name holds anywhere; null if it holds none.
+
+    That is the 24 hours from the market midnight of its first `20YYMMDD`, if that is a date. A name without eight
+    such digits stands for the market year of its first `20YY`.
+    """
+    day, year = (non_empty(F.regexp_extract("file_name", rf"20\d{{{digits}}}", 0)) for digits in (6, 2))
+    first_day = F.regexp_replace(F.coalesce(day, F.concat(year, F.lit("0101"))), r"(....)(..)", "$1-$2-").try_cast("date")
+    end = F.when(day.isNull(), local_midnight(F.add_months(first_day, 12))).otherwise(shift("period_start", DAY))
+    return files.withColumn("period_start", local_midnight(first_day)).withColumn("period_end", end)
