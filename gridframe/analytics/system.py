@@ -43,7 +43,7 @@ from gridframe.operators.aggregates import (
 )
 from gridframe.operators.joins import align_series
 from gridframe.operators.ranking import top_k
-from gridframe.operators.reshape import collect_names, stack_metrics, union_all
+from gridframe.operators.reshape import column_names, stack_metrics, union_all
 
 AREA_SLOT = ("area", "ts")
 TYPED_AREA = ("area", "area_type")
@@ -60,9 +60,12 @@ def net_generation(generation: DataFrame) -> DataFrame:
 
 
 def net_generation_by_column(net: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Net generation with one column `<technology>_mw` per technology."""
-    names = sorted(name for (name,) in collect_names(net.select("column_name")))
+    """Net generation with one column `<technology>_mw` per technology; any too many are listed in `other_fields`."""
+    names, has_more = column_names(net.select(F.lit("net"), "column_name")).get("net", ([], False))
     columns = {f"{name}_mw": sum_where(F.col("column_name") == name, "net_mw") for name in names}
+    if has_more:
+        other = F.when(~F.col("column_name").isin(names), F.struct("column_name", "net_mw"))
+        columns["other_fields"] = F.sort_array(F.collect_list(other))
     return summarize(net, keys, **columns) if columns else net.select(*keys)
 
 

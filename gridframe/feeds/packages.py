@@ -1,6 +1,7 @@
 """Tab-separated bulk packages of the transmission operators, in which every line has an update time."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,65 +21,105 @@ _BORDER = {"out_area": Field("OutAreaDisplayName"), "in_area": Field("InAreaDisp
 _UPDATE = {"updated_at": Field("UpdateTime(UTC)", parse_instant)}
 
 
-def read_load(files: DataFrame) -> DataFrame:
-    """Actual load lines of the `.csv` packages. Lines without a whole key or an update time are rejected."""
-    fields = {**_TIME, "resolution": Field("ResolutionCode"), **_AREA, "load_mw": Field("TotalLoad[MW]", number)}
-    lines = read_delimited(files.where(F.col("file_name").ilike("%.csv")), {**fields, **_UPDATE}, TABS)
-    return require(lines, *LOAD_KEY, "updated_at")
-
-
-def winning_load(lines: DataFrame) -> DataFrame:
-    """One load line per key: from the last package that has it, and there the latest update."""
-    return latest_per_key(lines, LOAD_KEY, ["file_id", "updated_at", "line_no"])
-
-
-def _current_lines(
-    files: DataFrame, keys: Mapping[str, Field], values: Mapping[str, Field], required: Sequence[str] = ()
-) -> DataFrame:
-    """Per key the line with the latest update, then from the last file, then the last line."""
-    lines = read_delimited(files, {**keys, **values, **_UPDATE}, TABS)
-    lines = accepted(require(lines, *required) if required else lines)
-    return latest_per_key(lines, list(keys), ["updated_at", "file_id", "line_no"]).select(*keys, *values, "updated_at")
+@dataclass(frozen=True)
+class PackageFeed:
+    """A feed's business key, its other columns, and those without which a line is rejected.
+
+    The files of a `monthly` feed each hold the period in their name. The others are snapshots, which always count.
+    """
+
+    keys: Mapping[str, Field]
+    values: Mapping[str, Field]
+    required: Sequence[str]
+    monthly: bool = False
+
+    @property
+    def columns(self) -> list[str]:
+        """The key, the values and the update time."""
+        return [*self.keys, *self.values, *_UPDATE]
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The parsed rows of any files."""
+        lines = read_delimited(files, {**self.keys, **self.values, **_UPDATE}, TABS)
+        return require(lines, *self.required) if self.required else lines
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """The parsed rows of the `.csv` packages."""
+        return self.lines(files.where(F.col("file_name").ilike("%.csv")))
+
+    def winners(self, lines: DataFrame) -> DataFrame:
+        """One line per key: from the last package that has it, and there the latest update."""
+        return latest_per_key(lines, list(self.keys), ["file_id", "updated_at", "line_no"])
+
+    def current(self, files: DataFrame, **renames: str) -> DataFrame:
+        """Per key the line with the latest update, then from the last file, then the last line."""
+        latest = latest_per_key(accepted(self.lines(files)), list(self.keys), ["updated_at", "file_id", "line_no"])
+        return latest.select(*self.columns).withColumnsRenamed(renames)
+
+
+LOAD = PackageFeed(
+    {**_TIME, "resolution": Field("ResolutionCode"), **_AREA},
+    {"load_mw": Field("TotalLoad[MW]", number)},
+    required=(*LOAD_KEY, "updated_at"),
+    monthly=True,
+)
+INSTALLED_CAPACITY = PackageFeed(
+    {**_YEAR, **_AREA, "production_type": Field("ProductionType")},
+    {"mw": Field("AggregatedInstalledCapacity[MW]", number)},
+    required=["year"],
+)
+FORECAST_MARGIN = PackageFeed({**_YEAR, **_AREA}, {"mw": Field("ForecastMargin[MW]", number)}, required=["year"])
+GRID_PROJECTS = PackageFeed(
+    {
+        **_TIME,
+        **_BORDER,
+        "project_type": Field("ProjectType"),
+        "asset_code": Field("AssetCode"),
+        "estimated_completion_date": Field("EstimatedCompletionDate"),
+    },
+    {"asset_name": Field("AssetName"), "mw": Field("NewNTC[MW]", number), "status": Field("Status")},
+    required=["ts"],
+)
+CAPACITY_USE = PackageFeed(
+    {
+        **_TIME,
+        "instance_code": Field("InstanceCode"),
+        "resolution": Field("ResolutionCode"),
+        "contract_type": Field("ContractType"),
+        "category": Field("Category"),
+        "sequence": Field("Sequence"),
+        **_BORDER,
+    },
+    {
+        "mw": Field("AllocatedCapacity[MW]", number),
+        "requested_mw": Field("RequestedCapacity[MW]", number),
+        "capacity_price": Field("CapacityPrice[Currency/MWh]", number),
+    },
+    required=["ts"],
+    monthly=True,
+)
 
 
 def installed_capacity(files: DataFrame) -> DataFrame:
     """The current installed capacity per year, area, area type and technology."""
-    keys = {**_YEAR, **_AREA, "technology": Field("ProductionType")}
-    return _current_lines(files, keys, {"installed_mw": Field("AggregatedInstalledCapacity[MW]", number)}, ["year"])
+    return INSTALLED_CAPACITY.current(files, production_type="technology", mw="installed_mw")
 
 
 def forecast_margins(files: DataFrame) -> DataFrame:
     """The current year-ahead adequacy margin per year, area and area type."""
-    return _current_lines(files, {**_YEAR, **_AREA}, {"margin_mw": Field("ForecastMargin[MW]", number)}, ["year"])
+    return FORECAST_MARGIN.current(files, mw="margin_mw")
 
 
 def grid_projects(files: DataFrame) -> DataFrame:
-    """The current revision of each grid expansion or dismantling project."""
-    keys = {
-        **_TIME,
-        **_BORDER,
-        "project_type": Field("ProjectType"),
-        "asset": Field("AssetCode"),
-        "completion_date": Field("EstimatedCompletionDate", parse_date),
-    }
-    values = {"name": Field("AssetName"), "new_capacity_mw": Field("NewNTC[MW]", number), "status": Field("Status")}
-    return _current_lines(files, keys, values)
+    """The current revision of each grid expansion or dismantling project, also of those without a time."""
+    keys = {**GRID_PROJECTS.keys, "estimated_completion_date": Field("EstimatedCompletionDate", parse_date)}
+    return replace(GRID_PROJECTS, keys=keys, required=()).current(
+        files, asset_code="asset", estimated_completion_date="completion_date", asset_name="name", mw="new_capacity_mw"
+    )
 
 
 def capacity_allocations(files: DataFrame) -> DataFrame:
     """The current result of each transfer capacity auction, per period and border direction."""
-    keys = {
-        **_TIME,
-        "instance": Field("InstanceCode"),
-        "resolution": Field("ResolutionCode"),
-        "contract": Field("ContractType"),
-        "category": Field("Category"),
-        "sequence": Field("Sequence"),
-        **_BORDER,
-    }
-    values = {
-        "allocated_mw": Field("AllocatedCapacity[MW]", number),
-        "requested_mw": Field("RequestedCapacity[MW]", number),
-        "price": Field("CapacityPrice[Currency/MWh]", number),
-    }
-    return _current_lines(files, keys, values, ["ts"])
+    return CAPACITY_USE.current(
+        files, instance_code="instance", contract_type="contract", mw="allocated_mw", capacity_price="price"
+    )

@@ -4,13 +4,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridframe.functions.columns import ColumnOrName, record, rows_of
 from gridframe.functions.numbers import loose_number, nan_to_null
 
+# Spark plans slowly beyond this many columns, so further names stay in one map column. No value is lost.
+MAX_COLUMNS = 2_000
+
 
 def require_columns(df: DataFrame, columns: Iterable[str], table: str = "the input") -> None:
     """Fail before any work is done if a table lacks one of the columns."""
@@ -106,14 +109,14 @@ def extract_measures(records: DataFrame, reserved: Sequence[str]) -> DataFrame:
     )
 
 
-def widen(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Replace the map `fields` by one column per name.
+def widen(df: DataFrame, names: Sequence[str], has_more: bool = False) -> DataFrame:
+    """Replace the map `fields` by one column per name and, if it `has_more`, the map `other_fields`.
 
     Spark ignores case in column names, so names that differ only in case share a column, and a name that is
     already taken gets the prefix `field_`.
     """
     kept = [column for column in df.columns if column != "fields"]
-    taken = {column.lower() for column in kept}
+    taken = {column.lower() for column in kept} | {"other_fields"}
     spellings: dict[str, list[str]] = {}
     for name in sorted(names):
         spellings.setdefault(name.lower(), []).append(name)
@@ -122,12 +125,16 @@ def widen(df: DataFrame, names: Iterable[str]) -> DataFrame:
         F.coalesce(*[fields[name] for name in group]).alias(f"field_{group[0]}" if folded in taken else group[0])
         for folded, group in spellings.items()
     ]
+    if has_more:
+        columns.append(F.map_filter(fields, lambda name, _: ~name.isin(*names)).alias("other_fields"))
     return df.select(*kept, *columns)
 
 
-def collect_names(names: DataFrame, limit: int = 10_000) -> list[tuple]:
-    """The distinct rows of a list of table or column names. More than `limit` cannot be a schema: an error."""
-    rows = names.distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values of {', '.join(names.columns)}; keep them in long form")
-    return [tuple(row) for row in rows]
+def column_names(uses: DataFrame) -> dict[str, tuple[list[str], bool]]:
+    """For rows of a table name and a field name: each table's most used names, and whether it has more than fit."""
+    counted = uses.toDF("owner", "name").groupBy("owner", "name").count()
+    place = F.row_number().over(Window.partitionBy("owner").orderBy(F.isnull("name"), F.desc("count"), "name"))
+    ranked = counted.withColumn("place", place).where(F.col("place") <= MAX_COLUMNS + 1)
+    chosen = F.collect_list(F.when(F.col("place") <= MAX_COLUMNS, F.col("name")))
+    tables = ranked.groupBy("owner").agg(F.sort_array(chosen), F.count("name") > MAX_COLUMNS)
+    return {owner: (names, has_more) for owner, names, has_more in tables.collect()}

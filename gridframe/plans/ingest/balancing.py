@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridframe.feeds import balancing
 from gridframe.functions.times import MICROSECOND, shift
 from gridframe.operators.merge import RequestWindows
-from gridframe.plans.ingest.steps import intake, publish_coverage, publish_latest, replace_windows
+from gridframe.plans.ingest.steps import intake_new, publish_coverage, publish_latest, replace_windows
 from gridframe.session import concurrently, meanwhile
 from gridframe.sources.landed import accepted, sound_files
 from gridframe.sources.tables import Sources
@@ -29,7 +29,7 @@ def balancing_values_ingest(spark: SparkSession, data_dir: str, warehouse: str |
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("balancing_values", by_time="ts_from")
     with (
-        intake(store, "balancing", balancing.read_balancing(sources.landed("balancing"))) as parsed,
+        intake_new(sources, store, "balancing", balancing.read_balancing) as parsed,
         meanwhile(spark, lambda: _keep_raw_lines(store, "balancing_raw", parsed, per="file_id")),
     ):
         downloads = sound_files(parsed, "file_id", "scope", "window_start", "window_end").withColumns(
@@ -54,7 +54,7 @@ def reserve_tender_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("reserve_tender_values", by_time="delivery_date")
     with (
-        intake(store, "reserve_tenders", balancing.read_tenders(sources.landed("reserve_tenders"))) as parsed,
+        intake_new(sources, store, "reserve_tenders", balancing.read_tenders) as parsed,
         meanwhile(spark, lambda: _keep_raw_lines(store, "reserve_tender_raw", parsed, per="file_name")),
     ):
         table.replace_groups(balancing.tender_measures(accepted(parsed)), sound_files(parsed, "file_name"))
@@ -65,7 +65,7 @@ def grid_frequency_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     """Append zipped per-second readings to `grid_frequency`. A file that lands again replaces its rows."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("grid_frequency", by_time="ts")
-    with intake(store, "grid_frequency", balancing.read_frequency(sources.landed("grid_frequency"))) as parsed:
+    with intake_new(sources, store, "grid_frequency", balancing.read_frequency) as parsed:
         readings = accepted(parsed).select("station", "ts", "frequency_hz", "file_name")
         table.replace_groups(readings, sound_files(parsed, "file_name"))
     return table.read().drop("file_name")

@@ -1,20 +1,24 @@
-"""Three ways to bring bulk packages into the actual load table.
+"""Bringing bulk packages into keyed tables: three ways for actual load, and one refresh for the other feeds.
 
 The warehouse table `actual_load` starts from the current actual rows of `area_load`, if there is one.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridframe.defaults import AS_OF
-from gridframe.feeds.packages import LOAD_KEY, read_load, winning_load
+from gridframe.feeds import packages
+from gridframe.feeds.packages import LOAD, LOAD_KEY
 from gridframe.operators import merge
 from gridframe.operators.merge import HighWaterMarks
-from gridframe.operators.reshape import select_series
+from gridframe.operators.reshape import conform, select_series, union_all
 from gridframe.plans.ingest.steps import intake
-from gridframe.session import materialize
+from gridframe.session import concurrently, materialize
 from gridframe.sources.landed import accepted, packages_between, recent_packages
 from gridframe.sources.tables import Sources, current_rows
 from gridframe.sources.warehouse import Warehouse
@@ -22,13 +26,25 @@ from gridframe.sources.warehouse import Warehouse
 FEED = "load_package"
 LOAD_COLUMNS = (*LOAD_KEY, "load_mw", "updated_at")
 
+OTHER_FEEDS = {
+    "installed_capacity": packages.INSTALLED_CAPACITY,
+    "forecast_margin": packages.FORECAST_MARGIN,
+    "grid_projects": packages.GRID_PROJECTS,
+    "capacity_use": packages.CAPACITY_USE,
+}
+_OTHER_FEEDS_SIDE_BY_SIDE = """
+    feed string, year int, ts timestamp, area string, area_type string, production_type string, out_area string,
+    in_area string, project_type string, asset_code string, estimated_completion_date string, instance_code string,
+    resolution string, contract_type string, category string, sequence string, asset_name string, status string,
+    mw double, requested_mw double, capacity_price double, updated_at timestamp, file_id long"""
+
 
 class LoadTable:
     """The stored actual load. `file_id` names the package that last wrote a row."""
 
     def __init__(self, sources: Sources, store: Warehouse):
         self._sources = sources
-        self._table = store.table("actual_load", LOAD_KEY, by_time="ts")
+        self._table = store.table("actual_load", LOAD_KEY, by_time="ts", period="day")
 
     def _history(self) -> DataFrame:
         has_history = self._sources.has("area_load")
@@ -55,8 +71,8 @@ class LoadTable:
 def refresh_from_packages(sources: Sources, store: Warehouse, as_of: datetime, months: int) -> DataFrame:
     """Upsert every line of the recent packages, and return the refreshed table."""
     table = LoadTable(sources, store)
-    with intake(store, FEED, read_load(recent_packages(sources.landed(FEED), as_of, months))) as parsed:
-        table.upsert(winning_load(accepted(parsed)))
+    with intake(store, FEED, LOAD.read(recent_packages(sources.landed(FEED), as_of, months))) as parsed:
+        table.upsert(LOAD.winners(accepted(parsed)))
     return table.read()
 
 
@@ -71,6 +87,36 @@ def bulk_package_refresh(
     return refresh_from_packages(Sources(spark, data_dir), Warehouse(spark, warehouse), as_of, months)
 
 
+def bulk_feed_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    feeds: Sequence[str] = tuple(OTHER_FEEDS),
+    as_of: datetime = AS_OF,
+    months: int = 3,
+) -> DataFrame:
+    """Upsert the packages of capacity, margins, projects and capacity use into `packages/<feed>`, and return them all.
+
+    Of a monthly feed only the packages of the last `months` count. As with load, a package line overwrites the
+    stored row even if it looks older.
+    """
+    if not feeds or set(feeds) - set(OTHER_FEEDS):
+        raise ValueError(f"feeds must be some of {', '.join(OTHER_FEEDS)}, not {list(feeds)}")
+    sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
+
+    def refresh(name: str) -> DataFrame:
+        feed, files = OTHER_FEEDS[name], sources.landed(name)
+        recent = recent_packages(files, as_of, months)
+        table = store.table(f"packages/{name}", feed.keys, by_time="ts" if feed.monthly else None)
+        with intake(store, name, feed.read(recent if feed.monthly else files)) as parsed:
+            table.upsert(feed.winners(accepted(parsed)).select(*feed.columns, "file_id"))
+        return table.read().withColumn("feed", F.lit(name))
+
+    tables = concurrently(spark, [partial(refresh, name) for name in dict.fromkeys(feeds)])
+    return conform(union_all(tables), StructType.fromDDL(_OTHER_FEEDS_SIDE_BY_SIDE))
+
+
 def bulk_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load only the lines published after the table's high-water mark, and return those changes.
 
@@ -78,8 +124,8 @@ def bulk_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | N
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = LoadTable(sources, store)
-    with intake(store, FEED, read_load(sources.landed(FEED))) as parsed:
-        changes = winning_load(HighWaterMarks.of(table.lines()).changes(accepted(parsed)))
+    with intake(store, FEED, LOAD.read(sources.landed(FEED))) as parsed:
+        changes = LOAD.winners(HighWaterMarks.of(table.lines()).changes(accepted(parsed)))
         table.upsert(changes)
     return changes.select(*LOAD_COLUMNS, "action")
 
@@ -99,11 +145,11 @@ def bulk_backfill(
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = LoadTable(sources, store)
-    with intake(store, FEED, read_load(packages_between(sources.landed(FEED), first_period, last_period))) as parsed:
+    with intake(store, FEED, LOAD.read(packages_between(sources.landed(FEED), first_period, last_period))) as parsed:
         lines = HighWaterMarks.of(table.lines()).history(accepted(parsed))
         first, last = merge.instants(lines, F.min("ts"), F.max("ts"))
         stored = select_series(table.lines(), LOAD_KEY, start=first, end=last).distinct()
         stored = stored.withColumn("stored", F.lit(True))
-        winners = materialize(winning_load(lines).join(stored, list(LOAD_KEY), "left"))
+        winners = materialize(LOAD.winners(lines).join(stored, list(LOAD_KEY), "left"))
         table.upsert(winners)
     return winners.select(*LOAD_COLUMNS, F.isnotnull("stored").alias("replaced"))

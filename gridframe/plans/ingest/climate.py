@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridframe.feeds import climate
 from gridframe.operators.ranking import mark_latest
 from gridframe.operators.reshape import union_all
-from gridframe.plans.ingest.steps import intake, publish_coverage
+from gridframe.plans.ingest.steps import intake, intake_new, publish_coverage
 from gridframe.session import concurrently, meanwhile
 from gridframe.sources.landed import accepted
 from gridframe.sources.tables import Sources
@@ -22,7 +22,7 @@ def weather_api_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("weather_api_forecasts", climate.FORECAST_KEY, by_time="ts")
-    with intake(store, "weather_api", climate.read_forecast_arrays(sources.landed("weather_api"))) as parsed:
+    with intake_new(sources, store, "weather_api", climate.read_forecast_arrays) as parsed:
         table.upsert(climate.forecast_values(accepted(parsed)))
     forecasts, series = table.read(), ["location_id", "variable"]
     with meanwhile(spark, lambda: publish_coverage(store, "weather_api", forecasts, series, "ts")):

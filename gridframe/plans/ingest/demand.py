@@ -1,9 +1,11 @@
 """Jobs that load demand-side files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.feeds import demand
-from gridframe.plans.ingest.steps import intake
+from gridframe.plans.ingest.steps import intake_new
 from gridframe.sources.landed import accepted, sound_files
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
@@ -13,7 +15,7 @@ def smart_meter_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     """Append zipped half-hourly readings to `meter_readings`. A file that lands again replaces its rows."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("meter_readings", by_time="ts")
-    with intake(store, "smart_meters", demand.read_meter_readings(sources.landed("smart_meters"))) as parsed:
+    with intake_new(sources, store, "smart_meters", demand.read_meter_readings) as parsed:
         readings = accepted(parsed).select("meter", "tariff", "ts", "kwh", "file_name")
         table.replace_groups(readings, sound_files(parsed, "file_name"))
     return table.read().drop("file_name")
@@ -23,17 +25,20 @@ def load_profile_ingest(spark: SparkSession, data_dir: str, warehouse: str | Non
     """Turn industrial profiles with one column per quarter-hour into the long table `load_profiles`."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("load_profiles", by_hash="profile_id")
-    with intake(store, "load_profiles", demand.read_profiles(sources.landed("load_profiles"))) as parsed:
+    with intake_new(sources, store, "load_profiles", demand.read_profiles) as parsed:
         lines = accepted(parsed)
         table.replace_groups(demand.profile_series(lines), lines.select("profile_id"))
     return table.read()
 
 
-def parking_sessions_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def parking_sessions_ingest(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strip_offsets: bool = False
+) -> DataFrame:
     """Load car park tickets into `parking_sessions`, classified and with their duration in whole minutes."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("parking_sessions", by_time="entered_at")
     columns = ("site", "ticket_id", "ticket_class", "entered_at", "left_at", "minutes")
-    with intake(store, "parking_tickets", demand.read_parking_sessions(sources.landed("parking_tickets"))) as parsed:
+    read = partial(demand.read_parking_sessions, strip_offsets=strip_offsets)
+    with intake_new(sources, store, "parking_tickets", read) as parsed:
         table.replace_groups(accepted(parsed).select(*columns, "file_name"), sound_files(parsed, "file_name"))
     return table.read().select(*columns)

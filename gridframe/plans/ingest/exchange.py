@@ -1,6 +1,8 @@
 """Jobs that load power exchange files."""
 
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 
 from gridframe.feeds import exchange
 from gridframe.feeds.exchange import AUCTION_KEY, RESULT_KEY, TRADE_KEY
-from gridframe.operators.ranking import latest_per_key
-from gridframe.operators.reshape import collect_names, union_all, widen
-from gridframe.plans.ingest.steps import DOWNLOAD_COLUMNS, intake, resume_from
+from gridframe.functions.numbers import or_zero
+from gridframe.functions.times import EPOCH, day_start
+from gridframe.operators.reshape import column_names, union_all, widen
+from gridframe.plans.ingest.steps import DOWNLOAD_COLUMNS, intake, intake_new, resume_from
 from gridframe.session import concurrently
-from gridframe.sources.landed import accepted, last_lines, sound_files
+from gridframe.sources.landed import accepted, last_lines, sound_files, with_named_period
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Table, Warehouse
 
@@ -20,11 +23,43 @@ from gridframe.sources.warehouse import Table, Warehouse
 CORRECTION_PERIOD = timedelta(days=14)
 
 
-def _upsert_open_period(table: Table, winners: DataFrame, overlap: timedelta) -> DataFrame:
-    """Upsert everything on the first run, and later only deliveries that can still have been corrected."""
-    since = resume_from(table, F.col("delivery_start"), overlap)
-    rows = winners.withColumnRenamed("file_name", "source_file").drop(*DOWNLOAD_COLUMNS)
-    table.upsert(rows if since is None else rows.where(F.col("delivery_start") >= since))
+@dataclass(frozen=True)
+class Dataset:
+    """How one exchange feed is read, reduced to one row per key, and stored."""
+
+    table_name: str
+    key: Sequence[str]
+    read: Callable[[DataFrame], DataFrame]
+    winners: Callable[[DataFrame], DataFrame]
+    period: str = "month"
+
+    def table(self, store: Warehouse) -> Table:
+        """The dataset's table."""
+        return store.table(self.table_name, self.key, by_time="delivery_start", period=self.period)
+
+    def upsert(self, table: Table, parsed: DataFrame, since: datetime | None) -> None:
+        """Upsert the accepted rows whose delivery starts at `since` or later; all of them if that is None."""
+        lines, is_open = accepted(parsed), F.lit(True) if since is None else F.col("delivery_start") >= since
+        # Wide lines get their delivery times only as they are reduced.
+        winners = self.winners(lines.where(is_open) if "delivery_start" in lines.columns else lines).where(is_open)
+        table.upsert(winners.withColumnRenamed("file_name", "source_file").drop(*DOWNLOAD_COLUMNS))
+
+
+_last_results = partial(last_lines, keys=RESULT_KEY)
+DATASETS = {
+    "exchange_trades": Dataset("exchange_trades", TRADE_KEY, exchange.read_trades, exchange.winning_trades, "day"),
+    "exchange_statistics": Dataset("exchange_statistics", RESULT_KEY, exchange.read_statistics, _last_results),
+    "exchange_indices": Dataset("exchange_indices", RESULT_KEY, exchange.read_indices, _last_results),
+    "exchange_auction": Dataset("exchange_auctions", AUCTION_KEY, exchange.read_auction_days, exchange.auction_quarters),
+}
+
+
+def _load_new_files(sources: Sources, store: Warehouse, feed: str, overlap: timedelta | None = None) -> DataFrame:
+    """Apply a feed's new files. With an `overlap`, later runs take only deliveries that can still be corrected."""
+    dataset = DATASETS[feed]
+    table = dataset.table(store)
+    with intake_new(sources, store, feed, dataset.read) as parsed:
+        dataset.upsert(table, parsed, None if overlap is None else resume_from(table, F.col("delivery_start"), overlap))
     return table.read()
 
 
@@ -32,12 +67,7 @@ def exchange_trades_ingest(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, overlap: timedelta = CORRECTION_PERIOD
 ) -> DataFrame:
     """Load zipped intraday trade files into `exchange_trades`, keeping the last delivery of each trade side."""
-    store = Warehouse(spark, warehouse)
-    table = store.table("exchange_trades", TRADE_KEY, by_time="delivery_start")
-    archives = Sources(spark, data_dir).landed("exchange_trades")
-    with intake(store, "exchange_trades", exchange.read_trades(archives)) as parsed:
-        winners = latest_per_key(accepted(parsed), TRADE_KEY, ["file_id", "member_no", "line_no"])
-        trades = _upsert_open_period(table, winners, overlap)
+    trades = _load_new_files(Sources(spark, data_dir), Warehouse(spark, warehouse), "exchange_trades", overlap)
     times = ("delivery_start", "delivery_end", "executed_at")
     return trades.select(*TRADE_KEY, *times, "area", "price", "volume", "source_file", "published_at")
 
@@ -47,24 +77,75 @@ def exchange_results_ingest(
 ) -> DataFrame:
     """Load `exchange_statistics` and `exchange_indices`, and return both, stamped with file and publication time."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    readers = {"exchange_statistics": exchange.read_statistics, "exchange_indices": exchange.read_indices}
 
     def load(feed: str) -> DataFrame:
-        table = store.table(feed, RESULT_KEY, by_time="delivery_start")
-        with intake(store, feed, readers[feed](sources.landed(feed))) as parsed:
-            results = _upsert_open_period(table, last_lines(accepted(parsed), RESULT_KEY), overlap)
+        results = _load_new_files(sources, store, feed, overlap)
         return results.select(F.lit(feed).alias("feed"), *RESULT_KEY, "price", "volume", "source_file", "published_at")
 
-    return union_all(concurrently(spark, [partial(load, feed) for feed in readers]))
+    return union_all(concurrently(spark, [partial(load, feed) for feed in ("exchange_statistics", "exchange_indices")]))
 
 
 def exchange_auction_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load wide intraday auction files into `exchange_auctions` as UTC quarter-hours, across clock changes."""
+    quarters = _load_new_files(Sources(spark, data_dir), Warehouse(spark, warehouse), "exchange_auction")
+    return quarters.select(*AUCTION_KEY, "delivery_end", "delivery_day", "time_label", "value")
+
+
+def exchange_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    datasets: Sequence[str] = tuple(DATASETS),
+    start_date: date | None = None,
+    overlap: timedelta = CORRECTION_PERIOD,
+    fetched_before: datetime | None = None,
+) -> DataFrame:
+    """The hourly exchange load: resume each dataset's table, parsing only files whose named period is still open.
+
+    A table resumes `overlap` before its latest delivery, but not before the market day `start_date`, by default
+    1970-01-01. Returns one row per file with its period, its table's `resume_from`, whether it was `selected`, and
+    how many `stored_rows` now come from it.
+    """
+    if not datasets or set(datasets) - set(DATASETS):
+        raise ValueError(f"datasets must be some of {', '.join(DATASETS)}, not {list(datasets)}")
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = store.table("exchange_auctions", AUCTION_KEY, by_time="delivery_start")
-    with intake(store, "exchange_auction", exchange.read_auction_days(sources.landed("exchange_auction"))) as parsed:
-        table.upsert(exchange.auction_quarters(accepted(parsed)))
-    return table.read().select(*AUCTION_KEY, "delivery_end", "delivery_day", "time_label", "value")
+    earliest = day_start(start_date or EPOCH.date())
+
+    def refresh(feed: str) -> DataFrame:
+        dataset, files = DATASETS[feed], with_named_period(sources.landed(feed))
+        table = dataset.table(store)
+        since = max(resume_from(table, F.col("delivery_start"), overlap) or earliest, earliest)
+        if fetched_before:
+            files = files.where(F.col("fetched_at") < fetched_before)
+        is_selected = F.isnull("period_end") | (F.col("period_end") >= since)
+        with intake(store, feed, dataset.read(files.where(is_selected).drop("period_start", "period_end"))) as parsed:
+            dataset.upsert(table, parsed, since)
+        return files.join(table.read().groupBy("file_id").count(), "file_id", "left").select(
+            "file_id",
+            "feed",
+            "period_start",
+            "period_end",
+            F.lit(since).alias("resume_from"),
+            is_selected.alias("selected"),
+            or_zero("count").alias("stored_rows"),
+        )
+
+    return union_all(concurrently(spark, [partial(refresh, feed) for feed in dict.fromkeys(datasets)]))
+
+
+def exchange_resume_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    first_run_at: datetime = datetime(2024, 11, 3, 14, tzinfo=UTC),
+    overlap: timedelta = timedelta(hours=48),
+) -> DataFrame:
+    """Run `exchange_refresh` on the files fetched before `first_run_at`, then on all, and describe the second run."""
+    root = Warehouse(spark, warehouse).root
+    exchange_refresh(spark, data_dir, root, overlap=overlap, fetched_before=first_run_at)
+    return exchange_refresh(spark, data_dir, root, overlap=overlap)
 
 
 def futures_results_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -76,13 +157,13 @@ def futures_results_ingest(spark: SparkSession, data_dir: str, warehouse: str |
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     with intake(store, "futures_results", exchange.read_futures(sources.landed("futures_results"))) as parsed:
         records = accepted(parsed)
-        layouts = collect_names(records.select("record_type", F.explode(F.map_keys("fields")).alias("field")))
+        layouts = column_names(records.select("record_type", F.explode(F.map_keys("fields"))))
 
         def append(record_type: str) -> None:
-            names = [field for owner, field in layouts if owner == record_type]
+            layout = layouts.get(record_type, ([], False))
             rows = records.where(F.col("record_type") == record_type).select("file_name", "line_no", "fields")
             table = store.table(f"futures/{record_type.lower()}", by_hash="file_name", evolving=True)
-            table.replace_groups(widen(rows, names), sound_files(parsed, "file_name"))
+            table.replace_groups(widen(rows, *layout), sound_files(parsed, "file_name"))
 
         concurrently(spark, [partial(append, record_type) for record_type in exchange.FUTURES_RECORD_TYPES])
     return exchange.futures_fields(records)

@@ -12,7 +12,7 @@ from gridframe.functions.times import DAY, floor_time, shift, utc_midnight
 from gridframe.operators.merge import RequestWindows
 from gridframe.operators.ranking import mark_latest
 from gridframe.operators.reshape import extract_measures, union_all
-from gridframe.plans.ingest.steps import intake, publish_latest, replace_windows, resume_from
+from gridframe.plans.ingest.steps import intake_new, publish_latest, replace_windows, resume_from
 from gridframe.session import concurrently, materialize, meanwhile
 from gridframe.sources.landed import accepted, last_lines, sound_files
 from gridframe.sources.tables import Sources
@@ -42,7 +42,7 @@ def gas_flow_ingest(
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     routes = [F.when(F.col("indicator") == indicator, name) for indicator, name in FLOW_TABLES.items()]
     table_name = F.coalesce(*routes, F.lit(OTHER_FLOW_TABLE))
-    with intake(store, "gas_flows", gas.read_flows(sources.landed("gas_flows"))) as parsed:
+    with intake_new(sources, store, "gas_flows", gas.read_flows) as parsed:
         records = accepted(parsed)
         windows = gas.flow_windows(records)
 
@@ -64,7 +64,7 @@ def gas_storage_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("gas_storage", by_time="gas_day")
-    with intake(store, "gas_storage", gas.read_storage(sources.landed("gas_storage"))) as parsed:
+    with intake_new(sources, store, "gas_storage", gas.read_storage) as parsed:
         records = accepted(parsed)
         windows = RequestWindows(_whole_days(records.select(*_DOWNLOAD).distinct()))
         replace_windows(table, records.drop("feed", "window_start", "window_end"), windows, utc_midnight("gas_day"))
@@ -90,7 +90,7 @@ def gas_report_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     table = store.table("gas_report_values", by_time="gas_day")
     columns = ("measure", "scope", "gas_day", "dimension", "status", "unit", "value")
     with (
-        intake(store, "gas_reports", gas.read_reports(sources.landed("gas_reports"))) as parsed,
+        intake_new(sources, store, "gas_reports", gas.read_reports) as parsed,
         meanwhile(spark, lambda: _keep_last_raw_report(store, parsed)),
     ):
         measures = extract_measures(accepted(parsed), gas.REPORT_RESERVED)
@@ -106,7 +106,7 @@ def capacity_booking_ingest(spark: SparkSession, data_dir: str, warehouse: str |
     """Unwrap booking API answers into numbered, canonical and fingerprinted records in `capacity_bookings`."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("capacity_bookings", ["file_id", "record_no"], by_time="fetched_at")
-    with intake(store, "capacity_bookings", gas.read_bookings(sources.landed("capacity_bookings"))) as parsed:
+    with intake_new(sources, store, "capacity_bookings", gas.read_bookings) as parsed:
         records = accepted(parsed).withColumnRenamed("line_no", "record_no")
         table.upsert(records.select(*table.keys, "scope", "payload_json", "record_key", "fetched_at"))
     return table.read().drop("fetched_at")

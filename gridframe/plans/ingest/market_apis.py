@@ -10,7 +10,7 @@ from gridframe.feeds import market_apis
 from gridframe.feeds.market_apis import DATASETS, HORIZON_KEY, INTERVAL_KEY, PRICE_DATASETS
 from gridframe.operators.joins import Lookup
 from gridframe.operators.reshape import union_all
-from gridframe.plans.ingest.steps import intake
+from gridframe.plans.ingest.steps import intake, intake_new
 from gridframe.session import concurrently, meanwhile
 from gridframe.sources import paths
 from gridframe.sources.csv_export import read_csv, write_csv
@@ -45,7 +45,7 @@ def chart_series_ingest(spark: SparkSession, data_dir: str, warehouse: str | Non
     """Extend the quarter-hour series in `chart_series`, each resuming after its latest stored time."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("chart_series", ["series_id", "ts"], by_time="ts")
-    with intake(store, "chart_series", market_apis.read_chart_pairs(sources.landed("chart_series"))) as parsed:
+    with intake_new(sources, store, "chart_series", market_apis.read_chart_pairs) as parsed:
         pairs = accepted(parsed)
         if table.exists():
             stored = Lookup(table.read().groupBy("series_id").agg(F.max("ts").alias("stored_until")), ["series_id"])
@@ -67,7 +67,7 @@ def price_horizon_ingest(spark: SparkSession, data_dir: str, warehouse: str | No
     """Store each price prediction as one row of 192 quarter-hours in `price_horizons`, and in a CSV history."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("price_horizons", HORIZON_KEY, by_time="prediction_start")
-    with intake(store, "price_horizons", market_apis.read_horizons(sources.landed("price_horizons"))) as parsed:
+    with intake_new(sources, store, "price_horizons", market_apis.read_horizons) as parsed:
         horizons = accepted(parsed)
         with meanwhile(spark, lambda: _append_history(spark, store.path("price_horizon_history"), horizons)):
             table.upsert(last_lines(horizons, HORIZON_KEY).select(*HORIZON_KEY, "prices", "origins"))

@@ -12,8 +12,8 @@ from gridframe.analytics.geography import locate_grid_elements
 from gridframe.defaults import AS_OF
 from gridframe.feeds import registers
 from gridframe.functions.text import non_empty
-from gridframe.operators.reshape import collect_names, widen
-from gridframe.plans.ingest.steps import intake
+from gridframe.operators.reshape import column_names, widen
+from gridframe.plans.ingest.steps import intake, intake_new
 from gridframe.session import concurrently, materialize, meanwhile
 from gridframe.sources.landed import accepted, last_lines, sound_files
 from gridframe.sources.tables import Sources
@@ -34,18 +34,17 @@ def unit_registry_ingest(spark: SparkSession, data_dir: str, warehouse: str | No
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     with intake(store, "unit_registry", registers.read_registry_records(sources.landed("unit_registry"))) as parsed:
         records = accepted(parsed)
-        layouts = collect_names(registers.registry_columns(parsed.where(F.isnull("problem"))))
+        layouts = column_names(registers.registry_columns(parsed.where(F.isnull("problem"))))
         keyed = registers.key_registry_records(records)
 
         def append(prefix: str) -> None:
-            names = [field for owner, field in layouts if owner == prefix and field is not None]
             rows = records.where(F.col("table_name") == prefix).select("file_name", "line_no", "fields")
             table = store.table(f"unit_registry/{_folder_name(prefix)}", by_hash="file_name", evolving=True)
-            table.replace_groups(widen(rows, names), sound_files(parsed, "file_name"))
+            table.replace_groups(widen(rows, *layouts[prefix]), sound_files(parsed, "file_name"))
 
         repeats = keyed.where("key_repeats").groupBy("table_name", "record_key").agg(F.count("*").alias("records"))
         with meanwhile(spark, lambda: store.table("unit_registry_repeated_keys").replace(repeats)):
-            concurrently(spark, [partial(append, prefix) for prefix in {owner for owner, _ in layouts}])
+            concurrently(spark, [partial(append, prefix) for prefix in layouts])
 
     return keyed.withColumn("field", F.explode("table_fields")).select(
         "file_name",
@@ -88,7 +87,7 @@ def grid_tariff_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("grid_tariffs")
     columns = ("file_name", "grid_no", "operator", "energy_price", "valid_from", "valid_until")
-    with intake(store, "grid_tariffs", registers.read_tariffs(sources.landed("grid_tariffs"))) as parsed:
+    with intake_new(sources, store, "grid_tariffs", registers.read_tariffs) as parsed:
         table.replace_groups(accepted(parsed).select(*columns), sound_files(parsed, "file_name"))
     return table.read()
 

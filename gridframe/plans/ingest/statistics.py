@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridframe.feeds import statistics
 from gridframe.functions.text import sorted_json
 from gridframe.operators.reshape import extract_measures
-from gridframe.plans.ingest.steps import intake, publish_latest
+from gridframe.plans.ingest.steps import intake, intake_new, publish_latest
 from gridframe.session import meanwhile
 from gridframe.sources.landed import accepted, sound_files
 from gridframe.sources.tables import Sources
@@ -21,8 +21,7 @@ def agency_statistics_ingest(spark: SparkSession, data_dir: str, warehouse: str
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     raw_table, table = store.table("agency_raw", by_hash="scope"), store.table("agency_values", by_hash="scope")
     origin, columns = ("scope", "file_id", "fetched_at", "line_no"), ("measure", "period", "dimension", "unit", "value")
-    answers = statistics.read_agency_records(sources.landed("agency_statistics"))
-    with intake(store, "agency_statistics", answers) as parsed:
+    with intake_new(sources, store, "agency_statistics", statistics.read_agency_records) as parsed:
         records, requests = accepted(parsed), sound_files(parsed, "scope")
         raw = records.select(*origin, sorted_json("fields").alias("payload_json"))
         with meanwhile(spark, lambda: raw_table.replace_groups(raw, requests)):
@@ -48,6 +47,6 @@ def building_typology_ingest(spark: SparkSession, data_dir: str, warehouse: str
     """Rebuild typology sheets with merged cells into decoded rows in `building_types`."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("building_types")
-    with intake(store, "building_types", statistics.read_building_sheets(sources.landed("building_types"))) as parsed:
+    with intake_new(sources, store, "building_types", statistics.read_building_sheets) as parsed:
         table.replace_groups(statistics.building_types(accepted(parsed)), sound_files(parsed, "file_name"))
     return table.read()

@@ -1,6 +1,6 @@
 """Steps that the loading jobs share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.operators.aggregates import coverage_summary
+from gridframe.operators.joins import join_on
 from gridframe.operators.merge import RequestWindows, instants
 from gridframe.operators.ranking import latest_per_key
 from gridframe.session import materialize, meanwhile
 from gridframe.sources.landed import problems
+from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Table, Warehouse
 
 # Columns that readers pass along but that belong to the download rather than to its data.
@@ -25,7 +27,7 @@ def problem_report(store: Warehouse, feed: str) -> Table:
 
 def report_problems(store: Warehouse, feed: str, parsed: DataFrame) -> None:
     """Record the problems of the parsed files, in place of what was recorded about them before."""
-    problem_report(store, feed).replace_groups(problems(parsed), parsed.select("file_id"))
+    problem_report(store, feed).replace_groups(problems(parsed), parsed.select("file_id", "fetched_at"))
 
 
 @contextmanager
@@ -36,6 +38,25 @@ def intake(store: Warehouse, feed: str, parsed: DataFrame) -> Iterator[DataFrame
         yield parsed
 
 
+@contextmanager
+def intake_new(
+    sources: Sources, store: Warehouse, feed: str, read: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Like `intake`, but files that the table `applied/<feed>` lists are skipped before their content is read.
+
+    A file that lands after later ones were applied has those applied again behind it, so the order of ids holds.
+    Files are listed only when the `with` block has ended well, so a run that stops is repeated by the next.
+    """
+    files, applied = sources.landed(feed), store.table(f"applied/{feed}")
+    fresh = files.select("file_id", "file_name", "fetched_at")
+    if applied.exists():
+        fresh = materialize(join_on(fresh, applied.read(), fresh.columns, "left_anti"))
+        files = files.where(F.col("file_id") >= fresh.agg(F.min("file_id")).first()[0])
+    with intake(store, feed, read(files)) as parsed:
+        yield parsed
+    applied.append(fresh)
+
+
 def resume_from(table: Table, time: Column, overlap: timedelta) -> datetime | None:
     """Where a later run picks up: `overlap` before the latest stored time. None on the first run."""
     (latest,) = instants(table.read(), F.max(time)) if table.exists() else (None,)
@@ -55,6 +76,7 @@ def replace_windows(
         windows.match(rows.where(is_open), time, "left_anti"),
         lambda stored, how: stored.join(reloaded, is_open & (F.col("file_id") == F.col("_reloaded")), how),
         lambda stored, how: windows.match(stored, time, how, also=is_open),
+        since=since,
     )
 
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from tests.support import utc
 
 FETCHED_AT = utc("2024-11-03 12:00")
-ERROR_PAGE = "<!-- proxy -->\n<!DOCTYPE html>\n<html><body><p>Busy</p></body></html>"
+ERROR_PAGE = f"<!-- {'proxy ' * 20_000}-->\n<!DOCTYPE html>\n<html><body><p>Busy</p></body></html>"
 
 
 def archive(**members: str) -> bytes:
@@ -691,6 +691,40 @@ FEEDS = {
 }
 
 
+def _tabs(*texts: str) -> str:
+    return lines(*texts).replace("|", "\t")
+
+
+_YEARLY = "Year|AreaDisplayName|AreaTypeCode|UpdateTime(UTC)"
+_USE = "DateTime(UTC)|InstanceCode|Sequence|OutAreaDisplayName|AllocatedCapacity[MW]|CapacityPrice[Currency/MWh]"
+FEEDS |= {
+    "installed_capacity": [
+        download(name, _tabs(f"{_YEARLY}|ProductionType|AggregatedInstalledCapacity[MW]", *rows))
+        for name, rows in {
+            "2015_a.csv": ["2024|AA|BZN|2024-03-01|Solar|1", "2023||BZN||Solar|NaN", "|AA|BZN||Solar|2"],
+            "2024_a.txt": ["2022|AA|BZN|2024-03-01|Solar|3"],
+            "2024_a.CSV": ["2024.0|AA|BZN|2024-02-01|Solar|4", "2024|AA|BZN||Solar|5"],
+        }.items()
+    ],
+    "forecast_margin": [download("a.csv", _tabs(f"{_YEARLY}|ForecastMargin[MW]", "2025|AA|||-1", "2025|AA|||-2"))],
+    "grid_projects": [
+        download(
+            "a.csv",
+            _tabs(
+                "DateTime(UTC)|AssetCode|EstimatedCompletionDate|NewNTC[MW]|Status",
+                "2024-01-01|X|2030-01-01|5|Active",
+                "2024-01-01|X|2030-01-01 00:00:00|n/e|",
+                "soon|X|2030-01-01|7|Active",
+            ),
+        )
+    ],
+    "capacity_use": [
+        download("2024_08_a.csv", _tabs(_USE, "2024-08-31 22:00|I|01|AA|1|2")),
+        download("2024_09_a.csv", _tabs(_USE, "2024-09-01 00:00|I|01|AA|3|", "2024-09-01 00:00|I|1|AA|4|0.5")),
+    ],
+}
+
+
 def _ring(*corners: tuple[float, float]) -> list[dict]:
     return [{"lon": lon, "lat": lat} for lon, lat in (*corners, corners[0])]
 

@@ -1,5 +1,8 @@
 """Jobs on landed files agree with reading the files one by one in plain Python."""
 
+from pathlib import Path
+from shutil import rmtree
+
 import pytest
 
 from gridframe.plans.registry import entry_points
@@ -9,6 +12,8 @@ from tests.samples import landed
 from tests.support import assert_rows, takes, write_tables
 
 JOBS = [name for name in entry_points() if hasattr(feeds, name)]
+# These return their resume point, which a second run on the same tables moves.
+REPORTS_ON_ITS_RUN = ("exchange_refresh", "exchange_resume_run")
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +28,11 @@ def test_job_on_odd_files_and_again_on_its_own_tables(spark, odd_files, side_by_
         assert expected
         for arguments in [(Warehouse(spark).root,)] * 2 if takes(job, "warehouse") else [()]:
             assert_rows(job(spark, odd_files, *arguments), expected)
+            if name in REPORTS_ON_ITS_RUN:
+                break
+            # As after a stop just before the files were listed as applied, the next run has to apply them again.
+            for root in arguments:
+                rmtree(Path(root, "applied"), ignore_errors=True)
 
     side_by_side(check, name)
 

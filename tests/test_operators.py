@@ -254,6 +254,11 @@ def test_widen_resolves_names_that_spark_cannot_tell_apart(spark):
     assert_rows(wide, [(1, "b", "a", None), (2, None, "c", "d")])
 
 
-def test_too_many_names_are_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than 3"):
-        reshape.collect_names(spark.range(4), limit=3)
+def test_names_beyond_the_column_limit_stay_in_a_map(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "MAX_COLUMNS", 2)
+    rows = [("wide", {"a": "1", "b": "2", "z": "3"}), ("wide", {"z": "4"}), ("narrow", {"q": "5"}), ("empty", {})]
+    df = frame(spark, "owner string, fields map<string, string>", rows)
+    layouts = reshape.column_names(df.select("owner", F.explode_outer(F.map_keys("fields"))))
+    assert layouts == {"wide": (["a", "z"], True), "narrow": (["q"], False), "empty": ([], False)}
+    wide = reshape.widen(df.where("owner = 'wide'"), *layouts["wide"])
+    assert_rows(wide, [("wide", "1", "3", [("b", "2")]), ("wide", None, "4", [])])
