@@ -1,6 +1,6 @@
 """Market areas: their country, the area type to use for them, and their neighbours."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from gridframe.operators.ranking import first_per_key
 # How long an area or a border stays listed after its last data.
 LISTING_PERIOD = 730 * DAY
 
+# Codes that European sources use in place of those of ISO 3166.
+ISO_SYNONYMS = {"UK": "GB", "EL": "GR"}
+
 
 def countries(regions: DataFrame) -> DataFrame:
     """The `country_code`, `country_name` and `area_aliases` of the top-level map regions."""
@@ -24,16 +27,25 @@ def countries(regions: DataFrame) -> DataFrame:
     )
 
 
-def with_country_code(df: DataFrame, regions: DataFrame, area: str = "area", name: str = "country_code") -> DataFrame:
-    """Add the country of an area label: the one that lists it as an alias, else the one its shape shows."""
+def with_country_code(
+    df: DataFrame,
+    regions: DataFrame,
+    area: str = "area",
+    name: str = "country_code",
+    synonyms: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add the country of an area label: the one that lists it as an alias, else the code it shows or its synonym."""
     aliases = countries(regions).select(F.explode("area_aliases").alias(area), "country_code")
     listed = df.join(summarize(aliases, [area], _listed_by=F.min("country_code")), area, "left")
-    return listed.withColumn(name, F.coalesce("_listed_by", country_in_label(area))).drop("_listed_by")
+    shown = country_in_label(area)
+    replaced = [F.when(shown == code, synonym) for code, synonym in (synonyms or {}).items()]
+    return listed.withColumn(name, F.coalesce("_listed_by", *replaced, shown)).drop("_listed_by")
 
 
-def with_country(df: DataFrame, regions: DataFrame) -> DataFrame:
+def with_country(df: DataFrame, regions: DataFrame, synonyms: Mapping[str, str] | None = None) -> DataFrame:
     """Add the `country_code` and `country_name` of each row's `area`."""
-    return with_country_code(df, regions).join(countries(regions).drop("area_aliases"), "country_code", "left")
+    coded = with_country_code(df, regions, synonyms=synonyms)
+    return coded.join(countries(regions).drop("area_aliases"), "country_code", "left")
 
 
 def preferred_area_type(rows: DataFrame, time: str = "ts", first: Sequence[Column] = ()) -> DataFrame:
@@ -52,14 +64,18 @@ def main_types(actual_load_lines: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def area_directory(
-    price_rows: DataFrame, actual_load_lines: DataFrame, regions: DataFrame, as_of: datetime
+    price_rows: DataFrame,
+    actual_load_lines: DataFrame,
+    regions: DataFrame,
+    as_of: datetime,
+    synonyms: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Every area with recent prices or load, its country, its main type, and whether it has both."""
     listed_prices = price_rows.where(F.col("ts") >= as_of - LISTING_PERIOD)
     priced = summarize(listed_prices, ["area"], is_zone=F.bool_or(is_bidding_zone()))
     listed = priced.join(main_types(actual_load_lines, as_of), "area", "full")
     has_both = F.isnotnull("area_type") & F.col("is_zone").eqNullSafe(True)
-    return with_country(listed, regions).select(
+    return with_country(listed, regions, synonyms).select(
         "area", "country_code", "country_name", F.col("area_type").alias("main_type"), has_both.alias("has_both")
     )
 

@@ -61,13 +61,13 @@ def series_freshness(
 
 
 def download_coverage(files: DataFrame, as_of: datetime) -> DataFrame:
-    """Per feed of screened files: how many have landed, how many are unusable, their size, and how long ago."""
+    """Per feed of checked files: how many have landed, how many are unusable, their size, and how long ago."""
     return summarize(
         files,
         ["feed"],
         files=F.count("*"),
         failed_downloads=F.count("problem"),
-        total_bytes=F.sum(F.length("content")),
+        total_bytes=F.sum("bytes"),
         first_fetch=F.min("fetched_at"),
         last_fetch=F.max("fetched_at"),
         age_hours=age_hours(F.max("fetched_at"), as_of),

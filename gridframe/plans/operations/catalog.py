@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gridframe.analytics import areas, geography, monitoring
 from gridframe.defaults import AS_OF
 from gridframe.feeds import run_logs
+from gridframe.feeds.formats import check_formats
 from gridframe.operators.reshape import union_all
 from gridframe.plans.markets.tables import Market
 from gridframe.sources import paths
-from gridframe.sources.landed import screen
 from gridframe.sources.tables import SERIES_KEYS, Sources
 from gridframe.sources.warehouse import Warehouse
 
@@ -22,10 +22,16 @@ DATASETS = {
 }
 
 
-def area_directory(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """List market areas with their country, their main area type and whether both prices and load exist."""
-    market = Market(spark, data_dir, as_of)
-    return areas.area_directory(market.price_rows(), market.lines("area_load", "actual"), market.regions(), as_of)
+def area_directory(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, iso_codes: bool = False
+) -> DataFrame:
+    """List market areas with their country, their main area type and whether both prices and load exist.
+
+    With `iso_codes`, a label that shows UK or EL belongs to GB or GR.
+    """
+    market, synonyms = Market(spark, data_dir, as_of), areas.ISO_SYNONYMS if iso_codes else None
+    load_lines = market.lines("area_load", "actual")
+    return areas.area_directory(market.price_rows(), load_lines, market.regions(), as_of, synonyms)
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -53,8 +59,11 @@ def series_freshness(spark: SparkSession, data_dir: str, *, as_of: datetime = AS
 
 
 def download_coverage(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Report per feed how many files have landed, how many downloads failed, their size and their age."""
-    return monitoring.download_coverage(screen(Sources(spark, data_dir).deliveries("landed_files")), as_of)
+    """Report per feed how many files have landed, how many downloads failed, their size and their age.
+
+    A download has failed if it is empty, is an error page, or is cut off or invalid in its feed's format.
+    """
+    return monitoring.download_coverage(check_formats(Sources(spark, data_dir).deliveries("landed_files")), as_of)
 
 
 def spatial_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ from tests.support import read_table, utc
 QUARTER, HOUR = timedelta(minutes=15), timedelta(hours=1)
 
 
-def _files(folder: str) -> list[dict]:
-    return read_table(folder, "landed_files")
+def _files(folder: str | list[dict]) -> list[dict]:
+    return folder if isinstance(folder, list) else read_table(folder, "landed_files")
 
 
 def _flat(keyed: dict) -> list[tuple]:
@@ -134,6 +134,82 @@ def exchange_auction_ingest(folder):
     return _flat(stored)
 
 
+def _named_period(name: str) -> tuple:
+    if found := re.search(r"20\d{6}", name):
+        midnight = clock(f"{found[0][:4]} {found[0][4:6]} {found[0][6:]}", "%Y %m %d")
+        return (start := berlin_instants(midnight)[0], start + 24 * HOUR) if midnight else (None, None)
+    if found := re.search(r"20\d\d", name):
+        return tuple(berlin_instants(datetime(int(found[0]) + later, 1, 1))[0] for later in (0, 1))
+    return None, None
+
+
+def _exchange_runs(folder, overlap: timedelta, cutoffs: list):
+    # How each feed is read, how many leading columns are its key, and which column is the delivery start.
+    layouts = {
+        "exchange_trades": (_trade_lines, 3, 3),
+        "exchange_statistics": (exchange_results_ingest, 6, 4),
+        "exchange_indices": (exchange_results_ingest, 6, 4),
+        "exchange_auction": (exchange_auction_ingest, 4, 3),
+    }
+    found = []
+    for feed, (read, width, start) in layouts.items():
+        files, stored = sorted((f for f in _files(folder) if f["feed"] == feed), key=lambda f: f["file_id"]), {}
+        for cutoff in cutoffs:
+            since, seen = max([utc("1969-12-31 23:00"), *(ts - overlap for ts, _ in stored.values())]), []
+            for file in (file for file in files if cutoff is None or file["fetched_at"] < cutoff):
+                period = _named_period(file["file_name"])
+                seen.append((file["file_id"], feed, *period, since, period[1] is None or period[1] >= since))
+                if seen[-1][-1]:
+                    stored |= {row[:width]: (row[start], file["file_id"]) for row in read([file]) if row[start] >= since}
+        won = Counter(file_id for _, file_id in stored.values())
+        found += [(*row, won[row[0]]) for row in seen]
+    return found
+
+
+def exchange_refresh(folder):
+    return _exchange_runs(folder, 14 * 24 * HOUR, [None])
+
+
+def exchange_resume_run(folder):
+    return _exchange_runs(folder, 48 * HOUR, [utc("2024-11-03 14:00"), None])
+
+
+def bulk_feed_refresh(folder):
+    amounts = {
+        "installed_capacity": "AggregatedInstalledCapacity[MW]",
+        "forecast_margin": "ForecastMargin[MW]",
+        "grid_projects": "NewNTC[MW]",
+        "capacity_use": "AllocatedCapacity[MW]",
+    }
+    labels = """AreaDisplayName AreaTypeCode ProductionType OutAreaDisplayName InAreaDisplayName ProjectType AssetCode
+        EstimatedCompletionDate InstanceCode ResolutionCode ContractType Category Sequence AssetName Status""".split()
+    stored = {}
+    for feed, amount in amounts.items():
+        for file, text in sound(_files(folder), feed):
+            period = re.match(r"(\d{4})(?:_(\d\d))?", file["file_name"])
+            is_old = feed == "capacity_use" and period and (period[1], period[2] or "01") < ("2024", "09")
+            if is_old or not file["file_name"].lower().endswith(".csv"):
+                continue
+            dated = [(instant(line.get("UpdateTime(UTC)")), line) for line in table(text, "\t")]
+            for updated, line in sorted(dated, key=lambda pair: pair[0] or utc("1900-01-01")):
+                when = integer(line.get("Year")), instant(line.get("DateTime(UTC)"))
+                *key, name, status = (line.get(label) or None for label in labels)
+                numbers = map(number, map(line.get, (amount, "RequestedCapacity[MW]", "CapacityPrice[Currency/MWh]")))
+                if any(when):
+                    stored[feed, *when, *key] = name, status, *numbers, updated, file["file_id"]
+    return _flat(stored)
+
+
+def download_coverage(folder):
+    readers, found = {"json": json.loads, "jsonl": as_json_lines, "xml": ElementTree.fromstring, "zip": as_members}, []
+    for feed, files in grouped(_files(folder), lambda file: file["feed"]).items():
+        whole = sum(len(sound([file], feed, readers.get(file["file_name"].split(".")[-1], bytes))) for file in files)
+        size, times = sum(len(file["content"] or b"") for file in files), [file["fetched_at"] for file in files]
+        age = (utc("2024-11-04 12:00") - max(times)) / HOUR
+        found.append((feed, len(files), len(files) - whole, size, min(times), max(times), age))
+    return found
+
+
 def _balancing_time(line: dict, column: str):
     wall = clock(f"{line['Datum']} {line[column]}", "%d.%m.%Y %H:%M")
     if wall is None:

@@ -4,8 +4,12 @@ import json
 from datetime import date
 from itertools import count
 
+import pyarrow as pa
 import pytest
 
+from gridframe.functions.numbers import comma_number
+from gridframe.kernels import containers
+from gridframe.operators import reshape
 from gridframe.plans.ingest import (
     balancing,
     bulk,
@@ -17,14 +21,17 @@ from gridframe.plans.ingest import (
     market_apis,
     registers,
     statistics,
+    steps,
 )
+from gridframe.plans.operations.catalog import download_coverage
 from gridframe.plans.operations.export import series_export
 from gridframe.plans.registry import entry_points
-from gridframe.sources.delimited import Field, read_delimited
-from gridframe.sources.landed import accepted, land_folder, recent_packages
+from gridframe.sources.delimited import SEMICOLONS, Field, read_delimited, scan_delimited
+from gridframe.sources.landed import accepted, land_folder, recent_packages, with_named_period
 from gridframe.sources.warehouse import read_table
 from tests.expected import feeds
 from tests.samples.landed import (
+    ERROR_PAGE,
     FEEDS,
     REGIONS,
     TRADE_HEADER,
@@ -37,7 +44,7 @@ from tests.samples.landed import (
     shard,
     trade,
 )
-from tests.support import assert_rows, frame, records, tuples, utc, write_tables
+from tests.support import assert_rows, frame, records, setting, tuples, utc, write_tables
 
 PACKAGE_HEADER = "DateTime(UTC)\tResolutionCode\tAreaDisplayName\tAreaTypeCode\tTotalLoad[MW]\tUpdateTime(UTC)"
 
@@ -123,6 +130,9 @@ def test_the_package_window_counts_market_months(spark, months, dated):
     ("job", "options"),
     [
         (bulk.bulk_package_refresh, {"months": 0}),
+        (bulk.bulk_feed_refresh, {"months": 0}),
+        (bulk.bulk_feed_refresh, {"feeds": ["gossip"]}),
+        (exchange.exchange_refresh, {"datasets": ["gossip"]}),
         (bulk.bulk_backfill, {"first_period": date(2025, 1, 1)}),
         (market_apis.market_api_ingest, {"datasets": ["main_price", "gossip"]}),
         (registers.map_features_ingest, {"box": (1, 2, 3)}),
@@ -291,3 +301,119 @@ def test_plain_files_can_be_read_like_landed_ones(spark, tmp_path):
     assert_rows(
         accepted(parsed).select("file_id", "file_name", "x", "y"), [(1, "a.csv", "1", "2"), (2, "b.csv", None, "3")]
     )
+
+
+def test_a_large_plain_file_is_read_in_several_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text(lines("id; Load [M.W]", *(f'{n};"{n},5"' for n in range(20_000))))
+    fields = {"id": Field(0), "mw": Field("load [m.w]", comma_number), "absent": Field("absent")}
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "50k"):
+        rows = scan_delimited(spark, str(tmp_path), fields, SEMICOLONS)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert_rows(rows, [("big.csv", str(n), n + 0.5, None) for n in range(20_000)])
+    with pytest.raises(ValueError, match="no column absent"):
+        scan_delimited(spark, str(tmp_path), {"absent": Field("absent", essential=True)}, SEMICOLONS)
+
+
+def test_an_archive_is_handed_on_in_chunks_of_unpacked_bytes():
+    packed = pa.record_batch({"file_id": [1], "content": [archive(**{f"m{n}_csv": "0" * 2**21 for n in range(6)})]})
+    chunks = containers.open_batches(containers.zip_members, pa.schema({"content": pa.binary()}), iter([packed]))
+    assert [len(chunk) for chunk in chunks] == [2, 2, 2]
+
+
+def test_an_error_page_behind_a_long_comment_deletes_nothing(spark, deliver):
+    files = [download("a.csv", lines("Netz_Nr;Betreiber;Arbeitspreis", "1;Nord;2,5")), download("a.csv", ERROR_PAGE)]
+    assert_rows(registers.grid_tariff_ingest(spark, deliver(grid_tariffs=files)).select("operator"), [("Nord",)])
+
+
+def test_numbers_with_long_exponents_are_measures(spark, deliver):
+    answer = {"response": {"data": [{"period": "2024-10", "b": 1e-120, "c": "1.5E+003", "d": "1e999"}]}}
+    values = statistics.agency_statistics_ingest(spark, deliver(agency_statistics=[download("a.json", answer, "x")]))
+    assert_rows(values.select("measure", "value", "dimension"), [("b", 1e-120, "d=1e999"), ("c", 1500, "d=1e999")], 0)
+
+
+def test_too_many_names_stop_no_load_and_lose_no_value(spark, deliver, warehouse, stored, monkeypatch):
+    monkeypatch.setattr(reshape, "MAX_COLUMNS", 2)
+    odd = shard("".join(f"<F{n}>{n}</F{n}>" for n in range(10_001)))
+    generation = [(n, utc("2024-10-01"), "PT60M", "AA", "BZN", f"t{n}", float(n), None, None) for n in range(3)]
+    files = [download("Odd_1.xml", odd), download("Solar_1.xml", shard("<Id>1</Id>"))]
+    folder = deliver({"area_generation": generation}, unit_registry=files)
+    assert registers.unit_registry_ingest(spark, folder, warehouse).where("value IS NOT NULL").count() == 10_002
+    assert_rows(stored("unit_registry/t_Odd").selectExpr("F0", "F1", "size(other_fields)"), [("0", "1", 9_999)])
+    assert stored("unit_registry/t_Solar").columns == ["file_name", "line_no", "Id"]
+    for _ in range(2):
+        assert deliveries.net_generation_load(spark, folder, warehouse).count() == 3
+    assert_rows(stored("net_generation").select("t0_mw", "t1_mw", "other_fields.net_mw"), [(0, 1, [2])])
+
+
+def test_coverage_counts_the_files_that_the_loaders_report_as_broken(spark, deliver, warehouse, stored):
+    loaders = {
+        "smart_meters": (demand.smart_meter_ingest, 4),
+        "gas_reports": (gas.gas_report_ingest, 4),
+        "chart_series": (market_apis.chart_series_ingest, 4),
+        "grid_tariffs": (registers.grid_tariff_ingest, 3),
+    }
+    folder = deliver(**{feed: [*broken_copies(FEEDS[feed][-1]), FEEDS[feed][-1]] for feed in loaders})
+    coverage = download_coverage(spark, folder).select("feed", "files", "failed_downloads")
+    assert_rows(coverage, [(feed, broken + 1, broken) for feed, (_, broken) in loaders.items()])
+    for feed, (job, broken) in loaders.items():
+        job(spark, folder, warehouse)
+        assert stored(f"problems/{feed}").where("line_no IS NULL").count() == broken
+
+
+@pytest.fixture
+def parsed_files(monkeypatch) -> list[list[int]]:
+    """The ids of the files that each load parses."""
+    runs, report = [], steps.report_problems
+
+    def note(store, feed, parsed) -> None:
+        runs.append(sorted(file_id for (file_id,) in tuples(parsed.select("file_id").distinct())))
+        report(store, feed, parsed)
+
+    monkeypatch.setattr(steps, "report_problems", note)
+    return runs
+
+
+def _trades(name: str, *trades: str) -> dict:
+    return download(name, archive(a_csv=lines(TRADE_HEADER, *trades)))
+
+
+def test_applied_files_are_not_parsed_again_unless_an_earlier_one_lands_late(spark, tmp_path, warehouse, parsed_files):
+    files = landed(exchange_trades=[_trades("a.zip", trade("1", "2024-11-01T10:00", price)) for price in "1234"])
+    for run, present in enumerate([(0, 2), (0, 2), (0, 2, 3), (0, 1, 2, 3)]):
+        folder = write_tables(tmp_path / str(run), landed_files=[files[n] for n in present])
+        assert_rows(exchange.exchange_trades_ingest(spark, folder, warehouse).select("price"), [(present[-1] + 1,)])
+    assert parsed_files == [[1, 3], [], [4], [2, 3, 4]]
+
+
+def test_the_exchange_refresh_leaves_closed_periods_unparsed(spark, deliver, warehouse, parsed_files):
+    old, new = ("1", "2024-10-01T10:00"), ("2", "2024-10-20T22:00")
+    deliveries = [
+        [_trades("all.zip", trade(*old, "1"), trade(*new, "1"))],
+        [_trades("t_20241005.zip", trade(*new, "2")), _trades("t_20241006.zip", trade(*old, "3"), trade(*new, "3"))],
+    ]
+    for files in deliveries:
+        report = exchange.exchange_refresh(spark, deliver(exchange_trades=files), warehouse, datasets=["exchange_trades"])
+    since = utc("2024-10-06 22:00")
+    assert_rows(report.drop("feed", "period_start", "period_end"), [(200, since, False, 0), (201, since, True, 1)])
+    assert parsed_files == [[100], [201]]
+    assert_rows(read_table(spark, f"{warehouse}/exchange_trades").select("trade_id", "price"), [("1", 1), ("2", 3)])
+
+
+def test_the_period_in_a_file_name(spark):
+    periods = {
+        "x120241027_20240101": (utc("2024-10-26 22:00"), utc("2024-10-27 22:00")),
+        "2023_x_20240229": (utc("2024-02-28 23:00"), utc("2024-02-29 23:00")),
+        "prices_2024.csv": (utc("2023-12-31 23:00"), utc("2024-12-31 23:00")),
+        "2024_20240230": (None, None),
+        "19991231": (None, None),
+    }
+    named = with_named_period(frame(spark, "file_name string", [(name,) for name in periods]))
+    assert_rows(named, [(name, *period) for name, period in periods.items()])
+
+
+def test_parking_times_can_be_read_as_the_clock_showed_them(spark, deliver):
+    ticket = lines("ticket,card,in,out", "1,Kurzparker,2024-10-27T02:30:00+02:00,2024-10-27T02:45+01:00")
+    folder = deliver(parking_tickets=[download("site_1.csv", ticket)])
+    for strip, expected in {False: (utc("2024-10-27 00:30"), 75), True: (utc("2024-10-27 02:30"), 15)}.items():
+        sessions = demand.parking_sessions_ingest(spark, folder, strip_offsets=strip)
+        assert_rows(sessions.select("entered_at", "minutes"), [expected])
