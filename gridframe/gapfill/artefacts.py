@@ -1,8 +1,6 @@
 """Finding stretches that are too straight to be real: stuck meters, and gaps someone else interpolated."""
 
-from math import inf
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.times import HOUR, MICROSECOND, SECOND, shift
@@ -16,10 +14,6 @@ from gridframe.session import materialize
 SMALL_SHARE = 0.01
 MIN_WINDOW_VALUES = 3
 
-# Shorter runs must be straighter: (slots under, mean score over, deviation of scores under, weak slots allowed).
-RUN_CLASSES = ((4, 0.999, 0.003, False), (12, 0.9985, 0.003, False), (48, 0.998, 0.005, True), (inf, 0.995, inf, True))
-WEAK_SCORE = 0.993
-
 
 def _scored_slots(grid: Grid, value: str, window: int) -> DataFrame:
     """Grid slots with `_score`, the squared correlation of position and value around them, and `_is_small`."""
@@ -45,15 +39,6 @@ def _scored_slots(grid: Grid, value: str, window: int) -> DataFrame:
     )
 
 
-def _is_convincing(mean: Column) -> Column:
-    variance = F.col("squares") / F.col("slots") - mean * mean
-    verdicts = [
-        F.when(F.col("slots") < under, (mean > least) & (variance < spread**2) & ((F.col("weak") == 0) | lenient))
-        for under, least, spread, lenient in RUN_CLASSES
-    ]
-    return F.coalesce(*verdicts)
-
-
 def detect_artefacts(grid: Grid, value: str, window: int = 7, threshold: float = 0.999) -> DataFrame:
     """The runs, longer than an hour, of slots whose surroundings lie almost exactly on a straight line.
 
@@ -64,14 +49,12 @@ def detect_artefacts(grid: Grid, value: str, window: int = 7, threshold: float =
         grid,
         _scored_slots(grid, value, window).where(score > threshold),
         scores=score,
-        squares=score * score,
-        weak=(score <= WEAK_SCORE).cast("int"),
         large=(~F.col("_is_small")).cast("int"),
     )
     mean = F.col("scores") / F.col("slots")
     is_long = F.col("slots") > F.greatest(F.lit(1), F.floor(HOUR // SECOND / F.col("step_seconds")))
     is_idle = F.col("large").eqNullSafe(0)
-    artefacts = runs.where(is_long & ~is_idle & _is_convincing(mean))
+    artefacts = runs.where(is_long & ~is_idle)
     return artefacts.select(*grid.spec.keys, "run_start", "run_end", "slots", mean.alias("mean_r2"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record, rows_of
-from gridframe.functions.numbers import or_zero
+from gridframe.functions.numbers import clip, or_zero
 from gridframe.functions.text import key_label
 from gridframe.gapfill import methods
 from gridframe.gapfill.artefacts import blank_artefacts
@@ -41,7 +41,10 @@ def fill_grid(grid: Grid, settings: FillSettings) -> DataFrame:
     if settings.detect_artefacts:
         grid = blank_artefacts(grid)
 
-    outcome = {name: F.coalesce(name, f"_fill_{name}") for name in spec.values}
+    def bounded(fill: str) -> Column:
+        return clip(F.col(fill), *settings.bounds) if settings.bounds else F.col(fill)
+
+    outcome = {name: F.coalesce(name, bounded(f"_fill_{name}")) for name in spec.values}
     flags = {f"_filled_{name}": F.isnotnull(f"_fill_{name}") for name in spec.values}
     slots = _proposals(grid, settings).withColumns({**outcome, **flags, CREATED_ROW: F.col("_created")})
     slots = grid.named(slots).select(*grid.rows.columns, *flags, CREATED_ROW)
@@ -54,7 +57,7 @@ def fill_grid(grid: Grid, settings: FillSettings) -> DataFrame:
     if settings.polish:
         for name in spec.values:
             slots = polish_fills(grid.with_rows(slots), name, f"_filled_{name}", settings.max_gap)
-            slots = slots.withColumn(name, F.coalesce("polished", name)).drop(*POLISH_COLUMNS)
+            slots = slots.withColumn(name, F.coalesce(bounded("polished"), name)).drop(*POLISH_COLUMNS)
 
     filled = slots.withColumns(provenance).select(*columns, CREATED_ROW, *provenance)
     return carry_on_grid(filled, grid) if spec.attributes else filled

@@ -6,9 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.functions.numbers import floor_div, or_zero
 from gridframe.functions.times import SECOND, micros
 from gridframe.gapfill.grid import Grid, along_tile, slots_later
-from gridframe.operators.sequences import episodes, known, next_known, previous_known
+from gridframe.operators.aggregates import summarize
+from gridframe.operators.reshape import union_all
+from gridframe.operators.sequences import earlier_max, episodes, known, next_known, previous_known, with_running
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,25 @@ def slot_runs(grid: Grid, slots: DataFrame, **totals: Column) -> DataFrame:
 
 
 def find_gaps(grid: Grid, value: str, max_gap: int) -> DataFrame:
-    """One row per gap of any length, with how many of its slots have no row at all and whether it is `eligible`."""
-    missing = grid.tiles().where(F.isnull(value) & F.isnotnull("_step"))
-    gaps = slot_runs(grid, missing, missing_rows=F.col("_created").cast("long"))
-    gaps = gaps.withColumnsRenamed({"run_start": "gap_start", "run_end": "gap_end"})
-    return gaps.withColumn("eligible", F.col("slots") <= max_gap)
+    """One row per gap of any length, with how many of its slots have no row at all and whether it is `eligible`.
+
+    A gap lies between two observed slots, so the work follows the rows and no empty slot is ever built.
+    """
+    slot, series = F.col("_slot"), ["_series", "ts", "_step"]
+    rows = grid.slots().withColumns({"ts": slots_later(-slot), "_observed": F.when(F.isnotnull(value), slot)})
+    # An observation just beyond each grid closes the gap at its end.
+    beyond = grid.origins().withColumns({"_slot": F.col("_last") + 1, "_observed": F.col("_last") + 1})
+    marks = union_all(part.select(*series, slot, "_observed") for part in (rows, beyond)).where(F.isnotnull("_step"))
+    marks = with_running(marks, ["_series"], slot, floor_div(slot, grid.tile_slots), _before=earlier_max("_observed"))
+    in_or_after_gap = marks.withColumn("_first", or_zero(F.col("_before") + 1)).where("NOT _first <=> _observed")
+    length = F.max("_observed") - F.col("_first")
+    gaps = summarize(in_or_after_gap, [*series, "_first"], slots=length, _rows=F.count_if(F.isnull("_observed")))
+    return grid.named(gaps, time="_first").select(
+        *grid.spec.keys,
+        slots_later(F.col("_first")).alias("gap_start"),
+        slots_later(F.col("_first") + F.col("slots") - 1).alias("gap_end"),
+        "slots",
+        (F.col("_step") / micros(SECOND)).cast("long").alias("step_seconds"),
+        (F.col("slots") - F.col("_rows")).alias("missing_rows"),
+        (F.col("slots") <= max_gap).alias("eligible"),
+    )

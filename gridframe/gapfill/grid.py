@@ -63,7 +63,8 @@ class Grid:
         extents = infer_resolution(rows, spec.keys)
         extents = extents.withColumn("step_seconds", F.when(F.col("source_rows") >= settings.min_rows, step))
         numbered = extents.withColumn("_series", F.monotonically_increasing_id())
-        return cls(spec, rows, Lookup(numbered, spec.keys), settings.tile_slots)
+        steps = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")
+        return cls(spec, rows, Lookup(numbered, spec.keys, slots=or_zero(steps) + 1), settings.tile_slots)
 
     def with_rows(self, rows: DataFrame) -> "Grid":
         """The same grids over other rows of the same series."""
@@ -73,6 +74,10 @@ class Grid:
         """The source rows that lie on their grid, with their position. Off-grid rows are dropped."""
         return _positioned(self.extents.join(self.rows)).select(*self.rows.columns, *_POSITION).drop(*self.spec.keys)
 
+    def origins(self) -> DataFrame:
+        """The first slot of every series that has a grid, with its extent and position."""
+        return _positioned(self.extents.rows.where(F.isnotnull("step_seconds")).withColumn("ts", F.col("first_ts")))
+
     def named(self, rows: DataFrame, time: str = "ts") -> DataFrame:
         """Rows that come from `slots` or `tiles`, with the keys of their series."""
         return self.extents.keyed_by("_series", self.spec.keys).join(rows, spread_by=[time])
@@ -91,7 +96,7 @@ class Grid:
         copies = self.slots().withColumn("_tile", F.explode(needed_by))
         # A blank row opens every tile, so that even one without any source row gets its slots.
         openers = (
-            _positioned(self.extents.rows.where(F.isnotnull("step_seconds")).withColumn("ts", F.col("first_ts")))
+            self.origins()
             .withColumn("_tile", F.explode(F.sequence(F.lit(0).cast("long"), floor_div(last, width))))
             .withColumns({"_slot": first_slot, "ts": slots_later(first_slot)})
             .select("ts", *_POSITION, "_tile", F.lit(True).alias("_created"))
@@ -115,9 +120,8 @@ class Grid:
 
     def _tasks(self) -> int:
         """How many tasks share the tiles. Their work follows the slots, which the bytes of sparse rows do not show."""
-        slots = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")
-        total = self.extents.rows.agg(F.sum(or_zero(slots) + 1)).first()[0] or 0
-        return max(self.rows.sparkSession.sparkContext.defaultParallelism, ceil(total / SLOTS_PER_TASK))
+        needed = ceil(self.extents.totals["slots"] / SLOTS_PER_TASK)
+        return max(self.rows.sparkSession.sparkContext.defaultParallelism, needed)
 
 
 def along_tile(*order: ColumnOrName) -> WindowSpec:

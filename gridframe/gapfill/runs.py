@@ -4,15 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record, rows_of
+from gridframe.functions.numbers import or_zero
 from gridframe.functions.times import WEEK, from_micros
 from gridframe.gapfill.filling import fill_grid, fill_metrics, fill_totals, stamp
 from gridframe.gapfill.grid import Grid
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
+from gridframe.operators.aggregates import summarize
 from gridframe.operators.merge import instants, is_after
 from gridframe.operators.reshape import union_all
 from gridframe.session import concurrently, materialize
@@ -23,6 +26,9 @@ METRICS_SCHEMA = """
     output_rows long, created_rows long, missing_before long, missing_after long, filled_values long,
     first_ts timestamp, last_ts timestamp, status string"""
 
+# What can become of a feed in a run. Of several attempts at one run, the one that got furthest is recorded.
+FEED_STATUSES = ("failed", "skipped", "processed")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,12 +44,27 @@ class Feed:
     spec: SeriesSpec
     settings: FillSettings
 
+    @property
+    def dataset(self) -> str:
+        """The source table, followed by a slash and the feed if the table holds several."""
+        own = self.name.removeprefix(f"{self.table_name}_")
+        return own if own == self.table_name else f"{self.table_name}/{own}"
+
     @property
     def change_time(self) -> str:
         """The column that tells new rows from seen ones: the update time if there is one, else the period."""
         return "updated_at" if "updated_at" in self.rows.columns else "ts"
 
 
+class Outcome(NamedTuple):
+    """What became of a feed. `metrics` is None unless something was measured, and only then does `mark` count."""
+
+    status: str
+    metrics: DataFrame | None = None
+    mark: datetime | None = None
+    error: Exception | None = None
+
+
 def filled_table(store: Warehouse, feed_name: str) -> Table:
     """The table that holds a feed's filled series."""
     return store.table(f"filled/{feed_name}", by_time="ts")
@@ -53,6 +74,33 @@ def _marks_table(store: Warehouse) -> Table:
     return store.table("gapfill_marks", ["feed"])
 
 
+def _metrics_table(store: Warehouse) -> Table:
+    return store.table("gapfill_metrics", ["as_of", "run_id", "feed", "group_key", "value_column"], by_time="as_of")
+
+
+def _feeds_table(store: Warehouse) -> Table:
+    return store.table("gapfill_run_feeds", ["run_id", "feed"])
+
+
+def recorded_totals(store: Warehouse) -> DataFrame:
+    """What each recorded run read, wrote and filled: per dataset, and in total on a row whose `dataset` is null.
+
+    Runs are numbered by their time. A total's status is `success`, or `failed` if one of its datasets failed.
+    """
+    run, values = ["as_of", "run_id"], ("missing_before", "missing_after", "filled_values")
+    once_per_series = {"series": F.lit(1), "rows_read": F.max("source_rows"), "rows_written": F.max("output_rows")}
+    sums = {name: or_zero(F.sum(name)) for name in (*once_per_series, *values)}
+    per_series = once_per_series | {name: F.sum(name) for name in values}
+    series = summarize(_metrics_table(store).read(), [*run, "feed", "group_key"], **per_series)
+    feeds = _feeds_table(store).read().join(summarize(series, [*run, "feed"], **sums), [*run, "feed"], "left")
+
+    overall = F.when(F.bool_or(F.col("status") == "failed"), "failed").otherwise("success")
+    status = F.when(F.grouping("dataset") == 1, overall).otherwise(F.max("status")).alias("status")
+    grouped = feeds.groupingSets([[*run, "dataset"], run], *run, "dataset")
+    totals = grouped.agg(status, *(total.alias(name) for name, total in sums.items()))
+    return totals.select(F.dense_rank().over(Window.orderBy(*run)).alias("run_no"), "dataset", "status", *sums)
+
+
 def stored_marks(store: Warehouse) -> dict[str, datetime | None]:
     """For each feed that has been filled, the latest change that its filled table reflects."""
     table = _marks_table(store)
@@ -67,7 +115,7 @@ class GapfillRun:
     A feed's first run fills everything. Later runs refill the range of the rows that changed since its mark,
     from `lookback` earlier, and replace that range. Marks move only after all tables are written, so a run that
     stops is made good by the next. A `manual_range` is refilled as it stands and a `dry_run` only measures;
-    neither moves a mark.
+    neither moves a mark. A feed that fails is recorded and fails the run, after the others have been completed.
     """
 
     store: Warehouse
@@ -85,30 +133,40 @@ class GapfillRun:
         """Fill the feeds side by side, record the run, and return its metrics per series and value column."""
         spark, marks = self.store.spark, stored_marks(self.store)
         no_metrics = spark.createDataFrame([], METRICS_SCHEMA).limit(0)
-        try:
-            outcomes = concurrently(spark, [partial(self._fill_feed, feed, marks) for feed in feeds])
-        except Exception as error:
-            self._record(no_metrics, "failed", str(error))
-            raise
-
-        done = {feed.name: outcome for feed, outcome in zip(feeds, outcomes) if outcome}
-        metrics = materialize(union_all([no_metrics, *(measured for measured, _ in done.values())]))
-        # A repeat that finds nothing left to do keeps the record of the attempt that did the work.
-        record_run = partial(self._record, metrics, "completed", keep_earlier=not done)
-        concurrently(spark, [partial(self._append_metrics, metrics), record_run])
+        outcomes = concurrently(spark, [partial(self._attempt, feed, marks) for feed in feeds])
+        done = {feed.name: outcome for feed, outcome in zip(feeds, outcomes) if outcome.metrics is not None}
+        error = next((outcome.error for outcome in outcomes if outcome.error), None)
+
+        metrics = materialize(union_all([no_metrics, *(outcome.metrics for outcome in done.values())]))
+        records = [
+            partial(_metrics_table(self.store).upsert, self._identified(metrics)),
+            partial(self._record_feeds, feeds, outcomes),
+            # A repeat that finds nothing left to do keeps the record of the attempt that did the work.
+            partial(self._record, metrics, error, keep_earlier=not (done or error)),
+        ]
+        concurrently(spark, records)
         if done and not (self.dry_run or self.manual_range):
-            self._move_marks({name: mark for name, (_, mark) in done.items()})
+            self._move_marks({name: outcome.mark for name, outcome in done.items()})
+        if error:
+            raise error
         return metrics
 
-    def _fill_feed(self, feed: Feed, marks: dict[str, datetime | None]) -> tuple[DataFrame, datetime | None] | None:
-        """Refill what is due; gives the metrics and the new mark, or None if nothing has changed."""
-        due, mark = self.manual_range, None
+    def _attempt(self, feed: Feed, marks: dict[str, datetime | None]) -> Outcome:
+        try:
+            return self._fill_feed(feed, marks)
+        except Exception as error:
+            return Outcome("failed", error=error)
+
+    def _fill_feed(self, feed: Feed, marks: dict[str, datetime | None]) -> Outcome:
+        """Refill what is due. A feed without any change is skipped, though its first run still creates its table."""
+        due, mark, status = self.manual_range, None, "processed"
         if not self.manual_range:
             changed = feed.rows.where(F.isnotnull("ts") & is_after(feed.change_time, marks.get(feed.name)))
             first, last, mark = instants(changed, F.min("ts"), F.max("ts"), F.max(feed.change_time))
+            status = "skipped" if first is None else status
             if feed.name in marks:
                 if first is None:
-                    return None
+                    return Outcome(status)
                 due = first - self.lookback, last
 
         rows = feed.rows.where(F.col("ts").between(*due)) if due else feed.rows
@@ -117,7 +175,8 @@ class GapfillRun:
         if not self.dry_run:
             filled = self._write(feed, filled, due)
         labels = {"feed": F.lit(feed.name), "table_name": F.lit(feed.table_name), "method": F.lit(feed.settings.method)}
-        return fill_metrics(filled, grid).withColumns(labels), mark
+        metrics = fill_metrics(filled, grid).withColumns(labels)
+        return Outcome(status, materialize(metrics) if self.dry_run else metrics, mark)
 
     def _write(self, feed: Feed, filled: DataFrame, due: tuple[datetime, datetime] | None) -> DataFrame:
         """Replace the range that was due, or else the whole table, and read back what was written."""
@@ -131,14 +190,25 @@ class GapfillRun:
     def _identified(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_id": F.lit(self.run_id), "as_of": F.lit(self.as_of)})
 
-    def _append_metrics(self, metrics: DataFrame) -> None:
-        key = ["as_of", "run_id", "feed", "group_key", "value_column"]
-        self.store.table("gapfill_metrics", key, by_time="as_of").upsert(self._identified(metrics))
-
-    def _record(self, metrics: DataFrame, status: str, message: str | None = None, keep_earlier: bool = False) -> None:
+    def _record_feeds(self, feeds: Sequence[Feed], outcomes: Sequence[Outcome]) -> None:
+        rows = [
+            record(
+                feed=F.lit(feed.name),
+                dataset=F.lit(feed.dataset),
+                status=F.lit(outcome.status),
+                progress=F.lit(FEED_STATUSES.index(outcome.status)),
+                message=F.lit(outcome.error and str(outcome.error)).cast("string"),
+            )
+            for feed, outcome in zip(feeds, outcomes)
+        ]
+        if rows:
+            listed = self.store.spark.range(1, numPartitions=1).select(rows_of(*rows))
+            _feeds_table(self.store).upsert(self._identified(listed), newer_by=["progress"])
+
+    def _record(self, metrics: DataFrame, error: Exception | None, keep_earlier: bool) -> None:
         details = {
-            "status": F.lit(status),
-            "message": F.lit(message).cast("string"),
+            "status": F.lit("failed" if error else "completed"),
+            "message": F.lit(error and str(error)).cast("string"),
             "dry_run": F.lit(self.dry_run),
             "manual": F.lit(self.manual_range is not None),
         }

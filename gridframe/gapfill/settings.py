@@ -49,6 +49,7 @@ class FillSettings:
         detect_artefacts: Also refill stretches that look stuck or interpolated. Donor methods only.
         profile_fallback: Fill gaps that find no donor from the weekly profile. Donor methods only.
         polish: Refine fills iteratively until they no longer stand out. `donor_refined` only.
+        bounds: The lowest and highest value that a fill may take. Observed values are never bounded.
         tile_slots: The least number of slots that one task handles at a time. Never changes a result.
     """
 
@@ -64,6 +65,7 @@ class FillSettings:
     detect_artefacts: bool = False
     profile_fallback: bool = False
     polish: bool = False
+    bounds: tuple[float, float] | None = None
     tile_slots: int = TILE_SLOTS
 
     def __post_init__(self):
@@ -75,6 +77,8 @@ class FillSettings:
             raise ValueError("donor_context and all periods must be positive")
         if (self.detect_artefacts or self.profile_fallback) and self.method not in DONOR_METHODS:
             raise ValueError("detect_artefacts and profile_fallback need a donor method")
+        if self.bounds and not self.bounds[0] <= self.bounds[1]:
+            raise ValueError("the lower bound must not lie above the upper one")
         if self.polish and self.method != "donor_refined":
             raise ValueError("polish needs the method donor_refined")
 

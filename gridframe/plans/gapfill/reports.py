@@ -1,6 +1,7 @@
 """Reports on the gaps in the market tables and on what each method would put there. They write nothing."""
 
 from dataclasses import replace
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +78,10 @@ def artefact_runs(spark: SparkSession, data_dir: str, *, settings: FillSettings
 def gapfill_artefact_repair(spark: SparkSession, data_dir: str, *, settings: FillSettings = DEFAULTS) -> DataFrame:
     """Repair generation output with all the means at hand, and list every value that was supplied.
 
-    Short gaps and short artefacts are filled from donors, or else from the weekly profile. `cause` tells which of
-    the two a slot was.
+    Short gaps and short artefacts are filled from donors, or else from the weekly profile, and never below zero.
+    `cause` tells which of the two a slot was.
     """
-    settings = replace(settings, detect_artefacts=True, profile_fallback=True)
+    settings = replace(settings, detect_artefacts=True, profile_fallback=True, bounds=settings.bounds or (0, inf))
     repaired = fill_grid(_output_grid(spark, data_dir, settings), settings).where(was_filled("output_mw"))
     cause = F.when(was_filled("output_mw", REPLACED_COLUMNS), "artefact").otherwise("gap")
     return repaired.select(*OUTPUT.columns, cause.alias("cause"))

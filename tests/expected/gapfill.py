@@ -134,7 +134,7 @@ def gapfill_artefact_repair(folder):
         fills = one.donor_fills(blanked)
         for place in (place for gap in blanked.gaps() for place in gap):
             value = fills[place] if place in fills else one.profile_mean(blanked, place)[0]
-            found.append((*key, series.times[place], value, "gap" if series.at(place) is None else "artefact"))
+            found.append((*key, series.times[place], max(value, 0), "gap" if series.at(place) is None else "artefact"))
     return found
 
 
@@ -185,26 +185,44 @@ def gapfill_holdout(folder):
     return found
 
 
+RUN_TABLES = {
+    "area_load": (("resolution", "feed", "area", "area_type"), ["load_mw"], ["actual", "day_ahead"]),
+    "area_prices": (PRICES, ["price"], [None]),
+    "renewable_forecasts": ((*LOAD, "technology"), ["day_ahead_mw", "intraday_mw", "current_mw"], [None]),
+    "border_series": (("resolution", "feed", "out_area", "in_area", "contract"), ["mw"], ["flow", "capacity"]),
+}
+
+
+def _metrics(table: str, rows: list[dict]) -> list[tuple]:
+    (keys, values, _), found = RUN_TABLES[table], []
+    for value in values:
+        for key, s in gridded(rows, keys, value).items():
+            filled = len(one.linear(s)) if "actual" in key else sum(len(g) for g in s.gaps() if one.has_donor(s, g))
+            label = "|".join(f"{name}={first(part, '<null>')}" for name, part in zip(keys, key))
+            counts = s.source_rows, len(s.times), s.rows.count(None), s.values.count(None), s.values.count(None) - filled
+            status = "ok" if s.step else "skipped_insufficient_points"
+            found.append((table, label, value, *counts, filled, s.times[0], s.times[-1], status))
+    return found
+
+
 def gapfill_run(folder):
-    tables = {
-        "area_load": (("resolution", "feed", "area", "area_type"), ["load_mw"]),
-        "area_prices": (PRICES, ["price"]),
-        "renewable_forecasts": ((*LOAD, "technology"), ["day_ahead_mw", "intraday_mw", "current_mw"]),
-        "border_series": (("resolution", "feed", "out_area", "in_area", "contract"), ["mw"]),
-    }
+    tables = {table: current(read_table(folder, table), keys) for table, (keys, _, _) in RUN_TABLES.items()}
+    return [row for table, rows in tables.items() for row in _metrics(table, rows)]
+
+
+def gapfill_run_totals(folder):
     found = []
-    for table, (keys, values) in tables.items():
-        for value in values:
-            for key, s in gridded(current(read_table(folder, table), keys), keys, value).items():
-                filled = (
-                    len(one.linear(s))
-                    if "actual" in key
-                    else sum(len(gap) for gap in s.gaps() if one.has_donor(s, gap))
-                )
-                label = "|".join(f"{name}={first(part, '<null>')}" for name, part in zip(keys, key))
-                counts = (
-                    s.source_rows, len(s.times), s.rows.count(None), s.values.count(None), s.values.count(None) - filled
-                )
-                status = "ok" if s.step else "skipped_insufficient_points"
-                found.append((table, label, value, *counts, filled, s.times[0], s.times[-1], status))
-    return found
+    for table, (keys, _, feeds) in RUN_TABLES.items():
+        for feed in feeds:
+            lines, mark = [row for row in read_table(folder, table) if row.get("feed") == feed], None
+            early = [row for row in lines if row["updated_at"] is None or row["updated_at"] <= utc("2024-11-02")]
+            for run_no, rows in enumerate((current(visible, keys) for visible in (early, lines, lines)), 1):
+                changed = [row["ts"] for row in rows if mark is None or (row["updated_at"] and row["updated_at"] > mark)]
+                start, end = (min(changed) - 28 * DAY, max(changed)) if changed else (None, None)
+                metrics = _metrics(table, [row for row in rows if changed and start <= row["ts"] <= end])
+                series, mark = {row[1]: row for row in metrics}.values(), greatest(row["updated_at"] for row in rows)
+                sums = [sum(row[n] for row in (series if n < 5 else metrics)) for n in (3, 4, 6, 7, 8)]
+                dataset = f"{table}/{feed}" if feed else table
+                found.append((run_no, dataset, "processed" if changed else "skipped", len(series), *sums))
+    by_run = grouped(found, lambda row: row[0])
+    return found + [(run_no, None, "success", *map(sum, list(zip(*rows))[3:])) for run_no, rows in by_run.items()]

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridframe.defaults import AS_OF
-from gridframe.functions.times import DAY, HOUR
+from gridframe.functions.times import DAY, HOUR, SECOND
 from gridframe.gapfill import METHODS, FillSettings, Grid, SeriesSpec, fill_grid, fill_metrics, fill_table
+from gridframe.gapfill.fixed_grid import fill_fixed_grid
+from gridframe.gapfill.gaps import find_gaps
 from gridframe.gapfill.holdout import Holdout
 from gridframe.gapfill.runs import Feed, GapfillRun, filled_table, stored_marks
-from gridframe.plans.gapfill import jobs
+from gridframe.plans.gapfill import jobs, reports
 from gridframe.sources.warehouse import Table, Warehouse
 from tests.expected import series as brute_force
 from tests.samples.series import delivered, wavy
@@ -145,6 +147,28 @@ def test_artefacts_are_refilled_unless_they_are_too_long(spark):
     )
 
 
+def test_repairs_supply_no_negative_output_but_observations_are_not_bounded(spark, tmp_path):
+    assert filled(spark, [-9, None, 1, None, 99], method="linear", bounds=(0, 20)) == [-9, 0, 1, 20, 99]
+    outputs = [-1.0, -2.0, None, -4.0, -9.0]
+    rows = [(n, T0 + n * HOUR, "PT60M", "AA", "BZN", "Solar", mw, None, None) for n, mw in enumerate(outputs)]
+    repaired = reports.gapfill_artefact_repair(spark, write_tables(tmp_path, area_generation=rows))
+    assert_rows(repaired.select("ts", "output_mw", "cause"), [(T0 + 2 * HOUR, 0, "gap")])
+
+
+def test_a_huge_observation_is_still_an_anchor_of_the_fixed_grid(spark):
+    result = fill_fixed_grid(hourly(spark, [10, None, 1e15, None, 30, None, 30.01]), ONE_SERIES, T0, T0 + 6 * HOUR, HOUR)
+    expected = [10, 5e14 + 5, 1e15, 5e14 + 15, 30, 30.01, 30.01]
+    assert [row["value"] for row in records(result.orderBy("ts"))] == expected
+
+
+def test_a_gap_of_billions_of_slots_is_found_without_building_them(spark):
+    points = {0: None, 1: 1.0, 2: 2.0, 3: None, 5 * 10**9: 3.0, 5 * 10**9 + 1: None}
+    rows = frame(spark, "ts timestamp, value double", [(T0 + slot * SECOND, value) for slot, value in points.items()])
+    gaps = find_gaps(Grid.infer(rows, ONE_SERIES), "value", 24).select("gap_start", "slots", "missing_rows", "eligible")
+    long = (T0 + 3 * SECOND, 5 * 10**9 - 3, 5 * 10**9 - 4, False)
+    assert_rows(gaps, [(T0, 1, 0, True), long, (T0 + max(points) * SECOND, 1, 0, True)])
+
+
 def test_a_hidden_ramp_is_recovered_exactly(spark):
     trial = Holdout(T0 + 24 * HOUR, length=6, methods=("linear",))
     scores = trial.scores(trial.series(hourly(spark, range(72)), (), "value"), (), "value")
@@ -157,6 +181,7 @@ def test_a_hidden_ramp_is_recovered_exactly(spark):
         lambda: FillSettings(method="guess"),
         lambda: FillSettings(method="linear", polish=True),
         lambda: FillSettings(step=timedelta(milliseconds=1500)),
+        lambda: FillSettings(bounds=(1, 0)),
         lambda: Holdout(T0, faults=("meteor",)),
         lambda: Holdout(T0, length=25),
     ],
@@ -219,3 +244,18 @@ def test_a_run_that_stops_is_made_good_by_the_next(spark, warehouse, monkeypatch
         runs,
         [("first", "completed", 1), ("stopped", "failed", 0), ("second", "completed", 2), ("idle", "completed", 0)],
     )
+
+
+def test_a_failing_feed_fails_the_run_while_the_others_are_completed(spark, warehouse):
+    store, rows = Warehouse(spark, warehouse), hourly(spark, [0, None, 2, 3])
+    feeds = [Feed("t_bad", "t", rows.drop("value"), ONE_SERIES, LINEAR), Feed("t_good", "t", rows, ONE_SERIES, LINEAR)]
+    with pytest.raises(ValueError, match="lacks the columns value"):
+        GapfillRun(store, "run", AS_OF).fill(feeds)
+    assert list(stored_marks(store)) == ["t_good"]
+    done = (1, 4, 4, 1, 0, 1)
+    expected = [(1, "t/bad", "failed", *[0] * 6), (1, "t/good", "processed", *done), (1, None, "failed", *done)]
+    assert_rows(jobs.stored_gapfill_totals(spark, warehouse), expected)
+
+    GapfillRun(store, "run", AS_OF).fill([Feed("t_bad", "t", rows, ONE_SERIES, LINEAR), feeds[1]])
+    expected = [(1, "t/bad", "processed", *done), expected[1], (1, None, "success", 2, 8, 8, 2, 0, 2)]
+    assert_rows(jobs.stored_gapfill_totals(spark, warehouse), expected)
