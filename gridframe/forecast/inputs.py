@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridframe.analytics.areas import with_country_code
 from gridframe.defaults import MARKET_ZONE
-from gridframe.forecast.settings import SLOTS_PER_DAY
+from gridframe.forecast.settings import ForecastSettings
 from gridframe.functions.market import (
     SLOT,
     SOLAR,
@@ -17,13 +17,15 @@ from gridframe.functions.market import (
     is_main_auction,
     is_technology,
 )
-from gridframe.functions.times import DAY, day_start, from_wall_clock, shift, utc_midnight
+from gridframe.functions.numbers import or_zero
+from gridframe.functions.times import DAY, day_start, local_midnight, shift
 from gridframe.operators.aggregates import mean_where, summarize, total_where
 from gridframe.operators.joins import Lookup, asof_align, join_on, time_spine
 from gridframe.operators.reshape import select_series, stack_metrics, union_all
 from gridframe.session import materialize
 
-MARKET_INPUTS = ("price", "early_price", "load_mw", "solar_mw", "wind_mw")
+COVARIATES = ("load_mw", "solar_mw", "wind_mw")
+MARKET_INPUTS = ("price", "early_price", *COVARIATES)
 WEATHER_INPUTS = (
     "temperature_c",
     "wind_80m_ms",
@@ -40,6 +42,7 @@ CARRY_LIMIT = 3 * SLOT
 # The fresh source must cover this share of the training window and the week before it to be trusted with history.
 READY_COVERAGE = 0.85
 FRESH_AUCTIONS = {"main_price": "main", "early_price": "early"}
+AUCTION_COLUMNS = {"main": "price", "early": "early_price"}
 
 
 def delivery_grid(
@@ -49,8 +52,8 @@ def delivery_grid(
 
     With `fixed_24h` a day has 96 slots even when the clocks change.
     """
-    start = from_wall_clock(utc_midnight(day), zone, skipped="forward")
-    end = shift(start, DAY) if fixed_24h else from_wall_clock(utc_midnight(F.date_add(day, 1)), zone, skipped="forward")
+    start = local_midnight(day, zone)
+    end = shift(start, DAY) if fixed_24h else local_midnight(F.date_add(day, 1), zone)
     return time_spine(days, start, shift(end, -SLOT), SLOT, name="delivery_start")
 
 
@@ -67,62 +70,116 @@ def area_weather(country_weather: DataFrame, area_lines: DataFrame, regions: Dat
     return areas.join(country_weather).select("area", "ts", *WEATHER_INPUTS)
 
 
+def archived_covariates(load_forecasts: DataFrame, renewable_forecasts: DataFrame) -> DataFrame:
+    """The `COVARIATES` per area and source instant, with load and renewables on rows of their own."""
+    key, expected = ["area", "ts"], F.coalesce("day_ahead_mw", "current_mw")
+    solar, wind = (total_where(is_technology(*names), expected) for names in ([SOLAR], WIND))
+    load = summarize(load_forecasts, key, load_mw=F.avg("load_mw"))
+    return union_all([load, summarize(renewable_forecasts, key, solar_mw=solar, wind_mw=wind)])
+
+
+def fresh_covariates(api_intervals: DataFrame) -> DataFrame:
+    """The `COVARIATES` per area and instant from the API, whose labels tell what a series is."""
+    is_load, is_renewable = (F.col("dataset") == name for name in ("load_forecast", "wind_solar_forecast"))
+    renewables = {
+        f"{word}_mw": F.when(F.bool_or(is_renewable), total_where(is_renewable & F.lower("label").contains(word), "value"))
+        for word in ("solar", "wind")
+    }
+    load = mean_where(is_load & F.lower("label").contains("forecast"), "value")
+    rows = api_intervals.where(is_load | is_renewable)
+    return summarize(rows, ["area", F.col("delivery_start").alias("ts")], load_mw=load, **renewables)
+
+
 def forecast_inputs(
-    price_rows: DataFrame,
-    load_forecasts: DataFrame,
-    renewable_forecasts: DataFrame,
-    weather: DataFrame,
-    start: datetime,
-    end: datetime,
+    prices: DataFrame, covariates: DataFrame, weather: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:
     """All inputs on one quarter-hour grid per area, from its first price at or after `start` until before `end`.
 
     Each value is the latest one at its slot or shortly before, so nothing comes from a later time.
     """
-    key = ["area", "ts"]
-    expected = F.coalesce("day_ahead_mw", "current_mw")
-    solar, wind = (total_where(is_technology(*names), expected) for names in ([SOLAR], WIND))
-    instants = [
-        auction_prices(price_rows),
-        summarize(load_forecasts, key, load_mw=F.avg("load_mw")),
-        summarize(renewable_forecasts, key, solar_mw=solar, wind_mw=wind),
-        weather,
-    ]
-    in_range = select_series(union_all(instants), start=start, end=end, include_end=False)
+    in_range = select_series(union_all([prices, covariates, weather]), start=start, end=end, include_end=False)
     return asof_align(in_range, ["area"], SLOT, CARRY_LIMIT, end, leading="price")
 
 
-def source_coverage(both: DataFrame, target_day: date, train_days: int) -> DataFrame:
+def source_coverage(both: DataFrame, target_day: date, settings: ForecastSettings) -> DataFrame:
     """Per area and auction: whether it `has_archive`, the fresh source's `coverage`, and if the area is `ready`."""
-    days, cutoff = train_days + 7, day_start(target_day)
+    days, cutoff = settings.train_days + 7, day_start(target_day)
     counts = F.isnotnull("fresh") & (F.col("ts") >= cutoff - days * DAY) & (F.col("ts") < cutoff)
     auctions = summarize(
         both,
         ["area", "auction"],
         has_archive=F.count("archive") > 0,
-        coverage=F.count_if(counts) / (days * SLOTS_PER_DAY),
+        coverage=F.count_if(counts) / (days * settings.fresh_rows_per_day),
     )
     ready = summarize(auctions, ["area"], ready=F.count_if(F.col("coverage") >= READY_COVERAGE) == len(FRESH_AUCTIONS))
     return join_on(auctions, ready, ["area"])
 
 
-def blend_sources(price_rows: DataFrame, api_intervals: DataFrame, target_day: date, train_days: int) -> DataFrame:
+def blend_sources(
+    price_rows: DataFrame, api_intervals: DataFrame, target_day: date, settings: ForecastSettings
+) -> DataFrame:
     """One price per area, auction and time, from the fresh API where possible and else from the archive.
 
     While the API covers too little of the training window, history comes from the archive alone, so that a model
     is not trained on a patchwork of both.
     """
-    archive = stack_metrics(auction_prices(price_rows), ["area", "ts"], {"main": "price", "early": "early_price"})
+    archive = stack_metrics(auction_prices(price_rows), ["area", "ts"], AUCTION_COLUMNS)
     auction = F.coalesce(*[F.when(F.col("dataset") == dataset, name) for dataset, name in FRESH_AUCTIONS.items()])
     fresh = api_intervals.select("area", "delivery_start", auction, "value")
     rows = union_all([archive.toDF("area", "ts", "auction", "archive"), fresh.toDF("area", "ts", "auction", "fresh")])
     key = ["area", "auction", "ts"]
     both = materialize(summarize(rows.dropna(subset=["auction"]), key, archive=F.avg("archive"), fresh=F.avg("fresh")))
 
-    coverage = Lookup(source_coverage(both, target_day, train_days), ["area", "auction"])
+    coverage = Lookup(source_coverage(both, target_day, settings), ["area", "auction"])
     archive_only = ~F.col("ready") & F.col("has_archive") & (F.col("ts") < day_start(target_day))
     takes_fresh = F.isnotnull("fresh") & ~archive_only
     price = F.when(takes_fresh, F.col("fresh")).otherwise(F.col("archive"))
     source = F.when(takes_fresh, "fresh").otherwise("archive")
     blended = coverage.join(both).select(*key, price.alias("price"), source.alias("source"), "coverage", "ready")
     return blended.where(F.isnotnull("price"))
+
+
+def blend_covariates(archive: DataFrame, fresh: DataFrame, readiness: DataFrame, target_day: date) -> DataFrame:
+    """The `COVARIATES` per area and instant, each fresh where possible, and whether any `is_fresh`.
+
+    An area that `readiness` does not call `ready` takes its history from the archive alone, if it has any there.
+    """
+    renamed = fresh.withColumnsRenamed({name: f"_fresh_{name}" for name in COVARIATES})
+    values = {name: F.max(name) for name in (*COVARIATES, *renamed.columns[2:])}
+    both = materialize(summarize(union_all([archive, renamed]), ["area", "ts"], **values))
+    archived = summarize(both, ["area"], has_archive=F.count(F.coalesce(*COVARIATES)) > 0)
+    areas = Lookup(join_on(archived, readiness.select("area", "ready"), ["area"], "left"), ["area"])
+
+    archive_only = ~F.col("ready").eqNullSafe(True) & F.col("has_archive") & (F.col("ts") < day_start(target_day))
+    usable = {name: F.when(~archive_only, F.col(f"_fresh_{name}")) for name in COVARIATES}
+    blended = [F.coalesce(usable[name], name).alias(name) for name in COVARIATES]
+    return areas.join(both).select("area", "ts", *blended, F.coalesce(*usable.values()).isNotNull().alias("is_fresh"))
+
+
+class BlendedSources:
+    """The archive and the fresh API blended over the history that a forecast draws on.
+
+    `prices` and `covariates` suit `forecast_inputs`. `areas` tells for each area with a price how much of its history
+    the API covers, whether that makes it `ready`, and whether its model is `trained_on_fresh` values.
+    """
+
+    def __init__(
+        self, price_rows: DataFrame, covariates: DataFrame, api: DataFrame, target_day: date, settings: ForecastSettings
+    ):
+        (start, end), cutoff = settings.history(target_day), day_start(target_day)
+        sources = (price_rows, covariates, api.withColumn("ts", F.col("delivery_start")))
+        price_rows, covariates, api = (select_series(rows, start=start, end=end, include_end=False) for rows in sources)
+
+        prices = blend_sources(price_rows, api, target_day, settings)
+        of_auction = {name: F.col("auction") == name for name in AUCTION_COLUMNS}
+        shares = {f"{name}_coverage": or_zero(F.max(F.when(own, F.col("coverage")))) for name, own in of_auction.items()}
+        readiness = summarize(prices, ["area"], **shares, ready=F.bool_or("ready"))
+        by_column = [F.when(of_auction[name], F.col("price")).alias(column) for name, column in AUCTION_COLUMNS.items()]
+        self.prices = prices.select("area", "ts", *by_column)
+        blended = blend_covariates(covariates, fresh_covariates(api), readiness, target_day)
+        self.covariates = blended.drop("is_fresh")
+
+        is_training = (F.col("ts") >= cutoff - settings.train_days * DAY) & (F.col("ts") < cutoff)
+        origins = union_all([prices.withColumn("is_fresh", F.col("source") == "fresh"), blended])
+        trained = summarize(origins, ["area"], trained_on_fresh=F.bool_or(F.col("is_fresh") & is_training))
+        self.areas = materialize(join_on(readiness, trained, ["area"]))

@@ -4,16 +4,19 @@ A run is one area's forecast of one `variant` for one `target_date`. It is `writ
 stored, and only then `completed`; readers see completed runs only, so one that stops midway is never served.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.functions.times import DAY
+from gridframe.functions.market import SLOT
+from gridframe.functions.times import DAY, local_midnight, shift
 from gridframe.operators import merge
-from gridframe.operators.ranking import mark_latest
+from gridframe.operators.joins import join_on
+from gridframe.operators.ranking import first_per_key
+from gridframe.operators.reshape import union_all
 from gridframe.session import concurrently, materialize
 from gridframe.sources.warehouse import Table, Warehouse
 
@@ -21,23 +24,30 @@ RUN_COLUMNS = ("run_id", "area", "target_date", "variant", "status", "created_at
 RESULT_TABLES = ("points", "quantiles", "metrics", "imported_points")
 RETENTION_DAYS = 180
 
+_CURVE_SCHEMA = """
+    area string, delivery_start timestamp, metric string, value double, target_date date, created_at timestamp"""
+
+
+def _newest_first() -> list[Column]:
+    """Of runs created together, one fitted here comes before an adopted one, and then the greatest id."""
+    return [F.desc_nulls_last("created_at"), F.col("adopted").eqNullSafe(True), F.desc_nulls_last("run_id")]
+
 
 def supersede_runs(runs: DataFrame) -> DataFrame:
     """Of the completed runs for one area, day and variant, mark all but the newest `superseded`."""
-    is_completed = F.col("status") == "completed"
-    marked = mark_latest(runs, ["area", "target_date", "variant"], ["created_at", "run_id"], among=is_completed)
-    status = F.when(is_completed & ~F.col("is_latest"), "superseded").otherwise(F.col("status"))
-    return marked.withColumn("status", status).drop("is_latest")
+    place = F.row_number().over(Window.partitionBy("area", "target_date", "variant", "status").orderBy(*_newest_first()))
+    is_replaced = (F.col("status") == "completed") & (place > 1)
+    return runs.withColumn("status", F.when(is_replaced, "superseded").otherwise(F.col("status")))
 
 
 class ForecastLedger:
-    """The tables under `forecast` in a warehouse. A retention of zero days or less keeps everything."""
+    """The tables under `forecast` in a warehouse. Without `as_of` or a positive retention, no run expires."""
 
-    def __init__(self, store: Warehouse, as_of: datetime, retention_days: int = RETENTION_DAYS):
+    def __init__(self, store: Warehouse, as_of: datetime | None = None, retention_days: int = RETENTION_DAYS):
         self._store = store
         self._runs = store.table("forecast/runs", ["run_id"], evolving=True)
-        too_old = F.col("created_at") < as_of - retention_days * DAY
-        self._is_expired = too_old.eqNullSafe(True) if retention_days > 0 else F.lit(False)
+        oldest = as_of - retention_days * DAY if as_of and retention_days > 0 else None
+        self._is_expired = (F.col("created_at") < oldest).eqNullSafe(True)
 
     def runs(self) -> DataFrame:
         """Every run that has not expired."""
@@ -52,8 +62,33 @@ class ForecastLedger:
         completed = self.runs().where(F.col("status") == "completed").select("run_id", "variant")
         return self.results(name).read().join(completed, "run_id")
 
+    def latest_curves(self, variant: str, percents: Sequence[int]) -> DataFrame:
+        """The point forecast and some quantiles of each area's newest completed run, whatever day that was for.
+
+        The points of an adopted run are consecutive slots from the start of its day, and it has no quantiles.
+        """
+        runs = self.runs().where((F.col("status") == "completed") & (F.col("variant") == variant))
+        latest = first_per_key(runs.dropna(subset=["area", "target_date", "created_at"]), ["area"], _newest_first())
+        latest = materialize(latest.select("run_id", "created_at", "area", "target_date"))
+
+        def of_latest(name: str) -> DataFrame:
+            return join_on(self.results(name).read().drop("area"), latest, ["run_id", "created_at"])
+
+        curves = [self._store.spark.createDataFrame([], _CURVE_SCHEMA).limit(0)]
+        if self.results("points").exists():
+            curves.append(of_latest("points").withColumns({"metric": F.lit("point"), "value": F.col("forecast")}))
+        if self.results("quantiles").exists() and percents:
+            names = [F.when(F.col("quantile") == f"q{percent}", f"q{percent / 100}") for percent in percents]
+            curves.append(of_latest("quantiles").withColumn("metric", F.coalesce(*names)))
+        if self.results("imported_points").exists():
+            points = of_latest("imported_points").select("*", F.posexplode("points").alias("slot", "value"))
+            start = shift(local_midnight("target_date"), SLOT, F.col("slot"))
+            curves.append(points.withColumns({"metric": F.lit("point"), "delivery_start": start}))
+        return union_all(rows.select(*curves[0].columns) for rows in curves).dropna(subset=["metric", "value"])
+
     def publish(self, runs: DataFrame, results: Mapping[str, DataFrame]) -> None:
         """Store new runs, given with their final status, and their results; then supersede and expire older ones."""
+        runs = runs.withColumn("adopted", F.lit(False))
 
         def interim(status: str) -> DataFrame:
             return runs.replace("completed", status, subset=["status"])
@@ -69,7 +104,7 @@ class ForecastLedger:
     def adopt(self, runs: DataFrame, results: Mapping[str, DataFrame]) -> None:
         """Like `publish`, for runs that have ended elsewhere. They enter the ledger only after their results."""
         self._store_results(runs, results)
-        self._settle(runs)
+        self._settle(runs.withColumn("adopted", F.lit(True)))
 
     def _store_results(self, runs: DataFrame, results: Mapping[str, DataFrame]) -> None:
         def store(name: str) -> None:

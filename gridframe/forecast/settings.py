@@ -21,16 +21,23 @@ class ForecastSettings:
         penalty: The weight of the squared coefficients in the ridge model.
         min_train_rows: An area with fewer priced slots in the window gets no forecast.
         quantile_percents: The quantiles to publish around the point forecast.
+        min_slot_days: The sparse model has one sample a day for each clock time. An area in which some clock time has
+            fewer priced days than this, or than `train_days`, gets the ridge forecast instead.
+        fresh_rows_per_day: The prices a day that make the fresh source complete; 24 for an hourly market.
     """
 
     train_days: int = 56
     penalty: float = 25.0
     min_train_rows: int = 7 * SLOTS_PER_DAY
     quantile_percents: tuple[int, ...] = (10, 25, 50, 75, 90)
+    min_slot_days: int = 14
+    fresh_rows_per_day: int = SLOTS_PER_DAY
 
     def __post_init__(self):
         if self.train_days < 1 or self.penalty < 0 or self.min_train_rows < 2:
             raise ValueError("train_days must be at least 1, min_train_rows at least 2, and the penalty not negative")
+        if self.min_slot_days < 1 or self.fresh_rows_per_day < 1:
+            raise ValueError("min_slot_days and fresh_rows_per_day must be at least 1")
 
     @property
     def quantiles(self) -> dict[str, int]:

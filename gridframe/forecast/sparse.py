@@ -17,7 +17,7 @@ from gridframe.kernels.regression import sparse_forecasts
 
 
 def sparse_forecast(inputs: DataFrame, target_day: date, settings: ForecastSettings) -> DataFrame:
-    """The `forecast` and its quantiles per `area` and `delivery_start`, for the areas with enough history.
+    """The `forecast`, its quantiles and its `model` per `area` and `delivery_start`, for the areas with enough history.
 
     The models choose among the daily vectors of earlier prices and of the target day's early auction, load,
     renewables and weather. Prices from the target day on are hidden before those vectors are built.
@@ -26,15 +26,16 @@ def sparse_forecast(inputs: DataFrame, target_day: date, settings: ForecastSetti
     visible = inputs.withColumns({"price": earlier_price, "label": earlier_price})
     vectors = daily_feature_matrix(visible, [*MARKET_INPUTS, *WEATHER_INPUTS], labels=["label"])
     vectors = vectors.withColumn("days_back", F.datediff(F.lit(target_day), "local_day")).where(F.col("days_back") >= 0)
-    train_days, percents = settings.train_days, settings.quantile_percents
-    schema = StructType.fromDDL("area string, by_clock array<double>, offsets array<double>")
+    options = target_day.weekday(), settings.train_days, settings.min_slot_days, settings.quantile_percents
+    schema = StructType.fromDDL("area string, by_clock array<double>, offsets array<double>, converged boolean")
     arrow_schema = to_arrow_schema(schema)
 
     def fit_area(rows):
-        return pa.Table.from_pylist(sparse_forecasts(rows, target_day.weekday(), train_days, percents), arrow_schema)
+        return pa.Table.from_pylist(sparse_forecasts(rows, *options), arrow_schema)
 
     fitted = vectors.groupBy("area").applyInArrow(fit_area, schema)
     delivered = delivery_grid(fitted.withColumn("target_date", F.lit(target_day)))
     forecast = F.get("by_clock", period_of_day(wall_clock("delivery_start"), SLOT))
     quantiles = [(forecast + F.get("offsets", n)).alias(name) for n, name in enumerate(settings.quantiles)]
-    return delivered.select("area", "delivery_start", forecast.alias("forecast"), *quantiles)
+    model = F.when(F.col("converged"), "sparse_autoregression").otherwise("sparse_autoregression_unconverged")
+    return delivered.select("area", "delivery_start", forecast.alias("forecast"), *quantiles, model.alias("model"))

@@ -9,15 +9,17 @@ import pyarrow as pa
 # LASSO penalties to choose from, strongest first, for standardised features and labels.
 PENALTIES = (0.3, 0.1, 0.03, 0.01)
 FOLDS = 3
-ITERATIONS = 60
+
+# A fit has converged when no slope breaks the optimality conditions by more than this share of the penalty.
+TOLERANCE = 1e-4
+# A fit that still has not after this many steps is reported as such.
+MAX_STEPS = 20_000
+_STEPS_PER_CHECK = 20
 
 # Weekdays, with Monday as 0, that behave unlike the rest of the week.
 SPECIAL_WEEKDAYS = (0, 5, 6)
 PRICE_LAG_DAYS = (1, 2, 3, 7)
 
-# Each slot's sparse model has one sample a day, and is not worth fitting on fewer than this.
-MIN_TRAIN_DAYS = 14
-
 
 class TargetDay(NamedTuple):
     """A day to forecast. Training runs from `train_from` to `start`, and the day until `end`; all epoch micros."""
@@ -82,11 +84,41 @@ def ridge_forecasts(rows: pa.Table, target_days: list[TargetDay], model: RidgeMo
     return records
 
 
-def _lasso_path(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Predictions of many LASSO fits at once, by accelerated proximal gradient (Beck and Teboulle, 2009).
+def optimality_gap(gram: np.ndarray, pull: np.ndarray, penalty: float, coefficients: np.ndarray) -> np.ndarray:
+    """How far each LASSO problem is from its optimum, at which no slope exceeds the penalty and active ones equal it."""
+    slopes = pull - gram @ coefficients
+    excess = np.where(coefficients == 0, np.abs(slopes) - penalty, np.abs(slopes - penalty * np.sign(coefficients)))
+    return excess.max(axis=(1, 2)) / penalty
+
+
+def solve_lasso(gram: np.ndarray, pull: np.ndarray, penalty: float, start: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The coefficients of a stack of LASSO problems, and whether all converged, by ADMM (Boyd et al., 2011).
+
+    Neighbouring prices are nearly collinear, which stalls gradient steps but not the exact quadratic step taken here.
+    A problem leaves the stack as soon as it meets the tolerance.
+    """
+    weight = 3 * penalty
+    inverse = np.linalg.inv(gram / weight + np.eye(gram.shape[-1]))
+    solved, unsolved = start.copy(), np.arange(len(gram))
+    sparse, dual = start, np.clip(pull - gram @ start, -penalty, penalty) / weight
+    for _ in range(0, MAX_STEPS, _STEPS_PER_CHECK):
+        for _ in range(_STEPS_PER_CHECK):
+            moved = dual + sparse + 1.7 * (inverse @ (pull / weight + sparse - dual) - sparse)
+            dual = np.clip(moved, -penalty / weight, penalty / weight)
+            sparse = moved - dual
+        solved[unsolved] = sparse
+        is_open = optimality_gap(gram, pull, penalty, sparse) > TOLERANCE
+        if not is_open.any():
+            return solved, True
+        unsolved, gram, pull, inverse, sparse, dual = (a[is_open] for a in (unsolved, gram, pull, inverse, sparse, dual))
+    return solved, False
+
+
+def _lasso_path(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Predictions of many LASSO fits for each of the `PENALTIES`, and whether all of them converged.
 
     `design` is slots x days x features, `labels` slots x days, and `weights` fits x slots x days, with 0 for a day
-    that a fit must not see. Gives penalties x fits x slots x days.
+    that a fit must not see. The predictions are penalties x fits x slots x days.
     """
     weights = (weights / np.maximum(weights.sum(axis=-1, keepdims=True), 1))[..., None]
     design = design - (weights * design).sum(axis=-2, keepdims=True)
@@ -97,20 +129,14 @@ def _lasso_path(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     scale = np.sqrt((weights * centred**2).sum(axis=-2, keepdims=True))
 
     weighted = (weights * design).swapaxes(-1, -2)
-    gram, pull = (weighted @ design).astype(np.float32), (weighted @ centred).astype(np.float32)
-    # The Frobenius norm bounds the largest eigenvalue, which makes this step safe.
-    step = 1 / np.maximum(np.linalg.norm(gram, axis=(-2, -1), keepdims=True), 1)
+    gram, pull = (np.concatenate(weighted @ side) for side in (design, centred / np.where(scale > 0, scale, 1)))
 
-    coefficients, predictions = np.zeros_like(pull), []
+    coefficients, predictions, all_converged = np.zeros_like(pull), [], True
     for penalty in PENALTIES:
-        threshold, ahead = (step * penalty * scale).astype(np.float32), coefficients
-        for iteration in range(ITERATIONS):
-            moved = ahead - step * (gram @ ahead - pull)
-            shrunk = moved - np.clip(moved, -threshold, threshold)
-            ahead = shrunk + iteration / (iteration + 3) * (shrunk - coefficients)
-            coefficients = shrunk
-        predictions.append((level + design @ coefficients)[..., 0])
-    return np.array(predictions)
+        coefficients, converged = solve_lasso(gram, pull, penalty, coefficients)
+        predictions.append((level + scale * (design @ coefficients.reshape(*design.shape[:2], -1, 1)))[..., 0])
+        all_converged &= converged
+    return np.array(predictions), all_converged
 
 
 def _daily_design(history: np.ndarray, covariates: list[np.ndarray], weekdays: np.ndarray) -> np.ndarray:
@@ -129,12 +155,12 @@ def _daily_design(history: np.ndarray, covariates: list[np.ndarray], weekdays: n
 
 def fit_sparse_autoregression(
     labels: np.ndarray, history: np.ndarray, covariates: list[np.ndarray], weekdays: np.ndarray, train_days: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, bool]:
     """Forecast the last day with one LASSO model per slot, after the LEAR model of Lago et al. (2021).
 
     All arrays are days x slots. `labels` are the prices, NaN where unknown, and `history` is the same without
-    holes. The slots share one penalty, chosen by cross-validation over the training days. Gives the forecast, and
-    the residuals of that validation, which unlike training residuals are not flattered by the fit.
+    holes. The slots share one penalty, chosen by cross-validation over the training days. Gives the forecast, the
+    residuals of that validation, which unlike training residuals are not flattered, and whether all fits converged.
     """
     recent = slice(max(1, len(labels) - 1 - train_days), None)
     design = np.nan_to_num(_daily_design(history, covariates, weekdays))[:, recent]
@@ -144,13 +170,15 @@ def fit_sparse_autoregression(
 
     # The last fit holds nothing out and makes the forecast.
     held_out = (np.arange(labels.shape[1]) % FOLDS == np.arange(FOLDS + 1)[:, None])[:, None, :]
-    predictions = _lasso_path(design, np.nan_to_num(labels), (is_known & ~held_out).astype(float))
+    predictions, converged = _lasso_path(design, np.nan_to_num(labels), (is_known & ~held_out).astype(float))
     residuals = (labels - predictions)[:, is_known & held_out]
     best = np.abs(residuals).sum(axis=1).argmin()
-    return predictions[best, -1, :, -1], residuals[best]
+    return predictions[best, -1, :, -1], residuals[best], converged
 
 
-def sparse_forecasts(rows: pa.Table, target_weekday: int, train_days: int, percents: tuple[int, ...]) -> list[dict]:
+def sparse_forecasts(
+    rows: pa.Table, target_weekday: int, train_days: int, min_days: int, percents: tuple[int, ...]
+) -> list[dict]:
     """One area's forecast `by_clock` time and its quantile `offsets`; nothing if it has too few days with prices."""
     days_back, features = rows["days_back"].to_numpy(), rows["feature"].to_numpy()
     vectors = _finite(rows["slot_values"].combine_chunks().flatten()).reshape(len(rows), -1)
@@ -161,8 +189,9 @@ def sparse_forecasts(rows: pa.Table, target_weekday: int, train_days: int, perce
 
     labels, history = matrices.pop("label"), matrices.pop("price")
     samples = np.count_nonzero(~np.isnan(labels[1:][-1 - train_days :]), axis=0)
-    if samples.min() < min(MIN_TRAIN_DAYS, train_days):
+    if samples.min() < min(min_days, train_days):
         return []
     weekdays = (target_weekday + np.arange(1 - days, 1)) % 7
-    forecast, residuals = fit_sparse_autoregression(labels, history, list(matrices.values()), weekdays, train_days)
-    return [{"area": rows["area"][0].as_py(), "by_clock": forecast, "offsets": np.percentile(residuals, percents)}]
+    fit, residuals, converged = fit_sparse_autoregression(labels, history, [*matrices.values()], weekdays, train_days)
+    offsets = np.percentile(residuals, percents)
+    return [{"area": rows["area"][0].as_py(), "by_clock": fit, "offsets": offsets, "converged": converged}]

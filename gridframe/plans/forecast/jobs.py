@@ -6,10 +6,12 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe.analytics.weather import country_weather
 from gridframe.defaults import AS_OF
 from gridframe.feeds import run_logs
 from gridframe.forecast.bands import with_spread_bands
 from gridframe.forecast.features import price_features
+from gridframe.forecast.inputs import BlendedSources, archived_covariates, area_weather, forecast_inputs
 from gridframe.forecast.ledger import RETENTION_DAYS, RUN_COLUMNS, ForecastLedger
 from gridframe.forecast.ridge import backtest_metrics, forecast_days
 from gridframe.forecast.settings import LEAD_IN_DAYS, ForecastSettings
@@ -17,7 +19,10 @@ from gridframe.forecast.sparse import sparse_forecast
 from gridframe.functions.market import SLOT
 from gridframe.functions.times import DAY, market_day, shift
 from gridframe.operators.aggregates import summarize
+from gridframe.operators.joins import join_on
 from gridframe.plans.forecast.reports import DEFAULTS, auction_spread_quantiles, price_forecast_inputs
+from gridframe.plans.ingest.market_apis import market_api_ingest
+from gridframe.plans.markets.tables import Market
 from gridframe.session import materialize
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
@@ -28,16 +33,18 @@ _RUN_KEY = ("run_id", "created_at")
 def _of_run(rows: DataFrame, variant: str, day: date, as_of: datetime) -> DataFrame:
     """Name each area's run. The id follows from what is run and when, so a rerun replaces its first attempt."""
     prefix = f"{variant}/{day}/{as_of.astimezone(UTC):%Y%m%dT%H%M%SZ}/"
-    return rows.withColumns({"run_id": F.concat(F.lit(prefix), "area"), "created_at": F.lit(as_of)})
+    return rows.withColumns({"run_id": F.concat_ws("", F.lit(prefix), "area"), "created_at": F.lit(as_of)})
 
 
-def _runs(fits: DataFrame, variant: str, day: date, settings: ForecastSettings, succeeded: Column) -> DataFrame:
-    """One ledger entry per area: completed, or skipped for lack of data."""
+def _runs(
+    fits: DataFrame, variant: str, day: date, settings: ForecastSettings, succeeded: Column, more: Sequence[str] = ()
+) -> DataFrame:
+    """One ledger entry per area: completed, or skipped for lack of data. `more` are further facts of each run."""
     runs = summarize(
         fits,
         [*_RUN_KEY, "area"],
         status=F.when(F.bool_or(succeeded), "completed").otherwise("skipped"),
-        train_rows=F.max("train_rows"),
+        **{name: F.max(name) for name in ("train_rows", *more)},
     )
     return runs.withColumns({"target_date": F.lit(day), "variant": F.lit(variant), "settings": F.lit(repr(settings))})
 
@@ -58,7 +65,7 @@ def _publish_forecast(
         "points": slots.select(*ids, "forecast"),
         "quantiles": slots.unpivot(ids, quantiles, "quantile", "value"),
     }
-    ledger.publish(_runs(fits, variant, day, settings, F.isnotnull("forecast")), results)
+    ledger.publish(_runs(fits, variant, day, settings, F.isnotnull("forecast"), more), results)
     return slots.select("area", "delivery_start", "forecast", *quantiles, "train_rows", *more)
 
 
@@ -86,6 +93,52 @@ def price_forecast_run(
     return _publish_forecast(ledger, fits, "day_ahead", day, settings)
 
 
+def price_forecast_chain(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    target_day: date | None = None,
+    settings: ForecastSettings = DEFAULTS,
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """The daily forecast from end to end: load the API's answers, blend them with the archive, then fit and publish.
+
+    Fresh prices, load, wind and solar win over archived ones, but replace history only in areas that are `ready`.
+    Each run records the API's coverage of both auctions, and whether it was `trained_on_fresh` values.
+    """
+    day, store, market = target_day or market_day(as_of) + DAY, Warehouse(spark, warehouse), Market(spark, data_dir)
+    api = market_api_ingest(spark, data_dir, store.root)
+    covariates = archived_covariates(market.load("day_ahead"), market.renewable_forecasts())
+    blend = BlendedSources(market.price_rows(), covariates, api, day, settings)
+
+    countries = country_weather(market.sources.deliveries("weather_forecasts"))
+    weather = area_weather(countries, blend.areas, market.regions())
+    inputs = forecast_inputs(blend.prices, blend.covariates, weather, *settings.history(day))
+    fits = join_on(forecast_days(price_features(inputs), [day], settings), blend.areas, ["area"])
+    ledger, facts = ForecastLedger(store, as_of, retention_days), blend.areas.drop("area").columns
+    published = _publish_forecast(ledger, _of_run(fits, "day_ahead", day, as_of), "day_ahead", day, settings, facts)
+    return published.drop(*set(facts) - {"ready"})
+
+
+def stored_price_forecasts(
+    spark: SparkSession, warehouse: str, *, variant: str = "day_ahead", percents: Sequence[int] = (10, 50, 90)
+) -> DataFrame:
+    """Serve each area's latest completed forecast, with quantile curves, from the stored runs. Changes nothing."""
+    return ForecastLedger(Warehouse(spark, warehouse)).latest_curves(variant, percents)
+
+
+def price_forecast_serving(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Adopt the logged runs, add today's, and serve each area's latest; one with too little data keeps an older run."""
+    root = Warehouse(spark, warehouse).root
+    forecast_run_retention(spark, data_dir, root, as_of=as_of)
+    price_forecast_run(spark, data_dir, root, as_of=as_of)
+    return stored_price_forecasts(spark, root)
+
+
 def price_forecast_external_model(
     spark: SparkSession,
     data_dir: str,
@@ -100,7 +153,8 @@ def price_forecast_external_model(
     """Forecast each slot of the next market day with its own sparse autoregressive model, and publish the result.
 
     The quantiles come from the models' validation errors or, with `spread_bands`, from recent differences between
-    the two auctions. An area with too few days gets the ridge forecast instead; `model` tells which it was.
+    the two auctions. An area with fewer days than `settings.min_slot_days` gets the ridge forecast instead. `model`
+    tells which it was, and ends in `_unconverged` if one of the area's fits stopped short of its tolerance.
     """
     day = target_day or market_day(as_of) + DAY
     inputs = materialize(price_forecast_inputs(spark, data_dir, target_day=day, settings=settings))
@@ -111,10 +165,10 @@ def price_forecast_external_model(
 
     slot, values = ["area", "delivery_start"], ["forecast", *settings.quantiles]
     chosen = {name: F.coalesce(f"sparse.{name}", name) for name in values}
-    chosen["model"] = F.when(F.isnotnull("sparse"), "sparse_autoregression").otherwise("ridge")
+    chosen["model"] = F.coalesce("sparse.model", F.lit("ridge"))
     fits = (
         forecast_days(price_features(inputs), [day], settings)
-        .join(sparse.select(*slot, F.struct(*values).alias("sparse")), slot, "left")
+        .join(sparse.select(*slot, F.struct(*values, "model").alias("sparse")), slot, "left")
         .withColumns(chosen)
         .drop("sparse")
     )

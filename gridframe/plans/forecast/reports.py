@@ -38,9 +38,8 @@ def price_forecast_inputs(
     else:
         countries = country_weather(market.sources.deliveries("weather_forecasts"))
     return inputs.forecast_inputs(
-        market.price_rows(),
-        market.load("day_ahead"),
-        market.renewable_forecasts(),
+        inputs.auction_prices(market.price_rows()),
+        inputs.archived_covariates(market.load("day_ahead"), market.renewable_forecasts()),
         inputs.area_weather(countries, market.sources.deliveries("area_prices"), market.regions()),
         *settings.history(target_day, lead_in_days),
     )
@@ -68,7 +67,7 @@ def price_source_blend(
     sources = Sources(spark, data_dir)
     answers = accepted(market_apis.read_answers(sources.landed("market_api"), market_apis.PRICE_DATASETS))
     fresh = market_apis.answer_intervals(answers)
-    return inputs.blend_sources(sources.current("area_prices"), fresh, target_day, settings.train_days)
+    return inputs.blend_sources(sources.current("area_prices"), fresh, target_day, settings)
 
 
 def auction_spread_quantiles(

@@ -1,16 +1,19 @@
 """The price models and their inputs, worked out one area and day at a time."""
 
+import tempfile
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 
+from gridframe.sources.tables import SERIES_KEYS
 from tests.expected import feeds
 from tests.expected.files import BERLIN
 from tests.expected.series import current, runs
 from tests.expected.stats import first, greatest, grouped, least, mean, present
-from tests.support import read_table, run_statement, utc
+from tests.support import read_table, run_statement, utc, write_tables
 
 DAY = timedelta(days=1)
 
@@ -119,6 +122,67 @@ def price_source_blend(folder):
     return found
 
 
+def _covariate_sources(folder: str) -> tuple[dict, dict]:
+    """The archive's and the API's values by (area, time, kind)."""
+
+    def instants(table: str) -> dict:
+        rows = current(read_table(folder, table), SERIES_KEYS[table])
+        return grouped((row for row in rows if row.get("feed") != "actual"), lambda row: (row["area"], row["ts"]))
+
+    archive = {(*key, "load"): mean(row["load_mw"] for row in rows) for key, rows in instants("area_load").items()}
+    for key, rows in instants("renewable_forecasts").items():
+        for kind, names in {"solar": ["Solar"], "wind": ["Wind Onshore", "Wind Offshore"]}.items():
+            archive[*key, kind] = sum(first(r["day_ahead_mw"], r["current_mw"], 0) for r in rows if r["technology"] in names)
+    fresh = {}
+    for (area, dataset, ts), rows in grouped(feeds.market_api_ingest(folder), lambda r: (*r[:2], r[3])).items():
+        if dataset == "load_forecast":
+            fresh[area, ts, "load"] = mean(row[5] for row in rows if "forecast" in row[2].lower())
+        for kind in ("solar", "wind") if dataset == "wind_solar_forecast" else ():
+            fresh[area, ts, kind] = sum(row[5] for row in rows if kind in row[2].lower())
+    return archive, fresh
+
+
+def price_forecast_chain(folder):
+    """Writes the blend out as if it were the archive, and forecasts from that."""
+    start, cutoff, end = utc("2024-08-26 23:00"), utc("2024-11-04 23:00"), utc("2024-11-05 23:00")
+    others = {name: read_table(folder, name) for name in ("landed_files", "weather_forecasts", "map_regions")}
+    with tempfile.TemporaryDirectory() as scratch:
+        recent = [row for row in read_table(folder, "area_prices") if row["ts"] and start <= row["ts"] < end]
+        blend = price_source_blend(write_tables(Path(scratch, "recent"), area_prices=recent, **others))
+        ready = {row[0]: row[-1] for row in blend}
+        archive, fresh = (
+            {key: value for key, value in source.items() if value is not None and start <= key[1] < end}
+            for source in _covariate_sources(folder)
+        )
+        archived = {area for area, _, _ in archive}
+        values = archive | {k: v for k, v in fresh.items() if ready.get(k[0]) or k[0] not in archived or k[1] >= cutoff}
+
+        tables = {name: [] for name in SERIES_KEYS}
+        for area, auction, ts, price, *_ in blend:
+            sequence = "1" if auction == "main" else "2"
+            tables["area_prices"].append({"area": area, "area_type": "BZN", "ts": ts, "sequence": sequence, "price": price})
+        for (area, ts, kind), value in values.items():
+            technology = {"solar": "Solar", "wind": "Wind Onshore"}.get(kind)
+            row = {"area": area, "ts": ts, "feed": "day_ahead", "technology": technology}
+            tables["renewable_forecasts" if technology else "area_load"].append(row | {"load_mw": value, "day_ahead_mw": value})
+        forecast = price_forecast_run(write_tables(Path(scratch, "blended"), **tables, **others))
+    return [(*row, ready[row[0]]) for row in forecast]
+
+
+def price_forecast_serving(folder):
+    runs = []
+    for run_id, area, day, variant, status, created_at, points in feeds.forecast_run_retention(folder):
+        if (variant, status) == ("day_ahead", "completed") and area and day and created_at:
+            curve = [(_midnight(day) + slot * DAY / 96, "point", value) for slot, value in enumerate(points or ())]
+            runs.append((created_at, False, run_id, area, day, curve))
+    for area, rows in grouped(price_forecast_run(folder), lambda row: row[0]).items():
+        places = {"point": 2, "q0.1": 3, "q0.5": 5, "q0.9": 7}
+        curve = [(row[1], metric, row[place]) for row in rows for metric, place in places.items()]
+        runs.append((utc("2024-11-04 12:00"), True, "", area, date(2024, 11, 5), curve))
+    latest = {area: (curve, day, created_at) for created_at, _, _, area, day, curve in sorted(runs)}
+    return [(area, *point, *run) for area, (curve, *run) in latest.items() for point in curve if point[2] is not None]
+
+
 def price_products(folder):
     def product(row):
         contract = (row["contract"] or "").strip(" ")

@@ -1,12 +1,13 @@
 """A made-up market whose prices follow load, wind and an early auction, for the forecast tests."""
 
+import json
 import math
 import random
 from datetime import timedelta
 from itertools import count
 
 from gridframe.sources.tables import SCHEMAS
-from tests.samples.landed import FEEDS, REGIONS, download, landed
+from tests.samples.landed import FEEDS, REGIONS, download, landed, lines
 from tests.support import utc
 
 END = utc("2024-11-05 23:00")
@@ -20,14 +21,25 @@ AREAS = {
     "Newborn": (3, HOUR, True),
 }
 
+_RUN_FIELDS = ("run_id", "area", "target_date", "variant", "status", "created_at", "points")
+_RUNS = [
+    ("tied", "AA", "2024-11-05", "day_ahead", "completed", "2024-11-04T12:00:00Z", [1]),
+    ("later", "Hub", "2024-11-01", "day_ahead", "completed", "2024-11-04T12:00:01Z", [2]),
+    ("a", "Newborn", "2024-10-28", "day_ahead", "completed", "2024-10-26T10:00:00Z", [3]),
+    ("b", "Newborn", "2024-10-27", "day_ahead", "completed", "2024-10-26T10:00:00Z", [4, None, *range(98)]),
+    ("c", "Newborn", "2024-11-02", "day_ahead", "writing", "2024-11-01T10:00:00Z", [5]),
+    ("d", "Newborn", "2024-11-02", "backtest", "completed", "2024-11-01T10:00:00Z", [6]),
+    ("e", "Newborn", None, "day_ahead", "completed", "2024-11-01T10:00:00Z", [7]),
+]
 
-def _api_answer(dataset: str, area: str, days: int) -> dict:
+
+def _api_answer(dataset: str, area: str, days: int, columns=("price",)) -> dict:
     times = [END - slot * QUARTER for slot in range(days * 96, 0, -1)]
     answer = {
         "dataset": dataset,
-        "columns": ["price"],
+        "columns": list(columns),
         "index": [ts.isoformat() for ts in times],
-        "data": [[7.5]] * len(times),
+        "data": [[7.5 + (slot + 3 * place) % 11 for place in range(len(columns))] for slot in range(len(times))],
     }
     return download(f"{dataset}.json", answer, area)
 
@@ -73,5 +85,15 @@ def market_tables() -> dict[str, list]:
 
     answers = [_api_answer(dataset, "AA", 56) for dataset in ("main_price", "early_price")]
     answers += [_api_answer("main_price", "Hub", 60), _api_answer("early_price", "Hub", 2)]
-    files = landed(market_api=answers + FEEDS["market_api"], exchange_auction=FEEDS["exchange_auction"])
+    answers += [_api_answer("main_price", "AA_API", 10)]
+    for area in ("AA", "Hub", "Young (AA)"):
+        answers += [
+            _api_answer("load_forecast", area, 4, ["Forecasted Load", ["Late", "FORECAST"], "Actual Load"]),
+            _api_answer("wind_solar_forecast", area, 3, ["Wind Onshore", "Offshore WIND"]),
+        ]
+    files = landed(
+        market_api=answers + FEEDS["market_api"],
+        exchange_auction=FEEDS["exchange_auction"],
+        forecast_runs=[download("runs.jsonl", lines(*(json.dumps(dict(zip(_RUN_FIELDS, run))) for run in _RUNS)))],
+    )
     return {**tables, "map_regions": REGIONS, "landed_files": files}

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from gridframe.forecast.features import daily_feature_matrix
 from gridframe.forecast.inputs import delivery_grid
 from gridframe.forecast.ledger import ForecastLedger
 from gridframe.forecast.settings import ForecastSettings
-from gridframe.kernels.regression import fit_sparse_autoregression
+from gridframe.kernels import regression
 from gridframe.plans.forecast import jobs, reports
 from gridframe.plans.registry import entry_points
 from gridframe.sources.warehouse import Warehouse
@@ -106,8 +107,25 @@ def test_sparse_model_finds_the_one_vector_that_matters():
     covariates = list(chance.normal(50, 20, (6, 50, 96)))
     prices = 2 * covariates[3] + 5
     labels = np.vstack([prices[:-1], np.full(96, np.nan)])
-    forecast, _ = fit_sparse_autoregression(labels, np.nan_to_num(labels), covariates, np.arange(50) % 7, 56)
-    assert np.abs(forecast - prices[-1]).mean() < 1
+    history, weekdays = np.nan_to_num(labels), np.arange(50) % 7
+    forecast, _, converged = regression.fit_sparse_autoregression(labels, history, covariates, weekdays, 56)
+    assert converged and np.abs(forecast - prices[-1]).mean() < 1
+
+
+def test_the_lasso_reaches_the_optimum_of_collinear_features_or_says_that_it_did_not(monkeypatch):
+    chance, penalty = np.random.default_rng(1), 0.01
+    design = chance.normal(size=(30, 1)) + 0.1 * chance.normal(size=(30, 40))
+    gram, pull = design.T @ design / 30, design.T @ (design[:, :3].sum(axis=1) + chance.normal(size=30)) / 30
+    exact = np.zeros(40)
+    for feature in list(range(40)) * 8_000:
+        slope = pull[feature] - gram[feature] @ exact + gram[feature, feature] * exact[feature]
+        exact[feature] = (slope - max(-penalty, min(slope, penalty))) / gram[feature, feature]
+
+    problem = gram[None], pull[None, :, None], penalty, np.zeros((1, 40, 1))
+    found, converged = regression.solve_lasso(*problem)
+    assert converged and np.abs(design @ (found.ravel() - exact)).max() < 1e-3
+    monkeypatch.setattr(regression, "MAX_STEPS", 1)
+    assert not regression.solve_lasso(*problem)[1]
 
 
 def test_delivery_grid_follows_the_clock_changes(spark):
@@ -187,3 +205,30 @@ def test_backtests_supersede_each_other_and_long_ones_are_split(spark, market, w
 def test_retention_of_zero_days_keeps_everything(spark, tmp_path):
     folder = write_tables(tmp_path, landed_files=landed(forecast_runs=FEEDS["forecast_runs"]))
     assert jobs.forecast_run_retention(spark, folder, retention_days=0).count() == 5
+
+
+def test_the_chain_records_its_sources_and_serving_changes_nothing(spark, market, warehouse):
+    forecast = tuples(jobs.price_forecast_chain(spark, market, warehouse).select("area", "delivery_start", "q90"))
+    runs = ForecastLedger(Warehouse(spark, warehouse)).runs().where("area IN ('AA', 'Hub', 'Young (AA)', 'Newborn')")
+    expected = [
+        ("AA", "completed", 55 / 63, 55 / 63, True, True),
+        ("Hub", "completed", 59 / 63, 1 / 63, False, True),
+        ("Young (AA)", "completed", 0, 0, False, False),
+        ("Newborn", "skipped", 0, 0, False, False),
+    ]
+    assert_rows(runs.select("area", "status", "main_coverage", "early_coverage", "ready", "trained_on_fresh"), expected)
+
+    files = set(Path(warehouse).rglob("*"))
+    served = jobs.stored_price_forecasts(spark, warehouse).where("metric = 'q0.9'")
+    assert_rows(served.select("area", "delivery_start", "value"), forecast)
+    assert set(Path(warehouse).rglob("*")) == files
+
+
+def test_without_api_files_the_chain_is_the_plain_forecast(spark, market, tmp_path):
+    chained = jobs.price_forecast_chain(spark, write_tables(tmp_path, **market_tables() | {"landed_files": []}))
+    assert_rows(chained, [(*row, False) for row in forecasts.price_forecast_run(market)], tolerance=1e-7)
+
+
+def test_the_rows_that_make_a_day_complete_can_be_set(spark, market):
+    blend = reports.price_source_blend(spark, market, settings=ForecastSettings(fresh_rows_per_day=24))
+    assert_rows(blend.where("area = 'Hub' AND auction = 'early'").select("coverage").distinct(), [(4 / 63,)])
