@@ -20,18 +20,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of files at or under a path."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
-
-
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in epoch milliseconds."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
-
-
 def names_in(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
     """The entries of a folder that Spark does not treat as hidden; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

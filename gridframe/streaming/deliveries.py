@@ -1,42 +1,64 @@
 """Reading a source table as a stream, and running a stream until it has caught up."""
 
 from collections.abc import Callable, Iterable
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from gridframe.operators.reshape import without_nan
 from gridframe.sources import paths
 from gridframe.sources.tables import SCHEMAS, Sources
 from gridframe.sources.warehouse import Warehouse
 
-BATCHES = 3
+BATCH_BYTES_SETTING = "spark.gridframe.stream.batchBytes"
+DEFAULT_BATCH_BYTES = 2**32
+LOTS = 3
 
 
-def stream_deliveries(
-    sources: Sources, store: Warehouse, table: str, batches: int = BATCHES, feed: str | None = None
+def _file_stream(spark: SparkSession, schema: str | StructType, pattern: str, at_most: int | None = None) -> DataFrame:
+    """Parquet files as a stream whose batches are bounded in bytes, though each takes at least one file."""
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    reader = spark.readStream.options(maxBytesPerTrigger=min(limit, at_most or limit), recursiveFileLookup=True)
+    return reader.schema(schema).parquet(pattern)
+
+
+def stream_deliveries(sources: Sources, store: Warehouse, table: str, lots: int = 1, feed: str | None = None) -> DataFrame:
+    """A source table, or one `feed` of it, as a stream that takes each of its files once, however many there are.
+
+    A file stream cannot split a file. With several `lots` the rows are therefore dealt out by `relay` first, which
+    costs a copy; a table that lands in many files needs only one. Keep to either choice for a warehouse.
+    """
+    # Only as a pattern can the path of a stream also name a single file.
+    pattern = sources.path(f"{{{table}}}")
+    rows = without_nan(_file_stream(sources.spark, SCHEMAS[table], pattern))
+    rows = rows if feed is None else rows.where(F.col("feed") == feed)
+    return rows if lots == 1 else relay(rows, store, feed or table, lots)
+
+
+def relay(
+    stream: DataFrame, store: Warehouse, name: str, lots: int, inspect: Callable[[DataFrame], None] | None = None
 ) -> DataFrame:
-    """A source table, or one `feed` of it, as a file stream that works off its backlog in about `batches` batches.
+    """Write what has arrived on a stream to `inbox/<name>`, dealt into `lots`, and stream it on from there lot by lot.
 
-    A file stream cannot split a file. A table with fewer files than batches is therefore dealt out over files in
-    the warehouse's `inbox` first, once for each version of it; any other is streamed where it lies.
+    `inspect` gets to see each written batch, so that costly rows can serve two purposes and be computed once.
     """
-    spark, folder = sources.spark, sources.path(table)
-    of_feed = F.lit(True) if feed is None else F.col("feed") == feed
-    if paths.file_count(spark, folder) < max(batches, 2):
-        inbox = store.path(f"inbox/{feed or table}")
-        version = f"{inbox}/{paths.modified_at(spark, folder)}-{paths.size_in_bytes(spark, folder)}"
-        if not paths.exists(spark, f"{version}/_SUCCESS"):
-            rows = sources.deliveries(table).where(of_feed)
-            dealt = rows.withColumn("lot", F.pmod(F.hash(rows.columns[0]), F.lit(batches)))
-            dealt.write.mode("append").partitionBy("lot").parquet(version)
-        folder = inbox
-
-    files_per_batch = max(1, paths.file_count(spark, folder) // batches)
-    reader = spark.readStream.schema(SCHEMAS[table])
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return without_nan(reader.parquet(folder)).where(of_feed)
+    spark, inbox = store.spark, store.path(f"inbox/{name}")
+
+    def deal(batch: DataFrame, number: int) -> None:
+        folder = f"{inbox}/{number}"
+        if not paths.exists(spark, f"{folder}/_SUCCESS"):
+            dealt = batch.withColumn("lot", F.pmod(F.hash(batch.columns[0]), F.lit(lots)))
+            dealt.write.mode("append").partitionBy("lot").parquet(folder)
+        if inspect:
+            inspect(spark.read.schema(batch.schema).option("recursiveFileLookup", True).parquet(folder))
+
+    writer = stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/inbox_{name}"))
+    catch_up([writer.foreachBatch(deal).trigger(availableNow=True).start()])
+    backlog = paths.size_in_bytes(spark, inbox) if paths.exists(spark, inbox) else 0
+    return _file_stream(spark, stream.schema, f"{inbox}/*", ceil(backlog / lots))
 
 
 def start(

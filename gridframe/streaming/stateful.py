@@ -1,35 +1,26 @@
-"""Streams that aggregate in Spark's state store and write each batch's changed keys to a table."""
+"""A stream that aggregates in Spark's state store, bounded by a watermark, and writes each batch's changed keys to a table."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.analytics.weather import VALID_KEY, VINTAGE_ORDER
 from gridframe.feeds.exchange import TRADE_KEY, read_trades
 from gridframe.functions.times import QUARTER_HOUR, SECOND
 from gridframe.operators.aggregates import summarize
 from gridframe.operators.merge import instants, is_after
 from gridframe.plans.ingest.exchange import CORRECTION_PERIOD
 from gridframe.plans.ingest.steps import report_problems
-from gridframe.session import materialize
-from gridframe.sources.landed import accepted, problems
+from gridframe.sources.landed import accepted
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
-from gridframe.streaming.deliveries import BATCHES, catch_up, start, stream_deliveries
-
-WEATHER_COLUMNS = ("model", "retrieved_at", "temperature_c", "wind_80m_ms", "radiation_wm2")
+from gridframe.streaming.deliveries import LOTS, catch_up, relay, start, stream_deliveries
 
 # A line that equals an earlier one in all of these was sent twice.
 TRADE_LINE = (*TRADE_KEY, "area", "delivery_start", "price", "volume")
 
 
-def newest_vintages(forecasts: DataFrame) -> DataFrame:
-    """The newest forecast per location and valid time, of a stream or a table. State is one row per key."""
-    newest = F.max_by(F.struct(*WEATHER_COLUMNS), F.struct(*VINTAGE_ORDER))
-    return summarize(forecasts, VALID_KEY, newest=newest).select(*VALID_KEY, "newest.*")
-
-
 def trade_windows(trades: DataFrame, step: timedelta, lateness: timedelta) -> DataFrame:
     """Trade lines per area and delivery window, with repeats counted once, of a stream or a table.
 
@@ -49,19 +40,6 @@ def trade_windows(trades: DataFrame, step: timedelta, lateness: timedelta) -> Da
     return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
 
 
-def stream_latest_weather(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, batches: int = BATCHES
-) -> DataFrame:
-    """Keep `latest_weather` at the newest vintage per location and valid time, in whatever order they arrive."""
-    sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = store.table("latest_weather", VALID_KEY, by_time="ts")
-    changed = newest_vintages(stream_deliveries(sources, store, "weather_forecasts", batches))
-    catch_up([start(changed, store, "latest_weather", table.upsert, mode="update")])
-    if not table.exists():
-        table.upsert(newest_vintages(sources.empty("weather_forecasts")))
-    return table.read()
-
-
 def stream_trade_windows(
     spark: SparkSession,
     data_dir: str,
@@ -69,7 +47,7 @@ def stream_trade_windows(
     *,
     step: timedelta = QUARTER_HOUR,
     lateness: timedelta = CORRECTION_PERIOD,
-    batches: int = BATCHES,
+    lots: int = LOTS,
 ) -> DataFrame:
     """Keep `trade_windows` current from overlapping trade archives, and return the windows that are complete.
 
@@ -77,17 +55,11 @@ def stream_trade_windows(
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("trade_windows", ["area", "window_start"], by_time="window_start")
-    parsed = read_trades(stream_deliveries(sources, store, "landed_files", batches, feed="exchange_trades"))
-
-    def report(batch: DataFrame) -> None:
-        report_problems(store, "streamed_trades", materialize(batch))
-
-    catch_up(
-        [
-            start(trade_windows(accepted(parsed), step, lateness), store, "trade_windows", table.upsert, mode="update"),
-            start(problems(parsed), store, "trade_problems", report),
-        ]
-    )
+    lines = read_trades(stream_deliveries(sources, store, "landed_files", feed="exchange_trades"))
+    needed = lines.select("file_id", "file_name", "fetched_at", "member", "line_no", "problem", *TRADE_LINE)
+    parsed = relay(needed, store, "exchange_trades", lots, inspect=partial(report_problems, store, "streamed_trades"))
+    windows = trade_windows(accepted(parsed), step, lateness)
+    catch_up([start(windows, store, "trade_windows", table.upsert, mode="update")])
     if not table.exists():
         table.upsert(trade_windows(accepted(read_trades(sources.empty("landed_files"))), step, lateness))
     (latest,) = instants(table.read(), F.max("last_delivery"))

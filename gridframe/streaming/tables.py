@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.analytics import outages
+from gridframe.analytics.weather import VALID_KEY, VINTAGE_ORDER
 from gridframe.defaults import AS_OF
 from gridframe.gapfill.refresh import refresh_linear_fill
 from gridframe.plans.assets.outages import availability_table, read_register
@@ -16,27 +17,45 @@ from gridframe.plans.gapfill.series import LINEAR, LOAD, filled_load
 from gridframe.session import materialize
 from gridframe.sources.tables import REVISION_ORDER, SERIES_KEYS, Sources
 from gridframe.sources.warehouse import Warehouse
-from gridframe.streaming.deliveries import BATCHES, catch_up, start, stream_deliveries
+from gridframe.streaming.deliveries import LOTS, catch_up, start, stream_deliveries
+
+WEATHER_COLUMNS = (*VALID_KEY, "model", "retrieved_at", "temperature_c", "wind_80m_ms", "radiation_wm2")
 
 
 def stream_generation_upsert(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, lots: int = LOTS
 ) -> DataFrame:
     """Keep the table `generation` current, so that an old revision which arrives late never displaces a newer one."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = store.table("generation", ["ts", *SERIES_KEYS["area_generation"]], by_time="ts")
+    table = store.table("generation", ["ts", *SERIES_KEYS["area_generation"]], by_time="ts", period="day")
 
     def apply(batch: DataFrame) -> None:
         table.upsert(batch.where(F.isnotnull("ts")), newer_by=REVISION_ORDER)
 
-    catch_up([start(stream_deliveries(sources, store, "area_generation", batches), store, "generation", apply)])
+    catch_up([start(stream_deliveries(sources, store, "area_generation", lots), store, "generation", apply)])
     if not table.exists():
         apply(sources.empty("area_generation"))
     return table.read().select(*table.keys, "output_mw", "consumption_mw", *REVISION_ORDER)
 
 
+def stream_latest_weather(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, lots: int = LOTS
+) -> DataFrame:
+    """Keep `latest_weather` at the newest vintage per location and valid time, in whatever order they arrive."""
+    sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
+    table = store.table("latest_weather", VALID_KEY, by_time="ts", period="day")
+
+    def apply(batch: DataFrame) -> None:
+        table.upsert(batch.select(*WEATHER_COLUMNS, "line_id"), newer_by=VINTAGE_ORDER)
+
+    catch_up([start(stream_deliveries(sources, store, "weather_forecasts", lots), store, "latest_weather", apply)])
+    if not table.exists():
+        apply(sources.empty("weather_forecasts"))
+    return table.read().select(*WEATHER_COLUMNS)
+
+
 def stream_gapfill_refresh(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, lots: int = LOTS
 ) -> DataFrame:
     """Upsert each batch of actual load into `streamed_load`, then refill what it affects in `streamed_load_filled`."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
@@ -48,14 +67,14 @@ def stream_gapfill_refresh(
         load.upsert(delivered, newer_by=REVISION_ORDER)
         refresh_linear_fill(filled, load.read().select(*LOAD.columns), delivered, LOAD, LINEAR)
 
-    catch_up([start(stream_deliveries(sources, store, "area_load", batches, feed="actual"), store, "load", apply)])
+    catch_up([start(stream_deliveries(sources, store, "area_load", lots, feed="actual"), store, "load", apply)])
     if not filled.exists():
         apply(sources.empty("area_load"))
     return filled_load(filled.read())
 
 
 def stream_availability_refresh(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: datetime = AS_OF, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: datetime = AS_OF, lots: int = LOTS
 ) -> DataFrame:
     """Upsert each batch of notices into `outage_pieces`, then recompute the assets it names in `availability`.
 
@@ -71,7 +90,7 @@ def stream_availability_refresh(
         active = outages.active_outages(pieces.read().join(named, "asset", "left_semi"), as_of)
         availability.replace_groups(outages.hourly_availability(active, register, as_of), named)
 
-    catch_up([start(stream_deliveries(sources, store, "outage_notices", batches), store, "outages", apply)])
+    catch_up([start(stream_deliveries(sources, store, "outage_notices", lots), store, "outages", apply)])
     if not availability.exists():
         apply(sources.empty("outage_notices"))
     return availability.read()
