@@ -25,6 +25,7 @@ def hours(text: str) -> timedelta:
 # Parameters of other types, such as settings objects, can be set only from Python.
 _READERS = {str: str, int: int, float: float, datetime: instant, date: date.fromisoformat, timedelta: hours}
 _HINTS = {datetime: "ISO_TIME", date: "ISO_DATE", timedelta: "HOURS"}
+_FOLDERS = {"data_dir": "the folder of source tables", "warehouse": "the folder of written tables"}
 
 
 def _add_options(command: argparse.ArgumentParser, entry_point: Callable) -> None:
@@ -37,19 +38,27 @@ def _add_options(command: argparse.ArgumentParser, entry_point: Callable) -> Non
             if kind is bool:
                 command.add_argument(flag, action="store_true")
             elif kind in _READERS:
-                command.add_argument(flag, type=_READERS[kind], nargs=count, metavar=_HINTS.get(kind), help=described)
+                # A fixed default time suits a trial, but a scheduled run would silently repeat it for ever.
+                is_due = kind in (datetime, date) and parameter.default is not None
+                hints = {"metavar": _HINTS.get(kind), "help": None if is_due else described}
+                command.add_argument(flag, type=_READERS[kind], nargs=count, required=is_due, **hints)
+
+
+def _commands() -> dict[str, Callable]:
+    return entry_points() | entry_points("warehouse")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per entry point, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="gridframe", description="Run one job or report.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, entry_point in sorted(entry_points().items()):
+    for name, entry_point in sorted(_commands().items()):
         purpose = inspect.getdoc(entry_point)
         command = commands.add_parser(
             name, help=purpose.partition("\n")[0], description=purpose, argument_default=argparse.SUPPRESS
         )
-        command.add_argument("data_dir", help="the folder of source tables")
+        folder = list(inspect.signature(entry_point).parameters)[1]
+        command.add_argument(folder, help=_FOLDERS[folder])
         command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
         _add_options(command, entry_point)
     return parser
@@ -58,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the entry point that the arguments name."""
     options = vars(build_parser().parse_args(argv))
-    entry_point, output = entry_points()[options.pop("name")], options.pop("output", None)
+    entry_point, output = _commands()[options.pop("name")], options.pop("output", None)
     result = entry_point(build_session(), **options)
     if output:
         result.write.parquet(output)

@@ -11,15 +11,15 @@ from gridframe.operators.ranking import number_rows
 from gridframe.operators.spatial import assign_regions
 
 
-def regional_means(cells: DataFrame, regions: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Unweighted means per region and time over the grid cells that the region contains.
+def cell_regions(cells: DataFrame, regions: DataFrame) -> DataFrame:
+    """The regions that contain each grid cell. Geometry is tested once per cell, not once per cell and hour."""
+    return assign_regions(cells.select("lat", "lon").distinct(), regions)
 
-    Geometry is tested once per cell, not once per cell and hour.
-    """
-    position = ["lat", "lon"]
-    members = Lookup(assign_regions(cells.select(*position).distinct(), regions), position)
+
+def regional_means(cells: DataFrame, members: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Unweighted means per region of `cell_regions` and time. All cells have about as many rows, so none is hot."""
     means = {name: F.avg(name) for name in variables}
-    return summarize(members.join(cells), ["region_id", "ts"], cells=F.count("*"), **means)
+    return summarize(cells.join(members, ["lat", "lon"]), ["region_id", "ts"], cells=F.count("*"), **means)
 
 
 def locate_grid_elements(elements: DataFrame, regions: DataFrame) -> DataFrame:

@@ -11,9 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record, rows_of
-from gridframe.functions.market import SLOT, SLOT_HOURS, is_bidding_zone, is_main_auction, price_product, slot_hours
+from gridframe.functions.market import (
+    SLOT,
+    SLOT_HOURS,
+    is_bidding_zone,
+    is_main_auction,
+    price_product,
+    resolution_hours,
+    slot_hours,
+)
 from gridframe.functions.numbers import or_zero, percent
-from gridframe.functions.times import DAY, day_start, period_number, period_of_day, utc_date, utc_month
+from gridframe.functions.times import DAY, day_start, period_number, period_of_day, shift, utc_date, utc_month
 from gridframe.operators.aggregates import band_summary, mean_where, resample, summarize
 from gridframe.operators.joins import join_on
 from gridframe.operators.reshape import select_series
@@ -47,9 +55,17 @@ def day_ahead(price_rows: DataFrame) -> DataFrame:
     return price_rows.where(is_bidding_zone() & is_main_auction())
 
 
-def slot_prices(price_rows: DataFrame) -> DataFrame:
-    """The mean day-ahead `price` per `area` and slot `ts`."""
-    return resample(day_ahead(price_rows).where(F.isnotnull("price")), ["area"], SLOT, price=F.avg("price"))
+def slot_prices(price_rows: DataFrame, whole_periods: bool = False) -> DataFrame:
+    """The mean day-ahead `price` per `area` and slot `ts`.
+
+    A price counts in the slot where its period starts, so an hourly one stands for a quarter of an hour. With
+    `whole_periods` it counts in every slot of its period.
+    """
+    rows = day_ahead(price_rows).where(F.isnotnull("price"))
+    if whole_periods:
+        later_slots = F.sequence(F.lit(0), (resolution_hours() / SLOT_HOURS).cast("int") - 1)
+        rows = rows.withColumn("_later", F.explode(later_slots)).withColumn("ts", shift("ts", SLOT, F.col("_later")))
+    return resample(rows, ["area"], SLOT, price=F.avg("price"))
 
 
 def negative_price_summary(slots: DataFrame) -> DataFrame:

@@ -44,15 +44,18 @@ def newest_forecasts(forecast_lines: DataFrame) -> DataFrame:
     return newest.where(F.col("site.enabled") & F.isnotnull("country_code"))
 
 
-def country_weather(forecast_lines: DataFrame) -> DataFrame:
-    """The newest forecasts weighted up to countries. Indices are not linear, so they are worked out first."""
+def country_weather(forecast_lines: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """The newest forecasts weighted up to countries. Indices are not linear, so they are worked out first.
+
+    A location that lacks a value counts with zero, unless `skip_nulls` leaves its weight out as well.
+    """
     weight = or_zero(nan_to_null("site.weight"))
     return summarize(
         newest_forecasts(forecast_lines).withColumns({**weather_indices(), "weight": weight}),
         ["country_code", "ts"],
         locations=F.count("*"),
         retrieved_at=F.max("retrieved_at"),
-        **{name: weighted_mean(name, "weight") for name in (*MEASURES, *INDICES)},
+        **{name: weighted_mean(name, "weight", skip_nulls) for name in (*MEASURES, *INDICES)},
     )
 
 
@@ -118,13 +121,13 @@ def complete_cells(grid_lines: DataFrame) -> DataFrame:
     return latest_per_key(complete, ["ts", *CELL], ["line_id"]).drop("line_id")
 
 
-def reanalysis_features(grid_lines: DataFrame) -> DataFrame:
-    """One complete row per cell and hour, with wind speed and the radiation that fell since the cell's last row.
+def reanalysis_features(cells: DataFrame) -> DataFrame:
+    """`complete_cells` with wind speed and the radiation that fell since the cell's last row. Reads them twice.
 
     The source accumulates radiation over each day, so the row at midnight gets none.
     """
     previous = earlier_max(known("ts", "radiation_acc_jm2"))
-    rows = with_running(materialize(complete_cells(grid_lines)), CELL, "ts", time_tile(), previous=previous)
+    rows = with_running(cells, CELL, "ts", time_tile(), previous=previous)
     gained = clip(F.col("radiation_acc_jm2") - F.col("previous.value"), 0)
     derived = {
         "wind_speed_ms": F.hypot("wind_u_ms", "wind_v_ms"),

@@ -11,24 +11,36 @@ from gridframe.plans.markets.tables import Market
 from gridframe.sources.landed import accepted
 
 
-def negative_price_summary(spark: SparkSession, data_dir: str, *, day: date | None = None) -> DataFrame:
-    """Tell per bidding zone how long and how deeply prices were negative, overall or on one market day."""
-    return prices.negative_price_summary(prices.slot_prices(prices.on_day(Market(spark, data_dir).price_rows(), day)))
+def _negative_slots(market: Market, whole_periods: bool) -> DataFrame:
+    return prices.slot_prices(market.price_rows(), True) if whole_periods else market.near_negative_prices().slots()
 
 
-def negative_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_price_summary(
+    spark: SparkSession, data_dir: str, *, day: date | None = None, whole_periods: bool = False
+) -> DataFrame:
+    """Tell per bidding zone how long and how deeply prices were negative, overall or on one market day.
+
+    Here and in the other reports on hours, `whole_periods` lets an hourly price count for an hour, not a quarter.
+    """
+    rows = prices.on_day(Market(spark, data_dir).price_rows(), day)
+    return prices.negative_price_summary(prices.slot_prices(rows, whole_periods))
+
+
+def negative_price_profile(spark: SparkSession, data_dir: str, *, whole_periods: bool = False) -> DataFrame:
     """Show when negative prices occur: by month, hour of day and weekday."""
-    return prices.negative_price_profile(Market(spark, data_dir).near_negative_prices().slots())
+    return prices.negative_price_profile(_negative_slots(Market(spark, data_dir), whole_periods))
 
 
-def negative_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_price_matrix(spark: SparkSession, data_dir: str, *, whole_periods: bool = False) -> DataFrame:
     """Cross-tabulate negative price hours by month of the year and hour of the day."""
-    return prices.negative_price_matrix(Market(spark, data_dir).near_negative_prices().slots())
+    return prices.negative_price_matrix(_negative_slots(Market(spark, data_dir), whole_periods))
 
 
-def price_bands(spark: SparkSession, data_dir: str, *, edges: Sequence[float] = prices.PRICE_EDGES) -> DataFrame:
+def price_bands(
+    spark: SparkSession, data_dir: str, *, edges: Sequence[float] = prices.PRICE_EDGES, whole_periods: bool = False
+) -> DataFrame:
     """Count each area's hours in ordered price bands."""
-    return prices.price_bands(Market(spark, data_dir).slots(), edges)
+    return prices.price_bands(prices.slot_prices(Market(spark, data_dir).price_rows(), whole_periods), edges)
 
 
 def price_quantiles_approx(

@@ -12,13 +12,16 @@ from gridframe import plans, streaming
 
 
 @cache
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of `plans` and `streaming` that takes `(spark, data_dir)`."""
+def entry_points(reading: str = "data_dir") -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of `plans` and `streaming` that takes `(spark, data_dir)`.
+
+    With `reading="warehouse"`, those that take `(spark, warehouse)` and read back what jobs have written.
+    """
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", reading]:
                     found[name] = function
     return found

@@ -24,9 +24,11 @@ def weather_forecast_load(spark: SparkSession, data_dir: str, warehouse: str | N
     return forecasts.read().select(*weather.VINTAGE_KEY, *INDICES, "weather_label")
 
 
-def country_weather(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def country_weather(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, skip_nulls: bool = False
+) -> DataFrame:
     """Publish `country_weather`: the newest forecasts of enabled locations, weighted up to hourly country weather."""
-    countries = weather.country_weather(Sources(spark, data_dir).deliveries("weather_forecasts"))
+    countries = weather.country_weather(Sources(spark, data_dir).deliveries("weather_forecasts"), skip_nulls)
     return Warehouse(spark, warehouse).publish("country_weather", countries, by_time="ts")
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.analytics.geography import regional_means
+from gridframe.analytics.geography import cell_regions, regional_means
 from gridframe.analytics.weather import (
     GRID_FEATURES,
     GRID_VARIABLES,
@@ -20,17 +20,22 @@ from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
 
 
+def _complete_cells(sources: Sources) -> DataFrame:
+    return materialize(complete_cells(sources.deliveries("weather_grid")))
+
+
 def reanalysis_grid_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish `reanalysis_grid`: complete cells, with wind speed and with radiation as hourly amounts."""
-    cells = reanalysis_features(Sources(spark, data_dir).deliveries("weather_grid"))
+    cells = reanalysis_features(_complete_cells(Sources(spark, data_dir)))
     return Warehouse(spark, warehouse).publish("reanalysis_grid", cells, by_time="ts")
 
 
 def regional_weather(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish `regional_weather`: the cleaned grid averaged over every map region, hour by hour."""
     sources = Sources(spark, data_dir)
-    cells = materialize(reanalysis_features(sources.deliveries("weather_grid")))
-    means = regional_means(cells, sources.deliveries("map_regions"), GRID_FEATURES)
+    cells = _complete_cells(sources)
+    members = cell_regions(cells, sources.deliveries("map_regions"))
+    means = regional_means(reanalysis_features(cells), members, GRID_FEATURES)
     return Warehouse(spark, warehouse).publish("regional_weather", means, by_time="ts")
 
 
@@ -38,7 +43,8 @@ def country_temperature(spark: SparkSession, data_dir: str, *, step: timedelta =
     """Give each country's mean, lowest and highest hourly temperature per day, which drives its gas demand."""
     sources = Sources(spark, data_dir)
     countries = sources.deliveries("map_regions").where(F.col("region_level") == 0)
-    hours = regional_means(materialize(complete_cells(sources.deliveries("weather_grid"))), countries, ["temp_k"])
+    cells = _complete_cells(sources)
+    hours = regional_means(cells, cell_regions(cells, countries), ["temp_k"])
     return temperature_range(hours, step).withColumnRenamed("region_id", "country_code")
 
 

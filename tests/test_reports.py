@@ -13,7 +13,7 @@ from gridframe.plans.assets.outages import availability_refresh
 from gridframe.plans.forecast.reports import price_forecast_inputs
 from gridframe.plans.ingest.deliveries import outage_backfill
 from gridframe.plans.markets.prices import negative_price_summary, price_quantiles_approx
-from gridframe.plans.operations.catalog import dataset_catalog
+from gridframe.plans.operations.catalog import area_directory, dataset_catalog
 from gridframe.plans.weather.forecasts import country_weather
 from gridframe.sources.warehouse import read_table
 from tests.expected.stats import grouped
@@ -142,7 +142,8 @@ def test_the_command_line_runs_a_report(spark, prices, tmp_path, monkeypatch):
 
 def test_the_command_line_reads_typed_options():
     options = "--warehouse out --dry-run --lookback 36 --manual-range 2024-10-01 2024-10-02T02:00+02:00"
-    assert vars(build_parser().parse_args(["gapfill_run", "in", *options.split()])) == {
+    assert vars(build_parser().parse_args(["gapfill_run", "in", *options.split(), "--as-of", "2025-01-01"])) == {
+        "as_of": utc("2025-01-01"),
         "name": "gapfill_run",
         "data_dir": "in",
         "warehouse": "out",
@@ -150,3 +151,32 @@ def test_the_command_line_reads_typed_options():
         "lookback": 36 * HOUR,
         "manual_range": [utc("2024-10-01"), utc("2024-10-02")],
     }
+
+
+def test_the_command_line_takes_no_fixed_time_for_granted(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["gapfill_run", "in"])
+    assert "required: --as-of" in capsys.readouterr().err
+    assert build_parser().parse_args(["stored_gapfill_totals", "out"]).warehouse == "out"
+
+
+def test_an_hourly_price_can_count_for_its_whole_hour(spark, tmp_path):
+    rows = [(n, AS_OF + n * HOUR, "PT60M", "AA", "BZN", None, "1", None, p, None) for n, p in enumerate([-1.0, -3.0, 5.0])]
+    for whole_periods, hours in ((False, (0.75, 0.5, 0.25)), (True, (3, 2, 2))):
+        summary = negative_price_summary(spark, write_tables(tmp_path, area_prices=rows), whole_periods=whole_periods)
+        assert_rows(summary.select("priced_hours", "negative_hours", "longest_block_hours"), [hours])
+
+
+def test_country_weather_can_leave_out_locations_without_a_value(spark, tmp_path):
+    site = {"country_code": "AA", "weight": 1.0, "enabled": True}
+    rows = [{"location_id": name, "ts": AS_OF, "site": site, "temperature_c": c} for name, c in (("a", 8.0), ("b", None))]
+    for skip_nulls, degrees in ((False, 4), (True, 8)):
+        weather = country_weather(spark, write_tables(tmp_path, weather_forecasts=rows), skip_nulls=skip_nulls)
+        assert_rows(weather.select("temperature_c"), [(degrees,)])
+
+
+def test_uk_can_be_read_as_gb(spark, tmp_path):
+    regions, rows = [("GB", 0, "Britain", "GB", None, [])], [{"ts": AS_OF, "area": "UK", "area_type": "BZN"}]
+    folder = write_tables(tmp_path, area_prices=rows, area_load=[], map_regions=regions)
+    for iso_codes, country in ((False, ("UK", None)), (True, ("GB", "Britain"))):
+        assert_rows(area_directory(spark, folder, iso_codes=iso_codes).select("country_code", "country_name"), [country])
