@@ -37,7 +37,7 @@ def least_matches(threshold: float, compared: int, miss: float) -> int:
     threshold shows no more. Scaled by that, the bound loses even such a pair with probability `miss` at most.
     """
     bound = miss * (1 - threshold)
-    return next(count for count in range(compared + 1) if posterior_above(threshold, count, compared) > bound)
+    return next((count for count in range(compared) if posterior_above(threshold, count, compared) > bound), compared)
 
 
 class MinHash:
