@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 
-from gridframe.sources.tables import SERIES_KEYS
+from gridframe.sources.tables import SCHEMAS, SERIES_KEYS
 from tests.expected import feeds
 from tests.expected.files import BERLIN
 from tests.expected.series import current, runs
@@ -157,7 +157,7 @@ def price_forecast_chain(folder):
         archived = {area for area, _, _ in archive}
         values = archive | {k: v for k, v in fresh.items() if ready.get(k[0]) or k[0] not in archived or k[1] >= cutoff}
 
-        tables = {name: [] for name in SERIES_KEYS}
+        tables = {name: [] for name in SCHEMAS.keys() - others.keys()}
         for area, auction, ts, price, *_ in blend:
             sequence = "1" if auction == "main" else "2"
             tables["area_prices"].append({"area": area, "area_type": "BZN", "ts": ts, "sequence": sequence, "price": price})
