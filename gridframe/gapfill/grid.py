@@ -63,8 +63,7 @@ class Grid:
         extents = infer_resolution(rows, spec.keys)
         extents = extents.withColumn("step_seconds", F.when(F.col("source_rows") >= settings.min_rows, step))
         numbered = extents.withColumn("_series", F.monotonically_increasing_id())
-        steps = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")
-        return cls(spec, rows, Lookup(numbered, spec.keys, slots=or_zero(steps) + 1), settings.tile_slots)
+        return cls(spec, rows, Lookup(numbered, spec.keys, slots=slot_count()), settings.tile_slots)
 
     def with_rows(self, rows: DataFrame) -> "Grid":
         """The same grids over other rows of the same series."""
@@ -124,6 +123,11 @@ class Grid:
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, needed)
 
 
+def slot_count() -> Column:
+    """The slots of an extent. A grid's lookup must have added these up as `slots`."""
+    return or_zero(F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")) + 1
+
+
 def along_tile(*order: ColumnOrName) -> WindowSpec:
     """The window over one tile, by default in slot order. It needs no further shuffle."""
     return Window.partitionBy(*TILE).orderBy(*(order or ["_slot"]))

@@ -40,8 +40,8 @@ def test_reports_plan_no_cross_join_or_row_wise_python_and_accept_empty_tables(s
 @pytest.mark.parametrize("name", [name for name, query in entry_points().items() if takes(query, "warehouse")])
 def test_jobs_accept_empty_tables(spark, empty_tables, side_by_side, name):
     def check(name):
-        rows_about_columns = {"dataset_catalog": 27, "grid_variable_stats": 5}
-        assert entry_points()[name](spark, empty_tables).count() == rows_about_columns.get(name, 0)
+        rows_without_data = {"dataset_catalog": 27, "grid_variable_stats": 5, "gapfill_run_totals": 21}
+        assert entry_points()[name](spark, empty_tables).count() == rows_without_data.get(name, 0)
 
     side_by_side(check, name)
 
