@@ -8,6 +8,8 @@ A text is cut into strides. Each stride is scored in a window that also holds th
 overlap by half, and every token is scored once, after up to `2 * STRIDE` tokens of its own text.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,12 +23,13 @@ WIDTH, CLASSES, STRIDE = 16, 64, 16
 LANE = 8 * STRIDE
 BATCH_LANES = 32
 
-# Logits are clipped to this, in place of the slower subtraction of their maximum.
-_LIMIT = 20.0
+# Powers of two are the faster exponential. Exponents are clipped, in place of the slower subtraction of their maximum.
+_BITS, _LIMIT = 1 / math.log(2), 30.0
 _SHAPES = {"query": (WIDTH, WIDTH), "distance": (2 * STRIDE,), "output": (2 * WIDTH, CLASSES), "bias": (CLASSES,)}
 _OFFSETS = bounds_of([np.prod(shape) for shape in _SHAPES.values()]).tolist()
 _DENSE_ROWS = _OFFSETS[-1] // WIDTH
-_DISTANCE = np.arange(STRIDE)[:, None] + STRIDE - np.arange(2 * STRIDE)
+# How far each key of its window lies behind each position of a lane.
+_DISTANCE = np.arange(LANE) % STRIDE + STRIDE - np.arange(2 * STRIDE)[:, None]
 
 
 class Lanes(NamedTuple):
@@ -62,71 +65,118 @@ def _layers(dense: np.ndarray) -> dict[str, np.ndarray]:
     return {name: dense.reshape(-1)[start:end].reshape(shape) for (name, shape), (start, end) in places}
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LIMIT, _LIMIT, out=logits), out=logits)
+def _exp2(bits: np.ndarray) -> None:
+    np.exp2(np.clip(bits, -_LIMIT, _LIMIT, out=bits), out=bits)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, which is kept; a product is several times faster than `sum` on so short an axis."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+def _column_sums(values: np.ndarray) -> np.ndarray:
+    return np.ones((1, values.shape[-2]), values.dtype) @ values
 
 
-class _Pass:
-    """The forward pass over a batch of lanes, with what the backward pass needs of it."""
+def _by_stride(columns: np.ndarray) -> np.ndarray:
+    return columns.reshape(*columns.shape[:2], -1, STRIDE).swapaxes(1, 2)
 
-    def __init__(self, weights: np.ndarray, classes: np.ndarray, lanes: Lanes):
-        self.lanes, self.layers = lanes, _layers(weights[:_DENSE_ROWS])
-        embedded = weights[_DENSE_ROWS:].take(lanes.inputs, axis=0)
-        self.keys = sliding_window_view(embedded, 2 * STRIDE, axis=1)[:, ::STRIDE]
-        self.last = embedded[:, STRIDE:].reshape(-1, WIDTH)
-        self.queries = (self.last @ self.layers["query"]).reshape(*lanes.continues.shape, STRIDE, WIDTH)
 
-        self.attention = _exp(self.queries @ self.keys)
-        self.attention *= np.exp(self.layers["distance"])[_DISTANCE] * (_DISTANCE >= 0)
-        self.attention[~lanes.continues, :, :STRIDE] = 0
-        self.attention *= 1 / _row_sums(self.attention)
-        self.context = (self.attention @ self.keys.swapaxes(2, 3)).reshape(-1, WIDTH)
+class _Batch:
+    """Forward and backward passes over a fixed number of lanes, in arrays that are used again and again.
 
-        self.hidden = np.concatenate([self.last, self.context], axis=1)
-        self.odds, self.priors = _exp(self.hidden @ self.layers["output"]), np.exp(self.layers["bias"])
-        self.totals, self.wanted = self.odds @ self.priors, classes.take(lanes.targets.ravel())
-        self.cells = np.arange(len(self.wanted)) * CLASSES + self.wanted
-
-    def class_probabilities(self) -> np.ndarray:
-        return self.odds.take(self.cells) * self.priors.take(self.wanted) / self.totals
-
-    def gradient(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the weights that the batch touches, and the gradient there of its negative log-likelihood."""
-        real, output = self.lanes.real.ravel(), self.layers["output"]
-        # The error in the logits is `scale * odds * priors`; the two factors are cheaper to apply to its products.
-        scale = (real / self.totals)[:, None]
-        self.odds.ravel()[self.cells] -= self.totals / self.priors.take(self.wanted)
-        to_last, to_context = (self.odds @ (half * self.priors).T.copy() * scale for half in np.split(output, 2))
+    Each lane is a matrix of its own, small enough to be multiplied in the fastest cache. It has one column per
+    position, so that elementwise steps run along long rows; only embeddings and their gradient have one row each.
+    """
 
-        by_window = to_context.reshape(self.queries.shape)
-        to_scores = by_window @ self.keys
-        to_scores -= _row_sums(by_window * self.context.reshape(by_window.shape))
+    def __init__(self, weights: np.ndarray, classes: np.ndarray, lanes: int):
+        def columns(height: int, width: int = LANE) -> np.ndarray:
+            """An array that begins on a cache line, which vector instructions need for their full speed."""
+            spare = np.ones(lanes * height * width + 64, weights.dtype)
+            return spare[-spare.ctypes.data % 64 // spare.itemsize :][: len(spare) - 64].reshape(lanes, height, width)
+
+        self.layers, self.embeddings, self.classes = _layers(weights[:_DENSE_ROWS]), weights[_DENSE_ROWS:], classes
+        self.embedded = columns(STRIDE + LANE, WIDTH)
+        self.last = self.embedded[:, STRIDE:]
+        self.keys = sliding_window_view(self.embedded, 2 * STRIDE, axis=1)[:, ::STRIDE].mT
+        # The last token's embedding, the attention's result, and a 1 for the bias.
+        self.hidden = columns(2 * WIDTH + 1)
+        self.queries, self.context = columns(WIDTH), self.hidden[:, WIDTH:-1]
+        self.attention, self.odds = columns(2 * STRIDE), columns(CLASSES)
+        self.first_cells = np.arange(lanes)[:, None] * CLASSES * LANE + np.arange(LANE)
+        self.to_state, self.to_scores = columns(3 * WIDTH), columns(2 * STRIDE)
+        self.places = np.empty(len(classes), np.int64)
+
+    def load_weights(self) -> None:
+        """Arrange the current weights for `forward`."""
+        layers = self.layers
+        self.projection = layers["query"].T * _BITS
+        self.readout = np.column_stack([layers["output"].T, layers["bias"]]) * _BITS
+        self.mask = np.exp(layers["distance"]).take(_DISTANCE) * (_DISTANCE >= 0)
+
+    def forward(self, lanes: Lanes) -> np.ndarray:
+        """The probability of each position's target class."""
+        self.embeddings.take(lanes.inputs, axis=0, out=self.embedded, mode="clip")
+        self.hidden[:, :WIDTH] = self.last.mT
+        np.matmul(self.projection, self.hidden[:, :WIDTH], out=self.queries)
+
+        np.matmul(self.keys, _by_stride(self.queries), out=_by_stride(self.attention))
+        _exp2(self.attention)
+        self.attention *= self.mask
+        _by_stride(self.attention)[~lanes.continues, :STRIDE] = 0
+        self.scale = 1 / _column_sums(self.attention)
+        np.matmul(self.keys.mT, _by_stride(self.attention), out=_by_stride(self.context))
+        self.context *= self.scale
+
+        np.matmul(self.readout, self.hidden, out=self.odds)
+        _exp2(self.odds)
+        self.totals = _column_sums(self.odds)[:, 0]
+        self.wanted = self.first_cells + LANE * self.classes.take(lanes.targets)
+        return self.odds.take(self.wanted) / self.totals
+
+    def gradient(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the weights that the lanes touch, and the gradient there of their negative log-likelihood."""
+        self.load_weights()
+        self.forward(lanes)
+        errors, to_scores = self.odds, self.to_scores
+        to_queries, to_context = self.to_state[:, :WIDTH], self.to_state[:, 2 * WIDTH :]
+        errors.ravel()[self.wanted] -= self.totals
+        errors *= (lanes.real / self.totals)[:, None]
+        np.matmul(self.layers["output"], errors, out=self.to_state[:, WIDTH:])
+
+        # The attention weights were never normalised, so their scale goes into the gradient that they multiply.
+        to_context *= self.scale
+        np.matmul(self.keys, _by_stride(to_context), out=_by_stride(to_scores))
+        to_scores -= np.einsum("lwp,lwp->lp", to_context, self.context)[:, None]
         to_scores *= self.attention
-        to_queries = (to_scores @ self.keys.swapaxes(2, 3)).reshape(-1, WIDTH)
-        to_keys = self.attention.swapaxes(2, 3) @ by_window
-        to_keys += to_scores.swapaxes(2, 3) @ self.queries
-
-        to_embedded = np.zeros((len(to_keys), LANE // STRIDE + 1, STRIDE, WIDTH), to_keys.dtype)
-        to_embedded[:, :-1] = to_keys[:, :, :STRIDE]
-        to_embedded[:, 1:] += to_keys[:, :, STRIDE:]
-        to_embedded[:, 1:] += (to_last + to_queries @ self.layers["query"].T).reshape(by_window.shape)
-        tokens, places = np.unique(self.lanes.inputs, return_inverse=True)
-        to_tokens = np.zeros(len(tokens) * WIDTH, to_keys.dtype)
-        np.add.at(to_tokens, np.arange(len(to_tokens)).reshape(-1, WIDTH).take(places, axis=0).ravel(), to_embedded.ravel())
-
-        dense = {
-            "query": self.last.T @ to_queries,
-            "distance": np.bincount(_DISTANCE.clip(0).ravel(), to_scores.sum(axis=(0, 1)).ravel()),
-            "output": (self.hidden * scale).T @ self.odds * self.priors,
-            "bias": scale.T @ self.odds * self.priors,
-        }
-        values = np.concatenate([*(dense[name].ravel() for name in _SHAPES), to_tokens], dtype=to_keys.dtype)
-        return np.concatenate([np.arange(_DENSE_ROWS), _DENSE_ROWS + tokens]), values.reshape(-1, WIDTH)
+        np.matmul(self.keys.mT, _by_stride(to_scores), out=_by_stride(to_queries))
+
+        tokens, to_tokens = self._embedding_gradient(lanes.inputs.ravel().astype(np.int64))
+        context = self.context.mT @ np.eye(WIDTH, dtype=errors.dtype)
+        parts = [
+            (to_queries @ self.last).sum(axis=0),
+            np.bincount(np.abs(_DISTANCE).ravel(), to_scores.sum(axis=0).ravel()),
+            *((errors @ part).sum(axis=0) for part in (self.last, context, np.ones(LANE, errors.dtype))),
+        ]
+        dense = np.concatenate([part.T.ravel() for part in parts], dtype=errors.dtype).reshape(-1, WIDTH)
+        return np.concatenate([np.arange(_DENSE_ROWS), _DENSE_ROWS + tokens]), np.concatenate([dense, to_tokens])
+
+    def _embedding_gradient(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct input, and its gradient as a value, a key, a query and a last token."""
+        shape, identity = (len(self.last), -1, STRIDE, WIDTH), np.eye(WIDTH, dtype=self.last.dtype)
+        to_keys = _by_stride(self.attention) @ (self.to_state[:, 2 * WIDTH :].mT @ identity).reshape(shape)
+        to_keys += _by_stride(self.to_scores) @ (self.last @ self.layers["query"]).reshape(shape)
+        to_last = self.to_state[:, : 2 * WIDTH].mT @ np.vstack([self.layers["query"].T, identity])
+        to_embedded = np.empty_like(self.embedded).reshape(shape)
+        to_embedded[:, 0] = 0
+        np.add(to_keys[:, :, STRIDE:], to_last.reshape(shape), out=to_embedded[:, 1:])
+        to_embedded[:, :-1] += to_keys[:, :, :STRIDE]
+
+        # Of equal inputs, exactly one finds its own position in the table again.
+        self.places[inputs] = np.arange(len(inputs))
+        tokens = inputs[self.places.take(inputs) == np.arange(len(inputs))]
+        self.places[tokens] = np.arange(len(tokens))
+        cells = np.arange(len(tokens) * WIDTH // 2).reshape(len(tokens), -1)
+        # As complex numbers, two neighbouring weights are added in one step.
+        pairs = to_embedded.view(np.result_type(to_embedded, np.complex64))
+        sums = np.zeros(cells.size, pairs.dtype)
+        np.add.at(sums, cells.take(self.places.take(inputs), axis=0).ravel(), pairs.ravel())
+        return tokens, sums.view(to_embedded.dtype).reshape(-1, WIDTH)
 
 
 @dataclass(frozen=True)
@@ -153,12 +203,20 @@ class AttentionModel:
         layers["output"][:], layers["bias"][:] = 0, np.log(totals / totals.sum())
         return cls(weights, classes, np.log(counts / totals[classes]))
 
+    def _batches(self, weights: np.ndarray, lanes: Lanes, size: int) -> Iterator[tuple[_Batch, Lanes]]:
+        batch = None
+        for at in range(0, len(lanes.real), size):
+            some = lanes.take(slice(at, at + size))
+            if batch is None or len(some.real) < size:
+                batch = _Batch(weights, self.classes, len(some.real))
+                batch.load_weights()
+            yield batch, some
+
     def token_log10(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of every token of some texts, given the tokens before it."""
         lanes = Lanes.of(ids, sizes)
-        batches = (lanes.take(slice(at, at + BATCH_LANES)) for at in range(0, len(lanes.real), BATCH_LANES))
-        chances = np.concatenate([_Pass(self.weights, self.classes, batch).class_probabilities() for batch in batches])
-        return (np.log(chances[lanes.real.ravel()]) + self.log_shares.take(ids)) / np.log(10)
+        chances = [batch.forward(some) for batch, some in self._batches(self.weights, lanes, BATCH_LANES)]
+        return (np.log(np.concatenate(chances)[lanes.real]) + self.log_shares.take(ids)) / np.log(10)
 
     def text_log10(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each text."""
@@ -168,10 +226,10 @@ class AttentionModel:
         """The weights after one pass of Adagrad, with one step size per row, over the texts' lanes in a mixed order."""
         lanes, weights = Lanes.of(ids, sizes), self.weights.copy()
         order = np.random.default_rng(0).permutation(len(lanes.real))
-        batch = int(np.clip(len(order) // min_steps, 1, BATCH_LANES))
-        squares = np.full((len(weights), 1), batch, weights.dtype)
-        for at in range(0, len(order), batch):
-            rows, gradient = _Pass(weights, self.classes, lanes.take(order[at : at + batch])).gradient()
-            squares[rows] += _row_sums(gradient * gradient) / WIDTH
+        size = int(np.clip(len(order) // min_steps, 1, BATCH_LANES))
+        squares = np.full((len(weights), 1), size, weights.dtype)
+        for batch, some in self._batches(weights, lanes.take(order), size):
+            rows, gradient = batch.gradient(some)
+            squares[rows] += _column_sums((gradient * gradient).T).T / WIDTH
             weights[rows] -= rate / np.sqrt(squares[rows]) * gradient
         return weights

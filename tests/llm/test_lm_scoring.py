@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridframe.llm.attention import STRIDE, AttentionModel, Lanes, _layers, _Pass
+from gridframe.llm.attention import STRIDE, AttentionModel, Lanes, _Batch, _layers
 from gridframe.llm.lm_scoring import score_documents
 from gridframe.llm.queries import language_model_scores, subwords
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -65,7 +65,8 @@ def test_windows_score_each_token_once_from_its_own_past_alone(network):
 
 def test_the_gradient_is_that_of_finite_differences(network):
     texts, draw = token_texts(3, 150, 40), np.random.default_rng(3)
-    rows, gradient = _Pass(network.weights, network.classes, Lanes.of(*texts)).gradient()
+    lanes = Lanes.of(*texts)
+    rows, gradient = _Batch(network.weights, network.classes, len(lanes.real)).gradient(lanes)
     for row, slopes in zip(rows, gradient):
         step = np.zeros_like(network.weights)
         step[row] = 1e-6 * draw.normal(size=len(slopes))
@@ -107,10 +108,12 @@ def test_held_out_texts_score_higher_in_the_learnt_order_and_teach_nothing(spark
     grammar = (["the", "a"], ["red", "old", "big"], ["cat", "dog", "man"], ["runs", "sits"])
     texts = [" ".join(draw.choice(words) for words in grammar * 10) for _ in range(410)]
     shuffled = [" ".join(draw.sample(text.split(), 40)) for text in texts[400:]]
-    with_both, with_one = (
-        dict(tuples(score_documents(documents(spark, rows), F.col("doc_id") >= 400, subwords()).select("doc_id", "score")))
-        for rows in (texts + shuffled, texts)
-    )
+
+    def scores(rows: list[str]) -> dict[int, float]:
+        scored = score_documents(documents(spark, rows), F.col("doc_id") >= 400, subwords())
+        return dict(tuples(scored.select("doc_id", "score")))
+
+    with_both, with_one = scores(texts + shuffled), scores(texts)
     assert all(with_both[key] > with_both[key + 10] + 10 for key in range(400, 410))
     assert with_one == pytest.approx({key: with_both[key] for key in with_one})
 
