@@ -11,6 +11,7 @@ from gridframe.functions.numbers import clip, or_zero
 from gridframe.functions.text import key_label
 from gridframe.gapfill import methods
 from gridframe.gapfill.artefacts import blank_artefacts
+from gridframe.gapfill.donors import donor_slots
 from gridframe.gapfill.gaps import Gap, marked_tiles
 from gridframe.gapfill.grid import Grid
 from gridframe.gapfill.realism import POLISH_COLUMNS, polish_fills
@@ -66,7 +67,7 @@ def fill_grid(grid: Grid, settings: FillSettings) -> DataFrame:
 def _proposals(grid: Grid, settings: FillSettings) -> DataFrame:
     """One row per slot with `_fill_<value>`, which is null wherever nothing is to be filled."""
     if settings.method in DONOR_METHODS:
-        slots = methods.donor_slots(grid, settings)
+        slots = donor_slots(grid, settings)
         for name in grid.spec.values if settings.profile_fallback else ():
             fallback = F.when(F.col(f"_open_{name}"), F.col("_profile.mean"))
             slots = methods.with_profile_mean(slots, grid, name)

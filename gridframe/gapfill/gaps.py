@@ -47,10 +47,15 @@ class Gap:
         return F.isnull(self.value) & F.isnotnull("_step") & (self.length <= self.max_gap)
 
 
+def gap_margin(max_gap: int) -> int:
+    """The slots that a tile needs on each side to see both neighbours of any gap short enough to be filled."""
+    return max(max_gap, 0) + 1
+
+
 def marked_tiles(grid: Grid, max_gap: int, margin_slots: int = 0, margin_time: timedelta = timedelta(0)) -> DataFrame:
     """Tiles whose rows know their observed neighbours in every value column, for use with `Gap`."""
     values = grid.spec.values
-    tiles = grid.tiles(max(max_gap, 0) + 1 + margin_slots, margin_time)
+    tiles = grid.tiles(gap_margin(max_gap) + margin_slots, margin_time)
     tiles = tiles.withColumns({f"_known_{name}": known("_slot", name) for name in values})
     neighbours = {
         f"_{side}_{name}": nearest(f"_known_{name}").over(along_tile())

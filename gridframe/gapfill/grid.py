@@ -13,7 +13,7 @@ Tile rows carry these working columns:
 - `_created`, true where the source had no row.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from math import ceil
@@ -63,7 +63,7 @@ class Grid:
         extents = infer_resolution(rows, spec.keys)
         extents = extents.withColumn("step_seconds", F.when(F.col("source_rows") >= settings.min_rows, step))
         numbered = extents.withColumn("_series", F.monotonically_increasing_id())
-        return cls(spec, rows, Lookup(numbered, spec.keys, slots=slot_count()), settings.tile_slots)
+        return cls(spec, rows, measured_extents(numbered, spec.keys), settings.tile_slots)
 
     def with_rows(self, rows: DataFrame) -> "Grid":
         """The same grids over other rows of the same series."""
@@ -81,12 +81,15 @@ class Grid:
         """Rows that come from `slots` or `tiles`, with the keys of their series."""
         return self.extents.keyed_by("_series", self.spec.keys).join(rows, spread_by=[time])
 
+    def tile_width(self, margin: Column | int) -> Column:
+        """The core slots of a tile. They grow with the margin, so that margins add at most half to the shuffle."""
+        return F.greatest(F.lit(self.tile_slots), F.lit(4 * margin))
+
     def tiles(self, margin_slots: int = 0, margin_time: timedelta = timedelta(0)) -> DataFrame:
         """One row per grid slot and tile, where tiles overlap by the given slots plus the given time."""
         slot, tile, last = F.col("_slot"), F.col("_tile"), F.col("_last")
         margin = margin_slots + or_zero(F.ceil(micros(margin_time) / F.col("_step")))
-        # Tiles grow with their margin, so that margins never add more than half to the shuffle.
-        width = F.greatest(F.lit(self.tile_slots), 4 * margin)
+        width = self.tile_width(margin)
         first_slot = F.greatest(tile * width - margin, F.lit(0))
         last_slot = F.least((tile + 1) * width + margin - 1, last)
 
@@ -119,13 +122,14 @@ class Grid:
 
     def _tasks(self) -> int:
         """How many tasks share the tiles. Their work follows the slots, which the bytes of sparse rows do not show."""
-        needed = ceil(self.extents.totals["slots"] / SLOTS_PER_TASK)
+        needed = ceil((self.extents.totals["slots"] or 0) / SLOTS_PER_TASK)
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, needed)
 
 
-def slot_count() -> Column:
-    """The slots of an extent. A grid's lookup must have added these up as `slots`."""
-    return or_zero(F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")) + 1
+def measured_extents(extents: DataFrame, keys: Sequence[str]) -> Lookup:
+    """Extents as a grid needs them: with their total `slots` and their `finest_step` in seconds."""
+    steps = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")
+    return Lookup(extents, keys, slots=F.sum(or_zero(steps) + 1), finest_step=F.min("step_seconds"))
 
 
 def along_tile(*order: ColumnOrName) -> WindowSpec:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.numbers import floor_div
 from gridframe.functions.times import SECOND, micros, shift
 from gridframe.gapfill.filling import fill_grid
-from gridframe.gapfill.grid import Grid, slot_count
+from gridframe.gapfill.grid import Grid, measured_extents
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
 from gridframe.operators.aggregates import summarize
 from gridframe.operators.joins import Lookup, join_on
@@ -29,8 +29,7 @@ def refresh_linear_fill(
     changes = Lookup(summarize(delivered, spec.keys, _first_change=F.min("ts"), _last_change=F.max("ts")), spec.keys)
     grid = Grid.infer(changes.join(rows, "left_semi"), spec, settings)
     reach = max(settings.max_gap, 0) + 1
-    extents = _affected_ranges(grid, changes, filled.read(), reach, settings.min_rows)
-    ranges = Lookup(extents, spec.keys, slots=slot_count())
+    ranges = measured_extents(_affected_ranges(grid, changes, filled.read(), reach, settings.min_rows), spec.keys)
 
     # The affected range is filled as a grid of its own, wide enough to hold every gap that reaches into it.
     margin = reach * F.col("step_seconds")

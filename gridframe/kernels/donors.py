@@ -1,5 +1,6 @@
 """Choosing, for each gap of a tile, the stretch of the same series that fits it best."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,43 +63,62 @@ def _both_sides(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(mean), 0.5, mean)
 
 
+def period_offsets(search: DonorSearch, step: int) -> list[int]:
+    """How many slots away each period lies. Donors may start there even beyond the radius."""
+    return [max(1, round(period / step)) for period in search.periods]
+
+
+def _rhythm(distance: np.ndarray, periods: tuple[int, ...]) -> np.ndarray:
+    """The part of the seasonal score that depends on the distance alone."""
+    clock = np.abs(distance % DAY_MICROS - DAY_MICROS / 2) / (DAY_MICROS / 2)
+    cycles = distance / np.array(periods)[:, None]
+    whole = np.maximum(1, np.rint(cycles))
+    return 0.45 * clock + 0.3 * np.maximum(0, 1 - 4 * np.abs(cycles - whole) / whole).max(axis=0)
+
+
 class DonorFinder:
-    """What all searches in one column of one tile share."""
+    """What all searches among the `values` of one tile share. The first of them lies at `origin`, in epoch micros."""
 
-    def __init__(self, tile: Tile, values: np.ndarray, search: DonorSearch):
-        self.values, self.context = values, search.context
+    def __init__(self, values: np.ndarray, origin: int, step: int, search: DonorSearch):
+        self.values, self.origin, self.step, self.search = values, origin, step, search
         self.padded = np.pad(values, search.context, constant_values=np.nan)
-        self.weekday = tile.micros // DAY_MICROS % 7
 
         places = np.arange(len(values))
         next_missing = np.minimum.accumulate(np.where(np.isnan(values), places, len(values))[::-1])[::-1]
-        self.observed_run = next_missing - places
+        self.observed_run, self.weekdays = next_missing - places, self._weekday(places)
 
-        # Apart from the weekday, the seasonal score depends only on the distance, so it is tabulated by offset.
-        step = tile.step_micros
-        within_radius = np.arange(1, min(search.radius // step, len(values)) + 1)
-        ahead = np.union1d(within_radius, [max(1, round(period / step)) for period in search.periods])
+        ahead = np.union1d(np.arange(1, min(search.radius // step, len(values)) + 1), period_offsets(search, step))
         self.offsets = np.concatenate([-ahead[::-1], ahead])
-        distance = np.abs(self.offsets) * step
-        clock = np.abs(distance % DAY_MICROS - DAY_MICROS / 2) / (DAY_MICROS / 2)
-        cycles = distance / np.array(search.periods)[:, None]
-        whole = np.maximum(1, np.rint(cycles))
-        alignment = np.maximum(0, 1 - 4 * np.abs(cycles - whole) / whole).max(axis=0)
-        self.rhythm = 0.45 * clock + 0.3 * alignment
+        self.rhythm = _rhythm(np.abs(self.offsets) * step, search.periods)
 
     def best_start(self, start: int, length: int) -> int:
-        """Where the best donor of a gap starts, or -1. Of equal scores the nearer wins, then the earlier."""
+        """Where the best donor of one of the tile's own gaps starts, or -1."""
         reachable = slice(*np.searchsorted(self.offsets, [-start, len(self.values) - start]))
-        offsets = self.offsets[reachable]
-        usable = (self.observed_run[start + offsets] >= length) & (np.abs(offsets) >= length + self.context)
-        starts = start + offsets[usable]
+        own = self.padded[self._beside(length) + start]
+        return self._best(start, length, own, self.offsets[reachable], self.rhythm[reachable])[0]
+
+    def best_offer(self, start: int, length: int, context: np.ndarray, places: np.ndarray) -> tuple[int, float]:
+        """The best start among `places`, or -1, and its score, for a gap that may lie outside the tile."""
+        distance = np.abs(places - start)
+        allowed = (distance <= self.search.radius // self.step) | np.isin(distance, self.offsets)
+        rhythm = _rhythm(distance[allowed] * self.step, self.search.periods)
+        return self._best(start, length, context.reshape(2, -1, 1), places[allowed] - start, rhythm)
+
+    def _weekday(self, places: np.ndarray | int) -> np.ndarray | int:
+        return (self.origin + places * self.step) // DAY_MICROS % 7
+
+    def _beside(self, length: int) -> np.ndarray:
+        return (np.array([[0], [self.search.context + length]]) + np.arange(self.search.context))[:, :, None]
+
+    def _best(self, start: int, length: int, own: np.ndarray, offsets: np.ndarray, rhythm: np.ndarray) -> tuple:
+        """Of equal scores the nearer candidate wins, then the earlier."""
+        usable = (self.observed_run[start + offsets] >= length) & (np.abs(offsets) >= length + self.search.context)
+        starts, beside = start + offsets[usable], self._beside(length)
         if not len(starts):
-            return -1
+            return -1, 0.0
 
-        beside = (np.array([[0], [self.context + length]]) + np.arange(self.context))[:, :, None]
-        own = self.padded[beside + start]
         ends = closeness(own[0, -1], self.values[starts]), closeness(own[1, 0], self.values[starts + length - 1])
-        season = self.rhythm[reachable][usable] + np.where(self.weekday[starts] == self.weekday[start], 0.25, 0.125)
+        season = rhythm[usable] + np.where(self.weekdays[starts] == self._weekday(start), 0.25, 0.125)
         cheap = BOUNDARY_SHARE * _both_sides(*ends) + SEASON_SHARE * season
 
         def score(chosen: np.ndarray) -> np.ndarray:
@@ -110,7 +130,7 @@ class DonorFinder:
         contenders = np.flatnonzero(cheap + CONTEXT_SHARE >= bar - 2 * TIE)
         scores = np.concatenate([score(contenders[at : at + BLOCK]) for at in range(0, len(contenders), BLOCK)])
         winners = starts[contenders[scores >= scores.max() - TIE]]
-        return winners[np.argmin(np.abs(winners - start))]
+        return winners[np.argmin(np.abs(winners - start))], scores.max()
 
 
 def adapt(donors: np.ndarray, gaps: Gaps, blend: int) -> np.ndarray:
@@ -143,7 +163,7 @@ def fill_from_donors(
     fills, offsets = np.full(len(values), np.nan), np.full(len(values), np.nan)
     if not lengths.any():
         return fills, offsets
-    finder = DonorFinder(tile, values, search)
+    finder = DonorFinder(values, tile.micros[0], tile.step_micros, search)
     for gaps in tile.gaps(lengths, values, search.context):
         length = gaps.positions.shape[1]
         starts = np.array([finder.best_start(start, length) for start in gaps.positions[:, 0]])
@@ -151,3 +171,28 @@ def fill_from_donors(
         fills[gaps.positions] = adapt(values[sources], gaps, search.blend) if search.refine else values[sources]
         offsets[gaps.positions] = sources - gaps.positions
     return fills, offsets
+
+
+def pack_tile(tile: Tile, values: np.ndarray, lengths: np.ndarray, search: DonorSearch) -> dict:
+    """A tile as one record: its values, and the gaps that start in its core with their surroundings."""
+    slots, core = tile.column("_slot"), np.flatnonzero(tile.core)
+    gaps = [
+        {"slot": slots[positions[0]], "length": len(positions), "context": context}
+        for same_length in tile.gaps(lengths * tile.core, values, search.context)
+        for positions, context in zip(same_length.positions, same_length.context)
+    ]
+    place = {"slot": slots[0], "origin": tile.micros[0], "step": tile.step_micros, "core": [core[0], core[-1] + 1]}
+    return {"gaps": gaps, "periods": period_offsets(search, tile.step_micros), "stock": {**place, "values": values}}
+
+
+def donor_offers(gaps: list[dict], stock: dict, search: DonorSearch) -> Iterator[dict]:
+    """For each gap of one packed tile, the best donor that starts in the core of another."""
+    values = np.asarray(stock["values"], float)
+    finder, places = DonorFinder(values, stock["origin"], stock["step"], search), np.arange(*stock["core"])
+    for gap in gaps:
+        start, context = gap["slot"] - stock["slot"], np.array([gap["context"]], float)
+        best, score = finder.best_offer(start, gap["length"], context, places)
+        if best >= 0:
+            donor = values[None, best : best + gap["length"]]
+            fills = adapt(donor, Gaps(None, *np.hsplit(context, 2)), search.blend) if search.refine else donor
+            yield {"slot": gap["slot"], "offset": best - start, "score": score, "fills": fills[0]}

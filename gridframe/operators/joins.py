@@ -42,16 +42,15 @@ class Lookup:
     Spark takes an aggregate of a large table to be large itself, so a plain join would shuffle the facts
     by a key of which one value can hold most rows. A lookup is computed and measured first. Within
     `spark.gridframe.lookup.broadcastBytes` it is broadcast; beyond that the join is salted. The pass that measures it
-    also adds up any columns given by keyword, into `totals`.
+    also computes any aggregates given by keyword, as `totals`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], **summed: Column):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column):
         self.rows = materialize(rows)
         self.keys = list(keys)
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        amounts = [F.octet_length(F.to_json(F.struct("*"))), *summed.values()]
-        size, *totals = (total or 0 for total in self.rows.agg(*map(F.sum, amounts)).first())
-        self.fits_broadcast, self.totals = size <= limit, dict(zip(summed, totals))
+        size, *totals = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), *aggregates.values()).first()
+        self.fits_broadcast, self.totals = (size or 0) <= limit, dict(zip(aggregates, totals))
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Lookup":
         """The same lookup with some fixed-width values replaced, which does not need measuring again."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridframe.gapfill import FillSettings, Grid, SeriesSpec, fill_grid, methods, was_filled
 from gridframe.gapfill.artefacts import detect_artefacts
+from gridframe.gapfill.donors import donor_slots
 from gridframe.gapfill.filling import REPLACED_COLUMNS, carry_on_grid
 from gridframe.gapfill.gaps import Gap, find_gaps, marked_tiles
 from gridframe.gapfill.grid import slots_later
@@ -29,7 +30,7 @@ def _output_grid(spark: SparkSession, data_dir: str, settings: FillSettings) ->
 
 def _donor_proposals(spark: SparkSession, data_dir: str, settings: FillSettings) -> DataFrame:
     grid = _price_grid(spark, data_dir, settings)
-    return grid.named(methods.donor_slots(grid, settings).where("_open_price"))
+    return grid.named(donor_slots(grid, settings).where("_open_price"))
 
 
 def _filled_prices(spark: SparkSession, data_dir: str, settings: FillSettings) -> Grid:

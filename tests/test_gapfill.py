@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridframe.defaults import AS_OF
 from gridframe.functions.times import DAY, HOUR, SECOND
-from gridframe.gapfill import METHODS, FillSettings, Grid, SeriesSpec, fill_grid, fill_metrics, fill_table
+from gridframe.gapfill import METHODS, FillSettings, Grid, SeriesSpec, donors, fill_grid, fill_metrics, fill_table
 from gridframe.gapfill.fixed_grid import fill_fixed_grid
 from gridframe.gapfill.gaps import find_gaps
 from gridframe.gapfill.holdout import Holdout
@@ -127,6 +127,30 @@ def test_a_series_cut_into_many_tiles_is_filled_as_a_whole(spark, method):
     assert_rows(result.select("ts", "value"), zip(series.times, series.filled_with(fills).values))
 
 
+@pytest.mark.parametrize("method", ["donor_match", "donor_refined"])
+def test_visiting_small_tiles_finds_the_same_donors_as_wide_margins(spark, monkeypatch, method):
+    points = {ts - n * 400 * HOUR: value for n in range(4) for ts, value in wavy(n, 400, holes=10).items()}
+    rows = [("wavy", ts, value, 1.0) for ts, value in points.items()] + [("short", T0, None, None)]
+    # Only the week before holds a donor for the last of these gaps, and that lies beyond the radius.
+    rows += [("weekly", T0 + hour * HOUR, float(hour), None) for hour in (*range(20), 172, 178, 400)]
+    df = frame(spark, "name string, ts timestamp, value double, constant double", rows)
+    spec = SeriesSpec(("name",), ("value", "constant"))
+    settings = FillSettings(method, donor_radius=4 * DAY, tile_slots=1)
+    expected = tuples(fill_table(df, spec, settings))
+    assert sum(row[0] == "weekly" and row[-1] == "value" for row in expected) == 5
+    monkeypatch.setattr(donors, "MAX_MARGIN_SLOTS", 10)
+    assert_rows(fill_table(df, spec, settings), expected)
+
+
+def test_tiles_stay_small_on_a_grid_of_seconds(spark):
+    value = F.when(F.col("id") != 30_000, (F.col("id") % 20_000).cast("double"))
+    rows = spark.range(45_000).select(F.timestamp_seconds("id").alias("ts"), value.alias("value"))
+    settings = FillSettings(method="donor_match", period=20_000 * SECOND)
+    slots = donors.donor_slots(Grid.infer(rows, ONE_SERIES), settings).groupBy("_tile")
+    sizes, fills = zip(*tuples(slots.agg(F.count("*"), F.count("_fill_value")).drop("_tile")))
+    assert max(sizes) == settings.tile_slots and sum(fills) == 1
+
+
 def test_the_profile_fills_what_finds_no_donor(spark):
     assert filled(spark, [1, 2, None, 4, 9])[2] is None
     assert filled(spark, [1, 2, None, 4, 9], profile_fallback=True)[2] == 4
@@ -156,7 +180,8 @@ def test_repairs_supply_no_negative_output_but_observations_are_not_bounded(spar
 
 
 def test_a_huge_observation_is_still_an_anchor_of_the_fixed_grid(spark):
-    result = fill_fixed_grid(hourly(spark, [10, None, 1e15, None, 30, None, 30.01]), ONE_SERIES, T0, T0 + 6 * HOUR, HOUR)
+    rows = hourly(spark, [10, None, 1e15, None, 30, None, 30.01])
+    result = fill_fixed_grid(rows, ONE_SERIES, T0, T0 + 6 * HOUR, HOUR)
     expected = [10, 5e14 + 5, 1e15, 5e14 + 15, 30, 30.01, 30.01]
     assert [row["value"] for row in records(result.orderBy("ts"))] == expected
 
