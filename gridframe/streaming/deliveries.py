@@ -25,12 +25,16 @@ def _file_stream(spark: SparkSession, schema: str | StructType, pattern: str, at
     return reader.schema(schema).parquet(pattern)
 
 
-def stream_deliveries(sources: Sources, store: Warehouse, table: str, lots: int = 1, feed: str | None = None) -> DataFrame:
+def stream_deliveries(
+    sources: Sources, store: Warehouse, table: str, lots: int = 1, feed: str | None = None
+) -> DataFrame:
     """A source table, or one `feed` of it, as a stream that takes each of its files once, however many there are.
 
     A file stream cannot split a file. With several `lots` the rows are therefore dealt out by `relay` first, which
     costs a copy; a table that lands in many files needs only one. Keep to either choice for a warehouse.
     """
+    if not sources.has(table):
+        raise FileNotFoundError(sources.path(table))
     # Only as a pattern can the path of a stream also name a single file.
     pattern = sources.path(f"{{{table}}}")
     rows = without_nan(_file_stream(sources.spark, SCHEMAS[table], pattern))

@@ -1,4 +1,4 @@
-"""A stream that aggregates in Spark's state store, bounded by a watermark, and writes each batch's changed keys to a table."""
+"""A stream that aggregates in Spark's state store, bounded by a watermark, and writes changed windows to a table."""
 
 from datetime import timedelta
 from functools import partial

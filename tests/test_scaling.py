@@ -15,7 +15,8 @@ from gridframe.plans.markets.tables import Market
 from gridframe.plans.registry import entry_points
 from gridframe.session import scratch_root
 from gridframe.sources.tables import SCHEMAS, Sources
-from tests.support import takes, tuples, utc, write_tables
+from gridframe.sources.warehouse import Table
+from tests.support import tuples, utc, write_tables
 
 
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
@@ -24,24 +25,28 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
-
-
-@pytest.mark.parametrize("name", [name for name, query in entry_points().items() if not takes(query, "warehouse")])
-def test_reports_plan_no_cross_join_or_row_wise_python_and_accept_empty_tables(spark, empty_tables, name):
-    result = entry_points()[name](spark, empty_tables)
-    plan = plan_of(result)
+def guarded(df: DataFrame) -> DataFrame:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
-    assert result.collect() == []
+    return df
 
 
-@pytest.mark.parametrize("name", [name for name, query in entry_points().items() if takes(query, "warehouse")])
-def test_jobs_accept_empty_tables(spark, empty_tables, side_by_side, name):
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    """Source tables without rows. While they are in use, every plan that is checkpointed or written is guarded."""
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, Table._write
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", lambda df: checkpoint(guarded(df)))
+        patch.setattr(Table, "_write", lambda table, rows, **options: write(table, guarded(rows), **options))
+        yield write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.mark.parametrize("name", entry_points())
+def test_no_step_plans_a_cross_join_or_row_wise_python_or_minds_empty_tables(spark, empty_tables, side_by_side, name):
     def check(name):
         rows_without_data = {"dataset_catalog": 27, "grid_variable_stats": 5, "gapfill_run_totals": 21}
-        assert entry_points()[name](spark, empty_tables).count() == rows_without_data.get(name, 0)
+        assert len(tuples(guarded(entry_points()[name](spark, empty_tables)))) == rows_without_data.get(name, 0)
 
     side_by_side(check, name)
 
