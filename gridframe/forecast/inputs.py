@@ -81,10 +81,8 @@ def archived_covariates(load_forecasts: DataFrame, renewable_forecasts: DataFram
 def fresh_covariates(api_intervals: DataFrame) -> DataFrame:
     """The `COVARIATES` per area and instant from the API, whose labels tell what a series is."""
     is_load, is_renewable = (F.col("dataset") == name for name in ("load_forecast", "wind_solar_forecast"))
-    renewables = {
-        f"{word}_mw": F.when(F.bool_or(is_renewable), total_where(is_renewable & F.lower("label").contains(word), "value"))
-        for word in ("solar", "wind")
-    }
+    sums = {word: total_where(is_renewable & F.lower("label").contains(word), "value") for word in ("solar", "wind")}
+    renewables = {f"{word}_mw": F.when(F.bool_or(is_renewable), total) for word, total in sums.items()}
     load = mean_where(is_load & F.lower("label").contains("forecast"), "value")
     rows = api_intervals.where(is_load | is_renewable)
     return summarize(rows, ["area", F.col("delivery_start").alias("ts")], load_mw=load, **renewables)
@@ -172,7 +170,7 @@ class BlendedSources:
 
         prices = blend_sources(price_rows, api, target_day, settings)
         of_auction = {name: F.col("auction") == name for name in AUCTION_COLUMNS}
-        shares = {f"{name}_coverage": or_zero(F.max(F.when(own, F.col("coverage")))) for name, own in of_auction.items()}
+        shares = {f"{name}_coverage": F.max(own.cast("int") * F.col("coverage")) for name, own in of_auction.items()}
         readiness = summarize(prices, ["area"], **shares, ready=F.bool_or("ready"))
         by_column = [F.when(of_auction[name], F.col("price")).alias(column) for name, column in AUCTION_COLUMNS.items()]
         self.prices = prices.select("area", "ts", *by_column)

@@ -35,8 +35,8 @@ def _newest_first() -> list[Column]:
 
 def supersede_runs(runs: DataFrame) -> DataFrame:
     """Of the completed runs for one area, day and variant, mark all but the newest `superseded`."""
-    place = F.row_number().over(Window.partitionBy("area", "target_date", "variant", "status").orderBy(*_newest_first()))
-    is_replaced = (F.col("status") == "completed") & (place > 1)
+    rivals = Window.partitionBy("area", "target_date", "variant", "status").orderBy(*_newest_first())
+    is_replaced = (F.col("status") == "completed") & (F.row_number().over(rivals) > 1)
     return runs.withColumn("status", F.when(is_replaced, "superseded").otherwise(F.col("status")))
 
 

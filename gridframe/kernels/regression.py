@@ -85,7 +85,7 @@ def ridge_forecasts(rows: pa.Table, target_days: list[TargetDay], model: RidgeMo
 
 
 def optimality_gap(gram: np.ndarray, pull: np.ndarray, penalty: float, coefficients: np.ndarray) -> np.ndarray:
-    """How far each LASSO problem is from its optimum, at which no slope exceeds the penalty and active ones equal it."""
+    """How far each LASSO problem is from its optimum, where no slope exceeds the penalty and active ones equal it."""
     slopes = pull - gram @ coefficients
     excess = np.where(coefficients == 0, np.abs(slopes) - penalty, np.abs(slopes - penalty * np.sign(coefficients)))
     return excess.max(axis=(1, 2)) / penalty
@@ -110,7 +110,8 @@ def solve_lasso(gram: np.ndarray, pull: np.ndarray, penalty: float, start: np.nd
         is_open = optimality_gap(gram, pull, penalty, sparse) > TOLERANCE
         if not is_open.any():
             return solved, True
-        unsolved, gram, pull, inverse, sparse, dual = (a[is_open] for a in (unsolved, gram, pull, inverse, sparse, dual))
+        unsolved, sparse, dual = unsolved[is_open], sparse[is_open], dual[is_open]
+        gram, pull, inverse = gram[is_open], pull[is_open], inverse[is_open]
     return solved, False
 
 

@@ -50,7 +50,9 @@ DATASETS = {
     "exchange_trades": Dataset("exchange_trades", TRADE_KEY, exchange.read_trades, exchange.winning_trades, "day"),
     "exchange_statistics": Dataset("exchange_statistics", RESULT_KEY, exchange.read_statistics, _last_results),
     "exchange_indices": Dataset("exchange_indices", RESULT_KEY, exchange.read_indices, _last_results),
-    "exchange_auction": Dataset("exchange_auctions", AUCTION_KEY, exchange.read_auction_days, exchange.auction_quarters),
+    "exchange_auction": Dataset(
+        "exchange_auctions", AUCTION_KEY, exchange.read_auction_days, exchange.auction_quarters
+    ),
 }
 
 

@@ -37,7 +37,8 @@ def check_xml(files: DataFrame) -> DataFrame:
 
 def _open_files(checked: DataFrame, opener: Callable[[bytes], Iterable[dict]], schema: str) -> DataFrame:
     """Replace each sound file's content by the rows that `opener` finds in it. A broken file keeps one row."""
-    files, found = checked.withColumn("content", F.when(F.isnull("problem"), F.col("content"))), StructType.fromDDL(schema)
+    files = checked.withColumn("content", F.when(F.isnull("problem"), F.col("content")))
+    found = StructType.fromDDL(schema)
     output = StructType([*files.drop("content").schema, *found])
     return files.mapInArrow(partial(containers.open_batches, opener, to_arrow_schema(found)), output)
 

@@ -154,6 +154,7 @@ def with_named_period(files: DataFrame) -> DataFrame:
     such digits stands for the market year of its first `20YY`.
     """
     day, year = (non_empty(F.regexp_extract("file_name", rf"20\d{{{digits}}}", 0)) for digits in (6, 2))
-    first_day = F.regexp_replace(F.coalesce(day, F.concat(year, F.lit("0101"))), r"(....)(..)", "$1-$2-").try_cast("date")
+    written = F.coalesce(day, F.concat(year, F.lit("0101")))
+    first_day = F.regexp_replace(written, r"(....)(..)", "$1-$2-").try_cast("date")
     end = F.when(day.isNull(), local_midnight(F.add_months(first_day, 12))).otherwise(shift("period_start", DAY))
     return files.withColumn("period_start", local_midnight(first_day)).withColumn("period_end", end)

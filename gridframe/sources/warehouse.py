@@ -131,7 +131,7 @@ class Table:
         self._apply(materialize(batch), match(searched, "left_semi"), match)
 
     def replace_matching(self, batch: DataFrame, *matchers: Matcher, since: datetime | None = None) -> None:
-        """Drop the stored rows that any matcher finds, and add the batch. Partitions before `since` are not searched."""
+        """Drop the stored rows that any matcher finds, and add the batch. Partitions before `since` are not read."""
         if not self.exists():
             return self._overwrite(batch)
         searched = self._read_partitions(self._partitions_between(since, _END_OF_TIME)) if since else self.read()

@@ -159,8 +159,8 @@ def _exchange_runs(folder, overlap: timedelta, cutoffs: list):
             for file in (file for file in files if cutoff is None or file["fetched_at"] < cutoff):
                 period = _named_period(file["file_name"])
                 seen.append((file["file_id"], feed, *period, since, period[1] is None or period[1] >= since))
-                if seen[-1][-1]:
-                    stored |= {row[:width]: (row[start], file["file_id"]) for row in read([file]) if row[start] >= since}
+                loaded = read([file]) if seen[-1][-1] else ()
+                stored |= {row[:width]: (row[start], file["file_id"]) for row in loaded if row[start] >= since}
         won = Counter(file_id for _, file_id in stored.values())
         found += [(*row, won[row[0]]) for row in seen]
     return found

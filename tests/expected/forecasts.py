@@ -132,7 +132,8 @@ def _covariate_sources(folder: str) -> tuple[dict, dict]:
     archive = {(*key, "load"): mean(row["load_mw"] for row in rows) for key, rows in instants("area_load").items()}
     for key, rows in instants("renewable_forecasts").items():
         for kind, names in {"solar": ["Solar"], "wind": ["Wind Onshore", "Wind Offshore"]}.items():
-            archive[*key, kind] = sum(first(r["day_ahead_mw"], r["current_mw"], 0) for r in rows if r["technology"] in names)
+            own = [row for row in rows if row["technology"] in names]
+            archive[*key, kind] = sum(first(row["day_ahead_mw"], row["current_mw"], 0) for row in own)
     fresh = {}
     for (area, dataset, ts), rows in grouped(feeds.market_api_ingest(folder), lambda r: (*r[:2], r[3])).items():
         if dataset == "load_forecast":
@@ -159,12 +160,12 @@ def price_forecast_chain(folder):
 
         tables = {name: [] for name in SCHEMAS.keys() - others.keys()}
         for area, auction, ts, price, *_ in blend:
-            sequence = "1" if auction == "main" else "2"
-            tables["area_prices"].append({"area": area, "area_type": "BZN", "ts": ts, "sequence": sequence, "price": price})
+            row = {"area": area, "area_type": "BZN", "ts": ts, "price": price}
+            tables["area_prices"].append(row | {"sequence": "1" if auction == "main" else "2"})
         for (area, ts, kind), value in values.items():
             technology = {"solar": "Solar", "wind": "Wind Onshore"}.get(kind)
-            row = {"area": area, "ts": ts, "feed": "day_ahead", "technology": technology}
-            tables["renewable_forecasts" if technology else "area_load"].append(row | {"load_mw": value, "day_ahead_mw": value})
+            row = {"area": area, "ts": ts, "feed": "day_ahead", "load_mw": value, "day_ahead_mw": value}
+            tables["renewable_forecasts" if technology else "area_load"].append(row | {"technology": technology})
         forecast = price_forecast_run(write_tables(Path(scratch, "blended"), **tables, **others))
     return [(*row, ready[row[0]]) for row in forecast]
 

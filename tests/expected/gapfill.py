@@ -199,7 +199,8 @@ def _metrics(table: str, rows: list[dict]) -> list[tuple]:
         for key, s in gridded(rows, keys, value).items():
             filled = len(one.linear(s)) if "actual" in key else sum(len(g) for g in s.gaps() if one.has_donor(s, g))
             label = "|".join(f"{name}={first(part, '<null>')}" for name, part in zip(keys, key))
-            counts = s.source_rows, len(s.times), s.rows.count(None), s.values.count(None), s.values.count(None) - filled
+            missing = s.values.count(None)
+            counts = s.source_rows, len(s.times), s.rows.count(None), missing, missing - filled
             status = "ok" if s.step else "skipped_insufficient_points"
             found.append((table, label, value, *counts, filled, s.times[0], s.times[-1], status))
     return found
@@ -217,7 +218,7 @@ def gapfill_run_totals(folder):
             lines, mark = [row for row in read_table(folder, table) if row.get("feed") == feed], None
             early = [row for row in lines if row["updated_at"] is None or row["updated_at"] <= utc("2024-11-02")]
             for run_no, rows in enumerate((current(visible, keys) for visible in (early, lines, lines)), 1):
-                changed = [row["ts"] for row in rows if mark is None or (row["updated_at"] and row["updated_at"] > mark)]
+                changed = [row["ts"] for row in rows if mark is None or (row["updated_at"] or mark) > mark]
                 start, end = (min(changed) - 28 * DAY, max(changed)) if changed else (None, None)
                 metrics = _metrics(table, [row for row in rows if changed and start <= row["ts"] <= end])
                 series, mark = {row[1]: row for row in metrics}.values(), greatest(row["updated_at"] for row in rows)

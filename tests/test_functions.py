@@ -145,7 +145,8 @@ def test_the_comparison_of_results_notices_differences(spark, expected):
 
 
 def test_every_listed_weather_code_has_a_name_of_its_own(spark):
-    listed = [0, 1, 2, 3, 45, 48, 51, 53, 55, 56, 57, 61, 63, 65, 66, 67, 71, 73, 75, 77, 80, 81, 82, 85, 86, 95, 96, 99]
+    listed = [0, 1, 2, 3, 45, 48, 51, 53, 55, 56, 57, 61, 63, 65, 66, 67]
+    listed += [71, 73, 75, 77, 80, 81, 82, 85, 86, 95, 96, 99]
     names = dict(tuples(spark.range(-1, 101).select("id", weather.weather_label(F.col("id")))))
     assert [code for code, name in names.items() if name != "Unknown"] == listed
     assert len({names[code] for code in listed} - {None, ""}) == len(listed)

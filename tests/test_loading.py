@@ -392,7 +392,8 @@ def test_the_exchange_refresh_leaves_closed_periods_unparsed(spark, deliver, war
         [_trades("t_20241005.zip", trade(*new, "2")), _trades("t_20241006.zip", trade(*old, "3"), trade(*new, "3"))],
     ]
     for files in deliveries:
-        report = exchange.exchange_refresh(spark, deliver(exchange_trades=files), warehouse, datasets=["exchange_trades"])
+        folder = deliver(exchange_trades=files)
+        report = exchange.exchange_refresh(spark, folder, warehouse, datasets=["exchange_trades"])
     since = utc("2024-10-06 22:00")
     assert_rows(report.drop("feed", "period_start", "period_end"), [(200, since, False, 0), (201, since, True, 1)])
     assert parsed_files == [[100], [201]]

@@ -161,7 +161,8 @@ def test_the_command_line_takes_no_fixed_time_for_granted(capsys):
 
 
 def test_an_hourly_price_can_count_for_its_whole_hour(spark, tmp_path):
-    rows = [(n, AS_OF + n * HOUR, "PT60M", "AA", "BZN", None, "1", None, p, None) for n, p in enumerate([-1.0, -3.0, 5.0])]
+    hourly = enumerate([-1.0, -3.0, 5.0])
+    rows = [(n, AS_OF + n * HOUR, "PT60M", "AA", "BZN", None, "1", None, price, None) for n, price in hourly]
     for whole_periods, hours in ((False, (0.75, 0.5, 0.25)), (True, (3, 2, 2))):
         summary = negative_price_summary(spark, write_tables(tmp_path, area_prices=rows), whole_periods=whole_periods)
         assert_rows(summary.select("priced_hours", "negative_hours", "longest_block_hours"), [hours])
@@ -169,7 +170,7 @@ def test_an_hourly_price_can_count_for_its_whole_hour(spark, tmp_path):
 
 def test_country_weather_can_leave_out_locations_without_a_value(spark, tmp_path):
     site = {"country_code": "AA", "weight": 1.0, "enabled": True}
-    rows = [{"location_id": name, "ts": AS_OF, "site": site, "temperature_c": c} for name, c in (("a", 8.0), ("b", None))]
+    rows = [{"location_id": str(value), "ts": AS_OF, "site": site, "temperature_c": value} for value in (8.0, None)]
     for skip_nulls, degrees in ((False, 4), (True, 8)):
         weather = country_weather(spark, write_tables(tmp_path, weather_forecasts=rows), skip_nulls=skip_nulls)
         assert_rows(weather.select("temperature_c"), [(degrees,)])
@@ -179,4 +180,5 @@ def test_uk_can_be_read_as_gb(spark, tmp_path):
     regions, rows = [("GB", 0, "Britain", "GB", None, [])], [{"ts": AS_OF, "area": "UK", "area_type": "BZN"}]
     folder = write_tables(tmp_path, area_prices=rows, area_load=[], map_regions=regions)
     for iso_codes, country in ((False, ("UK", None)), (True, ("GB", "Britain"))):
-        assert_rows(area_directory(spark, folder, iso_codes=iso_codes).select("country_code", "country_name"), [country])
+        directory = area_directory(spark, folder, iso_codes=iso_codes)
+        assert_rows(directory.select("country_code", "country_name"), [country])
