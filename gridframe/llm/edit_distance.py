@@ -4,6 +4,7 @@ from collections import defaultdict
 from os.path import commonprefix
 
 _PIECE = 2_000
+_LOOKAHEAD = 4
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -25,15 +26,26 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _by_words(left: str, right: str) -> int:
+    """The edits that keep the words both texts have in the same order, found greedily, and retype all others."""
+    others, at, kept = right.split(" "), 0, 0
+    for word in left.split(" "):
+        if word in others[at : at + _LOOKAHEAD]:
+            at, kept = others.index(word, at) + 1, kept + len(word) + 1
+    return len(left) + len(right) + 2 - 2 * kept
+
+
+def _by_pieces(left: str, right: str) -> int:
+    """The edits that turn each piece of one text into the matching piece of the other."""
+    count = len(left) // _PIECE + 1
+
+    def pieces(text: str) -> list[str]:
+        return [text[len(text) * number // count : len(text) * (number + 1) // count] for number in range(count)]
+
+    return sum(map(edit_distance, pieces(left), pieces(right)))
+
+
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the edit distance is at most `limit`.
-
-    Long texts are first compared piece by piece, which takes linear time and can only overstate the distance.
-    """
-    if abs(len(left) - len(right)) > limit:
-        return False
-    if (count := len(left) // _PIECE) > 1:
-        pieces = ([text[len(text) * k // count : len(text) * (k + 1) // count] for k in range(count)] for text in (left, right))
-        if sum(map(edit_distance, *pieces)) <= limit:
-            return True
-    return edit_distance(left, right) <= limit
+    """Whether the edit distance is at most `limit`. Two ways that take linear time, and only overstate it, go first."""
+    ways = (_by_words, edit_distance) if len(left) < _PIECE else (_by_words, _by_pieces, edit_distance)
+    return abs(len(left) - len(right)) <= limit and any(edits(left, right) <= limit for edits in ways)

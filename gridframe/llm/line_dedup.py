@@ -12,9 +12,6 @@ from gridframe.llm.tasks import attach, expand, keyed_texts
 from gridframe.llm.text import LINE_CONTENT, TextBlock, digests, owners
 from gridframe.llm.workspace import Workspace, settle
 
-# Fingerprinting makes several arrays with eight bytes for each byte of text.
-_BLOCK_BYTES = 2**17
-
 
 def repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """For each `DOCUMENT` that has any, the `removed_spans` of the lines that are not the first of their group."""
@@ -28,7 +25,7 @@ def repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
         return [ranks.take(owner), variants.take(owner), starts, ends, digests(normal), simhash.fingerprints(normal)]
 
     with Workspace(docs.sparkSession) as work:
-        units = work.keep(expand(keyed_texts(docs), fingerprint, UNITS, _BLOCK_BYTES))
+        units = work.keep(expand(keyed_texts(docs), fingerprint, UNITS))
         return settle(spans_by_document(later_units(work, units, keyed_texts(docs), simhash), "removed_spans"))
 
 

@@ -11,13 +11,16 @@ from fractions import Fraction
 import numpy as np
 
 from gridframe.llm.edit_distance import within_edits
-from gridframe.llm.text import ALPHANUMERIC, bounds_of, owners, ranges, scramble, windows
+from gridframe.llm.text import ALPHANUMERIC, bounds_of, ranges, scramble, slices_of
 
 # A block with fewer n-grams of its own would agree between unrelated lines, so all of the line's vote in it.
 LEAST_VOTERS = 4
 
 _GRAM = 4
-_SPACED = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256))
+_ASCII = bytes(range(128))
+_SPACED = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
+# Fingerprinting makes several arrays with eight bytes for each byte of text, which should stay in the cache.
+_BYTES_AT_ONCE = 2**16
 _LANES = np.uint64(0x0101010101010101)
 _LANE_CAPACITY = 255
 
@@ -25,8 +28,13 @@ _LANE_CAPACITY = 255
 def normalise(line: bytes) -> bytes:
     """The line in NFKC and folded case, with one space for each run of ASCII punctuation and white space."""
     if not line.isascii():
-        line = unicodedata.normalize("NFKC", line.decode(errors="replace")).casefold().encode()
-    return b" ".join(line.lower().translate(_SPACED).split())
+        line = unicodedata.normalize("NFKC", line.decode(errors="replace")).encode()
+        # Folding a whole line is slow, and most of its characters are ASCII or folded already.
+        others = line.translate(None, _ASCII).decode()
+        for character in set(others) if others != others.casefold() else ():
+            if character != character.casefold():
+                line = line.replace(character.encode(), character.casefold().encode())
+    return b" ".join(line.translate(_SPACED).split())
 
 
 def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -57,24 +65,29 @@ class SimHash:
 
     def fingerprints(self, lines: list[bytes]) -> list[bytes]:
         """The fingerprint of each normalised line, from its distinct runs of four bytes."""
-        if not lines:
-            return []
-        data = b"".join(b"  %b  " % line for line in lines)
-        at, bounds = windows(bounds_of([len(line) + 4 for line in lines]), _GRAM)
-        grams = np.ndarray(len(data) - _GRAM + 1, "<u4", data, strides=(1,))[at].astype(np.uint64)
-        cells = owners(bounds).view(np.uint64) * self.bands + ((scramble(grams) >> 32) * self.bands >> 32)
-        keys = np.sort(cells << 32 | grams)
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-        grams, counts = keys << 32, np.bincount((keys >> 32).view(np.int64), minlength=len(lines) * self.bands)
+        padded = [b"  %b  " % line for line in lines]
+        sizes = np.array([len(line) for line in padded])
+        parts = (self._fingerprints(b"".join(padded[some]), sizes[some]) for some in slices_of(sizes, _BYTES_AT_ONCE))
+        return [fingerprint for part in parts for fingerprint in part]
+
+    def _fingerprints(self, data: bytes, sizes: np.ndarray) -> list[bytes]:
+        grams, ends = np.ndarray(len(data), "<u4", data + bytes(_GRAM), strides=(1,)).astype(np.uint64), sizes.cumsum()
+        # Runs that reach beyond their line become repeats of its last one.
+        grams[ends[:, None] - np.arange(1, _GRAM)] = grams[ends - _GRAM, None]
+        keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) * self.bands << 32, sizes)
+        keys += (scramble(grams) >> 32) * self.bands & 0xFFFFFFFF00000000 | grams
+        keys.sort()
+        keys = keys.compress(np.append(True, keys[1:] != keys[:-1]))
+        grams, counts = keys << 32, np.bincount((keys >> 32).view(np.int64), minlength=len(sizes) * self.bands)
 
         blocks = np.zeros((len(counts), 8), np.uint8)
         blocks[counts > 0] = _majority(scramble(grams), counts[counts > 0])
         if len(thin := np.flatnonzero(counts < LEAST_VOTERS)):
             (line, block), line_bounds = np.divmod(thin, self.bands), bounds_of(counts)[:: self.bands]
-            sizes = np.diff(line_bounds)[line]
-            voters = grams[ranges(line_bounds[line], sizes)] | np.repeat(block + 1, sizes).view(np.uint64)
-            blocks[thin] = _majority(scramble(voters), sizes)
-        return [row.tobytes() for row in blocks[:, : self.band_bytes].reshape(len(lines), -1)]
+            votes = np.diff(line_bounds)[line]
+            voters = grams[ranges(line_bounds[line], votes)] | np.repeat(block + 1, votes).view(np.uint64)
+            blocks[thin] = _majority(scramble(voters), votes)
+        return blocks[:, : self.band_bytes].flatten().view(f"V{self.bands * self.band_bytes}").tolist()
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs within the Hamming distance."""

@@ -27,9 +27,12 @@ _LONG_WORD = 32
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values over all bits, one to one (the SplitMix64 finaliser)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values >> 30
+    mixed ^= values
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        mixed *= np.uint64(factor)
+        mixed ^= mixed >> shift
+    return mixed
 
 
 def digests(texts: Iterable[bytes]) -> list[bytes]:
