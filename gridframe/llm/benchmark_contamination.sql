@@ -13,7 +13,8 @@ WITH document_words AS (
     FROM benchmark
 ), item_windows AS (
     SELECT item_id, least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))])
+            AS phrase
     FROM item_words WHERE len(words) > 0
 ), document_windows AS (
     SELECT line, width, unnest(generate_series(1, len(words) - width + 1)) AS place,

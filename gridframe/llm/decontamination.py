@@ -109,7 +109,7 @@ def find_contamination(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "documents", width: int = 10) -> DataFrame:
-    """Remove contaminated `documents`, or only the hit `spans` from their texts; with `find_contamination`'s columns."""
+    """Remove contaminated `documents`, or only their hit `spans`. The result has `find_contamination`'s columns."""
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     found = find_contamination(docs, benchmark, width)

@@ -15,7 +15,7 @@ BATCH = 32
 
 
 def tune_bands(threshold: float, miss: float, max_bands: int) -> tuple[int, int]:
-    """Bands and rows: the most rows at which `max_bands` miss a pair at the threshold with probability `miss` at most."""
+    """Bands and rows: the most rows with which `max_bands` keep the chance of missing a similar pair to `miss`."""
 
     def bands(rows: int) -> int:
         return 1 if threshold == 1 else math.ceil(math.log(miss) / math.log1p(-(threshold**rows)))

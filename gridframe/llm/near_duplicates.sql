@@ -7,7 +7,8 @@ WITH RECURSIVE document_words AS (
     FROM documents
 ), sets AS (
     SELECT line, doc_id, list_distinct(
-        [array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]
+        [array_to_string(words[i:i + 2], ' ')
+            FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]
     ) AS shingles
     FROM document_words
 ), members AS (

@@ -111,7 +111,7 @@ class PieceModel:
         return _INVALID_BYTE.sub("�", text)
 
     def merge(self, word: str) -> list[str]:
-        """Cut a word by the model's definition: join the best-scored pair, the leftmost of equals, until none is left."""
+        """Cut a word by definition: join the best-scored pair, the leftmost of equals, until none is left."""
         parts, scores = list(word), self._scores
         while True:
             best, place = -np.inf, None

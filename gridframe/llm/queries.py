@@ -113,7 +113,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Per document, its log10 probability under an attention model and a unigram model. A fifth of the ids is held out."""
+    """Per document, its log10 probability under an attention and a unigram model. A fifth of the ids is held out."""
     return score_documents(read(spark, data_dir, "documents"), held_out(5), subwords(ranks_path))
 
 

@@ -55,7 +55,7 @@ class Directory:
 
 
 def _histogram(entries: DataFrame, prefixes: np.ndarray, depth: int, deeper: int) -> list[np.ndarray]:
-    """Within some buckets, per longer prefix in order: the prefix, its bytes and rows, and its lowest and highest hash."""
+    """The longer prefixes within some buckets, in order, each with its bytes, rows, and lowest and highest hash."""
     chosen = F.broadcast(entries.sparkSession.createDataFrame(pa.table({"prefix": prefixes})))
     inside = entries.join(chosen, F.shiftright("address", HASH_BITS - depth) == F.col("prefix"))
     cells = inside.groupBy(F.shiftright("address", HASH_BITS - deeper).alias("cell"))

@@ -38,7 +38,7 @@ def spans_of(block: TextBlock, words: Tokens, chosen: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(bounds_of(np.bincount(owner[opens], minlength=len(block))), flat)
 
 
-def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
     """The text without ordered, disjoint spans. Of the two separators that meet at a cut, one goes with it."""
     rest, at = bytearray(), 0
     for start, end in spans:
@@ -49,7 +49,7 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
             at += 1
         elif before.isspace() and after in (b"", b"\n"):
             del rest[-1]
-    return bytes(rest + text[at:])
+    return (rest + text[at:]).decode(errors="replace")
 
 
 def cut_spans(docs: DataFrame, column: str) -> DataFrame:
@@ -61,7 +61,7 @@ def cut_spans(docs: DataFrame, column: str) -> DataFrame:
         owner = owners(bounds_of(spans.value_lengths().fill_null(0)))
         for text, *span in zip(owner.tolist(), flat.field("start").to_pylist(), flat.field("end").to_pylist()):
             by_text[text].append(span)
-        return [[_without(text, own).decode(errors="replace") if own else None for text, own in zip(block.texts, by_text)]]
+        return [[_without(text, own) if own else None for text, own in zip(block.texts, by_text)]]
 
     affected = F.when(F.size(column) > 0, F.col("text")).alias("text")
     result = add_columns(docs, cut, f"{edited} string", [affected, column])

@@ -94,7 +94,8 @@ def add_columns(df: DataFrame, compute: Callable[..., Sequence], schema: str, in
 
     # Marked like this, the function is not evaluated a second time for a filter on its result.
     function, result = F.arrow_udf(run, schema).asNondeterministic(), unused_name()
-    return df.withColumn(result, function(F.struct(*inputs))).drop(*fields.names).select("*", f"{result}.*").drop(result)
+    computed = df.withColumn(result, function(F.struct(*inputs)))
+    return computed.drop(*fields.names).select("*", f"{result}.*").drop(result)
 
 
 def expand(df: DataFrame, compute: Callable[..., Sequence], schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -54,7 +54,8 @@ class Layout:
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://") if urlsplit(folder).scheme else os.path.abspath(folder))
+    uri = folder.replace("s3a://", "s3://") if urlsplit(folder).scheme else os.path.abspath(folder)
+    return FileSystem.from_uri(uri)
 
 
 def _range_ends(index: DataFrame, layout: Layout) -> list[str]:
@@ -68,7 +69,8 @@ def _range_ends(index: DataFrame, layout: Layout) -> list[str]:
     if not len(sample):
         return []
     reached = np.cumsum(sample["weight"].to_numpy())
-    return sample["sort_key"].take(np.unique(reached.searchsorted(np.arange(1, shards) / shards * reached[-1]))).to_pylist()
+    cuts = np.unique(reached.searchsorted(np.arange(1, shards) / shards * reached[-1]))
+    return sample["sort_key"].take(cuts).to_pylist()
 
 
 def _revisits(index: DataFrame, layout: Layout) -> DataFrame:
@@ -95,7 +97,9 @@ def _members(rows: Iterable[dict], date: str, layout: Layout) -> Iterator[bytes]
                 original = capture
 
 
-def _write_shard(folder: tuple[FileSystem, str], shard: int, members: Iterator[bytes], date: str, limit: int) -> Iterator:
+def _write_shard(
+    folder: tuple[FileSystem, str], shard: int, members: Iterator[bytes], date: str, limit: int
+) -> Iterator[tuple]:
     """Roll records into files of at most `limit` bytes, or of one record, and yield each file's manifest row."""
     (files, root), serial, member = folder, 0, next(members, None)
     files.create_dir(root)
@@ -155,7 +159,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of `RECORDS` per page. A file that is damaged, or lacks records that the manifest counts, fails the job."""
+    """One row of `RECORDS` per page. A file that is damaged, or lacks records of the manifest, fails the job."""
     (files, root), schema = _locate(folder), arrow_schema(RECORDS)
 
     def read_file(name: str, expected: int) -> Iterator[pa.RecordBatch]:

@@ -113,7 +113,7 @@ def read_pages(stream: BinaryIO) -> Iterator[Page]:
         header, _, payload = block.partition(_BLANK_LINE)
         if kind == "response" and _digest(payload) != fields["WARC-Payload-Digest"]:
             raise ValueError(f"damaged payload in WARC record {fields['WARC-Record-ID']}")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (int(fields[key]) if key in fields else None for key in ("Page-ID", "Refers-To-Page-ID"))
         yield Page(
             page_id,
             fields["WARC-Target-URI"],

@@ -16,7 +16,7 @@ from gridframe.llm.queries import PIECE_MODEL, sentencepiece_round_trip
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, frame, read_table, records
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "\t", "a", "aa", "the", "ing", "-", "=", "<s>", "<0x41>", "é", "漢", "\U000e0001"]
+FRAGMENTS = [*" ▁\n\r\ta-=é漢\U000e0001", "  ", "aa", "the", "ing", "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")

@@ -1,5 +1,7 @@
 """The corpus pipeline, and what all operators promise for empty tables and for columns with clashing names."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -84,9 +86,10 @@ def test_a_stage_passes_on_odd_rows_clashing_columns_and_no_rows(spark, folder,
 def test_an_operator_is_unmoved_by_clashing_columns_and_copes_with_no_rows(spark, folder, side_by_side, name):
     def check(name: str) -> None:
         operator, docs = OPERATORS[name], documents(spark, [*ODD_ROWS[:-2], (200, "the same row twice")])
-        plain, nothing = (operator(rows, lambda table: read(spark, folder, table)) for rows in (docs, documents(spark, [])))
+        table = partial(read, spark, folder)
+        plain, nothing = operator(docs, table), operator(documents(spark, []), table)
         assert records(nothing) == [] and nothing.dtypes == plain.dtypes
-        clashing = operator(with_clashing_columns(docs), lambda table: with_clashing_columns(read(spark, folder, table)))
+        clashing = operator(with_clashing_columns(docs), lambda other: with_clashing_columns(table(other)))
         assert len(set(clashing.columns)) == len(clashing.columns)
         rows = records(clashing)
         assert sorted(str({key: row[key] for key in plain.columns}) for row in rows) == sorted(map(str, records(plain)))

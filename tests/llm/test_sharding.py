@@ -39,7 +39,8 @@ def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark, limit):
 
 
 def test_a_new_document_splits_only_its_own_bucket(spark):
-    before, after = (set(build_directory(documents(spark, TEXTS + new), 9_000).prefixes()) for new in ([], ["x" * 8_900]))
+    corpora = (documents(spark, texts) for texts in (TEXTS, [*TEXTS, "x" * 8_900]))
+    before, after = (set(build_directory(docs, 9_000).prefixes()) for docs in corpora)
     (split,) = before - after
     assert all(prefix.startswith(split) for prefix in after - before)
 

@@ -43,7 +43,10 @@ def members(path: Path) -> list[tuple[dict, bytes]]:
 def test_files_are_sorted_rolled_by_size_and_listed(spark, tmp_path):
     manifest = write_archive(pages(spark, PAGES), str(tmp_path), WHEN, SMALL_FILES)
     files = sorted(path for path in tmp_path.iterdir() if path.is_file())
-    listed = [(f.name, len(members(f)) - 1, f.stat().st_size, hashlib.sha256(f.read_bytes()).hexdigest()) for f in files]
+    listed = [
+        (file.name, len(members(file)) - 1, file.stat().st_size, hashlib.sha256(file.read_bytes()).hexdigest())
+        for file in files
+    ]
     assert_rows(manifest, listed)
     assert len({name[:11] for name, *_ in listed}) == 4 < len(files) and max(row[2] for row in listed) <= 6_000
 
@@ -107,7 +110,10 @@ def test_no_pages_make_an_empty_archive(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "damage, complaint",
-    [(lambda plain: plain.replace(b"<p>", b"<q>"), "damaged"), (lambda plain: plain.rpartition(b"WARC/1.1")[0], "lists")],
+    [
+        (lambda plain: plain.replace(b"<p>", b"<q>"), "damaged"),
+        (lambda plain: plain.rpartition(b"WARC/1.1")[0], "manifest lists"),
+    ],
 )
 def test_a_deliberately_damaged_file_is_refused(spark, tmp_path, damage, complaint):
     write_archive(pages(spark, PAGES[:3]), str(tmp_path), WHEN, Layout(min_shards=1))
