@@ -199,10 +199,7 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _similar_nodes(work: Workspace, nodes: DataFrame, texts: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
-    members = _bucket_members(nodes, matcher)
-    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    contents = work.keep(_with_texts(nodes.join(involved, "node"), texts))
+def _components(members: DataFrame, contents: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
     components = connected_components(_pivot_links(members, contents, matcher))
 
     weight = F.greatest(F.length("text") + F.length("sketch"), F.lit(_LEAST_WEIGHT)).alias("weight")
@@ -219,10 +216,14 @@ def later_units(
     `units` is a stored table with the columns `UNITS`, and `texts` holds the documents that they are spans of.
     """
     nodes = work.keep(_distinct_units(units))
-    components = _similar_nodes(work, nodes, texts, matcher, block_bytes)
-    linked = components.union(components.select("component", "component").distinct())
-    grouped = nodes.join(linked, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    grouped = settle(grouped.select("digest", *PLACE, F.coalesce("component", "node").alias("component")))
+    members = _bucket_members(nodes, matcher)
+    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    marked = nodes.join(involved.withColumn("collides", F.lit(True)), "node", "left")
+    suspects = settle(marked.where("collides OR copies > 1"))
+    contents = work.keep(_with_texts(suspects.where("collides"), texts))
+
+    components = _components(members, contents, matcher, block_bytes)
+    grouped = settle(_labelled(suspects.select("node", "digest", *PLACE), components))
     leaders = settle(grouped.groupBy("component").agg(F.min(F.struct(*PLACE)).alias("first")))
     placed = units.join(grouped.join(leaders, "component").select("digest", "first"), "digest")
     later = placed.where(F.struct(*PLACE) != F.col("first"))

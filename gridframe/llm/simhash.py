@@ -15,6 +15,8 @@ from gridframe.llm.text import ALPHANUMERIC, bounds_of, ranges, scramble, slices
 
 # A block with fewer n-grams of its own would agree between unrelated lines, so all of the line's vote in it.
 LEAST_VOTERS = 4
+# The multiplier of the hash that gives each n-gram its block.
+BLOCK_PICKER = np.uint64(0x9E3779B97F4A7C15)
 
 _GRAM = 4
 _ASCII = bytes(range(128))
@@ -37,18 +39,17 @@ def normalise(line: bytes) -> bytes:
     return b" ".join(line.translate(_SPACED).split())
 
 
-def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For consecutive, non-empty groups of hashes, the 8 bytes whose bits are set in over half of a group.
+def _majority(hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """For consecutive, non-empty groups of hashes, `width` bytes: which low bits of each byte over half of them set.
 
     One addition counts eight bits, each in a byte of its own, over runs too short for a byte to overflow.
     """
     runs = -(-counts // _LANE_CAPACITY)
     starts = np.repeat(bounds_of(counts)[:-1], runs) + _LANE_CAPACITY * ranges(np.zeros_like(runs), runs)
-    lanes = np.stack([np.add.reduceat(hashes >> bit & _LANES, starts).view(np.uint8) for bit in range(8)], axis=1)
-    ones = lanes.reshape(-1, 64)
+    ones = np.stack([np.add.reduceat(hashes >> bit & _LANES, starts) for bit in range(width)], axis=1).view(np.uint8)
     if len(starts) > len(counts):
         ones = np.add.reduceat(ones, bounds_of(runs)[:-1], dtype=np.int32)
-    return np.packbits(ones > (counts // 2).astype(ones.dtype)[:, None], axis=1, bitorder="little")
+    return np.packbits(ones > (counts // 2).astype(ones.dtype)[:, None]).reshape(-1, width)
 
 
 class SimHash:
@@ -75,19 +76,19 @@ class SimHash:
         # Runs that reach beyond their line become repeats of its last one.
         grams[ends[:, None] - np.arange(1, _GRAM)] = grams[ends - _GRAM, None]
         keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) * self.bands << 32, sizes)
-        keys += (scramble(grams) >> 32) * self.bands & 0xFFFFFFFF00000000 | grams
+        keys += (grams * BLOCK_PICKER >> 32) * self.bands & 0xFFFFFFFF00000000 | grams
         keys.sort()
         keys = keys.compress(np.append(True, keys[1:] != keys[:-1]))
         grams, counts = keys << 32, np.bincount((keys >> 32).view(np.int64), minlength=len(sizes) * self.bands)
 
-        blocks = np.zeros((len(counts), 8), np.uint8)
-        blocks[counts > 0] = _majority(scramble(grams), counts[counts > 0])
+        blocks = np.zeros((len(counts), self.band_bytes), np.uint8)
+        blocks[counts > 0] = _majority(scramble(grams), counts[counts > 0], self.band_bytes)
         if len(thin := np.flatnonzero(counts < LEAST_VOTERS)):
             (line, block), line_bounds = np.divmod(thin, self.bands), bounds_of(counts)[:: self.bands]
             votes = np.diff(line_bounds)[line]
             voters = grams[ranges(line_bounds[line], votes)] | np.repeat(block + 1, votes).view(np.uint64)
-            blocks[thin] = _majority(scramble(voters), votes)
-        return blocks[:, : self.band_bytes].flatten().view(f"V{self.bands * self.band_bytes}").tolist()
+            blocks[thin] = _majority(scramble(voters), votes, self.band_bytes)
+        return blocks.ravel().view(f"V{self.bands * self.band_bytes}").tolist()
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs within the Hamming distance."""

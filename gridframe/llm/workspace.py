@@ -8,26 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.session import materialize, scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = Lock()
+# These hold while an intermediate result is computed, unless the session has values of its own.
+_SETTINGS = {
+    # Shuffle files go when their query ends, not when its plan happens to be collected.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose smaller side turns out to have only small partitions need not sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+_SETTINGS_LOCK = Lock()
+
+# Scratch tables are mostly hashes, on which dictionaries and hard compression are wasted.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 2**24,
+}
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the block's queries when they end, unless the session has its own rule."""
-    with _SETTING_LOCK:
-        if is_ours := spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _scratch_settings(spark: SparkSession) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        ours = [name for name in _SETTINGS if spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, _SETTINGS[name])
     try:
         yield
     finally:
-        if is_ours:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+        for name in ours:
+            spark.conf.unset(name)
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute narrow rows into a reliable checkpoint, and free the disk that their shuffles took."""
-    with _releasing_shuffles(df.sparkSession):
+    with _scratch_settings(df.sparkSession):
         return materialize(df.select("*"))
 
 
@@ -41,8 +55,8 @@ class Workspace:
         """Write a table and read it again."""
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
-        with _releasing_shuffles(self._spark):
-            df.write.option("parquet.block.size", 2**24).parquet(path, compression="zstd")
+        with _scratch_settings(self._spark):
+            df.write.options(**_SCRATCH_FORMAT).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
