@@ -19,12 +19,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from gridframe.llm.text import bounds_of, part_sums, ranges
 
-WIDTH, CLASSES, STRIDE = 16, 64, 16
+WIDTH = STRIDE = 16
+CLASSES = 4 * WIDTH
 LANE = 8 * STRIDE
 BATCH_LANES = 32
 
-# Powers of two are the faster exponential. Exponents are clipped, in place of the slower subtraction of their maximum.
-_BITS, _LIMIT = 1 / math.log(2), 30.0
+# Powers of two are the faster exponential. Sums of them within this factor of 1 have neither over- nor underflowed.
+_BITS, _SAFE = 1 / math.log(2), 2.0**50
 _SHAPES = {"query": (WIDTH, WIDTH), "distance": (2 * STRIDE,), "output": (2 * WIDTH, CLASSES), "bias": (CLASSES,)}
 _OFFSETS = bounds_of([np.prod(shape) for shape in _SHAPES.values()]).tolist()
 _DENSE_ROWS = _OFFSETS[-1] // WIDTH
@@ -65,8 +66,10 @@ def _layers(dense: np.ndarray) -> dict[str, np.ndarray]:
     return {name: dense.reshape(-1)[start:end].reshape(shape) for (name, shape), (start, end) in places}
 
 
-def _exp2(bits: np.ndarray) -> None:
-    np.exp2(np.clip(bits, -_LIMIT, _LIMIT, out=bits), out=bits)
+def _exp2(bits: np.ndarray, shift: bool) -> None:
+    if shift:
+        bits -= bits.max(axis=1, keepdims=True)
+    np.exp2(bits, out=bits)
 
 
 def _column_sums(values: np.ndarray) -> np.ndarray:
@@ -100,7 +103,7 @@ class _Batch:
         self.attention, self.odds = columns(2 * STRIDE), columns(CLASSES)
         self.first_cells = np.arange(lanes)[:, None] * CLASSES * LANE + np.arange(LANE)
         self.to_state, self.to_scores = columns(3 * WIDTH), columns(2 * STRIDE)
-        self.places = np.empty(len(classes), np.int64)
+        self.to_embedded, self.places = columns(STRIDE + LANE, WIDTH), np.empty(len(classes), np.int64)
 
     def load_weights(self) -> None:
         """Arrange the current weights for `forward`."""
@@ -110,13 +113,24 @@ class _Batch:
         self.mask = np.exp(layers["distance"]).take(_DISTANCE) * (_DISTANCE >= 0)
 
     def forward(self, lanes: Lanes) -> np.ndarray:
-        """The probability of each position's target class."""
+        """The probability of each position's target class. Logits are shifted by their maximum only if they must be."""
+        with np.errstate(all="ignore"):
+            for shift in (False, True):
+                self._forward(lanes, shift)
+                if all(1 / _SAFE < sums.min() and sums.max() < _SAFE for sums in (self.scale, self.totals)):
+                    break
+        self.wanted = self.first_cells + LANE * self.classes.take(lanes.targets)
+        return np.maximum(self.odds.take(self.wanted) / self.totals, np.finfo(self.odds.dtype).tiny)
+
+    def _forward(self, lanes: Lanes, shift: bool) -> None:
         self.embeddings.take(lanes.inputs, axis=0, out=self.embedded, mode="clip")
         self.hidden[:, :WIDTH] = self.last.mT
         np.matmul(self.projection, self.hidden[:, :WIDTH], out=self.queries)
 
         np.matmul(self.keys, _by_stride(self.queries), out=_by_stride(self.attention))
-        _exp2(self.attention)
+        if shift:
+            self.attention[:, _DISTANCE < 0] = _by_stride(self.attention)[~lanes.continues, :STRIDE] = -np.inf
+        _exp2(self.attention, shift)
         self.attention *= self.mask
         _by_stride(self.attention)[~lanes.continues, :STRIDE] = 0
         self.scale = 1 / _column_sums(self.attention)
@@ -124,10 +138,8 @@ class _Batch:
         self.context *= self.scale
 
         np.matmul(self.readout, self.hidden, out=self.odds)
-        _exp2(self.odds)
+        _exp2(self.odds, shift)
         self.totals = _column_sums(self.odds)[:, 0]
-        self.wanted = self.first_cells + LANE * self.classes.take(lanes.targets)
-        return self.odds.take(self.wanted) / self.totals
 
     def gradient(self, lanes: Lanes) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights that the lanes touch, and the gradient there of their negative log-likelihood."""
@@ -138,6 +150,11 @@ class _Batch:
         errors.ravel()[self.wanted] -= self.totals
         errors *= (lanes.real / self.totals)[:, None]
         np.matmul(self.layers["output"], errors, out=self.to_state[:, WIDTH:])
+        # Here and below, arrays that are not in use lend their memory, which keeps a step within the cache.
+        hidden, identity = to_scores.reshape(-1, LANE, 2 * WIDTH), np.eye(WIDTH, dtype=errors.dtype)
+        hidden[:, :, :WIDTH] = self.last
+        np.matmul(self.context.mT, identity, out=hidden[:, :, WIDTH:])
+        to_output, to_bias = ((errors @ part).sum(axis=0) for part in (hidden, np.ones(LANE, errors.dtype)))
 
         # The attention weights were never normalised, so their scale goes into the gradient that they multiply.
         to_context *= self.scale
@@ -145,38 +162,41 @@ class _Batch:
         to_scores -= np.einsum("lwp,lwp->lp", to_context, self.context)[:, None]
         to_scores *= self.attention
         np.matmul(self.keys.mT, _by_stride(to_scores), out=_by_stride(to_queries))
+        to_distance = np.bincount(np.abs(_DISTANCE).ravel(), to_scores.sum(axis=0).ravel())
 
-        tokens, to_tokens = self._embedding_gradient(lanes.inputs.ravel().astype(np.int64))
-        context = self.context.mT @ np.eye(WIDTH, dtype=errors.dtype)
-        parts = [
-            (to_queries @ self.last).sum(axis=0),
-            np.bincount(np.abs(_DISTANCE).ravel(), to_scores.sum(axis=0).ravel()),
-            *((errors @ part).sum(axis=0) for part in (self.last, context, np.ones(LANE, errors.dtype))),
-        ]
+        parts = ((to_queries @ self.last).sum(axis=0), to_distance, to_output, to_bias)
         dense = np.concatenate([part.T.ravel() for part in parts], dtype=errors.dtype).reshape(-1, WIDTH)
+        self._back_to_embedded(identity)
+        tokens, to_tokens = self._sums_by_token(lanes.inputs.ravel().astype(np.int64))
         return np.concatenate([np.arange(_DENSE_ROWS), _DENSE_ROWS + tokens]), np.concatenate([dense, to_tokens])
 
-    def _embedding_gradient(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct input, and its gradient as a value, a key, a query and a last token."""
-        shape, identity = (len(self.last), -1, STRIDE, WIDTH), np.eye(WIDTH, dtype=self.last.dtype)
-        to_keys = _by_stride(self.attention) @ (self.to_state[:, 2 * WIDTH :].mT @ identity).reshape(shape)
-        to_keys += _by_stride(self.to_scores) @ (self.last @ self.layers["query"]).reshape(shape)
-        to_last = self.to_state[:, : 2 * WIDTH].mT @ np.vstack([self.layers["query"].T, identity])
-        to_embedded = np.empty_like(self.embedded).reshape(shape)
-        to_embedded[:, 0] = 0
-        np.add(to_keys[:, :, STRIDE:], to_last.reshape(shape), out=to_embedded[:, 1:])
-        to_embedded[:, :-1] += to_keys[:, :, :STRIDE]
-
+    def _back_to_embedded(self, identity: np.ndarray) -> None:
+        """Fill `to_embedded` with each input's gradient as a query, a last token, a value and a key."""
+        query, lanes = self.layers["query"], len(self.last)
+        self.to_embedded[:, :STRIDE] = 0
+        np.matmul(self.to_state[:, : 2 * WIDTH].mT, np.vstack([query.T, identity]), out=self.to_embedded[:, STRIDE:])
+        rows = self.queries.reshape(lanes, LANE, WIDTH)
+        to_values, to_keys = self.odds.reshape(2, *self.keys.shape)
+        np.matmul(self.to_state[:, 2 * WIDTH :].mT, identity, out=rows)
+        np.matmul(_by_stride(self.attention), rows.reshape(lanes, -1, STRIDE, WIDTH), out=to_values)
+        np.matmul(self.last, query, out=rows)
+        np.matmul(_by_stride(self.to_scores), rows.reshape(lanes, -1, STRIDE, WIDTH), out=to_keys)
+        to_keys += to_values
+        strides = self.to_embedded.reshape(lanes, -1, STRIDE, WIDTH)
+        strides[:, :-1] += to_keys[:, :, :STRIDE]
+        strides[:, 1:] += to_keys[:, :, STRIDE:]
+
+    def _sums_by_token(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # Of equal inputs, exactly one finds its own position in the table again.
         self.places[inputs] = np.arange(len(inputs))
         tokens = inputs[self.places.take(inputs) == np.arange(len(inputs))]
         self.places[tokens] = np.arange(len(tokens))
         cells = np.arange(len(tokens) * WIDTH // 2).reshape(len(tokens), -1)
         # As complex numbers, two neighbouring weights are added in one step.
-        pairs = to_embedded.view(np.result_type(to_embedded, np.complex64))
+        pairs = self.to_embedded.view(np.result_type(self.to_embedded, np.complex64))
         sums = np.zeros(cells.size, pairs.dtype)
         np.add.at(sums, cells.take(self.places.take(inputs), axis=0).ravel(), pairs.ravel())
-        return tokens, sums.view(to_embedded.dtype).reshape(-1, WIDTH)
+        return tokens, sums.view(self.to_embedded.dtype).reshape(-1, WIDTH)
 
 
 @dataclass(frozen=True)
@@ -227,9 +247,9 @@ class AttentionModel:
         lanes, weights = Lanes.of(ids, sizes), self.weights.copy()
         order = np.random.default_rng(0).permutation(len(lanes.real))
         size = int(np.clip(len(order) // min_steps, 1, BATCH_LANES))
-        squares = np.full((len(weights), 1), size, weights.dtype)
+        squares = np.full(len(weights), size, weights.dtype)
         for batch, some in self._batches(weights, lanes.take(order), size):
             rows, gradient = batch.gradient(some)
-            squares[rows] += _column_sums((gradient * gradient).T).T / WIDTH
-            weights[rows] -= rate / np.sqrt(squares[rows]) * gradient
+            squares[rows] += np.einsum("rw,rw->r", gradient, gradient) / WIDTH
+            weights[rows] = weights.take(rows, axis=0) - rate / np.sqrt(squares[rows, None]) * gradient
         return weights

@@ -9,6 +9,7 @@ input is partitioned.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from gridframe.llm.attention import AttentionModel
 from gridframe.llm.subwords import Subwords
 from gridframe.llm.tasks import add_columns, expand, share, text_blocks
 from gridframe.llm.text import TextBlock
-from gridframe.llm.word_counts import FREQUENT_BYTES, WORD_BLOCK_BYTES, WordCounts, block_words
+from gridframe.llm.word_counts import FREQUENT_BYTES, WORD_BLOCK_BYTES, FrequentWords, WordCounts, block_words
 from gridframe.llm.workspace import Workspace, settle
 
 # Changes are added as whole multiples of this, so that their sum does not depend on their order.
@@ -36,6 +37,26 @@ class Training:
     min_steps: int = 256
 
 
+@dataclass
+class _Reader:
+    """Turns texts into subword ids and word look-ups. Each worker encodes the frequent words once, not once a block."""
+
+    subwords: Subwords
+    frequent: FrequentWords
+
+    @cached_property
+    def _frequent_ids(self) -> pa.Array:
+        return self.subwords.encode(self.frequent.words)
+
+    def read(self, block: TextBlock) -> list:
+        distinct, numbers, bounds = block_words(block)
+        places = self.frequent.places(distinct)
+        known = pa.concat_arrays([self._frequent_ids, self.subwords.encode(distinct.filter(places < 0))])
+        encoded = known.take(np.where(places < 0, len(self._frequent_ids) + np.cumsum(places < 0) - 1, places))
+        ids = self.subwords.join(encoded.take(numbers), bounds)
+        return [ids, *self.frequent.look_up(places, distinct, numbers, bounds)]
+
+
 def _unpack(texts: list[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), dtype), np.array([len(text) // dtype.itemsize for text in texts])
 
@@ -97,14 +118,10 @@ def score_documents(
     texts = docs.select("text", held_out.eqNullSafe(True).alias("held_out"), F.col("doc_id").cast("long"))
     with Workspace(spark) as work:
         counts = WordCounts(work, texts.drop("doc_id"), frequent_bytes)
-        tables = share(spark, (subwords, counts.frequent))
-
-        def encode(block: TextBlock, *carried: pa.Array) -> list:
-            (vocabulary, frequent), words = tables.value, block_words(block)
-            return [*carried, vocabulary.encode(*words), *frequent.look_up(*words)]
-
+        reader = share(spark, _Reader(subwords, counts.frequent))
         schema = f"held_out boolean, doc_id long, ids binary, {counts.LOOKED_UP}"
-        rows = work.keep(expand(texts, encode, schema, WORD_BLOCK_BYTES).withColumn("row", F.monotonically_increasing_id()))
+        encoded = expand(texts, lambda block, *rest: [*rest, *reader.value.read(block)], schema, WORD_BLOCK_BYTES)
+        rows = work.keep(encoded.withColumn("row", F.monotonically_increasing_id()))
         rare = settle(counts.rare_totals(rows, "row"))
         model = share(spark, train_model(rows.where(~F.col("held_out")).select("ids"), subwords, training))
 
@@ -113,9 +130,7 @@ def score_documents(
             return [model.value.text_log10(ids, sizes), sizes]
 
         scored = add_columns(rows, score, "score double, n_subwords long", ["ids"]).drop("ids", "rare_words")
-        joined = scored.join(rare.toDF("row", "rare_known", "rare_logs"), "row", "left").fillna(0, ["rare_known", "rare_logs"])
-        complete = {"n_known": F.expr("n_known + rare_known"), "log_counts": F.expr("log_counts + rare_logs")}
+        sums = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in ("n_known", "log_counts")}
+        whole = scored.join(rare, "row", "left").withColumns(sums)
         base = [F.lit(counts.tokens).cast("long").alias("train_tokens"), counts.score().alias("base_score")]
-        return settle(
-            joined.withColumns(complete).select("doc_id", "held_out", "n_tokens", "n_known", *base, "score", "n_subwords")
-        )
+        return settle(whole.select("doc_id", "held_out", "n_tokens", "n_known", *base, "score", "n_subwords"))

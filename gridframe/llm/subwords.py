@@ -28,13 +28,16 @@ class Subwords:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._content.splitlines())}
         return tiktoken.Encoding("subwords", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """The packed ids of each text of `block_words`: its words, each after a space, and then the end."""
-        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct)], distinct), b"\n ")[0].as_py()
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word after a space."""
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"\n ")[0].as_py()
         ids = self._encoding.encode_to_numpy(f" {lines.decode(errors='replace')}\n", disallowed_special=())
         is_break = ids == self._encoding.encode_single_token(b"\n")
         offsets = bounds_of(np.diff(np.flatnonzero(is_break), prepend=-1) - 1) * self.dtype.itemsize
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids[~is_break].astype(self.dtype))]
-        by_word = pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
-        by_text = pc.binary_join(pa.ListArray.from_arrays(bounds, by_word.take(numbers)), b"")
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def join(self, encoded: pa.Array, bounds: np.ndarray) -> pa.Array:
+        """The packed ids of each text: those of its encoded words, and then the end."""
+        by_text = pc.binary_join(pa.ListArray.from_arrays(bounds, encoded), b"")
         return pc.binary_join_element_wise(by_text, self.dtype.type(self.end_id).tobytes(), b"")

@@ -41,15 +41,18 @@ class FrequentWords:
     counts: np.ndarray
     end_count: int
 
-    def look_up(self, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> list:
-        """Per text: its tokens; over its end and frequent words, the known ones and their log counts; its other words."""
-        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy()
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the frequent ones; -1 for a rare one."""
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
+
+    def look_up(self, places: np.ndarray, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> list:
+        """The `LOOKED_UP` columns for `block_words`. The two sums cover only the end and the frequent words."""
         counts = np.append(self.counts, 0)[places]
-        logs, is_rare = np.log10(counts + SMOOTHING) * (places >= 0), (places < 0)[numbers]
+        logs, is_rare = np.log10(counts + SMOOTHING) * (places >= 0), (places < 0).take(numbers)
         return [
             np.diff(bounds) + 1,
-            part_sums((counts > 0)[numbers], bounds) + (self.end_count > 0),
-            part_sums(logs[numbers], bounds) + np.log10(self.end_count + SMOOTHING),
+            part_sums((counts > 0).take(numbers), bounds) + (self.end_count > 0),
+            part_sums(logs.take(numbers), bounds) + np.log10(self.end_count + SMOOTHING),
             pa.ListArray.from_arrays(bounds_of(part_sums(is_rare, bounds)), distinct.take(numbers[is_rare])),
         ]
 
@@ -78,11 +81,11 @@ class WordCounts:
         self.tokens, self.distinct = int(tokens.sum()) + ends, int(known.sum()) + (ends > 0)
 
     def rare_totals(self, looked_up: DataFrame, key: str) -> DataFrame:
-        """Per key, what its `rare_words` add to `n_known` and `log_counts`."""
+        """Per key, what its `rare_words` add: `rare_n_known` and `rare_log_counts`."""
         words = looked_up.select(key, F.explode("rare_words").alias("word"))
         counted = words.join(self._table.where("n > 0").select("word", "n"), "word", "left")
         logs = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
-        return counted.groupBy(key).agg(F.count("n").alias("n_known"), F.sum(logs).alias("log_counts"))
+        return counted.groupBy(key).agg(F.count("n").alias("rare_n_known"), F.sum(logs).alias("rare_log_counts"))
 
     def score(self) -> Column:
         """The log10 probability of a text from its complete `log_counts`, with one more word for all unknown ones."""

@@ -63,6 +63,16 @@ def test_windows_score_each_token_once_from_its_own_past_alone(network):
     assert network.token_log10(ids, sizes) == pytest.approx(expected)
 
 
+def test_logits_too_large_for_single_precision_change_no_score(network):
+    weights, texts = network.weights.copy(), token_texts(40, 3, 200)
+    _layers(weights)["bias"][:] += 200
+    _layers(weights)["query"][:] *= 40
+    chances = [next_token_chances(replace(network, weights=weights), texts[0][:at].tolist()) for at in range(40)]
+    scores = replace(network, weights=weights.astype(np.float32)).token_log10(*texts)
+    assert np.isfinite(scores).all()
+    assert scores[:40] == pytest.approx([math.log10(own[token]) for own, token in zip(chances, texts[0])], abs=1e-3)
+
+
 def test_the_gradient_is_that_of_finite_differences(network):
     texts, draw = token_texts(3, 150, 40), np.random.default_rng(3)
     lanes = Lanes.of(*texts)
