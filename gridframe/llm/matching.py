@@ -26,6 +26,7 @@ UNITS = "rank long, variant long, start int, end int, digest binary, sketch bina
 PLACE = [*DOCUMENT, "start"]
 
 BLOCK_BYTES = 2**20
+_FINEST_CUT = 16
 _LEAST_WEIGHT = 512
 _PREPARED_BYTES = 3 * 2**20
 _PAIRS_AT_ONCE = 2**15
@@ -134,7 +135,8 @@ def _pivot_links(members: DataFrame, contents: DataFrame, matcher: Matcher) -> D
 def _open_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """The members of buckets that span components, each with its `block` and the number of blocks that it must meet.
 
-    The largest component's blocks are numbered last, and meet only those before them.
+    The largest component's blocks are numbered last, and meet only those before them. The fewer those others are,
+    the cheaper they are to copy, and the smaller it is cut.
     """
     shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = shares.groupBy("bucket").agg(
@@ -142,7 +144,8 @@ def _open_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     )
     inside, outside = F.col("largest.weight"), F.col("total") - F.col("largest.weight")
     outer = F.ceil(outside / block_bytes)
-    inner = F.when(F.col("total") > block_bytes, F.ceil(inside / block_bytes)).otherwise(0)
+    inner_bytes = F.least(F.greatest(outside, F.lit(block_bytes // _FINEST_CUT)), F.lit(block_bytes))
+    inner = F.when(F.col("total") > inner_bytes, F.ceil(inside / inner_bytes)).otherwise(0)
     is_inner, draw = (F.col("component") == F.col("largest.component")) & (inner > 0), F.xxhash64("node")
     return members.join(settle(buckets.where(outside > 0)), "bucket").select(
         "bucket",
