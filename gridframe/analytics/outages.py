@@ -138,7 +138,8 @@ def outages_during_negative_prices(notices: DataFrame, slots: DataFrame, k: int
 
     The mean available capacity weighs each notice by the negative slots it covers.
     """
-    matched = count_points_within(notices, slots.where(is_negative()), ["area"], "series_start", "series_end", "slots")
+    negative = slots.where(is_negative())
+    matched = count_points_within(notices, negative, ["area"], "series_start", "series_end", "slots", ["instance"])
     groups = summarize(
         matched,
         ["area", "technology", F.coalesce("reason_text", "reason", F.lit("Unknown")).alias("reason")],

@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.columns import ColumnOrName, as_column
+from gridframe.functions.columns import ColumnOrName, as_column, record
 from gridframe.functions.times import DAY, MICROSECOND, floor_time, from_micros, shift
-from gridframe.operators.joins import join_on, time_spine
+from gridframe.operators.joins import Lookup, join_on, time_spine
 from gridframe.operators.ranking import latest_per_key
 from gridframe.operators.reshape import union_all
 
@@ -89,11 +89,41 @@ def resume_point(latest: ColumnOrName, overlap: timedelta, earliest: datetime) -
     return F.greatest(shift(latest, -overlap), F.lit(earliest))
 
 
+def _disjoint_segments(pieces: DataFrame) -> DataFrame:
+    """Cut each scope's day wherever the last file to cover it changes. Untimed pieces become one segment of nulls."""
+    # Cut to days, overlapping requests mostly become equal, and only the last of equals matters.
+    distinct = pieces.groupBy("scope", "_day", "_from", "_until").agg(F.max("file_id").alias("file_id"))
+    days = distinct.groupBy("scope", "_day").agg(F.collect_list(F.struct("_from", "_until", "file_id")).alias("pieces"))
+
+    def with_last_file(edge: Column) -> Column:
+        covering = F.filter("pieces", lambda piece: _covers(piece["_from"], piece["_until"], edge))
+        return record(at=edge, file_id=F.array_max(covering["file_id"]))
+
+    def is_change(edge: Column, number: Column) -> Column:
+        return ~edge["file_id"].eqNullSafe(F.get("edges", number - 1)["file_id"])
+
+    def segment(edge: Column, number: Column) -> Column:
+        return record(_from=edge["at"], _until=F.get("changes", number + 1)["at"], _replaced_by=edge["file_id"])
+
+    bounds = F.sort_array(F.array_union("pieces._from", "pieces._until"))
+    return (
+        days.withColumn("edges", F.transform(bounds, with_last_file))
+        .withColumn("changes", F.filter("edges", is_change))
+        .select("scope", "_day", F.inline(F.transform("changes", segment)))
+        .where(F.isnotnull("_replaced_by"))
+    )
+
+
+def _covers(start: Column, end: Column, time: Column) -> Column:
+    return time.isNull() | ((time >= start) & (time < end))
+
+
 class RequestWindows:
     """The time ranges that downloads asked for, each replacing what earlier downloads said about its range.
 
     Applying thousands of files one after another has the same result as one rule: a row is superseded if a
-    later file of its scope covers its time. That takes a single join.
+    later file of its scope covers its time. That takes a single join, with the disjoint `segments` that the ranges
+    leave of each other. They are a `Lookup`, so a scope's busiest day, or its untimed rows, never meet in one task.
 
     `downloads` has `file_id`, `scope` and the half-open range `start` to `end`, which is empty if a bound is
     null. With `clear_untimed`, every download also replaces its scope's rows that have no time.
@@ -105,13 +135,12 @@ class RequestWindows:
         pieces = days.withColumns({"_from": F.greatest("start", "_day"), "_until": F.least("end", shift("_day", DAY))})
         if clear_untimed:
             pieces = union_all([pieces, downloads])
-        # Cut to days, overlapping requests mostly become equal, and only the last of equals matters.
-        self._pieces = pieces.groupBy("scope", "_day", "_from", "_until").agg(F.max("file_id").alias("_replaced_by"))
+        self.segments = Lookup(_disjoint_segments(pieces), ["scope", "_day"])
 
     def match(self, rows: DataFrame, time: ColumnOrName, how: str, also: Column | bool = True) -> DataFrame:
         """The superseded rows that `also` meet a condition if `how` is "left_semi", the rest if "left_anti"."""
         time = as_column(time)
-        covered = time.isNull() | ((time >= F.col("_from")) & (time < F.col("_until")))
+        covered = _covers(F.col("_from"), F.col("_until"), time)
         superseded = covered & (F.col("_replaced_by") > F.col("file_id")) & also
         dated = rows.withColumn("_day", floor_time(time, DAY))
-        return join_on(dated, self._pieces, ["scope", "_day"], how, also=superseded).drop("_day")
+        return self.segments.join(dated, how, spread_by=["file_id"], also=superseded).drop("_day")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridframe.functions.columns import ColumnOrName, as_column, record, rows_of
+from gridframe.functions.columns import ColumnOrName, as_column, record
 from gridframe.functions.numbers import floor_div, or_zero
 from gridframe.functions.times import DAY, HOUR, SECOND, micros, period_number
 from gridframe.operators.aggregates import summarize
@@ -20,6 +20,7 @@ from gridframe.session import materialize
 
 TILE_DURATION = 16 * DAY
 TILE_SLOTS = 4096
+BOUND_SALTS = 256
 
 
 def time_tile(ts: ColumnOrName = "ts") -> Column:
@@ -198,20 +199,30 @@ def delivery_intervals(df: DataFrame, keys: Sequence[str], fallback: timedelta =
 
 
 def count_points_within(
-    intervals: DataFrame, points: DataFrame, keys: Sequence[str], start: str, end: str, name: str
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    name: str,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the number of the key's points with `start <= ts < end`, and drop intervals that hold none.
 
     The number is the difference of a running count at the two bounds, so intervals are never paired with
-    points and a long interval costs no more than a short one.
+    points and a long interval costs no more than a short one. It is worked out on the bounds alone, and the
+    intervals' other columns pass through one join. All joins are salted; `spread_by` varies among equal intervals.
     """
-    intervals = intervals.where(F.col(start) < F.col(end))
-    bounds = intervals.select(*keys, rows_of(record(ts=start, points=F.lit(0)), record(ts=end, points=F.lit(0))))
-    marks = bounds.unionByName(points.select(*keys, "ts", F.lit(1).alias("points")))
-    marks = materialize(marks.groupBy(*keys, "ts").agg(F.sum("points").alias("points")))
-    counts = with_running(marks, keys, "ts", time_tile(), before=earlier_sum("points"))
+    salt = F.pmod(F.hash(start, end, *spread_by), F.lit(BOUND_SALTS))
+    intervals, span = intervals.where(F.col(start) < F.col(end)).withColumn("_salt", salt), [*keys, start, end, "_salt"]
+    spans = materialize(intervals.select(*span).distinct())
+    bounds = spans.select(*keys, F.explode(F.array(start, end)).alias("ts"), "_salt", F.lit(0).alias("points"))
+    # With the highest salt, points sort after the bounds at their own instant.
+    marks = bounds.union(points.select(*keys, "ts", F.lit(BOUND_SALTS), F.lit(1)))
+    marks = materialize(marks.groupBy(*keys, "ts", "_salt").agg(F.sum("points").alias("points")))
+    counts = with_running(marks, keys, F.struct("ts", "_salt"), time_tile(), before=earlier_sum("points"))
     for bound in (start, end):
-        at_bound = counts.select(*keys, F.col("ts").alias(bound), F.col("before").alias(f"_before_{bound}"))
-        intervals = join_on(intervals, at_bound, [*keys, bound])
-    within = F.col(f"_before_{end}") - F.col(f"_before_{start}")
-    return intervals.withColumn(name, within).where(F.col(name) > 0).drop(f"_before_{start}", f"_before_{end}")
+        at_bound = counts.select(*keys, "_salt", F.col("ts").alias(bound), F.col("before").alias(f"_before_{bound}"))
+        spans = join_on(spans, at_bound, [*keys, bound, "_salt"])
+    counted = spans.select(*span, (F.col(f"_before_{end}") - F.col(f"_before_{start}")).alias(name))
+    return join_on(intervals, counted.where(F.col(name) > 0), span).drop("_salt")

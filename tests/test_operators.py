@@ -120,6 +120,14 @@ def test_points_are_counted_without_pairing_them(spans):
     assert_rows(sequences.count_points_within(intervals, points, ["key"], "start", "end", "points"), counts)
 
 
+def test_intervals_that_share_an_end_count_a_point_at_their_start_but_not_at_that_end(spark):
+    points = frame(spark, "key string, ts timestamp", [(None, T0 + hour * HOUR) for hour in range(6)])
+    intervals = [(None, number, T0 + number % 3 * HOUR, T0 + 4 * HOUR) for number in [0, *range(600)]]
+    rows = frame(spark, "key string, number int, start timestamp, end timestamp", intervals)
+    counted = sequences.count_points_within(rows, points, ["key"], "start", "end", "points", spread_by=["number"])
+    assert_rows(counted, [(*interval, 4 - interval[1] % 3) for interval in intervals])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, rows, how):
     facts = frame(spark, "key string, place long, value long", rows)
@@ -206,6 +214,26 @@ def test_request_windows_equal_applying_downloads_in_turn(spark, clear_untimed):
     )
 
 
+def test_overlapping_windows_leave_one_segment_per_stretch_of_a_last_file(spark):
+    nested = [(number, "a", T0 + 2 * HOUR + number * MINUTE, T0 + 8 * HOUR - number * MINUTE) for number in range(100)]
+    later = [(100, 1, 9), (101, 4, 5), (102, 20, 26)]
+    downloads = nested + [(number, "a", T0 + start * HOUR, T0 + end * HOUR) for number, start, end in later]
+    schema = "file_id long, scope string, start timestamp, end timestamp"
+    segments = merge.RequestWindows(frame(spark, schema, downloads), clear_untimed=True).segments.rows
+    expected = [(1, 4, 100), (4, 5, 101), (5, 9, 100), (20, 24, 102), (24, 26, 102)]
+    timed = [(T0 + start * HOUR, T0 + end * HOUR, number) for start, end, number in expected]
+    assert_rows(segments.drop("scope", "_day"), [*timed, (None, None, 102)])
+
+
+def test_windows_too_large_to_broadcast_replace_the_same_rows(spark):
+    downloads = frame(spark, "file_id long, scope string, start timestamp, end timestamp", [(50, None, T0, T0 + HOUR)])
+    delivered = list(product(range(100), [None], [None, T0, T0 + HOUR]))
+    with setting(spark, joins.BROADCAST_LIMIT_SETTING, "0"):
+        windows = merge.RequestWindows(downloads, clear_untimed=True)
+    kept = windows.match(frame(spark, "file_id long, scope string, ts timestamp", delivered), "ts", "left_anti")
+    assert_rows(kept, [row for row in delivered if row[0] >= 50 or row[2] == T0 + HOUR])
+
+
 @pytest.mark.parametrize("cell_degrees", [0.25, 3.0])
 def test_regions_contain_islands_but_not_lakes_or_borders(spark, cell_degrees):
     points = (
