@@ -1,17 +1,20 @@
 """Jobs that turn tables of raw deliveries into keyed warehouse tables."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridframe.analytics.assets import registered_plants
 from gridframe.analytics.system import net_generation, net_generation_by_column
 from gridframe.defaults import AS_OF
-from gridframe.operators.reshape import conform
+from gridframe.operators.aggregates import summarize
+from gridframe.operators.reshape import conform, union_all
 from gridframe.plans.assets.outages import refresh_availability
-from gridframe.session import materialize
-from gridframe.sources.tables import REVISION_ORDER, SCHEMAS, Sources
+from gridframe.session import concurrently, materialize
+from gridframe.sources.tables import REVISION_ORDER, SCHEMAS, SERIES_KEYS, Sources
 from gridframe.sources.warehouse import Warehouse
 
 NOTICE_KEY = (
@@ -47,6 +50,24 @@ def net_generation_load(spark: SparkSession, data_dir: str, warehouse: str | Non
     return net
 
 
+def market_tables_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the deliveries of the five market tables into `current/<table>`, and return each one's size and extent.
+
+    An old revision never displaces a newer one, so a run can be given any part of the deliveries, in any order.
+    A table without rows is not listed.
+    """
+    sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
+
+    def refresh(name: str) -> DataFrame:
+        table = store.table(f"current/{name}", ["ts", *SERIES_KEYS[name]], by_time="ts", period="day")
+        table.upsert(sources.deliveries(name).where(F.isnotnull("ts")), newer_by=REVISION_ORDER)
+        return table.read().select(F.lit(name).alias("table_name"), "ts", "updated_at")
+
+    stored = union_all(concurrently(spark, [partial(refresh, name) for name in SERIES_KEYS]))
+    extent = {"first_ts": F.min("ts"), "last_ts": F.max("ts"), "last_update": F.max("updated_at")}
+    return summarize(stored, ["table_name"], current_rows=F.count("*"), **extent)
+
+
 def outage_backfill(
     spark: SparkSession,
     data_dir: str,

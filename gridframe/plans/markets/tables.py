@@ -14,13 +14,20 @@ from gridframe.functions.market import SLOT
 from gridframe.functions.times import floor_time
 from gridframe.operators.joins import Lookup
 from gridframe.sources.tables import Sources, current_rows
+from gridframe.sources.warehouse import Warehouse, read_table
+
+STORED_TABLES_SETTING = "spark.gridframe.market.warehouse"
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Market:
-    """The current rows of the market tables in a folder, as of one instant."""
+    """The current rows of the market tables in a folder, as of one instant.
+
+    If `spark.gridframe.market.warehouse` names a warehouse that `market_tables_refresh` keeps, they are read from
+    there, and no revisions need resolving. Area types and neighbours are still told from the folder's deliveries.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -36,11 +43,21 @@ class Market:
         """Every delivery of one feed of a table."""
         return self.sources.deliveries(table).where(F.col("feed") == feed)
 
+    @property
+    def _warehouse(self) -> str | None:
+        return self.spark.conf.get(STORED_TABLES_SETTING, None)
+
+    def _candidates(self, table: str) -> DataFrame:
+        """Rows among which all current ones are, from a plain scan."""
+        if self._warehouse:
+            return read_table(self.spark, Warehouse(self.spark, self._warehouse).path(f"current/{table}"))
+        return self.sources.deliveries(table)
+
     def _current(self, table: str) -> DataFrame:
-        lines = self.sources.deliveries(table)
+        lines = self._candidates(table)
         for keep in self.key_filters:
             lines = keep(lines)
-        return current_rows(lines, table)
+        return lines if self._warehouse else current_rows(lines, table)
 
     def price_rows(self) -> DataFrame:
         """Prices of every auction and area type."""
@@ -102,6 +119,6 @@ class Market:
     def near_negative_prices(self) -> "Market":
         """The slots for which some area was ever sent a negative price; a list that grows with time alone."""
         slot = floor_time("ts", SLOT).alias("slot")
-        negative = prices.day_ahead(self.sources.deliveries("area_prices")).where(prices.is_negative())
+        negative = prices.day_ahead(self._candidates("area_prices")).where(prices.is_negative())
         slots = Lookup(negative.select(slot).distinct(), ["slot"])
         return self.narrowed(lambda lines: slots.join(lines.select("*", slot), "left_semi").drop("slot"))
