@@ -46,7 +46,12 @@ def _majority(hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     """
     runs = -(-counts // _LANE_CAPACITY)
     starts = np.repeat(bounds_of(counts)[:-1], runs) + _LANE_CAPACITY * ranges(np.zeros_like(runs), runs)
-    ones = np.stack([np.add.reduceat(hashes >> bit & _LANES, starts) for bit in range(width)], axis=1).view(np.uint8)
+    lanes, sums = np.empty_like(hashes), []
+    for bit in range(width):
+        np.right_shift(hashes, bit, out=lanes)
+        lanes &= _LANES
+        sums.append(np.add.reduceat(lanes, starts))
+    ones = np.stack(sums, axis=1).view(np.uint8)
     if len(starts) > len(counts):
         ones = np.add.reduceat(ones, bounds_of(runs)[:-1], dtype=np.int32)
     return np.packbits(ones > (counts // 2).astype(ones.dtype)[:, None]).reshape(-1, width)
@@ -71,16 +76,26 @@ class SimHash:
         parts = (self._fingerprints(b"".join(padded[some]), sizes[some]) for some in slices_of(sizes, _BYTES_AT_ONCE))
         return [fingerprint for part in parts for fingerprint in part]
 
-    def _fingerprints(self, data: bytes, sizes: np.ndarray) -> list[bytes]:
+    def _voters(self, data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct runs of consecutive lines, in order of line and block, and how many each block has."""
         grams, ends = np.ndarray(len(data), "<u4", data + bytes(_GRAM), strides=(1,)).astype(np.uint64), sizes.cumsum()
         # Runs that reach beyond their line become repeats of its last one.
         grams[ends[:, None] - np.arange(1, _GRAM)] = grams[ends - _GRAM, None]
-        keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) * self.bands << 32, sizes)
-        keys += (grams * BLOCK_PICKER >> 32) * self.bands & 0xFFFFFFFF00000000 | grams
+        # A key has the number of its block among those of all lines in its high half, and the run in its low one.
+        keys = grams * BLOCK_PICKER
+        keys >>= 32
+        keys *= self.bands
+        keys &= 0xFFFFFFFF00000000
+        keys |= grams
+        keys += np.repeat(np.arange(len(sizes), dtype=np.uint64) * self.bands << 32, sizes)
         keys.sort()
         keys = keys.compress(np.append(True, keys[1:] != keys[:-1]))
-        grams, counts = keys << 32, np.bincount((keys >> 32).view(np.int64), minlength=len(sizes) * self.bands)
+        counts = np.bincount((keys >> 32).view(np.int64), minlength=len(sizes) * self.bands)
+        keys <<= 32
+        return keys, counts
 
+    def _fingerprints(self, data: bytes, sizes: np.ndarray) -> list[bytes]:
+        grams, counts = self._voters(data, sizes)
         blocks = np.zeros((len(counts), self.band_bytes), np.uint8)
         blocks[counts > 0] = _majority(scramble(grams), counts[counts > 0], self.band_bytes)
         if len(thin := np.flatnonzero(counts < LEAST_VOTERS)):

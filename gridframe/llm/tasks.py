@@ -4,6 +4,7 @@ import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -75,8 +76,17 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _keep_freed_memory() -> None:
+    """Let one block's arrays reuse the memory of the last, instead of faulting in new pages from the system.
+
+    The C allocator keeps up to twice the largest piece that it has seen freed; see M_MMAP_THRESHOLD in mallopt(3).
+    """
+    np.empty(32 * BLOCK_BYTES, np.uint8)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[tuple]:
     """Cut batches whose first column is text into `(TextBlock, *other columns)` of bounded size."""
+    _keep_freed_memory()
     for batch in batches:
         sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy() + 1
         for rows in slices_of(sizes, block_bytes):
