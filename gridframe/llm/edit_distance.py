@@ -45,7 +45,25 @@ def _by_pieces(left: str, right: str) -> int:
     return sum(map(edit_distance, pieces(left), pieces(right)))
 
 
+def _unmatched(left: str, right: str) -> int:
+    """The characters of the longer text outside the longest common subsequence. Each of them takes an edit."""
+    places = defaultdict(int)
+    for at, character in enumerate(left):
+        places[character] |= 1 << at
+    free = ones = (1 << len(left)) - 1
+    for character in right:
+        matches = free & places[character]
+        free = free + matches | free ^ matches
+    return max(len(right) - len(left), 0) + (free & ones).bit_count()
+
+
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the edit distance is at most `limit`. Two ways that take linear time, and only overstate it, go first."""
-    ways = (_by_words, edit_distance) if len(left) < _PIECE else (_by_words, _by_pieces, edit_distance)
-    return abs(len(left) - len(right)) <= limit and any(edits(left, right) <= limit for edits in ways)
+    """Whether the edit distance is at most `limit`. Cheaper bounds on it go first."""
+    if abs(len(left) - len(right)) > limit:
+        return False
+    if _by_words(left, right) <= limit or len(left) >= _PIECE and _by_pieces(left, right) <= limit:
+        return True
+    ends = slice(2 * limit), slice(None, -2 * limit - 1, -1)
+    if len(left) < _PIECE and any(_unmatched(left[end], right[end]) > limit for end in ends):
+        return False
+    return edit_distance(left, right) <= limit

@@ -6,9 +6,11 @@ up connected if they are similar. That takes two steps:
 1. Each member is compared with its bucket's most central member. This is linear, and connects groups of copies.
 2. Where the other members still lie in several components, the bucket is cut into blocks of bounded size, and tasks
    compare two blocks at a time. The largest component is never compared with itself.
+
+Where bands alone would miss similar units, a second search links the components found so far.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any, Protocol
 
 import numpy as np
@@ -164,6 +166,18 @@ def _run_ends(rows: pa.RecordBatch, names: list[str]) -> np.ndarray:
     return np.repeat(ends, np.diff(ends, prepend=0))
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that never part a run of rows that agree on some columns."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        last = int(np.searchsorted(_run_ends(rows, names), len(rows)))
+        unfinished = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from unfinished
+
+
 def _tile_links(blocks: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
     """The links within tiles, which are pairs of blocks. A pair of nodes is tried in its first shared band only."""
     tile = ["bucket", "low", "high"]
@@ -183,14 +197,7 @@ def _tile_links(blocks: DataFrame, contents: DataFrame, matcher: Matcher) -> Dat
         return linker.links()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in filter(len, batches):
-            rows = pa.concat_batches([*unfinished, batch])
-            last = int(np.searchsorted(_run_ends(rows, tile), len(rows)))
-            unfinished = [rows[last:]]
-            if last:
-                yield links_in(rows[:last])
-        yield from map(links_in, unfinished)
+        yield from map(links_in, whole_runs(batches, tile))
 
     meetings = blocks.join(contents, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     tiles = meetings.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -212,11 +219,17 @@ def _components(members: DataFrame, contents: DataFrame, matcher: Matcher, block
 
 
 def later_units(
-    work: Workspace, units: DataFrame, texts: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES
+    work: Workspace,
+    units: DataFrame,
+    texts: DataFrame,
+    matcher: Matcher,
+    block_bytes: int = BLOCK_BYTES,
+    more_links: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The `PLACE` and `end` of each unit that is not the first of its group, and the `first_rank` in that group.
 
     `units` is a stored table with the columns `UNITS`, and `texts` holds the documents that they are spans of.
+    `more_links` gets every distinct unit's `node`, `text` and `component`, and gives pairs of components to unite.
     """
     nodes = work.keep(_distinct_units(units))
     members = _bucket_members(nodes, matcher)
@@ -226,6 +239,12 @@ def later_units(
     contents = work.keep(_with_texts(suspects.where("collides"), texts))
 
     components = _components(members, contents, matcher, block_bytes)
+    if more_links:
+        every = _with_texts(nodes.withColumn("sketch", F.lit(b"")), texts)
+        components = connected_components(components.union(more_links(_labelled(every, components))))
+        linked = components.select(F.explode(F.array("node", "component")).alias("node")).distinct()
+        marked = nodes.join(linked.withColumn("linked", F.lit(True)), "node", "left")
+        suspects = marked.where("linked OR copies > 1")
     grouped = settle(_labelled(suspects.select("node", "digest", *PLACE), components))
     leaders = settle(grouped.groupBy("component").agg(F.min(F.struct(*PLACE)).alias("first")))
     placed = units.join(grouped.join(leaders, "component").select("digest", "first"), "digest")

@@ -1,0 +1,282 @@
+"""Pairs of lines that are within a number of edits, found by seeds: runs of characters that both lines have.
+
+Edits cut a line into intact runs, and `k` edits leave one of about `1 / (k + 1)` of its length. A line that lists
+all its runs of that width therefore meets every similar line. Such seeds are narrow, and longer lines nearly all
+share one, so those list wider ones: the widest that the threshold and the accepted chance of a miss allow.
+
+A seed carries its place and the characters on both of its sides, which rule out chance meetings without the texts.
+"""
+
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridframe.llm.edit_distance import within_edits
+from gridframe.llm.matching import whole_runs
+from gridframe.llm.simhash import normalise
+from gridframe.llm.tasks import arrow_schema, expand, record_batch
+from gridframe.llm.text import TextBlock, bounds_of, owners, ranges, run_hashes, scramble, slices_of
+from gridframe.llm.workspace import Workspace, settle
+
+# No similar pair is missed among lines of up to so many characters.
+SHORT_LINE = 40
+# A longer line lists so many seeds at most, those with the least hashes.
+SEEDS_PER_LINE = 96
+
+_PAIRS = "left long, right long"
+_ANY_LENGTH = 2**31 - 1
+# From this length on, the chance of a miss hardly falls any further.
+_LONG_LINE = 1024
+_FLANK, _CODE_BITS = 32, 4
+_SEED = np.dtype(
+    [("seed", "<i8"), ("component", "<i8"), ("node", "<i8"), ("place", "<i4"), ("length", "<i4")]
+    + [("flanks", "<i4", 2 * _CODE_BITS)]
+)
+_CROWD = 8
+_SEEDS_PER_SHARD = 2**16
+_LEAST_PASS = 2**21
+_CHARACTERS_AT_ONCE = 2**17
+_PAIRS_AT_ONCE = 2**14
+
+
+class Tier(NamedTuple):
+    """The seeds for pairs whose longer line has `least` to `most` characters, and the other `shortest` or more."""
+
+    shortest: int
+    least: int
+    most: int
+    width: int
+
+
+def miss_chance(length: int, edits: int, width: int) -> float:
+    """The chance that edits of single characters, at random places of a line, spoil all of its listed seeds."""
+    listed = 1 if length <= SEEDS_PER_LINE else (SEEDS_PER_LINE - math.sqrt(SEEDS_PER_LINE)) / length
+    gaps = np.arange(8 * length)
+    weights = edits / length * (1 - edits / length) ** gaps
+    unseen = weights * (1 - listed) ** np.maximum(gaps - width + 1, 0)
+    missed, every = (np.fft.irfft(np.fft.rfft(gap) ** (edits + 1))[length - edits] for gap in (unseen, weights))
+    return missed / every
+
+
+def _flanks(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Short codes of the characters that lead away from each span, as one 32-bit word per bit of code and side."""
+    codes, words = scramble(characters).astype(np.uint8), np.empty((len(starts), _CODE_BITS, 2), "<u4")
+    for side, (outwards, firsts) in enumerate(((codes[::-1].copy(), len(codes) - starts), (codes, ends))):
+        whole, rest = firsts >> 3, (firsts & 7).view(np.uint64)
+        for bit in range(_CODE_BITS):
+            packed = np.packbits(outwards & 1 << bit, bitorder="little").tobytes()
+            eights = np.ndarray(len(packed), "<u8", packed + bytes(8), strides=(1,)).copy()
+            words[:, bit, side] = eights[whole] >> rest
+    return words.view("<i4").reshape(-1, 2 * _CODE_BITS)
+
+
+def _unmatched(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many characters of each flank lie outside the longest common subsequence. Each of them takes an edit."""
+    left, right = (np.ascontiguousarray(words.T).reshape(_CODE_BITS, -1) for words in (left, right))
+    free, bits = np.full(left.shape[1], -1, np.int32), np.empty_like(left)
+    for at in range(_FLANK):
+        np.left_shift(right, _FLANK - 1 - at, out=bits)
+        bits >>= _FLANK - 1
+        bits ^= left
+        unequal = np.bitwise_or.reduce(bits)
+        unequal &= free
+        free += free ^ unequal
+        free |= unequal
+    return np.bitwise_count(free.view(np.uint32)).reshape(2, -1)
+
+
+def _least_distinct(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where the `SEEDS_PER_LINE` least distinct hashes of each owner first occur."""
+    low = len(hashes).bit_length()
+    keys = (owner.view(np.uint64) << 32 | hashes >> 32) << low | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    at = (keys[np.append(True, np.diff(keys >> low) != 0)] & 2**low - 1).view(np.int64)
+    counts = np.bincount(owner[at])
+    return at[ranges(bounds_of(counts)[:-1], np.minimum(counts, SEEDS_PER_LINE))]
+
+
+def _ends_of(changes: np.ndarray) -> np.ndarray:
+    """For each row, where its run ends, given which rows differ from the next."""
+    ends = np.flatnonzero(np.append(changes, True)) + 1
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
+class Seeds:
+    """Suggests the pairs of lines whose edit similarity may reach `threshold`.
+
+    Up to `SHORT_LINE` characters, or at any length if `miss` is 0, every similar pair is found. Beyond that,
+    `miss` is the chance to lose a pair right at the threshold whose edits fall on single characters at random.
+    """
+
+    def __init__(self, threshold: float, miss: float):
+        if not 0 < threshold <= 1 or not 0 <= miss < 1:
+            raise ValueError("threshold must be in (0, 1] and miss in [0, 1)")
+        self.tolerance, self._miss = 1 - Fraction(str(threshold)), miss
+        self.certain = SHORT_LINE if miss else _ANY_LENGTH
+        # Lines too short for a single edit are similar only if they are equal.
+        self.tiers, least = [], math.ceil(1 / self.tolerance) if self.tolerance else _ANY_LENGTH
+        while least < _ANY_LENGTH:
+            most = least * 3 // 2 if least < _LONG_LINE else _ANY_LENGTH
+            most = min(most, self.certain) if least <= self.certain else most
+            shortest = least - int(self.tolerance * least)
+            self.tiers.append(Tier(shortest, least, most, self._width(least, min(most, 2 * least))))
+            least = most + 1
+
+    def _width(self, least: int, most: int) -> int:
+        # Of the lines that allow a number of edits, the shortest is left with the narrowest runs.
+        counts = range(int(self.tolerance * least), int(self.tolerance * most) + 1)
+        hardest = [(max(least, math.ceil(edits / self.tolerance)), edits) for edits in counts]
+        width = min((length + 2) // (edits + 1) for length, edits in hardest)
+        if least <= self.certain:
+            return width
+        hardest = [*hardest[:2], hardest[-1]]
+        while width < _LONG_LINE and all(miss_chance(*case, width + 1) <= self._miss for case in hardest):
+            width += 1
+        return width
+
+    def _allowed(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits that lines of some lengths allow; rounding never makes them fewer."""
+        return (lengths * float(self.tolerance) + 1e-6).astype(np.int32)
+
+    def listed(self, lines: list[str], tier: int, part: int = 0, parts: int = 1) -> Iterator[np.ndarray]:
+        """A tier's seeds in normalised lines, or one part of them by hash. Node and component number the line."""
+        shortest, least, most, width = self.tiers[tier]
+        lengths, gap = np.array([len(line) for line in lines]), "\0" * (_FLANK + 1)
+        members = np.flatnonzero((lengths >= shortest) & (lengths <= most))
+        for some in slices_of(lengths[members] + len(gap), _CHARACTERS_AT_ONCE):
+            numbers, sizes = members[some], lengths[members[some]]
+            text = gap.join(["", *(lines[number] for number in numbers.tolist()), ""])
+            characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+            # Each end of a line counts as one more character, which no edit touches.
+            firsts, counts = bounds_of(sizes + len(gap))[:-1] + _FLANK, sizes + 3 - width
+            starts, owner = ranges(firsts, counts), owners(bounds_of(counts))
+            hashes = run_hashes(characters, starts, starts + width)
+            chosen = _least_distinct(hashes, owner) if least > self.certain else np.arange(len(hashes))
+            chosen = chosen[hashes[chosen].astype(np.uint16) % parts == part]
+            starts, owner, rows = starts[chosen], owner[chosen], np.empty(len(chosen), _SEED)
+            # The low byte names the tier.
+            rows["seed"] = (hashes[chosen] << 8 | tier).view(np.int64)
+            rows["node"] = rows["component"] = numbers[owner]
+            rows["place"], rows["length"] = starts - firsts[owner], sizes[owner]
+            rows["flanks"] = _flanks(characters, starts, starts + width)
+            yield rows
+
+    def _meetings(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows that have one seed at near places. A component with many rows never meets itself."""
+        number, place, changes = np.arange(len(rows)), rows["place"], np.diff(rows["seed"]) != 0
+        bucket, run = _ends_of(changes), _ends_of(changes | (np.diff(rows["component"]) != 0))
+        crowded = np.bincount(run)[run] > _CROWD
+        group = np.where(crowded, 2 * run - 1, 2 * bucket)
+        order = np.argsort(keys := group << 32 | place, kind="stable")
+        keys, group_end = keys[order], np.bincount(group).cumsum()[group[order]]
+        # Places differ by no more than the edits that the longest possible partner allows.
+        reach = self._allowed(rows["length"][order] / float(1 - self.tolerance))
+        near_end = np.where(crowded[order], number + 1, np.searchsorted(keys, keys + reach, "right"))
+        for firsts, ends in ((number + 1, near_end), (group_end, bucket)):
+            partners = ends - firsts
+            for some in slices_of(partners, 2 * _PAIRS_AT_ONCE):
+                yield np.repeat(order[some], partners[some]), order[ranges(firsts[some], partners[some])]
+
+    def pairs_in(self, rows: np.ndarray) -> Iterator[list]:
+        """The pairs of nodes, of different components, that some listed seeds suggest for an exact comparison."""
+        rows = rows.take(np.lexsort((rows["component"], rows["seed"])))
+        seed, component, node, place, length, flanks = (rows[name].copy() for name in _SEED.names)
+        _, least, _, width = np.array(self.tiers, np.int32)[seed & 255].T
+        rest = length + 2 - width - place
+        # A pair belongs to the tier of its longer line.
+        allowed, rate = np.where(length >= least, self._allowed(length), -1), float(self.tolerance)
+        seen = np.arange(2 * _FLANK + 1)
+        usual = np.ceil(seen * rate + 2 * np.sqrt(seen * rate * (1 - rate)))
+        usual = usual[np.minimum(place, _FLANK) + np.clip(rest, 0, _FLANK)]
+        nearby = np.where(least > self.certain, usual, 2 * _FLANK)
+        for left, right in self._meetings(rows):
+            shifts = np.abs([place[left] - place[right], rest[left] - rest[right]])
+            limit = np.maximum(allowed[left], allowed[right])
+            due = np.flatnonzero((shifts[0] + shifts[1] <= limit) & (component[left] != component[right]))
+            left, right = left[due], right[due]
+            edits = _unmatched(flanks.take(left, axis=0), flanks.take(right, axis=0))
+            fits = np.maximum(edits, shifts.take(due, axis=1)).sum(axis=0) <= limit[due]
+            # Similar lines have seeds where their edits are no denser than usual.
+            fits &= edits[0] + edits[1] <= np.maximum(nearby[left], nearby[right])
+            ends = node[left[fits]], node[right[fits]]
+            if len(ends[0]):
+                yield [np.minimum(*ends), np.maximum(*ends)]
+
+
+def _passes(seeds: Seeds, lines: DataFrame) -> Iterator[tuple[list[int], int, int, int]]:
+    """Tiers, part, parts and shards of each pass. Seeds outweigh their text, so they are not shuffled at once."""
+
+    def count(tier: Tier):
+        listed = F.col("length") if tier.least <= seeds.certain else F.least("length", F.lit(SEEDS_PER_LINE))
+        return F.sum(F.when(F.col("length").between(tier.shortest, tier.most), listed))
+
+    characters, *counts = (total or 0 for total in lines.agg(F.sum("length"), *map(count, seeds.tiers)).first())
+    limit = max(2 * characters // _SEED.itemsize, _LEAST_PASS)
+    for some in slices_of(counts, limit):
+        parts = math.ceil((total := sum(counts[some])) / limit)
+        for part in range(parts):
+            yield list(range(some.start, some.stop)), part, parts, math.ceil(total / parts / _SEEDS_PER_SHARD)
+
+
+def _pairs(seeds: Seeds, lines: DataFrame, tiers: list[int], part: int, parts: int, shards: int) -> DataFrame:
+    """The pairs of nodes that one pass suggests. Seeds travel in packs, which spares Spark a row for each."""
+    fields = arrow_schema(_PAIRS)
+
+    def pack(block: TextBlock, nodes: pa.Array, components: pa.Array) -> list:
+        texts = [text.decode() for text in block.texts]
+        listed = [rows for tier in tiers for rows in seeds.listed(texts, tier, part, parts)]
+        rows = np.frombuffer(bytearray().join(listed), _SEED)
+        rows["node"], rows["component"] = nodes.to_numpy()[rows["node"]], components.to_numpy()[rows["node"]]
+        shard = (rows["seed"] >> 24) % shards
+        present, counts = np.unique(shard, return_counts=True)
+        data, bounds = rows.take(np.argsort(shard)).tobytes(), (bounds_of(counts) * _SEED.itemsize).tolist()
+        return [present, [data[start:end] for start, end in zip(bounds, bounds[1:])]]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_runs(batches, ["shard"]):
+            bounds = bounds_of(np.unique(batch["shard"], return_counts=True)[1]).tolist()
+            for start, end in zip(bounds, bounds[1:]):
+                rows = np.frombuffer(b"".join(batch["seeds"][start:end].to_pylist()), _SEED)
+                yield from (record_batch(ends, fields) for ends in seeds.pairs_in(rows))
+
+    members = lines.where(F.col("length").between(seeds.tiers[tiers[0]].shortest, seeds.tiers[tiers[-1]].most))
+    packs = expand(members.drop("length"), pack, "shard long, seeds binary")
+    return packs.repartition("shard").sortWithinPartitions("shard").mapInArrow(meet, _PAIRS).distinct()
+
+
+def seed_links(seeds: Seeds, lines: DataFrame) -> DataFrame:
+    """For lines with `text`, `node` and `component`, the pairs of components that have similar lines."""
+    fields = arrow_schema(_PAIRS)
+
+    def normalised(block: TextBlock, nodes: pa.Array, components: pa.Array) -> list:
+        texts = [normalise(text).decode() for text in block.texts]
+        return [texts, nodes, components, list(map(len, texts))]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = set()
+            for left, right, *both in zip(*(column.to_pylist() for column in batch.columns)):
+                if (left, right) not in links and within_edits(*both, int(seeds.tolerance * max(map(len, both)))):
+                    links.add((left, right))
+            if links:
+                yield record_batch(list(zip(*links)), fields)
+
+    with Workspace(lines.sparkSession) as work:
+        schema = "text string, node long, component long, length int"
+        lines = work.keep(expand(lines.select("text", "node", "component"), normalised, schema))
+        found = [work.keep(_pairs(seeds, lines, *each)) for each in _passes(seeds, lines)]
+        pairs = reduce(DataFrame.union, found, lines.selectExpr("node AS left", "node AS right").limit(0))
+        pairs = work.keep(pairs.distinct())
+        wanted = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+        ends = work.keep(lines.join(wanted, "node").select("node", "component", "text"))
+        for side in ("left", "right"):
+            pairs = pairs.join(ends.toDF(side, f"{side}_component", f"{side}_text"), side)
+        pairs = pairs.select("left_component", "right_component", "left_text", "right_text")
+        return settle(pairs.mapInArrow(verify, _PAIRS))

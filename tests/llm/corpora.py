@@ -27,6 +27,12 @@ def edited(text: str, *places: int, mark: str = "q") -> str:
     return " ".join(word + mark * (place in places) for place, word in enumerate(text.split(" ")))
 
 
+def reworded(text: str, *places: int) -> str:
+    """The text with other invented words at some places."""
+    words = text.split(" ")
+    return " ".join(prose(len(text) * 1_000 + at, 1) if at in places else word for at, word in enumerate(words))
+
+
 def documents(spark, rows, partitions: int = 3) -> DataFrame:
     """A table of `(doc_id, text)` pairs, or of texts numbered from 0."""
     pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
