@@ -1,5 +1,6 @@
 """The corpus pipeline, and what all operators promise for empty tables and for columns with clashing names."""
 
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -18,8 +19,8 @@ from gridframe.llm.queries import held_out, piece_model, read, subwords
 from gridframe.llm.sharding import write_shards
 from gridframe.llm.substring_dedup import dedup_substrings
 from gridframe.session import scratch_folder
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, edited, prose, with_clashing_columns
-from tests.support import arrow_table, records
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, edited, prose, reworded, with_clashing_columns
+from tests.support import arrow_table, assert_rows, records
 
 LEAK, FOOTER = prose(500, 12), "Subscribe to our invented newsletter today"
 CLEAN = [f"{prose(seed, 60)}\n{prose(100 + seed, 40)}" for seed in range(30)]
@@ -68,6 +69,14 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder, model)
         assert (row["n_chars"], row["n_tokens"]) == (len(row["text"]), len(row["token_ids"]))
 
 
+def test_near_copies_with_replaced_words_leave_no_fragment(spark, folder, tmp_path):
+    places = [range(4 + key % 6, 56, 18 if key % 2 else 14) for key in range(len(CLEAN))]
+    texts = [*TEXTS[:45], *(reworded(text, *some) for text, some in zip(CLEAN, places))]
+    shutil.copytree(folder, tmp_path, dirs_exist_ok=True)
+    pq.write_table(arrow_table("doc_id long, text string", list(enumerate(texts))), tmp_path / "documents.parquet")
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text"), list(enumerate(CLEAN)))
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_on_odd_rows_clashing_columns_and_no_rows(spark, folder, side_by_side, name):
     def check(name: str) -> None:
