@@ -90,18 +90,22 @@ class _Linker:
         return self._prepared[node]
 
 
-def _distinct_units(units: DataFrame) -> DataFrame:
+def _distinct_units(units: DataFrame, *carried: str) -> DataFrame:
     """One numbered node per digest, at the place of its first occurrence."""
-    first = F.min(F.struct(*PLACE, "end", "sketch")).alias("first")
+    first = F.min(F.struct(*PLACE, "end", "sketch", *carried)).alias("first")
     nodes = units.groupBy("digest").agg(first, F.count("*").alias("copies"))
     return nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
 
 
-def _bucket_members(nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    """The members of all shared buckets, each with its bucket's `size` and `pivot`, which has no row of its own."""
+def _banded(nodes: DataFrame, matcher: Matcher) -> DataFrame:
     width = matcher.band_bytes
     keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(matcher.bands)]
-    banded = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    return nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+
+
+def _bucket_members(nodes: DataFrame, matcher: Matcher) -> DataFrame:
+    """The members of all shared buckets, each with its bucket's `size` and `pivot`, which has no row of its own."""
+    banded = _banded(nodes, matcher)
     sizes = settle(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     # The original of many variants meets more of them, over all bands, than any variant does.
     reach = F.sum("size").over(Window.partitionBy("node"))
@@ -250,3 +254,39 @@ def later_units(
     placed = units.join(grouped.join(leaders, "component").select("digest", "first"), "digest")
     later = placed.where(F.struct(*PLACE) != F.col("first"))
     return later.select(*PLACE, "end", F.col("first.rank").alias("first_rank")).distinct()
+
+
+def echoing_units(work: Workspace, units: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+    """The `PLACE` and `end` of each distinct unit that is itself similar to one that ends before it starts.
+
+    Units marked `overlapping` resemble their neighbours, so groups would chain through a text that never repeats.
+    Two unmarked units are not compared. A unit tries the first of each of its buckets, and only then all others.
+    """
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for node, *both in zip(*(column.to_pylist() for column in batch.columns)):
+                if node not in found and matcher.similar(*map(matcher.prepare, both)):
+                    found.add(node)
+            yield pa.record_batch({"node": pa.array(list(found), pa.int64())})
+
+    def echoes(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        before = F.struct("other.rank", "other.variant", F.col("other.end").alias("start")) <= F.struct(*PLACE)
+        met = later.join(earlier, "bucket").where(before & F.expr("overlapping OR other.overlapping"))
+        pairs = met.select("node", F.col("other.node").alias("source")).distinct()
+        pairs = pairs.join(contents.toDF("source", "source_text"), "source").join(contents, "node")
+        return settle(pairs.select("node", "text", "source_text").mapInArrow(verify, "node long"))
+
+    nodes = work.keep(_distinct_units(units, "overlapping"))
+    banded, places = _banded(nodes, matcher).drop("band"), nodes.select(*PLACE, "end", "node", "overlapping")
+    shared = settle(banded.groupBy("bucket").count().where("count > 1").drop("count"))
+    members = work.keep(banded.join(shared, "bucket").join(places, "node"))
+    members = work.keep(members.join(members.where("overlapping").select("bucket").distinct(), "bucket"))
+    involved = nodes.withColumn("sketch", F.lit(b"")).join(members, "node", "left_semi")
+    contents = work.keep(_with_texts(involved, texts).drop("sketch"))
+
+    others = members.select("bucket", F.struct(*places.columns).alias("other"))
+    found = echoes(members, others.groupBy("bucket").agg(F.min("other").alias("other")))
+    found = found.union(echoes(members.join(found, "node", "left_anti"), others))
+    return places.join(found, "node", "left_semi").select(*PLACE, "end")

@@ -1,9 +1,10 @@
 """Removing long passages that repeat an earlier part of the corpus.
 
 Paragraphs, which end at line feeds, are matched by banded MinHash and exact Jaccard similarity, and each connected
-group keeps its first. That cannot see a passage inside a longer paragraph or across several short ones, so every
-run of `min_words` words is also treated as a paragraph of its own. Those must be equal, and one band is enough for
-them: the least hash of the run's long shingles, which most neighbouring runs share.
+group keeps its first. Neighbouring short paragraphs are sketched together, and go if they resemble earlier text.
+That cannot see a passage that starts or ends inside a paragraph, so every run of `min_words` words is also treated
+as a paragraph of its own. Those must be equal, and one band is enough for them: the least hash of the run's long
+shingles, which most neighbouring runs share.
 """
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.matching import UNITS, later_units
+from gridframe.llm.matching import UNITS, echoing_units, later_units
 from gridframe.llm.minhash import MinHash
 from gridframe.llm.spans import SPANS, cut_spans, spans_by_document, spans_of, words_in
 from gridframe.llm.tasks import DOCUMENT, add_columns, attach, expand, keyed_texts, unused_name
@@ -19,6 +20,7 @@ from gridframe.llm.text import (
     LINE_CONTENT,
     TextBlock,
     Tokens,
+    bounds_of,
     covered,
     digests,
     owners,
@@ -32,22 +34,38 @@ from gridframe.llm.workspace import Workspace, settle
 MAX_BANDS = 20
 
 
+def _passages(sizes: np.ndarray, owner: np.ndarray, min_words: int) -> np.ndarray:
+    """The first and last paragraph of every passage, given each paragraph's words and text.
+
+    A long paragraph is a passage. A short one begins one and ends one, with the fewest short neighbours it needs.
+    """
+    bounds, longs, each = bounds_of(sizes), bounds_of(sizes >= min_words), np.arange(len(sizes))
+    heads = np.append(each, np.searchsorted(bounds, bounds[1:] - min_words, "right") - 1)
+    tails = np.append(np.searchsorted(bounds, bounds[:-1] + min_words) - 1, each)
+    heads, tails = ends = np.stack([heads, tails])[:, (heads >= 0) & (tails < len(sizes))]
+    sound = (heads == tails) | (owner[heads] == owner[tails]) & (longs[heads] == longs[tails + 1])
+    return np.unique(ends[:, sound], axis=1)
+
+
 def similar_paragraphs(texts: DataFrame, minhash: MinHash, min_words: int) -> DataFrame:
-    """For each `DOCUMENT` that has any, the `removed_spans` of the paragraphs that are not the first of their group."""
+    """For each `DOCUMENT` that has any, the `removed_spans` of the paragraphs that resemble earlier ones."""
 
     def sketch(block: TextBlock, ranks: pa.Array, variants: pa.Array) -> list:
         block = block.lower()
         words, lines = block.tokens(), block.tokens(LINE_CONTENT)
         firsts, lasts = (np.searchsorted(words.starts, edges) for edges in (lines.starts, lines.ends))
-        long = np.flatnonzero(lasts - firsts >= min_words)
-        owner, starts, ends = owners(lines.bounds)[long], lines.starts[long], lines.ends[long]
-        sketches = minhash.sketches(*minhash.shingle_hashes(words.hashes(), firsts[long], (lasts - firsts)[long]))
+        worded, owner = np.flatnonzero(lasts > firsts), owners(lines.bounds)
+        heads, tails = worded[_passages((lasts - firsts)[worded], owner[worded], min_words)]
+        owner, starts, ends, firsts = owner[heads], lines.starts[heads], lines.ends[tails], firsts[heads]
+        sketches = minhash.sketches(*minhash.shingle_hashes(words.hashes(), firsts, lasts[tails] - firsts))
         content, shift = digests(block.data[start:end] for start, end in zip(starts, ends)), block.bounds[owner]
-        return [ranks.take(owner), variants.take(owner), starts - shift, ends - shift, content, sketches]
+        return [ranks.take(owner), variants.take(owner), starts - shift, ends - shift, content, sketches, heads < tails]
 
     with Workspace(texts.sparkSession) as work:
-        units = work.keep(expand(texts, sketch, UNITS))
-        return settle(spans_by_document(later_units(work, units, texts, minhash), "removed_spans"))
+        units = work.keep(expand(texts, sketch, f"{UNITS}, overlapping boolean"))
+        with Workspace(texts.sparkSession) as grouping:
+            long = settle(later_units(grouping, units.where("NOT overlapping"), texts, minhash).drop("first_rank"))
+        return settle(spans_by_document(long.union(echoing_units(work, units, texts, minhash)), "removed_spans"))
 
 
 def _sliding_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +129,9 @@ def dedup_substrings(
 
     The first occurrence, by id and then by position, stays. Paragraphs are alike at a Jaccard similarity of
     `threshold` over `width`-word shingles, and the bands are tuned to lose such a pair with probability `miss` at
-    most. Word-for-word repeats are always found. Case (A to Z) and spacing do not count. A document that loses
+    most. Shorter paragraphs are compared together with as many short neighbours as reach `min_words`.
+
+    Word-for-word repeats are always found. Case (A to Z) and spacing do not count. A document that loses
     nothing keeps its text, even null; one that loses all has an empty text.
     """
     texts, runs = keyed_texts(docs), unused_name()

@@ -1,6 +1,7 @@
 """Repeated paragraphs and passages go, exactly as a search through all of them says."""
 
 import random
+from itertools import combinations, permutations
 
 from gridframe.llm.queries import deduplicated_passages
 from gridframe.llm.substring_dedup import dedup_substrings
@@ -20,6 +21,15 @@ def words_in_repeated_runs(texts: list[str], length: int) -> list[set[int]]:
     return removed
 
 
+def joined_paragraphs(text: str, length: int) -> set[range]:
+    sizes, joined = [len(line.split()) for line in text.split("\n")], set()
+    for first, stop in combinations(range(len(sizes) + 1), 2):
+        run = sizes[first:stop]
+        if max(run) < length <= sum(run) and min(sum(run[1:]), sum(run[:-1])) < length:
+            joined.add(range(sum(sizes[:first]), sum(sizes[:stop])))
+    return joined
+
+
 def remaining_words(texts: list[str], length: int) -> list[list[str]]:
     removed, paragraphs = words_in_repeated_runs(texts, length), []
     for key, text in enumerate(texts):
@@ -31,6 +41,12 @@ def remaining_words(texts: list[str], length: int) -> list[list[str]]:
     for place, first in enumerate(first_of_group([shingles for *_, shingles in paragraphs], jaccard_at_least(80))):
         if first != place:
             removed[paragraphs[place][0]].update(paragraphs[place][1])
+    for key, text in enumerate(texts):
+        for run in joined_paragraphs(text, length):
+            paragraphs.append((key, run, shingle_set(" ".join(text.split()[run.start : run.stop]), 5)))
+    for (source, before, one), (key, run, other) in permutations(paragraphs, 2):
+        if (source, before.stop) <= (key, run.start) and jaccard_at_least(80)(one, other):
+            removed[key].update(run)
     return [[word for at, word in enumerate(text.split()) if at not in gone] for text, gone in zip(texts, removed)]
 
 
@@ -50,6 +66,23 @@ def test_similar_paragraphs_and_embedded_passages_are_cut(spark):
     assert texts[1].encode()[span["start"] : span["end"]].decode() == edited(paragraph, 45)
 
 
+def test_edited_passages_of_short_paragraphs_are_cut_and_never_match_themselves(spark):
+    def broken(text: str, *places: int) -> str:
+        return "".join(("\n" if at in places else " ") + word for at, word in enumerate(text.split()))[1:]
+
+    original, column = broken(prose(1, 96), 25, 73, 75), prose(2, 120).replace(" ", "\n")
+    texts = [
+        original,
+        broken(edited(prose(1, 96), 48), 25, 73, 75),
+        column,
+        prose(3, 70),
+        broken(edited(prose(3, 70), 35), 30),
+        broken(f"{prose(4, 60)} {edited(prose(4, 60), 30)}", 30, 60, 90),
+    ]
+    expected = [original, "", column, texts[3], "", broken(prose(4, 60), 30)]
+    assert_rows(dedup_substrings(documents(spark, texts)).select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_a_tangle_of_overlapping_excerpts_equals_the_full_search(spark):
     draw, source = random.Random(5), prose(6, 1_500).split()
 
