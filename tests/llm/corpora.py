@@ -1,6 +1,7 @@
 """Small made-up corpora."""
 
 import random
+from math import inf, nan
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu ñé ö
 # Names that the operators use for their own columns, in results or on the way there.
 CLASHING = (
     "rank variant node digest sketch start end bucket label component_id kept score n_words item_ids hit_spans "
-    "token_ids shard removed_spans features hash"
+    "token_ids shard removed_spans features hash runs leaf query_id"
 ).split()
 
 
@@ -39,6 +40,12 @@ def documents(spark, rows, partitions: int = 3) -> DataFrame:
     return frame(spark, "doc_id long, text string", pairs).repartition(partitions)
 
 
+def embeddings(spark, rows, partitions: int = 3) -> DataFrame:
+    """A table of `(vec_id, embedding)` pairs, or of vectors numbered from 0."""
+    pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
+    return frame(spark, "vec_id long, embedding array<double>", pairs).repartition(partitions)
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """The table with the `CLASHING` columns, all holding 'mine', and two columns that are awkward to handle."""
     extras = {name: F.lit("mine") for name in [*CLASHING, "a.b"]}
@@ -61,6 +68,9 @@ ODD_ROWS = [
     (107, prose(107, 120_000)),
 ]
 
+# None of these belongs among vectors of three numbers.
+UNUSABLE_VECTORS = [None, [], [1.0, None, 2.0], [1.0, nan, 2.0], [inf, 1.0, 2.0], [1.0, 2.0, -inf], [1.0, 2.0]]
+
 
 def first_of_group(items: list, linked) -> list[int]:
     """For each item, the lowest position that links connect it with. Every pair is tried."""
