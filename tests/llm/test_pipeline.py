@@ -12,6 +12,7 @@ from gridframe.llm.decontamination import decontaminate
 from gridframe.llm.line_dedup import dedup_lines
 from gridframe.llm.lm_scoring import score_documents
 from gridframe.llm.near_dedup import near_duplicate_groups
+from gridframe.llm.periodic_runs import collapse_runs
 from gridframe.llm.pieces import decode, encode
 from gridframe.llm.quality_classifier import fit_quality_model, score_quality
 from gridframe.llm.quality_rules import apply_quality_rules
@@ -44,6 +45,7 @@ OPERATORS = {
     "lines": lambda docs, table: dedup_lines(docs),
     "passages": lambda docs, table: dedup_substrings(docs, min_words=3),
     "groups": lambda docs, table: near_duplicate_groups(docs),
+    "runs": lambda docs, table: collapse_runs(docs),
     "scores": lambda docs, table: score_documents(docs, held_out(5), subwords()),
 }
 
