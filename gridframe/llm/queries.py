@@ -10,6 +10,7 @@ from gridframe.llm.decontamination import find_contamination
 from gridframe.llm.line_dedup import dedup_lines
 from gridframe.llm.lm_scoring import score_documents
 from gridframe.llm.near_dedup import near_duplicate_groups
+from gridframe.llm.neighbours import nearest_neighbours
 from gridframe.llm.piece_model import PieceModel
 from gridframe.llm.pieces import round_trip
 from gridframe.llm.quality_classifier import fit_quality_model, score_quality
@@ -27,7 +28,7 @@ UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `benchmark` and `pages`."""
+    """One of the tables `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
@@ -121,3 +122,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat or nearly repeat earlier ones, and what was cut from it."""
     cleaned = dedup_lines(read(spark, data_dir, "documents"))
     return cleaned.select("doc_id", F.size("removed_spans").cast("long").alias("n_removed"), "removed_spans", "text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+    """For each vector whose id is a multiple of `every`, the `k` others found with the largest inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
