@@ -3,18 +3,27 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gridframe.functions.columns import ColumnOrName, as_column, record
-from gridframe.functions.times import DAY, MICROSECOND, floor_time, from_micros, shift
+from gridframe.functions.columns import ColumnOrName, as_column
+from gridframe.functions.numbers import floor_div, or_zero
+from gridframe.functions.times import DAY, MICROSECOND, floor_time, from_micros, micros, shift
+from gridframe.kernels.sweep import sweep_days
 from gridframe.operators.joins import Lookup, join_on, time_spine
 from gridframe.operators.ranking import latest_per_key
 from gridframe.operators.reshape import union_all
 
 IS_NEW = "_is_new"
 
+# The sweep counts in microseconds, and takes untimed pieces to lie at a midnight some 270,000 years ago.
+_SEGMENTS = "scope string, _day long, _from long, _until long, _replaced_by long, _width long, _cell long"
+_UNTIMED = -100_000_000 * micros(DAY)
+
 
 def upsert(
     stored: DataFrame,
@@ -90,40 +99,27 @@ def resume_point(latest: ColumnOrName, overlap: timedelta, earliest: datetime) -
 
 
 def _disjoint_segments(pieces: DataFrame) -> DataFrame:
-    """Cut each scope's day wherever the last file to cover it changes. Untimed pieces become one segment of nulls."""
-    # Cut to days, overlapping requests mostly become equal, and only the last of equals matters.
-    distinct = pieces.groupBy("scope", "_day", "_from", "_until").agg(F.max("file_id").alias("file_id"))
-    days = distinct.groupBy("scope", "_day").agg(F.collect_list(F.struct("_from", "_until", "file_id")).alias("pieces"))
-
-    def with_last_file(edge: Column) -> Column:
-        covering = F.filter("pieces", lambda piece: _covers(piece["_from"], piece["_until"], edge))
-        return record(at=edge, file_id=F.array_max(covering["file_id"]))
-
-    def is_change(edge: Column, number: Column) -> Column:
-        return ~edge["file_id"].eqNullSafe(F.get("edges", number - 1)["file_id"])
-
-    def segment(edge: Column, number: Column) -> Column:
-        return record(_from=edge["at"], _until=F.get("changes", number + 1)["at"], _replaced_by=edge["file_id"])
-
-    bounds = F.sort_array(F.array_union("pieces._from", "pieces._until"))
-    return (
-        days.withColumn("edges", F.transform(bounds, with_last_file))
-        .withColumn("changes", F.filter("edges", is_change))
-        .select("scope", "_day", F.inline(F.transform("changes", segment)))
-        .where(F.isnotnull("_replaced_by"))
-    )
+    """Cut each scope's day wherever the last file to cover it changes, in one sweep over its sorted pieces.
 
-
-def _covers(start: Column, end: Column, time: Column) -> Column:
-    return time.isNull() | ((time >= start) & (time < end))
+    Untimed pieces become one segment of nulls.
+    """
+    untimed = {"_day": _UNTIMED, "_from": _UNTIMED, "_until": _UNTIMED + 1}
+    pieces = pieces.withColumns({name: F.coalesce(F.unix_micros(name), F.lit(at)) for name, at in untimed.items()})
+    # Cut to days, overlapping requests mostly become equal, and only the last of equals matters.
+    distinct = pieces.groupBy("scope", "_day", "_from", "_until").agg(F.max("file_id"))
+    ordered = distinct.repartition("scope", "_day").sortWithinPartitions("scope", "_day", "_from")
+    segments = ordered.mapInArrow(partial(sweep_days, to_arrow_schema(StructType.fromDDL(_SEGMENTS))), _SEGMENTS)
+    is_timed = F.col("_day") != _UNTIMED
+    return segments.withColumns({name: F.when(is_timed, F.timestamp_micros(name)) for name in untimed})
 
 
 class RequestWindows:
     """The time ranges that downloads asked for, each replacing what earlier downloads said about its range.
 
     Applying thousands of files one after another has the same result as one rule: a row is superseded if a
-    later file of its scope covers its time. That takes a single join, with the disjoint `segments` that the ranges
-    leave of each other. They are a `Lookup`, so a scope's busiest day, or its untimed rows, never meet in one task.
+    later file of its scope covers its time. That takes a join with the disjoint `segments` that the ranges leave of
+    each other. They are a `Lookup`, so a scope's busiest day, or its untimed rows, never meet in one task. They are
+    keyed by cells, so a row meets a few dozen of them at most, however many its day has.
 
     `downloads` has `file_id`, `scope` and the half-open range `start` to `end`, which is empty if a bound is
     null. With `clear_untimed`, every download also replaces its scope's rows that have no time.
@@ -135,12 +131,23 @@ class RequestWindows:
         pieces = days.withColumns({"_from": F.greatest("start", "_day"), "_until": F.least("end", shift("_day", DAY))})
         if clear_untimed:
             pieces = union_all([pieces, downloads])
-        self.segments = Lookup(_disjoint_segments(pieces), ["scope", "_day"])
+        keys = ["scope", "_day", "_width", "_cell"]
+        self.segments = Lookup(_disjoint_segments(pieces), keys, widths=F.collect_set("_width"))
+
+    def days(self, name: str) -> DataFrame:
+        """The start of every day in which something is replaced, and null if untimed rows are."""
+        return self.segments.rows.select(F.col("_day").alias(name))
 
     def match(self, rows: DataFrame, time: ColumnOrName, how: str, also: Column | bool = True) -> DataFrame:
         """The superseded rows that `also` meet a condition if `how` is "left_semi", the rest if "left_anti"."""
-        time = as_column(time)
-        covered = _covers(F.col("_from"), F.col("_until"), time)
+        time, day = as_column(time), floor_time(time, DAY)
+        covered = time.isNull() | ((time >= F.col("_from")) & (time < F.col("_until")))
         superseded = covered & (F.col("_replaced_by") > F.col("file_id")) & also
-        dated = rows.withColumn("_day", floor_time(time, DAY))
-        return self.segments.join(dated, how, spread_by=["file_id"], also=superseded).drop("_day")
+        time_of_day = or_zero(F.unix_micros(time) - F.unix_micros(day))
+
+        def probe(rows: DataFrame, width: int) -> DataFrame:
+            cell = {"_day": day, "_width": F.lit(width), "_cell": floor_div(time_of_day, width)}
+            return self.segments.join(rows.withColumns(cell), how, spread_by=["file_id"], also=superseded).drop(*cell)
+
+        widths = self.segments.totals["widths"] or [micros(DAY)]
+        return reduce(probe, widths, rows) if how == "left_anti" else union_all(probe(rows, width) for width in widths)

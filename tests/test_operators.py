@@ -4,12 +4,13 @@ import random
 from datetime import timedelta
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridframe.functions.numbers import floor_div
-from gridframe.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR
+from gridframe.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, SECOND
 from gridframe.operators import aggregates, joins, merge, ranking, reshape, sequences
 from gridframe.operators.spatial import assign_regions
 from gridframe.sources.tables import SCHEMAS
@@ -222,7 +223,26 @@ def test_overlapping_windows_leave_one_segment_per_stretch_of_a_last_file(spark)
     segments = merge.RequestWindows(frame(spark, schema, downloads), clear_untimed=True).segments.rows
     expected = [(1, 4, 100), (4, 5, 101), (5, 9, 100), (20, 24, 102), (24, 26, 102)]
     timed = [(T0 + start * HOUR, T0 + end * HOUR, number) for start, end, number in expected]
-    assert_rows(segments.drop("scope", "_day"), [*timed, (None, None, 102)])
+    assert_rows(segments.select("_from", "_until", "_replaced_by"), [*timed, (None, None, 102)])
+
+
+def test_twenty_thousand_windows_of_one_day_meet_a_row_a_few_at_a_time(spark):
+    chance, last_file, downloads = random.Random(4), np.full(86_400, -1), []
+    for file_id in range(20_000):
+        length = 30_000 if file_id % 5_000 == 0 else chance.choice([1, 1, 2, 5])
+        start = chance.randrange(40_000) if length < 10 else 10_000 + file_id
+        last_file[start : start + length] = file_id
+        downloads.append((file_id, "a", T0 + start * SECOND, T0 + (start + length) * SECOND))
+    schema = "file_id long, scope string, start timestamp, end timestamp"
+    windows = merge.RequestWindows(frame(spark, schema, downloads))
+    crowds = [count for *_, count in tuples(windows.segments.rows.groupBy(*windows.segments.keys).count())]
+    assert sum(crowds) > 5_000 and max(crowds) <= 34 and len(windows.segments.totals["widths"]) > 1
+
+    owners = {second: chance.randrange(20_000) for second in range(0, 86_400, 3)}
+    rows = [(owner, "a", T0 + second * SECOND, bool(last_file[second] > owner)) for second, owner in owners.items()]
+    stored = frame(spark, "file_id long, scope string, ts timestamp, is_old boolean", rows)
+    for how, is_old in {"left_semi": True, "left_anti": False}.items():
+        assert_rows(windows.match(stored, "ts", how), [row for row in rows if row[3] == is_old])
 
 
 def test_windows_too_large_to_broadcast_replace_the_same_rows(spark):
