@@ -1,5 +1,7 @@
 """Questions about paths on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,14 +22,26 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def names_in(spark: SparkSession, folder: str, limit: int | None = None) -> list[str]:
+def _visible(spark: SparkSession, statuses, depth: int) -> list[list[str]]:
+    """The last `depth` names of each listed path, unless Spark treats one as hidden. All cross from the JVM at once."""
+    listed = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    text = spark._jvm.scala.Predef.genericWrapArray(listed).mkString("\n")
+    tails = (path.split("/")[-depth:] for path in text.splitlines())
+    return [names for names in tails if not any(name.startswith(("_", ".")) for name in names)]
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder that Spark does not treat as hidden; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    entries, names = file_system.listStatusIterator(location), []
-    while len(names) != limit and entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            names.append(name)
-    return names
+    return [name for (name,) in _visible(spark, file_system.listStatus(location), 1)]
+
+
+def files_by_folder(spark: SparkSession, parent: str) -> dict[str, list[str]]:
+    """The sorted names of the visible files in each of a folder's own folders."""
+    file_system, pattern = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/*/*")
+    files = {}
+    for folder, name in sorted(_visible(spark, file_system.globStatus(pattern), 2)):
+        files.setdefault(folder, []).append(name)
+    return files

@@ -7,11 +7,16 @@ a table has one writer at a time.
 
 Spark leaves a partition alone unless it gets a row. One that lost all its rows therefore gets a single row
 with `is_placeholder` set, which `read_table` hides and other readers should filter out.
+
+A table that is partitioned by hash doubles its buckets as it grows, so that both their number and their size follow
+the square root of its bytes. With `n` buckets they are numbered `n` to `2n - 1`, which lets the folders tell `n`.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +34,12 @@ PERIOD_SETTING = "spark.gridframe.warehouse.period"
 BUCKETS_SETTING = "spark.gridframe.warehouse.buckets"
 PLACEHOLDER = "is_placeholder"
 
+FIRST_BUCKETS = 4
+# A table of n buckets doubles them once the average one holds n times this.
+BUCKET_STEP_BYTES = 2**14
+# Up to so many values of a batch are handed to the scan. More would meet nearly every file anyway.
+MAX_PUSHED_VALUES = 4096
+
 # A date's partition is its number yyyymmdd divided by this.
 _PERIOD_DIVISORS = {"year": 10_000, "month": 100, "day": 1}
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
@@ -41,8 +52,9 @@ class Table:
     """One written table, partitioned by the period of `by_time`, by a hash of `by_hash`, or not at all.
 
     Every write creates the table if it is missing, and all but `append` can be repeated with the same result. An
-    `evolving` table may gain columns from write to write. `period` and `buckets` are the table's own layout. The
-    session settings of those names override it, for all tables or, followed by a dot and its `name`, for this one.
+    `evolving` table may gain columns from write to write. Its files carry Bloom filters on the column `indexed`, by
+    default `by_hash`, so that a small batch reads only those that hold its keys. Session settings can override the
+    `period` or fix the buckets, for all tables or, followed by a dot and its `name`, for this one.
     """
 
     def __init__(
@@ -55,25 +67,26 @@ class Table:
         by_hash: str | None = None,
         evolving: bool = False,
         period: str = "month",
-        buckets: int = 4,
+        indexed: str | None = None,
         name: str = "",
     ):
         def setting(key: str, own: str) -> str:
             return spark.conf.get(f"{key}.{name}", spark.conf.get(key, own))
 
-        self.spark, self.path, self.keys = spark, path, list(keys)
-        self._by_time, self._by_hash, self._evolving = by_time, by_hash, evolving
+        self.spark, self.path, self.keys, self.name = spark, path, list(keys), name
+        self.by_time, self._by_hash, self._indexed, self._evolving = by_time, by_hash, indexed or by_hash, evolving
         period = setting(PERIOD_SETTING, period)
         if period not in _PERIOD_DIVISORS:
             raise ValueError(f"{PERIOD_SETTING} must be one of {', '.join(_PERIOD_DIVISORS)}")
         self._divisor = _PERIOD_DIVISORS[period]
-        self._buckets = int(setting(BUCKETS_SETTING, str(buckets))) if by_hash else 1
-        self._part = f"part_{period}" if by_time else f"part_of_{self._buckets}"
+        self._fixed_buckets = int(setting(BUCKETS_SETTING, "0")) if by_hash else 1
+        hashed = f"part_of_{self._fixed_buckets}" if self._fixed_buckets else "part_bucket"
+        self._part = f"part_{period}" if by_time else hashed
         self._written_schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write to the table has ever completed."""
-        return bool(paths.names_in(self.spark, self.path, limit=1))
+        return bool(paths.names_in(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The table's rows. Use or materialize the result before the next write."""
@@ -81,60 +94,119 @@ class Table:
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` to `end`, both included, without touching other partitions."""
-        return self._read_partitions(self._partitions_between(start, end)).where(self._is_between(start, end))
+        return self.read_partitions(self._partitions_between(start, end)).where(self._is_between(start, end))
+
+    def read_partitions(self, wanted: set[int]) -> DataFrame:
+        """The rows of some partitions. If none of them exists, another one lends its columns."""
+        existing = self._partitions()
+        if wanted.isdisjoint(existing):
+            return self._scan(self._folder(max(existing))).limit(0)
+        return self._scan(*map(self._folder, sorted(wanted & existing)))
+
+    def read_matching(self, wanted: DataFrame, within: set[int] | None = None) -> DataFrame:
+        """The rows that equal a row of `wanted` in its columns, read from as few files as the layout allows.
+
+        A caller that knows the partitions which can hold any passes them as `within`.
+        """
+        if within is None and self._layout_column in wanted.columns:
+            within = self.partitions_of(wanted)
+        searched = self.read() if within is None else self.read_partitions(within)
+        return join_on(self._narrowed(searched, wanted), wanted, wanted.columns, "left_semi")
+
+    def latest_time(self) -> datetime | None:
+        """The greatest instant in `by_time`, read from the last partition that has rows; None if there is none."""
+        for number in sorted(self._partitions() - {0}, reverse=True):
+            (latest,) = merge.instants(self.read_partitions({number}), F.max(self.by_time))
+            if latest is not None:
+                return latest
+        return None
+
+    def partition(self, rows: DataFrame) -> Column:
+        """The partition number of each row; 0 for a row without a time."""
+        if self._by_hash:
+            return self._bucket(self._buckets())
+        return self._period(rows, self.by_time) if self.by_time else F.lit(0)
+
+    def partitions_of(self, *frames: DataFrame) -> set[int]:
+        """The partitions that the rows of some frames fall into."""
+        return set().union(*self._partitions_by_frame(*frames))
+
+    def partitions_spanned(self, ranges: DataFrame, start: str, end: str) -> set[int]:
+        """The existing partitions that any of some time ranges, with both ends included, reaches into."""
+        reaches = ranges.groupBy(self._period(ranges, start)).agg(F.max(self._period(ranges, end))).collect()
+        return {number for number in self._partitions() if any(first <= number <= last for first, last in reaches)}
+
+    def versions(self) -> dict[int, str]:
+        """For each partition a digest of its files' names, which every write to it changes. No file is opened."""
+        folders = paths.files_by_folder(self.spark, self.path)
+        listings = {number: "/".join(folders.get(f"{self._part}={number}", ())) for number in self._partitions()}
+        return {number: hashlib.sha256(listing.encode()).hexdigest()[:32] for number, listing in listings.items()}
 
     def replace(self, rows: DataFrame, order: Sequence[Column] = ()) -> None:
         """Make `rows` the whole content of the table, with its files in `order` if one is given."""
         self._overwrite(rows, self._partitions(), order)
+        self._grow(order)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, without looking at the stored ones."""
-        if not self._partitions():
-            return self._overwrite(rows)
-        self._write(self._laid_out(rows), mode="append")
+        if self._partitions():
+            self._write(self._laid_out(rows), mode="append")
+        else:
+            self._overwrite(rows)
+        self._grow()
 
     def upsert(
-        self, batch: DataFrame, *, update: Sequence[str] | None = None, newer_by: Sequence[str] | None = None
+        self,
+        batch: DataFrame,
+        *,
+        update: Sequence[str] | None = None,
+        newer_by: Sequence[str] | None = None,
+        announce: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Merge a batch into the table on its keys; `merge.upsert` explains the options."""
+        """Merge a batch into the table on its keys; `merge.upsert` explains the options.
+
+        `announce` gets the rows that the table is about to gain, for new and for changed keys, before any is written.
+        """
         batch = latest_per_key(batch, self.keys, newer_by) if newer_by else batch
+        announced = announce or (lambda rows: None)
         if not self.exists():
-            return self._overwrite(batch)
+            announced(batch)
+            return self.append(batch)
         batch, merged = materialize(batch), partial(merge.upsert, keys=self.keys, update=update, newer_by=newer_by)
-        if not self._layout_column:
+        if not self._layout_column and not announce:
             return self._overwrite(merged(self.read(), batch))
 
         # A key can be stored in another partition than its new row only if the key does not decide the partition.
-        keys = batch.select(*self.keys)
-        holders = batch if self._layout_column in self.keys else join_on(self.read(), keys, self.keys, "left_semi")
-        held = self._partitions_of(holders) & self._partitions()
-        if not held:
+        held = self.partitions_of(batch) & self._partitions() if self._layout_column in self.keys else None
+        if held == set():
+            announced(batch)
             return self.append(batch)
-        rivals = join_on(self._read_partitions(held), keys, self.keys, "left_semi")
+        rivals = self.read_matching(batch.select(*self.keys), held)
+        rivals = rivals if held else materialize(rivals)
         changes = materialize(merge.differences(rivals, merged(rivals, batch)))
         old, new = (changes.where(F.col(merge.IS_NEW) == is_new).drop(merge.IS_NEW) for is_new in (False, True))
+        announced(new)
         self._apply(new, old, lambda stored, how: join_on(stored, old.select(*self.keys), self.keys, how))
 
-    def replace_groups(self, batch: DataFrame, groups: DataFrame) -> None:
-        """Drop the stored rows that equal a row of `groups` in its columns, and add the batch.
-
-        If those columns decide the partition, no other partition is read.
-        """
+    def replace_groups(self, batch: DataFrame, groups: DataFrame, within: set[int] | None = None) -> None:
+        """Drop the stored rows that `read_matching` finds for `groups`, and add the batch."""
         if not self.exists():
-            return self._overwrite(batch)
-
-        def match(stored: DataFrame, how: str) -> DataFrame:
-            return join_on(stored, groups.distinct(), groups.columns, how)
+            return self.append(batch)
+        groups = groups.distinct()
+        dropped = self.read_matching(groups, within)
+        self._apply(materialize(batch), dropped, lambda stored, how: join_on(stored, groups, groups.columns, how))
 
-        is_narrow = self._layout_column in groups.columns
-        searched = self._read_partitions(self._partitions_of(groups)) if is_narrow else self.read()
-        self._apply(materialize(batch), match(searched, "left_semi"), match)
+    def replace_matching(
+        self, batch: DataFrame, *matchers: Matcher, since: datetime | None = None, within: set[int] | None = None
+    ) -> None:
+        """Drop the stored rows that any matcher finds, and add the batch.
 
-    def replace_matching(self, batch: DataFrame, *matchers: Matcher, since: datetime | None = None) -> None:
-        """Drop the stored rows that any matcher finds, and add the batch. Partitions before `since` are not read."""
+        Partitions before `since`, or other than those `within`, are not read.
+        """
         if not self.exists():
-            return self._overwrite(batch)
-        searched = self._read_partitions(self._partitions_between(since, _END_OF_TIME)) if since else self.read()
+            return self.append(batch)
+        numbers = self._partitions_between(since, _END_OF_TIME) if since else self._partitions()
+        searched = self.read_partitions(numbers if within is None else numbers & within)
         self._apply(materialize(batch), union_all(match(searched, "left_semi") for match in matchers), *matchers)
 
     def replace_range(self, batch: DataFrame, start: datetime, end: datetime) -> None:
@@ -143,53 +215,76 @@ class Table:
         if not self.exists():
             return self._overwrite(batch.where(in_range))
         touched = self._partitions_between(start, end)
-        self._overwrite(union_all([self._read_partitions(touched).where(~in_range), batch.where(in_range)]), touched)
+        self._overwrite(union_all([self.read_partitions(touched).where(~in_range), batch.where(in_range)]), touched)
 
     def delete_where(self, condition: Column) -> None:
         """Drop the stored rows, if there are any, for which a condition is true."""
         if self.exists():
-            touched = self._partitions_of(self.read().where(condition))
-            self._overwrite(self._read_partitions(touched).where(~condition.eqNullSafe(True)), touched)
+            touched = self.partitions_of(self.read().where(condition))
+            self._overwrite(self.read_partitions(touched).where(~condition.eqNullSafe(True)), touched)
 
     @property
     def _layout_column(self) -> str | None:
-        return self._by_time or self._by_hash
+        return self.by_time or self._by_hash
 
     def _apply(self, added: DataFrame, dropped: DataFrame, *matchers: Matcher) -> None:
         """Rewrite the partitions of the `dropped` rows, which the matchers find, and append to all others."""
         rewritten, grown = self._partitions_by_frame(dropped, added)
-        is_rewritten = self._partition(added).isin(*rewritten)
+        is_rewritten = self.partition(added).isin(*rewritten)
         if rewritten:
-            kept = self._read_partitions(rewritten)
+            kept = self.read_partitions(rewritten)
             for match in matchers:
                 kept = match(kept, "left_anti")
             self._overwrite(union_all([kept, added.where(is_rewritten)]), rewritten)
         if grown - rewritten:
-            self.append(added.where(~is_rewritten))
+            self._write(self._laid_out(added.where(~is_rewritten)), mode="append")
+        self._grow()
+
+    def _grow(self, order: Sequence[Column] = ()) -> None:
+        """Move all rows into as many buckets as the measured size calls for. The same write empties the old ones.
+
+        That happens whenever the table has grown fourfold, so over its life a row is moved little more than once.
+        """
+        if self._fixed_buckets:
+            return
+        size, buckets = paths.size_in_bytes(self.spark, self.path), self._buckets()
+        wanted = 1 << isqrt(size // BUCKET_STEP_BYTES).bit_length()
+        if wanted > buckets:
+            rows = self.read()
+            moved = self._laid_out(rows, order, self._bucket(wanted))
+            self._write(moved.unionByName(self._placeholders(rows, sorted(self._partitions()))))
 
     def _is_between(self, start: datetime, end: datetime) -> Column:
-        return F.col(self._by_time).between(start, end)
+        return F.col(self.by_time).between(start, end)
 
-    def _partition(self, rows: DataFrame) -> Column:
-        """The partition number of each row; 0 for a row without a time."""
-        if self._by_hash:
-            return F.pmod(F.xxhash64(self._by_hash), F.lit(self._buckets)).cast("int")
-        if not self._by_time:
-            return F.lit(0)
-        is_date = isinstance(rows.schema[self._by_time].dataType, DateType)
-        day = F.col(self._by_time) if is_date else utc_date(self._by_time)
+    def _buckets(self) -> int:
+        return self._fixed_buckets or 1 << max({FIRST_BUCKETS, *self._partitions()}).bit_length() - 1
+
+    def _bucket(self, buckets: int) -> Column:
+        return (F.pmod(F.xxhash64(self._by_hash), F.lit(buckets)) + (0 if self._fixed_buckets else buckets)).cast("int")
+
+    def _period(self, rows: DataFrame, time: str) -> Column:
+        day = F.col(time) if isinstance(rows.schema[time].dataType, DateType) else utc_date(time)
         number = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
         return F.coalesce((number / self._divisor).cast("int"), F.lit(0))
 
+    def _narrowed(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """At least the stored rows that share an indexed value with `wanted`, by a filter that reaches the scan."""
+        if self._indexed not in wanted.columns:
+            return stored
+        values = [value for (value,) in wanted.select(self._indexed).distinct().take(MAX_PUSHED_VALUES + 1)]
+        if len(values) > MAX_PUSHED_VALUES:
+            return stored
+        listed = stored.where(F.col(self._indexed).isin([value for value in values if value is not None]))
+        # Bloom filters say nothing about nulls, so one condition for both would switch them off.
+        return listed.union(stored.where(F.isnull(self._indexed))) if None in values else listed
+
     def _partitions_by_frame(self, *frames: DataFrame) -> list[set[int]]:
         """The partitions that the rows of each frame fall into, from one Spark job."""
-        placed = (rows.select(F.lit(n), self._partition(rows)).toDF("n", "number") for n, rows in enumerate(frames))
+        placed = (rows.select(F.lit(n), self.partition(rows)).toDF("n", "number") for n, rows in enumerate(frames))
         found = union_all(placed).distinct().collect()
         return [{row.number for row in found if row.n == n} for n in range(len(frames))]
 
-    def _partitions_of(self, rows: DataFrame) -> set[int]:
-        return self._partitions_by_frame(rows)[0]
-
     def _partitions(self) -> set[int]:
         """The partitions that exist."""
         names = paths.names_in(self.spark, self.path)
@@ -211,16 +306,10 @@ class Table:
             reader = reader.schema(self._written_schema)
         return reader.parquet(*folders).where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER, self._part)
 
-    def _read_partitions(self, wanted: set[int]) -> DataFrame:
-        """The rows of some partitions. If none of them exists, another one lends its columns."""
-        existing = self._partitions()
-        if wanted.isdisjoint(existing):
-            return self._scan(self._folder(max(existing))).limit(0)
-        return self._scan(*map(self._folder, sorted(wanted & existing)))
-
-    def _laid_out(self, rows: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
-        """Rows with their partition, arranged as they are to lie in the files."""
-        rows = rows.withColumns({PLACEHOLDER: F.lit(False), self._part: self._partition(rows)})
+    def _laid_out(self, rows: DataFrame, order: Sequence[Column] = (), number: Column | None = None) -> DataFrame:
+        """Rows with their partition, or another `number`, arranged as they are to lie in the files."""
+        number = self.partition(rows) if number is None else number
+        rows = rows.withColumns({PLACEHOLDER: F.lit(False), self._part: number})
         if order:
             return rows.orderBy(self._part, *order)
         if self._layout_column:
@@ -230,23 +319,35 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, partitions: set[int] = frozenset(), order: Sequence[Column] = ()) -> None:
         """Replace the partitions that `rows` fall into, and empty the rest of `partitions`."""
-        old_files = {
-            number: f"{self._folder(number)}/{name}"
-            for number in partitions & self._partitions()
-            for name in paths.names_in(self.spark, self._folder(number), limit=1)
-        }
-        laid_out = self._laid_out(rows, order)
+        before, laid_out = self.versions() if partitions else {}, self._laid_out(rows, order)
         self._write(laid_out)
         self._written_schema = laid_out.schema
 
-        emptied = [number for number, file in old_files.items() if paths.exists(self.spark, file)]
+        untouched = before.items() & self.versions().items() if before else ()
+        emptied = [number for number, _ in untouched if number in partitions]
         if emptied or not self.exists():
-            blanks = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema}
-            numbers = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(emptied or [0])).alias(self._part))
-            self._write(numbers.withColumns({**blanks, PLACEHOLDER: F.lit(True)}))
+            self._write(self._placeholders(rows, emptied or [0]))
+
+    def _placeholders(self, rows: DataFrame, partitions: list[int]) -> DataFrame:
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in rows.schema}
+        numbers = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(partitions)).alias(self._part))
+        return numbers.withColumns({**blanks, PLACEHOLDER: F.lit(True)})
 
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self._part).parquet(self.path)
+        options = _bloom_filter(self._indexed) if self._indexed else {}
+        writer = rows.write.mode(mode).options(partitionOverwriteMode="dynamic", **options)
+        writer.partitionBy(self._part).parquet(self.path)
+
+
+def _bloom_filter(column: str) -> dict[str, object]:
+    """Parquet options for filters that are sized by their values, and err for one in 100,000 others."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.00001,
+        f"parquet.bloom.filter.candidates.number#{column}": 13,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 2**23,
+    }
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
