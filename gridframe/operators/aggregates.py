@@ -69,6 +69,12 @@ def coverage_summary(df: DataFrame, keys: Sequence[str], time: str = "ts", updat
     )
 
 
+def merge_coverage(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `coverage_summary` of a table from those of its parts."""
+    extremes = {"first_ts": F.min("first_ts"), "last_ts": F.max("last_ts"), "last_update": F.max("last_update")}
+    return summarize(parts, keys, row_count=F.sum("row_count"), **extremes)
+
+
 def age_hours(ts: ColumnOrName, as_of: datetime) -> Column:
     """The fractional hours from an instant to `as_of`."""
     return (F.unix_micros(F.lit(as_of)) - F.unix_micros(ts)) / micros(HOUR)

@@ -131,14 +131,23 @@ def infer_resolution(df: DataFrame, keys: Sequence[str], time: str = "ts") -> Da
     The step is the exact median distance between neighbouring distinct times, rounded half-even to whole
     seconds and at least 1; null with fewer than two times. Only a histogram of distances leaves each tile.
     """
+    return merge_histograms(step_histograms(df, keys, time_tile(time), time), keys)
+
+
+def step_histograms(df: DataFrame, keys: Sequence[str], tile: Column, time: str = "ts") -> DataFrame:
+    """Per key, tile and distance from the row before, the rows and their extent. `tile` must never fall in time."""
     elapsed = F.col("_micros")
     in_tile = Window.partitionBy("_tile", *keys).orderBy(elapsed)
-    histogram = (
-        df.select(*keys, time_tile(time).alias("_tile"), F.unix_micros(time).alias("_micros"))
+    return (
+        df.select(*keys, tile.alias("_tile"), F.unix_micros(time).alias("_micros"))
         .withColumn("_distance", elapsed - F.lag(elapsed).over(in_tile))
         .groupBy("_tile", *keys, "_distance")
         .agg(F.count("*").alias("_rows"), F.min(elapsed).alias("_first"), F.max(elapsed).alias("_last"))
     )
+
+
+def merge_histograms(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What `infer_resolution` gives, from the `step_histograms` of all tiles."""
     # Only the first row of a tile still lacks its distance, which reaches back into an earlier tile.
     earlier_tiles = Window.partitionBy(*keys).orderBy("_tile").rangeBetween(Window.unboundedPreceding, -1)
     distance = F.coalesce("_distance", F.col("_first") - F.max("_last").over(earlier_tiles))
