@@ -59,11 +59,8 @@ class Grid:
             rows = latest_per_key(rows, ["ts", *spec.keys], spec.revised_by)
         numeric = {name: nan_to_null(F.col(name).try_cast("double")) for name in spec.values}
         rows = materialize(rows.withColumns(numeric))
-        step = F.col("step_seconds") if settings.step is None else F.lit(settings.step // SECOND).cast("long")
-        extents = infer_resolution(rows, spec.keys)
-        extents = extents.withColumn("step_seconds", F.when(F.col("source_rows") >= settings.min_rows, step))
-        numbered = extents.withColumn("_series", F.monotonically_increasing_id())
-        return cls(spec, rows, measured_extents(numbered, spec.keys), settings.tile_slots)
+        extents = gridded_extents(infer_resolution(rows, spec.keys), settings)
+        return cls(spec, rows, measured_extents(extents, spec.keys), settings.tile_slots)
 
     def with_rows(self, rows: DataFrame) -> "Grid":
         """The same grids over other rows of the same series."""
@@ -126,6 +123,13 @@ class Grid:
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, needed)
 
 
+def gridded_extents(inferred: DataFrame, settings: FillSettings) -> DataFrame:
+    """Number the series of `infer_resolution`, and give each the step that the settings allow it."""
+    step = F.col("step_seconds") if settings.step is None else F.lit(settings.step // SECOND).cast("long")
+    allowed = F.when(F.col("source_rows") >= settings.min_rows, step)
+    return inferred.withColumns({"step_seconds": allowed, "_series": F.monotonically_increasing_id()})
+
+
 def measured_extents(extents: DataFrame, keys: Sequence[str]) -> Lookup:
     """Extents as a grid needs them: with their total `slots` and their `finest_step` in seconds."""
     steps = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")

@@ -1,4 +1,8 @@
-"""Refilling only what a delivery affects, with the same result as filling everything anew."""
+"""Refilling only what a delivery affects, with the same result as filling everything anew.
+
+A series' step is a median over its whole history. It is merged from histograms that are kept per partition of the
+source table, so a delivery has only its own partitions read, and a step that it changes is still noticed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,63 +10,65 @@ from pyspark.sql import functions as F
 from gridframe.functions.numbers import floor_div
 from gridframe.functions.times import SECOND, micros, shift
 from gridframe.gapfill.filling import fill_grid
-from gridframe.gapfill.grid import Grid, measured_extents
+from gridframe.gapfill.grid import Grid, gridded_extents, measured_extents
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
 from gridframe.operators.aggregates import summarize
-from gridframe.operators.joins import Lookup, join_on
-from gridframe.sources.warehouse import Table
+from gridframe.operators.joins import join_on
+from gridframe.operators.sequences import merge_histograms, step_histograms, time_tile
+from gridframe.session import materialize
+from gridframe.sources.summaries import PARTITION, per_partition
+from gridframe.sources.warehouse import Table, Warehouse
 
 
 def refresh_linear_fill(
-    filled: Table, rows: DataFrame, delivered: DataFrame, spec: SeriesSpec, settings: FillSettings
+    store: Warehouse, source: Table, filled: Table, delivered: DataFrame, spec: SeriesSpec, settings: FillSettings
 ) -> None:
-    """Bring a table of linear fills in line with `rows`, which have just taken in the `delivered` ones.
+    """Bring a table of linear fills in line with its `source`, which has just taken in the `delivered` rows.
 
     A series whose grid stays in place changes only within one gap length of the delivered times, and where it has
-    grown. One whose start or step has changed is rewritten whole. Other series are not touched.
+    grown. One whose start or step has changed is rewritten whole. Other series are not touched. The grids that the
+    fills lie on are kept in `grids/<name>`, and are written last, so a stopped refresh can simply be repeated.
     """
     if settings.method != "linear" or spec.attributes:
         raise ValueError("only linear fills without carried attributes stay this close to a change")
-    if not filled.exists():
-        return filled.replace(fill_grid(Grid.infer(rows, spec, settings), settings))
 
-    changes = Lookup(summarize(delivered, spec.keys, _first_change=F.min("ts"), _last_change=F.max("ts")), spec.keys)
-    grid = Grid.infer(changes.join(rows, "left_semi"), spec, settings)
-    reach = max(settings.max_gap, 0) + 1
-    ranges = measured_extents(_affected_ranges(grid, changes, filled.read(), reach, settings.min_rows), spec.keys)
+    def histograms(rows: DataFrame) -> DataFrame:
+        return step_histograms(rows, [PARTITION, *spec.keys], F.col(PARTITION) + time_tile())
+
+    merged = merge_histograms(per_partition(store, f"{source.name}_steps", source, histograms), spec.keys)
+    extents, grids = materialize(gridded_extents(merged, settings)), store.table(f"grids/{filled.name}")
+    before, reach = grids.read() if grids.exists() else extents.limit(0), max(settings.max_gap, 0) + 1
+    ranges = measured_extents(_affected_ranges(extents, before, delivered, spec, reach), spec.keys)
 
     # The affected range is filled as a grid of its own, wide enough to hold every gap that reaches into it.
     margin = reach * F.col("step_seconds")
-    narrowed = {
-        "first_ts": F.greatest("first_ts", shift("_from", SECOND, -margin)),
-        "last_ts": F.least("last_ts", shift("_until", SECOND, margin)),
-    }
-    refilled = fill_grid(Grid(spec, grid.rows, ranges.with_columns(narrowed), grid.tile_slots), settings)
+    first, last = shift("_from", SECOND, -margin), shift("_until", SECOND, margin)
+    narrowed = ranges.with_columns({"first_ts": F.greatest("first_ts", first), "last_ts": F.least("last_ts", last)})
+    rows = source.read_partitions(source.partitions_spanned(narrowed.rows, "first_ts", "last_ts"))
+    refilled = fill_grid(Grid(spec, rows.select(*spec.columns), narrowed, settings.tile_slots), settings)
 
     def affected(stored: DataFrame, how: str) -> DataFrame:
         return ranges.join(stored, how, also=F.col("ts").between(F.col("_from"), F.col("_until")))
 
-    filled.replace_matching(affected(refilled, "left_semi"), affected)
+    touched = filled.partitions_spanned(ranges.rows, "_from", "_until")
+    filled.replace_matching(affected(refilled, "left_semi"), affected, within=touched)
+    grids.replace(extents.drop("_series"))
 
 
-def _affected_ranges(grid: Grid, changes: Lookup, stored: DataFrame, reach: int, min_rows: int) -> DataFrame:
+def _affected_ranges(
+    extents: DataFrame, before: DataFrame, delivered: DataFrame, spec: SeriesSpec, reach: int
+) -> DataFrame:
     """The new extent of each changed series, and the range `_from` to `_until` in which its fill can differ."""
-    keys = grid.spec.keys
-    old = summarize(
-        changes.join(stored, "left_semi"), keys, _old_first=F.min("ts"), _old_last=F.max("ts"), _old_slots=F.count("*")
-    )
-    extents = join_on(changes.join(grid.extents.rows, spread_by=["source_rows"]), old, keys, "left")
+    changes = summarize(delivered, spec.keys, _first_change=F.min("ts"), _last_change=F.max("ts"))
+    old = before.select(*spec.keys, F.struct("first_ts", "last_ts", "step_seconds").alias("_old"))
 
     step = F.col("step_seconds")
-    same_start = F.col("_old_first") == F.col("first_ts")
-    same_step = F.col("_old_last") == shift("first_ts", SECOND, step * (F.col("_old_slots") - 1))
-    stays = same_start & same_step & (F.col("_old_slots") >= min_rows)
-
-    earliest = F.unix_micros(F.least("_first_change", "_old_last")) - F.unix_micros("first_ts")
+    stays = (F.col("_old.first_ts") == F.col("first_ts")) & (F.col("_old.step_seconds") == step)
+    earliest = F.unix_micros(F.least("_first_change", "_old.last_ts")) - F.unix_micros("first_ts")
     first_slot = floor_div(earliest, step * micros(SECOND)) - reach
     near_from, near_until = shift("first_ts", SECOND, step * first_slot), shift("_last_change", SECOND, step * reach)
-    return extents.select(
-        *grid.extents.rows.columns,
-        F.when(stays, near_from).otherwise(F.least("first_ts", "_old_first")).alias("_from"),
-        F.when(stays, near_until).otherwise(F.greatest("last_ts", "_old_last")).alias("_until"),
+    return join_on(join_on(extents, changes, spec.keys), old, spec.keys, "left").select(
+        *extents.columns,
+        F.when(stays, near_from).otherwise(F.least("first_ts", "_old.first_ts")).alias("_from"),
+        F.when(stays, near_until).otherwise(F.greatest("last_ts", "_old.last_ts")).alias("_until"),
     )

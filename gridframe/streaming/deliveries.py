@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridframe.functions.times import DAY, period_number
 from gridframe.operators.reshape import without_nan
 from gridframe.sources import paths
 from gridframe.sources.tables import SCHEMAS, Sources
@@ -39,38 +40,73 @@ def stream_deliveries(
     pattern = sources.path(f"{{{table}}}")
     rows = without_nan(_file_stream(sources.spark, SCHEMAS[table], pattern))
     rows = rows if feed is None else rows.where(F.col("feed") == feed)
-    return rows if lots == 1 else relay(rows, store, feed or table, lots)
+    time = next(name for name in ("ts", "updated_at", "fetched_at") if name in rows.columns)
+    return rows if lots == 1 else relay(rows, store, feed or table, lots, time)
+
+
+def _lot(rows: DataFrame, time: str, lots: int) -> Column:
+    """Each row's lot: whole UTC days in their order, in about equal shares. Rows without a time are dealt by hash."""
+    day, shares = period_number(time, DAY), [number / lots for number in range(1, lots)]
+    bounds = rows.agg(F.percentile(day, shares)).first()[0] if shares else None
+    passed = sum(((day > bound).cast("int") for bound in bounds or ()), F.lit(0))
+    return F.when(day.isNull(), F.pmod(F.hash(rows.columns[0]), F.lit(lots))).otherwise(passed)
 
 
 def relay(
-    stream: DataFrame, store: Warehouse, name: str, lots: int, inspect: Callable[[DataFrame], None] | None = None
+    stream: DataFrame,
+    store: Warehouse,
+    name: str,
+    lots: int,
+    time: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """Write what has arrived on a stream to `inbox/<name>`, dealt into `lots`, and stream it on from there lot by lot.
+    """Write what has arrived on a stream to `inbox/<name>` in `lots` that follow `time`, and stream it on lot by lot.
 
-    `inspect` gets to see each written batch, so that costly rows can serve two purposes and be computed once.
+    A batch then touches only the partitions of its own days. `prepare` can first turn each arriving batch into rows
+    of another `schema`, with all means that a stream lacks.
     """
     spark, inbox = store.spark, store.path(f"inbox/{name}")
 
     def deal(batch: DataFrame, number: int) -> None:
-        folder = f"{inbox}/{number}"
-        if not paths.exists(spark, f"{folder}/_SUCCESS"):
-            dealt = batch.withColumn("lot", F.pmod(F.hash(batch.columns[0]), F.lit(lots)))
-            dealt.write.mode("append").partitionBy("lot").parquet(folder)
-        if inspect:
-            inspect(spark.read.schema(batch.schema).option("recursiveFileLookup", True).parquet(folder))
-
-    writer = stream.writeStream.option("checkpointLocation", store.path(f"checkpoints/inbox_{name}"))
-    catch_up([writer.foreachBatch(deal).trigger(availableNow=True).start()])
+        rows = prepare(batch)
+        dealt = rows.withColumns({"_lot": _lot(rows, time, lots), "_day": period_number(time, DAY)})
+        # A file stream takes the oldest files first, so lots are written one after another.
+        for lot in range(lots):
+            if not paths.exists(spark, f"{inbox}/{number}/{lot}/_SUCCESS"):
+                own = dealt.where(F.col("_lot") == lot).hint("rebalance", "_day").drop("_lot", "_day")
+                own.write.mode("append").parquet(f"{inbox}/{number}/{lot}")
+
+    catch_up([start_numbered(stream, store, f"inbox_{name}", deal)])
     backlog = paths.size_in_bytes(spark, inbox) if paths.exists(spark, inbox) else 0
-    return _file_stream(spark, stream.schema, f"{inbox}/*", ceil(backlog / lots))
+    return _file_stream(spark, schema or stream.schema, f"{inbox}/*", ceil(backlog / lots))
+
+
+def start_numbered(
+    stream: DataFrame, store: Warehouse, name: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+) -> StreamingQuery:
+    """Like `start`, and `apply` also gets each batch's number, which stays the same if a stop has it repeated."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.path(f"checkpoints/{name}"))
+    return writer.foreachBatch(apply).trigger(availableNow=True).start()
 
 
 def start(
     stream: DataFrame, store: Warehouse, name: str, apply: Callable[[DataFrame], None], mode: str = "append"
 ) -> StreamingQuery:
     """Start handing the batches that have arrived to `apply`, with progress kept under `checkpoints/<name>`."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", store.path(f"checkpoints/{name}"))
-    return writer.foreachBatch(lambda batch, _: apply(batch)).trigger(availableNow=True).start()
+    return start_numbered(stream, store, name, lambda batch, _: apply(batch), mode)
+
+
+def emit_changes(store: Warehouse, name: str, number: int, rows: DataFrame) -> None:
+    """Add the rows that a batch changes to the Parquet folder `changes/<name>`, partitioned by `batch_id`.
+
+    A batch's folder appears whole or not at all, and is never written twice. So call this before the table changes: a
+    repeat after a stop would find fewer changes, or none.
+    """
+    folder = store.path(f"changes/{name}")
+    if not paths.exists(store.spark, f"{folder}/batch_id={number}"):
+        writer = rows.withColumn("batch_id", F.lit(number)).write.partitionBy("batch_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
 def catch_up(queries: Iterable[StreamingQuery]) -> None:

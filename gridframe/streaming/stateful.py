@@ -1,7 +1,6 @@
 """A stream that aggregates in Spark's state store, bounded by a watermark, and writes changed windows to a table."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from gridframe.operators.aggregates import summarize
 from gridframe.operators.merge import instants, is_after
 from gridframe.plans.ingest.exchange import CORRECTION_PERIOD
 from gridframe.plans.ingest.steps import report_problems
+from gridframe.session import materialize
 from gridframe.sources.landed import accepted
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
@@ -19,6 +19,8 @@ from gridframe.streaming.deliveries import LOTS, catch_up, relay, start, stream_
 
 # A line that equals an earlier one in all of these was sent twice.
 TRADE_LINE = (*TRADE_KEY, "area", "delivery_start", "price", "volume")
+_TRADE_LINE_SCHEMA = """
+    trade_id string, side string, order_id string, area string, delivery_start timestamp, price double, volume double"""
 
 
 def trade_windows(trades: DataFrame, step: timedelta, lateness: timedelta) -> DataFrame:
@@ -55,12 +57,16 @@ def stream_trade_windows(
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("trade_windows", ["area", "window_start"], by_time="window_start")
-    lines = read_trades(stream_deliveries(sources, store, "landed_files", feed="exchange_trades"))
-    needed = lines.select("file_id", "file_name", "fetched_at", "member", "line_no", "problem", *TRADE_LINE)
-    parsed = relay(needed, store, "exchange_trades", lots, inspect=partial(report_problems, store, "streamed_trades"))
-    windows = trade_windows(accepted(parsed), step, lateness)
-    catch_up([start(windows, store, "trade_windows", table.upsert, mode="update")])
+
+    def parse(files: DataFrame) -> DataFrame:
+        lines = materialize(read_trades(files))
+        report_problems(store, "streamed_trades", lines)
+        return accepted(lines).select(*TRADE_LINE)
+
+    files = stream_deliveries(sources, store, "landed_files", feed="exchange_trades")
+    trades = relay(files, store, "exchange_trades", lots, "delivery_start", parse, _TRADE_LINE_SCHEMA)
+    catch_up([start(trade_windows(trades, step, lateness), store, "trade_windows", table.upsert, mode="update")])
     if not table.exists():
-        table.upsert(trade_windows(accepted(read_trades(sources.empty("landed_files"))), step, lateness))
+        table.upsert(trade_windows(spark.createDataFrame([], _TRADE_LINE_SCHEMA), step, lateness))
     (latest,) = instants(table.read(), F.max("last_delivery"))
     return table.read().where(is_after("window_start", latest and latest - lateness)).drop("last_delivery")

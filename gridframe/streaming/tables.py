@@ -4,6 +4,7 @@ The stored table is their only state, so no delivery is ever too late.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from gridframe.plans.gapfill.series import LINEAR, LOAD, filled_load
 from gridframe.session import materialize
 from gridframe.sources.tables import REVISION_ORDER, SERIES_KEYS, Sources
 from gridframe.sources.warehouse import Warehouse
-from gridframe.streaming.deliveries import LOTS, catch_up, start, stream_deliveries
+from gridframe.streaming.deliveries import LOTS, catch_up, emit_changes, start, start_numbered, stream_deliveries
 
 WEATHER_COLUMNS = (*VALID_KEY, "model", "retrieved_at", "temperature_c", "wind_80m_ms", "radiation_wm2")
 
@@ -41,16 +42,20 @@ def stream_generation_upsert(
 def stream_latest_weather(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, lots: int = LOTS
 ) -> DataFrame:
-    """Keep `latest_weather` at the newest vintage per location and valid time, in whatever order they arrive."""
+    """Keep `latest_weather` at the newest vintage per location and valid time, in whatever order they arrive.
+
+    Each batch emits the new rows of the keys that it changed, once, to `changes/latest_weather`.
+    """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("latest_weather", VALID_KEY, by_time="ts", period="day")
 
-    def apply(batch: DataFrame) -> None:
-        table.upsert(batch.select(*WEATHER_COLUMNS, "line_id"), newer_by=VINTAGE_ORDER)
+    def apply(batch: DataFrame, number: int) -> None:
+        emit = partial(emit_changes, store, table.name, number)
+        table.upsert(batch.select(*WEATHER_COLUMNS, "line_id"), newer_by=VINTAGE_ORDER, announce=emit)
 
-    catch_up([start(stream_deliveries(sources, store, "weather_forecasts", lots), store, "latest_weather", apply)])
+    catch_up([start_numbered(stream_deliveries(sources, store, "weather_forecasts", lots), store, table.name, apply)])
     if not table.exists():
-        apply(sources.empty("weather_forecasts"))
+        apply(sources.empty("weather_forecasts"), 0)
     return table.read().select(*WEATHER_COLUMNS)
 
 
@@ -65,7 +70,7 @@ def stream_gapfill_refresh(
     def apply(batch: DataFrame) -> None:
         delivered = batch.where(F.isnotnull("ts")).select(*LOAD.columns, *REVISION_ORDER)
         load.upsert(delivered, newer_by=REVISION_ORDER)
-        refresh_linear_fill(filled, load.read().select(*LOAD.columns), delivered, LOAD, LINEAR)
+        refresh_linear_fill(store, load, filled, delivered, LOAD, LINEAR)
 
     catch_up([start(stream_deliveries(sources, store, "area_load", lots, feed="actual"), store, "load", apply)])
     if not filled.exists():
@@ -87,7 +92,7 @@ def stream_availability_refresh(
     def apply(batch: DataFrame) -> None:
         pieces.upsert(batch, newer_by=outages.VERSION_ORDER)
         named = materialize(batch.select("asset").distinct())
-        active = outages.active_outages(pieces.read().join(named, "asset", "left_semi"), as_of)
+        active = outages.active_outages(pieces.read_matching(named), as_of)
         availability.replace_groups(outages.hourly_availability(active, register, as_of), named)
 
     catch_up([start(stream_deliveries(sources, store, "outage_notices", lots), store, "outages", apply)])

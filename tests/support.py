@@ -107,3 +107,29 @@ def setting(spark, name: str, value: str):
         yield
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+@contextmanager
+def unreadable(paths):
+    """Within a block, some Parquet files keep only their footers, so that reading any of their rows fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4] + bytes(len(content) - 4 - footer) + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """How many rows the file scans of a collected result have read, after skipping what their filters rule out."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
