@@ -8,9 +8,10 @@ from gridframe.functions.numbers import comma_number, loose_number, number
 from gridframe.functions.text import fingerprint, slug, spell_umlauts, trimmed
 from gridframe.functions.times import DAY, from_wall_clock, parse_clock, parse_date, parse_instant, shift
 from gridframe.operators.reshape import with_computed
-from gridframe.sources.containers import archive_members, check_archives
+from gridframe.sources.blocks import Blocks
+from gridframe.sources.containers import archive_members
 from gridframe.sources.delimited import SEMICOLONS, Dialect, Field, melt_cells, read_delimited
-from gridframe.sources.landed import newest, require, text_lines
+from gridframe.sources.landed import newest, require
 
 # The columns of a balancing file that describe a line; all others hold values.
 BALANCING_METADATA = ("Datum", "Zeitzone", "von", "bis", "Datenkategorie", "Datentyp", "Einheit", "Status")
@@ -129,7 +130,7 @@ def read_frequency(files: DataFrame) -> DataFrame:
     An archive with a lone member has German dates and decimal commas. One with several has ISO dates, at times
     followed by a unit before the value.
     """
-    lines = text_lines(archive_members(newest(check_archives(files)))).where(~F.col("line").eqNullSafe(""))
+    lines = Blocks.of(archive_members(files, newest)).lines().where(~F.col("line").eqNullSafe(""))
     is_german = F.col("member_count") == 1
     lines = lines.withColumn("_cells", F.when(is_german, F.split("line", ";")).otherwise(F.split("line", ",")))
     first, second = F.get("_cells", 0), F.get("_cells", 1)

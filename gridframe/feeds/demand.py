@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.numbers import floor_div, number, whole_number
 from gridframe.functions.text import trimmed
 from gridframe.functions.times import MINUTE, QUARTER_HOUR, micros, parse_instant, parse_wall_clock, shift
-from gridframe.sources.containers import archive_members, check_archives
+from gridframe.sources.containers import archive_members
 from gridframe.sources.delimited import Dialect, Field, melt_cells, read_delimited
 from gridframe.sources.landed import last_lines, newest, reject, require
 
@@ -32,7 +32,7 @@ def read_meter_readings(files: DataFrame) -> DataFrame:
         "ts": Field("DateTime", parse_instant),
         "kwh": Field("kwh", number),
     }
-    return require(read_delimited(archive_members(newest(check_archives(files))), fields), "meter", "ts")
+    return require(read_delimited(archive_members(files, newest), fields), "meter", "ts")
 
 
 def _profile_slot(header: Column) -> Column:

@@ -1,5 +1,7 @@
 """Power exchange files: intraday trades, statistics, indices and auctions, and futures results."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from gridframe.functions.text import non_empty
 from gridframe.functions.times import QUARTER_HOUR, from_wall_clock, parse_clock, parse_instant, shift, utc_date
 from gridframe.operators.ranking import latest_per_key
 from gridframe.operators.reshape import with_computed
-from gridframe.sources.containers import archive_members, check_archives
+from gridframe.sources.containers import archive_members
 from gridframe.sources.delimited import Dialect, Field, melt_cells, read_delimited
 from gridframe.sources.landed import FILE_ORDER, decode, newest, reject, require, text_lines
 
@@ -31,18 +33,19 @@ _DELIVERY = {
 _AUCTION_HEADER = r"^Hour (\d\d?)([AB]?) Q([1-4])\z"
 
 
-def with_publication_time(files: DataFrame) -> DataFrame:
-    """Decode files and add `published_at` from the first line, which gives it in UTC or in market time."""
-    first_line = F.substring_index("text", "\n", 1)
+def _publication_time(first_line: Column) -> Column:
     in_utc = F.regexp_extract(first_line, r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z", 0)
     in_market_time = F.regexp_extract(first_line, r"\d\d/\d\d/\d{4} \d\d:\d\d:\d\d [AP]M", 0)
-    local = from_wall_clock(parse_clock(in_market_time, "dd/MM/yyyy hh:mm:ss a"))
-    return decode(files).withColumn("published_at", F.coalesce(parse_instant(in_utc), local))
+    return F.coalesce(parse_instant(in_utc), from_wall_clock(parse_clock(in_market_time, "dd/MM/yyyy hh:mm:ss a")))
+
+
+# Reads commented files, and adds `published_at` from the first line, which gives it in UTC or in market time.
+read_published = partial(read_delimited, dialect=COMMENTED, from_first_line={"published_at": _publication_time})
 
 
 def read_trades(files: DataFrame) -> DataFrame:
     """The trade lines in the CSV members of zipped archives. Ids stay text, with their leading zeros."""
-    members = archive_members(check_archives(files)).where(F.isnull("member") | F.col("member").ilike("%.csv"))
+    members = archive_members(files).where(F.isnull("member") | F.col("member").ilike("%.csv"))
     fields = {
         "trade_id": Field("TradeId"),
         "side": Field("Side"),
@@ -55,8 +58,7 @@ def read_trades(files: DataFrame) -> DataFrame:
         "currency": Field("Currency"),
         "volume": Field("Volume", number),
     }
-    lines = read_delimited(with_publication_time(members), fields, COMMENTED)
-    return require(lines, *TRADE_KEY, *_DELIVERY, "executed_at")
+    return require(read_published(members, fields), *TRADE_KEY, *_DELIVERY, "executed_at")
 
 
 def winning_trades(lines: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def read_statistics(files: DataFrame) -> DataFrame:
         "volume": Field("VolumeBuy", number),
         "sold_volume": Field("VolumeSell", number),
     }
-    lines = require(read_delimited(with_publication_time(files), fields, COMMENTED), *_DELIVERY)
+    lines = require(read_published(files, fields), *_DELIVERY)
     no_text = F.lit(None).cast("string")
     return lines.withColumns({"area": F.col("scope"), "index_name": no_text, "resolution": no_text})
 
@@ -90,7 +92,7 @@ def read_indices(files: DataFrame) -> DataFrame:
         "currency": Field("Currency"),
         "volume": Field("IndexVolume", number),
     }
-    lines = read_delimited(with_publication_time(files), fields, COMMENTED)
+    lines = read_published(files, fields)
     return require(lines, *_DELIVERY, "index_name", "resolution").withColumn("area", F.col("scope"))
 
 
@@ -103,7 +105,7 @@ def _auction_quarter(header: Column) -> Column:
 def read_auction_days(files: DataFrame) -> DataFrame:
     """One wide line per delivery day, whose file name tells the auction and whether it holds prices."""
     fields = {"_midnight": Field("Delivery day", lambda text: parse_clock(text, "dd/MM/yyyy"))}
-    lines = read_delimited(with_publication_time(files), fields, COMMENTED, describe=_auction_quarter).withColumns(
+    lines = read_published(files, fields, describe=_auction_quarter).withColumns(
         {
             "delivery_day": utc_date("_midnight"),
             "area": F.col("scope"),
@@ -149,8 +151,11 @@ def read_futures(files: DataFrame) -> DataFrame:
     lines = text_lines(decode(newest(files)).withColumn("_layouts", F.create_map(*layouts)))
 
     record_type, cells = F.substring_index("line", ";", 1), F.split("line", ";")
-    records = lines.where(F.isnotnull("problem") | record_type.isin(*FUTURES_RECORD_TYPES)).withColumns(
+    is_record = record_type.isin(*FUTURES_RECORD_TYPES)
+    # A first line that is no record stands for its file, which replaces earlier ones even if it has none.
+    records = lines.where(F.isnotnull("problem") | is_record | (F.col("line_no") == 1)).withColumns(
         {
+            "line_no": F.when(is_record, F.col("line_no")),
             "record_type": record_type,
             "_names": F.col("_layouts")[record_type],
             "_texts": F.slice(cells, 2, F.size(cells)),

@@ -89,13 +89,9 @@ def read_storage(files: DataFrame) -> DataFrame:
 
 def read_reports(files: DataFrame) -> DataFrame:
     """The records of XML reports as trimmed `fields`. The scope, up to its slash, names the record element."""
-    tag = F.substring_index("scope", "/", 1)
-    wanted = F.filter("records", lambda child: (child.tag == tag) & (F.size(child.fields) > 0))
-    records = explode_lines(xml_records(check_xml(files)), wanted, "_record")
-    trimmed_fields = F.transform_values("_record.fields", lambda _, text: F.btrim(text, F.lit(" \t\r\n")))
-    records = with_computed(records, fields=trimmed_fields)
-    fields = F.col("fields")
-    return records.drop("records", "_record").withColumns(
+    records, fields = xml_records(check_xml(files), tag=F.substring_index("scope", "/", 1)), F.col("fields")
+    trimmed_fields = F.transform_values(fields, lambda _, text: F.btrim(text, F.lit(" \t\r\n")))
+    return with_computed(records, fields=trimmed_fields).withColumns(
         {
             "gas_day": F.coalesce(parse_date(fields["Gasday"]), parse_date(fields["ValidFrom"])),
             "status": non_empty(fields["Status"]),

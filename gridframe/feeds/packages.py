@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridframe.functions.numbers import number, whole_number
 from gridframe.functions.times import parse_date, parse_instant
 from gridframe.operators.ranking import latest_per_key
+from gridframe.sources.blocks import Blocks
 from gridframe.sources.delimited import TABS, Field, read_delimited
 from gridframe.sources.landed import accepted, require
 
@@ -38,12 +39,12 @@ class PackageFeed:
         """The key, the values and the update time."""
         return [*self.keys, *self.values, *_UPDATE]
 
-    def lines(self, files: DataFrame) -> DataFrame:
+    def lines(self, files: DataFrame | Blocks) -> DataFrame:
         """The parsed rows of any files."""
         lines = read_delimited(files, {**self.keys, **self.values, **_UPDATE}, TABS)
         return require(lines, *self.required) if self.required else lines
 
-    def read(self, files: DataFrame) -> DataFrame:
+    def read(self, files: DataFrame | Blocks) -> DataFrame:
         """The parsed rows of the `.csv` packages."""
         return self.lines(files.where(F.col("file_name").ilike("%.csv")))
 

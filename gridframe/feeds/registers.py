@@ -34,8 +34,7 @@ FIRST_PLAUSIBLE_YEAR = 1800
 
 def read_registry_records(files: DataFrame) -> DataFrame:
     """The `fields` of each record in the newest XML shard of each name, whose prefix is its `table_name`."""
-    records = explode_lines(xml_records(newest(check_xml(files))), F.col("records.fields"), "fields")
-    return records.withColumn("table_name", F.substring_index("file_name", "_", 1)).drop("records")
+    return xml_records(newest(check_xml(files))).withColumn("table_name", F.substring_index("file_name", "_", 1))
 
 
 def registry_columns(records: DataFrame) -> DataFrame:

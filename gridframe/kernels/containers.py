@@ -1,17 +1,26 @@
-"""Opening ZIP and XML content."""
+"""Opening ZIP and XML content piece by piece, and joining lines into blocks."""
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, count, pairwise
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Archives can expand a lot, so rows are handed on whenever this much has been read or unpacked.
+# Archives can expand a lot, so rows are handed on whenever they hold this much, or are this many.
 CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_ROWS = 4096
+
+DAMAGED_ZIP = "cut-off or invalid ZIP"
+
+# A member's local header ends with the lengths of its name and extra field, which lie between it and the data.
+_LOCAL_HEADER = "<26xHH"
 
 # What the standard library raises for damaged, encrypted or wrongly declared content.
 _DAMAGE = (
@@ -22,76 +31,125 @@ _DAMAGE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
-def is_zip(content: bytes) -> bool:
-    """Whether every member of an archive unpacks to its checksum. None is kept in memory."""
+def packed_members(content: bytes) -> list[dict]:
+    """The files that an archive's directory lists, each with its bytes still packed; or one row with its `damage`."""
+
+    def packed(member: zipfile.ZipInfo) -> dict:
+        archive.open(member).close()
+        entry = memoryview(content)[member.header_offset :]
+        data = entry[struct.calcsize(_LOCAL_HEADER) + sum(struct.unpack_from(_LOCAL_HEADER, entry)) :]
+        packing = np.array([member.compress_type, member.file_size, member.CRC], np.int64)
+        return {"member": member.filename, "packing": packing, "content": data[: member.compress_size]}
+
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as stream:
-                    while stream.read(CHUNK_BYTES):
-                        pass
+            members = [packed(member) for member in archive.infolist() if not member.is_dir()]
     except _DAMAGE:
-        return False
-    return True
+        return [{"damage": DAMAGED_ZIP}]
+    return [member | {"member_no": place, "member_count": len(members)} for place, member in enumerate(members, 1)]
+
+
+def inflated_blocks(block_bytes: int, content: bytes, packing: Sequence[int]) -> Iterator[dict]:
+    """One of `packed_members` as blocks of whole lines. A last row tells of `damage`, such as a wrong checksum."""
+    member = zipfile.ZipInfo()
+    member.compress_size, member.compress_type, member.file_size, member.CRC = len(content), *map(int, packing)
+    try:
+        with zipfile.ZipExtFile(io.BytesIO(content), "r", member) as stream:
+            for number, block in enumerate(iter(lambda: stream.read(block_bytes - 1) + stream.readline(), b"")):
+                yield {"block_no": number, "content": block}
+    except _DAMAGE:
+        yield {"damage": DAMAGED_ZIP}
+
+
+def is_zip(content: bytes) -> bool:
+    """Whether every member of an archive unpacks to its checksum. None is kept in memory."""
+
+    def rows(member: dict) -> Iterable[dict]:
+        return [member] if "damage" in member else inflated_blocks(CHUNK_BYTES, member["content"], member["packing"])
+
+    return not any("damage" in row for member in packed_members(content) for row in rows(member))
 
 
 def is_xml(content: bytes) -> bool:
     """Whether a document is well-formed. No tree is built."""
     try:
-        ElementTree.fromstring(content, ElementTree.XMLParser(target=object()))
+        ElementTree.parse(io.BytesIO(content), ElementTree.XMLParser(target=object()))
     except _DAMAGE:
         return False
     return True
 
 
-def zip_members(content: bytes) -> Iterator[dict]:
-    """The files in a sound archive, in order and one at a time."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = [member for member in archive.infolist() if not member.is_dir()]
-        for place, member in enumerate(members, start=1):
-            described = {"member": member.filename, "member_no": place, "member_count": len(members)}
-            yield described | {"content": archive.read(member)}
-
-
-def xml_children(content: bytes) -> list[dict]:
-    """A single row that lists the children of the document's root as flat records."""
-    records = [
-        {"tag": _local_name(child), "fields": {_local_name(field): field.text for field in child}}
-        for child in ElementTree.fromstring(content)
-    ]
-    return [{"records": records}]
+def _children(content: bytes) -> Iterator[tuple[str, dict]]:
+    """The tag and fields of each child of the root. The parser is pulled along, and forgets what it has passed."""
+    events = ElementTree.iterparse(io.BytesIO(content), ("start", "end"))
+    (_, root), depth = next(events), 0
+    for event, element in events:
+        depth += 1 if event == "start" else -1
+        if depth == 0:
+            yield _local_name(element), {_local_name(field): field.text for field in element}
+            root.clear()
 
 
 def _local_name(element: ElementTree.Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
+def xml_children(content: bytes, *tags: str | None) -> Iterator[dict]:
+    """One numbered row per child of a sound document's root; given `tags`, per child with one of them and a field."""
+    records = (fields for tag, fields in _children(content) if not tags or (tag in tags and fields))
+    return ({"line_no": number, "fields": fields} for number, fields in enumerate(records, 1))
+
+
+def _size(row: dict) -> int:
+    fields = row.get("fields", {})
+    return len(row.get("content", b"")) + sum(map(len, filter(None, chain(fields, fields.values()))))
+
+
 def open_batches(
-    opener: Callable[[bytes], Iterable[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    opener: Callable[..., Iterable[dict]], inputs: list[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Repeat each file's columns for every row found in its content, and once if there is none or it is null."""
+    """Repeat each file's other columns for every row found in its `inputs`, and once if there is none.
+
+    The first input is the content. Where that is null, nothing is opened.
+    """
 
     def chunk(files: pa.RecordBatch, owners: list[int], found: list[dict]) -> pa.RecordBatch:
         columns = files.take(owners).columns + pa.RecordBatch.from_pylist(found, schema).columns
         return pa.RecordBatch.from_arrays(columns, names=files.schema.names + schema.names)
 
     for batch in batches:
-        files = batch.drop_columns(["content"])
+        files = batch.drop_columns(inputs)
         owners, found, size = [], [], 0
-        for index, cell in enumerate(batch["content"]):
-            content = cell.as_py() or b""
-            rows, size = iter(opener(content) if content else ()), size + len(content)
+        for index, cells in enumerate(zip(*batch.select(inputs).columns)):
+            rows = iter(opener(*(cell.as_py() for cell in cells)) if cells[0].is_valid else ())
             for row in chain([next(rows, {})], rows):
                 owners.append(index)
                 found.append(row)
-                size += len(row.get("content", b""))
-                if size >= CHUNK_BYTES:
+                size += _size(row)
+                if size >= CHUNK_BYTES or len(found) == CHUNK_ROWS:
                     yield chunk(files, owners, found)
                     owners, found, size = [], [], 0
         if found:
             yield chunk(files, owners, found)
+
+
+def join_lines(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of file splits, each with its file and the offset of its split, into blocks.
+
+    Blocks are numbered on from that offset. A split has fewer blocks than bytes, so the numbers rise along the file.
+    """
+    numbers = {}
+    for paths, offsets, lines in (batch.columns for batch in batches):
+        sizes = pc.binary_length(lines).to_numpy() + 1
+        keys = [paths.dictionary_encode().indices, offsets, (sizes.cumsum() - sizes) // block_bytes]
+        for start, stop in pairwise([*np.flatnonzero(np.diff(np.stack(keys), prepend=-1).any(axis=0)), len(lines)]):
+            path, offset = split = paths[start].as_py(), offsets[start].as_py()
+            content = b"\n".join([*lines[start:stop].to_pylist(), b""])
+            number = next(numbers.setdefault(split, count(offset)))
+            yield pa.record_batch({"file_path": [path], "block_no": [number], "content": [content]})

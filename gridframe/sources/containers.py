@@ -1,20 +1,30 @@
 """ZIP archives and XML documents of unknown layout, which Spark cannot open by itself.
 
-Checking a file is a step of its own, so that the newest sound one of a name can be chosen before any is unpacked.
+Neither is ever held unpacked. An archive's members are dealt out while still packed, and inflated block by block. A
+document is pulled through its parser record by record.
 """
 
 from collections.abc import Callable, Iterable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridframe.functions.numbers import or_zero
 from gridframe.kernels import containers
+from gridframe.operators.aggregates import summarize
+from gridframe.operators.joins import Lookup
+from gridframe.operators.reshape import union_all
+from gridframe.session import materialize
+from gridframe.sources.blocks import Blocks, block_bytes
 from gridframe.sources.landed import flag, screen
 
+_MEMBER = "member string, member_no int, member_count int, packing array<long>, content binary, damage string"
+_BLOCK = "block_no int, content binary, damage string"
+
 
 def _checked(files: DataFrame, is_sound: Callable[[bytes], bool], problem: str) -> DataFrame:
     @F.arrow_udf("boolean")
@@ -27,7 +37,7 @@ def _checked(files: DataFrame, is_sound: Callable[[bytes], bool], problem: str)
 
 def check_archives(files: DataFrame) -> DataFrame:
     """Screen files, and flag those that are no whole ZIP archive."""
-    return _checked(files, containers.is_zip, "cut-off or invalid ZIP")
+    return _checked(files, containers.is_zip, containers.DAMAGED_ZIP)
 
 
 def check_xml(files: DataFrame) -> DataFrame:
@@ -35,27 +45,44 @@ def check_xml(files: DataFrame) -> DataFrame:
     return _checked(files, containers.is_xml, "cut-off or invalid XML")
 
 
-def _open_files(checked: DataFrame, opener: Callable[[bytes], Iterable[dict]], schema: str) -> DataFrame:
-    """Replace each sound file's content by the rows that `opener` finds in it. A broken file keeps one row."""
-    files = checked.withColumn("content", F.when(F.isnull("problem"), F.col("content")))
-    found = StructType.fromDDL(schema)
-    output = StructType([*files.drop("content").schema, *found])
-    return files.mapInArrow(partial(containers.open_batches, opener, to_arrow_schema(found)), output)
-
-
-def archive_members(checked: DataFrame) -> DataFrame:
-    """One row per member of each archive of `check_archives`, which the other readers can take like a landed file.
+def _open_files(screened: DataFrame, opener: Callable[..., Iterable[dict]], schema: str, *more: str) -> DataFrame:
+    """Replace each sound file's content, and `more` columns, by the rows that `opener` finds in them.
 
-    Adds its name `member`, its place `member_no` from 1, and the archive's `member_count`.
+    A broken file keeps one row. Any `damage` that the opener meets becomes the `problem` of its row.
     """
-    schema = "member string, member_no int, member_count int, content binary"
-    return _open_files(checked, containers.zip_members, schema)
+    files, inputs = screened.withColumn("content", F.when(F.isnull("problem"), F.col("content"))), ["content", *more]
+    found = StructType.fromDDL(schema)
+    output = StructType([*files.drop(*inputs).schema, *found])
+    rows = files.mapInArrow(partial(containers.open_batches, opener, inputs, to_arrow_schema(found)), output)
+    return flag(rows, F.isnotnull("damage"), F.col("damage")).drop("damage") if "damage" in found.names else rows
 
 
-def xml_records(checked: DataFrame) -> DataFrame:
-    """One row per file of `check_xml` with `records`: the `tag` and the map of `fields` of each child of its root.
+def archive_members(files: DataFrame, choose: Callable[[DataFrame], DataFrame] = lambda files: files) -> Blocks:
+    """The members of landed ZIP archives, with their name `member`, place `member_no` from 1, and `member_count`.
 
-    Namespaces are ignored, fields keep their order, and the encoding comes from the document.
+    Each member is inflated once, by whichever task it is dealt to. An archive with a damaged member is broken as a
+    whole, and keeps one row with its problem. `choose` then filters the archives, such as by `newest`.
+    """
+    spark, described = files.sparkSession, files.drop("content", "problem").columns
+    members = _open_files(screen(files), containers.packed_members, _MEMBER)
+    # Packed bytes understate the work, so the number of tasks is not left to be cut down by their size.
+    dealt = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id", "member_no")
+    inflated = _open_files(dealt, partial(containers.inflated_blocks, block_bytes(spark)), _BLOCK, "packing")
+    rows = materialize(inflated.withColumn("block_no", or_zero("block_no")))
+
+    verdicts = summarize(rows, described, problem=F.max("problem"), cuts=F.count_if(F.col("block_no") > 0))
+    archives = Lookup(choose(verdicts), ["file_id"], cuts=or_zero(F.sum("cuts")))
+    sound = archives.keyed_by("file_id", ["problem"]).join(rows.drop("problem"), spread_by=["member_no", "block_no"])
+    broken = archives.rows.where(F.isnotnull("problem")).select(*described, "problem", F.lit(0).alias("block_no"))
+    blocks = Blocks(union_all([sound.where(F.isnull("problem")), broken]), is_split=archives.totals["cuts"] > 0)
+    return blocks.dealt(archives.totals["cuts"]) if blocks.is_split else blocks
+
+
+def xml_records(checked: DataFrame, tag: Column | None = None) -> DataFrame:
+    """Parsed rows for the files of `check_xml`, with the map of `fields` of each child of the root.
+
+    With a `tag`, only the children of that name that have a field count. Namespaces are ignored, fields keep their
+    order, and the encoding comes from the document.
     """
-    schema = "records array<struct<tag: string, fields: map<string, string>>>"
-    return _open_files(checked, containers.xml_children, schema)
+    files, more = (checked, []) if tag is None else (checked.withColumn("_tag", tag), ["_tag"])
+    return _open_files(files, containers.xml_children, "line_no int, fields map<string, string>", *more)

@@ -1,16 +1,22 @@
-"""CSV-like files whose columns, and their order, can differ from file to file."""
+"""CSV-like files whose columns, and their order, can differ from file to file.
+
+Large files are parsed as `Blocks`, by many tasks. Where the blocks are cut changes no row, line number or problem.
+"""
 
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.columns import record
+from gridframe.functions.numbers import or_zero
 from gridframe.functions.text import non_empty
 from gridframe.operators.reshape import with_computed
-from gridframe.sources.landed import decode, explode_lines, flag
+from gridframe.session import materialize
+from gridframe.sources.blocks import Blocks, explode_listing
+from gridframe.sources.landed import flag
 
 
 @dataclass(frozen=True)
@@ -46,64 +52,39 @@ TABS = Dialect(separator="\t")
 
 
 def read_delimited(
-    files: DataFrame,
+    files: DataFrame | Blocks,
     fields: Mapping[str, Field],
     dialect: Dialect = COMMAS,
     describe: Callable[[Column], Column] | None = None,
+    from_first_line: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Parsed rows with one column per declared field; `line_no` counts data lines.
 
     Wide tables hold data in their headers. For those, `describe` turns a header into what it means, or into
-    null for a column to ignore. It runs once per file, and lines then keep the arrays `columns` and `cells`
-    for `melt_cells`.
+    null for a column to ignore. It runs once per block, and lines then keep the arrays `columns` and `cells`
+    for `melt_cells`. `from_first_line` adds columns that are read from the first line after the preamble.
     """
-    files = decode(files, dialect.encoding)
-    if dialect.preamble_lines:
-        rest = F.get(F.split("text", "\n", dialect.preamble_lines + 1), dialect.preamble_lines)
-        files = files.withColumn("text", rest)
+    readers = dict(from_first_line or {})
     if dialect.fallback_separator:
-        first_line = _cells(F.substring_index("text", "\n", 1), dialect, dialect.separator)
-        files = files.withColumn("_falls_back", F.size(first_line) < dialect.min_columns)
+        readers["_falls_back"] = lambda line: F.size(_cells(line, dialect, dialect.separator)) < dialect.min_columns
+    blocks = Blocks.of(files, dialect.encoding).without_lines(dialect.preamble_lines).with_first_line(readers)
+    if blocks.is_split:
+        blocks = _whole_records(blocks, dialect)
 
-    files = files.withColumn("_rows", _by_separator(_rows, F.col("text"), dialect))
-    files = files.withColumn("_header", _by_separator(_cells, F.get("_rows", 0), dialect))
-    files = _locate_fields(files, fields)
+    listing = blocks.listing(_by_separator(_rows, F.col("text"), dialect))
+    listing = _locate_fields(listing.withColumn("_header", _by_separator(_cells, F.col("_top_line"), dialect)), fields)
     if describe:
-        files = files.withColumn("columns", F.transform("_header", describe))
+        listing = listing.withColumn("columns", F.transform("_header", describe))
 
-    lines = explode_lines(files, F.slice("_rows", 2, F.size("_rows")), "_line")
+    lines = explode_listing(listing, "_line", header_lines=1)
     lines = lines.withColumn("cells", _by_separator(_cells, F.col("_line"), dialect))
     if fields:
         lines = lines.withColumns({name: F.get("cells", F.col("_places")[name]) for name in fields})
         lines = with_computed(lines, **{name: field.parse(F.col(name)) for name, field in fields.items()})
-    lines = lines.drop("_falls_back", "_rows", "_header", "_places", "_line")
+    lines = lines.drop("_falls_back", "_header", "_places", "_line")
     return lines if describe else lines.drop("cells")
 
 
-def scan_delimited(spark: SparkSession, path: str, fields: Mapping[str, Field], dialect: Dialect = COMMAS) -> DataFrame:
-    """The `file_name` and declared fields of plain files that are too large to land as one row each.
-
-    Spark splits every file over many tasks. So no cell may hold a line break, and all files must have the same
-    header; one that has another fails the job.
-    """
-    if dialect.preamble_lines or dialect.fallback_separator:
-        raise ValueError("files with a preamble or an uncertain separator cannot be split; land them instead")
-    options = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.quote, "comment": dialect.comment}
-    lines = spark.read.csv(path, header=True, enforceSchema=False, encoding=dialect.encoding, **options)
-    if dialect.skip_empty_rows:
-        lines = lines.dropna(how="all")
-    headers = [header.strip().lower() for header in lines.columns]
-    columns = [F.col("_metadata.file_name")]
-    for name, field in fields.items():
-        wanted = field.header if isinstance(field.header, int) else field.header.lower()
-        place = next((place for place, header in enumerate(headers) if wanted in (place, header)), None)
-        if place is None and field.essential:
-            raise ValueError(f"{path} has no column {field.header}")
-        cell = F.lit(None).cast("string") if place is None else F.col(f"`{lines.columns[place].replace('`', '``')}`")
-        columns.append(field.parse(cell).alias(name))
-    return lines.select(*columns)
-
-
 def melt_cells(lines: DataFrame) -> DataFrame:
     """One row per line and described column, with `column_no`, the description `column` and the text `cell`."""
     pairs = lines.select("*", F.posexplode(F.arrays_zip("columns", "cells")).alias("column_no", "_pair"))
@@ -111,6 +92,58 @@ def melt_cells(lines: DataFrame) -> DataFrame:
     return melted.where(F.isnotnull("column")).drop("columns", "cells", "_pair")
 
 
+def _whole_records(blocks: Blocks, dialect: Dialect) -> Blocks:
+    """Where a block begins inside a quoted cell, hand the rest of that record to the block in which it began.
+
+    A block either fixes the quote state, flips it or passes it on. So its state at the start follows from the last
+    block that fixed it and the number of flips since then.
+    """
+    earlier, number = blocks.along(last=-1), F.col("block_no")
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("_flips")
+    fixed = F.last(F.when(opens == stays_open, opens.cast("long") + flips), ignorenulls=True).over(earlier)
+    # A quote that nothing after it closes is an ordinary character.
+    is_closed_later = number <= F.max(F.when(F.col("closes"), number)).over(blocks.along())
+    begins_record = ~F.col("_inside") | (F.col("rest") < F.col("length"))
+    moves = materialize(
+        blocks.summaries(_quoting=_by_separator(_quoting, F.col("text"), dialect), length=F.length("text"))
+        .select("*", "_quoting.*")
+        .withColumn("_flips", F.count_if(opens & ~stays_open).over(earlier))
+        .withColumn("_inside", ((or_zero(fixed) + flips) % 2 == 1) & is_closed_later.eqNullSafe(True))
+        .withColumn("_owner", F.max(F.when(begins_record, number)).over(earlier))
+        .where("_inside")
+        .select(*blocks.file, "block_no", "_owner", F.col("rest").alias("_moved"))
+    )
+    if moves.isEmpty():
+        return blocks
+    marked = blocks.knowing(moves)
+    pieces = F.sort_array(F.collect_list(record(number=number, text=F.substr("text", F.lit(1), "_moved"))))
+    ends = marked.rows.where(F.isnotnull("_owner")).groupBy(*blocks.file, "_owner")
+    ends = ends.agg(F.array_join(pieces["text"], "").alias("_end")).withColumnRenamed("_owner", "block_no")
+    text = F.concat(F.substr("text", or_zero("_moved") + 1), F.coalesce("_end", F.lit("")))
+    return blocks.with_rows(marked.knowing(ends).rows.withColumn("text", text).drop("_owner", "_moved", "_end"))
+
+
+def _quoting(text: Column, dialect: Dialect, separator: str) -> Column:
+    """What a block does to the quote state, whichever it begins in.
+
+    Begun outside, it `opens` a quoted cell that it does not close. Begun inside one, it `closes` that cell, has `rest`
+    characters of its record, and `stays_open` if it also ends inside one.
+    """
+    quote, gap = dialect.quote, re.escape(separator)
+    closing, plain = rf"(?:[^{quote}]++|{quote}{quote})*+{quote}", rf"[^{gap}\r\n]*+"
+    cell = rf"(?:{quote}{closing}|(?!{quote})){plain}"
+    further_cells = rf"(?:{gap}{cell})*+(?:[\r\n]|\z)"
+    comment = rf"{re.escape(dialect.comment)}[^\r\n]*+|" if dialect.comment else ""
+    rest, whole_records = rf"\A{closing}{plain}{further_cells}", rf"(?:{comment}{cell}{further_cells})*+\z"
+    closes = text.contains(quote) & text.rlike(rf"\A{closing}")
+    return record(
+        opens=text.contains(quote) & ~text.rlike(rf"\A{whole_records}"),
+        closes=closes,
+        rest=F.coalesce(F.nullifzero(F.length(F.when(closes, F.regexp_extract(text, rest, 0)))), F.length(text)),
+        stays_open=~(closes & text.rlike(rest + whole_records)),
+    )
+
+
 def _locate_fields(files: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Find each declared field in each file's header; its place is -1 if it is absent."""
     headers = F.transform("_header", lambda header: F.lower(F.trim(header)))

@@ -30,11 +30,15 @@ _PACKAGE_PERIOD = r"^(\d{4})(?:_(\d\d)|(\d\d)\d\d)?(?!\d)"
 _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "replace") for code in range(0x80, 0xA0)}
 
 
-def land_folder(spark: SparkSession, folder: str, feed: str, first_file_id: int = 1) -> DataFrame:
-    """Describe plain files as landed files, numbered by modification time, so that any reader can take them."""
+def _plain_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    numbers = number_rows(files.select("path", "modificationTime"), ["modificationTime", "path"])
-    return files.join(numbers.select("path", "position"), "path").select(
+    return files.select("*", "_metadata.file_path")
+
+
+def list_folder(spark: SparkSession, folder: str, feed: str, first_file_id: int = 1) -> DataFrame:
+    """Like `land_folder`, with each file's `file_path` in place of its content."""
+    files = _plain_files(spark, folder).select("file_path", "path", "modificationTime")
+    return number_rows(files, ["modificationTime", "path"]).select(
         (F.col("position").cast("long") + (first_file_id - 1)).alias("file_id"),
         F.lit(feed).alias("feed"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -42,10 +46,16 @@ def land_folder(spark: SparkSession, folder: str, feed: str, first_file_id: int
         F.lit(None).cast("timestamp").alias("window_start"),
         F.lit(None).cast("timestamp").alias("window_end"),
         F.col("modificationTime").alias("fetched_at"),
-        "content",
+        "file_path",
     )
 
 
+def land_folder(spark: SparkSession, folder: str, feed: str, first_file_id: int = 1) -> DataFrame:
+    """Describe plain files as landed files, numbered by modification time, so that any reader can take them."""
+    contents = _plain_files(spark, folder).select("file_path", "content")
+    return list_folder(spark, folder, feed, first_file_id).join(contents, "file_path").drop("file_path")
+
+
 def flag(rows: DataFrame, condition: Column, problem: Column | str) -> DataFrame:
     """Record a problem on the rows that meet a condition and have none yet."""
     return rows.withColumn("problem", F.coalesce("problem", F.when(condition, problem)))
@@ -72,12 +82,16 @@ def screen(files: DataFrame) -> DataFrame:
     return files.withColumn("problem", problem)
 
 
-def decode(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
-    """Screen files and turn their `content` into `text`. Files that were decoded already pass through."""
+def decode(files: DataFrame, encoding: str = "utf-8", is_start: Column | bool = True) -> DataFrame:
+    """Screen files and turn their `content` into `text`. Files that were decoded already pass through.
+
+    Only content that `is_start` of its file can begin with a byte-order mark.
+    """
     if "text" in files.columns:
         return files
     if encoding == "utf-8":
-        text = F.ltrim(F.make_valid_utf8(F.col("content").cast("string")), F.lit(_BYTE_ORDER_MARK))
+        mark = F.when(F.lit(is_start), _BYTE_ORDER_MARK).otherwise("")
+        text = F.ltrim(F.make_valid_utf8(F.col("content").cast("string")), mark)
     elif encoding == "windows-1252":
         text = F.translate(F.decode("content", "ISO-8859-1"), "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
     else:

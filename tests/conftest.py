@@ -2,11 +2,16 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 
 import pytest
 
+from gridframe.plans.ingest import steps
 from gridframe.session import build_session
+from gridframe.sources.warehouse import read_table
+from tests.samples.landed import landed
+from tests.support import tuples, write_tables
 
 
 def pytest_addoption(parser):
@@ -41,6 +46,39 @@ def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Writes each call's files, and other tables, into a new folder, with file ids that keep rising."""
+    numbers = count(1)
+
+    def write(tables=None, **downloads) -> str:
+        number = next(numbers)
+        return write_tables(
+            tmp_path / f"delivery{number}", landed_files=landed(100 * number, **downloads), **(tables or {})
+        )
+
+    return write
+
+
+@pytest.fixture
+def stored(spark, warehouse):
+    """Reads a table of the warehouse."""
+    return lambda name: read_table(spark, f"{warehouse}/{name}")
+
+
+@pytest.fixture
+def parsed_files(monkeypatch) -> list[list[int]]:
+    """The ids of the files that each load parses."""
+    runs, report = [], steps.report_problems
+
+    def note(store, feed, parsed) -> None:
+        runs.append(sorted(file_id for (file_id,) in tuples(parsed.select("file_id").distinct())))
+        report(store, feed, parsed)
+
+    monkeypatch.setattr(steps, "report_problems", note)
+    return runs
+
+
 @pytest.fixture(scope="module")
 def started_checks(spark):
     """A pool for `side_by_side`, and the checks that it has started."""
