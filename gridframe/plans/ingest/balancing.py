@@ -1,5 +1,7 @@
 """Jobs that load grid operation files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,15 @@ from gridframe.operators.merge import RequestWindows
 from gridframe.plans.ingest.steps import intake_new, publish_coverage, publish_latest, replace_windows
 from gridframe.session import concurrently, meanwhile
 from gridframe.sources.landed import accepted, sound_files
+from gridframe.sources.summaries import replace_spanned
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
 
 
-def _keep_raw_lines(store: Warehouse, name: str, parsed: DataFrame, per: str) -> None:
-    """Keep the wide lines as numbered JSON rows, in place of earlier ones with the same value of `per`."""
-    raw = accepted(parsed).select(
-        "file_id", "file_name", "scope", "fetched_at", "line_no", balancing.line_json().alias("payload_json")
-    )
-    store.table(name, by_time="fetched_at").replace_groups(raw, sound_files(parsed, per))
+def _raw_lines(parsed: DataFrame) -> DataFrame:
+    """The wide lines as numbered JSON rows."""
+    payload = balancing.line_json().alias("payload_json")
+    return accepted(parsed).select("file_id", "file_name", "scope", "fetched_at", "line_no", payload)
 
 
 def balancing_values_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -27,10 +28,10 @@ def balancing_values_ingest(spark: SparkSession, data_dir: str, warehouse: str |
     Also keeps the raw lines, and publishes the latest value per zone and direction and the coverage per endpoint.
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = store.table("balancing_values", by_time="ts_from")
+    table, raw = store.table("balancing_values", by_time="ts_from"), store.table("balancing_raw", by_time="fetched_at")
     with (
         intake_new(sources, store, "balancing", balancing.read_balancing) as parsed,
-        meanwhile(spark, lambda: _keep_raw_lines(store, "balancing_raw", parsed, per="file_id")),
+        meanwhile(spark, lambda: raw.replace_groups(_raw_lines(parsed), sound_files(parsed, "file_id", "fetched_at"))),
     ):
         downloads = sound_files(parsed, "file_id", "scope", "window_start", "window_end").withColumns(
             {"start": F.col("window_start"), "end": shift("window_end", MICROSECOND)}
@@ -38,14 +39,10 @@ def balancing_values_ingest(spark: SparkSession, data_dir: str, warehouse: str |
         windows = RequestWindows(downloads, clear_untimed=True)
         replace_windows(table, balancing.balancing_values(accepted(parsed)), windows, F.col("ts_from"))
 
+    summaries = {publish_latest: ["scope", "zone", "direction"], publish_coverage: ["scope"]}
+    options = {"store": store, "name": "balancing", "table": table, "time": "ts_from", "scope": "endpoint"}
+    concurrently(spark, [partial(publish, keys=keys, **options) for publish, keys in summaries.items()])
     values = table.read().withColumnRenamed("scope", "endpoint")
-    concurrently(
-        spark,
-        [
-            lambda: publish_latest(store, "balancing", values, ["endpoint", "zone", "direction"], "ts_from"),
-            lambda: publish_coverage(store, "balancing", values, ["endpoint"], "ts_from"),
-        ],
-    )
     return values.select("endpoint", "ts_from", "ts_to", "zone", "direction", "unit", "value", "file_id")
 
 
@@ -53,11 +50,12 @@ def reserve_tender_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     """Load reserve tender sheets into dated measure rows and raw rows, replacing each file's earlier ones."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("reserve_tender_values", by_time="delivery_date")
+    raw = store.table("reserve_tender_raw", by_time="fetched_at")
     with (
         intake_new(sources, store, "reserve_tenders", balancing.read_tenders) as parsed,
-        meanwhile(spark, lambda: _keep_raw_lines(store, "reserve_tender_raw", parsed, per="file_name")),
+        meanwhile(spark, lambda: replace_spanned(store, raw, _raw_lines(parsed), sound_files(parsed, "file_name"))),
     ):
-        table.replace_groups(balancing.tender_measures(accepted(parsed)), sound_files(parsed, "file_name"))
+        replace_spanned(store, table, balancing.tender_measures(accepted(parsed)), sound_files(parsed, "file_name"))
     return table.read()
 
 
@@ -67,5 +65,5 @@ def grid_frequency_ingest(spark: SparkSession, data_dir: str, warehouse: str | N
     table = store.table("grid_frequency", by_time="ts")
     with intake_new(sources, store, "grid_frequency", balancing.read_frequency) as parsed:
         readings = accepted(parsed).select("station", "ts", "frequency_hz", "file_name")
-        table.replace_groups(readings, sound_files(parsed, "file_name"))
+        replace_spanned(store, table, readings, sound_files(parsed, "file_name"))
     return table.read().drop("file_name")

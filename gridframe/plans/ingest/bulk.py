@@ -15,11 +15,15 @@ from gridframe.defaults import AS_OF
 from gridframe.feeds import packages
 from gridframe.feeds.packages import LOAD, LOAD_KEY
 from gridframe.operators import merge
+from gridframe.operators.aggregates import summarize
+from gridframe.operators.joins import Lookup
 from gridframe.operators.merge import HighWaterMarks
 from gridframe.operators.reshape import conform, select_series, union_all
-from gridframe.plans.ingest.steps import intake
-from gridframe.session import concurrently, materialize
+from gridframe.plans.ingest.steps import LANDING, intake, unlisted
+from gridframe.session import concurrently, materialize, meanwhile
+from gridframe.sources.blocks import scan_folder
 from gridframe.sources.landed import accepted, packages_between, recent_packages
+from gridframe.sources.summaries import greatest
 from gridframe.sources.tables import Sources, current_rows
 from gridframe.sources.warehouse import Warehouse
 
@@ -43,7 +47,7 @@ class LoadTable:
     """The stored actual load. `file_id` names the package that last wrote a row."""
 
     def __init__(self, sources: Sources, store: Warehouse):
-        self._sources = sources
+        self._sources, self._store = sources, store
         self._table = store.table("actual_load", LOAD_KEY, by_time="ts", period="day")
 
     def _history(self) -> DataFrame:
@@ -59,32 +63,48 @@ class LoadTable:
         return current_rows(self._history(), "area_load").select(*LOAD_COLUMNS, no_file)
 
     def lines(self) -> DataFrame:
-        """Like `read`, but cheaper where old revisions do no harm: for marks, and for which keys exist."""
+        """Like `read`, but cheaper where old revisions do no harm, such as for which keys exist."""
         return self._table.read() if self._table.exists() else self._history()
 
+    def marks(self) -> HighWaterMarks:
+        """The table's marks. Each partition's are kept, so only those that have changed since are read."""
+        if not self._table.exists():
+            return HighWaterMarks.of(self._history())
+        return HighWaterMarks.of(greatest(self._store, self._table, [], updated_at="updated_at", ts="ts"))
+
     def upsert(self, winners: DataFrame) -> None:
         """Let package lines replace the stored rows of their keys, whichever is newer."""
         batch = winners.select(*LOAD_COLUMNS, "file_id")
         self._table.upsert(batch if self._table.exists() else merge.upsert(self.read(), batch, LOAD_KEY))
 
 
-def refresh_from_packages(sources: Sources, store: Warehouse, as_of: datetime, months: int) -> DataFrame:
+def refresh_from_packages(
+    sources: Sources, store: Warehouse, as_of: datetime, months: int, package_dir: str | None = None
+) -> DataFrame:
     """Upsert every line of the recent packages, and return the refreshed table."""
-    table = LoadTable(sources, store)
-    with intake(store, FEED, LOAD.read(recent_packages(sources.landed(FEED), as_of, months))) as parsed:
+    table, recent = LoadTable(sources, store), partial(recent_packages, as_of=as_of, months=months)
+    files = scan_folder(sources.spark, package_dir, FEED, recent) if package_dir else recent(sources.landed(FEED))
+    with intake(store, FEED, LOAD.read(files)) as parsed:
         table.upsert(LOAD.winners(accepted(parsed)))
     return table.read()
 
 
 def bulk_package_refresh(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: datetime = AS_OF, months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    months: int = 3,
+    package_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the load table from the packages of the last months, and return the whole table.
 
     Operators revise figures without always advancing their update time, so a package line overwrites the stored
-    row even if it looks older or is empty.
+    row even if it looks older or is empty. Packages that are too large to land as one row each can be left as plain
+    files in `package_dir`, which is then read in place of the landed ones.
     """
-    return refresh_from_packages(Sources(spark, data_dir), Warehouse(spark, warehouse), as_of, months)
+    return refresh_from_packages(Sources(spark, data_dir), Warehouse(spark, warehouse), as_of, months, package_dir)
 
 
 def bulk_feed_refresh(
@@ -120,13 +140,21 @@ def bulk_feed_refresh(
 def bulk_incremental_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load only the lines published after the table's high-water mark, and return those changes.
 
-    `action` is `insert` for a period beyond the stored ones and `upsert` for a revision or a late row.
+    `action` is `insert` for a period beyond the stored ones and `upsert` for a revision or a late row. The table
+    `package_updates` keeps each parsed package's last update, and one that the mark has reached is not read again.
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = LoadTable(sources, store)
-    with intake(store, FEED, LOAD.read(sources.landed(FEED))) as parsed:
-        changes = LOAD.winners(HighWaterMarks.of(table.lines()).changes(accepted(parsed)))
-        table.upsert(changes)
+    table, files, updates = LoadTable(sources, store), sources.landed(FEED), store.table("package_updates", LANDING)
+    marks = table.marks()
+    if updates.exists() and marks.updated_at:
+        passed = updates.read().where(F.isnull("last_update") | (F.col("last_update") <= marks.updated_at))
+        due = Lookup(unlisted(files, passed).select("file_id"), ["file_id"], first=F.min("file_id"))
+        files = due.join(files.where(F.col("file_id") >= due.totals["first"]), "left_semi", spread_by=["file_id"])
+    with intake(store, FEED, LOAD.read(files)) as parsed:
+        changes = LOAD.winners(marks.changes(accepted(parsed)))
+        last = summarize(accepted(parsed), ["file_id"], last_update=F.max("updated_at"))
+        with meanwhile(spark, lambda: updates.upsert(files.select(*LANDING).join(last, "file_id", "left"))):
+            table.upsert(changes)
     return changes.select(*LOAD_COLUMNS, "action")
 
 
@@ -146,7 +174,7 @@ def bulk_backfill(
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = LoadTable(sources, store)
     with intake(store, FEED, LOAD.read(packages_between(sources.landed(FEED), first_period, last_period))) as parsed:
-        lines = HighWaterMarks.of(table.lines()).history(accepted(parsed))
+        lines = table.marks().history(accepted(parsed))
         first, last = merge.instants(lines, F.min("ts"), F.max("ts"))
         stored = select_series(table.lines(), LOAD_KEY, start=first, end=last).distinct()
         stored = stored.withColumn("stored", F.lit(True))

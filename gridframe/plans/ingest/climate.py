@@ -25,7 +25,7 @@ def weather_api_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     with intake_new(sources, store, "weather_api", climate.read_forecast_arrays) as parsed:
         table.upsert(climate.forecast_values(accepted(parsed)))
     forecasts, series = table.read(), ["location_id", "variable"]
-    with meanwhile(spark, lambda: publish_coverage(store, "weather_api", forecasts, series, "ts")):
+    with meanwhile(spark, lambda: publish_coverage(store, "weather_api", table, series, "ts")):
         return mark_latest(forecasts, series, ["ts", "fetched_at", "file_id"])
 
 
@@ -33,9 +33,9 @@ def climate_means_ingest(spark: SparkSession, data_dir: str, warehouse: str | No
     """Load wide monthly regional means into the long table `climate_means`, keeping missing values."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("climate_means", climate.CLIMATE_KEY)
-    with intake(store, "climate_means", climate.read_climate_months(sources.landed("climate_means"))) as parsed:
+    with intake_new(sources, store, "climate_means", climate.read_climate_months) as parsed:
         table.upsert(climate.climate_means(parsed))
-        publish_coverage(store, "climate", table.read(), ["variable", "region"], "period_start")
+        publish_coverage(store, "climate", table, ["variable", "region"], "period_start")
     return table.read().drop("fetched_at")
 
 

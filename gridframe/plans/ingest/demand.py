@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.feeds import demand
 from gridframe.plans.ingest.steps import intake_new
 from gridframe.sources.landed import accepted, sound_files
+from gridframe.sources.summaries import replace_spanned
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
 
@@ -17,7 +18,7 @@ def smart_meter_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
     table = store.table("meter_readings", by_time="ts")
     with intake_new(sources, store, "smart_meters", demand.read_meter_readings) as parsed:
         readings = accepted(parsed).select("meter", "tariff", "ts", "kwh", "file_name")
-        table.replace_groups(readings, sound_files(parsed, "file_name"))
+        replace_spanned(store, table, readings, sound_files(parsed, "file_name"))
     return table.read().drop("file_name")
 
 
@@ -40,5 +41,5 @@ def parking_sessions_ingest(
     columns = ("site", "ticket_id", "ticket_class", "entered_at", "left_at", "minutes")
     read = partial(demand.read_parking_sessions, strip_offsets=strip_offsets)
     with intake_new(sources, store, "parking_tickets", read) as parsed:
-        table.replace_groups(accepted(parsed).select(*columns, "file_name"), sound_files(parsed, "file_name"))
+        replace_spanned(store, table, accepted(parsed).select(*columns, "file_name"), sound_files(parsed, "file_name"))
     return table.read().select(*columns)

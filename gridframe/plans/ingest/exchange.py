@@ -14,7 +14,7 @@ from gridframe.functions.numbers import or_zero
 from gridframe.functions.times import EPOCH, day_start
 from gridframe.operators.reshape import column_names, union_all, widen
 from gridframe.plans.ingest.steps import DOWNLOAD_COLUMNS, intake, intake_new, resume_from
-from gridframe.session import concurrently
+from gridframe.session import concurrently, meanwhile
 from gridframe.sources.landed import accepted, last_lines, sound_files, with_named_period
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Table, Warehouse
@@ -32,10 +32,12 @@ class Dataset:
     read: Callable[[DataFrame], DataFrame]
     winners: Callable[[DataFrame], DataFrame]
     period: str = "month"
+    indexed: str | None = None
 
     def table(self, store: Warehouse) -> Table:
         """The dataset's table."""
-        return store.table(self.table_name, self.key, by_time="delivery_start", period=self.period)
+        layout = {"by_time": "delivery_start", "period": self.period, "indexed": self.indexed}
+        return store.table(self.table_name, self.key, **layout)
 
     def upsert(self, table: Table, parsed: DataFrame, since: datetime | None) -> None:
         """Upsert the accepted rows whose delivery starts at `since` or later; all of them if that is None."""
@@ -47,7 +49,9 @@ class Dataset:
 
 _last_results = partial(last_lines, keys=RESULT_KEY)
 DATASETS = {
-    "exchange_trades": Dataset("exchange_trades", TRADE_KEY, exchange.read_trades, exchange.winning_trades, "day"),
+    "exchange_trades": Dataset(
+        "exchange_trades", TRADE_KEY, exchange.read_trades, exchange.winning_trades, period="day", indexed="trade_id"
+    ),
     "exchange_statistics": Dataset("exchange_statistics", RESULT_KEY, exchange.read_statistics, _last_results),
     "exchange_indices": Dataset("exchange_indices", RESULT_KEY, exchange.read_indices, _last_results),
     "exchange_auction": Dataset(
@@ -61,7 +65,7 @@ def _load_new_files(sources: Sources, store: Warehouse, feed: str, overlap: time
     dataset = DATASETS[feed]
     table = dataset.table(store)
     with intake_new(sources, store, feed, dataset.read) as parsed:
-        dataset.upsert(table, parsed, None if overlap is None else resume_from(table, F.col("delivery_start"), overlap))
+        dataset.upsert(table, parsed, None if overlap is None else resume_from(table, overlap))
     return table.read()
 
 
@@ -117,7 +121,7 @@ def exchange_refresh(
     def refresh(feed: str) -> DataFrame:
         dataset, files = DATASETS[feed], with_named_period(sources.landed(feed))
         table = dataset.table(store)
-        since = max(resume_from(table, F.col("delivery_start"), overlap) or earliest, earliest)
+        since = max(resume_from(table, overlap) or earliest, earliest)
         if fetched_before:
             files = files.where(F.col("fetched_at") < fetched_before)
         is_selected = F.isnull("period_end") | (F.col("period_end") >= since)
@@ -153,19 +157,21 @@ def exchange_resume_run(
 def futures_results_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Split futures result files into one table per record type, and return their fields in long form.
 
-    The tables `futures/<type>` grow a column for every field that any file names. A file that lands again
-    replaces the rows it appended before.
+    The tables `futures/<type>` grow a column for every field that any file names, and `futures_records` keeps each
+    record with just its own fields. A file that lands again replaces the rows it appended before.
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    with intake(store, "futures_results", exchange.read_futures(sources.landed("futures_results"))) as parsed:
-        records = accepted(parsed)
+    stored = store.table("futures_records", by_hash="file_name")
+    with intake_new(sources, store, "futures_results", exchange.read_futures) as parsed:
+        records = accepted(parsed).select("file_name", "line_no", "record_type", "fields")
         layouts = column_names(records.select("record_type", F.explode(F.map_keys("fields"))))
+        names = sound_files(parsed, "file_name")
 
         def append(record_type: str) -> None:
-            layout = layouts.get(record_type, ([], False))
-            rows = records.where(F.col("record_type") == record_type).select("file_name", "line_no", "fields")
+            rows = records.where(F.col("record_type") == record_type).drop("record_type")
             table = store.table(f"futures/{record_type.lower()}", by_hash="file_name", evolving=True)
-            table.replace_groups(widen(rows, *layout), sound_files(parsed, "file_name"))
+            table.replace_groups(widen(rows, *layouts.get(record_type, ([], False))), names)
 
-        concurrently(spark, [partial(append, record_type) for record_type in exchange.FUTURES_RECORD_TYPES])
-    return exchange.futures_fields(records)
+        with meanwhile(spark, lambda: stored.replace_groups(records, names)):
+            concurrently(spark, [partial(append, record_type) for record_type in exchange.FUTURES_RECORD_TYPES])
+    return exchange.futures_fields(stored.read())

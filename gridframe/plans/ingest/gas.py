@@ -15,6 +15,7 @@ from gridframe.operators.reshape import extract_measures, union_all
 from gridframe.plans.ingest.steps import intake_new, publish_latest, replace_windows, resume_from
 from gridframe.session import concurrently, materialize, meanwhile
 from gridframe.sources.landed import accepted, last_lines, sound_files
+from gridframe.sources.summaries import replace_spanned
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
 
@@ -48,7 +49,7 @@ def gas_flow_ingest(
 
         def load(name: str) -> DataFrame:
             table = store.table(f"gas_flows/{name}", by_time="period_from")
-            since = resume_from(table, floor_time("period_from", DAY), DAY)
+            since = resume_from(table, DAY, step=DAY)
             rows = records.where(table_name == name).select(*FLOW_COLUMNS, "unit", "scope")
             replace_windows(table, rows, windows, F.col("period_from"), since and max(since, history_start))
             return table.read().select(*FLOW_COLUMNS)
@@ -78,7 +79,7 @@ def _keep_last_raw_report(store: Warehouse, parsed: DataFrame) -> None:
     last_files = sound_files(parsed, "scope", "file_id").groupBy("scope").agg(F.max("file_id").alias("file_id"))
     records = accepted(parsed).join(last_files.select("file_id"), "file_id", "left_semi")
     raw = records.select("scope", "file_id", "fetched_at", "line_no", sorted_json("fields").alias("payload_json"))
-    store.table("gas_report_raw", by_time="fetched_at").replace_groups(raw, last_files.select("scope"))
+    replace_spanned(store, store.table("gas_report_raw", by_time="fetched_at"), raw, last_files.select("scope"))
 
 
 def gas_report_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -97,15 +98,14 @@ def gas_report_ingest(spark: SparkSession, data_dir: str, warehouse: str | None
         windows = RequestWindows(_whole_days(sound_files(parsed, *_DOWNLOAD)), clear_untimed=True)
         rows = measures.select("file_id", "line_no", *columns, "fetched_at")
         replace_windows(table, rows, windows, utc_midnight("gas_day"))
-        values = table.read()
-        publish_latest(store, "gas_report", values, ["scope", "measure", "dimension"], "gas_day")
-    return values.select("file_id", F.col("line_no").alias("record_no"), *columns)
+        publish_latest(store, "gas_report", table, ["scope", "measure", "dimension"], "gas_day")
+    return table.read().select("file_id", F.col("line_no").alias("record_no"), *columns)
 
 
 def capacity_booking_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Unwrap booking API answers into numbered, canonical and fingerprinted records in `capacity_bookings`."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    table = store.table("capacity_bookings", ["file_id", "record_no"], by_time="fetched_at")
+    table = store.table("capacity_bookings", ["file_id", "record_no"], by_time="fetched_at", indexed="file_id")
     with intake_new(sources, store, "capacity_bookings", gas.read_bookings) as parsed:
         records = accepted(parsed).withColumnRenamed("line_no", "record_no")
         table.upsert(records.select(*table.keys, "scope", "payload_json", "record_key", "fetched_at"))

@@ -10,11 +10,12 @@ from gridframe.feeds import market_apis
 from gridframe.feeds.market_apis import DATASETS, HORIZON_KEY, INTERVAL_KEY, PRICE_DATASETS
 from gridframe.operators.joins import Lookup
 from gridframe.operators.reshape import union_all
-from gridframe.plans.ingest.steps import intake, intake_new
+from gridframe.plans.ingest.steps import intake_new
 from gridframe.session import concurrently, meanwhile
 from gridframe.sources import paths
 from gridframe.sources.csv_export import read_csv, write_csv
 from gridframe.sources.landed import accepted, last_lines
+from gridframe.sources.summaries import greatest
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Warehouse
 
@@ -30,7 +31,9 @@ def market_api_ingest(
 ) -> DataFrame:
     """Load overlapping API answers into long price, load and wind-solar tables of UTC delivery intervals."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    with intake(store, "market_api", market_apis.read_answers(sources.landed("market_api"), datasets)) as parsed:
+    read = partial(market_apis.read_answers, datasets=datasets)
+    selection = "" if set(datasets) == set(DATASETS) else "-".join(name for name in DATASETS if name in datasets)
+    with intake_new(sources, store, "market_api", read, selection) as parsed:
 
         def load(name: str) -> DataFrame:
             table = store.table(name, INTERVAL_KEY, by_time="delivery_start")
@@ -48,7 +51,7 @@ def chart_series_ingest(spark: SparkSession, data_dir: str, warehouse: str | Non
     with intake_new(sources, store, "chart_series", market_apis.read_chart_pairs) as parsed:
         pairs = accepted(parsed)
         if table.exists():
-            stored = Lookup(table.read().groupBy("series_id").agg(F.max("ts").alias("stored_until")), ["series_id"])
+            stored = Lookup(greatest(store, table, ["series_id"], stored_until="ts"), ["series_id"])
             pairs = stored.join(pairs, "left").where(F.isnull("stored_until") | (F.col("ts") > F.col("stored_until")))
         table.upsert(market_apis.advancing_pairs(pairs), update=["mwh", "mw"])
     return table.read()

@@ -28,23 +28,26 @@ def _folder_name(prefix: str) -> str:
 def unit_registry_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load XML register shards into one table per name prefix, and return every record's fields in long form.
 
-    The tables under `unit_registry` gain columns as shards bring new fields. Keys that repeat are listed in
-    `unit_registry_repeated_keys` and do not stop the load.
+    The tables under `unit_registry` gain columns as shards bring new fields, and `unit_registry_records` keeps each
+    record with just its own. Keys that repeat are listed in `unit_registry_repeated_keys` and do not stop the load.
     """
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
-    with intake(store, "unit_registry", registers.read_registry_records(sources.landed("unit_registry"))) as parsed:
-        records = accepted(parsed)
+    stored = store.table("unit_registry_records", by_hash="file_name")
+    with intake_new(sources, store, "unit_registry", registers.read_registry_records) as parsed:
+        records = accepted(parsed).select("file_id", "file_name", "line_no", "table_name", "fields")
         layouts = column_names(registers.registry_columns(parsed.where(F.isnull("problem"))))
-        keyed = registers.key_registry_records(records)
+        names = sound_files(parsed, "file_name")
 
         def append(prefix: str) -> None:
             rows = records.where(F.col("table_name") == prefix).select("file_name", "line_no", "fields")
             table = store.table(f"unit_registry/{_folder_name(prefix)}", by_hash="file_name", evolving=True)
-            table.replace_groups(widen(rows, *layouts[prefix]), sound_files(parsed, "file_name"))
+            table.replace_groups(widen(rows, *layouts[prefix]), names)
 
-        repeats = keyed.where("key_repeats").groupBy("table_name", "record_key").agg(F.count("*").alias("records"))
-        with meanwhile(spark, lambda: store.table("unit_registry_repeated_keys").replace(repeats)):
-            concurrently(spark, [partial(append, prefix) for prefix in layouts])
+        with meanwhile(spark, lambda: concurrently(spark, [partial(append, prefix) for prefix in layouts])):
+            stored.replace_groups(records, names)
+            keyed = registers.key_registry_records(stored.read())
+            repeats = keyed.where("key_repeats").groupBy("table_name", "record_key").agg(F.count("*").alias("records"))
+            store.table("unit_registry_repeated_keys").replace(repeats)
 
     return keyed.withColumn("field", F.explode("table_fields")).select(
         "file_name",

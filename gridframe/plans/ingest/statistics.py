@@ -1,12 +1,14 @@
 """Jobs that load official statistics."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.feeds import statistics
 from gridframe.functions.text import sorted_json
 from gridframe.operators.reshape import extract_measures
-from gridframe.plans.ingest.steps import intake, intake_new, publish_latest
+from gridframe.plans.ingest.steps import intake_new, publish_latest
 from gridframe.session import meanwhile
 from gridframe.sources.landed import accepted, sound_files
 from gridframe.sources.tables import Sources
@@ -27,7 +29,7 @@ def agency_statistics_ingest(spark: SparkSession, data_dir: str, warehouse: str
         with meanwhile(spark, lambda: raw_table.replace_groups(raw, requests)):
             measures = extract_measures(records, statistics.AGENCY_RESERVED)
             table.replace_groups(measures.select(*origin, *columns), requests)
-            publish_latest(store, "agency", table.read(), ["scope", "dimension", "measure"], "period")
+            publish_latest(store, "agency", table, ["scope", "dimension", "measure"], "period")
     return table.read().select("scope", F.col("line_no").alias("record_no"), *columns)
 
 
@@ -37,8 +39,8 @@ def annual_capacity_ingest(
     """Load capacity statistics with one column per year into long rows in `annual_capacity`."""
     sources, store = Sources(spark, data_dir), Warehouse(spark, warehouse)
     table = store.table("annual_capacity", statistics.CAPACITY_KEY)
-    lines = statistics.read_annual_capacity(sources.landed("annual_capacity"), first_year, last_year)
-    with intake(store, "annual_capacity", lines) as parsed:
+    read = partial(statistics.read_annual_capacity, first_year=first_year, last_year=last_year)
+    with intake_new(sources, store, "annual_capacity", read, selection=f"{first_year}-{last_year}") as parsed:
         table.upsert(statistics.annual_capacities(accepted(parsed)))
     return table.read()
 

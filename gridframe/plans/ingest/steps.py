@@ -7,17 +7,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.operators.aggregates import coverage_summary
+from gridframe.functions.times import EPOCH, MICROSECOND
+from gridframe.operators.aggregates import coverage_summary, merge_coverage
 from gridframe.operators.joins import join_on
-from gridframe.operators.merge import RequestWindows, instants
+from gridframe.operators.merge import RequestWindows
 from gridframe.operators.ranking import latest_per_key
 from gridframe.session import materialize, meanwhile
 from gridframe.sources.landed import problems
+from gridframe.sources.summaries import PARTITION, per_partition
 from gridframe.sources.tables import Sources
 from gridframe.sources.warehouse import Table, Warehouse
 
 # Columns that readers pass along but that belong to the download rather than to its data.
 DOWNLOAD_COLUMNS = ("feed", "scope", "window_start", "window_end", "member", "member_no", "member_count", "line_no")
+# What tells one landing of a file from any other.
+LANDING = ("file_id", "file_name", "fetched_at")
 
 
 def problem_report(store: Warehouse, feed: str) -> Table:
@@ -38,29 +42,35 @@ def intake(store: Warehouse, feed: str, parsed: DataFrame) -> Iterator[DataFrame
         yield parsed
 
 
+def unlisted(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """The `LANDING` columns of the files that a table does not list. No content is read."""
+    return join_on(files.select(*LANDING), listed.select(*LANDING), LANDING, "left_anti")
+
+
 @contextmanager
 def intake_new(
-    sources: Sources, store: Warehouse, feed: str, read: Callable[[DataFrame], DataFrame]
+    sources: Sources, store: Warehouse, feed: str, read: Callable[[DataFrame], DataFrame], selection: str = ""
 ) -> Iterator[DataFrame]:
     """Like `intake`, but files that the table `applied/<feed>` lists are skipped before their content is read.
 
     A file that lands after later ones were applied has those applied again behind it, so the order of ids holds.
-    Files are listed only when the `with` block has ended well, so a run that stops is repeated by the next.
+    Files are listed only when the `with` block has ended well, so a run that stops is repeated by the next. A job
+    that takes only a part of each file names that `selection`, and gets a list of its own for it.
     """
-    files, applied = sources.landed(feed), store.table(f"applied/{feed}")
-    fresh = files.select("file_id", "file_name", "fetched_at")
+    files, applied = sources.landed(feed), store.table("-".join(filter(None, [f"applied/{feed}", selection])))
+    fresh = files.select(*LANDING)
     if applied.exists():
-        fresh = materialize(join_on(fresh, applied.read(), fresh.columns, "left_anti"))
+        fresh = materialize(unlisted(files, applied.read()))
         files = files.where(F.col("file_id") >= fresh.agg(F.min("file_id")).first()[0])
     with intake(store, feed, read(files)) as parsed:
         yield parsed
     applied.append(fresh)
 
 
-def resume_from(table: Table, time: Column, overlap: timedelta) -> datetime | None:
-    """Where a later run picks up: `overlap` before the latest stored time. None on the first run."""
-    (latest,) = instants(table.read(), F.max(time)) if table.exists() else (None,)
-    return None if latest is None else latest - overlap
+def resume_from(table: Table, overlap: timedelta, step: timedelta = MICROSECOND) -> datetime | None:
+    """Where a later run picks up: `overlap` before the `step` that holds the latest stored time. None at first."""
+    latest = table.latest_time()
+    return None if latest is None else latest - (latest - EPOCH) % step - overlap
 
 
 def replace_windows(
@@ -68,23 +78,35 @@ def replace_windows(
 ) -> None:
     """Apply downloads to a table as if each in turn had deleted its window and then added its rows.
 
-    Rows that the same files added in an earlier run are replaced too. Nothing before `since` changes.
+    Rows that the same files added in an earlier run are replaced too; they lie where these files' rows go. So only
+    those partitions and the windows' are read. Nothing before `since` changes.
     """
     is_open = F.lit(True) if since is None else time >= since
-    reloaded = windows.file_ids.withColumnRenamed("file_id", "_reloaded")
+    rows, reloaded = rows.where(is_open), windows.file_ids.withColumnRenamed("file_id", "_reloaded")
     table.replace_matching(
-        windows.match(rows.where(is_open), time, "left_anti"),
+        windows.match(rows, time, "left_anti"),
         lambda stored, how: stored.join(reloaded, is_open & (F.col("file_id") == F.col("_reloaded")), how),
         lambda stored, how: windows.match(stored, time, how, also=is_open),
         since=since,
+        within=table.partitions_of(rows, windows.days(table.by_time)) if table.exists() else None,
     )
 
 
-def publish_latest(store: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], time: str) -> None:
-    """Replace the table `<name>_latest` by the last delivered row of each key's latest time."""
-    store.table(f"{name}_latest").replace(latest_per_key(rows, keys, [time, "fetched_at", "file_id", "line_no"]))
+def publish_latest(store: Warehouse, name: str, table: Table, keys: Sequence[str], time: str, **renames: str) -> None:
+    """Replace the table `<name>_latest` by the last delivered row of each key's latest time.
+
+    Each partition's candidates are kept, so only the partitions that have changed are read.
+    """
+    order, name = [time, "fetched_at", "file_id", "line_no"], f"{name}_latest"
+    candidates = per_partition(store, name, table, lambda rows: latest_per_key(rows, [PARTITION, *keys], order))
+    store.table(name).replace(latest_per_key(candidates, keys, order).withColumnsRenamed(renames))
+
 
+def publish_coverage(store: Warehouse, name: str, table: Table, keys: Sequence[str], time: str, **renames: str) -> None:
+    """Replace the table `<name>_coverage` by the row count, time span and last download of each key.
 
-def publish_coverage(store: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], time: str) -> None:
-    """Replace the table `<name>_coverage` by the row count, time span and last download of each key."""
-    store.table(f"{name}_coverage").replace(coverage_summary(rows, keys, time))
+    Each partition's coverage is kept, so only the partitions that have changed are read.
+    """
+    name = f"{name}_coverage"
+    parts = per_partition(store, name, table, lambda rows: coverage_summary(rows, [PARTITION, *keys], time))
+    store.table(name).replace(merge_coverage(parts, keys).withColumnsRenamed(renames))

@@ -26,13 +26,13 @@ def test_job_on_odd_files_and_again_on_its_own_tables(spark, odd_files, side_by_
     def check(name):
         job, expected = entry_points()[name], getattr(feeds, name)(odd_files)
         assert expected
-        for arguments in [(Warehouse(spark).root,)] * 2 if takes(job, "warehouse") else [()]:
+        for run, arguments in enumerate([(Warehouse(spark).root,)] * 3 if takes(job, "warehouse") else [()]):
             assert_rows(job(spark, odd_files, *arguments), expected)
-            if name in REPORTS_ON_ITS_RUN:
+            if name in REPORTS_ON_ITS_RUN or (run == 1 and not Path(*arguments, "applied").exists()):
                 break
-            # As after a stop just before the files were listed as applied, the next run has to apply them again.
-            for root in arguments:
-                rmtree(Path(root, "applied"), ignore_errors=True)
+            # As after a stop just before the files were listed as applied, the third run has to apply them again.
+            if run == 1:
+                rmtree(Path(*arguments, "applied"))
 
     side_by_side(check, name)
 
