@@ -7,6 +7,8 @@ the best offer wins. Both ways choose the same donors, and in neither does a tas
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridframe.functions.columns import record
 from gridframe.functions.numbers import floor_div, nan_to_null
 from gridframe.functions.times import SECOND, micros
 from gridframe.gapfill.gaps import Gap, gap_margin, marked_tiles
-from gridframe.gapfill.grid import TILE, Grid, per_tile
+from gridframe.gapfill.grid import TILE, Grid
 from gridframe.gapfill.settings import FillSettings
-from gridframe.kernels.donors import TIE, DonorSearch, donor_offers, fill_from_donors, pack_tile
+from gridframe.kernels.donors import TIE, DonorSearch, donor_offers, donors_by_tile, pack_tile
 from gridframe.kernels.tiles import Tile
+from gridframe.operators.joins import Lookup
 from gridframe.operators.ranking import first_per_key
 from gridframe.session import materialize
 
@@ -30,6 +34,7 @@ _PACKED_TILE = """
     _series long, _tile long, _last long, periods array<long>,
     gaps array<struct<slot: long, length: int, context: array<double>>>,
     stock struct<slot: long, origin: long, step: long, core: array<int>, values: array<double>>"""
+_FOUND = {"fill": "double", "offset": "long"}
 _OFFERS = "_series long, slot long, offset long, score double, fills array<double>"
 
 
@@ -71,15 +76,28 @@ def _gap_tiles(grid: Grid, max_gap: int, margin_slots: int, margin_time: timedel
     return tiles
 
 
+def gap_tile_values(values: tuple[str, ...]) -> Column:
+    """Of a tile that is gathered in `_slots`, what the search needs; null unless a gap reaches into its core."""
+    has_gap = F.exists("_slots", lambda slot: slot["_core"] & reduce(or_, (slot[f"_open_{name}"] for name in values)))
+    needed = ["_slot", "_core", *values, *(f"_length_{name}" for name in values)]
+    lists = record(**{name: F.col("_slots")[name] for name in needed})
+    return F.when(has_gap, record(origin=F.unix_micros(F.array_min("_slots.ts")), step="_step", lists=lists))
+
+
 def _search_margins(tiles: DataFrame, values: tuple[str, ...], search: DonorSearch) -> DataFrame:
-    def search_tile(tile):
-        columns = {}
-        for name in values:
-            found = fill_from_donors(tile, tile.column(name), tile.column(f"_length_{name}"), search)
-            columns[f"_fill_{name}"], columns[f"_offset_{name}"] = found
-        return columns
+    """Each tile is gathered into one row. Only the values of those with a gap reach Python, and all else waits."""
+    found = [(f"_{kind}_{name}", data_type) for name in values for kind, data_type in _FOUND.items()]
+    schema = ", ".join(f"`{name}` array<{data_type}>" for name, data_type in found)
+
+    @F.arrow_udf(schema)
+    def search_tiles(gathered: pa.Array) -> pa.Array:
+        return donors_by_tile(gathered, values, search)
 
-    return per_tile(tiles, search_tile, ", ".join(f"`_fill_{name}` double, `_offset_{name}` long" for name in values))
+    labels = [*TILE, "_step", "_last"]
+    gathered = tiles.groupBy(*labels).agg(F.collect_list(F.struct(*tiles.drop(*labels).columns)).alias("_slots"))
+    searched = gathered.withColumn("_found", search_tiles.asNondeterministic()(gap_tile_values(values)))
+    zipped = F.arrays_zip("_slots", *(F.col("_found")[name].alias(name) for name, _ in found))
+    return searched.select(*labels, F.inline(zipped)).where("_slots._core").select("*", "_slots.*").drop("_slots")
 
 
 def _packed_tiles(tiles: DataFrame, value: str, search: DonorSearch) -> DataFrame:
@@ -90,8 +108,9 @@ def _packed_tiles(tiles: DataFrame, value: str, search: DonorSearch) -> DataFram
         packed = pack_tile(tile, tile.column(value), tile.column(f"_length_{value}"), search)
         return pa.Table.from_pylist([labels | packed], schema)
 
+    with_gaps = Lookup(tiles.where(F.col(f"_open_{value}")).select("_series").distinct(), ["_series"])
     needed = tiles.select(*TILE, "_last", "_step", "_slot", "_core", "ts", value, f"_length_{value}")
-    return materialize(needed.where(F.isnotnull("_step")).groupBy(*TILE).applyInArrow(pack, _PACKED_TILE))
+    return materialize(with_gaps.join(needed, "left_semi").groupBy(*TILE).applyInArrow(pack, _PACKED_TILE))
 
 
 def _visits(packed: DataFrame, width: Column, search: DonorSearch) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from .tiles import FLAT, Gaps, Tile, deviation_of, is_flat, mean_of, pull_edges
 
@@ -173,6 +174,25 @@ def fill_from_donors(
     return fills, offsets
 
 
+def donors_by_tile(tiles: pa.StructArray, values: tuple[str, ...], search: DonorSearch) -> pa.StructArray:
+    """For tiles given as `lists` of slots in any order, the fills and offsets in that order. Empty for a null tile."""
+    kinds = {"fill": pa.float64(), "offset": pa.int64()}
+    found = {f"_{kind}_{name}": [pa.array([], kinds[kind])] for name in values for kind in kinds}
+    sizes = np.zeros(len(tiles) + 1, np.int32)
+    for row in np.flatnonzero(tiles.is_valid()):
+        columns, step = {name: cells.values for name, cells in tiles[row]["lists"].items()}, tiles[row]["step"].as_py()
+        places = columns["_slot"].to_numpy() - np.min(columns["_slot"])
+        times = {"ts": tiles[row]["origin"].as_py() + step * places, "_step": np.full_like(places, step)}
+        tile = Tile(pa.table(columns | times))
+        for name in values:
+            results = fill_from_donors(tile, tile.column(name), tile.column(f"_length_{name}"), search)
+            for kind, result in zip(kinds, results):
+                found[f"_{kind}_{name}"].append(pa.array(result[places], from_pandas=True).cast(kinds[kind]))
+        sizes[row + 1] = len(places)
+    lists = [pa.ListArray.from_arrays(sizes.cumsum(), pa.concat_arrays(parts)) for parts in found.values()]
+    return pa.StructArray.from_arrays(lists, list(found))
+
+
 def pack_tile(tile: Tile, values: np.ndarray, lengths: np.ndarray, search: DonorSearch) -> dict:
     """A tile as one record: its values, and the gaps that start in its core with their surroundings."""
     slots, core = tile.column("_slot"), np.flatnonzero(tile.core)

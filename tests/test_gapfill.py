@@ -284,3 +284,19 @@ def test_a_failing_feed_fails_the_run_while_the_others_are_completed(spark, ware
     GapfillRun(store, "run", AS_OF).fill([Feed("t_bad", "t", rows, ONE_SERIES, LINEAR), feeds[1]])
     expected = [(1, "t/bad", "processed", *done), expected[1], (1, None, "success", 2, 8, 8, 2, 0, 2)]
     assert_rows(jobs.stored_gapfill_totals(spark, warehouse), expected)
+
+
+def test_only_the_values_of_tiles_with_a_gap_reach_the_donor_search(spark, monkeypatch):
+    slots, search = spark.sparkContext.accumulator(0), donors.donors_by_tile
+
+    def counted(tiles, *arguments):
+        assert [field.name for field in tiles.type["lists"].type] == ["_slot", "_core", "value", "_length_value"]
+        slots.add(len(tiles.drop_null().field("lists").field("_slot").flatten()))
+        return search(tiles, *arguments)
+
+    monkeypatch.setattr(donors, "donors_by_tile", counted)
+    whole = [(key, T0 + hour * HOUR, float(hour % 24)) for key in ("whole", "holed") for hour in range(5_000)]
+    rows = frame(spark, "key string, ts timestamp, value double", whole[:7_500] + whole[7_503:])
+    settings = FillSettings(method="donor_match", donor_radius=2 * DAY, donor_periods=(), tile_slots=1_000)
+    assert_rows(fill_table(rows, SeriesSpec(("key",), ("value",)), settings).select(*rows.columns), whole)
+    assert 1_000 < slots.value < 1_300
