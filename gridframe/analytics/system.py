@@ -49,6 +49,8 @@ AREA_SLOT = ("area", "ts")
 TYPED_AREA = ("area", "area_type")
 DISPATCH_EDGES = (0, 25, 50, 100, 200)
 FORECAST_HORIZONS = ("day_ahead", "intraday", "current")
+# A load this close to zero gives no percentage error.
+NEGLIGIBLE_LOAD = 1e-12
 
 
 def net_generation(generation: DataFrame) -> DataFrame:
@@ -245,3 +247,26 @@ def renewable_forecast_errors(generation: DataFrame, forecasts: DataFrame, slots
     negative = measured.join(slots.where(is_negative()), list(AREA_SLOT), "left_semi")
     errors = {f"{name}_error_mw": F.avg(F.col(f"{name}_mw") - F.col("output_mw")) for name in FORECAST_HORIZONS}
     return summarize(negative, [*TYPED_AREA, "technology", month_start()], slots=F.count("*"), **errors)
+
+
+def load_forecast_accuracy(load: DataFrame) -> DataFrame:
+    """The errors of the `day_ahead` feed against the `actual` one, per series and market day, and pooled with no day.
+
+    Only rows of the very same series and time are paired, by grouping rather than by a join.
+    """
+    series = ["resolution", "area", "area_type"]
+    feeds = {feed: F.max(F.when(F.col("feed") == feed, F.col("load_mw"))) for feed in ("day_ahead", "actual")}
+    pairs = summarize(load, [*series, "ts"], **feeds).dropna(subset=list(feeds))
+    error, size = F.col("day_ahead") - F.col("actual"), F.abs("actual")
+    daily = [*series, "local_day"]
+    return (
+        pairs.withColumn("local_day", local_date("ts"))
+        .groupingSets([daily, series], *daily)
+        .agg(
+            F.count("*").alias("pairs"),
+            F.avg(F.abs(error)).alias("mae_mw"),
+            F.sqrt(F.avg(error * error)).alias("rmse_mw"),
+            F.avg(error).alias("bias_mw"),
+            mean_where(size > NEGLIGIBLE_LOAD, percent(F.abs(error), size)).alias("mape_pct"),
+        )
+    )

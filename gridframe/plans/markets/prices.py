@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.analytics import prices
+from gridframe.analytics import prices, trades
 from gridframe.feeds import exchange
 from gridframe.plans.markets.tables import Market
 from gridframe.sources.landed import accepted
@@ -56,3 +56,10 @@ def price_products(spark: SparkSession, data_dir: str) -> DataFrame:
     days = accepted(exchange.read_auction_days(market.sources.landed("exchange_auction")))
     auctions = exchange.auction_quarters(days)
     return prices.product_months(prices.product_prices(market.price_rows(), auctions))
+
+
+def intraday_trade_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much is traded intraday as delivery nears, and at what premium over the day-ahead price."""
+    market = Market(spark, data_dir)
+    sides = exchange.winning_trades(accepted(exchange.read_trades(market.sources.landed("exchange_trades"))))
+    return trades.trade_premiums(trades.single_trades(sides), market.price_rows())

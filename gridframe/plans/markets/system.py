@@ -80,3 +80,8 @@ def renewable_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the bias of the three wind and solar forecast horizons while prices are negative."""
     market = Market(spark, data_dir).near_negative_prices()
     return system.renewable_forecast_errors(market.generation(), market.renewable_forecasts(), market.slots())
+
+
+def load_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each area's published day-ahead load forecast against the actual load, day by day and overall."""
+    return system.load_forecast_accuracy(Market(spark, data_dir).load_rows())

@@ -67,9 +67,13 @@ class Market:
         """The day-ahead price per area and quarter-hour."""
         return prices.slot_prices(self.price_rows())
 
+    def load_rows(self) -> DataFrame:
+        """The actual load and its forecast."""
+        return self._current("area_load")
+
     def load(self, feed: str = "actual") -> DataFrame:
         """The actual load, or its `day_ahead` forecast."""
-        return self._current("area_load").where(F.col("feed") == feed)
+        return self.load_rows().where(F.col("feed") == feed)
 
     def generation(self) -> DataFrame:
         """Output and consumption per technology."""
