@@ -15,7 +15,7 @@ from gridframe.llm.piece_model import PieceModel
 from gridframe.llm.pieces import round_trip
 from gridframe.llm.quality_classifier import fit_quality_model, score_quality
 from gridframe.llm.quality_rules import STATISTICS, apply_quality_rules, labelled_good
-from gridframe.llm.sharding import SHARD_BYTES, write_shards
+from gridframe.llm.sharding import write_shards
 from gridframe.llm.substring_dedup import dedup_substrings
 from gridframe.llm.subwords import Subwords
 from gridframe.llm.warc import read_archive, write_archive
@@ -23,6 +23,8 @@ from gridframe.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SUBWORD_RANKS = "byte_bpe_multi_50k.tiktoken"
+# Shards for a data loader that shuffles by drawing whole ones, which therefore have to be many and small.
+SHARD_BYTES = 2**21
 # The pages table does not say when a page was fetched, and a WARC record must.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 

@@ -18,6 +18,7 @@ from gridframe.llm.workspace import settle
 
 HASH_BITS = 62
 SHARD_BYTES = 2**25
+TASK_BYTES = 2**25
 
 _BITS_PER_PASS = 8
 
@@ -48,6 +49,10 @@ class Directory:
         """The bucket of each hash."""
         return np.searchsorted(self.starts, addresses, "right") - 1
 
+    def tasks(self) -> int:
+        """How many tasks share the writing, so that each gets about `TASK_BYTES` or one shard, whichever is more."""
+        return int(self.sizes.sum()) // max(TASK_BYTES, self.max_bytes // 2) + 1
+
     def lanes(self, buckets=slice(None)) -> np.ndarray:
         """Over how many tasks each bucket's rows overflow; 0 if they fit or are a single row."""
         overflows = (self.sizes[buckets] > self.max_bytes) & (self.rows[buckets] > 1)
@@ -128,8 +133,8 @@ def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
 def write_shards(docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one Parquet file per shard under `shards` and then the `directory`, in a new folder; read the rows back."""
     directory, spark = build_directory(docs, max_bytes), docs.sparkSession
-    placed = assign_shards(docs, directory)
-    placed.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/shards", compression="zstd")
+    placed, tasks = assign_shards(docs, directory), max(directory.tasks(), spark.sparkContext.defaultParallelism)
+    placed.repartition(tasks, "shard").write.partitionBy("shard").parquet(f"{folder}/shards", compression="zstd")
     listing = pa.table({"prefix": directory.prefixes(), "n_bytes": directory.sizes})
     spark.createDataFrame(listing).coalesce(1).write.parquet(f"{folder}/directory")
     return read_shards(spark, folder, placed.schema)

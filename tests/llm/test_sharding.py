@@ -2,13 +2,15 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from gridframe.llm.queries import sharded_documents
-from gridframe.llm.sharding import assign_shards, build_directory, read_shards, write_shards
+from gridframe.llm.queries import SHARD_BYTES, sharded_documents
+from gridframe.llm.sharding import TASK_BYTES, Directory, assign_shards, build_directory, read_shards, write_shards
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_rows, read_table, records, tuples
 
@@ -63,3 +65,15 @@ def test_the_report_lists_every_document_in_a_shard_that_fits(spark, tables):
     expected = [(row["doc_id"], len((row["text"] or "").encode())) for row in read_table(tables, "documents")]
     assert_rows(report.select("doc_id", "n_bytes"), expected)
     assert max(map(sum, sizes_by_shard(report).values())) <= 200_000
+
+
+def test_the_report_splits_the_largest_given_table_by_its_own_limit(spark, tables):
+    sizes = sizes_by_shard(sharded_documents(spark, str(Path(tables).with_name("sf0.1"))))
+    assert len(sizes) > 8 and max(map(sum, sizes.values())) <= SHARD_BYTES
+
+
+def test_the_bytes_of_a_writing_task_do_not_grow_with_the_corpus():
+    for depth in (8, 20):
+        ones = np.ones(2**depth, np.int64)
+        directory = Directory(np.arange(2**depth) << 62 - depth, depth * ones, 2**20 * ones, ones, 2**21)
+        assert TASK_BYTES / 2 < directory.sizes.sum() / directory.tasks() <= TASK_BYTES
