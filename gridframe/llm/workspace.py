@@ -16,6 +16,7 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 _SETTINGS_LOCK = Lock()
+_SETTINGS_IN_USE: dict[SparkSession, tuple[int, list[str]]] = {}
 
 # Scratch tables are mostly hashes, on which dictionaries and hard compression are wasted.
 _SCRATCH_FORMAT = {
@@ -28,15 +29,22 @@ _SCRATCH_FORMAT = {
 
 @contextmanager
 def _scratch_settings(spark: SparkSession) -> Iterator[None]:
+    """Calls can overlap, so the first one in a session makes the settings and the last one takes them back."""
     with _SETTINGS_LOCK:
-        ours = [name for name in _SETTINGS if spark.conf.get(name, None) is None]
-        for name in ours:
+        calls, ours = _SETTINGS_IN_USE.get(spark, (0, []))
+        for name in (name for name in _SETTINGS if spark.conf.get(name, None) is None):
             spark.conf.set(name, _SETTINGS[name])
+            ours.append(name)
+        _SETTINGS_IN_USE[spark] = calls + 1, ours
     try:
         yield
     finally:
-        for name in ours:
-            spark.conf.unset(name)
+        with _SETTINGS_LOCK:
+            calls, ours = _SETTINGS_IN_USE.pop(spark)
+            if calls > 1:
+                _SETTINGS_IN_USE[spark] = calls - 1, ours
+            for name in ours if calls == 1 else ():
+                spark.conf.unset(name)
 
 
 def settle(df: DataFrame) -> DataFrame:
