@@ -11,8 +11,8 @@ import tiktoken
 
 from gridframe.llm.text import bounds_of
 
-# Words come one to a line. Merging takes quadratic time, so a very long word is merged in parts.
-_PARTS = r"[^\n]{1,64}|\n"
+# Words come one to a line, and each is merged whole.
+_PARTS = r"[^\n]+|\n"
 
 
 class Subwords:

@@ -5,8 +5,10 @@ import random
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,16 @@ def test_attention_learns_to_look_further_back_than_the_last_token():
     assert (10 ** model.token_log10(*echoes(2))).reshape(-1, 16)[:, 5:14].mean() > 0.6
 
 
+def test_a_long_word_is_merged_whole():
+    vocabulary, word = subwords(), ("x" + "internationalisation" * 20).encode()
+    ranks, parts = vocabulary._encoding._mergeable_ranks, [bytes([byte]) for byte in b" " + word]
+    while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        at = min(merges)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    (packed,) = vocabulary.encode(pa.array([word])).to_pylist()
+    assert np.frombuffer(packed, vocabulary.dtype).tolist() == [ranks[part] for part in parts]
+
+
 def test_odd_rows_get_exact_base_scores_whichever_words_are_broadcast(spark):
     rows = [*ODD_ROWS, *((key, prose(key % 5, 30)) for key in range(12))]
     expected = base_scores(rows, lambda key: key is not None and key % 3 == 2)
