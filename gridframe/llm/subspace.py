@@ -97,7 +97,8 @@ def leading_eigenpairs(
 
         # Finished vectors are taken out of every product, or the filter would blow up their rounding errors.
         done = int(np.argmax(residuals > tolerance))
-        locked, high = vectors[:, :done], max(values[-1], tolerance * scale)
+        # The very last columns may have caught values from far down, which would leave the ones between undamped.
+        locked, high = vectors[:, :done], max(values[-1 - (len(values) - count) // 12], tolerance * scale)
         low = min(passes.floor(), high * (1 - 2**-10))
 
         def deflated(block: np.ndarray) -> np.ndarray:
