@@ -1,13 +1,16 @@
 """Benchmark passages are found whatever their spelling, and nothing else is."""
 
+import re
+from collections import defaultdict
+
 import pyarrow as pa
 import pytest
 
 from gridframe.llm.decontamination import WindowIndex, decontaminate, find_contamination, item_windows
-from gridframe.llm.queries import benchmark_contamination
+from gridframe.llm.queries import benchmark_contamination, read
 from gridframe.llm.text import ALPHANUMERIC, TextBlock
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import assert_rows, frame, run_statement, tuples
+from tests.support import assert_rows, frame, read_table, run_statement, tuples
 
 COUNTING = "one two three four five six seven eight nine ten eleven"
 ITEMS = [(2, COUNTING), (10, "Two, three; four five six seven eight nine ten ELEVEN"), (3, "Tiny itém"), (4, "?!")]
@@ -68,3 +71,24 @@ def test_the_report_equals_its_statement(spark, tables):
     report = benchmark_contamination(spark, tables)
     assert report.columns == columns and any(row[-1] for row in rows)
     assert_rows(report, rows)
+
+
+def test_the_given_documents_are_hit_as_by_a_plain_window_scan(spark, tables):
+    def words_of(row: dict) -> tuple[bytes, ...]:
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", (row["text"] or "").encode().lower()))
+
+    items_of, expected = defaultdict(set), []
+    for item in read_table(tables, "benchmark"):
+        words = words_of(item)
+        for at in range(max(len(words) - 9, bool(words))):
+            items_of[words[at : at + 10]].add(str(item["item_id"]))
+    for doc in read_table(tables, "documents"):
+        words, hit, named = words_of(doc), set(), set()
+        for width in set(map(len, items_of)):
+            for at in (at for at in range(len(words) - width + 1) if words[at : at + width] in items_of):
+                hit.update(range(at, at + width))
+                named |= items_of[words[at : at + width]]
+        expected.append((doc["doc_id"], len(words), len(hit), sorted(named)))
+    found = find_contamination(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+    assert any(row[2] for row in expected)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)

@@ -2,16 +2,19 @@
 
 import math
 import re
+import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridframe.llm.additive_model import AdditiveModel, Boosting
-from gridframe.llm.quality_classifier import fit_quality_model, score_quality
+from gridframe.llm.quality_classifier import fit_quality_model, score_quality, text_features
 from gridframe.llm.quality_rules import PSEUDO_COUNT, STATISTICS, apply_quality_rules, labelled_good
 from gridframe.llm.queries import held_out, quality_rule_verdicts, quality_scores, read
+from gridframe.llm.text import TextBlock
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_rows, frame, read_table, records, tuples
 
@@ -132,3 +135,60 @@ def test_the_score_report_is_accurate_on_labels_that_it_never_reads(spark, table
     marks.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     read(spark, tables, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(quality_scores(spark, str(tmp_path)), tuples(report))
+
+
+def test_features_are_those_of_measuring_each_text_by_itself(tables):
+    def measured(text: str) -> dict[str, float]:
+        words, lines = text.encode().split(), [line for line in text.encode().split(b"\n") if line]
+        letters, worded = b"".join(words).decode(), [line for line in lines if line.split()]
+        runs = Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+        repeated = {at + n for at in range(len(words) - 4) if runs[tuple(words[at : at + 5])] > 1 for n in range(5)}
+        kinds = {"symbols": "#*$%&|<>", "upper_case": string.ascii_uppercase, "digits": string.digits}
+        kinds |= {"punctuation": string.punctuation, "exclamations": "!?"}
+        counts = {name: (sum(map(letters.count, kind)), letters) for name, kind in kinds.items()} | {
+            "beyond_ascii": (sum(not one.isascii() for one in letters), letters),
+            "word_length": (len(letters), words),
+            "short_words": (sum(len(word) <= 3 for word in words), words),
+            "long_words": (sum(len(word) >= 15 for word in words), words),
+            "sentence_ends": (sum(word.endswith(b".") for word in words), words),
+            "commas": (sum(word.endswith(b",") for word in words), words),
+            "distinct_words": (len(set(words)), words),
+            "doubled_words": (sum(one == other for one, other in pairwise(words)), words),
+            "repeated_runs": (len(repeated), words),
+            "line_length": (len(words), lines),
+            "duplicate_lines": (len(worded) - len(set(worded)), lines),
+            "finished_lines": (sum(line.endswith(b".") for line in lines), lines),
+        }
+        return {"words": len(words)} | {name: part / max(len(whole), 1) for name, (part, whole) in counts.items()}
+
+    texts = [text or "" for _, text in ODD_ROWS[:-1]] + [row["text"] or "" for row in read_table(tables, "documents")]
+    features = text_features(TextBlock([text.encode() for text in texts]))
+    for place, text in enumerate(texts):
+        assert {name: values[place] for name, values in features.items()} == pytest.approx(measured(text))
+
+
+def test_boosting_and_scoring_are_those_of_growing_and_walking_each_tree():
+    draw = np.random.default_rng(5)
+    features = draw.integers(0, 9, (300, 3)).astype(float)
+    labels = (features[:, 0] * features[:, 1] + draw.normal(0, 6, 300) > 14).astype(float)
+
+    def tree(values: np.ndarray, rows: np.ndarray, chances: np.ndarray, depth: int) -> np.ndarray:
+        def newton(side: np.ndarray) -> tuple[float, float]:
+            return (labels - chances)[side].sum(), (chances * (1 - chances))[side].sum() + 2
+
+        splits = [(rows & (values <= cut), rows & (values > cut)) for cut in np.unique(values[rows])[:-1]]
+        if not depth or not splits:
+            return rows * np.divide(*newton(rows))
+        sides = max(splits, key=lambda sides: sum(slope**2 / bend for slope, bend in map(newton, sides)))
+        return sum(tree(values, side, chances, depth - 1) for side in sides)
+
+    log_odds = np.full(300, math.log((labels.sum() + 1) / (301 - labels.sum())))
+    for values in [*features.T] * 5:
+        log_odds += 0.1 * tree(values, np.ones(300, bool), 1 / (1 + np.exp(-log_odds)), 2)
+    plain = AdditiveModel(features, labels, Boosting(rounds=5, pairs=0))
+    assert plain.score(features) == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+    paired = AdditiveModel(features, labels, Boosting(rounds=5, pairs=1))
+    ((pair, table),) = [entry for entry in paired.tables.items() if len(entry[0]) == 2]
+    log_odds += [table[int(row[pair[0]]) // 4, int(row[pair[1]]) // 4] for row in features]
+    assert pair == (0, 1) and paired.score(features) == pytest.approx(1 / (1 + np.exp(-log_odds)))
