@@ -2,6 +2,10 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tables `labels` and `benchmark`.
 All but the last return the columns of `docs`.
+
+Every stage reads texts of any length whole, takes a null text as empty, gives an empty table for an empty one, and
+leaves further columns as they are, also those that its operator has names for. Each says how it treats ties and
+repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +17,25 @@ from gridframe.llm.near_dedup import drop_near_duplicates
 from gridframe.llm.pieces import round_trip
 from gridframe.llm.quality_classifier import fit_quality_model, score_quality
 from gridframe.llm.queries import held_out, piece_model, read
-from gridframe.llm.tasks import same_columns
+from gridframe.llm.tasks import same_columns, unused_name
 from gridframe.llm.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from the labelled ones, rejects. Without labels all stay."""
+    """Drop the documents that a classifier, learnt from the labelled ones, rejects. Without labels all stay.
+
+    A score of exactly one half stays. Repeated rows all stay or all go.
+    """
     model = fit_quality_model(docs, read(spark, sf_dir, "labels").where(~held_out(3)))
     return same_columns(docs, lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines that repeat earlier ones, recount `n_chars`, and drop the documents that this leaves blank."""
+    """Cut out lines that repeat earlier ones, recount `n_chars`, and drop the documents that this leaves blank.
+
+    The lowest id keeps a line, and a null id comes last. Rows that repeat both id and text count as one document, and
+    all get its result. A text that was null or blank already stays.
+    """
     stays = (F.size("removed_spans") == 0) | F.col("text").rlike(r"\S")
     cleaned = same_columns(docs, lambda rows: dedup_lines(rows).where(stays))
     if "n_chars" not in docs.columns:
@@ -33,19 +44,30 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is 80% similar in five-word shingles. Texts without words form no groups."""
+    """Keep one document of each group that is 80% similar in five-word shingles. Texts without words form no groups.
+
+    The lowest id stays, and a null id comes last. Of rows that repeat both id and text one stays, even if it is empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or hold all of a shorter one."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold all of a shorter one.
+
+    Texts without words stay, and so does everything if there is no item. Repeated rows all stay or all go.
+    """
     return same_columns(docs, lambda rows: decontaminate(rows, read(spark, sf_dir, "benchmark")))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, and `lossless`: whether the ids decode to the text. A null text has no ids."""
+    """Add `token_ids`, `n_tokens`, and `lossless`: whether the ids decode to the text. A null text has no ids.
+
+    Every row stays, repeated ones too. These three replace input columns of their names, and no other is touched.
+    """
+    own = unused_name()
     counted = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.expr("decoded = coalesce(text, '')")}
-    return round_trip(docs, piece_model()).withColumns(counted).drop("decoded")
+    tokenised = round_trip(docs.withColumnRenamed("decoded", own), piece_model()).withColumns(counted)
+    return tokenised.drop("decoded").withColumnRenamed(own, "decoded")
 
 
 STAGES = [

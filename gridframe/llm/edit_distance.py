@@ -3,6 +3,12 @@
 from collections import defaultdict
 from os.path import commonprefix
 
+import numpy as np
+
+# So many characters of a text fit into one machine word.
+HEAD = 64
+
+_CLASSES = 64
 _PIECE = 2_000
 _LOOKAHEAD = 4
 
@@ -57,6 +63,22 @@ def _unmatched(left: str, right: str) -> int:
     return max(len(right) - len(left), 0) + (free & ones).bit_count()
 
 
+def unmatched_heads(heads: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`_unmatched` for many pairs at once, given rows with a byte for each of a text's first `HEAD` characters.
+
+    That is no more than the distance of the whole texts. Characters that fall into one class only lower it.
+    """
+    rows, row = np.unique(left, return_inverse=True)
+    bits = np.where(np.arange(HEAD) < lengths[rows, None], np.uint64(1) << np.arange(HEAD, dtype=np.uint64), 0)
+    places = np.zeros(len(rows) * _CLASSES, np.uint64)
+    np.add.at(places, (np.arange(len(rows))[:, None] * _CLASSES + heads[rows] % _CLASSES).ravel(), bits.ravel())
+    free, row = np.full(len(left), 2**HEAD - 1, np.uint64), row * _CLASSES
+    for characters in (heads[right, : lengths[right].max(initial=0)] & _CLASSES - 1).T:
+        matches = free & places.take(row + characters)
+        free = free + matches | free ^ matches
+    return np.minimum(np.maximum(lengths[left], lengths[right]), HEAD) - np.bitwise_count(~free)
+
+
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether the edit distance is at most `limit`. Cheaper bounds on it go first."""
     if abs(len(left) - len(right)) > limit:

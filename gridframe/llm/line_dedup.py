@@ -1,14 +1,11 @@
 """Removing lines that repeat, or nearly repeat, an earlier line of the corpus."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.matching import UNITS, later_units
-from gridframe.llm.seeds import Seeds, seed_links
+from gridframe.llm.matching import UNITS, distinct_units, later_units
 from gridframe.llm.simhash import SimHash, normalise
 from gridframe.llm.spans import SPANS, cut_spans, spans_by_document
 from gridframe.llm.tasks import attach, expand, keyed_texts
@@ -16,7 +13,7 @@ from gridframe.llm.text import LINE_CONTENT, TextBlock, digests, owners
 from gridframe.llm.workspace import Workspace, settle
 
 
-def repeated_lines(docs: DataFrame, simhash: SimHash, seeds: Seeds) -> DataFrame:
+def repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """For each `DOCUMENT` that has any, the `removed_spans` of the lines that are not the first of their group."""
 
     def fingerprint(block: TextBlock, ranks: pa.Array, variants: pa.Array) -> list:
@@ -28,22 +25,25 @@ def repeated_lines(docs: DataFrame, simhash: SimHash, seeds: Seeds) -> DataFrame
         return [ranks.take(owner), variants.take(owner), starts, ends, digests(normal), simhash.fingerprints(normal)]
 
     with Workspace(docs.sparkSession) as work:
-        units = work.keep(expand(keyed_texts(docs), fingerprint, UNITS))
-        later = later_units(work, units, keyed_texts(docs), simhash, more_links=partial(seed_links, seeds))
+        # Fingerprints are most of the bytes, so only the distinct lines keep theirs.
+        with Workspace(docs.sparkSession) as passing:
+            lines = passing.keep(expand(keyed_texts(docs), fingerprint, UNITS))
+            nodes, units = work.keep(distinct_units(lines)), work.keep(lines.drop("sketch"))
+        later = later_units(work, units, keyed_texts(docs), simhash, nodes=nodes, outline=simhash.outline)
         return settle(spans_by_document(later, "removed_spans"))
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, blocks: int = 10, miss: float = 0.01) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, miss: float = 0.01) -> DataFrame:
     """Keep one line of each connected group of similar lines: the first in the document with the lowest id.
 
     `text` loses the others with their line feeds, and `removed_spans` says where they were. Blank lines and lines of
     ASCII punctuation alone stay. A document that loses nothing keeps its text, even null; one that loses all has an
     empty text.
 
-    The `blocks` of a SimHash connect close copies in linear time, and `Seeds` then finds the links that they missed.
-    `miss` is its chance to lose a pair of long lines with random typos right at the threshold. With 0 it loses no
-    pair at all, but takes far longer.
+    Lines are compared if they share a `SimHash` block, and linked at an edit similarity of `threshold`. There are as
+    many blocks as keep to `miss` the chance of losing long lines that differ by just so many replaced words. Typos
+    that are strewn all over a line spoil more blocks, and are missed more often.
     """
-    marked = attach(docs, repeated_lines(docs, SimHash(threshold, blocks), Seeds(threshold, miss)))
+    marked = attach(docs, repeated_lines(docs, SimHash(threshold, miss)))
     spans = F.coalesce("removed_spans", F.array().cast(SPANS))
     return cut_spans(marked.withColumn("removed_spans", spans), "removed_spans")

@@ -6,8 +6,6 @@ up connected if they are similar. That takes two steps:
 1. Each member is compared with its bucket's most central member. This is linear, and connects groups of copies.
 2. Where the other members still lie in several components, the bucket is cut into blocks of bounded size, and tasks
    compare two blocks at a time. The largest component is never compared with itself.
-
-Where bands alone would miss similar units, a second search links the components found so far.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,9 +13,10 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridframe.llm.buckets import band_keys, byte_rows, shared_buckets
 from gridframe.llm.components import connected_components
 from gridframe.llm.spans import block_spans
 from gridframe.llm.tasks import DOCUMENT, expand
@@ -33,6 +32,7 @@ _LEAST_WEIGHT = 512
 _PREPARED_BYTES = 3 * 2**20
 _PAIRS_AT_ONCE = 2**15
 _LINKS = "left long, right long"
+_TILE = ["bucket", "low", "high"]
 
 
 class Matcher(Protocol):
@@ -42,7 +42,7 @@ class Matcher(Protocol):
     band_bytes: int
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The positions of the pairs of sketch rows that deserve an exact comparison."""
+        """The positions of the pairs of sketch rows that deserve an exact comparison, by what follows the bands."""
 
     def prepare(self, text: bytes) -> Any:
         """The form of a unit's text that `similar` takes."""
@@ -51,15 +51,11 @@ class Matcher(Protocol):
         """The exact verdict on two prepared texts."""
 
 
-def _byte_rows(values: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(values), -1)
-
-
 class _Linker:
     """Verifies pairs among some rows. It skips those already connected, so it finds fewer links than rows."""
 
     def __init__(self, matcher: Matcher, nodes: pa.Array, sketches: pa.Array, texts: pa.Array):
-        self.sketches, self._matcher = _byte_rows(sketches), matcher
+        self.sketches, self._matcher = byte_rows(sketches), matcher
         self._nodes, self._texts = nodes.to_numpy().tolist(), texts
         self._parents, self._prepared, self._prepared_bytes = {}, {}, 0
 
@@ -70,6 +66,13 @@ class _Linker:
             if roots[0] != roots[1] and self._matcher.similar(self._content(one), self._content(other)):
                 self._parents[max(roots)] = min(roots)
 
+    def first_matches(self, left: np.ndarray, right: np.ndarray, found: set[int]) -> None:
+        """Add to `found` each left node that is similar to a right one. It is not tried again once it is there."""
+        survivors = self._matcher.plausible(self.sketches, left, right)
+        for one, other in zip(left[survivors].tolist(), right[survivors].tolist()):
+            if self._nodes[one] not in found and self._matcher.similar(self._content(one), self._content(other)):
+                found.add(self._nodes[one])
+
     def links(self) -> pa.RecordBatch:
         ends = (self._parents.keys(), self._parents.values())
         return pa.record_batch([pa.array(list(end), pa.int64()) for end in ends], names=["left", "right"])
@@ -90,52 +93,64 @@ class _Linker:
         return self._prepared[node]
 
 
-def _distinct_units(units: DataFrame, *carried: str) -> DataFrame:
+def distinct_units(units: DataFrame, *carried: str) -> DataFrame:
     """One numbered node per digest, at the place of its first occurrence."""
     first = F.min(F.struct(*PLACE, "end", "sketch", *carried)).alias("first")
     nodes = units.groupBy("digest").agg(first, F.count("*").alias("copies"))
     return nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
 
 
-def _banded(nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    width = matcher.band_bytes
-    keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(matcher.bands)]
-    return nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-
-
-def _bucket_members(nodes: DataFrame, matcher: Matcher) -> DataFrame:
+def _bucket_members(work: Workspace, nodes: DataFrame, matcher: Matcher) -> DataFrame:
     """The members of all shared buckets, each with its bucket's `size` and `pivot`, which has no row of its own."""
-    banded = _banded(nodes, matcher)
-    sizes = settle(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     # The original of many variants meets more of them, over all bands, than any variant does.
-    reach = F.sum("size").over(Window.partitionBy("node"))
-    members = settle(banded.join(sizes, "bucket").withColumn("reach", reach))
-    pivots = settle(members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot")))
-    return settle(members.drop("reach").join(pivots, "bucket").where("node != pivot"))
+    reach = F.sum(F.col("size") * F.col("times")).over(Window.partitionBy("node"))
+    members = work.keep(shared_buckets(work, nodes, matcher.bands, matcher.band_bytes).withColumn("reach", reach))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
+    return work.keep(members.drop("reach", "times").join(work.keep(pivots), "bucket").where("node != pivot"))
 
 
-def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_texts(nodes: DataFrame, texts: DataFrame, outline: Callable[[bytes], bytes] | None = None) -> DataFrame:
     """The sketch and text of each node. A document is sent once, however many of its units are needed."""
 
     def excerpts(block: TextBlock, wanted: pa.ListArray) -> list:
         content = [block.data[start:end] for start, end in zip(*block_spans(block, wanted))]
-        return [wanted.flatten().field("node"), wanted.flatten().field("sketch"), content]
+        sketches = wanted.flatten().field("sketch")
+        if outline:
+            sketches = [sketch + outline(text) for sketch, text in zip(sketches.to_pylist(), content)]
+        return [wanted.flatten().field("node"), sketches, content]
 
     wanted = nodes.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("node", "sketch", "start", "end")).alias("wanted"))
     sources = texts.join(settle(wanted), DOCUMENT).select("text", "wanted")
     return expand(sources, excerpts, "node long, sketch binary, text binary").dropDuplicates(["node"])
 
 
+def _paired(pairs: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
+    """For each distinct pair of a `node` and a `pivot`, the contents of both, without their bands."""
+    past_bands = F.substring("sketch", matcher.bands * matcher.band_bytes + 1, 2**31 - 1)
+    contents = contents.withColumn("sketch", past_bands)
+    pivots = contents.toDF("pivot", "pivot_sketch", "pivot_text")
+    joined = pairs.select("node", "pivot").distinct().join(contents, "node").join(pivots, "pivot")
+    return joined.select(*contents.columns, *pivots.columns)
+
+
+def _pair_linker(matcher: Matcher, pairs: pa.RecordBatch) -> tuple[_Linker, np.ndarray, np.ndarray]:
+    """A linker for a batch of `_paired`, and the rows that it has for the two sides."""
+    linker = _Linker(matcher, *map(pa.concat_arrays, zip(pairs.columns[:3], pairs.columns[3:])))
+    return linker, *np.split(np.arange(2 * len(pairs)), 2)
+
+
 def _pivot_links(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            linker = _Linker(matcher, *map(pa.concat_arrays, zip(batch.columns[:3], batch.columns[3:])))
-            linker.compare(*np.split(np.arange(2 * len(batch)), 2))
+            linker, left, right = _pair_linker(matcher, batch)
+            linker.compare(left, right)
             yield linker.links()
 
-    pivots = contents.toDF("pivot", "pivot_sketch", "pivot_text")
-    pairs = members.select("node", "pivot").distinct().join(contents, "node").join(pivots, "pivot")
-    return pairs.select(*contents.columns, *pivots.columns).mapInArrow(verify, _LINKS)
+    return _paired(members, contents, matcher).mapInArrow(verify, _LINKS)
+
+
+def _weight() -> Column:
+    return F.greatest(F.length("text") + F.length("sketch"), F.lit(_LEAST_WEIGHT)).alias("weight")
 
 
 def _open_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
@@ -155,7 +170,6 @@ def _open_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     is_inner, draw = (F.col("component") == F.col("largest.component")) & (inner > 0), F.xxhash64("node")
     return members.join(settle(buckets.where(outside > 0)), "bucket").select(
         "bucket",
-        "band",
         "node",
         "component",
         F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
@@ -170,7 +184,7 @@ def _run_ends(rows: pa.RecordBatch, names: list[str]) -> np.ndarray:
     return np.repeat(ends, np.diff(ends, prepend=0))
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+def _whole_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that never part a run of rows that agree on some columns."""
     unfinished = []
     for batch in filter(len, batches):
@@ -182,42 +196,53 @@ def whole_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[
     yield from unfinished
 
 
+def _tile_pairs(
+    rows: pa.RecordBatch, firsts: np.ndarray, matcher: Matcher, is_due: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some at a time, the due pairs of each row with its tile's from `firsts` on, in their first shared band only."""
+    keys, number = band_keys(byte_rows(rows["sketch"]), matcher.bands, matcher.band_bytes), np.arange(len(rows))
+    keys, band = np.where(keys < 0, -1 - number[:, None], keys), rows["bucket"].to_numpy() % matcher.bands
+    partners = _run_ends(rows, _TILE) - firsts
+    for some in slices_of(partners, _PAIRS_AT_ONCE):
+        left, right = np.repeat(number[some], partners[some]), ranges(firsts[some], partners[some])
+        due = is_due(left, right)
+        left, right = left[due], right[due]
+        due = (keys.take(left, axis=0) == keys.take(right, axis=0)).argmax(axis=1) == band[left]
+        yield left[due], right[due]
+
+
+def _per_tile(tiles: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """What a function makes of whole tiles, which are pairs of blocks. It gets several at a time, sorted by `block`."""
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    return ordered.mapInArrow(lambda batches: map(compute, _whole_runs(batches, _TILE)), schema)
+
+
 def _tile_links(blocks: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
-    """The links within tiles, which are pairs of blocks. A pair of nodes is tried in its first shared band only."""
-    tile = ["bucket", "low", "high"]
+    """The links between components within tiles."""
 
     def links_in(rows: pa.RecordBatch) -> pa.RecordBatch:
-        linker, number = _Linker(matcher, rows["node"], rows["sketch"], rows["text"]), np.arange(len(rows))
-        band, component = rows["band"].to_numpy(), rows["component"].to_numpy()
-        bands = linker.sketches[:, : matcher.bands * matcher.band_bytes].copy().view(f"V{matcher.band_bytes}")
-        keys = np.unique(bands, return_inverse=True)[1].reshape(bands.shape).astype(np.int32)
+        linker, component = _Linker(matcher, rows["node"], rows["sketch"], rows["text"]), rows["component"].to_numpy()
         is_diagonal = rows["low"].to_numpy() == rows["high"].to_numpy()
-        firsts = np.where(is_diagonal, number + 1, _run_ends(rows, [*tile, "block"]))
-        partners = _run_ends(rows, tile) - firsts
-        for some in slices_of(partners, _PAIRS_AT_ONCE):
-            left, right = np.repeat(number[some], partners[some]), ranges(firsts[some], partners[some])
-            due = (component[left] != component[right]) & ((keys[left] == keys[right]).argmax(axis=1) == band[left])
-            linker.compare(left[due], right[due])
+        firsts = np.where(is_diagonal, np.arange(len(rows)) + 1, _run_ends(rows, [*_TILE, "block"]))
+        for pairs in _tile_pairs(rows, firsts, matcher, lambda left, right: component[left] != component[right]):
+            linker.compare(*pairs)
         return linker.links()
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(links_in, whole_runs(batches, tile))
-
     meetings = blocks.join(contents, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     tiles = meetings.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    ordered = tiles.drop("meets", "other").repartition(*tile).sortWithinPartitions(*tile, "block")
-    return ordered.mapInArrow(verify, _LINKS)
+    return _per_tile(tiles.drop("meets", "other"), links_in, _LINKS)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _components(members: DataFrame, contents: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
+def _components(
+    work: Workspace, members: DataFrame, contents: DataFrame, matcher: Matcher, block_bytes: int
+) -> DataFrame:
     components = connected_components(_pivot_links(members, contents, matcher))
 
-    weight = F.greatest(F.length("text") + F.length("sketch"), F.lit(_LEAST_WEIGHT)).alias("weight")
-    rest = settle(members.where("size > 2").join(_labelled(contents.select("node", weight), components), "node"))
+    rest = work.keep(members.where("size > 2").join(_labelled(contents.select("node", _weight()), components), "node"))
     missed = settle(_tile_links(_open_blocks(rest, block_bytes), contents, matcher))
     return components if missed.isEmpty() else connected_components(components.union(missed))
 
@@ -228,27 +253,23 @@ def later_units(
     texts: DataFrame,
     matcher: Matcher,
     block_bytes: int = BLOCK_BYTES,
-    more_links: Callable[[DataFrame], DataFrame] | None = None,
+    nodes: DataFrame | None = None,
+    outline: Callable[[bytes], bytes] | None = None,
 ) -> DataFrame:
     """The `PLACE` and `end` of each unit that is not the first of its group, and the `first_rank` in that group.
 
-    `units` is a stored table with the columns `UNITS`, and `texts` holds the documents that they are spans of.
-    `more_links` gets every distinct unit's `node`, `text` and `component`, and gives pairs of components to unite.
+    `units` is a stored table with the columns `UNITS`, and `texts` holds the documents that they are spans of. If their
+    `distinct_units` are stored already as `nodes`, they need no sketches. `outline` extends the sketch of a unit that
+    shares a bucket by what it makes of its text.
     """
-    nodes = work.keep(_distinct_units(units))
-    members = _bucket_members(nodes, matcher)
+    nodes = work.keep(distinct_units(units)) if nodes is None else nodes
+    members = _bucket_members(work, nodes, matcher)
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     marked = nodes.join(involved.withColumn("collides", F.lit(True)), "node", "left")
-    suspects = settle(marked.where("collides OR copies > 1"))
-    contents = work.keep(_with_texts(suspects.where("collides"), texts))
-
-    components = _components(members, contents, matcher, block_bytes)
-    if more_links:
-        every = _with_texts(nodes.withColumn("sketch", F.lit(b"")), texts)
-        components = connected_components(components.union(more_links(_labelled(every, components))))
-        linked = components.select(F.explode(F.array("node", "component")).alias("node")).distinct()
-        marked = nodes.join(linked.withColumn("linked", F.lit(True)), "node", "left")
-        suspects = marked.where("linked OR copies > 1")
+    suspects = work.keep(marked.where("collides OR copies > 1"))
+    contents = work.keep(_with_texts(suspects.where("collides"), texts, outline))
+
+    components = _components(work, members, contents, matcher, block_bytes)
     grouped = settle(_labelled(suspects.select("node", "digest", *PLACE), components))
     leaders = settle(grouped.groupBy("component").agg(F.min(F.struct(*PLACE)).alias("first")))
     placed = units.join(grouped.join(leaders, "component").select("digest", "first"), "digest")
@@ -256,6 +277,12 @@ def later_units(
     return later.select(*PLACE, "end", F.col("first.rank").alias("first_rank")).distinct()
 
 
+def _banded(nodes: DataFrame, matcher: Matcher) -> DataFrame:
+    width = matcher.band_bytes
+    keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(matcher.bands)]
+    return nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+
+
 def echoing_units(work: Workspace, units: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """The `PLACE` and `end` of each distinct unit that is itself similar to one that ends before it starts.
 
@@ -278,7 +305,7 @@ def echoing_units(work: Workspace, units: DataFrame, texts: DataFrame, matcher:
         pairs = pairs.join(contents.toDF("source", "source_text"), "source").join(contents, "node")
         return settle(pairs.select("node", "text", "source_text").mapInArrow(verify, "node long"))
 
-    nodes = work.keep(_distinct_units(units, "overlapping"))
+    nodes = work.keep(distinct_units(units, "overlapping"))
     banded, places = _banded(nodes, matcher).drop("band"), nodes.select(*PLACE, "end", "node", "overlapping")
     shared = settle(banded.groupBy("bucket").count().where("count > 1").drop("count"))
     members = work.keep(banded.join(shared, "bucket").join(places, "node"))

@@ -73,7 +73,7 @@ class MinHash:
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Compare the spare hashes batch by batch, dropping pairs as soon as the posterior rules them out."""
-        spare = sketches.view("<u2")[:, self.bands * self.rows :]
+        spare = sketches.view("<u2")[:, -BATCH * len(self._needed) :]
         alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
         for batch, needed in zip(np.split(spare, len(self._needed), axis=1), self._needed):
             matches += np.count_nonzero(batch[left[alive]] == batch[right[alive]], axis=1)

@@ -1,30 +1,38 @@
 """SimHash fingerprints of normalised lines, in blocks to join on, and the exact test of edit similarity.
 
-Fingerprints that differ in fewer bits than they have blocks agree on a whole block. If every n-gram voted on every
-bit, one typo in a short line would flip an eighth of them and spoil all blocks. So each n-gram votes in the one
-block that its hash picks, and the pigeonhole argument also holds for the few n-grams that an edit changes.
+Fingerprints that differ in fewer places than they have blocks agree on a whole block. If every 4-gram voted on every
+bit, one typo would flip bits in all blocks. But an edit changes only neighbouring 4-grams, so a block is voted on by
+stretches of neighbours, and an edit spoils only the few blocks whose stretches it touches. The hashes pick them: each
+4-gram belongs to one block, and a stretch begins at the block's least. A line is read as a ring.
+
+A block can take the more voters, and so tell the more lines apart, the longer its line is. In the end it has a stretch
+in each half of the line, so that a shared phrase is not enough to agree. Each block takes these steps at other lengths.
+So the chance to meet changes gradually, and lines of unequal length still meet.
 """
 
+import math
 import unicodedata
 from fractions import Fraction
 
 import numpy as np
 
-from gridframe.llm.edit_distance import within_edits
-from gridframe.llm.text import ALPHANUMERIC, bounds_of, ranges, scramble, slices_of
+from gridframe.llm.edit_distance import HEAD, unmatched_heads, within_edits
+from gridframe.llm.text import ALPHANUMERIC, bounds_of, scramble, slices_of
 
-# A block with fewer n-grams of its own would agree between unrelated lines, so all of the line's vote in it.
-LEAST_VOTERS = 4
-# The multiplier of the hash that gives each n-gram its block.
+# The voters in each stretch that a block can have, and the length in bytes by which all blocks have come that far.
+STRETCHES = ((1,), (3,), (5,), (9,), (7, 6))
+REACHED_BY = (25, 32, 42, 54, 100)
+# The multiplier of the hash that gives each 4-gram its block and its rank there.
 BLOCK_PICKER = np.uint64(0x9E3779B97F4A7C15)
 
 _GRAM = 4
+_REACH = max(map(max, STRETCHES)) + _GRAM - 2
 _ASCII = bytes(range(128))
 _SPACED = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
 # Fingerprinting makes several arrays with eight bytes for each byte of text, which should stay in the cache.
-_BYTES_AT_ONCE = 2**16
-_LANES = np.uint64(0x0101010101010101)
-_LANE_CAPACITY = 255
+_BYTES_AT_ONCE = 2**17
+_NONE = np.uint64(2**64 - 1)
+_WORD_LENGTH = 6
 
 
 def normalise(line: bytes) -> bytes:
@@ -36,78 +44,106 @@ def normalise(line: bytes) -> bytes:
         for character in set(others) if others != others.casefold() else ():
             if character != character.casefold():
                 line = line.replace(character.encode(), character.casefold().encode())
-    return b" ".join(line.translate(_SPACED).split())
+    line = line.translate(_SPACED)
+    while len(shorter := line.replace(b"  ", b" ")) < len(line):
+        line = shorter
+    return line.strip()
 
 
-def _majority(hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-    """For consecutive, non-empty groups of hashes, `width` bytes: which low bits of each byte over half of them set.
+def blocks_needed(threshold: float, miss: float) -> int:
+    """So many blocks all differ with chance `miss` in long lines that keep a share of `threshold` of their words.
 
-    One addition counts eight bits, each in a byte of its own, over runs too short for a byte to overflow.
+    A stretch is the same in both if the least 4-gram of the two begins one that no replaced word touches.
     """
-    runs = -(-counts // _LANE_CAPACITY)
-    starts = np.repeat(bounds_of(counts)[:-1], runs) + _LANE_CAPACITY * ranges(np.zeros_like(runs), runs)
-    lanes, sums = np.empty_like(hashes), []
-    for bit in range(width):
-        np.right_shift(hashes, bit, out=lanes)
-        lanes &= _LANES
-        sums.append(np.add.reduceat(lanes, starts))
-    ones = np.stack(sums, axis=1).view(np.uint8)
-    if len(starts) > len(counts):
-        ones = np.add.reduceat(ones, bounds_of(runs)[:-1], dtype=np.int32)
-    return np.packbits(ones > (counts // 2).astype(ones.dtype)[:, None]).reshape(-1, width)
+
+    def intact(voters: int) -> float:
+        return threshold ** (1 + (voters + _GRAM - 3) / _WORD_LENGTH)
+
+    agrees = math.prod(intact(voters) / (2 - intact(1)) for voters in STRETCHES[-1])
+    return 1 if threshold == 1 else math.ceil(math.log(miss) / math.log1p(-agrees))
+
+
+def _majority(votes: list[np.ndarray]) -> np.ndarray:
+    """The bits that over half of the arrays set. All 64 are counted at once, in one array per binary digit."""
+    digits = len(votes).bit_length()
+    # The count begins so far up that the deciding vote makes it overflow.
+    start = (1 << digits) - len(votes) // 2 - 1
+    count, won = [_NONE * np.uint64(start >> digit & 1) for digit in range(digits)], np.uint64(0)
+    for carry in votes:
+        for digit in range(digits):
+            count[digit], carry = count[digit] ^ carry, count[digit] & carry
+        won = won | carry
+    return won
 
 
 class SimHash:
-    """Links lines that share a block, differ in at most `max_distance` of all bits, and are similar by edits.
+    """Links lines that share a block and are similar by edits. A block that no 4-gram belongs to is blank.
 
     Edit similarity is 1 minus the distance over the longer length, in characters of the normalised lines.
     """
 
-    def __init__(self, threshold: float, blocks: int = 10, block_bytes: int = 6, max_distance: float = 1 / 3):
-        if not 0 < threshold <= 1 or blocks < 1 or not 1 <= block_bytes <= 8:
-            raise ValueError("threshold must be in (0, 1], with at least one block of 1 to 8 bytes")
-        self.bands, self.band_bytes = blocks, block_bytes
-        self._tolerance, self._max_bits = 1 - Fraction(str(threshold)), max_distance * 8 * blocks * block_bytes
+    band_bytes = 5
+
+    def __init__(self, threshold: float, miss: float):
+        if not 0 < threshold <= 1 or not 0 < miss < 1:
+            raise ValueError("threshold must be in (0, 1] and miss in (0, 1)")
+        self.bands, self._tolerance = blocks_needed(threshold, miss), 1 - Fraction(str(threshold))
 
     def fingerprints(self, lines: list[bytes]) -> list[bytes]:
-        """The fingerprint of each normalised line, from its distinct runs of four bytes."""
-        padded = [b"  %b  " % line for line in lines]
-        sizes = np.array([len(line) for line in padded])
-        parts = (self._fingerprints(b"".join(padded[some]), sizes[some]) for some in slices_of(sizes, _BYTES_AT_ONCE))
+        """The fingerprint of each normalised line."""
+        # A ring is written out with its beginning once more, as far as a stretch can reach past its end.
+        rings = [b"%b %b" % (line, ((line[:_REACH] + b" ") * _REACH)[:_REACH]) for line in lines]
+        sizes = np.array([len(ring) for ring in rings])
+        parts = (self._fingerprints(b"".join(rings[some]), sizes[some]) for some in slices_of(sizes, _BYTES_AT_ONCE))
         return [fingerprint for part in parts for fingerprint in part]
 
-    def _voters(self, data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct runs of consecutive lines, in order of line and block, and how many each block has."""
-        grams, ends = np.ndarray(len(data), "<u4", data + bytes(_GRAM), strides=(1,)).astype(np.uint64), sizes.cumsum()
-        # Runs that reach beyond their line become repeats of its last one.
-        grams[ends[:, None] - np.arange(1, _GRAM)] = grams[ends - _GRAM, None]
-        # A key has the number of its block among those of all lines in its high half, and the run in its low one.
+    def steps(self, lengths: np.ndarray) -> np.ndarray:
+        """For lines of some lengths, the place in `STRETCHES` of each block."""
+        climbed = np.interp(np.log(lengths), np.log(REACHED_BY), np.arange(len(STRETCHES)))
+        return np.add.outer(climbed, np.arange(self.bands) / self.bands).astype(np.int8)
+
+    def _least_grams(self, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """By half, for each block of some rings: the rank of its least 4-gram there, and below it the first place."""
+        first_half = (sizes - _REACH) // 2
+        origins = np.add.outer(np.arange(len(sizes)), [0, len(sizes)]) * self.bands
         keys = grams * BLOCK_PICKER
         keys >>= 32
         keys *= self.bands
-        keys &= 0xFFFFFFFF00000000
-        keys |= grams
-        keys += np.repeat(np.arange(len(sizes), dtype=np.uint64) * self.bands << 32, sizes)
-        keys.sort()
-        keys = keys.compress(np.append(True, keys[1:] != keys[:-1]))
-        counts = np.bincount((keys >> 32).view(np.int64), minlength=len(sizes) * self.bands)
+        blocks = (keys >> 32).view(np.int64)
+        blocks += np.repeat(origins.ravel(), np.column_stack([first_half, sizes - first_half]).ravel())
         keys <<= 32
-        return keys, counts
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys[bounds_of(sizes)[1:, None] - np.arange(1, _REACH + 1)] = _NONE
+        least = np.full(2 * len(sizes) * self.bands, _NONE)
+        np.minimum.at(least, blocks, keys)
+        return least.reshape(2, -1)
 
     def _fingerprints(self, data: bytes, sizes: np.ndarray) -> list[bytes]:
-        grams, counts = self._voters(data, sizes)
-        blocks = np.zeros((len(counts), self.band_bytes), np.uint8)
-        blocks[counts > 0] = _majority(scramble(grams), counts[counts > 0], self.band_bytes)
-        if len(thin := np.flatnonzero(counts < LEAST_VOTERS)):
-            (line, block), line_bounds = np.divmod(thin, self.bands), bounds_of(counts)[:: self.bands]
-            votes = np.diff(line_bounds)[line]
-            voters = grams[ranges(line_bounds[line], votes)] | np.repeat(block + 1, votes).view(np.uint64)
-            blocks[thin] = _majority(scramble(voters), votes, self.band_bytes)
-        return blocks.ravel().view(f"V{self.bands * self.band_bytes}").tolist()
+        grams = np.ndarray(len(data), "<u4", data + bytes(_GRAM), strides=(1,)).astype(np.uint64)
+        by_half, votes = self._least_grams(grams, sizes), scramble(grams)
+        steps = self.steps(sizes - _REACH - 1).ravel()
+        blocks = np.full(len(steps), _NONE, "<u8")
+        for step, counts in enumerate(STRETCHES):
+            chosen = np.flatnonzero(steps == step)
+            least = by_half[:, chosen] if len(counts) > 1 else by_half[:, chosen].min(axis=0, keepdims=True)
+            if (voted := (least != _NONE).all(axis=0)).any():
+                firsts = (least.compress(voted, axis=1) & 0xFFFFFFFF).view(np.int64)
+                voters = [votes[skip:].take(first) for first, count in zip(firsts, counts) for skip in range(count)]
+                blocks[chosen[voted]] = _majority(voters)
+        kept = blocks.view(np.uint8).reshape(-1, 8)[:, : self.band_bytes]
+        return kept.ravel().view(f"V{self.bands * self.band_bytes}").tolist()
+
+    def outline(self, text: bytes) -> bytes:
+        """What `plausible` needs to know of a line: its length and its first characters."""
+        line = self.prepare(text)
+        return len(line).to_bytes(4, "little") + line[:HEAD].encode("utf-32-le")[::4].ljust(HEAD)
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The pairs within the Hamming distance."""
-        return np.flatnonzero(np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=1) <= self._max_bits)
+        """The pairs that their outlines, which follow the fingerprints, do not rule out. No similar pair is lost."""
+        lengths = np.ascontiguousarray(sketches[:, -HEAD - 4 : -HEAD]).view("<i4").ravel().astype(np.int64)
+        limits = np.maximum(lengths[left], lengths[right]) * self._tolerance.numerator // self._tolerance.denominator
+        alive = np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= limits)
+        return alive[unmatched_heads(sketches[:, -HEAD:], lengths, left[alive], right[alive]) <= limits[alive]]
 
     def prepare(self, text: bytes) -> str:
         """The characters of the normalised line."""

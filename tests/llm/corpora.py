@@ -1,8 +1,10 @@
 """Small made-up corpora."""
 
 import random
+from contextlib import contextmanager
 from math import inf, nan
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu ñé ö
 # Names that the operators use for their own columns, in results or on the way there.
 CLASHING = (
     "rank variant node digest sketch start end bucket label component_id kept score n_words item_ids hit_spans "
-    "token_ids shard removed_spans features hash runs leaf query_id"
+    "token_ids shard removed_spans features hash decoded runs leaf query_id"
 ).split()
 
 
@@ -90,3 +92,24 @@ def shingle_set(text: str | None, width: int) -> set:
 def jaccard_at_least(percent: int):
     """A test of two sets. Empty ones fail it."""
     return lambda one, other: bool(one) and 100 * len(one & other) >= percent * len(one | other)
+
+
+@contextmanager
+def rows_through_python(spark):
+    """Gives a list that afterwards holds how many rows each `mapInArrow` within the block took in or gave out."""
+    frames, counters, totals = type(spark.range(0)), [], []
+    original = frames.mapInArrow
+
+    def counted(df, function, schema):
+        taken, given = pair = [spark.sparkContext.accumulator(0) for _ in range(2)]
+        counters.extend(pair)
+
+        def tallied(batches, counter):
+            return (counter.add(len(batch)) or batch for batch in batches)
+
+        return original(df, lambda batches: tallied(function(tallied(batches, taken)), given), schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "mapInArrow", counted)
+        yield totals
+    totals.extend(counter.value for counter in counters)

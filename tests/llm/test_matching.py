@@ -29,7 +29,9 @@ def test_no_links_have_no_components(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 2**13])
-def test_no_link_is_lost_in_a_bucket_whose_pivot_resembles_few(spark, block_bytes):
+def test_no_link_is_lost_in_a_bucket_whose_pivot_resembles_few(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr("gridframe.llm.buckets.ENTRIES_PER_TASK", block_bytes // 64)
+
     class Nearby:
         """Numbers are similar if they differ by 3 at most. They share a bucket by parity, or else by hundreds."""
 
