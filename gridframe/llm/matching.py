@@ -277,43 +277,73 @@ def later_units(
     return later.select(*PLACE, "end", F.col("first.rank").alias("first_rank")).distinct()
 
 
-def _banded(nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    width = matcher.band_bytes
-    keys = [F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(matcher.bands)]
-    return nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+def _node_batch(nodes: set[int]) -> pa.RecordBatch:
+    return pa.record_batch({"node": pa.array(list(nodes), pa.int64())})
 
 
-def echoing_units(work: Workspace, units: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+def _tile_echoes(members: DataFrame, contents: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
+    """The members marked `seeks` that are similar to an earlier one of their bucket.
+
+    Each block of seekers meets each block of all members in a tile, and a tile names a seeker once at most.
+    """
+
+    def echoes_in(rows: pa.RecordBatch) -> pa.RecordBatch:
+        rank, variant, start, end, overlapping = (np.asarray(rows[name]) for name in (*PLACE, "end", "overlapping"))
+
+        def is_due(later: np.ndarray, source: np.ndarray) -> np.ndarray:
+            before = end[source] <= start[later]
+            for order in (variant, rank):
+                before = np.where(order[source] == order[later], before, order[source] < order[later])
+            return before & (overlapping[later] | overlapping[source])
+
+        linker, found = _Linker(matcher, rows["node"], rows["sketch"], rows["text"]), set()
+        for pairs in _tile_pairs(rows, _run_ends(rows, [*_TILE, "block"]), matcher, is_due):
+            linker.first_matches(*pairs, found)
+        return _node_batch(found)
+
+    weights = {"lows": F.when(F.col("seeks"), F.col("weight")), "highs": F.col("weight")}
+    counts = [F.ceil(F.sum(weight) / block_bytes).alias(name) for name, weight in weights.items()]
+    rows = members.join(settle(members.groupBy("bucket").agg(*counts).where("lows > 0")), "bucket")
+    # Block 0 of a tile holds its seekers, and block 1 its sources.
+    sides = rows.join(contents, "node").withColumn("block", F.expr("explode(sequence(IF(seeks, 0, 1), 1))"))
+    met = sides.withColumn("other", F.expr("explode(sequence(0, IF(block = 0, highs, lows) - 1))"))
+    low = F.expr("IF(block = 0, pmod(xxhash64(node), lows), other) AS low")
+    high = F.expr("IF(block = 0, other, pmod(xxhash64(node), highs)) AS high")
+    tiles = met.select("bucket", low, high, "block", *PLACE, "end", "overlapping", *contents.columns)
+    return _per_tile(tiles, echoes_in, "node long")
+
+
+def echoing_units(
+    work: Workspace, units: DataFrame, texts: DataFrame, matcher: Matcher, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The `PLACE` and `end` of each distinct unit that is itself similar to one that ends before it starts.
 
     Units marked `overlapping` resemble their neighbours, so groups would chain through a text that never repeats.
-    Two unmarked units are not compared. A unit tries the first of each of its buckets, and only then all others.
+    Two unmarked units are not compared. A unit tries the one that ends first in each of its buckets, and only then
+    all others, in tiles of bounded size.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = set()
-            for node, *both in zip(*(column.to_pylist() for column in batch.columns)):
-                if node not in found and matcher.similar(*map(matcher.prepare, both)):
-                    found.add(node)
-            yield pa.record_batch({"node": pa.array(list(found), pa.int64())})
-
-    def echoes(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        before = F.struct("other.rank", "other.variant", F.col("other.end").alias("start")) <= F.struct(*PLACE)
-        met = later.join(earlier, "bucket").where(before & F.expr("overlapping OR other.overlapping"))
-        pairs = met.select("node", F.col("other.node").alias("source")).distinct()
-        pairs = pairs.join(contents.toDF("source", "source_text"), "source").join(contents, "node")
-        return settle(pairs.select("node", "text", "source_text").mapInArrow(verify, "node long"))
+        for batch in filter(len, batches):
+            (linker, left, right), found = _pair_linker(matcher, batch), set()
+            linker.first_matches(left, right, found)
+            yield _node_batch(found)
 
     nodes = work.keep(distinct_units(units, "overlapping"))
-    banded, places = _banded(nodes, matcher).drop("band"), nodes.select(*PLACE, "end", "node", "overlapping")
-    shared = settle(banded.groupBy("bucket").count().where("count > 1").drop("count"))
-    members = work.keep(banded.join(shared, "bucket").join(places, "node"))
-    members = work.keep(members.join(members.where("overlapping").select("bucket").distinct(), "bucket"))
-    involved = nodes.withColumn("sketch", F.lit(b"")).join(members, "node", "left_semi")
-    contents = work.keep(_with_texts(involved, texts).drop("sketch"))
-
-    others = members.select("bucket", F.struct(*places.columns).alias("other"))
-    found = echoes(members, others.groupBy("bucket").agg(F.min("other").alias("other")))
-    found = found.union(echoes(members.join(found, "node", "left_anti"), others))
+    places, start = nodes.select(*PLACE, "end", "node", "overlapping"), F.struct(*PLACE)
+    members = work.keep(shared_buckets(work, nodes, matcher.bands, matcher.band_bytes).join(places, "node"))
+    end = F.struct(*DOCUMENT, F.col("end").alias("start")).alias("first_end")
+    first = F.min(F.struct(end, F.col("node").alias("pivot"), F.col("overlapping").alias("pivot_overlapping")))
+    has_pairs = F.bool_or("overlapping") & (first["first_end"] <= F.max(start))
+    buckets = members.groupBy("bucket").agg(first.alias("first"), has_pairs.alias("has_pairs")).where("has_pairs")
+    members = members.join(settle(buckets.select("bucket", "first.*")), "bucket")
+    members = work.keep(members.withColumn("seeks", F.col("first_end") <= start).drop("first_end"))
+    contents = work.keep(_with_texts(nodes.join(members, "node", "left_semi"), texts))
+
+    pairs = _paired(members.where("seeks AND (overlapping OR pivot_overlapping)"), contents, matcher)
+    found = settle(pairs.mapInArrow(verify, "node long").distinct())
+    rest = members.where("size > 2").join(contents.select("node", _weight()), "node")
+    rest = rest.join(found.withColumn("found", F.lit(True)), "node", "left")
+    rest = work.keep(rest.withColumn("seeks", F.col("seeks") & F.isnull("found")))
+    found = found.union(settle(_tile_echoes(rest, contents, matcher, block_bytes)))
     return places.join(found, "node", "left_semi").select(*PLACE, "end")

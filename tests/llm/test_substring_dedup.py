@@ -5,7 +5,16 @@ from itertools import combinations, permutations
 
 from gridframe.llm.queries import deduplicated_passages
 from gridframe.llm.substring_dedup import dedup_substrings
-from tests.llm.corpora import ODD_ROWS, documents, edited, first_of_group, jaccard_at_least, prose, shingle_set
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    edited,
+    first_of_group,
+    jaccard_at_least,
+    prose,
+    rows_through_python,
+    shingle_set,
+)
 from tests.support import assert_rows, read_table, records
 
 
@@ -97,6 +106,17 @@ def test_a_tangle_of_overlapping_excerpts_equals_the_full_search(spark):
     assert [row["text"].split() for row in cleaned] == remaining_words(texts, 21)
 
 
+def test_a_large_group_of_near_copies_loses_no_match_and_makes_rows_in_proportion(spark):
+    draw, lines = random.Random(3), f"{prose(1, 40)} \n{prose(2, 40)}"
+    texts = [edited(lines, draw.randrange(30, 50), draw.randrange(80), mark=f"q{key}") for key in range(2_500)]
+    with rows_through_python(spark) as rows:
+        cleaned = records(dedup_substrings(documents(spark, texts), miss=1e-6).orderBy("doc_id"))
+    sets, similar = [shingle_set(text, 5) for text in texts], jaccard_at_least(80)
+    expected = [any(similar(own, other) for other in sets[:key]) for key, own in enumerate(sets)]
+    assert [row["text"] == "" for row in cleaned] == expected
+    assert sum(similar(own, sets[0]) for own in sets) < sum(expected) / 4 and max(rows) < 100 * len(texts)
+
+
 def test_odd_rows_stay_as_they_are_and_their_copies_go(spark):
     ending = " ".join(prose(107, 120_000).split()[-50:])
     cleaned = dedup_substrings(documents(spark, [*ODD_ROWS, (None, f"kept {ending}")])).select("doc_id", "text")
@@ -110,3 +130,4 @@ def test_the_report_cuts_every_repeated_run_and_little_else(spark, tables):
     assert all(row["n_removed"] >= least for row, least in zip(report, verbatim, strict=True))
     assert all(len((row["text"] or "").encode().split()) == row["n_words"] - row["n_removed"] for row in report)
     assert 0 < sum(row["has_duplicate"] for row in report) < 1.05 * sum(map(bool, verbatim))
+    assert sum(row["n_removed"] for row in report) > sum(verbatim)
