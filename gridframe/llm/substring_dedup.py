@@ -1,7 +1,7 @@
 """Removing long passages that repeat an earlier part of the corpus.
 
 Paragraphs, which end at line feeds, are matched by banded MinHash and exact Jaccard similarity, and each connected
-group keeps its first. Neighbouring short paragraphs are sketched together, and go if they resemble earlier text.
+group keeps its first. Short paragraphs are sketched with their neighbours, and go if they resemble earlier text.
 That cannot see a passage that starts or ends inside a paragraph, so every run of `min_words` words is also treated
 as a paragraph of its own. Those must be equal, and one band is enough for them: the least hash of the run's long
 shingles, which most neighbouring runs share.
@@ -47,6 +47,13 @@ def _passages(sizes: np.ndarray, owner: np.ndarray, min_words: int) -> np.ndarra
     return np.unique(ends[:, sound], axis=1)
 
 
+def _stranded(sizes: np.ndarray, owner: np.ndarray, min_words: int) -> np.ndarray:
+    """The first paragraph of each row of short ones that, between long ones or a text's ends, makes no passage."""
+    is_long = sizes >= min_words
+    heads = np.flatnonzero(np.diff(2 * owner + is_long, prepend=-1))
+    return heads[part_sums(sizes, np.append(heads, len(sizes))) < min_words]
+
+
 def similar_paragraphs(texts: DataFrame, minhash: MinHash, min_words: int) -> DataFrame:
     """For each `DOCUMENT` that has any, the `removed_spans` of the paragraphs that resemble earlier ones."""
 
@@ -56,10 +63,18 @@ def similar_paragraphs(texts: DataFrame, minhash: MinHash, min_words: int) -> Da
         firsts, lasts = (np.searchsorted(words.starts, edges) for edges in (lines.starts, lines.ends))
         worded, owner = np.flatnonzero(lasts > firsts), owners(lines.bounds)
         heads, tails = worded[_passages((lasts - firsts)[worded], owner[worded], min_words)]
-        owner, starts, ends, firsts = owner[heads], lines.starts[heads], lines.ends[tails], firsts[heads]
-        sketches = minhash.sketches(*minhash.shingle_hashes(words.hashes(), firsts, lasts[tails] - firsts))
+        # Stranded paragraphs are filled up with the words after them, or at the end of a text with those before.
+        stranded = worded[_stranded((lasts - firsts)[worded], owner[worded], min_words)]
+        stranded = stranded[words.counts[owner[stranded]] >= min_words]
+        filled = np.minimum(firsts[stranded], words.bounds[owner[stranded] + 1] - min_words)
+
+        starts = np.append(lines.starts[heads], words.starts[filled])
+        ends = np.append(lines.ends[tails], words.ends[filled + min_words - 1])
+        firsts, lasts = np.append(firsts[heads], filled), np.append(lasts[tails], filled + min_words)
+        owner, overlapping = owner[np.append(heads, stranded)], np.append(heads < tails, np.ones(len(filled), bool))
+        sketches = minhash.sketches(*minhash.shingle_hashes(words.hashes(), firsts, lasts - firsts))
         content, shift = digests(block.data[start:end] for start, end in zip(starts, ends)), block.bounds[owner]
-        return [ranks.take(owner), variants.take(owner), starts - shift, ends - shift, content, sketches, heads < tails]
+        return [ranks.take(owner), variants.take(owner), starts - shift, ends - shift, content, sketches, overlapping]
 
     with Workspace(texts.sparkSession) as work:
         units = work.keep(expand(texts, sketch, f"{UNITS}, overlapping boolean"))
@@ -129,7 +144,8 @@ def dedup_substrings(
 
     The first occurrence, by id and then by position, stays. Paragraphs are alike at a Jaccard similarity of
     `threshold` over `width`-word shingles, and the bands are tuned to lose such a pair with probability `miss` at
-    most. Shorter paragraphs are compared together with as many short neighbours as reach `min_words`.
+    most. Shorter paragraphs are compared together with as many short neighbours as reach `min_words`, or else with as
+    many words of a long one.
 
     Word-for-word repeats are always found. Case (A to Z) and spacing do not count. A document that loses
     nothing keeps its text, even null; one that loses all has an empty text.

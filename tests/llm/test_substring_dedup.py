@@ -36,6 +36,10 @@ def joined_paragraphs(text: str, length: int) -> set[range]:
         run = sizes[first:stop]
         if max(run) < length <= sum(run) and min(sum(run[1:]), sum(run[:-1])) < length:
             joined.add(range(sum(sizes[:first]), sum(sizes[:stop])))
+        beside = sizes[max(first - 1, 0) : first] + sizes[stop : stop + 1]
+        if 0 < sum(run) < length <= min(beside, default=0):
+            start = min(sum(sizes[:first]), sum(sizes) - length)
+            joined.add(range(start, start + length))
     return joined
 
 
@@ -65,12 +69,13 @@ def test_similar_paragraphs_and_embedded_passages_are_cut(spark):
         f"{paragraph}\nbefore {passage} after\n{short}",
         f"title\n{edited(paragraph, 45)}\nending",
         f"{prose(4, 30)} {passage.replace(' ', chr(10), 3).replace('b', 'B')} {prose(5, 30)}",
-        f"only {short} here",
+        f"{prose(6, 10)} {short} {prose(7, 10)}",
         paragraph,
+        f"only {short} here",
     ]
     expected = [(0, texts[0], 0), (1, "title\nending", 90), (2, f"{prose(4, 30)} {prose(5, 30)}", 50), (3, texts[3], 0)]
     cleaned = dedup_substrings(documents(spark, texts))
-    assert_rows(cleaned.select("doc_id", "text", "n_removed"), [*expected, (4, "", 90)])
+    assert_rows(cleaned.select("doc_id", "text", "n_removed"), [*expected, (4, "", 90), (5, "", 51)])
     (span,) = records(cleaned.where("doc_id = 1"))[0]["removed_spans"]
     assert texts[1].encode()[span["start"] : span["end"]].decode() == edited(paragraph, 45)
 
@@ -92,6 +97,13 @@ def test_edited_passages_of_short_paragraphs_are_cut_and_never_match_themselves(
     assert_rows(dedup_substrings(documents(spark, texts)).select("doc_id", "text"), list(enumerate(expected)))
 
 
+def test_a_short_paragraph_between_long_ones_is_sketched_with_their_words(spark):
+    short, long = prose(1, 45), prose(2, 70)
+    texts = [f"{prose(3, 60)}\n{short}\n{long}", f"{prose(4, 60)}\n{edited(short, 43)}\n{long}"]
+    cleaned = dedup_substrings(documents(spark, texts), miss=1e-6)
+    assert_rows(cleaned.select("doc_id", "text"), [(0, texts[0]), (1, prose(4, 60))])
+
+
 def test_a_tangle_of_overlapping_excerpts_equals_the_full_search(spark):
     draw, source = random.Random(5), prose(6, 1_500).split()
 
