@@ -259,7 +259,7 @@ def later_units(
     """The `PLACE` and `end` of each unit that is not the first of its group, and the `first_rank` in that group.
 
     `units` is a stored table with the columns `UNITS`, and `texts` holds the documents that they are spans of. If their
-    `distinct_units` are stored already as `nodes`, they need no sketches. `outline` extends the sketch of a unit that
+    `distinct_units` are kept in `work` as `nodes`, they need no sketches. `outline` extends the sketch of a unit that
     shares a bucket by what it makes of its text.
     """
     nodes = work.keep(distinct_units(units)) if nodes is None else nodes
@@ -267,6 +267,7 @@ def later_units(
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     marked = nodes.join(involved.withColumn("collides", F.lit(True)), "node", "left")
     suspects = work.keep(marked.where("collides OR copies > 1"))
+    work.release(nodes)
     contents = work.keep(_with_texts(suspects.where("collides"), texts, outline))
 
     components = _components(work, members, contents, matcher, block_bytes)

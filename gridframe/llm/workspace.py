@@ -57,19 +57,26 @@ class Workspace:
     """A new folder for tables that are worth compressing. A `with` block removes it at its end."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folder, self._tables = spark, scratch_folder(spark, "corpus"), 0
+        self._spark, self._folder, self._tables = spark, scratch_folder(spark, "corpus"), []
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write a table and read it again."""
-        self._tables += 1
-        path = f"{self._folder}/{self._tables}"
+        path = f"{self._folder}/{len(self._tables)}"
         with _scratch_settings(self._spark):
             df.write.options(**_SCRATCH_FORMAT).parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        self._tables.append(self._spark.read.schema(df.schema).parquet(path))
+        return self._tables[-1]
+
+    def release(self, table: DataFrame) -> None:
+        """Delete one table that `keep` has returned, as soon as nothing reads it any more."""
+        self._delete(f"{self._folder}/{self._tables.index(table)}")
 
     def remove(self) -> None:
         """Delete the folder, and with it every table that `keep` has written."""
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        self._delete(self._folder)
+
+    def _delete(self, own: str) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(own)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def __enter__(self) -> "Workspace":
