@@ -9,6 +9,8 @@ import numpy as np
 HEAD = 64
 
 _CLASSES = 64
+# Side by side, fewer pairs than this are slower than one by one, and more words than this leave the cache.
+_LEAST_PAIRS, _MOST_WORDS = 32, 2**12
 _PIECE = 2_000
 _LOOKAHEAD = 4
 
@@ -79,6 +81,53 @@ def unmatched_heads(heads: np.ndarray, lengths: np.ndarray, left: np.ndarray, ri
     return np.minimum(np.maximum(lengths[left], lengths[right]), HEAD) - np.bitwise_count(~free)
 
 
+def _class_columns(texts: list[bytes], rows: np.ndarray, height: int) -> np.ndarray:
+    return np.array([texts[row] for row in rows], f"S{height}").view(np.uint8).reshape(-1, height).T & _CLASSES - 1
+
+
+def _distances(texts: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The edit distances of pairs of texts between the classes of their bytes, all in the same array operations.
+
+    Each left text takes several machine words. Every word runs one column behind the one below it, so that its carries
+    are ready in time and all can advance at once.
+    """
+    sizes, lengths = (np.array([len(texts[row]) for row in side]) for side in (left, right))
+    words, pairs, (rows, row) = -(-sizes.max() // HEAD), len(left), np.unique(left, return_inverse=True)
+    origins, word = np.arange(words * len(rows)).reshape(words, -1) * _CLASSES, np.arange(words)[:, None]
+    places, above = np.zeros(origins.size * _CLASSES, np.uint64), _class_columns(texts, rows, words * HEAD)
+    for bit in range(HEAD):
+        places[origins + above[bit::HEAD]] |= np.uint64(1 << bit)
+
+    origins, throughout = origins.take(row, axis=1), range(words - 1, lengths.min())
+    beside = np.pad(_class_columns(texts, right, lengths.max()), ((words - 1, words - 1), (0, 0))).copy()
+    rises, falls = np.full((words, pairs), 2**HEAD - 1, np.uint64), np.zeros((words, pairs), np.uint64)
+    gained, lost = np.ones((words + 1, pairs), np.uint64), np.zeros((words + 1, pairs), np.uint64)
+    for step in range(lengths.max() + words - 1):
+        matches = places.take(origins + beside[step : step + words][::-1]) | falls | lost[:-1]
+        level = ((matches & rises) + rises ^ rises) | matches
+        ups, downs = falls | ~(level | rises), rises & level
+        gains, losses = ups << 1 | gained[:-1], downs << 1 | lost[:-1]
+        gained[1:], lost[1:] = ups >> HEAD - 1, downs >> HEAD - 1
+        moved = losses | ~(level | gains), gains & level
+        if step not in throughout:
+            moved = np.where(np.where(step < word, lengths.max(), step - word) < lengths, moved, (rises, falls))
+        rises, falls = moved
+    used = ~(np.uint64(2**HEAD - 1) << (sizes - word * HEAD).clip(0, HEAD).astype(np.uint64))
+    return lengths + (np.bitwise_count(rises & used).astype(np.int64) - np.bitwise_count(falls & used)).sum(axis=0)
+
+
+def least_distances(texts: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Lower bounds on the distances of pairs of non-empty texts: close ones where many are of like size, else 0."""
+    sizes, bounds = np.array([len(text) for text in texts], np.int64)[left], np.zeros(len(left), np.int64)
+    scales = np.frexp(sizes // HEAD)[1]
+    for scale in np.unique(scales):
+        alike = np.flatnonzero(scales == scale)
+        for some in np.array_split(alike[np.argsort(sizes[alike])], sizes[alike].sum() // HEAD // _MOST_WORDS + 1):
+            if len(some) >= _LEAST_PAIRS:
+                bounds[some] = _distances(texts, left[some], right[some])
+    return bounds
+
+
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether the edit distance is at most `limit`. Cheaper bounds on it go first."""
     if abs(len(left) - len(right)) > limit:

@@ -29,7 +29,7 @@ def repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
         with Workspace(docs.sparkSession) as passing:
             lines = passing.keep(expand(keyed_texts(docs), fingerprint, UNITS))
             nodes, units = work.keep(distinct_units(lines)), work.keep(lines.drop("sketch"))
-        later = later_units(work, units, keyed_texts(docs), simhash, nodes=nodes, outline=simhash.outline)
+        later = later_units(work, units, keyed_texts(docs), simhash, nodes=nodes)
         return settle(spans_by_document(later, "removed_spans"))
 
 

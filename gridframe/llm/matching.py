@@ -8,8 +8,9 @@ up connected if they are similar. That takes two steps:
    compare two blocks at a time. The largest component is never compared with itself.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from typing import Any, Protocol
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +36,29 @@ _LINKS = "left long, right long"
 _TILE = ["bucket", "low", "high"]
 
 
-class Matcher(Protocol):
+class Matcher(ABC):
     """What makes two units similar. A sketch begins with `bands` bands of `band_bytes` each."""
 
     bands: int
     band_bytes: int
 
+    def outline(self, text: bytes) -> bytes:
+        """What to add to the sketch of a unit once it is known to share a bucket."""
+        return b""
+
+    @abstractmethod
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The positions of the pairs of sketch rows that deserve an exact comparison, by what follows the bands."""
 
+    def screened(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The positions of the plausible pairs, few of which are similar, that a joint look at their texts leaves."""
+        return np.arange(len(left))
+
+    @abstractmethod
     def prepare(self, text: bytes) -> Any:
         """The form of a unit's text that `similar` takes."""
 
+    @abstractmethod
     def similar(self, left: Any, right: Any) -> bool:
         """The exact verdict on two prepared texts."""
 
@@ -59,8 +71,10 @@ class _Linker:
         self._nodes, self._texts = nodes.to_numpy().tolist(), texts
         self._parents, self._prepared, self._prepared_bytes = {}, {}, 0
 
-    def compare(self, left: np.ndarray, right: np.ndarray) -> None:
+    def compare(self, left: np.ndarray, right: np.ndarray, screen: bool = False) -> None:
         survivors = self._matcher.plausible(self.sketches, left, right)
+        if screen:
+            survivors = survivors[self._matcher.screened(self._texts, left[survivors], right[survivors])]
         for one, other in zip(left[survivors].tolist(), right[survivors].tolist()):
             roots = self._root(self._nodes[one]), self._root(self._nodes[other])
             if roots[0] != roots[1] and self._matcher.similar(self._content(one), self._content(other)):
@@ -109,14 +123,13 @@ def _bucket_members(work: Workspace, nodes: DataFrame, matcher: Matcher) -> Data
     return work.keep(members.drop("reach", "times").join(work.keep(pivots), "bucket").where("node != pivot"))
 
 
-def _with_texts(nodes: DataFrame, texts: DataFrame, outline: Callable[[bytes], bytes] | None = None) -> DataFrame:
+def _with_texts(nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """The sketch and text of each node. A document is sent once, however many of its units are needed."""
 
     def excerpts(block: TextBlock, wanted: pa.ListArray) -> list:
         content = [block.data[start:end] for start, end in zip(*block_spans(block, wanted))]
-        sketches = wanted.flatten().field("sketch")
-        if outline:
-            sketches = [sketch + outline(text) for sketch, text in zip(sketches.to_pylist(), content)]
+        sketches = wanted.flatten().field("sketch").to_numpy(zero_copy_only=False)
+        sketches = [sketch + matcher.outline(text) for sketch, text in zip(sketches, content)]
         return [wanted.flatten().field("node"), sketches, content]
 
     wanted = nodes.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("node", "sketch", "start", "end")).alias("wanted"))
@@ -225,7 +238,7 @@ def _tile_links(blocks: DataFrame, contents: DataFrame, matcher: Matcher) -> Dat
         is_diagonal = rows["low"].to_numpy() == rows["high"].to_numpy()
         firsts = np.where(is_diagonal, np.arange(len(rows)) + 1, _run_ends(rows, [*_TILE, "block"]))
         for pairs in _tile_pairs(rows, firsts, matcher, lambda left, right: component[left] != component[right]):
-            linker.compare(*pairs)
+            linker.compare(*pairs, screen=True)
         return linker.links()
 
     meetings = blocks.join(contents, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
@@ -254,13 +267,11 @@ def later_units(
     matcher: Matcher,
     block_bytes: int = BLOCK_BYTES,
     nodes: DataFrame | None = None,
-    outline: Callable[[bytes], bytes] | None = None,
 ) -> DataFrame:
     """The `PLACE` and `end` of each unit that is not the first of its group, and the `first_rank` in that group.
 
     `units` is a stored table with the columns `UNITS`, and `texts` holds the documents that they are spans of. If their
-    `distinct_units` are kept in `work` as `nodes`, they need no sketches. `outline` extends the sketch of a unit that
-    shares a bucket by what it makes of its text.
+    `distinct_units` are kept in `work` as `nodes`, they need no sketches.
     """
     nodes = work.keep(distinct_units(units)) if nodes is None else nodes
     members = _bucket_members(work, nodes, matcher)
@@ -268,7 +279,7 @@ def later_units(
     marked = nodes.join(involved.withColumn("collides", F.lit(True)), "node", "left")
     suspects = work.keep(marked.where("collides OR copies > 1"))
     work.release(nodes)
-    contents = work.keep(_with_texts(suspects.where("collides"), texts, outline))
+    contents = work.keep(_with_texts(suspects.where("collides"), texts, matcher))
 
     components = _components(work, members, contents, matcher, block_bytes)
     grouped = settle(_labelled(suspects.select("node", "digest", *PLACE), components))
@@ -339,7 +350,7 @@ def echoing_units(
     buckets = members.groupBy("bucket").agg(first.alias("first"), has_pairs.alias("has_pairs")).where("has_pairs")
     members = members.join(settle(buckets.select("bucket", "first.*")), "bucket")
     members = work.keep(members.withColumn("seeks", F.col("first_end") <= start).drop("first_end"))
-    contents = work.keep(_with_texts(nodes.join(members, "node", "left_semi"), texts))
+    contents = work.keep(_with_texts(nodes.join(members, "node", "left_semi"), texts, matcher))
 
     pairs = _paired(members.where("seeks AND (overlapping OR pivot_overlapping)"), contents, matcher)
     found = settle(pairs.mapInArrow(verify, "node long").distinct())

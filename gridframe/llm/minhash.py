@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 
+from gridframe.llm.matching import Matcher
 from gridframe.llm.text import run_hashes, scramble, shingles
 
 BATCH = 32
@@ -40,7 +41,7 @@ def least_matches(threshold: float, compared: int, miss: float) -> int:
     return next((count for count in range(compared) if posterior_above(threshold, count, compared) > bound), compared)
 
 
-class MinHash:
+class MinHash(Matcher):
     """Links texts whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Banding and pruning together lose a similar pair with probability `miss` at most; no false link is ever made.

@@ -15,8 +15,10 @@ import unicodedata
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
-from gridframe.llm.edit_distance import HEAD, unmatched_heads, within_edits
+from gridframe.llm.edit_distance import HEAD, least_distances, unmatched_heads, within_edits
+from gridframe.llm.matching import Matcher
 from gridframe.llm.text import ALPHANUMERIC, bounds_of, scramble, slices_of
 
 # The voters in each stretch that a block can have, and the length in bytes by which all blocks have come that far.
@@ -50,6 +52,11 @@ def normalise(line: bytes) -> bytes:
     return line.strip()
 
 
+def _low_bytes(line: str) -> bytes:
+    """One byte for each character, the same for equal ones."""
+    return line.encode("utf-32-le")[::4]
+
+
 def blocks_needed(threshold: float, miss: float) -> int:
     """So many blocks all differ with chance `miss` in long lines that keep a share of `threshold` of their words.
 
@@ -76,7 +83,7 @@ def _majority(votes: list[np.ndarray]) -> np.ndarray:
     return won
 
 
-class SimHash:
+class SimHash(Matcher):
     """Links lines that share a block and are similar by edits. A block that no 4-gram belongs to is blank.
 
     Edit similarity is 1 minus the distance over the longer length, in characters of the normalised lines.
@@ -87,7 +94,7 @@ class SimHash:
     def __init__(self, threshold: float, miss: float):
         if not 0 < threshold <= 1 or not 0 < miss < 1:
             raise ValueError("threshold must be in (0, 1] and miss in (0, 1)")
-        self.bands, self._tolerance = blocks_needed(threshold, miss), 1 - Fraction(str(threshold))
+        self.bands, self._tolerance = blocks_needed(threshold, miss), 1 - Fraction(threshold).limit_denominator()
 
     def fingerprints(self, lines: list[bytes]) -> list[bytes]:
         """The fingerprint of each normalised line."""
@@ -136,19 +143,29 @@ class SimHash:
     def outline(self, text: bytes) -> bytes:
         """What `plausible` needs to know of a line: its length and its first characters."""
         line = self.prepare(text)
-        return len(line).to_bytes(4, "little") + line[:HEAD].encode("utf-32-le")[::4].ljust(HEAD)
+        return len(line).to_bytes(4, "little") + _low_bytes(line[:HEAD]).ljust(HEAD)
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs that their outlines, which follow the fingerprints, do not rule out. No similar pair is lost."""
         lengths = np.ascontiguousarray(sketches[:, -HEAD - 4 : -HEAD]).view("<i4").ravel().astype(np.int64)
-        limits = np.maximum(lengths[left], lengths[right]) * self._tolerance.numerator // self._tolerance.denominator
+        limits = self._allowed(np.maximum(lengths[left], lengths[right]))
         alive = np.flatnonzero(np.abs(lengths[left] - lengths[right]) <= limits)
         return alive[unmatched_heads(sketches[:, -HEAD:], lengths, left[alive], right[alive]) <= limits[alive]]
 
+    def screened(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pairs that bounds on their edit distances, worked out side by side, do not rule out."""
+        rows, places = np.unique([left, right], return_inverse=True)
+        lines = [_low_bytes(self.prepare(text)) for text in texts.take(rows).to_pylist()]
+        longer = np.array([len(line) for line in lines], np.int64)[places].max(axis=0)
+        return np.flatnonzero(least_distances(lines, *places) <= self._allowed(longer))
+
     def prepare(self, text: bytes) -> str:
         """The characters of the normalised line."""
         return normalise(text).decode()
 
     def similar(self, left: str, right: str) -> bool:
         """The exact test of edit similarity."""
-        return within_edits(left, right, int(self._tolerance * max(len(left), len(right))))
+        return within_edits(left, right, self._allowed(max(len(left), len(right))))
+
+    def _allowed(self, longer):
+        return longer * self._tolerance.numerator // self._tolerance.denominator

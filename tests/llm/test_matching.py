@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gridframe.llm.components import connected_components
-from gridframe.llm.matching import UNITS, later_units
+from gridframe.llm.matching import UNITS, Matcher, later_units
 from gridframe.llm.workspace import Workspace
 from tests.llm.corpora import first_of_group
 from tests.support import assert_rows, frame, setting
@@ -32,7 +32,7 @@ def test_no_links_have_no_components(spark):
 def test_no_link_is_lost_in_a_bucket_whose_pivot_resembles_few(spark, monkeypatch, block_bytes):
     monkeypatch.setattr("gridframe.llm.buckets.ENTRIES_PER_TASK", block_bytes // 64)
 
-    class Nearby:
+    class Nearby(Matcher):
         """Numbers are similar if they differ by 3 at most. They share a bucket by parity, or else by hundreds."""
 
         bands, band_bytes = 2, 1
