@@ -32,6 +32,7 @@ _FINEST_CUT = 16
 _LEAST_WEIGHT = 512
 _PREPARED_BYTES = 3 * 2**20
 _PAIRS_AT_ONCE = 2**15
+_BROADCAST_WORDS = 2**19
 _LINKS = "left long, right long"
 _TILE = ["bucket", "low", "high"]
 
@@ -123,8 +124,23 @@ def _bucket_members(work: Workspace, nodes: DataFrame, matcher: Matcher) -> Data
     return work.keep(members.drop("reach", "times").join(work.keep(pivots), "bucket").where("node != pivot"))
 
 
-def _with_texts(nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """The sketch and text of each node. A document is sent once, however many of its units are needed."""
+def _as_bits(ids: DataFrame) -> DataFrame:
+    """A column of longs as a set in which 64 neighbours share a row. That keeps it small enough to send for longer."""
+    bits = F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT))) AS bits")
+    return ids.toDF("id").groupBy(F.shiftright("id", 6).alias("word")).agg(bits)
+
+
+def _with_listed(rows: DataFrame, column: str, bits: DataFrame) -> DataFrame:
+    """Add whether a long column is `listed` in a set of `_as_bits`."""
+    joined = rows.join(bits, F.shiftright(column, 6) == F.col("word"), "left")
+    return joined.withColumn("listed", F.expr(f"bit_get(bits, CAST({column} & 63 AS INT)) <=> 1")).drop("word", "bits")
+
+
+def _with_texts(work: Workspace, nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+    """The sketch and text of each node. A document is sent once, however many of its units are needed.
+
+    Where the ids of the needed documents are counted to be few enough to broadcast, the others are not sent at all.
+    """
 
     def excerpts(block: TextBlock, wanted: pa.ListArray) -> list:
         content = [block.data[start:end] for start, end in zip(*block_spans(block, wanted))]
@@ -132,6 +148,9 @@ def _with_texts(nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFra
         sketches = [sketch + matcher.outline(text) for sketch, text in zip(sketches, content)]
         return [wanted.flatten().field("node"), sketches, content]
 
+    needed = work.keep(_as_bits(nodes.select("rank")))
+    if needed.count() <= _BROADCAST_WORDS:
+        texts = _with_listed(texts, "rank", F.broadcast(needed)).where("listed")
     wanted = nodes.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("node", "sketch", "start", "end")).alias("wanted"))
     sources = texts.join(settle(wanted), DOCUMENT).select("text", "wanted")
     return expand(sources, excerpts, "node long, sketch binary, text binary").dropDuplicates(["node"])
@@ -275,14 +294,15 @@ def later_units(
     """
     nodes = work.keep(distinct_units(units)) if nodes is None else nodes
     members = _bucket_members(work, nodes, matcher)
-    involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    marked = nodes.join(involved.withColumn("collides", F.lit(True)), "node", "left")
-    suspects = work.keep(marked.where("collides OR copies > 1"))
+    involved = work.keep(_as_bits(members.select(F.explode(F.array("node", "pivot")))))
+    suspects = work.keep(_with_listed(nodes, "node", involved).where("listed OR copies > 1"))
     work.release(nodes)
-    contents = work.keep(_with_texts(suspects.where("collides"), texts, matcher))
+    contents = work.keep(_with_texts(work, suspects.where("listed"), texts, matcher))
 
     components = _components(work, members, contents, matcher, block_bytes)
-    grouped = settle(_labelled(suspects.select("node", "digest", *PLACE), components))
+    linked = work.keep(_as_bits(components.select(F.explode(F.array("node", "component")))))
+    grouped = _with_listed(suspects, "node", linked).where("listed OR copies > 1").select("node", "digest", *PLACE)
+    grouped = settle(_labelled(grouped, components))
     leaders = settle(grouped.groupBy("component").agg(F.min(F.struct(*PLACE)).alias("first")))
     placed = units.join(grouped.join(leaders, "component").select("digest", "first"), "digest")
     later = placed.where(F.struct(*PLACE) != F.col("first"))
@@ -350,7 +370,7 @@ def echoing_units(
     buckets = members.groupBy("bucket").agg(first.alias("first"), has_pairs.alias("has_pairs")).where("has_pairs")
     members = members.join(settle(buckets.select("bucket", "first.*")), "bucket")
     members = work.keep(members.withColumn("seeks", F.col("first_end") <= start).drop("first_end"))
-    contents = work.keep(_with_texts(nodes.join(members, "node", "left_semi"), texts, matcher))
+    contents = work.keep(_with_texts(work, nodes.join(members, "node", "left_semi"), texts, matcher))
 
     pairs = _paired(members.where("seeks AND (overlapping OR pivot_overlapping)"), contents, matcher)
     found = settle(pairs.mapInArrow(verify, "node long").distinct())
