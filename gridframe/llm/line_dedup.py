@@ -41,8 +41,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, miss: float = 0.01) ->
     empty text.
 
     Lines are compared if they share a `SimHash` block, and linked at an edit similarity of `threshold`. There are as
-    many blocks as keep to `miss` the chance of losing long lines that differ by just so many replaced words. Typos
-    that are strewn all over a line spoil more blocks, and are missed more often.
+    many blocks as keep to `miss` the chance of losing long lines that differ by just so many replaced words, or
+    by typos in up to one character in twenty. Typos that are strewn more densely are missed more often.
     """
     marked = attach(docs, repeated_lines(docs, SimHash(threshold, miss)))
     spans = F.coalesce("removed_spans", F.array().cast(SPANS))

@@ -34,7 +34,7 @@ _SPACED = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256))
 # Fingerprinting makes several arrays with eight bytes for each byte of text, which should stay in the cache.
 _BYTES_AT_ONCE = 2**17
 _NONE = np.uint64(2**64 - 1)
-_WORD_LENGTH = 6
+_WORD_LENGTH, _TYPO_RATE = 6, 0.05
 
 
 def normalise(line: bytes) -> bytes:
@@ -58,15 +58,18 @@ def _low_bytes(line: str) -> bytes:
 
 
 def blocks_needed(threshold: float, miss: float) -> int:
-    """So many blocks all differ with chance `miss` in long lines that keep a share of `threshold` of their words.
+    """So many blocks all differ with chance `miss` in long lines that are just similar, by either kind of edit.
 
-    A stretch is the same in both if the least 4-gram of the two begins one that no replaced word touches.
+    Whole words are replaced, or typos are strewn over up to one character in twenty. A stretch is the same in both
+    lines if the least 4-gram of the two begins one that no edit touches.
     """
 
-    def intact(voters: int) -> float:
-        return threshold ** (1 + (voters + _GRAM - 3) / _WORD_LENGTH)
+    def agreement(intact: np.ndarray) -> float:
+        return np.prod(intact[1:] / (2 - intact[0]))
 
-    agrees = math.prod(intact(voters) / (2 - intact(1)) for voters in STRETCHES[-1])
+    widths = np.array([1, *STRETCHES[-1]]) + _GRAM - 1
+    words = 1 + (widths - 2) / _WORD_LENGTH
+    agrees = min(agreement(threshold**words), agreement(max(threshold, 1 - _TYPO_RATE) ** widths))
     return 1 if threshold == 1 else math.ceil(math.log(miss) / math.log1p(-agrees))
 
 
