@@ -17,7 +17,6 @@ from gridframe.functions.market import (
     is_main_auction,
     is_technology,
 )
-from gridframe.functions.numbers import or_zero
 from gridframe.functions.times import DAY, day_start, local_midnight, shift
 from gridframe.operators.aggregates import mean_where, summarize, total_where
 from gridframe.operators.joins import Lookup, asof_align, join_on, time_spine
