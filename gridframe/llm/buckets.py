@@ -2,22 +2,30 @@
 
 Nearly all bands are alone in their bucket, and as rows they would be most of a job's work. So they are shuffled as
 packed arrays of a key and a node, one array per task and shard, and only those that turn out to be shared become rows.
+Units that often meet by chance send an outline along, and become rows only if it does not rule out all their partners.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridframe.llm.text import scramble
+from gridframe.llm.text import ranges, scramble, slices_of
 from gridframe.llm.workspace import Workspace
 
 ENTRIES_PER_TASK = 2**20
+# From this size on a bucket is passed on as it is.
+CROWD = 256
 
 _KEY_BITS = 62
+_PAIRS_AT_ONCE = 2**15
+_PACKS = pa.schema({"shard": pa.int32(), "entries": pa.binary(), "outlines": pa.binary()})
+
+Plausible = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def byte_rows(values: pa.Array) -> np.ndarray:
@@ -46,57 +54,80 @@ def _unpacked(pack: pa.Scalar) -> np.ndarray:
     return np.frombuffer(pack.as_buffer(), np.uint8).reshape(16, -1).T.copy().view(np.int64)
 
 
-def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+def _gathered(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[pa.RecordBatch]:
     held = []
-    for part in filter(len, parts):
-        held.append(part)
-        if sum(map(len, held)) >= size:
-            yield np.concatenate(held)
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
             held = []
     if held:
-        yield np.concatenate(held)
+        yield pa.concat_batches(held)
 
 
-def _shared_entries(nodes: DataFrame, bands: int, band_bytes: int, per_task: int) -> DataFrame:
-    """The `bucket` and `node` of every band that another node has too.
+def _packs(nodes: pa.RecordBatch, bands: int, band_bytes: int, shards: int) -> pa.RecordBatch:
+    """For each shard, the entries of some nodes. A negative node marks one whose outline follows in `outlines`.
 
-    Of each bucket, a task sends two entries at most to the bucket's shard. Any more are plainly shared, so they are
-    marked by a negative key and spread over all shards. However crowded a bucket is, it thus overfills no task.
+    Of each bucket, `CROWD` entries at most go to the bucket's shard. Any more are plainly shared, so they are marked by
+    a negative key and spread over all shards. However crowded a bucket is, it thus overfills no task.
     """
-    shards = max(1, math.ceil(nodes.count() * bands / per_task))
+    keys, ids = band_keys(byte_rows(nodes["sketch"]), bands, band_bytes).ravel(), nodes["node"].to_numpy()
+    order = np.argsort(keys)[np.count_nonzero(keys < 0) :]
+    keys, rows, surplus = keys[order], order // bands, np.zeros(len(order), bool)
+    homes, surplus[CROWD:] = keys // (2**_KEY_BITS // shards + bands), keys[CROWD:] == keys[:-CROWD]
+    homes[surplus], keys[surplus] = scramble(ids[rows[surplus]].view(np.uint64)) % shards, ~keys[surplus]
+
+    marked = np.where(nodes["outline"].is_valid(), ~ids, ids)[rows]
+    used, sizes = np.unique(homes, return_counts=True)
+    parts = np.split(np.argsort(homes, kind="stable"), sizes.cumsum())[:-1]
+    entries = [_packed(np.column_stack([keys[part], marked[part]])) for part in parts]
+    outlines = nodes["outline"].to_numpy(zero_copy_only=False)
+    joined = [b"".join(outlines[rows[part[marked[part] < 0]]]) for part in parts]
+    return pa.record_batch([used, entries, joined], _PACKS)
+
+
+def _with_partner(keys: np.ndarray, rows: np.ndarray, outlines: np.ndarray, plausible: Plausible) -> np.ndarray:
+    """Which of some sorted, shared keys may have a similar partner, given each one's row of `outlines`, or -1."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    sizes, number = np.diff(starts, append=len(keys)), np.arange(len(keys))
+    stays = np.repeat((sizes >= CROWD) | (np.minimum.reduceat(rows, starts) < 0), sizes)
+    partners = np.where(stays, 0, np.repeat(starts + sizes, sizes) - number - 1)
+    for some in slices_of(partners, _PAIRS_AT_ONCE) if partners.any() else ():
+        left, right = np.repeat(number[some], partners[some]), ranges(number[some] + 1, partners[some])
+        survivors = plausible(outlines, rows[left], rows[right])
+        stays[left[survivors]] = stays[right[survivors]] = True
+    return stays
+
+
+def _sifted(packs: pa.RecordBatch, plausible: Plausible) -> pa.RecordBatch:
+    """The `bucket` and `node` of those entries of a whole shard that share their bucket."""
+    keys, marked = np.concatenate([_unpacked(pack) for pack in packs["entries"]]).T
+    count, outlines = np.count_nonzero(marked < 0), np.frombuffer(b"".join(packs["outlines"].to_pylist()), np.uint8)
+    rows = np.where(marked < 0, np.cumsum(marked < 0) - 1, -1)
+    surplus, order = np.split(np.argsort(keys), [np.count_nonzero(keys < 0)])
+    shared = order[(np.diff(keys[order], prepend=-1) == 0) | (np.diff(keys[order], append=-1) == 0)]
+    shared = shared[_with_partner(keys[shared], rows[shared], outlines.reshape(max(count, 1), -1), plausible)]
+    chosen = np.append(surplus, shared)
+    return pa.record_batch([np.maximum(part[chosen], ~part[chosen]) for part in (keys, marked)], ["bucket", "node"])
+
+
+def shared_buckets(work: Workspace, nodes: DataFrame, bands: int, band_bytes: int, plausible: Plausible) -> DataFrame:
+    """For a stored table of `node` and `sketch`: the members of each shared `bucket`, with its `size`.
 
-    def entries_of(batch: pa.RecordBatch) -> np.ndarray:
-        keys = band_keys(byte_rows(batch["sketch"]), bands, band_bytes).ravel()
-        return np.column_stack([keys, np.repeat(batch["node"].to_numpy(), bands)]).compress(keys >= 0, axis=0)
+    Some nodes may have an `outline`, of which `plausible` tells the pairs that can be similar. Of buckets that have the
+    very same members, only that of the lowest band is given, and says how many `times` it is.
+    """
+    shards, rows = max(1, math.ceil(nodes.count() * bands / ENTRIES_PER_TASK)), ENTRIES_PER_TASK / bands
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _gathered(map(entries_of, filter(len, batches)), per_task):
-            entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-            homes, surplus = entries[:, 0] // (2**_KEY_BITS // shards + bands), np.zeros(len(entries), bool)
-            surplus[2:] = entries[2:, 0] == entries[:-2, 0]
-            homes[surplus] = scramble(entries[surplus, 1].view(np.uint64)) % shards
-            entries[surplus, 0] = ~entries[surplus, 0]
-            used, sizes = np.unique(homes, return_counts=True)
-            parts = np.split(entries.take(np.argsort(homes, kind="stable"), axis=0), sizes.cumsum()[:-1])
-            yield pa.record_batch({"shard": used.astype(np.int32), "pack": list(map(_packed, parts))})
+        return (_packs(some, bands, band_bytes, shards) for some in _gathered(batches, rows))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _gathered((_unpacked(pack) for batch in batches for pack in batch["pack"]), math.inf):
-            keys, members = entries.take(np.argsort(entries[:, 0]), axis=0).T
-            again = keys[1:] == keys[:-1]
-            shared = np.flatnonzero((keys < 0) | np.append(again, False) | np.append(False, again))
-            yield pa.record_batch({"bucket": np.maximum(keys[shared], ~keys[shared]), "node": members[shared]})
-
-    packs = nodes.select("node", "sketch").mapInArrow(deal, "shard int, pack binary")
-    return packs.repartitionById(shards, F.col("shard")).mapInArrow(sift, "bucket long, node long")
+        return (_sifted(packs, plausible) for packs in _gathered(batches, math.inf))
 
-
-def shared_buckets(work: Workspace, nodes: DataFrame, bands: int, band_bytes: int) -> DataFrame:
-    """For a stored table of `node` and `sketch`: the members of each shared `bucket`, with its `size`.
-
-    Of buckets that have the very same members, only that of the lowest band is given, and says how many `times` it is.
-    """
-    entries = work.keep(_shared_entries(nodes, bands, band_bytes, ENTRIES_PER_TASK))
+    outline = F.col("outline") if "outline" in nodes.columns else F.lit(None).cast("binary").alias("outline")
+    packs = nodes.select("node", "sketch", outline).mapInArrow(deal, from_arrow_schema(_PACKS))
+    entries = work.keep(packs.repartitionById(shards, F.col("shard")).mapInArrow(sift, "bucket long, node long"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
     lowest = F.min_by("bucket", F.col("bucket") % bands).alias("bucket")
     distinct = buckets.groupBy("members", "size").agg(lowest, F.count("*").alias("times"))

@@ -22,13 +22,14 @@ def repeated_lines(docs: DataFrame, simhash: SimHash) -> DataFrame:
         worded = np.flatnonzero([len(line) for line in normal])
         owner, normal = owners(lines.bounds)[worded], list(filter(None, normal))
         starts, ends = (edges[worded] - block.bounds[owner] for edges in (lines.starts, lines.ends))
-        return [ranks.take(owner), variants.take(owner), starts, ends, digests(normal), simhash.fingerprints(normal)]
+        described = digests(normal), simhash.fingerprints(normal), simhash.early_outlines(normal)
+        return [ranks.take(owner), variants.take(owner), starts, ends, *described]
 
     with Workspace(docs.sparkSession) as work:
         # Fingerprints are most of the bytes, so only the distinct lines keep theirs.
         with Workspace(docs.sparkSession) as passing:
-            lines = passing.keep(expand(keyed_texts(docs), fingerprint, UNITS))
-            nodes, units = work.keep(distinct_units(lines)), work.keep(lines.drop("sketch"))
+            lines = passing.keep(expand(keyed_texts(docs), fingerprint, f"{UNITS}, outline binary"))
+            nodes, units = work.keep(distinct_units(lines, "outline")), work.keep(lines.drop("sketch"))
         later = later_units(work, units, keyed_texts(docs), simhash, nodes=nodes)
         return settle(spans_by_document(later, "removed_spans"))
 

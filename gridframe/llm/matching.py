@@ -115,11 +115,15 @@ def distinct_units(units: DataFrame, *carried: str) -> DataFrame:
     return nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
 
 
+def _shared(work: Workspace, nodes: DataFrame, matcher: Matcher) -> DataFrame:
+    return shared_buckets(work, nodes, matcher.bands, matcher.band_bytes, matcher.plausible)
+
+
 def _bucket_members(work: Workspace, nodes: DataFrame, matcher: Matcher) -> DataFrame:
     """The members of all shared buckets, each with its bucket's `size` and `pivot`, which has no row of its own."""
     # The original of many variants meets more of them, over all bands, than any variant does.
     reach = F.sum(F.col("size") * F.col("times")).over(Window.partitionBy("node"))
-    members = work.keep(shared_buckets(work, nodes, matcher.bands, matcher.band_bytes).withColumn("reach", reach))
+    members = work.keep(_shared(work, nodes, matcher).withColumn("reach", reach))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
     return work.keep(members.drop("reach", "times").join(work.keep(pivots), "bucket").where("node != pivot"))
 
@@ -295,7 +299,7 @@ def later_units(
     nodes = work.keep(distinct_units(units)) if nodes is None else nodes
     members = _bucket_members(work, nodes, matcher)
     involved = work.keep(_as_bits(members.select(F.explode(F.array("node", "pivot")))))
-    suspects = work.keep(_with_listed(nodes, "node", involved).where("listed OR copies > 1"))
+    suspects = work.keep(_with_listed(nodes.drop("outline"), "node", involved).where("listed OR copies > 1"))
     work.release(nodes)
     contents = work.keep(_with_texts(work, suspects.where("listed"), texts, matcher))
 
@@ -363,7 +367,7 @@ def echoing_units(
 
     nodes = work.keep(distinct_units(units, "overlapping"))
     places, start = nodes.select(*PLACE, "end", "node", "overlapping"), F.struct(*PLACE)
-    members = work.keep(shared_buckets(work, nodes, matcher.bands, matcher.band_bytes).join(places, "node"))
+    members = work.keep(_shared(work, nodes, matcher).join(places, "node"))
     end = F.struct(*DOCUMENT, F.col("end").alias("start")).alias("first_end")
     first = F.min(F.struct(end, F.col("node").alias("pivot"), F.col("overlapping").alias("pivot_overlapping")))
     has_pairs = F.bool_or("overlapping") & (first["first_end"] <= F.max(start))

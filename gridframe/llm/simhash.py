@@ -57,6 +57,10 @@ def _low_bytes(line: str) -> bytes:
     return line.encode("utf-32-le")[::4]
 
 
+def _outline(line: str) -> bytes:
+    return len(line).to_bytes(4, "little") + _low_bytes(line[:HEAD]).ljust(HEAD)
+
+
 def blocks_needed(threshold: float, miss: float) -> int:
     """So many blocks all differ with chance `miss` in long lines that are just similar, by either kind of edit.
 
@@ -145,8 +149,11 @@ class SimHash(Matcher):
 
     def outline(self, text: bytes) -> bytes:
         """What `plausible` needs to know of a line: its length and its first characters."""
-        line = self.prepare(text)
-        return len(line).to_bytes(4, "little") + _low_bytes(line[:HEAD]).ljust(HEAD)
+        return _outline(self.prepare(text))
+
+    def early_outlines(self, lines: list[bytes]) -> list[bytes | None]:
+        """The outlines of those normalised lines whose blocks have so few voters that they often agree by chance."""
+        return [_outline(line.decode()) if len(line) <= REACHED_BY[-1] else None for line in lines]
 
     def plausible(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The pairs that their outlines, which follow the fingerprints, do not rule out. No similar pair is lost."""

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from gridframe.llm import buckets
 from gridframe.llm.components import connected_components
 from gridframe.llm.matching import UNITS, Matcher, later_units
 from gridframe.llm.workspace import Workspace
@@ -30,7 +31,8 @@ def test_no_links_have_no_components(spark):
 
 @pytest.mark.parametrize("block_bytes", [2**20, 2**13])
 def test_no_link_is_lost_in_a_bucket_whose_pivot_resembles_few(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr("gridframe.llm.buckets.ENTRIES_PER_TASK", block_bytes // 64)
+    monkeypatch.setattr(buckets, "ENTRIES_PER_TASK", block_bytes // 64)
+    monkeypatch.setattr(buckets, "CROWD", 4)
 
     class Nearby(Matcher):
         """Numbers are similar if they differ by 3 at most. They share a bucket by parity, or else by hundreds."""
@@ -52,3 +54,17 @@ def test_no_link_is_lost_in_a_bucket_whose_pivot_resembles_few(spark, monkeypatc
         sources = frame(spark, "text string, rank long, variant long", texts)
         later = later_units(work, frame(spark, UNITS, units), sources, Nearby(), block_bytes)
         assert_rows(later.select("rank", "first_rank"), [pair for pair in enumerate(firsts) if pair[0] != pair[1]])
+
+
+def test_members_stay_unless_outlines_rule_out_all_their_partners(spark, monkeypatch):
+    def equal(outlines, left, right):
+        return np.flatnonzero(outlines[left, 0] == outlines[right, 0])
+
+    monkeypatch.setattr(buckets, "CROWD", 4)
+    outlines = {b"a": [b"x", b"y", b"x"], b"b": [b"x", b"y"], b"c": [b"x", None], b"d": [None], b"\xff": [None] * 2}
+    outlines[b"e"] = [bytes([number]) for number in range(6)]
+    nodes = [(node, *rest) for node, rest in enumerate((key, one) for key, own in outlines.items() for one in own)]
+    with Workspace(spark) as work:
+        stored = frame(spark, "node long, sketch binary, outline binary", nodes).coalesce(1)
+        members = buckets.shared_buckets(work, stored, 1, 1, equal).select("node", "size")
+        assert_rows(members, [(0, 2), (2, 2), (5, 2), (6, 2), *((node, 6) for node in range(10, 16))])
