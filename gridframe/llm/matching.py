@@ -128,23 +128,28 @@ def _bucket_members(work: Workspace, nodes: DataFrame, matcher: Matcher) -> Data
     return work.keep(members.drop("reach", "times").join(work.keep(pivots), "bucket").where("node != pivot"))
 
 
-def _as_bits(ids: DataFrame) -> DataFrame:
-    """A column of longs as a set in which 64 neighbours share a row. That keeps it small enough to send for longer."""
-    bits = F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT))) AS bits")
-    return ids.toDF("id").groupBy(F.shiftright("id", 6).alias("word")).agg(bits)
+class _IdSet:
+    """A column of longs as a stored set in which 64 neighbours share a row. It is broadcast if counted to be small."""
 
+    def __init__(self, work: Workspace, ids: DataFrame):
+        bits = F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT))) AS bits")
+        words = work.keep(ids.toDF("id").groupBy(F.shiftright("id", 6).alias("word")).agg(bits))
+        self._is_small = words.count() <= _BROADCAST_WORDS
+        self._words = F.broadcast(words) if self._is_small else words
 
-def _with_listed(rows: DataFrame, column: str, bits: DataFrame) -> DataFrame:
-    """Add whether a long column is `listed` in a set of `_as_bits`."""
-    joined = rows.join(bits, F.shiftright(column, 6) == F.col("word"), "left")
-    return joined.withColumn("listed", F.expr(f"bit_get(bits, CAST({column} & 63 AS INT)) <=> 1")).drop("word", "bits")
+    def mark(self, rows: DataFrame, column: str = "node") -> DataFrame:
+        """Add whether a column is `listed` in the set."""
+        joined = rows.join(self._words, F.shiftright(column, 6) == F.col("word"), "left")
+        listed = F.expr(f"bit_get(bits, CAST({column} & 63 AS INT)) <=> 1")
+        return joined.withColumn("listed", listed).drop("word", "bits")
 
+    def thin(self, rows: DataFrame, column: str = "node") -> DataFrame:
+        """Ahead of a join with these ids, drop the rows that it would, if that takes no shuffle of its own."""
+        return self.mark(rows, column).where("listed").drop("listed") if self._is_small else rows
 
-def _with_texts(work: Workspace, nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """The sketch and text of each node. A document is sent once, however many of its units are needed.
 
-    Where the ids of the needed documents are counted to be few enough to broadcast, the others are not sent at all.
-    """
+def _with_texts(work: Workspace, nodes: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
+    """The sketch and text of each node. A document is sent once, however many of its units are needed."""
 
     def excerpts(block: TextBlock, wanted: pa.ListArray) -> list:
         content = [block.data[start:end] for start, end in zip(*block_spans(block, wanted))]
@@ -152,21 +157,18 @@ def _with_texts(work: Workspace, nodes: DataFrame, texts: DataFrame, matcher: Ma
         sketches = [sketch + matcher.outline(text) for sketch, text in zip(sketches, content)]
         return [wanted.flatten().field("node"), sketches, content]
 
-    needed = work.keep(_as_bits(nodes.select("rank")))
-    if needed.count() <= _BROADCAST_WORDS:
-        texts = _with_listed(texts, "rank", F.broadcast(needed)).where("listed")
     wanted = nodes.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("node", "sketch", "start", "end")).alias("wanted"))
-    sources = texts.join(settle(wanted), DOCUMENT).select("text", "wanted")
-    return expand(sources, excerpts, "node long, sketch binary, text binary").dropDuplicates(["node"])
+    sources = _IdSet(work, nodes.select("rank")).thin(texts, "rank").dropDuplicates(DOCUMENT).join(wanted, DOCUMENT)
+    return expand(sources.select("text", "wanted"), excerpts, "node long, sketch binary, text binary")
 
 
-def _paired(pairs: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
+def _paired(work: Workspace, pairs: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
     """For each distinct pair of a `node` and a `pivot`, the contents of both, without their bands."""
-    past_bands = F.substring("sketch", matcher.bands * matcher.band_bytes + 1, 2**31 - 1)
-    contents = contents.withColumn("sketch", past_bands)
-    pivots = contents.toDF("pivot", "pivot_sketch", "pivot_text")
-    joined = pairs.select("node", "pivot").distinct().join(contents, "node").join(pivots, "pivot")
-    return joined.select(*contents.columns, *pivots.columns)
+    contents = contents.withColumn("sketch", F.substring("sketch", matcher.bands * matcher.band_bytes + 1, 2**31 - 1))
+    nodes, pivots = (_IdSet(work, pairs.select(side)).thin(contents) for side in ("node", "pivot"))
+    pivots = pivots.toDF("pivot", "pivot_sketch", "pivot_text")
+    joined = pairs.select("node", "pivot").distinct().join(nodes, "node").join(pivots, "pivot")
+    return joined.select(*nodes.columns, *pivots.columns)
 
 
 def _pair_linker(matcher: Matcher, pairs: pa.RecordBatch) -> tuple[_Linker, np.ndarray, np.ndarray]:
@@ -175,14 +177,14 @@ def _pair_linker(matcher: Matcher, pairs: pa.RecordBatch) -> tuple[_Linker, np.n
     return linker, *np.split(np.arange(2 * len(pairs)), 2)
 
 
-def _pivot_links(members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
+def _pivot_links(work: Workspace, members: DataFrame, contents: DataFrame, matcher: Matcher) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             linker, left, right = _pair_linker(matcher, batch)
             linker.compare(left, right)
             yield linker.links()
 
-    return _paired(members, contents, matcher).mapInArrow(verify, _LINKS)
+    return _paired(work, members, contents, matcher).mapInArrow(verify, _LINKS)
 
 
 def _weight() -> Column:
@@ -276,10 +278,11 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _components(
     work: Workspace, members: DataFrame, contents: DataFrame, matcher: Matcher, block_bytes: int
 ) -> DataFrame:
-    components = connected_components(_pivot_links(members, contents, matcher))
+    components = connected_components(_pivot_links(work, members, contents, matcher))
 
     rest = work.keep(members.where("size > 2").join(_labelled(contents.select("node", _weight()), components), "node"))
-    missed = settle(_tile_links(_open_blocks(rest, block_bytes), contents, matcher))
+    blocks = work.keep(_open_blocks(rest, block_bytes))
+    missed = settle(_tile_links(blocks, _IdSet(work, blocks.select("node")).thin(contents), matcher))
     return components if missed.isEmpty() else connected_components(components.union(missed))
 
 
@@ -298,14 +301,14 @@ def later_units(
     """
     nodes = work.keep(distinct_units(units)) if nodes is None else nodes
     members = _bucket_members(work, nodes, matcher)
-    involved = work.keep(_as_bits(members.select(F.explode(F.array("node", "pivot")))))
-    suspects = work.keep(_with_listed(nodes.drop("outline"), "node", involved).where("listed OR copies > 1"))
+    involved = _IdSet(work, members.select(F.explode(F.array("node", "pivot"))))
+    suspects = work.keep(involved.mark(nodes.drop("outline")).where("listed OR copies > 1"))
     work.release(nodes)
     contents = work.keep(_with_texts(work, suspects.where("listed"), texts, matcher))
 
     components = _components(work, members, contents, matcher, block_bytes)
-    linked = work.keep(_as_bits(components.select(F.explode(F.array("node", "component")))))
-    grouped = _with_listed(suspects, "node", linked).where("listed OR copies > 1").select("node", "digest", *PLACE)
+    linked = _IdSet(work, components.select(F.explode(F.array("node", "component"))))
+    grouped = linked.mark(suspects).where("listed OR copies > 1").select("node", "digest", *PLACE)
     grouped = settle(_labelled(grouped, components))
     leaders = settle(grouped.groupBy("component").agg(F.min(F.struct(*PLACE)).alias("first")))
     placed = units.join(grouped.join(leaders, "component").select("digest", "first"), "digest")
@@ -376,7 +379,7 @@ def echoing_units(
     members = work.keep(members.withColumn("seeks", F.col("first_end") <= start).drop("first_end"))
     contents = work.keep(_with_texts(work, nodes.join(members, "node", "left_semi"), texts, matcher))
 
-    pairs = _paired(members.where("seeks AND (overlapping OR pivot_overlapping)"), contents, matcher)
+    pairs = _paired(work, members.where("seeks AND (overlapping OR pivot_overlapping)"), contents, matcher)
     found = settle(pairs.mapInArrow(verify, "node long").distinct())
     rest = members.where("size > 2").join(contents.select("node", _weight()), "node")
     rest = rest.join(found.withColumn("found", F.lit(True)), "node", "left")
