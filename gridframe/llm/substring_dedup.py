@@ -25,6 +25,7 @@ from gridframe.llm.text import (
     digests,
     owners,
     part_sums,
+    ranges,
     repeats,
     run_hashes,
     windows,
@@ -33,6 +34,8 @@ from gridframe.llm.workspace import Workspace, settle
 
 MAX_BANDS = 20
 
+_PLACE = [*DOCUMENT, "first"]
+
 
 def _passages(sizes: np.ndarray, owner: np.ndarray, min_words: int) -> np.ndarray:
     """The first and last paragraph of every passage, given each paragraph's words and text.
@@ -94,15 +97,41 @@ def _sliding_runs(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray
     return least[starts].view(np.int64), run_hashes(hashes, starts, starts + length), bounds
 
 
-def _listed(numbers: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of every element of some lists."""
-    return np.repeat(np.arange(len(numbers)), numbers.value_lengths().fill_null(0)), numbers.flatten().to_numpy()
+def _listed(stretches: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the `first` run and the number `n` of runs of every element of some lists."""
+    flat, owner = stretches.flatten(), np.repeat(np.arange(len(stretches)), stretches.value_lengths().fill_null(0))
+    return owner, flat.field("first").to_numpy(), flat.field("n").to_numpy()
+
+
+def _in_shared_bands(work: Workspace, stretches: DataFrame) -> DataFrame:
+    shared = stretches.groupBy("band").agg(F.sum("weight").alias("weight")).where("weight > 1").select("band")
+    return stretches.join(work.keep(shared), "band")
+
+
+def _later_runs(work: Workspace, texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """The `DOCUMENT` and place `first` of each run in some stretches that equals an earlier run in them."""
+
+    def candidates(block: TextBlock, ranks: pa.Array, variants: pa.Array, wanted: pa.ListArray) -> list:
+        (bands, hashes, bounds), (owner, firsts, counts) = _sliding_runs(block, length), _listed(wanted)
+        owner, word = np.repeat(owner, counts), ranges(firsts, counts)
+        at = bounds[owner] + word
+        return [ranks.take(owner), variants.take(owner), word, bands[at], hashes[at].view(np.int64)]
+
+    wanted = work.keep(stretches.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("first", "n")).alias("wanted")))
+    sources = texts.join(wanted, DOCUMENT).select("text", *DOCUMENT, "wanted")
+    listed = work.keep(expand(sources, candidates, "rank long, variant long, first int, band long, hash long"))
+    repeated = work.keep(listed.groupBy("band", "hash").count().where("count > 1").drop("count"))
+    listed = work.keep(listed.join(repeated, ["band", "hash"]))
+    originals = listed.groupBy("band", "hash").agg(F.min(F.struct(*_PLACE)).alias("original"))
+    return listed.join(work.keep(originals), ["band", "hash"]).where(F.struct(*_PLACE) != F.col("original"))
 
 
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """For each `DOCUMENT` that has any, the numbers of the words at which `runs` of `length` equal an earlier run.
+    """For each `DOCUMENT` that has any, the stretches of `runs` of `length` words that equal an earlier run.
 
-    Only runs whose band occurs twice are listed at all. They count as equal if band and hash, 128 bits, agree.
+    Neighbouring runs with one band are a stretch, and only stretches whose band occurs twice count. One that equals an
+    earlier stretch repeats as a whole, so only the rest, at the ends of repeated passages, is compared run by run.
+    Stretches and runs count as equal if band and hash, 128 bits, agree.
     """
 
     def stretches(block: TextBlock, ranks: pa.Array, variants: pa.Array) -> list:
@@ -111,30 +140,24 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         owner = np.searchsorted(bounds, edges[:-1], "right") - 1
         # Runs of a periodic text repeat within one stretch, where their band would seem to occur once.
         weight = 1 + (part_sums(repeats(hashes, bounds)[0], edges) > 0)
-        firsts = edges[:-1] - bounds[owner]
-        return [ranks.take(owner), variants.take(owner), bands[edges[:-1]], firsts, np.diff(edges), weight]
-
-    def candidates(block: TextBlock, ranks: pa.Array, variants: pa.Array, runs: pa.ListArray) -> list:
-        (bands, hashes, bounds), (owner, word) = _sliding_runs(block, length), _listed(runs)
-        at = bounds[owner] + word
-        return [ranks.take(owner), variants.take(owner), word, bands[at], hashes[at].view(np.int64)]
+        place = [ranks.take(owner), variants.take(owner), edges[:-1] - bounds[owner]]
+        return [*place, np.diff(edges), weight, bands[edges[:-1]], part_sums(hashes.view(np.int64), edges)]
 
     with Workspace(texts.sparkSession) as work:
-        banded = work.keep(expand(texts, stretches, "rank long, variant long, band long, first int, n int, weight int"))
-        shared = work.keep(banded.groupBy("band").agg(F.sum("weight").alias("n")).where("n > 1").select("band"))
-        numbers = F.flatten(F.collect_set(F.expr("sequence(first, first + n - 1)"))).alias("runs")
-        suspects = work.keep(banded.join(shared, "band").groupBy(*DOCUMENT).agg(numbers))
-        sources = work.keep(texts.join(suspects, DOCUMENT).select("text", *DOCUMENT, "runs"))
-        listed = expand(sources, candidates, "rank long, variant long, word int, band long, hash long")
-        firsts = listed.groupBy("band", "hash").agg(F.min(F.struct(*DOCUMENT, "word")).alias("at")).select("at.*")
-        originals = firsts.groupBy(*DOCUMENT).agg(F.collect_list("word").alias("originals"))
-        later = F.coalesce(F.array_except("runs", "originals"), "runs").alias("runs")
-        return settle(suspects.join(originals, DOCUMENT, "left").select(*DOCUMENT, later).where("size(runs) > 0"))
+        schema = "rank long, variant long, first int, n int, weight int, band long, hash long"
+        suspects = work.keep(_in_shared_bands(work, work.keep(expand(texts, stretches, schema))))
+        first = F.min(F.struct(F.struct(*_PLACE).alias("original"), "n", "weight")).alias("first")
+        distinct = work.keep(suspects.groupBy("band", "hash").agg(first).select("band", "hash", "first.*"))
+        copies = suspects.join(distinct.drop("n", "weight"), ["band", "hash"])
+        copies = copies.where(F.struct(*_PLACE) != F.col("original")).select(*_PLACE, "n")
+        singles = _later_runs(work, texts, _in_shared_bands(work, distinct).select("original.*", "n"), length)
+        later = copies.union(singles.select(*_PLACE, F.lit(1)))
+        return settle(later.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("first", "n")).alias("runs")))
 
 
 def _words_in_runs(words: Tokens, runs: pa.ListArray, length: int) -> np.ndarray:
-    owner, word = _listed(runs)
-    return covered(len(words), words.bounds[owner] + word, words.bounds[owner] + word + length)
+    owner, firsts, counts = _listed(runs)
+    return covered(len(words), words.bounds[owner] + firsts, words.bounds[owner] + firsts + counts - 1 + length)
 
 
 def dedup_substrings(
