@@ -7,6 +7,7 @@ Operators take a table of documents with an integer `doc_id` and a `text`. Unles
 - repeated rows get the same result, and a null `doc_id` comes after all others wherever order decides;
 - an empty table gives an empty result with the usual columns.
 
+Those on embeddings take a table with an integer `vec_id` and an `embedding`, and say themselves which rows take part.
 The code that runs inside tasks travels with them, so executors need no installation of this library.
 """
 
