@@ -133,7 +133,8 @@ class _IdSet:
 
     def __init__(self, work: Workspace, ids: DataFrame):
         bits = F.expr("bit_or(shiftleft(1L, CAST(id & 63 AS INT))) AS bits")
-        words = work.keep(ids.toDF("id").groupBy(F.shiftright("id", 6).alias("word")).agg(bits))
+        words = ids.toDF("id").groupBy(F.shiftright("id", 6).alias("word")).agg(bits)
+        words = work.keep(words.coalesce(ids.sparkSession.sparkContext.defaultParallelism))
         self._is_small = words.count() <= _BROADCAST_WORDS
         self._words = F.broadcast(words) if self._is_small else words
 
