@@ -1,8 +1,8 @@
 """A small causal self-attention language model in NumPy.
 
 One attention head with a learnt bias per distance reads the tokens so far. Its result and the last token's embedding
-predict the frequency class of the next token, and corpus counts share the class out among its tokens (Mikolov et
-al., 2011), which keeps the softmax small enough to score every token of a corpus.
+predict the frequency class of the next token, and then the token within that class. This hierarchical softmax covers
+the whole vocabulary, and is cheap enough to score every token of a corpus.
 
 A text is cut into strides. Each stride is scored in a window that also holds the stride before it, so windows
 overlap by half, and every token is scored once, after up to `2 * STRIDE` tokens of its own text.
@@ -18,6 +18,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from gridframe.llm.text import bounds_of, part_sums, ranges
+from gridframe.llm.token_tree import Choices, TokenTree
 
 WIDTH = STRIDE = 16
 CLASSES = 4 * WIDTH
@@ -66,6 +67,12 @@ def _layers(dense: np.ndarray) -> dict[str, np.ndarray]:
     return {name: dense.reshape(-1)[start:end].reshape(shape) for (name, shape), (start, end) in places}
 
 
+def _tables(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What follows the dense layers: a vector of two rows for each fork, and then an embedding for each token."""
+    size = (len(weights) - _DENSE_ROWS) // 3
+    return weights[_DENSE_ROWS:-size].reshape(size, -1), weights[-size:]
+
+
 def _exp2(bits: np.ndarray, shift: bool) -> None:
     if shift:
         bits -= bits.max(axis=1, keepdims=True)
@@ -84,26 +91,29 @@ class _Batch:
     """Forward and backward passes over a fixed number of lanes, in arrays that are used again and again.
 
     Each lane is a matrix of its own, small enough to be multiplied in the fastest cache. It has one column per
-    position, so that elementwise steps run along long rows; only embeddings and their gradient have one row each.
+    position, so that elementwise steps run along long rows; only embeddings and `states` have one row each.
     """
 
-    def __init__(self, weights: np.ndarray, classes: np.ndarray, lanes: int):
+    def __init__(self, weights: np.ndarray, tree: TokenTree, lanes: int):
         def columns(height: int, width: int = LANE) -> np.ndarray:
             """An array that begins on a cache line, which vector instructions need for their full speed."""
             spare = np.ones(lanes * height * width + 64, weights.dtype)
             return spare[-spare.ctypes.data % 64 // spare.itemsize :][: len(spare) - 64].reshape(lanes, height, width)
 
-        self.layers, self.embeddings, self.classes = _layers(weights[:_DENSE_ROWS]), weights[_DENSE_ROWS:], classes
+        vectors, self.embeddings = _tables(weights)
+        self.layers, self.classes = _layers(weights[:_DENSE_ROWS]), tree.classes
+        self.choices, self.first_embedding = Choices(tree, vectors), len(weights) - len(self.embeddings)
         self.embedded = columns(STRIDE + LANE, WIDTH)
         self.last = self.embedded[:, STRIDE:]
         self.keys = sliding_window_view(self.embedded, 2 * STRIDE, axis=1)[:, ::STRIDE].mT
         # The last token's embedding, the attention's result, and a 1 for the bias.
-        self.hidden = columns(2 * WIDTH + 1)
+        self.hidden, self.states = columns(2 * WIDTH + 1), columns(LANE, 2 * WIDTH)
+        self.identity = np.eye(WIDTH, dtype=weights.dtype)
         self.queries, self.context = columns(WIDTH), self.hidden[:, WIDTH:-1]
         self.attention, self.odds = columns(2 * STRIDE), columns(CLASSES)
         self.first_cells = np.arange(lanes)[:, None] * CLASSES * LANE + np.arange(LANE)
         self.to_state, self.to_scores = columns(3 * WIDTH), columns(2 * STRIDE)
-        self.to_embedded, self.places = columns(STRIDE + LANE, WIDTH), np.empty(len(classes), np.int64)
+        self.to_embedded, self.places = columns(STRIDE + LANE, WIDTH), np.empty(len(vectors), np.int64)
 
     def load_weights(self) -> None:
         """Arrange the current weights for `forward`."""
@@ -113,14 +123,18 @@ class _Batch:
         self.mask = np.exp(layers["distance"]).take(_DISTANCE) * (_DISTANCE >= 0)
 
     def forward(self, lanes: Lanes) -> np.ndarray:
-        """The probability of each position's target class. Logits are shifted by their maximum only if they must be."""
+        """The log probability of each position's target. Logits are shifted by their maximum only if they must be."""
         with np.errstate(all="ignore"):
             for shift in (False, True):
                 self._forward(lanes, shift)
                 if all(1 / _SAFE < sums.min() and sums.max() < _SAFE for sums in (self.scale, self.totals)):
                     break
         self.wanted = self.first_cells + LANE * self.classes.take(lanes.targets)
-        return np.maximum(self.odds.take(self.wanted) / self.totals, np.finfo(self.odds.dtype).tiny)
+        of_class = np.maximum(self.odds.take(self.wanted) / self.totals, np.finfo(self.odds.dtype).tiny)
+        self.states[:, :, :WIDTH] = self.last
+        np.matmul(self.context.mT, self.identity, out=self.states[:, :, WIDTH:])
+        within = self.choices.forward(self.states.reshape(-1, 2 * WIDTH), lanes.targets.ravel(), lanes.real.ravel())
+        return np.log(of_class) + within.reshape(-1, LANE)
 
     def _forward(self, lanes: Lanes, shift: bool) -> None:
         self.embeddings.take(lanes.inputs, axis=0, out=self.embedded, mode="clip")
@@ -150,11 +164,10 @@ class _Batch:
         errors.ravel()[self.wanted] -= self.totals
         errors *= (lanes.real / self.totals)[:, None]
         np.matmul(self.layers["output"], errors, out=self.to_state[:, WIDTH:])
+        to_output, to_bias = ((errors @ part).sum(axis=0) for part in (self.states, np.ones(LANE, errors.dtype)))
         # Here and below, arrays that are not in use lend their memory, which keeps a step within the cache.
-        hidden, identity = to_scores.reshape(-1, LANE, 2 * WIDTH), np.eye(WIDTH, dtype=errors.dtype)
-        hidden[:, :, :WIDTH] = self.last
-        np.matmul(self.context.mT, identity, out=hidden[:, :, WIDTH:])
-        to_output, to_bias = ((errors @ part).sum(axis=0) for part in (hidden, np.ones(LANE, errors.dtype)))
+        forks, to_forks = self._sums_by_key(self.choices.forks, self.choices.backward(to_scores.reshape(-1, 2 * WIDTH)))
+        self.to_state[:, WIDTH:] += to_scores.reshape(self.states.shape).mT
 
         # The attention weights were never normalised, so their scale goes into the gradient that they multiply.
         to_context *= self.scale
@@ -166,13 +179,15 @@ class _Batch:
 
         parts = ((to_queries @ self.last).sum(axis=0), to_distance, to_output, to_bias)
         dense = np.concatenate([part.T.ravel() for part in parts], dtype=errors.dtype).reshape(-1, WIDTH)
-        self._back_to_embedded(identity)
-        tokens, to_tokens = self._sums_by_token(lanes.inputs.ravel().astype(np.int64))
-        return np.concatenate([np.arange(_DENSE_ROWS), _DENSE_ROWS + tokens]), np.concatenate([dense, to_tokens])
+        self._back_to_embedded()
+        tokens, to_tokens = self._sums_by_key(lanes.inputs.ravel().astype(np.int64), self.to_embedded)
+        fork_rows = _DENSE_ROWS + np.add.outer(2 * forks, [0, 1]).ravel()
+        rows = np.concatenate([np.arange(_DENSE_ROWS), fork_rows, self.first_embedding + tokens])
+        return rows, np.concatenate([dense, to_forks, to_tokens])
 
-    def _back_to_embedded(self, identity: np.ndarray) -> None:
+    def _back_to_embedded(self) -> None:
         """Fill `to_embedded` with each input's gradient as a query, a last token, a value and a key."""
-        query, lanes = self.layers["query"], len(self.last)
+        query, lanes, identity = self.layers["query"], len(self.last), self.identity
         self.to_embedded[:, :STRIDE] = 0
         np.matmul(self.to_state[:, : 2 * WIDTH].mT, np.vstack([query.T, identity]), out=self.to_embedded[:, STRIDE:])
         rows = self.queries.reshape(lanes, LANE, WIDTH)
@@ -186,57 +201,51 @@ class _Batch:
         strides[:, :-1] += to_keys[:, :, :STRIDE]
         strides[:, 1:] += to_keys[:, :, STRIDE:]
 
-    def _sums_by_token(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Of equal inputs, exactly one finds its own position in the table again.
-        self.places[inputs] = np.arange(len(inputs))
-        tokens = inputs[self.places.take(inputs) == np.arange(len(inputs))]
-        self.places[tokens] = np.arange(len(tokens))
-        cells = np.arange(len(tokens) * WIDTH // 2).reshape(len(tokens), -1)
+    def _sums_by_key(self, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct tokens or forks among `keys`, and the sum of each one's values, in rows of `WIDTH`."""
+        # Of equal keys, exactly one finds its own position in the table again.
+        self.places[keys] = np.arange(len(keys))
+        distinct = keys[self.places.take(keys) == np.arange(len(keys))]
+        self.places[distinct] = np.arange(len(distinct))
         # As complex numbers, two neighbouring weights are added in one step.
-        pairs = self.to_embedded.view(np.result_type(self.to_embedded, np.complex64))
+        pairs = values.view(np.result_type(values, np.complex64))
+        cells = np.arange(len(distinct) * pairs.shape[-1]).reshape(-1, pairs.shape[-1])
         sums = np.zeros(cells.size, pairs.dtype)
-        np.add.at(sums, cells.take(self.places.take(inputs), axis=0).ravel(), pairs.ravel())
-        return tokens, sums.view(self.to_embedded.dtype).reshape(-1, WIDTH)
+        np.add.at(sums, cells.take(self.places.take(keys), axis=0).ravel(), pairs.ravel())
+        return distinct, sums.view(values.dtype).reshape(-1, WIDTH)
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """All `weights` as rows of `WIDTH`, embeddings last, and each token's class and log share of that class."""
+    """All `weights` as rows of `WIDTH`, embeddings last, and the tree whose leaves are the tokens."""
 
     weights: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
+    tree: TokenTree
 
     @classmethod
     def untrained(cls, counts: np.ndarray) -> "AttentionModel":
-        """A model that predicts each token by its smoothed count, with classes of about equal frequency."""
-        counts = counts + 0.01
-        order, classes, start = np.argsort(-counts, kind="stable"), np.empty(len(counts), np.int64), 0
-        reached = np.concatenate([[0], np.cumsum(counts[order])])
-        for number in range(CLASSES):
-            classes[order[start:]], left = number, CLASSES - number
-            fair = int(np.searchsorted(reached, reached[start] + (reached[-1] - reached[start]) / left))
-            start = min(max(fair, start + 1), len(counts) - left + 1)
-        totals = np.bincount(classes, counts, CLASSES)
-        weights = np.random.default_rng(0).normal(0, 0.1, (_DENSE_ROWS + len(counts), WIDTH)).astype(np.float32)
-        layers = _layers(weights[:_DENSE_ROWS])
-        layers["output"][:], layers["bias"][:] = 0, np.log(totals / totals.sum())
-        return cls(weights, classes, np.log(counts / totals[classes]))
+        """A model that predicts each token by its smoothed count."""
+        tree, shape = TokenTree.of(counts + 0.01, CLASSES), (_DENSE_ROWS + 3 * len(counts), WIDTH)
+        weights = np.random.default_rng(0).normal(0, 0.1, shape).astype(np.float32)
+        layers, (vectors, _) = _layers(weights[:_DENSE_ROWS]), _tables(weights)
+        layers["output"][:] = vectors[:] = 0
+        layers["bias"][:] = np.log(np.diff(tree.reached[tree.edges]) / tree.reached[-1])
+        return cls(weights, tree)
 
     def _batches(self, weights: np.ndarray, lanes: Lanes, size: int) -> Iterator[tuple[_Batch, Lanes]]:
         batch = None
         for at in range(0, len(lanes.real), size):
             some = lanes.take(slice(at, at + size))
             if batch is None or len(some.real) < size:
-                batch = _Batch(weights, self.classes, len(some.real))
+                batch = _Batch(weights, self.tree, len(some.real))
                 batch.load_weights()
             yield batch, some
 
     def token_log10(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of every token of some texts, given the tokens before it."""
         lanes = Lanes.of(ids, sizes)
-        chances = [batch.forward(some) for batch, some in self._batches(self.weights, lanes, BATCH_LANES)]
-        return (np.log(np.concatenate(chances)[lanes.real]) + self.log_shares.take(ids)) / np.log(10)
+        logs = [batch.forward(some) for batch, some in self._batches(self.weights, lanes, BATCH_LANES)]
+        return np.concatenate(logs)[lanes.real] / np.log(10)
 
     def text_log10(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each text."""

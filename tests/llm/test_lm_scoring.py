@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridframe.llm.attention import STRIDE, AttentionModel, Lanes, _Batch, _layers
+from gridframe.llm.attention import STRIDE, AttentionModel, Lanes, _Batch, _layers, _tables
 from gridframe.llm.lm_scoring import score_documents
 from gridframe.llm.queries import language_model_scores, subwords
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -26,7 +26,7 @@ BASE = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score
 @pytest.fixture
 def network():
     draw = np.random.default_rng(1)
-    model = AttentionModel.untrained(draw.integers(0, 50, SIZE).astype(float))
+    model = AttentionModel.untrained(draw.exponential(size=SIZE) ** 3)
     return replace(model, weights=draw.normal(0, 0.4, model.weights.shape))
 
 
@@ -35,12 +35,39 @@ def token_texts(*sizes: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[*draw.integers(0, END, size - 1), END] for size in sizes]), np.array(sizes)
 
 
+def shares_within(model: AttentionModel, state: np.ndarray, low: int, high: int) -> list[float]:
+    if high - low == 1:
+        return [1.0]
+    reached = model.tree.reached
+    fork = min(range(low + 1, high), key=lambda at: abs(2 * reached[at] - reached[low] - reached[high]))
+    first = (reached[fork] - reached[low]) * math.exp(_tables(model.weights)[0][fork] @ state)
+    chance = first / (first + reached[high] - reached[fork])
+    halves = ((chance, low, fork), (1 - chance, fork, high))
+    return [own * share for own, *ranks in halves for share in shares_within(model, state, *ranks)]
+
+
 def next_token_chances(model: AttentionModel, before: list[int]) -> np.ndarray:
     layers, inputs = _layers(model.weights), [END, *before]
     seen = model.weights[-SIZE:][inputs[max(len(before) // STRIDE - 1, 0) * STRIDE :]]
     attention = np.exp(seen @ (seen[-1] @ layers["query"]) + layers["distance"][: len(seen)][::-1])
-    odds = np.exp(np.concatenate([seen[-1], attention @ seen / attention.sum()]) @ layers["output"] + layers["bias"])
-    return (odds / odds.sum())[model.classes] * np.exp(model.log_shares)
+    state = np.concatenate([seen[-1], attention @ seen / attention.sum()])
+    odds = np.exp(state @ layers["output"] + layers["bias"])
+    classes = zip(odds / odds.sum(), pairwise(model.tree.edges.tolist()))
+    by_rank = [chance * share for chance, ranks in classes for share in shares_within(model, state, *ranks)]
+    return np.array(by_rank)[model.tree.ranks]
+
+
+def bigram_log10(training: list[list[int]], scored: list[list[int]], size: int) -> float:
+    """The log10 probability of some texts under a bigram model with Witten-Bell smoothing."""
+    pairs = Counter(pair for text in training for pair in pairwise([size - 1, *text]))
+    counts, followers = Counter(token for text in training for token in text), Counter(last for last, _ in pairs)
+    whole = counts.total() + 0.01 * size
+
+    def chance(last: int, token: int) -> float:
+        alone, weight = (counts[token] + 0.01) / whole, max(followers[last], 1)
+        return (pairs[last, token] + weight * alone) / (counts[last] + weight)
+
+    return sum(math.log10(chance(*pair)) for text in scored for pair in pairwise([size - 1, *text]))
 
 
 def base_scores(rows: list[tuple], is_held_out) -> list[tuple]:
@@ -78,7 +105,7 @@ def test_logits_too_large_for_single_precision_change_no_score(network):
 def test_the_gradient_is_that_of_finite_differences(network):
     texts, draw = token_texts(3, 150, 40), np.random.default_rng(3)
     lanes = Lanes.of(*texts)
-    rows, gradient = _Batch(network.weights, network.classes, len(lanes.real)).gradient(lanes)
+    rows, gradient = _Batch(network.weights, network.tree, len(lanes.real)).gradient(lanes)
     for row, slopes in zip(rows, gradient):
         step = np.zeros_like(network.weights)
         step[row] = 1e-6 * draw.normal(size=len(slopes))
@@ -96,6 +123,25 @@ def test_attention_learns_to_look_further_back_than_the_last_token():
     assert (10 ** model.token_log10(*echoes(2))).reshape(-1, 16)[:, 5:14].mean() > 0.6
 
 
+def test_attention_tells_apart_the_tokens_of_one_class():
+    def echoes(seed: int) -> tuple[np.ndarray, np.ndarray]:
+        letters = np.random.default_rng(seed).integers(0, 8, 20_000)
+        return np.column_stack(np.broadcast_arrays(letters, 8, letters, END)).ravel(), np.full(len(letters), 4)
+
+    model = AttentionModel.untrained(np.concatenate([np.ones(8), np.full(SIZE - 8, 2)]) ** 20)
+    assert len(set(model.tree.classes[:8])) == 1
+    model = replace(model, weights=model.trained_weights(*echoes(1), rate=0.3, min_steps=1000))
+    assert (10 ** model.token_log10(*echoes(2))).reshape(-1, 4)[:, 2].mean() > 0.9
+
+
+def test_a_text_whose_tokens_are_all_alone_in_their_classes_passes_no_fork():
+    ids, sizes = np.full(3, END), np.ones(3, np.int64)
+    model = AttentionModel.untrained(np.bincount(ids))
+    trained = replace(model, weights=model.trained_weights(ids, sizes, rate=0.3, min_steps=1))
+    assert model.tree.paths.depths[END] == 0
+    assert (model.text_log10(ids, sizes) < trained.text_log10(ids, sizes)).all()
+
+
 def test_a_long_word_is_merged_whole():
     vocabulary, word = subwords(), ("x" + "internationalisation" * 20).encode()
     ranks, parts = vocabulary._encoding._mergeable_ranks, [bytes([byte]) for byte in b" " + word]
@@ -140,9 +186,17 @@ def test_held_out_texts_score_higher_in_the_learnt_order_and_teach_nothing(spark
     assert with_one == pytest.approx({key: with_both[key] for key in with_one})
 
 
-def test_the_report_counts_all_words_and_its_model_carries_over(spark, tables):
+def test_the_report_counts_all_words_and_its_model_beats_a_bigram_on_unseen_texts(spark, tables):
     rows = [(row["doc_id"], row["text"]) for row in read_table(tables, "documents")]
     report = language_model_scores(spark, tables)
     assert_rows(report.select(*BASE), base_scores(rows, lambda key: zlib.crc32(str(key).encode()) % 5 == 1))
     per_subword = dict(tuples(report.groupBy("held_out").agg(F.sum("score") / F.sum("n_subwords"))))
     assert -2.3 < per_subword[True] == pytest.approx(per_subword[False], rel=0.1)
+
+    vocabulary, texts = subwords(), {True: [], False: []}
+    for key, text in rows:
+        packed = vocabulary.encode(pa.array(text.encode().lower().split())).to_pylist()
+        ids = np.frombuffer(b"".join(packed), vocabulary.dtype).tolist()
+        texts[zlib.crc32(str(key).encode()) % 5 == 1].append([*ids, vocabulary.end_id])
+    bigram = bigram_log10(texts[False], texts[True], vocabulary.end_id + 1)
+    assert per_subword[True] > bigram / sum(map(len, texts[True]))
