@@ -1,6 +1,7 @@
 """Assembling what the price models see."""
 
 from datetime import date, datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ WEATHER_INPUTS = (
 
 # An hourly value covers its own slot and the next three.
 CARRY_LIMIT = 3 * SLOT
+# A task hands out about as much weather as so many areas get.
+AREAS_PER_TASK = 32
 
 # The fresh source must cover this share of the training window and the week before it to be trusted with history.
 READY_COVERAGE = 0.85
@@ -64,9 +67,15 @@ def auction_prices(price_rows: DataFrame) -> DataFrame:
 
 
 def area_weather(country_weather: DataFrame, area_lines: DataFrame, regions: DataFrame) -> DataFrame:
-    """The weather inputs of each area that occurs in `area_lines`, which are those of its country."""
-    areas = Lookup(with_country_code(area_lines.select("area").distinct(), regions), ["country_code"])
-    return areas.join(country_weather).select("area", "ts", *WEATHER_INPUTS)
+    """The weather inputs of each area that occurs in `area_lines`, which are those of its country.
+
+    By its bytes the countries' weather would fit one task, but each row is repeated for every area of its country.
+    So it is first spread over tasks by the number of areas.
+    """
+    countries = with_country_code(area_lines.select("area").distinct(), regions)
+    areas = Lookup(countries, ["country_code"], areas=F.count("country_code"))
+    tasks = max(1, ceil(areas.totals["areas"] / AREAS_PER_TASK))
+    return areas.join(country_weather.repartition(tasks, "ts")).select("area", "ts", *WEATHER_INPUTS)
 
 
 def archived_covariates(load_forecasts: DataFrame, renewable_forecasts: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from gridframe.functions.times import SECOND, micros
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
 from gridframe.kernels.tiles import Tile
 from gridframe.operators.joins import Lookup
-from gridframe.operators.ranking import latest_per_key
+from gridframe.operators.ranking import latest_per_instant
 from gridframe.operators.reshape import require_columns, union_all
 from gridframe.operators.sequences import infer_resolution
 from gridframe.session import materialize
@@ -56,7 +56,7 @@ class Grid:
         require_columns(rows, spec.columns)
         rows = rows.where(F.isnotnull("ts"))
         if spec.revised_by:
-            rows = latest_per_key(rows, ["ts", *spec.keys], spec.revised_by)
+            rows = latest_per_instant(rows, spec.keys, spec.revised_by)
         numeric = {name: nan_to_null(F.col(name).try_cast("double")) for name in spec.values}
         rows = materialize(rows.withColumns(numeric))
         extents = gridded_extents(infer_resolution(rows, spec.keys), settings)
@@ -100,7 +100,7 @@ class Grid:
             .withColumns({"_slot": first_slot, "ts": slots_later(first_slot)})
             .select("ts", *_POSITION, "_tile", F.lit(True).alias("_created"))
         )
-        rows = union_all([copies.withColumn("_created", F.lit(False)), openers]).repartition(self._tasks(), *TILE)
+        rows = union_all([copies.withColumn("_created", F.lit(False)), openers]).repartition(self.tasks(), *TILE)
 
         # Each row then brings along the blank slots up to the next one.
         following = F.lead(slot).over(along_tile(slot, F.desc("_created")))
@@ -117,7 +117,14 @@ class Grid:
             .drop("_blanks", "_offset")
         )
 
-    def _tasks(self) -> int:
+    def beside_tiles(self, tiles: DataFrame, per_series: DataFrame) -> DataFrame:
+        """Left-join one row per `_series` to rows of `tiles`. It is sent to each tile, so the slots need not move."""
+        steps = F.try_divide(F.unix_seconds("last_ts") - F.unix_seconds("first_ts"), "step_seconds")
+        last_tile = floor_div(or_zero(F.ceil(steps)), self.tile_slots)
+        numbers = self.extents.rows.select("_series", F.explode(F.sequence(F.lit(0), last_tile)).alias("_tile"))
+        return tiles.join(numbers.join(per_series, "_series").hint("shuffle_hash"), list(TILE), "left")
+
+    def tasks(self) -> int:
         """How many tasks share the tiles. Their work follows the slots, which the bytes of sparse rows do not show."""
         needed = ceil((self.extents.totals["slots"] or 0) / SLOTS_PER_TASK)
         return max(self.rows.sparkSession.sparkContext.defaultParallelism, needed)

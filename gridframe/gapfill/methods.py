@@ -9,7 +9,6 @@ from gridframe.gapfill.gaps import Gap, marked_tiles
 from gridframe.gapfill.grid import Grid, along_tile
 from gridframe.gapfill.settings import FillSettings
 from gridframe.operators.aggregates import summarize
-from gridframe.operators.joins import Lookup
 
 PREVIOUS_PERIOD_SHARE, LINEAR_SHARE = 0.7, 0.3
 MIN_PROFILE_SAMPLES = 5
@@ -41,21 +40,21 @@ def seasonal_linear(gap: Gap) -> Column:
 
 
 def with_profile_mean(slots: DataFrame, grid: Grid, value: str) -> DataFrame:
-    """Add `_profile`: the `mean` observed value for a slot's UTC hour of the week, and its `basis`.
+    """To rows of tiles, add `_profile`: the `mean` observed value for a slot's UTC hour of the week, and its `basis`.
 
     The basis is `cell` given enough observations in that hour, else the whole `series`, else `zero`.
     """
     keys = ["_series"]
     hour_of_week = F.pmod(period_number("ts", HOUR), F.lit(WEEK // HOUR))
     observed = grid.slots().withColumn("_cell", hour_of_week)
-    cell = [*keys, "_cell"]
-    cells = Lookup(summarize(observed, cell, _samples=F.count(value), _total=F.sum(value)), cell)
-    cell_mean = F.try_divide("_total", "_samples")
-    series = Lookup(summarize(cells.rows, keys, _overall=F.try_divide(F.sum("_total"), F.sum("_samples"))), keys)
+    cells = summarize(observed, [*keys, "_cell"], _samples=F.count(value), _total=F.sum(value))
+    trusted = F.when(F.col("_samples") >= MIN_PROFILE_SAMPLES, F.struct("_cell", F.try_divide("_total", "_samples")))
+    overall = F.try_divide(F.sum("_total"), F.sum("_samples"))
+    series = summarize(cells, keys, _means=F.map_from_entries(F.collect_list(trusted)), _overall=overall)
+    cell_mean = F.try_element_at("_means", hour_of_week)
     profile = (
-        F.when(F.col("_samples") >= MIN_PROFILE_SAMPLES, record(mean=cell_mean, basis=F.lit("cell")))
+        F.when(cell_mean.isNotNull(), record(mean=cell_mean, basis=F.lit("cell")))
         .when(F.isnotnull("_overall"), record(mean="_overall", basis=F.lit("series")))
         .otherwise(record(mean=F.lit(0.0), basis=F.lit("zero")))
     )
-    joined = series.join(cells.join(slots.withColumn("_cell", hour_of_week), "left"), "left")
-    return joined.withColumn("_profile", profile).drop("_cell", "_samples", "_total", "_overall")
+    return grid.beside_tiles(slots, series).withColumn("_profile", profile).drop("_means", "_overall")

@@ -28,6 +28,8 @@ METRICS_SCHEMA = """
 
 # What can become of a feed in a run. Of several attempts at one run, the one that got furthest is recorded.
 FEED_STATUSES = ("failed", "skipped", "processed")
+# Filled rows are written by the tasks that filled them if that gives files of at least so many rows.
+MIN_FILE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -173,19 +175,20 @@ class GapfillRun:
         grid = Grid.infer(rows, feed.spec, feed.settings)
         filled = stamp(fill_grid(grid, feed.settings).drop("line_id"), self.run_id, feed.settings.method, self.as_of)
         if not self.dry_run:
-            filled = self._write(feed, filled, due)
+            filled = self._write(feed, filled, grid, due or (first, last), is_whole=not due)
         labels = {"feed": F.lit(feed.name), "table_name": F.lit(feed.table_name), "method": F.lit(feed.settings.method)}
         metrics = fill_metrics(filled, grid).withColumns(labels)
         return Outcome(status, materialize(metrics) if self.dry_run else metrics, mark)
 
-    def _write(self, feed: Feed, filled: DataFrame, due: tuple[datetime, datetime] | None) -> DataFrame:
-        """Replace the range that was due, or else the whole table, and read back what was written."""
-        table = filled_table(self.store, feed.name)
-        if due:
-            table.replace_range(filled, *due)
-            return table.read_range(*due)
-        table.replace(filled)
-        return table.read()
+    def _write(self, feed: Feed, filled: DataFrame, grid: Grid, span: tuple, is_whole: bool) -> DataFrame:
+        """Replace the `span` of time that was filled, or the whole table, and read back what was written."""
+        table, slots = filled_table(self.store, feed.name), grid.extents.totals["slots"]
+        dealt = bool(slots and all(span)) and slots >= MIN_FILE_ROWS * grid.tasks() * table.periods_between(*span)
+        if is_whole:
+            table.replace(filled, dealt=dealt)
+            return table.read()
+        table.replace_range(filled, *span, dealt)
+        return table.read_range(*span)
 
     def _identified(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_id": F.lit(self.run_id), "as_of": F.lit(self.as_of)})

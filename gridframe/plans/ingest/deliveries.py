@@ -60,7 +60,8 @@ def market_tables_refresh(spark: SparkSession, data_dir: str, warehouse: str | N
 
     def refresh(name: str) -> DataFrame:
         table = store.table(f"current/{name}", ["ts", *SERIES_KEYS[name]], by_time="ts", period="day")
-        table.upsert(sources.deliveries(name).where(F.isnotnull("ts")), newer_by=REVISION_ORDER)
+        lines = sources.deliveries(name).where(F.isnotnull("ts"))
+        table.upsert(lines.repartitionByRange(*table.keys), newer_by=REVISION_ORDER, dealt=True)
         return table.read().select(F.lit(name).alias("table_name"), "ts", "updated_at")
 
     stored = union_all(concurrently(spark, [partial(refresh, name) for name in SERIES_KEYS]))
