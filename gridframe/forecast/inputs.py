@@ -40,6 +40,8 @@ WEATHER_INPUTS = (
 CARRY_LIMIT = 3 * SLOT
 # A task hands out about as much weather as so many areas get.
 AREAS_PER_TASK = 32
+# A task aligns about so many slots of the grid, all of which it holds in memory.
+SLOTS_PER_TASK = 200_000
 
 # The fresh source must cover this share of the training window and the week before it to be trusted with history.
 READY_COVERAGE = 0.85
@@ -104,7 +106,9 @@ def forecast_inputs(
     Each value is the latest one at its slot or shortly before, so nothing comes from a later time.
     """
     in_range = select_series(union_all([prices, covariates, weather]), start=start, end=end, include_end=False)
-    return asof_align(in_range, ["area"], SLOT, CARRY_LIMIT, end, leading="price")
+    slots = in_range.select("area").distinct().count() * ceil((end - start) / SLOT)
+    tasks = max(ceil(slots / SLOTS_PER_TASK), prices.sparkSession.sparkContext.defaultParallelism)
+    return asof_align(in_range, ["area"], SLOT, CARRY_LIMIT, end, leading="price", tasks=tasks)
 
 
 def source_coverage(both: DataFrame, target_day: date, settings: ForecastSettings) -> DataFrame:
