@@ -12,7 +12,7 @@ from gridframe.functions.times import DAY, HOUR, period_of_day
 from gridframe.functions.weather import INDICES, MEASURES, celsius, weather_indices, weather_label
 from gridframe.operators.aggregates import resample, sum_where, summarize, weighted_mean
 from gridframe.operators.joins import Lookup, align_series
-from gridframe.operators.ranking import latest_per_key, nearest_in_time
+from gridframe.operators.ranking import latest_per_instant, latest_per_key, nearest_in_time
 from gridframe.operators.reshape import select_series
 from gridframe.operators.sequences import earlier_max, known, time_tile, with_running
 from gridframe.session import materialize
@@ -40,7 +40,7 @@ def forecast_locations(forecast_lines: DataFrame) -> DataFrame:
 
 def newest_forecasts(forecast_lines: DataFrame) -> DataFrame:
     """The newest vintage per location and valid time, if the location was then enabled and had a `country_code`."""
-    newest = latest_per_key(forecast_lines, VALID_KEY, VINTAGE_ORDER).select("*", "site.country_code")
+    newest = latest_per_instant(forecast_lines, ["location_id"], VINTAGE_ORDER).select("*", "site.country_code")
     return newest.where(F.col("site.enabled") & F.isnotnull("country_code"))
 
 

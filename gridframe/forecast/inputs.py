@@ -19,7 +19,7 @@ from gridframe.functions.market import (
     is_technology,
 )
 from gridframe.functions.times import DAY, day_start, local_midnight, shift
-from gridframe.operators.aggregates import mean_where, summarize, total_where
+from gridframe.operators.aggregates import mean_where, summarize, summarize_daily, total_where
 from gridframe.operators.joins import Lookup, asof_align, join_on, time_spine
 from gridframe.operators.reshape import select_series, stack_metrics, union_all
 from gridframe.session import materialize
@@ -65,7 +65,7 @@ def auction_prices(price_rows: DataFrame) -> DataFrame:
     """Per bidding zone and instant, the mean `price` of the main auction and the `early_price`."""
     rows = price_rows.where(is_bidding_zone() & (is_main_auction() | is_early_auction()) & F.isnotnull("price"))
     main, early = mean_where(is_main_auction(), "price"), mean_where(is_early_auction(), "price")
-    return summarize(rows, ["area", "ts"], price=main, early_price=early)
+    return summarize_daily(rows, ["area", "ts"], price=main, early_price=early)
 
 
 def area_weather(country_weather: DataFrame, area_lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ def archived_covariates(load_forecasts: DataFrame, renewable_forecasts: DataFram
     """The `COVARIATES` per area and source instant, with load and renewables on rows of their own."""
     key, expected = ["area", "ts"], F.coalesce("day_ahead_mw", "current_mw")
     solar, wind = (total_where(is_technology(*names), expected) for names in ([SOLAR], WIND))
-    load = summarize(load_forecasts, key, load_mw=F.avg("load_mw"))
-    return union_all([load, summarize(renewable_forecasts, key, solar_mw=solar, wind_mw=wind)])
+    load = summarize_daily(load_forecasts, key, load_mw=F.avg("load_mw"))
+    return union_all([load, summarize_daily(renewable_forecasts, key, solar_mw=solar, wind_mw=wind)])
 
 
 def fresh_covariates(api_intervals: DataFrame) -> DataFrame:
