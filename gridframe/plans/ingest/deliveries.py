@@ -11,6 +11,7 @@ from gridframe.analytics.assets import registered_plants
 from gridframe.analytics.system import net_generation, net_generation_by_column
 from gridframe.defaults import AS_OF
 from gridframe.operators.aggregates import summarize
+from gridframe.operators.ranking import tasks_for
 from gridframe.operators.reshape import conform, union_all
 from gridframe.plans.assets.outages import refresh_availability
 from gridframe.session import concurrently, materialize
@@ -61,7 +62,8 @@ def market_tables_refresh(spark: SparkSession, data_dir: str, warehouse: str | N
     def refresh(name: str) -> DataFrame:
         table = store.table(f"current/{name}", ["ts", *SERIES_KEYS[name]], by_time="ts", period="day")
         lines = sources.deliveries(name).where(F.isnotnull("ts"))
-        table.upsert(lines.repartitionByRange(*table.keys), newer_by=REVISION_ORDER, dealt=True)
+        dealt = lines.repartitionByRange(tasks_for(spark, lines.count()), *table.keys)
+        table.upsert(dealt, newer_by=REVISION_ORDER, dealt=True)
         return table.read().select(F.lit(name).alias("table_name"), "ts", "updated_at")
 
     stored = union_all(concurrently(spark, [partial(refresh, name) for name in SERIES_KEYS]))

@@ -1,6 +1,7 @@
 """Large tables are dealt into tasks of bounded size, and shuffled no more often than they must be."""
 
 from dataclasses import replace
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -59,10 +60,12 @@ def all_large(monkeypatch):
 @pytest.fixture
 def written(monkeypatch) -> dict[str, list[str]]:
     """The shuffles in the plan of each table's last write."""
-    plans, write = {}, Table._write
+    plans, write, printing = {}, Table._write, Lock()
 
     def note(table: Table, rows: DataFrame, **options) -> None:
-        plans[table.name] = shuffles(rows)
+        # Tables are written side by side, and a plan is read from the one standard output.
+        with printing:
+            plans[table.name] = shuffles(rows)
         write(table, rows, **options)
 
     monkeypatch.setattr(Table, "_write", note)
@@ -130,3 +133,11 @@ def test_large_fills_are_written_by_the_tasks_that_made_them(spark, warehouse, w
         replace(run, run_id="second", manual_range=due).fill([feed])
     assert len(written["filled/load"]) == 1
     assert tuples(runs.filled_table(store, "load").read().agg(F.count("*"), F.count("mw"))) == [(12_000, 12_000)]
+
+
+def test_a_large_market_table_is_refreshed_by_as_many_tasks_as_its_rows_need(spark, tmp_path, all_large, written):
+    folder = write_tables(tmp_path / "tables", **{name: () for name in SERIES_KEYS if name != "area_generation"})
+    generation_lines(spark).write.parquet(f"{folder}/area_generation.parquet")
+    assert tuples(market_tables_refresh(spark, folder).select("current_rows")) == [(12 * 960,)]
+    (shuffle,) = written["current/area_generation"]
+    assert f", {ranking.tasks_for(spark, 23_016)}), REPARTITION_BY_NUM" in shuffle
