@@ -47,7 +47,8 @@ def net_generation_load(spark: SparkSession, data_dir: str, warehouse: str | Non
     net = materialize(net_generation(Sources(spark, data_dir).current("area_generation")))
     key = ("ts", "resolution", "area", "area_type")
     table = Warehouse(spark, warehouse).table("net_generation", key, by_time="ts", evolving=True)
-    table.upsert(net_generation_by_column(net, key))
+    dealt = net.repartitionByRange(tasks_for(spark, net.count()), *key)
+    table.upsert(net_generation_by_column(dealt, key), dealt=True)
     return net
 
 

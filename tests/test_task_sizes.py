@@ -13,7 +13,7 @@ from gridframe.gapfill import FillSettings, Grid, SeriesSpec, fill_grid, runs
 from gridframe.operators import ranking
 from gridframe.operators.joins import BROADCAST_LIMIT_SETTING
 from gridframe.plans.gapfill.series import LINEAR
-from gridframe.plans.ingest.deliveries import market_tables_refresh
+from gridframe.plans.ingest.deliveries import market_tables_refresh, net_generation_load
 from gridframe.sources.tables import REVISION_ORDER, SERIES_KEYS, Sources, current_rows
 from gridframe.sources.warehouse import Table, Warehouse
 from tests.support import assert_rows, setting, tuples, utc, write_tables
@@ -141,3 +141,10 @@ def test_a_large_market_table_is_refreshed_by_as_many_tasks_as_its_rows_need(spa
     assert tuples(market_tables_refresh(spark, folder).select("current_rows")) == [(12 * 960,)]
     (shuffle,) = written["current/area_generation"]
     assert f", {ranking.tasks_for(spark, 23_016)}), REPARTITION_BY_NUM" in shuffle
+
+
+def test_wide_net_generation_is_summed_and_written_by_tasks_of_bounded_size(spark, tmp_path, all_large, written):
+    generation_lines(spark).write.parquet(f"{tmp_path}/area_generation.parquet")
+    assert net_generation_load(spark, str(tmp_path)).count() == 12 * 960
+    (shuffle,) = written["net_generation"]
+    assert f", {ranking.tasks_for(spark, 12 * 960)}), REPARTITION_BY_NUM" in shuffle
