@@ -31,7 +31,7 @@ from gridframe.functions.market import (
 )
 from gridframe.functions.numbers import clip, or_zero, percent
 from gridframe.functions.text import slug
-from gridframe.functions.times import HOUR, local_date
+from gridframe.functions.times import DAY, HOUR, floor_time, local_date
 from gridframe.operators.aggregates import (
     band_summary,
     category_totals,
@@ -39,6 +39,7 @@ from gridframe.operators.aggregates import (
     resample,
     sum_where,
     summarize,
+    summarize_daily,
     total_where,
 )
 from gridframe.operators.joins import align_series
@@ -73,8 +74,9 @@ def net_generation_by_column(net: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def generation_mix(generation: DataFrame, step: timedelta = HOUR) -> DataFrame:
     """The mean output and the number of values per technology and period."""
-    keys = [*TYPED_AREA, "technology"]
-    return resample(generation, keys, step, mean_output_mw=F.avg("output_mw"), samples=F.count("output_mw"))
+    keys = [*TYPED_AREA, "technology", floor_time("ts", step).alias("ts")]
+    grouped = summarize if DAY % step else summarize_daily
+    return grouped(generation, keys, mean_output_mw=F.avg("output_mw"), samples=F.count("output_mw"))
 
 
 def storage_dispatch(generation: DataFrame, step: timedelta = SLOT) -> DataFrame:

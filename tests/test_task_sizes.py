@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.analytics.system import generation_mix
 from gridframe.forecast.inputs import WEATHER_INPUTS, area_weather
 from gridframe.functions.times import HOUR, QUARTER_HOUR, shift
 from gridframe.gapfill import FillSettings, Grid, SeriesSpec, fill_grid, runs
 from gridframe.operators import ranking
+from gridframe.operators.aggregates import resample
 from gridframe.operators.joins import BROADCAST_LIMIT_SETTING
 from gridframe.plans.gapfill.series import LINEAR
 from gridframe.plans.ingest.deliveries import market_tables_refresh, net_generation_load
@@ -148,3 +150,11 @@ def test_wide_net_generation_is_summed_and_written_by_tasks_of_bounded_size(spar
     assert net_generation_load(spark, str(tmp_path)).count() == 12 * 960
     (shuffle,) = written["net_generation"]
     assert f", {ranking.tasks_for(spark, 12 * 960)}), REPARTITION_BY_NUM" in shuffle
+
+
+@pytest.mark.parametrize(("hours", "exchanges"), [(1, 1), (24, 1), (7, 2)])
+def test_the_generation_mix_moves_no_rows_again_if_its_periods_lie_within_days(spark, all_large, hours, exchanges):
+    current = current_rows(generation_lines(spark), "area_generation")
+    mix, values = generation_mix(current, hours * HOUR), {"mean": F.avg("output_mw"), "samples": F.count("output_mw")}
+    assert len(shuffles(mix)) == exchanges
+    assert_rows(mix, tuples(resample(current, ["area", "area_type", "technology"], hours * HOUR, **values)))
