@@ -30,7 +30,7 @@ from gridframe.functions.times import SECOND, micros
 from gridframe.gapfill.settings import FillSettings, SeriesSpec
 from gridframe.kernels.tiles import Tile
 from gridframe.operators.joins import Lookup
-from gridframe.operators.ranking import latest_per_instant
+from gridframe.operators.ranking import latest_per_instant, tasks_for
 from gridframe.operators.reshape import require_columns, union_all
 from gridframe.operators.sequences import infer_resolution
 from gridframe.session import materialize
@@ -59,7 +59,8 @@ class Grid:
             rows = latest_per_instant(rows, spec.keys, spec.revised_by)
         numeric = {name: nan_to_null(F.col(name).try_cast("double")) for name in spec.values}
         rows = materialize(rows.withColumns(numeric))
-        extents = gridded_extents(infer_resolution(rows, spec.keys), settings)
+        tasks = tasks_for(rows.sparkSession, rows.count())
+        extents = gridded_extents(infer_resolution(rows, spec.keys, tasks=tasks), settings)
         return cls(spec, rows, measured_extents(extents, spec.keys), settings.tile_slots)
 
     def with_rows(self, rows: DataFrame) -> "Grid":

@@ -11,6 +11,7 @@ from gridframe.analytics.system import generation_mix
 from gridframe.forecast.inputs import WEATHER_INPUTS, area_weather
 from gridframe.functions.times import HOUR, QUARTER_HOUR, shift
 from gridframe.gapfill import FillSettings, Grid, SeriesSpec, fill_grid, runs
+from gridframe.gapfill import grid as grids
 from gridframe.operators import ranking
 from gridframe.operators.aggregates import resample
 from gridframe.operators.joins import BROADCAST_LIMIT_SETTING
@@ -158,3 +159,11 @@ def test_the_generation_mix_moves_no_rows_again_if_its_periods_lie_within_days(s
     mix, values = generation_mix(current, hours * HOUR), {"mean": F.avg("output_mw"), "samples": F.count("output_mw")}
     assert len(shuffles(mix)) == exchanges
     assert_rows(mix, tuples(resample(current, ["area", "area_type", "technology"], hours * HOUR, **values)))
+
+
+def test_the_steps_of_a_large_table_are_measured_by_as_many_tasks_as_its_rows_need(spark, all_large, monkeypatch):
+    plans, gridded = [], grids.gridded_extents
+    monkeypatch.setattr(grids, "gridded_extents", lambda rows, own: plans.append(shuffles(rows)) or gridded(rows, own))
+    grid = Grid.infer(series_with_gaps(spark), SeriesSpec(("area",), ("mw",)))
+    assert len(plans[0]) == 2 and f", {ranking.tasks_for(spark, 11_976)}), REPARTITION_BY_NUM" in plans[0][-1]
+    assert_rows(grid.extents.rows.select("area", "step_seconds"), [("0", 900), ("1", 900)])
