@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.analytics.areas import preferred_area_type, with_country
@@ -20,8 +20,8 @@ from gridframe.functions.market import (
     is_technology,
 )
 from gridframe.functions.numbers import band, or_zero, percent
-from gridframe.functions.times import DAY, floor_time, period_of_day, utc_date
-from gridframe.operators.aggregates import sum_where, summarize, total_where
+from gridframe.functions.times import DAY, floor_time, period_number, period_of_day, utc_date
+from gridframe.operators.aggregates import sum_where, summarize, summarize_daily, total_where
 from gridframe.operators.joins import align_series, join_on
 from gridframe.operators.ranking import first_per_key, latest_per_key, top_k
 from gridframe.operators.reshape import union_all
@@ -140,21 +140,32 @@ def hydro_profile(generation: DataFrame) -> DataFrame:
     )
 
 
-def hydro_beside_load(generation: DataFrame, load: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """Each load row with the hydro output, pumping, residual load and price at exactly its time."""
-    pumped = is_technology(PUMPED_STORAGE)
-    output = summarize(
-        generation,
-        [*TYPED_AREA, "ts"],
+def hydro_beside_load(
+    generation: DataFrame, load: DataFrame, price_rows: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    """Each load row with the hydro output, pumping, residual load and price at exactly its time.
+
+    The three meet in one shuffle by day and area, into `tasks` tasks if given, which `summarize_daily` can reuse.
+    """
+    pumped, key = is_technology(PUMPED_STORAGE), [*TYPED_AREA, "ts"]
+    output = summarize_daily(
+        generation.dropna(subset=key),
+        key,
         hydro_mw=total_where(is_technology(*HYDRO), "output_mw"),
         pumped_output_mw=total_where(pumped, "output_mw"),
         pumping_mw=total_where(pumped, "consumption_mw"),
         renewables_mw=total_where(is_technology(*RENEWABLES), "output_mw"),
     )
-    price = summarize(day_ahead(price_rows), ["area", "ts"], price=F.avg("price"))
+    price = summarize_daily(day_ahead(price_rows).dropna(subset=["area", "ts"]), ["area", "ts"], price=F.avg("price"))
+    rows = union_all([load.select(*key, "load_mw", F.lit(True).alias("_is_load")), output, price])
+    day, instant = period_number("ts", DAY), ["ts", "area", "_day"]
+    dealt = rows.repartition(tasks, day, "area") if tasks else rows.repartition(day, "area")
+    of_type = Window.partitionBy(*instant, "area_type")
     return (
-        load.join(output, [*TYPED_AREA, "ts"], "left")
-        .join(price, ["area", "ts"], "left")
+        dealt.withColumn("_day", day)
+        .withColumns({name: F.max(name).over(of_type) for name in output.drop(*key).columns})
+        .withColumn("price", F.max("price").over(Window.partitionBy(*instant)))
+        .where("_is_load")
         .withColumn("residual_mw", F.col("load_mw") - or_zero("renewables_mw"))
         .select(*TYPED_AREA, "ts", *MARKET_COLUMNS)
     )

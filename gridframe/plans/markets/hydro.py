@@ -10,8 +10,8 @@ from gridframe.analytics.assets import registered_plants
 from gridframe.analytics.system import TYPED_AREA
 from gridframe.defaults import AS_OF
 from gridframe.feeds import packages
-from gridframe.functions.times import HOUR
-from gridframe.operators.aggregates import resample
+from gridframe.functions.times import DAY, HOUR, floor_time
+from gridframe.operators.aggregates import summarize, summarize_daily
 from gridframe.operators.joins import Lookup
 from gridframe.plans.markets.tables import Market
 
@@ -43,12 +43,14 @@ def hydro_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _beside_load(market: Market) -> DataFrame:
-    return hydro.hydro_beside_load(market.generation(), market.load(), market.price_rows())
+    tasks = market.tasks("area_generation", "area_load", "area_prices")
+    return hydro.hydro_beside_load(market.generation(), market.load(), market.price_rows(), tasks)
 
 
 def hydro_load_curves(spark: SparkSession, data_dir: str, *, step: timedelta = HOUR) -> DataFrame:
     """Follow hydro output and pumping against load, residual load and price over time."""
-    return resample(_beside_load(Market(spark, data_dir)), TYPED_AREA, step, **hydro.market_means())
+    keys, grouped = [*TYPED_AREA, floor_time("ts", step).alias("ts")], summarize if DAY % step else summarize_daily
+    return grouped(_beside_load(Market(spark, data_dir)), keys, **hydro.market_means())
 
 
 def hydro_market_summary(spark: SparkSession, data_dir: str, *, days: int = 21) -> DataFrame:
