@@ -8,7 +8,6 @@ from gridframe.gapfill.gaps import slot_runs
 from gridframe.gapfill.grid import Grid, along_tile
 from gridframe.operators.aggregates import summarize
 from gridframe.operators.joins import Lookup, interval_join
-from gridframe.session import materialize
 
 # Values under this share of a series' peak are idling, like solar at night, and may well be constant.
 SMALL_SHARE = 0.01
@@ -64,10 +63,10 @@ def blank_artefacts(grid: Grid) -> Grid:
     for name in grid.spec.values:
         runs = detect_artefacts(grid, name)
         spans = runs.select(*keys, F.col("run_start").alias("_from"), shift("run_end", MICROSECOND).alias("_until"))
-        rows = interval_join(rows, spans, keys, "left", start="_from", end="_until")
+        rows = interval_join(rows, spans, keys, "left", start="_from", end="_until", few_intervals=True)
         moved = {
             f"_suspect_{name}": F.when(F.isnotnull("_from"), F.col(name)),
             name: F.when(F.isnull("_from"), F.col(name)),
         }
         rows = rows.withColumns(moved).drop("_from", "_until")
-    return grid.with_rows(materialize(rows))
+    return grid.with_rows(rows)

@@ -21,6 +21,7 @@ from gridframe.functions.numbers import floor_div, nan_to_null
 from gridframe.functions.times import SECOND, micros
 from gridframe.gapfill.gaps import Gap, gap_margin, marked_tiles
 from gridframe.gapfill.grid import TILE, Grid
+from gridframe.gapfill.methods import with_profile_mean
 from gridframe.gapfill.settings import FillSettings
 from gridframe.kernels.donors import TIE, DonorSearch, donor_offers, donors_by_tile, pack_tile
 from gridframe.kernels.tiles import Tile
@@ -42,6 +43,7 @@ def donor_slots(grid: Grid, settings: FillSettings) -> DataFrame:
     """Grid slots with whether each value is `_open_<value>`, its `_fill_<value>` and its donor's `_offset_<value>`.
 
     A gap's donor is the stretch whose surroundings, ends and place in the day and week match the gap's best.
+    With `settings.profile_fallback`, open slots also have the weekly profile's `_fallback_<value>`.
     """
     periods = (settings.period, *settings.donor_periods)
     search = DonorSearch(
@@ -54,9 +56,9 @@ def donor_slots(grid: Grid, settings: FillSettings) -> DataFrame:
     reach, farthest = max(settings.max_gap, 0) + settings.donor_context, max(settings.donor_radius, *periods)
     finest_step = grid.extents.totals["finest_step"]
     if finest_step is None or farthest <= MAX_MARGIN_SLOTS * finest_step * SECOND:
-        return _search_margins(_gap_tiles(grid, settings.max_gap, reach, farthest), grid.spec.values, search)
+        return _search_margins(_gap_tiles(grid, settings, reach, farthest), grid.spec.values, search)
 
-    tiles = materialize(_gap_tiles(grid, settings.max_gap, reach))
+    tiles = materialize(_gap_tiles(grid, settings, reach))
     slots, width = tiles.where("_core"), grid.tile_width(gap_margin(settings.max_gap) + reach)
     for name in grid.spec.values:
         fills = _best_offers(_visits(_packed_tiles(tiles, name, search), width, search), search)
@@ -65,14 +67,20 @@ def donor_slots(grid: Grid, settings: FillSettings) -> DataFrame:
     return slots
 
 
-def _gap_tiles(grid: Grid, max_gap: int, margin_slots: int, margin_time: timedelta = timedelta(0)) -> DataFrame:
+def _gap_tiles(
+    grid: Grid, settings: FillSettings, margin_slots: int, margin_time: timedelta = timedelta(0)
+) -> DataFrame:
     """Tiles with `_open_<value>`, and with `_length_<value>`, which is positive where a fillable gap starts."""
-    tiles = marked_tiles(grid, max_gap, margin_slots, margin_time)
+    tiles = marked_tiles(grid, settings.max_gap, margin_slots, margin_time)
     for name in grid.spec.values:
-        gap = Gap(name, max_gap)
+        gap = Gap(name, settings.max_gap)
         length = F.when(gap.is_fillable & (F.col("_slot") == gap.first_slot), gap.length).otherwise(0)
         tiles = tiles.withColumns({f"_open_{name}": gap.is_fillable, f"_length_{name}": length})
         tiles = tiles.drop(gap.before, gap.after)
+        if settings.profile_fallback:
+            # After the search Spark no longer knows that the rows lie by tile, and this join would shuffle them all.
+            fallback = F.when(F.col(f"_open_{name}"), F.col("_profile.mean"))
+            tiles = with_profile_mean(tiles, grid, name).withColumn(f"_fallback_{name}", fallback).drop("_profile")
     return tiles
 
 

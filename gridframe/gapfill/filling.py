@@ -69,9 +69,7 @@ def _proposals(grid: Grid, settings: FillSettings) -> DataFrame:
     if settings.method in DONOR_METHODS:
         slots = donor_slots(grid, settings)
         for name in grid.spec.values if settings.profile_fallback else ():
-            fallback = F.when(F.col(f"_open_{name}"), F.col("_profile.mean"))
-            slots = methods.with_profile_mean(slots, grid, name)
-            slots = slots.withColumn(f"_fill_{name}", F.coalesce(f"_fill_{name}", fallback))
+            slots = slots.withColumn(f"_fill_{name}", F.coalesce(f"_fill_{name}", f"_fallback_{name}"))
         return slots
 
     if settings.method == "linear":
