@@ -84,8 +84,8 @@ def _proposals(grid: Grid, settings: FillSettings) -> DataFrame:
 def carry_on_grid(slots: DataFrame, grid: Grid) -> DataFrame:
     """Carry the attributes along each grid. Series that are too short for a grid keep their own."""
     spec = grid.spec
-    slots = materialize(slots.withColumn("_own", F.struct(*spec.attributes)))
-    carried = grid.extents.join(carry_attributes(slots, spec.keys, "ts", time_tile(), spec.attributes))
+    slots = materialize(slots).withColumn("_own", F.struct(*spec.attributes))
+    carried = grid.extents.join(carry_attributes(slots, spec.keys, "ts", time_tile(), spec.attributes, grid.tasks()))
     kept = {
         name: F.when(F.isnull("step_seconds"), F.col("_own")[name]).otherwise(F.col(name)) for name in spec.attributes
     }
