@@ -111,6 +111,15 @@ def forecast_inputs(
     return asof_align(in_range, ["area"], SLOT, CARRY_LIMIT, end, leading="price", tasks=tasks)
 
 
+def shared_inputs(inputs: DataFrame) -> DataFrame:
+    """The grid of `forecast_inputs`, computed once for several models, each of which gets it in as many tasks.
+
+    A checkpoint forgets that its rows were dealt by area, and Spark would deal them anew by their compressed bytes.
+    """
+    kept = materialize(inputs)
+    return kept.repartition(max(kept.rdd.getNumPartitions(), 1), "area")
+
+
 def source_coverage(both: DataFrame, target_day: date, settings: ForecastSettings) -> DataFrame:
     """Per area and auction: whether it `has_archive`, the fresh source's `coverage`, and if the area is `ready`."""
     days, cutoff = settings.train_days + 7, day_start(target_day)

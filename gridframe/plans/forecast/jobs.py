@@ -11,7 +11,7 @@ from gridframe.defaults import AS_OF
 from gridframe.feeds import run_logs
 from gridframe.forecast.bands import with_spread_bands
 from gridframe.forecast.features import price_features
-from gridframe.forecast.inputs import BlendedSources, archived_covariates, area_weather, forecast_inputs
+from gridframe.forecast.inputs import BlendedSources, archived_covariates, area_weather, forecast_inputs, shared_inputs
 from gridframe.forecast.ledger import RETENTION_DAYS, RUN_COLUMNS, ForecastLedger
 from gridframe.forecast.ridge import backtest_metrics, forecast_days
 from gridframe.forecast.settings import LEAD_IN_DAYS, ForecastSettings
@@ -157,7 +157,7 @@ def price_forecast_external_model(
     tells which it was, and ends in `_unconverged` if one of the area's fits stopped short of its tolerance.
     """
     day = target_day or market_day(as_of) + DAY
-    inputs = materialize(price_forecast_inputs(spark, data_dir, target_day=day, settings=settings))
+    inputs = shared_inputs(price_forecast_inputs(spark, data_dir, target_day=day, settings=settings))
     sparse = sparse_forecast(inputs, day, settings)
     if spread_bands:
         spreads = auction_spread_quantiles(spark, data_dir, target_day=day, settings=settings)
