@@ -99,14 +99,22 @@ def fresh_covariates(api_intervals: DataFrame) -> DataFrame:
 
 
 def forecast_inputs(
-    prices: DataFrame, covariates: DataFrame, weather: DataFrame, start: datetime, end: datetime
+    prices: DataFrame,
+    covariates: DataFrame,
+    weather: DataFrame,
+    start: datetime,
+    end: datetime,
+    area_count: int | None = None,
 ) -> DataFrame:
     """All inputs on one quarter-hour grid per area, from its first price at or after `start` until before `end`.
 
     Each value is the latest one at its slot or shortly before, so nothing comes from a later time.
+    `area_count` only sizes the tasks. Without it the inputs are computed once more, to count their areas.
     """
     in_range = select_series(union_all([prices, covariates, weather]), start=start, end=end, include_end=False)
-    slots = in_range.select("area").distinct().count() * ceil((end - start) / SLOT)
+    if area_count is None:
+        area_count = in_range.select("area").distinct().count()
+    slots = area_count * ceil((end - start) / SLOT)
     tasks = max(ceil(slots / SLOTS_PER_TASK), prices.sparkSession.sparkContext.defaultParallelism)
     return asof_align(in_range, ["area"], SLOT, CARRY_LIMIT, end, leading="price", tasks=tasks)
 

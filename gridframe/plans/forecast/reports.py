@@ -42,6 +42,7 @@ def price_forecast_inputs(
         inputs.archived_covariates(market.load("day_ahead"), market.renewable_forecasts()),
         inputs.area_weather(countries, market.sources.deliveries("area_prices"), market.regions()),
         *settings.history(target_day, lead_in_days),
+        area_count=market.area_count("area_prices", "area_load", "renewable_forecasts"),
     )
 
 

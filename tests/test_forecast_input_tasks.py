@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from gridframe.forecast import inputs
 from gridframe.functions.market import SLOT
 from gridframe.functions.times import DAY
+from gridframe.plans.forecast.reports import price_forecast_inputs
 from tests.support import assert_rows, frame, tuples, utc
+from tests.test_scaling import plan_of
 
 
 def test_more_areas_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
@@ -19,3 +21,16 @@ def test_more_areas_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
     assert max(rows for _, rows in tuples(grid.groupBy(F.spark_partition_id()).count())) <= 3 * inputs.SLOTS_PER_TASK
     day = [(start + slot * SLOT, *[1.0 if slot < 4 else None] * 3) for slot in range(96)]
     assert_rows(grid, [(area, *slot) for area in areas for slot in day])
+
+
+def test_sizing_the_grid_resolves_no_revisions(spark, tables, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    count = frames.count
+
+    def noted(rows) -> int:
+        plans.append(plan_of(rows, "simple"))
+        return count(rows)
+
+    monkeypatch.setattr(frames, "count", noted)
+    price_forecast_inputs(spark, tables)
+    assert plans and not any("Window" in plan for plan in plans)
