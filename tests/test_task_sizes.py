@@ -167,3 +167,8 @@ def test_the_steps_of_a_large_table_are_measured_by_as_many_tasks_as_its_rows_ne
     grid = Grid.infer(series_with_gaps(spark), SeriesSpec(("area",), ("mw",)))
     assert len(plans[0]) == 2 and f", {ranking.tasks_for(spark, 11_976)}), REPARTITION_BY_NUM" in plans[0][-1]
     assert_rows(grid.extents.rows.select("area", "step_seconds"), [("0", 900), ("1", 900)])
+
+
+@pytest.mark.parametrize("rows", [10**8, 10**9, 10**10])
+def test_tasks_stay_bounded_however_large_the_table(spark, rows):
+    assert rows / ranking.tasks_for(spark, rows) <= 1_000_000
